@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping
 
@@ -49,32 +50,36 @@ def searchable(*texts: Column | str) -> Column:
     return F.lower(F.concat_ws(_TEXT_BOUNDARY, *texts))
 
 
+def _constant(value: object, data_type: str) -> Column:
+    """A list or dictionary as a single literal, which keeps plans small however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def contains_any(lowered: Column | str, keywords: Iterable[str]) -> Column:
     """Whether a ``searchable`` text holds one of the keywords, literally and anywhere."""
-    literals = sorted({re.escape(keyword.lower()) for keyword in keywords})
-    return F.rlike(lowered, F.lit("|".join(literals))) if literals else F.lit(False)
+    needles = _constant(sorted({keyword.lower() for keyword in keywords}), "array<string>")
+    # As the element of an array, the text is computed once and not for every keyword.
+    return F.exists(F.array(lowered), lambda text: F.exists(needles, lambda n: F.contains(text, n)))
 
 
 def first_contained(lowered: Column | str, choices: Iterable[tuple[str, str]]) -> Column:
     """The value of the first ``(needle, value)`` choice whose needle a ``searchable`` text holds.
 
-    The order of the choices decides, not the place in the text. The text is read once per
-    needle, so pass a column that is already computed rather than an expression.
+    The order of the choices decides, not the place in the text. So a needle that contains an
+    earlier one can never win, and isn't searched for.
     """
     reachable: dict[str, str] = {}
     for needle, value in choices:
         if not any(earlier in needle.lower() for earlier in reachable):
             reachable[needle.lower()] = value
-    hits = [F.when(F.contains(lowered, F.lit(n)), value) for n, value in reachable.items()]
-    return F.coalesce(*hits, F.expr("CAST(NULL AS STRING)"))
+    needles = _constant(list(reachable), "array<string>")
+    found = F.transform(F.array(lowered), lambda text: F.filter(needles, lambda n: F.contains(text, n)))
+    return mapped(F.get(F.flatten(found), 0), reachable)
 
 
 def mapped(text: Column | str, mapping: Mapping[str, str]) -> Column:
     """What a small dictionary gives for exactly this text; null if it has no such entry."""
-    if not mapping:
-        return F.expr("CAST(NULL AS STRING)")
-    entries = [F.lit(part) for entry in mapping.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), text)
+    return F.try_element_at(_constant(dict(mapping), "map<string, string>"), text)
 
 
 def like_anywhere(text: Column | str, term: str) -> Column:

@@ -9,17 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermart.operators.sizes import fits_broadcast
+
 # Any key beyond the commonest 1,000 has less than a thousandth of the rows.
 HOT_KEYS = 1_000
 MAX_SALTS = 1_024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def _commonest(rows: DataFrame, key: str) -> DataFrame:
     counts = rows.groupBy(key).count()
     return counts.orderBy(F.desc("count"), key).limit(HOT_KEYS).selectExpr(key, "true AS _hot")
@@ -54,6 +50,17 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how:
     return scattered.join(_repeated(dimension, hot, key, salts), [key, "_salt"], how).drop("_salt")
 
 
+def lookup_where(needed: str, rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left ``lookup`` that only the rows meeting a condition depend on.
+
+    The others are spared any shuffle, and may come back without their match.
+    """
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, "left")
+    matched = lookup(rows.where(needed), dimension, key, spread_by)
+    return union_all([matched, rows.where(f"({needed}) IS NOT TRUE")])
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, key: str, spread_by: str, *, sized_like: DataFrame

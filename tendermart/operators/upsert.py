@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.operators.joins import fits_broadcast
+from tendermart.operators.sizes import fits_broadcast
 
 IS_INSERT = "old._stored IS NULL"
 

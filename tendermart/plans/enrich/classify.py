@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.text import searchable
 from tendermart.operators.ranking import numbered, ranks, top, with_ranks
-from tendermart.sources.scratch import stage
 from tendermart.sources.settings import Keywords
 
 # Firms of these types don't build, so contractor rankings leave them out.
@@ -16,6 +15,7 @@ IS_SERVICE_FIRM = f"company_type IN {SERVICE_TYPES}"
 # True for 'unknown' too, but not for a null type.
 IS_CONTRACTOR = f"company_type NOT IN {SERVICE_TYPES}"
 
+AUDIT_COLUMNS = ("stir", "canonical_name", "company_type", "total_wins", "total_contract_value")
 AUDIT_TOP = 10
 HIGH_IMPACT_WINS = 50
 
@@ -72,13 +72,10 @@ def service_firm_winners(standings: DataFrame) -> DataFrame:
     """The service firms whose exclusion moves rankings most, for a person to check.
 
     These are the ten with most wins and all with over fifty. As that list has no fixed length,
-    a firm's place is its rank by wins plus its turn among those with as many.
+    a firm's place is its rank by wins plus its turn among those with as many. The standings are read
+    several times, so they should be staged.
     """
-    winners = stage(
-        standings.where(f"{IS_SERVICE_FIRM} AND total_wins > 0").select(
-            "stir", "canonical_name", "company_type", "total_wins", "total_contract_value"
-        )
-    )
+    winners = standings.where(f"{IS_SERVICE_FIRM} AND total_wins > 0").select(*AUDIT_COLUMNS)
     high_impact = f"total_wins > {HIGH_IMPACT_WINS}"
     leaders = top(winners, [F.desc("total_wins"), "stir"], AUDIT_TOP).where(f"NOT {high_impact}")
     heavy = winners.where(high_impact)

@@ -9,8 +9,7 @@ from tendermart.plans.enrich.classify import classify, service_firm_winners, typ
 from tendermart.plans.enrich.regions import coverage, fill_regions, standard_region
 from tendermart.plans.enrich.stats import with_stats_and_regions
 from tendermart.scope import Lookback
-from tendermart.sources.datasets import Write
-from tendermart.sources.warehouse import Warehouse, replace
+from tendermart.sources.warehouse import Warehouse
 
 _SEEN_IN_BOTH_FEEDS = "total_wins > 0 AND rating_fetched_at IS NOT NULL AND source != 'both'"
 
@@ -42,15 +41,11 @@ def enrich(warehouse: Warehouse, lookback: Lookback) -> None:
     on the run: enrichment_changes, region_coverage, type_distribution and service_firm_winners.
     """
     before = warehouse.deals
-    warehouse.write(
-        replace("tender_results", fill_regions(before, warehouse.companies, warehouse.regions))
-    )
+    warehouse.replace("tender_results", fill_regions(before, warehouse.companies, warehouse.regions))
+    warehouse.report("region_coverage", coverage(before, warehouse.deals, warehouse.regions))
     enriched = warehouse.stage(enriched_companies(warehouse, warehouse.deals, lookback))
-    region_coverage = coverage(before, warehouse.deals, warehouse.regions)
-    warehouse.commit(
-        replace("companies", enriched),
-        Write("enrichment_changes", change_counts(enriched, region_coverage)),
-        Write("region_coverage", region_coverage),
-        Write("type_distribution", type_distribution(enriched)),
-        Write("service_firm_winners", service_firm_winners(enriched)),
-    )
+    warehouse.replace("companies", enriched)
+    warehouse.report("service_firm_winners", service_firm_winners(enriched))
+    warehouse.report("type_distribution", type_distribution(enriched))
+    warehouse.report("enrichment_changes", change_counts(enriched, warehouse.read("region_coverage")))
+    warehouse.commit()

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermart.plans.enrich import job, regions, stats
-from tendermart.plans.enrich.classify import classify, service_firm_winners, type_distribution
+from tendermart.plans.enrich.classify import AUDIT_COLUMNS, classify, service_firm_winners, type_distribution
 from tendermart.scope import LAST_THREE_YEARS, LAST_YEAR, Lookback
-from tendermart.sources.datasets import Write
-from tendermart.sources.warehouse import Warehouse, replace
+from tendermart.sources.warehouse import Warehouse
 
 
 def _filled_deals(warehouse: Warehouse) -> DataFrame:
@@ -32,10 +31,11 @@ def classify_companies(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     """
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.companies
-    warehouse.write(replace("companies", classify(before, warehouse.keywords)))
+    warehouse.replace("companies", classify(before, warehouse.keywords))
     types = warehouse.companies.select("stir", "company_type")
     counts = types.groupBy("company_type").agg(F.expr("count(*) AS company_count"))
-    warehouse.commit(Write("type_counts", counts))
+    warehouse.report("type_counts", counts)
+    warehouse.commit()
     return (
         before.selectExpr("stir", "company_type AS previous_type")
         .join(types, "stir")
@@ -50,7 +50,9 @@ def company_type_distribution(spark: SparkSession, data_dir: str, *, lookback: L
 
 def non_contractor_winners(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
     """List the service firms that win most, where a wrong type would change the rankings."""
-    return service_firm_winners(_classified_standings(Warehouse(spark, data_dir), lookback))
+    warehouse = Warehouse(spark, data_dir)
+    winners = _classified_standings(warehouse, lookback).where("total_wins > 0")
+    return service_firm_winners(warehouse.stage(winners.select(*AUDIT_COLUMNS)))
 
 
 def normalize_regions(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -58,16 +60,17 @@ def normalize_regions(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     stored = {name: warehouse.read(name) for name in ("tender_results", "companies")}
     standard = regions.standard_region(warehouse.regions)
-    warehouse.commit(
-        *[replace(name, rows.withColumn("region", standard)) for name, rows in stored.items()]
-    )
+    for name, rows in stored.items():
+        warehouse.replace(name, rows.withColumn("region", standard))
+    warehouse.commit()
     return regions.spelling_usage(stored, warehouse.regions)
 
 
 def fill_tender_regions(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Store a standard region on each deal: its own, else its winner's, else one from its texts."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
-    warehouse.commit(replace("tender_results", _filled_deals(warehouse)))
+    warehouse.replace("tender_results", _filled_deals(warehouse))
+    warehouse.commit()
     return warehouse.deals.select("deal_id", "region", "filled_by")
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.measures import rounded
 from tendermart.functions.text import first_contained, mapped, searchable
-from tendermart.operators.joins import lookup, union_all
+from tendermart.operators.joins import lookup_where, union_all
 from tendermart.sources.settings import Regions
 
 
-def standard_region(regions: Regions, column: str = "region") -> Column:
+def standard_region(regions: Regions, column: Column | str = "region") -> Column:
     """A region's standard name; a spelling that the dictionary lacks stays as it is."""
     return F.coalesce(mapped(column, regions.standard_names), column)
 
@@ -49,13 +49,11 @@ def fill_regions(deals: DataFrame, companies: DataFrame, regions: Regions) -> Da
         WHEN _region IS NOT NULL THEN 'text'
         ELSE 'none'
     END"""
-    is_open = F.isnull("_known")
-    found = F.when(is_open, first_contained("_text", regions.places))
+    in_text = first_contained(searchable("customer_name", "deal_description"), regions.places)
+    known = standard_region(regions, F.coalesce("region", "_home"))
     return (
-        lookup(deals, homes, "provider_stir", spread_by="deal_id")
-        .withColumn("_known", F.coalesce("region", "_home"))
-        .withColumn("_text", F.when(is_open, searchable("customer_name", "deal_description")))
-        .withColumn("_region", found.otherwise(standard_region(regions, "_known")))
+        lookup_where("region IS NULL", deals, homes, "provider_stir", spread_by="deal_id")
+        .withColumn("_region", F.coalesce(known, in_text))
         .withColumns({"filled_by": F.expr(layer), "region": F.expr("_region")})
         .select(*deals.columns)
     )

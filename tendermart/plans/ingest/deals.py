@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.upsert import first_wins, last_wins, upsert_sparse
 from tendermart.plans.ingest.companies import merge_winners
-from tendermart.plans.ingest.run_log import DEAL_RUN, failures_logged, log_completed
-from tendermart.sources.datasets import Write
+from tendermart.plans.ingest.run_log import DEAL_RUN, log_completed, one_load
 from tendermart.sources.deal_feed import IS_KEPT, deal_entries, with_region, with_verdict
-from tendermart.sources.warehouse import Warehouse, append, replace
+from tendermart.sources.warehouse import Warehouse
 
 DEAL_KEY = ["deal_id"]
 # What a later record of a deal corrects. The winner's tax number is not among them.
@@ -93,16 +92,16 @@ def run_counters(entries: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(warehouse: Warehouse, entries: DataFrame) -> Write:
+def quarantine(warehouse: Warehouse, entries: DataFrame) -> None:
     """Add the unreadable pages and unstorable construction deals that aren't set aside yet."""
     rejected = entries.where("bad_page OR (accepted AND problem IS NOT NULL)").withColumn(
         "reason", F.expr("IF(bad_page, 'bad_page', problem)")
     )
     unseen = rejected.join(warehouse.read("deal_quarantine"), ["page_id", "record_no"], "left_anti")
-    return append("deal_quarantine", unseen)
+    warehouse.append("deal_quarantine", unseen)
 
 
-def merge_deals(warehouse: Warehouse, changes: DataFrame) -> Write:
+def merge_deals(warehouse: Warehouse, changes: DataFrame) -> None:
     """Rewrite the months that changed deals come from or move to."""
     days = changes.selectExpr("explode(array(deal_date, IF(is_new, deal_date, stored_date)))")
     stored, months = warehouse.months_to_rewrite("tender_results", days)
@@ -110,7 +109,7 @@ def merge_deals(warehouse: Warehouse, changes: DataFrame) -> Write:
         **last_wins("last_position", *CORRECTABLE, "filled_by", "raw_record"),
         **first_wins("first_position", "provider_stir", "scraped_at"),
     }
-    return replace("tender_results", upsert_sparse(stored, changes, DEAL_KEY, assignments), months)
+    warehouse.replace("tender_results", upsert_sparse(stored, changes, DEAL_KEY, assignments), months)
 
 
 def load_deal_pages(warehouse: Warehouse, pages: DataFrame, *, continued: bool = False) -> DataFrame:
@@ -120,14 +119,12 @@ def load_deal_pages(warehouse: Warehouse, pages: DataFrame, *, continued: bool =
     to a missing company and no progress is saved for a page that isn't stored. ``continued``
     says that the runs' earlier pages were loaded before.
     """
-    with failures_logged(warehouse, pages, DEAL_RUN):
+    with one_load(warehouse, pages, DEAL_RUN):
         judged = with_verdict(deal_entries(pages, keep_raw=True), warehouse.keywords)
         entries = warehouse.stage(with_region(judged, warehouse.regions))
         changes = warehouse.stage(deal_changes(entries, warehouse.deals))
-        warehouse.commit(
-            merge_deals(warehouse, changes),
-            replace("companies", merge_winners(warehouse.companies, entries)),
-            quarantine(warehouse, entries),
-            log_completed(warehouse, run_counters(entries, changes), continued=continued),
-        )
+        merge_deals(warehouse, changes)
+        warehouse.replace("companies", merge_winners(warehouse.companies, entries))
+        quarantine(warehouse, entries)
+        log_completed(warehouse, run_counters(entries, changes), continued=continued)
     return changes

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.payloads import is_object
 from tendermart.sources import deal_feed, listing_feed
+from tendermart.sources.responses import distinct_responses
 from tendermart.sources.scratch import stage
 
 # Expected page numbers are made in blocks, so that a very long run is spread over many tasks.
@@ -23,10 +24,10 @@ def _deal_elements(pages: DataFrame) -> DataFrame:
 
 def field_counts(deal_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Per feed and field, how often it occurs. The row with a null name counts whole records."""
-    deals = _deal_elements(deal_pages.dropDuplicates(["page_id"])).selectExpr(
+    deals = _deal_elements(distinct_responses(deal_pages, "page_id")).selectExpr(
         "'deals' AS feed", "announced_total", "element"
     )
-    listing = listing_feed.parse_pages(listing_pages.dropDuplicates(["page_id"])).selectExpr(
+    listing = listing_feed.parse_pages(distinct_responses(listing_pages, "page_id")).selectExpr(
         "'listing' AS feed", "announced_total", "explode_outer(elements) AS element"
     )
     record_and_fields = "array_prepend(coalesce(map_entries(fields), array()), NULL)"

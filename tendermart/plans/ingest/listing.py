@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.plans.ingest.companies import merge_listed
-from tendermart.plans.ingest.run_log import LISTING_RUN, failures_logged, log_completed
+from tendermart.plans.ingest.run_log import LISTING_RUN, log_completed, one_load
 from tendermart.sources.listing_feed import listing_entries
-from tendermart.sources.warehouse import Warehouse, replace
+from tendermart.sources.warehouse import Warehouse
 
 
 def run_counters(entries: DataFrame) -> DataFrame:
@@ -23,10 +23,8 @@ def run_counters(entries: DataFrame) -> DataFrame:
 
 def load_listing_pages(warehouse: Warehouse, pages: DataFrame, *, continued: bool = False) -> DataFrame:
     """Load the pages, commit companies and run log together, and return the listed ``stir``s."""
-    with failures_logged(warehouse, pages, LISTING_RUN):
+    with one_load(warehouse, pages, LISTING_RUN):
         entries = warehouse.stage(listing_entries(pages))
-        warehouse.commit(
-            replace("companies", merge_listed(warehouse.companies, entries)),
-            log_completed(warehouse, run_counters(entries), continued=continued),
-        )
+        warehouse.replace("companies", merge_listed(warehouse.companies, entries))
+        log_completed(warehouse, run_counters(entries), continued=continued)
     return entries.where("outcome = 'ok'").select("stir").distinct()

@@ -23,7 +23,7 @@ from tendermart.sources.deal_feed import deal_entries, with_region, with_verdict
 from tendermart.sources.listing_feed import listing_entries
 from tendermart.sources.schemas import DEAL_COLUMNS
 from tendermart.sources.sheet_feed import rating_sheets, sheet_indicators, with_category
-from tendermart.sources.warehouse import Warehouse, replace
+from tendermart.sources.warehouse import Warehouse
 
 LISTED_COMPANY_COLUMNS = (
     "stir", "canonical_name", "raw_names", "region", "rating_letter", "rating_score",
@@ -95,7 +95,8 @@ def quarantine_deal_records(spark: SparkSession, data_dir: str, *, warehouse_dir
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     entries = deal_entries(warehouse.read("deal_pages"), keep_raw=True)
     judged = warehouse.stage(with_verdict(entries, warehouse.keywords))
-    warehouse.commit(deals.quarantine(warehouse, judged))
+    deals.quarantine(warehouse, judged)
+    warehouse.commit()
     return warehouse.read("deal_quarantine")
 
 
@@ -107,7 +108,8 @@ def upsert_companies_from_deals(spark: SparkSession, data_dir: str, *, warehouse
     entries = with_region(judged, warehouse.regions).select(
         "position", "accepted", "problem", "provider_stir", "provider_name", "region"
     )
-    warehouse.commit(replace("companies", merge_winners(before, warehouse.stage(entries))))
+    warehouse.replace("companies", merge_winners(before, warehouse.stage(entries)))
+    warehouse.commit()
     return with_is_new(warehouse.companies, before, ["stir"]).select(
         "stir", "canonical_name", "raw_names", "region", "company_type", "source", "is_new"
     )
@@ -120,7 +122,8 @@ def deal_run_metrics(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     entries = warehouse.stage(judged.drop(*deals.CORRECTABLE))
     first_sightings = deals.first_sightings(entries, warehouse.deals)
     counters = warehouse.stage(deals.run_counters(entries, first_sightings))
-    warehouse.commit(log_counters(warehouse, counters))
+    log_counters(warehouse, counters)
+    warehouse.commit()
     return counters.drop("source", "started_at")
 
 
@@ -182,7 +185,8 @@ def register_rating_criteria(spark: SparkSession, data_dir: str, *, warehouse_di
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.read("rating_criteria")
     landed = warehouse.stage(_landed_sheets(warehouse).drop("categories_json", "indicators_json"))
-    warehouse.commit(sheets.merge_criteria(warehouse, landed))
+    sheets.merge_criteria(warehouse, landed)
+    warehouse.commit()
     criteria = with_is_new(warehouse.read("rating_criteria"), before, ["criterion_id"])
     return sheets.criteria_with_category(criteria, warehouse.read("rating_categories")).select(
         "code", "criterion_id", "category_code", "name_uz", "name_ru", "source_agency",
@@ -195,7 +199,8 @@ def upsert_rating_snapshots(spark: SparkSession, data_dir: str, *, warehouse_dir
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.read("rating_snapshots")
     landed = warehouse.stage(_landed_sheets(warehouse).drop("indicators"))
-    warehouse.commit(sheets.merge_snapshots(warehouse, landed))
+    sheets.merge_snapshots(warehouse, landed)
+    warehouse.commit()
     changes = with_is_new(sheets.snapshot_changes(landed), before, sheets.SNAPSHOT_KEY)
     merged = with_outcome(warehouse.read("rating_snapshots"), changes, sheets.SNAPSHOT_KEY)
     return merged.select(
@@ -209,7 +214,8 @@ def update_headcounts(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.companies
     landed = rating_sheets(warehouse.read("rating_details"))
-    warehouse.commit(replace("companies", merge_headcounts(before, landed)))
+    warehouse.replace("companies", merge_headcounts(before, landed))
+    warehouse.commit()
     counts = f"array({', '.join(HEADCOUNT_KEYS)})"
     compared = warehouse.companies.join(before.selectExpr("stir", f"{counts} AS stored"), "stir")
     return compared.selectExpr("stir", *HEADCOUNT_KEYS, f"{counts} IS DISTINCT FROM stored AS changed")
@@ -240,7 +246,8 @@ def rating_run_metrics(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     listing_runs = listing.run_counters(listing_entries(warehouse.read("listing_pages")))
     sheet_runs = sheets.run_counters(_landed_sheets(warehouse))
     counters = warehouse.stage(union_all([listing_runs, sheet_runs]))
-    warehouse.commit(log_counters(warehouse, counters))
+    log_counters(warehouse, counters)
+    warehouse.commit()
     return counters.drop("started_at")
 
 

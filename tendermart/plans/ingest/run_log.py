@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.joins import lookup
 from tendermart.operators.upsert import on_insert, upsert
-from tendermart.sources.datasets import Write
-from tendermart.sources.warehouse import Warehouse, replace
+from tendermart.sources.warehouse import Warehouse
 
 DEAL_RUN = "tender"
 LISTING_RUN = "rating_listing"
 SHEET_RUN = "rating_detail"
 
 
-def _update_log(warehouse: Warehouse, runs: DataFrame, assignments: dict[str, str]) -> Write:
+def _update_log(warehouse: Warehouse, runs: DataFrame, assignments: dict[str, str]) -> None:
     unlogged_run = on_insert(source="new.source", started_at="new.started_at", status="'running'")
     log = upsert(warehouse.read("scrape_logs"), runs, ["run_id"], unlogged_run | assignments)
-    return replace("scrape_logs", log)
+    warehouse.replace("scrape_logs", log)
 
 
 def _ended(status: str, error_message: str) -> dict[str, str]:
@@ -40,13 +39,13 @@ def _counted(counters: DataFrame, continued: bool) -> dict[str, str]:
     }
 
 
-def log_counters(warehouse: Warehouse, counters: DataFrame) -> Write:
-    """The log with new counters. Status and progress stay, as counting stores no page."""
-    return _update_log(warehouse, counters, _counted(counters, continued=False))
+def log_counters(warehouse: Warehouse, counters: DataFrame) -> None:
+    """Give the runs new counters. Status and progress stay, as counting stores no page."""
+    _update_log(warehouse, counters, _counted(counters, continued=False))
 
 
-def log_completed(warehouse: Warehouse, counters: DataFrame, *, continued: bool = False) -> Write:
-    """The log with the counted runs marked completed.
+def log_completed(warehouse: Warehouse, counters: DataFrame, *, continued: bool = False) -> None:
+    """Mark the counted runs as completed.
 
     The counters replace those of an earlier attempt, unless the load ``continued`` after it, in
     which case they add to them.
@@ -55,14 +54,15 @@ def log_completed(warehouse: Warehouse, counters: DataFrame, *, continued: bool
     if "last_page_scraped" in counters.columns:
         earlier = "old.last_page_scraped" if continued else "NULL"
         assignments["last_page_scraped"] = f"greatest({earlier}, new.last_page_scraped)"
-    return _update_log(warehouse, counters, assignments)
+    _update_log(warehouse, counters, assignments)
 
 
 @contextmanager
-def failures_logged(warehouse: Warehouse, responses: DataFrame, source: str) -> Iterator[None]:
-    """If the enclosed load fails, give up its writes and log its runs as failed, with the error."""
+def one_load(warehouse: Warehouse, responses: DataFrame, source: str) -> Iterator[None]:
+    """Commit the block's writes. If that fails, log the responses' runs as failed instead."""
     try:
         yield
+        warehouse.commit()
     except Exception as error:
         try:
             warehouse.roll_back()
@@ -71,7 +71,8 @@ def failures_logged(warehouse: Warehouse, responses: DataFrame, source: str) ->
                 F.lit(source).alias("source"),
                 F.lit(f"{type(error).__name__}: {error}").alias("error_message"),
             )
-            warehouse.commit(_update_log(warehouse, runs, _ended("failed", "new.error_message")))
+            _update_log(warehouse, runs, _ended("failed", "new.error_message"))
+            warehouse.commit()
         except Exception as log_error:
             error.add_note(f"The failure could not be written to the run log: {log_error}")
         raise

@@ -6,24 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.operators.joins import lookup
-from tendermart.operators.upsert import (
-    first_wins,
-    last_wins,
-    on_insert,
-    upsert,
-    upsert_sparse,
-    with_new_ids,
-)
+from tendermart.operators.upsert import first_wins, last_wins, on_insert, upsert, with_new_ids
 from tendermart.plans.ingest.companies import merge_headcounts
-from tendermart.plans.ingest.run_log import SHEET_RUN, failures_logged, log_completed
-from tendermart.sources.datasets import Write
+from tendermart.plans.ingest.run_log import SHEET_RUN, log_completed, one_load
 from tendermart.sources.sheet_feed import (
     DEFAULT_CATEGORY,
     rating_sheets,
     sheet_indicators,
     with_category,
 )
-from tendermart.sources.warehouse import Warehouse, replace
+from tendermart.sources.warehouse import Warehouse
 
 SNAPSHOT_KEY = ["company_stir", "rating_date"]
 RATING_KEY = ["company_stir", "criterion_id", "rating_date"]
@@ -57,7 +49,7 @@ def snapshot_changes(sheets: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> Write:
+def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> None:
     """Rewrite the months of the snapshot history in which sheets were fetched."""
     stored, months = warehouse.months_to_rewrite("rating_snapshots", sheets.select("rating_date"))
     changes = with_new_ids(
@@ -67,10 +59,10 @@ def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> Write:
         **on_insert(snapshot_id="new.snapshot_id"),
         **last_wins("last_position", "scraped_at", "categories_json", "indicators_json"),
     }
-    return replace("rating_snapshots", upsert(stored, changes, SNAPSHOT_KEY, assignments), months)
+    warehouse.replace("rating_snapshots", upsert(stored, changes, SNAPSHOT_KEY, assignments), months)
 
 
-def merge_criteria(warehouse: Warehouse, sheets: DataFrame) -> Write:
+def merge_criteria(warehouse: Warehouse, sheets: DataFrame) -> None:
     """The catalogue with a criterion for each new code, described by its first sighting."""
     stored = warehouse.read("rating_criteria")
     sighting = "position AS first_position, agency_key, indicator_name, source_agency, max_points"
@@ -89,7 +81,7 @@ def merge_criteria(warehouse: Warehouse, sheets: DataFrame) -> Write:
         ),
     }
     numbered = with_new_ids(changes, ["code"], stored, "criterion_id")
-    return replace("rating_criteria", upsert(stored, numbered, ["code"], assignments))
+    warehouse.replace("rating_criteria", upsert(stored, numbered, ["code"], assignments))
 
 
 def criteria_with_category(criteria: DataFrame, categories: DataFrame) -> DataFrame:
@@ -100,42 +92,42 @@ def criteria_with_category(criteria: DataFrame, categories: DataFrame) -> DataFr
     )
 
 
-def rating_changes(sheets: DataFrame, criteria: DataFrame, stored: DataFrame) -> DataFrame:
-    """The last indicator of each company, criterion and day, with an id in case it is new."""
+def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
+    """The last indicator of each company, code and day, with an id in case it is a new rating."""
     rating = "position AS last_position, fetched_at AS scraped_at, raw_value, earned_points, max_points"
+    key = ["company_stir", "code", "rating_date"]
     latest = (
         sheet_indicators(sheets.where("loadable"))
         .groupBy(F.expr("stir AS company_stir"), "code", "rating_date")
         .agg(F.expr(f"max(struct({rating})) AS latest"))
+        .select(*key, "latest.*")
     )
-    ids = criteria.groupBy("code").agg(F.expr("min(criterion_id) AS criterion_id"))
-    changes = lookup(latest, ids, "code", spread_by="company_stir").select(*RATING_KEY, "latest.*")
-    return with_new_ids(changes, RATING_KEY, stored, "rating_id")
+    return with_new_ids(latest, key, stored, "rating_id")
 
 
-def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> Write:
-    """Rewrite the months of the ratings table in which there are changes."""
+def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Rewrite the months in which ratings change; return the changes with their criterion ids."""
     stored, months = warehouse.months_to_rewrite("company_ratings", changes.select("rating_date"))
+    ids = warehouse.read("rating_criteria").groupBy("code").agg(F.expr("min(criterion_id) AS criterion_id"))
+    keyed = lookup(changes, ids, "code", spread_by="rating_id")
     assignments = {
         **on_insert(rating_id="new.rating_id"),
         **last_wins("last_position", "scraped_at", "raw_value", "earned_points", "max_points"),
     }
-    return replace("company_ratings", upsert_sparse(stored, changes, RATING_KEY, assignments), months)
+    warehouse.replace("company_ratings", upsert(stored, keyed, RATING_KEY, assignments), months)
+    return keyed
 
 
 def load_rating_sheets(
     warehouse: Warehouse, responses: DataFrame, *, continued: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Load the responses in one commit; return their ``judged_sheets`` and ``rating_changes``."""
-    with failures_logged(warehouse, responses, SHEET_RUN):
+    """Load the responses in one commit; return their ``judged_sheets`` and the rating changes."""
+    with one_load(warehouse, responses, SHEET_RUN):
         sheets = warehouse.stage(judged_sheets(responses, warehouse.companies))
-        warehouse.write(
-            merge_criteria(warehouse, sheets),
-            merge_snapshots(warehouse, sheets),
-            replace("companies", merge_headcounts(warehouse.companies, sheets)),
-            log_completed(warehouse, run_counters(sheets), continued=continued),
-        )
-        criteria, stored = warehouse.read("rating_criteria"), warehouse.read("company_ratings")
-        changes = warehouse.stage(rating_changes(sheets, criteria, stored))
-        warehouse.commit(merge_ratings(warehouse, changes))
+        merge_criteria(warehouse, sheets)
+        merge_snapshots(warehouse, sheets)
+        latest = warehouse.stage(rating_changes(sheets, warehouse.read("company_ratings")))
+        changes = merge_ratings(warehouse, latest)
+        warehouse.replace("companies", merge_headcounts(warehouse.companies, sheets))
+        log_completed(warehouse, run_counters(sheets), continued=continued)
     return sheets, changes

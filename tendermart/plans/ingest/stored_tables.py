@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tendermart.functions.measures import MONEY_TOTAL
 from tendermart.operators.joins import union_all
 from tendermart.sources.schemas import WAREHOUSE_TABLES
-from tendermart.sources.warehouse import Warehouse, append, replace
+from tendermart.sources.warehouse import Warehouse
 
 _CATEGORIES = "rating_categories"
 _DEALS = "tender_results"
@@ -19,13 +19,13 @@ _DEALS = "tender_results"
 
 def set_up(warehouse: Warehouse) -> None:
     """Write the stored tables. A category that the warehouse already has by code is left alone."""
-    categories = warehouse.read_input(_CATEGORIES)
-    if warehouse.has_written(_CATEGORIES):
-        categories = categories.join(warehouse.read(_CATEGORIES), "code", "left_anti")
-    copies = [
-        replace(name, warehouse.read_input(name)) for name in WAREHOUSE_TABLES if name != _CATEGORIES
-    ]
-    warehouse.commit(*copies, append(_CATEGORIES, categories))
+    for name in WAREHOUSE_TABLES:
+        rows = warehouse.read_input(name)
+        if name == _CATEGORIES and warehouse.has_written(name):
+            warehouse.append(name, rows.join(warehouse.read(name), "code", "left_anti"))
+        else:
+            warehouse.replace(name, rows)
+    warehouse.commit()
 
 
 def table_figures(warehouse: Warehouse) -> DataFrame:

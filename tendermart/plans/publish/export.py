@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,71 +15,101 @@ from tendermart.operators.ranking import numbered
 from tendermart.plans.enrich.stats import with_tender_stats
 from tendermart.plans.reports import comparison, market, rankings, ratings
 from tendermart.scope import BIG_TENDER_COST, LAST_HALF_YEAR, Lookback
-from tendermart.sources.datasets import Datasets, Write
+from tendermart.sources.datasets import Datasets
 from tendermart.sources.warehouse import Warehouse
 
 Report = dict[str, dict[str, DataFrame]]
 
 
-def strategy_report(warehouse: Warehouse, focus: str, peers: Sequence[str], lookback: Lookback) -> Report:
-    """The report's sections by sheet. Without peers, the two peer sections are left out."""
-    deals, companies, keywords = warehouse.deals, warehouse.companies, warehouse.keywords
-    recent = lookback.recent(deals)
-    last_half_year = replace(LAST_HALF_YEAR, report_day=lookback.report_day).recent(deals)
-    indicators = ratings.rated_indicators(warehouse)
-    is_focus, rates_focus = F.col("stir") == focus, F.col("company_stir") == focus
-    own_gaps = ratings.gaps(indicators.where(rates_focus))
-
-    competitors = {"capital_competitors": rankings.capital_contractors(deals, companies, keywords)}
-    if peers:
-        figures = comparison.key_figures([focus, *peers], companies, deals, lookback)
-        competitors["peer_comparison"] = figures.drop("source")
-        competitors["peer_rating_pivot"] = comparison.rating_pivot(focus, peers, companies, indicators)
-
-    return {
-        "market": {
-            "market_summary": market.summary(deals, lookback),
-            "monthly_trend": market.in_whole_money(market.monthly_totals(recent)),
-            "regional_distribution": market.in_whole_money(market.region_totals(recent)),
-            "top_customers": market.in_whole_money(market.biggest_customers(recent)),
-            "rating_distribution": ratings.letter_distribution(companies),
-        },
-        "leaders": {
-            "top_contractors": rankings.leading_contractors(
-                with_tender_stats(companies, deals, lookback), keywords, focus
-            ),
-        },
-        "profile": {
-            "focus_profile": comparison.key_figures([focus], companies, deals, lookback),
-            "rating_percentiles": ratings.percentiles(companies).where(is_focus),
-            "opportunity_metrics": rankings.opportunities(companies.where(is_focus), recent),
-            "rating_vs_benchmark": ratings.against_benchmark(indicators, companies).where(rates_focus),
-            "rating_indicator_detail": ratings.indicator_list(indicators.where(rates_focus)),
-            "competitiveness_gaps": own_gaps,
-        },
-        "competitors": competitors,
-        "recommendations": {
-            "capital_top_customers": market.in_whole_money(
-                market.biggest_customers(recent.where(keywords.in_capital()))
-            ),
-            "big_capital_tenders": market.largest_tenders(
-                market.big_in_capital(last_half_year, keywords, BIG_TENDER_COST), companies
-            ),
-            "competitiveness_gaps": own_gaps,
-        },
-    }
-
-
-def write_report(spark: SparkSession, report: Report, output_dir: str) -> None:
-    """Replace the export in ``output_dir``: readers see the whole old one or the whole new one."""
-    export = Datasets(spark, output_dir)
-    export.forget_all()
-    export.write(*[
-        Write(f"{sheet}/{section}", rows)
-        for sheet, sections in report.items()
-        for section, rows in sections.items()
-    ])
-    export.commit()
+@dataclass(frozen=True)
+class StrategyReport:
+    """The report for one focus company. Each sheet is a method that returns its sections."""
+
+    warehouse: Warehouse
+    focus: str
+    peers: Sequence[str]
+    lookback: Lookback
+
+    @cached_property
+    def _recent(self) -> DataFrame:
+        return self.lookback.recent(self.warehouse.deals)
+
+    @cached_property
+    def _indicators(self) -> DataFrame:
+        return ratings.rated_indicators(self.warehouse)
+
+    def _own(self, rows: DataFrame, stir_column: str = "stir") -> DataFrame:
+        return rows.where(F.col(stir_column) == self.focus)
+
+    def _key_figures(self, stirs: Sequence[str]) -> DataFrame:
+        companies, deals = self.warehouse.companies, self.warehouse.deals
+        return comparison.key_figures(stirs, companies, deals, self.lookback)
+
+    @cached_property
+    def _own_gaps(self) -> DataFrame:
+        return ratings.gaps(self._own(self._indicators, "company_stir"))
+
+    def market(self) -> dict[str, DataFrame]:
+        """How large the market is, when and where it buys, and who buys."""
+        return {
+            "market_summary": market.summary(self.warehouse.deals, self.lookback),
+            "monthly_trend": market.in_whole_money(market.monthly_totals(self._recent)),
+            "regional_distribution": market.in_whole_money(market.region_totals(self._recent)),
+            "top_customers": market.in_whole_money(market.biggest_customers(self._recent)),
+            "rating_distribution": ratings.letter_distribution(self.warehouse.companies),
+        }
+
+    def leaders(self) -> dict[str, DataFrame]:
+        """Who wins most."""
+        standings = with_tender_stats(self.warehouse.companies, self.warehouse.deals, self.lookback)
+        leading = rankings.leading_contractors(standings, self.warehouse.keywords, self.focus)
+        return {"top_contractors": leading}
+
+    def profile(self) -> dict[str, DataFrame]:
+        """The focus company's own rows, with figures that compare it with all companies."""
+        companies = self.warehouse.companies
+        benchmarked = ratings.against_benchmark(self._indicators, companies)
+        own_indicators = self._own(self._indicators, "company_stir")
+        return {
+            "focus_profile": self._key_figures([self.focus]),
+            "rating_percentiles": self._own(ratings.percentiles(companies)),
+            "opportunity_metrics": rankings.opportunities(self._own(companies), self._recent),
+            "rating_vs_benchmark": self._own(benchmarked, "company_stir"),
+            "rating_indicator_detail": ratings.indicator_list(own_indicators),
+            "competitiveness_gaps": self._own_gaps,
+        }
+
+    def competitors(self) -> dict[str, DataFrame]:
+        """The capital's contractors and, if there are peers, the focus company beside them."""
+        deals, companies = self.warehouse.deals, self.warehouse.companies
+        in_capital = rankings.capital_contractors(deals, companies, self.warehouse.keywords)
+        sections = {"capital_competitors": in_capital}
+        if self.peers:
+            sections["peer_comparison"] = self._key_figures([self.focus, *self.peers]).drop("source")
+            sections["peer_rating_pivot"] = comparison.rating_pivot(
+                self.focus, self.peers, companies, self._indicators
+            )
+        return sections
+
+    def recommendations(self) -> dict[str, DataFrame]:
+        """Which buyers and tenders to go for, and which indicators to improve."""
+        keywords = self.warehouse.keywords
+        half_year = replace(LAST_HALF_YEAR, report_day=self.lookback.report_day)
+        buyers = market.biggest_customers(self._recent.where(keywords.in_capital()))
+        big = market.big_in_capital(half_year.recent(self.warehouse.deals), keywords, BIG_TENDER_COST)
+        return {
+            "capital_top_customers": market.in_whole_money(buyers),
+            "big_capital_tenders": market.largest_tenders(big, self.warehouse.companies),
+            "competitiveness_gaps": self._own_gaps,
+        }
+
+    def write(self, output_dir: str) -> None:
+        """Replace the export in the folder: readers see the whole old one or the whole new one."""
+        export = Datasets(self.warehouse.spark, output_dir)
+        for sheet in (self.market, self.leaders, self.profile, self.competitors, self.recommendations):
+            for section, rows in sheet().items():
+                export.write(f"{sheet.__name__}/{section}", rows)
+        export.commit(only_written=True)
 
 
 def read_report(spark: SparkSession, output_dir: str) -> Report:

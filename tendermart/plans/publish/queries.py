@@ -14,15 +14,13 @@ from tendermart.plans.ingest.all_sources import EVERYTHING, Selection, load_sour
 from tendermart.plans.ingest.queries import discover_sources
 from tendermart.plans.publish import export
 from tendermart.scope import FOCUS, LAST_YEAR, PEERS, Lookback
-from tendermart.sources.datasets import Write
 from tendermart.sources.scratch import new_folder
 from tendermart.sources.warehouse import Warehouse
 
 
 def _published(warehouse: Warehouse, output_dir: str | None, focus: str, peers: Sequence[str], lookback: Lookback) -> export.Report:
     output_dir = output_dir or new_folder(warehouse.spark, "report")
-    report = export.strategy_report(warehouse, focus, peers, lookback)
-    export.write_report(warehouse.spark, report, output_dir)
+    export.StrategyReport(warehouse, focus, peers, lookback).write(output_dir)
     return export.read_report(warehouse.spark, output_dir)
 
 
@@ -57,7 +55,8 @@ def full_refresh(
     commits on its own and may be repeated, so after a stop the job is simply started again.
     """
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
-    warehouse.commit(Write("feed_profile", discover_sources(spark, data_dir)))
+    warehouse.report("feed_profile", discover_sources(spark, data_dir))
+    warehouse.commit()
     load_sources(warehouse, selection, lookback)
     enrich(warehouse, lookback)
     return export.headlines(_published(warehouse, output_dir, focus, peers, lookback))

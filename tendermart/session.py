@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,8 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A key repeated inside a JSON object takes its last value instead of spoiling the response.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Ten years of month folders are listed faster directly than by a Spark job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,3 +28,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def setting_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use this value for a setting inside the block, unless the session has its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

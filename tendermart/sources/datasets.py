@@ -10,36 +10,25 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
-from functools import partial
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tendermart.operators.concurrent import side_by_side
+from tendermart.session import setting_default
 from tendermart.sources.files import Folder
 
 _MANIFESTS = "_manifests"
+_PARALLEL_WRITES = 8
+# Twenty years of month folders are listed faster directly than by a Spark job.
+_DIRECT_LISTING = ("spark.sql.sources.parallelPartitionDiscovery.threshold", "256")
 
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed to the same folder first; run again on top of its result."""
 
 
-@dataclass(frozen=True)
-class Write:
-    """Rows for one dataset.
-
-    ``replaces`` says what they supersede: everything if it is None, else only the partitions
-    with these values of ``partition_by``. An empty collection therefore appends.
-    """
-
-    name: str
-    rows: DataFrame
-    partition_by: str | None = None
-    replaces: Collection[str] | None = None
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -47,71 +36,94 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Datasets:
-    """The datasets under one folder, as of its last commit plus this object's own writes."""
+    """The datasets under one folder, as of its last commit plus this object's own writes.
+
+    Writes run in the background, so a job's tables share the cluster instead of queueing. Reading
+    a dataset waits for its write, committing waits for all, and either raises a write's error.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, root)
+        self._writers = ThreadPoolExecutor(_PARALLEL_WRITES)
+        self._writes: dict[str, Future[dict]] = {}
+        self._manifest = {"version": 0, "properties": {}, "datasets": {}}
         manifests = [name for name in self._folder.list(_MANIFESTS) if name.endswith(".json")]
-        manifest = {"version": 0, "properties": {}, "datasets": {}}
         if manifests:
-            manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{manifests[-1]}"))
-        self.version: int = manifest["version"]
-        self.properties: dict[str, str] = manifest["properties"]
-        self._entries: dict[str, dict] = manifest["datasets"]
+            self._manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{manifests[-1]}"))
 
     @property
     def root(self) -> str:
         return self._folder.path
 
+    @property
+    def properties(self) -> dict[str, str]:
+        return self._manifest["properties"]
+
     @property
     def names(self) -> list[str]:
-        return list(self._entries)
+        return list({**self._manifest["datasets"], **self._writes})
 
     def read(self, name: str) -> DataFrame:
-        entry = self._entries[name]
+        entry = self._entry(name)
         schema = StructType.fromJson(entry["schema"])
         if not entry["folders"]:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        paths = [f"{self.root}/{name}/{folder}" for folder in entry["folders"]]
-        return reader.parquet(*paths).drop("write")
-
-    def write(self, *writes: Write) -> None:
-        """Write different datasets side by side. Others see them only after ``commit``."""
-        entries = side_by_side(self._spark, *[partial(self._write, write) for write in writes])
-        self._entries.update(zip((write.name for write in writes), entries))
-
-    def forget_all(self) -> None:
-        """Leave every present dataset out of the next commit, unless it is written again."""
-        self._entries = {}
-
-    def commit(self) -> None:
-        version = self.version + 1
-        manifest = {"version": version, "properties": self.properties, "datasets": self._entries}
+        with setting_default(self._spark, *_DIRECT_LISTING):
+            rows = reader.parquet(*[f"{self.root}/{name}/{folder}" for folder in entry["folders"]])
+        return rows.drop("write")
+
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        replaces: Collection[str] | None = None,
+    ) -> None:
+        """Start writing rows of a dataset. Others see them only after ``commit``.
+
+        They supersede the whole dataset if ``replaces`` is None, else only the partitions with
+        those values of ``partition_by``. An empty collection therefore appends.
+        """
+        kept = []
+        if replaces is not None and name in self.names:
+            replaced = tuple(f"/{partition_by}={value}" for value in replaces)
+            kept = [path for path in self._entry(name)["folders"] if not path.endswith(replaced)]
+        # The write stays in the caller's job group, so cancelling that cancels it too.
+        in_job_group = inheritable_thread_target(self._spark)(self._write)
+        self._writes[name] = self._writers.submit(in_job_group, name, rows, partition_by, kept)
+
+    def commit(self, *, only_written: bool = False, **properties: str) -> None:
+        """Publish all writes at once; ``only_written`` retires every other dataset."""
+        version = self._manifest["version"] + 1
+        entries = {name: self._entry(name) for name in (self._writes if only_written else self.names)}
+        manifest = {"version": version, "properties": properties, "datasets": entries}
         try:
             self._folder.create_text(f"{_MANIFESTS}/{version:010d}.json", json.dumps(manifest))
         except FileExistsError as taken:
             raise ConcurrentCommitError(f"{self.root} already has version {version}") from taken
-        self.version = version
-
-    def _write(self, write: Write) -> dict:
-        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{write.name}/{folder}"
-        if write.partition_by:
+        self._manifest, self._writes = manifest, {}
+
+    def roll_back(self) -> None:
+        """Give up the writes since the last commit."""
+        wait([write for write in self._writes.values() if not write.cancel()])
+        self._writes = {}
+
+    def _entry(self, name: str) -> dict:
+        if name in self._writes:
+            return self._writes[name].result()
+        return self._manifest["datasets"][name]
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> dict:
+        folder = f"write=v{self._manifest['version'] + 1}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{name}/{folder}"
+        if partition_by:
             # Rebalancing gathers a small partition in one file and spreads a large one over many.
-            balanced = write.rows.hint("rebalance", write.partition_by)
-            balanced.write.partitionBy(write.partition_by).parquet(path)
-            names = self._folder.list(f"{write.name}/{folder}")
-            added = [f"{folder}/{name}" for name in names if name.startswith(write.partition_by)]
+            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+            inside = self._folder.list(f"{name}/{folder}")
+            added = [f"{folder}/{part}" for part in inside if part.startswith(partition_by)]
         else:
-            write.rows.write.parquet(path)
+            rows.write.parquet(path)
             added = [folder]
-        return {"schema": write.rows.schema.jsonValue(), "folders": self._kept(write) + added}
-
-    def _kept(self, write: Write) -> list[str]:
-        if write.replaces is None or write.name not in self._entries:
-            return []
-        replaced = {f"{write.partition_by}={value}" for value in write.replaces}
-        folders = self._entries[write.name]["folders"]
-        return [folder for folder in folders if folder.rpartition("/")[2] not in replaced]
+        return {"schema": rows.schema.jsonValue(), "folders": kept + added}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tendermart.functions.dates import iso_day
 from tendermart.functions.payloads import as_text, is_object, is_valid_json, parse_payload, part
 from tendermart.functions.text import first_contained, searchable, strip
+from tendermart.sources.responses import distinct_responses
 from tendermart.sources.schemas import MAX_NAME, MAX_STIR, MONEY, feed_position
 from tendermart.sources.settings import Keywords, Regions
 
@@ -58,7 +59,7 @@ def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
     if any, that keeps it from being stored. The other rows keep broken and empty pages countable
     in the same pass. ``keep_raw`` adds ``raw_text``: the record's JSON, or a bad page's payload.
     """
-    parsed = parse_pages(pages.dropDuplicates(["page_id"]))
+    parsed = parse_pages(distinct_responses(pages, "page_id"))
     texts = "from_json(payload, 'array<string>')" if keep_raw else "CAST(array() AS array<string>)"
     elements = parsed.selectExpr(
         *PAGE_COLUMNS,
@@ -110,6 +111,7 @@ def with_verdict(entries: DataFrame, keywords: Keywords) -> DataFrame:
     The description has the first word, for or against. Only if it says nothing do the names of
     the two parties count.
     """
+    description = searchable("deal_description")
     parties = searchable(F.concat_ws(" ", "customer_name", "provider_name"))
     verdict = (
         F.when(keywords.hit("non_construction", "_description"), "excluded")
@@ -118,22 +120,25 @@ def with_verdict(entries: DataFrame, keywords: Keywords) -> DataFrame:
         .otherwise("no_match")
     )
     return (
-        entries.withColumn("_description", searchable("deal_description"))
+        entries.withColumn("_description", description)
         .withColumn("verdict", verdict)
-        .withColumn("accepted", F.expr("is_record AND verdict IN ('by_category', 'by_party')"))
-        .drop("_description")
+        .selectExpr(
+            "* EXCEPT (_description)",
+            "is_record AND verdict IN ('by_category', 'by_party') AS accepted",
+        )
     )
 
 
 def with_region(entries: DataFrame, regions: Regions) -> DataFrame:
     """Add the ``region`` that the customer or else the description names, and ``found_in``."""
-    names = [(name, name) for name in regions.names]
-    found_in = "CASE WHEN _own IS NOT NULL THEN 'customer' WHEN region IS NOT NULL THEN 'category' END"
+
+    def named_in(text: str) -> Column:
+        return first_contained(searchable(text), [(name, name) for name in regions.names])
+
     return (
-        entries.withColumn("_text", searchable("customer_name"))
-        .withColumn("_own", (named := first_contained("_text", names)))
-        .withColumn("_text", F.when(F.isnull("_own"), searchable("deal_description")))
-        .withColumn("region", F.coalesce("_own", named))
-        .withColumn("found_in", F.expr(found_in))
-        .drop("_text", "_own")
+        entries.withColumn("_own", named_in("customer_name"))
+        .withColumn("region", F.coalesce("_own", named_in("deal_description")))
+        .selectExpr(
+            "* EXCEPT (_own)", "nvl2(_own, 'customer', nvl2(region, 'category', NULL)) AS found_in"
+        )
     )

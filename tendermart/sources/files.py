@@ -16,6 +16,10 @@ class Folder:
         hadoop_settings = spark._jsc.hadoopConfiguration()
         self.file_system = self.hadoop_path().getFileSystem(hadoop_settings)
 
+    @property
+    def absolute_path(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path()).toString()
+
     def hadoop_path(self, name: str = ""):
         return self._to_hadoop_path(f"{self.path}/{name}")
 

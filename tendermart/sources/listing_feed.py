@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.payloads import as_text, as_text_or_empty, is_object, parse_payload, part
 from tendermart.functions.text import clean_company_name, strip
+from tendermart.sources.responses import distinct_responses
 from tendermart.sources.schemas import (
     MAX_LETTER,
     MAX_NAME,
@@ -56,7 +57,7 @@ def listing_entries(pages: DataFrame) -> DataFrame:
     """
     page_columns = ("page_id", "run_id", "fetched_at", "bad_page")
     elements = (
-        parse_pages(pages.dropDuplicates(["page_id"]))
+        parse_pages(distinct_responses(pages, "page_id"))
         .withColumn("bad_page", F.isnull("elements"))
         .selectExpr(*page_columns, "posexplode_outer(elements) AS (index, element)")
     )

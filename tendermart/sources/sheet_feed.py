@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tendermart.functions.dates import utc_day
 from tendermart.functions.payloads import as_text_or_empty, parse_payload, part
 from tendermart.functions.text import strip
+from tendermart.sources.responses import distinct_responses
 from tendermart.sources.schemas import MAX_CODE, POINTS, feed_position
 
 # The category of indicators whose agency feeds no category of its own.
@@ -54,7 +55,7 @@ def rating_sheets(responses: DataFrame) -> DataFrame:
     )
     in_order = F.transform(F.json_object_keys("categories_json"), _named_indicators)
     return (
-        responses.dropDuplicates(["response_id"])
+        distinct_responses(responses, "response_id")
         .withColumn("document", parse_payload("payload"))
         .withColumns({
             "rating_date": utc_day("fetched_at"),

@@ -16,30 +16,13 @@ from pyspark.sql.types import StructType
 
 from tendermart.functions.dates import month_label
 from tendermart.functions.measures import discount_pct
-from tendermart.sources.datasets import Datasets, Write, no_rows
+from tendermart.sources.datasets import Datasets, no_rows
 from tendermart.sources.files import Folder
 from tendermart.sources.schemas import TABLES
 from tendermart.sources.scratch import Scratch, new_folder
 from tendermart.sources.settings import Keywords, Regions
 
 
-def replace(name: str, rows: DataFrame, months: Collection[str] | None = None) -> Write:
-    """The new content of a table, or of some of its months, brought to the declared schema."""
-    table = TABLES[name]
-    if "discount_pct" in table.columns:
-        rows = rows.withColumn("discount_pct", discount_pct())
-    rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
-    if not table.split_by:
-        return Write(name, rows, replaces=months)
-    day, month = table.split_by
-    return Write(name, rows.withColumn(month, month_label(day)), month, replaces=months)
-
-
-def append(name: str, rows: DataFrame) -> Write:
-    """Further rows of a table."""
-    return replace(name, rows, months=())
-
-
 class Warehouse:
     """One job's view of the tables: what was committed when it began, and its own writes."""
 
@@ -80,6 +63,7 @@ class Warehouse:
         return name in self._datasets.names
 
     def read(self, name: str) -> DataFrame:
+        """A table as it is now. Later writes don't change what the returned DataFrame holds."""
         if name not in self._scans:
             source = self._datasets.read if self.has_written(name) else self.read_input
             self._scans[name] = source(name)
@@ -102,21 +86,34 @@ class Warehouse:
         months = [month for (month,) in days.select(month_label(days[0])).distinct().collect()]
         return self.read(name).where(F.col(TABLES[name].split_by[1]).isin(months)), months
 
-    def write(self, *writes: Write) -> None:
-        """Write tables side by side. This object reads them at once, others after ``commit``."""
-        self._datasets.write(*writes)
-        for write in writes:
-            self._scans.pop(write.name, None)
-
-    def commit(self, *writes: Write) -> None:
-        """Publish these and all earlier writes in one step."""
-        self.write(*writes)
-        self._datasets.properties["input_dir"] = self.input_dir
-        self._datasets.commit()
+    def replace(self, name: str, rows: DataFrame, months: Collection[str] | None = None) -> None:
+        """Start writing a table, or some of its months, with the declared schema."""
+        table = TABLES[name]
+        if "discount_pct" in table.columns:
+            rows = rows.withColumn("discount_pct", discount_pct())
+        rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
+        day, month = table.split_by or (None, None)
+        if month:
+            rows = rows.withColumn(month, month_label(day))
+        self._datasets.write(name, rows, month, replaces=months)
+        self._scans.pop(name, None)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Start writing further rows of a table."""
+        self.replace(name, rows, months=())
+
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Start writing a job's account of itself as a table, in place of the last one."""
+        self._datasets.write(name, rows)
+        self._scans.pop(name, None)
+
+    def commit(self) -> None:
+        """Wait for the writes since the last commit and publish them in one step."""
+        self._datasets.commit(input_dir=Folder(self.spark, self.input_dir).absolute_path)
 
     def roll_back(self) -> None:
         """Give up the writes since the last commit."""
-        self._datasets = Datasets(self.spark, self.folder)
+        self._datasets.roll_back()
         self._scans.clear()
 
     def stage(self, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tendermart.plans.reports.market import big_in_capital, with_winner
 from tendermart.scope import Lookback
-from tendermart.sources.warehouse import Warehouse, append
+from tendermart.sources.warehouse import Warehouse
 from tendermart.streaming.runner import CATCH_UP, Pace, landing, start
 
 
@@ -27,7 +27,8 @@ def raise_alerts(warehouse: Warehouse, big_deals: DataFrame, focus: str) -> None
     focus_score = companies.where(F.col("stir") == focus).agg(F.max("rating_score")).scalar()
     alerts = with_winner(unreported, companies, ["rating_letter AS winner_rating", "rating_score"])
     below_focus = F.col("rating_score") < focus_score
-    warehouse.commit(append("big_tender_alerts", alerts.withColumn("below_focus", below_focus)))
+    warehouse.append("big_tender_alerts", alerts.withColumn("below_focus", below_focus))
+    warehouse.commit()
 
 
 def start_alerts(

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tendermart.plans.ingest.deals import load_deal_pages
 from tendermart.plans.ingest.listing import load_listing_pages
 from tendermart.plans.ingest.sheets import load_rating_sheets
-from tendermart.sources.warehouse import Warehouse, append
+from tendermart.sources.warehouse import Warehouse
 from tendermart.streaming.runner import CATCH_UP, Pace, landing, start
 
 
@@ -25,7 +25,7 @@ def _start_load(warehouse: Warehouse, feed: str, id_column: str, load: Callable[
         seen = current.read("streamed_responses").where(F.col("stream") == feed)
         unseen = responses.join(seen.selectExpr(f"response_id AS {id_column}"), id_column, "left_anti")
         ids = unseen.selectExpr(f"'{feed}' AS stream", f"{id_column} AS response_id").distinct()
-        current.write(append("streamed_responses", ids))
+        current.append("streamed_responses", ids)
         load(current, unseen, continued=True)
 
     return start(warehouse, feed, landing(warehouse, feed, pace), load_unseen, pace)

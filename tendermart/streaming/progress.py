@@ -14,7 +14,7 @@ from tendermart.functions.dates import utc_hour
 from tendermart.functions.payloads import is_object
 from tendermart.operators.upsert import upsert
 from tendermart.sources.deal_feed import parse_pages
-from tendermart.sources.warehouse import Warehouse, replace
+from tendermart.sources.warehouse import Warehouse
 from tendermart.streaming.runner import CATCH_UP, Pace, landing, start
 
 _HOUR_KEY = ["run_id", "hour_start"]
@@ -45,7 +45,8 @@ def store_hours(warehouse: Warehouse, hours: DataFrame) -> None:
     """Put the hours whose counters changed in place of their earlier rows."""
     counters = {name: f"new.{name}" for name in hours.columns if name not in _HOUR_KEY}
     merged = upsert(warehouse.read("ingest_progress"), hours, _HOUR_KEY, counters)
-    warehouse.commit(replace("ingest_progress", merged))
+    warehouse.replace("ingest_progress", merged)
+    warehouse.commit()
 
 
 def start_progress(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:

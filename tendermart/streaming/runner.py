@@ -47,6 +47,7 @@ def start(
         try:
             job(current, batch)
         finally:
+            current.roll_back()
             current.discard_staged()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

@@ -17,9 +17,8 @@ from tendermart.functions.dates import month_label
 from tendermart.functions.measures import or_zero
 from tendermart.operators.joins import union_all
 from tendermart.scope import Lookback
-from tendermart.sources.datasets import Write
 from tendermart.sources.deal_feed import IS_KEPT, deal_entries, with_verdict
-from tendermart.sources.warehouse import Warehouse, append, replace
+from tendermart.sources.warehouse import Warehouse
 from tendermart.streaming.runner import CATCH_UP, Pace, landing, start
 
 _LATEST = "max(struct(position, deal_date, deal_cost))"
@@ -30,9 +29,10 @@ def _sums(rows: DataFrame, key: Column | str) -> DataFrame:
     return totals.where("tenders > 0")
 
 
-def _monthly_table(days: DataFrame, lookback: Lookback) -> Write:
+def _publish(warehouse: Warehouse, days: DataFrame, lookback: Lookback) -> None:
     month = month_label("deal_date").alias("deal_month")
-    return replace("live_monthly_trend", _sums(lookback.recent(days), month))
+    warehouse.replace("live_monthly_trend", _sums(lookback.recent(days), month))
+    warehouse.commit()
 
 
 def corrections(records: DataFrame, contributions: DataFrame, stored: DataFrame) -> DataFrame:
@@ -63,11 +63,9 @@ def apply_pages(warehouse: Warehouse, pages: DataFrame, lookback: Lookback) -> N
         "old.deal_date", "-1 AS tenders", "-old.deal_cost AS volume"
     )
     days = _sums(union_all([warehouse.read("live_daily_totals"), added, taken_back]), "deal_date")
-    warehouse.commit(
-        append("trend_contributions", changed.select("deal_id", "new.*")),
-        replace("live_daily_totals", days),
-        _monthly_table(days, lookback),
-    )
+    warehouse.replace("live_daily_totals", days)
+    warehouse.append("trend_contributions", changed.select("deal_id", "new.*"))
+    _publish(warehouse, days, lookback)
 
 
 def start_trend(warehouse: Warehouse, lookback: Lookback, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -75,7 +73,7 @@ def start_trend(warehouse: Warehouse, lookback: Lookback, pace: Pace = CATCH_UP)
     if not warehouse.has_written("live_daily_totals"):
         stored = warehouse.read_input("tender_results")
         singles = stored.selectExpr("deal_date", "1 AS tenders", "deal_cost AS volume")
-        warehouse.write(replace("live_daily_totals", _sums(singles, "deal_date")))
-    warehouse.commit(_monthly_table(warehouse.read("live_daily_totals"), lookback))
+        warehouse.replace("live_daily_totals", _sums(singles, "deal_date"))
+    _publish(warehouse, warehouse.read("live_daily_totals"), lookback)
     pages = landing(warehouse, "deal_pages", pace)
     return start(warehouse, "monthly_trend", pages, partial(apply_pages, lookback=lookback), pace)
