@@ -77,8 +77,8 @@ def first_contained(lowered: Column | str, choices: Iterable[tuple[str, str]]) -
     return mapped(F.get(F.flatten(found), 0), reachable)
 
 
-def mapped(text: Column | str, mapping: Mapping[str, str]) -> Column:
-    """What a small dictionary gives for exactly this text; null if it has no such entry."""
+def mapped(text: Column | str, mapping: Mapping) -> Column:
+    """What a small dictionary gives for exactly this text, as text; null if there is no entry."""
     return F.try_element_at(_constant(dict(mapping), "map<string, string>"), text)
 
 

@@ -35,15 +35,26 @@ def _repeated(dimension: DataFrame, hot: DataFrame, key: str, salts: int) -> Dat
     return dimension.join(F.broadcast(hot), key, "left").withColumn("_salt", F.expr(salt)).drop("_hot")
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    *,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
     """Join rows to a dimension with one row per key, as a 'left' or an 'inner' join.
 
     A dimension that passes the size check is broadcast. Otherwise the commonest keys, null
     included, are salted: their rows are scattered by ``spread_by``, a column that varies within
     a key, and only their dimension rows are repeated. The salt is a hash, so a task that runs
     again sends its rows to the same place.
+
+    Spark overestimates whatever comes out of a join. For such a dimension, ``sized_like`` names a
+    table with at least as many rows, whose size is checked in its place.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension if sized_like is None else sized_like):
         return rows.join(F.broadcast(dimension), key, how)
     hot, salts = _commonest(rows, key), _salts(rows)
     scattered = _scattered(rows, hot, key, spread_by, salts)

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendermart.operators.joins import lookup
+
 Order = Sequence[Column | str]
 
 # Values within 0.2% of each other share a band, so all decimals fit into 90,000 bands.
 _BANDS_PER_E_FOLD = 512
-_NULL_BAND = -(2**31)
 _TIE_LANES = 256
 
 
@@ -35,63 +36,56 @@ def top_per_group(rows: DataFrame, group: str, order: Order, limit: int) -> Data
     return rows.withColumn("place", place).where(f"place <= {int(limit)}")
 
 
-def _sum_before(amount: str, order: str, group: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*group).orderBy(F.desc_nulls_last(order))
-    running = F.sum(amount).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return F.coalesce(running, F.lit(0))
+def sum_above(amount: str, value: str, group: Sequence[str] = ()) -> Column:
+    """Over a table of distinct values: the sum of ``amount`` for the greater ones; null is least."""
+    greater = Window.partitionBy(*group).orderBy(F.desc_nulls_last(value))
+    return F.zeroifnull(F.sum(amount).over(greater.rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def count_above(
-    histogram: DataFrame, value: str, group: Sequence[str] = (), *, few_values: bool
+def with_rank(
+    rows: DataFrame, value: str, name: str, group: Sequence[str] = (), among: DataFrame | None = None
 ) -> DataFrame:
-    """Add to each distinct value, which has ``equal`` rows, the rows ``above`` it in its group.
+    """Add a rank: 1 plus the rows of the group, in ``among`` if given, that have a greater value.
 
-    Null is the lowest value. With ``few_values`` (scores, counts) one running sum does it.
-    Otherwise (amounts of money) values are cut into logarithmic bands: sums run inside each band
-    in parallel, and only the band totals, whose number is bounded, meet in one task.
+    For values with a bounded number of distinct ones, whose ranks are therefore broadcast: a
+    decimal(6,2) has two million at most, and counts that add up to n have under sqrt(2n).
     """
-    if few_values:
-        return histogram.withColumn("above", _sum_before("equal", value, group))
-    band = f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_E_FOLD})"
-    banded = histogram.withColumn("_band", F.expr(f"coalesce({band}, {_NULL_BAND})"))
-    band_key = [*group, "_band"]
-    offsets = (
-        banded.groupBy(band_key)
-        .agg(F.expr("sum(equal) AS _rows"))
-        .select(*band_key, _sum_before("_rows", "_band", group).alias("_offset"))
-    )
-    return (
-        banded.withColumn("above", _sum_before("equal", value, band_key))
-        .join(offsets, band_key)
-        .withColumn("above", F.expr("above + _offset"))
-        .drop("_band", "_offset")
-    )
+    key = f"struct({', '.join([*group, value])}) AS _value"
+    histogram = (rows if among is None else among).groupBy(*group, value).count()
+    ranks = histogram.select(F.expr(key), (sum_above("count", value, group) + 1).alias(name))
+    return rows.selectExpr("*", key).join(F.broadcast(ranks), "_value", "left").drop("_value")
 
 
-def ranks(rows: DataFrame, value: str, name: str, group: Sequence[str] = (), *, few_values: bool) -> DataFrame:
-    """For each distinct value its rank: 1 plus the rows of its group with a greater one."""
-    histogram = rows.groupBy(*group, value).agg(F.expr("count(*) AS equal"))
-    counted = count_above(histogram, value, group, few_values=few_values)
-    return counted.selectExpr(*group, value, f"above + 1 AS {name}")
+def with_amount_rank(rows: DataFrame, amount: str, name: str, identity: str) -> DataFrame:
+    """Like ``with_rank``, for staged rows with a non-null amount that may differ in every one.
 
-
-def with_ranks(rows: DataFrame, *rank_tables: DataFrame) -> DataFrame:
-    """Give every row the ranks that ``ranks`` computed for its values, null values included."""
-    for table in rank_tables:
-        *keys, name = table.columns
-        renamed = table.selectExpr(*[f"{key} AS _{key}" for key in keys], name)
-        same_value = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
-        rows = rows.join(renamed, same_value, "left").drop(*[f"_{key}" for key in keys])
-    return rows
+    Amounts are cut into logarithmic bands. Counting runs inside each band in parallel, and only
+    the band totals, whose number is bounded, meet in one task.
+    """
+    band = f"floor(signum({amount}) * log1p(abs({amount})) * {_BANDS_PER_E_FOLD}) AS _band"
+    totals = rows.groupBy(F.expr(band)).count()
+    offsets = totals.select("_band", sum_above("count", "_band").alias("_offset"))
+    ranks = (
+        rows.groupBy(F.expr(band), amount)
+        .count()
+        .withColumn("_above", sum_above("count", amount, ["_band"]))
+        .join(F.broadcast(offsets), "_band")
+        .selectExpr(amount, f"_offset + _above + 1 AS {name}")
+    )
+    ranked = lookup(rows, ranks, amount, spread_by=identity, sized_like=rows.select(amount))
+    return ranked.select(*rows.columns, name)
 
 
 def with_turn(rows: DataFrame, group: str, value: str, identity: str) -> DataFrame:
-    """Number all rows of each group from 1 by falling value, as ``turn``.
+    """Number all staged rows of each group from 1 by falling value, as ``turn``.
 
     Equal values come in an order that is arbitrary but fixed by ``identity``. They are hashed into
     lanes that are numbered in parallel, so neither a large group nor a large tie is one task's.
     """
-    laned = rows.withColumn("_cell", F.expr(f"struct({value}, pmod(hash({identity}), {_TIE_LANES}))"))
-    starts = ranks(laned, "_cell", "_start", [group], few_values=True)
-    within = f"row_number() OVER (PARTITION BY {group}, _cell ORDER BY {identity})"
-    return with_ranks(laned, starts).selectExpr(*rows.columns, f"_start + {within} - 1 AS turn")
+    lane = f"pmod(hash({identity}), {_TIE_LANES}) AS lane"
+    laned = rows.selectExpr("*", f"struct({group}, {value}, {lane}) AS _cell")
+    cells = laned.groupBy(group, "_cell").count()
+    offsets = cells.select("_cell", sum_above("count", "_cell", [group]).alias("_offset"))
+    within = f"row_number() OVER (PARTITION BY _cell ORDER BY {identity})"
+    placed = lookup(laned, offsets, "_cell", spread_by=identity, sized_like=rows)
+    return placed.selectExpr(*rows.columns, f"_offset + {within} AS turn")

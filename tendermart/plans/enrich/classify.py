@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.text import searchable
-from tendermart.operators.ranking import numbered, ranks, top, with_ranks
+from tendermart.operators.ranking import numbered, top, with_rank
 from tendermart.sources.settings import Keywords
 
 # Firms of these types don't build, so contractor rankings leave them out.
@@ -78,9 +78,8 @@ def service_firm_winners(standings: DataFrame) -> DataFrame:
     winners = standings.where(f"{IS_SERVICE_FIRM} AND total_wins > 0").select(*AUDIT_COLUMNS)
     high_impact = f"total_wins > {HIGH_IMPACT_WINS}"
     leaders = top(winners, [F.desc("total_wins"), "stir"], AUDIT_TOP).where(f"NOT {high_impact}")
-    heavy = winners.where(high_impact)
     turn = "row_number() OVER (PARTITION BY total_wins ORDER BY stir)"
-    placed = with_ranks(heavy, ranks(heavy, "total_wins", "tied_at", few_values=True)).selectExpr(
+    placed = with_rank(winners.where(high_impact), "total_wins", "tied_at").selectExpr(
         f"int(tied_at + {turn} - 1) AS place", *winners.columns
     )
     return placed.unionByName(leaders).selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.dates import month_label, month_start
 from tendermart.functions.measures import avg_discount, or_zero
-from tendermart.operators.ranking import ranks, with_ranks
+from tendermart.operators.ranking import with_rank
 from tendermart.scope import Lookback, add_months, dated
 from tendermart.sources.scratch import stage
 
@@ -100,6 +100,5 @@ def stats_history(deals: DataFrame, first_month: date, end: date, window_months:
             F.expr("max(last_day) AS last_tender_date"),
         )
     )
-    by_wins = ranks(history, "total_wins", "rank_by_wins", ["as_of"], few_values=True)
-    ranked = with_ranks(history, by_wins)
+    ranked = with_rank(history, "total_wins", "rank_by_wins", ["as_of"])
     return ranked.select(month_label("as_of").alias("as_of_month"), *ranked.columns[1:])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.upsert import first_wins, last_wins, upsert_sparse
 from tendermart.plans.ingest.companies import merge_winners
-from tendermart.plans.ingest.run_log import DEAL_RUN, log_completed, one_load
+from tendermart.plans.ingest.run_log import DEAL_RUN, Counting, log_completed, log_loaded, one_load
 from tendermart.sources.deal_feed import IS_KEPT, deal_entries, with_region, with_verdict
 from tendermart.sources.warehouse import Warehouse
 
@@ -112,12 +112,11 @@ def merge_deals(warehouse: Warehouse, changes: DataFrame) -> None:
     warehouse.replace("tender_results", upsert_sparse(stored, changes, DEAL_KEY, assignments), months)
 
 
-def load_deal_pages(warehouse: Warehouse, pages: DataFrame, *, continued: bool = False) -> DataFrame:
+def load_deal_pages(warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH) -> DataFrame:
     """Load the pages and return their ``deal_changes``.
 
     Deals, winners, rejects and the runs' progress are committed together, so no deal ever points
-    to a missing company and no progress is saved for a page that isn't stored. ``continued``
-    says that the runs' earlier pages were loaded before.
+    to a missing company and no progress is saved for a page that isn't stored.
     """
     with one_load(warehouse, pages, DEAL_RUN):
         judged = with_verdict(deal_entries(pages, keep_raw=True), warehouse.keywords)
@@ -126,5 +125,6 @@ def load_deal_pages(warehouse: Warehouse, pages: DataFrame, *, continued: bool =
         merge_deals(warehouse, changes)
         warehouse.replace("companies", merge_winners(warehouse.companies, entries))
         quarantine(warehouse, entries)
-        log_completed(warehouse, run_counters(entries, changes), continued=continued)
+        log_completed(warehouse, run_counters(entries, changes), counting)
+        log_loaded(warehouse, entries, DEAL_RUN, "page_id")
     return changes

@@ -17,12 +17,12 @@ from tendermart.operators.upsert import with_is_new, with_outcome
 from tendermart.plans.ingest import deals, discovery, listing, queue, sheets, stored_tables
 from tendermart.plans.ingest.all_sources import EVERYTHING, Selection, load_sources, staged_queue
 from tendermart.plans.ingest.companies import HEADCOUNT_KEYS, merge_headcounts, merge_winners
-from tendermart.plans.ingest.run_log import log_counters, pending_pages
+from tendermart.plans.ingest.run_log import Counting, log_counters, pending_pages, run_health
 from tendermart.scope import LAST_YEAR, REPORT_DAY, Lookback
 from tendermart.sources.deal_feed import deal_entries, with_region, with_verdict
 from tendermart.sources.listing_feed import listing_entries
 from tendermart.sources.schemas import DEAL_COLUMNS
-from tendermart.sources.sheet_feed import rating_sheets, sheet_indicators, with_category
+from tendermart.sources.sheet_feed import rating_sheets, sheet_indicators
 from tendermart.sources.warehouse import Warehouse
 
 LISTED_COMPANY_COLUMNS = (
@@ -65,6 +65,11 @@ def warehouse_quality_audit(spark: SparkSession, data_dir: str, *, report_day: d
     )
 
 
+def collection_run_health(spark: SparkSession, data_dir: str, *, report_day: date = REPORT_DAY) -> DataFrame:
+    """Show, per source and month, how many collection runs completed, failed or died unnoticed."""
+    return run_health(Warehouse(spark, data_dir).read("scrape_logs"), report_day)
+
+
 def _deal_records(warehouse: Warehouse) -> DataFrame:
     return deal_entries(warehouse.read("deal_pages")).where("is_record")
 
@@ -141,7 +146,7 @@ def resume_deal_ingest(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     """Finish stopped deal runs from their last saved page on, and return the deals this touched."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     pending = pending_pages(warehouse.read("deal_pages"), warehouse.read("scrape_logs"))
-    changes = deals.load_deal_pages(warehouse, pending, continued=True).selectExpr(
+    changes = deals.load_deal_pages(warehouse, pending, Counting.AFTER_SAVED_PROGRESS).selectExpr(
         "deal_id", "run_id", "page_no", "IF(is_new, 'inserted', 'updated') AS outcome"
     )
     merged = warehouse.deals.select("deal_id", "provider_stir", "deal_cost", "deal_date")
@@ -170,7 +175,8 @@ def flatten_rating_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the landed rating sheets into one typed row per indicator."""
     warehouse = Warehouse(spark, data_dir)
     indicators = sheet_indicators(rating_sheets(warehouse.read("rating_details")))
-    return with_category(indicators, warehouse.read("rating_categories")).select(
+    category = warehouse.categories.code_of(warehouse.categories.id_for("agency_key"))
+    return indicators.withColumn("category_code", category).select(
         "response_id", "indicator_no", "stir", "rating_date", "category_code", "code",
         "indicator_name", "source_agency", "raw_value", "earned_points", "max_points",
     )
@@ -180,6 +186,10 @@ def _landed_sheets(warehouse: Warehouse) -> DataFrame:
     return sheets.judged_sheets(warehouse.read("rating_details"), warehouse.companies)
 
 
+def _with_category_code(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return rows.withColumn("category_code", warehouse.categories.code_of(F.col("category_id")))
+
+
 def register_rating_criteria(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Add the indicators that landed sheets show for the first time to the criteria catalogue."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
@@ -188,7 +198,7 @@ def register_rating_criteria(spark: SparkSession, data_dir: str, *, warehouse_di
     sheets.merge_criteria(warehouse, landed)
     warehouse.commit()
     criteria = with_is_new(warehouse.read("rating_criteria"), before, ["criterion_id"])
-    return sheets.criteria_with_category(criteria, warehouse.read("rating_categories")).select(
+    return _with_category_code(criteria, warehouse).select(
         "code", "criterion_id", "category_code", "name_uz", "name_ru", "source_agency",
         "max_points", "is_new",
     )
@@ -230,11 +240,8 @@ def ingest_rating_details(spark: SparkSession, data_dir: str, *, warehouse_dir:
     before = warehouse.read("company_ratings")
     _, changes = sheets.load_rating_sheets(warehouse, warehouse.read("rating_details"))
     changes = with_is_new(changes, before, sheets.RATING_KEY)
-    merged = with_outcome(warehouse.read("company_ratings"), changes, sheets.RATING_KEY)
-    codes = sheets.criteria_with_category(
-        warehouse.read("rating_criteria"), warehouse.read("rating_categories")
-    ).select("criterion_id", "code", "category_code")
-    return merged.join(codes, "criterion_id").select(
+    merged = sheets.coded_ratings(warehouse.read("company_ratings"), warehouse.read("rating_criteria"))
+    return _with_category_code(with_outcome(merged, changes, sheets.RATING_KEY), warehouse).select(
         "company_stir", "code", "rating_date", "category_code", "raw_value", "earned_points",
         "max_points", "outcome",
     )

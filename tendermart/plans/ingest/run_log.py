@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
+from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermart.functions.dates import month_label, utc_day
 from tendermart.operators.joins import lookup
 from tendermart.operators.upsert import on_insert, upsert
+from tendermart.sources.datasets import ConcurrentCommitError
 from tendermart.sources.warehouse import Warehouse
 
 DEAL_RUN = "tender"
@@ -17,6 +21,14 @@ LISTING_RUN = "rating_listing"
 SHEET_RUN = "rating_detail"
 
 
+class Counting(Enum):
+    """When a load's counters add to the logged ones instead of replacing them, as SQL."""
+
+    AFRESH = "false"
+    AFTER_SAVED_PROGRESS = "old.last_page_scraped > 0"
+    AFTER_EARLIER_BATCHES = "old.loaded_at IS NOT NULL"
+
+
 def _update_log(warehouse: Warehouse, runs: DataFrame, assignments: dict[str, str]) -> None:
     unlogged_run = on_insert(source="new.source", started_at="new.started_at", status="'running'")
     log = upsert(warehouse.read("scrape_logs"), runs, ["run_id"], unlogged_run | assignments)
@@ -31,9 +43,9 @@ def _ended(status: str, error_message: str) -> dict[str, str]:
     }
 
 
-def _counted(counters: DataFrame, continued: bool) -> dict[str, str]:
+def _counted(counters: DataFrame, counting: Counting) -> dict[str, str]:
     return {
-        name: f"coalesce(old.{name}, 0) + new.{name}" if continued else f"new.{name}"
+        name: f"IF({counting.value}, coalesce(old.{name}, 0), 0) + new.{name}"
         for name in counters.columns
         if name.startswith("records_")
     }
@@ -41,28 +53,41 @@ def _counted(counters: DataFrame, continued: bool) -> dict[str, str]:
 
 def log_counters(warehouse: Warehouse, counters: DataFrame) -> None:
     """Give the runs new counters. Status and progress stay, as counting stores no page."""
-    _update_log(warehouse, counters, _counted(counters, continued=False))
-
+    _update_log(warehouse, counters, _counted(counters, Counting.AFRESH))
 
-def log_completed(warehouse: Warehouse, counters: DataFrame, *, continued: bool = False) -> None:
-    """Mark the counted runs as completed.
 
-    The counters replace those of an earlier attempt, unless the load ``continued`` after it, in
-    which case they add to them.
-    """
-    assignments = _counted(counters, continued) | _ended("completed", "NULL")
+def log_completed(warehouse: Warehouse, counters: DataFrame, counting: Counting) -> None:
+    """Mark the counted runs as completed, with their counters and their progress."""
+    assignments = _counted(counters, counting) | _ended("completed", "NULL")
+    assignments["loaded_at"] = "current_timestamp()"
     if "last_page_scraped" in counters.columns:
-        earlier = "old.last_page_scraped" if continued else "NULL"
+        earlier = f"IF({counting.value}, old.last_page_scraped, NULL)"
         assignments["last_page_scraped"] = f"greatest({earlier}, new.last_page_scraped)"
     _update_log(warehouse, counters, assignments)
 
 
+def not_yet_loaded(warehouse: Warehouse, responses: DataFrame, source: str, id_column: str) -> DataFrame:
+    """The responses of a source that no load has stored so far."""
+    loaded = warehouse.read("loaded_responses").where(f"source = '{source}'")
+    return responses.join(loaded.selectExpr(f"response_id AS {id_column}"), id_column, "left_anti")
+
+
+def log_loaded(warehouse: Warehouse, responses: DataFrame, source: str, id_column: str) -> None:
+    """Note the responses as stored, so that a stream which meets them again can tell."""
+    new_ids = not_yet_loaded(warehouse, responses.select(id_column).distinct(), source, id_column)
+    warehouse.append(
+        "loaded_responses", new_ids.selectExpr(f"'{source}' AS source", f"{id_column} AS response_id")
+    )
+
+
 @contextmanager
 def one_load(warehouse: Warehouse, responses: DataFrame, source: str) -> Iterator[None]:
     """Commit the block's writes. If that fails, log the responses' runs as failed instead."""
     try:
         yield
         warehouse.commit()
+    except ConcurrentCommitError:
+        raise
     except Exception as error:
         try:
             warehouse.roll_back()
@@ -85,3 +110,23 @@ def pending_pages(pages: DataFrame, log: DataFrame) -> DataFrame:
     )
     with_progress = lookup(pages, stopped, "run_id", spread_by="page_id", how="inner")
     return with_progress.where("page_no > saved_page").drop("saved_page")
+
+
+def run_health(log: DataFrame, report_day: date) -> DataFrame:
+    """Per source and month: how runs ended, what they brought and how long they took.
+
+    A run that died stays 'running' in the log, so one from before the report day is stalled.
+    """
+    return (
+        log.withColumn("day", utc_day("started_at"))
+        .groupBy("source", month_label("day").alias("run_month"))
+        .agg(
+            F.expr("count(*) AS runs"),
+            F.expr("count_if(status = 'completed') AS completed"),
+            F.expr("count_if(status = 'failed') AS failed"),
+            F.expr(f"count_if(status = 'running' AND day < DATE '{report_day}') AS stalled"),
+            F.expr("coalesce(sum(records_found), 0) AS records_found"),
+            F.expr("coalesce(sum(records_failed), 0) AS records_failed"),
+            F.expr("avg(unix_seconds(finished_at) - unix_seconds(started_at)) / 60 AS avg_minutes"),
+        )
+    )

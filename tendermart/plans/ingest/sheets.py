@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from tendermart.operators.joins import lookup
 from tendermart.operators.upsert import first_wins, last_wins, on_insert, upsert, with_new_ids
 from tendermart.plans.ingest.companies import merge_headcounts
-from tendermart.plans.ingest.run_log import SHEET_RUN, log_completed, one_load
-from tendermart.sources.sheet_feed import (
-    DEFAULT_CATEGORY,
-    rating_sheets,
-    sheet_indicators,
-    with_category,
-)
+from tendermart.plans.ingest.run_log import SHEET_RUN, Counting, log_completed, log_loaded, one_load
+from tendermart.sources.sheet_feed import rating_sheets, sheet_indicators
 from tendermart.sources.warehouse import Warehouse
 
 SNAPSHOT_KEY = ["company_stir", "rating_date"]
@@ -63,7 +58,7 @@ def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> None:
 
 
 def merge_criteria(warehouse: Warehouse, sheets: DataFrame) -> None:
-    """The catalogue with a criterion for each new code, described by its first sighting."""
+    """Add a criterion for each new code, described by its first sighting."""
     stored = warehouse.read("rating_criteria")
     sighting = "position AS first_position, agency_key, indicator_name, source_agency, max_points"
     sighted = (
@@ -72,24 +67,22 @@ def merge_criteria(warehouse: Warehouse, sheets: DataFrame) -> None:
         .agg(F.expr(f"min(struct({sighting})) AS earliest"))
         .select("code", "earliest.*")
         .selectExpr("*", "indicator_name AS name_uz", "indicator_name AS name_ru")
+        .withColumn("category_id", warehouse.categories.id_for("agency_key"))
     )
-    changes = with_category(sighted, warehouse.read("rating_categories"))
     assignments = {
         **on_insert(criterion_id="new.criterion_id"),
         **first_wins(
             "first_position", "category_id", "name_uz", "name_ru", "source_agency", "max_points"
         ),
     }
-    numbered = with_new_ids(changes, ["code"], stored, "criterion_id")
+    numbered = with_new_ids(sighted, ["code"], stored, "criterion_id")
     warehouse.replace("rating_criteria", upsert(stored, numbered, ["code"], assignments))
 
 
-def criteria_with_category(criteria: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``category_code``; null for a criterion that points to an unknown category."""
-    codes = categories.selectExpr("category_id", "code AS category_code")
-    return criteria.join(codes, "category_id", "left").withColumn(
-        "category_code", F.expr(f"IF(category_id IS NULL, '{DEFAULT_CATEGORY}', category_code)")
-    )
+def coded_ratings(ratings: DataFrame, criteria: DataFrame) -> DataFrame:
+    """The ratings that have a criterion, with its ``code`` and ``category_id``."""
+    codes = criteria.select("criterion_id", "code", "category_id")
+    return lookup(ratings, codes, "criterion_id", spread_by="rating_id", how="inner")
 
 
 def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
@@ -119,7 +112,7 @@ def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
 
 def load_rating_sheets(
-    warehouse: Warehouse, responses: DataFrame, *, continued: bool = False
+    warehouse: Warehouse, responses: DataFrame, counting: Counting = Counting.AFRESH
 ) -> tuple[DataFrame, DataFrame]:
     """Load the responses in one commit; return their ``judged_sheets`` and the rating changes."""
     with one_load(warehouse, responses, SHEET_RUN):
@@ -129,5 +122,6 @@ def load_rating_sheets(
         latest = warehouse.stage(rating_changes(sheets, warehouse.read("company_ratings")))
         changes = merge_ratings(warehouse, latest)
         warehouse.replace("companies", merge_headcounts(warehouse.companies, sheets))
-        log_completed(warehouse, run_counters(sheets), continued=continued)
+        log_completed(warehouse, run_counters(sheets), counting)
+        log_loaded(warehouse, sheets, SHEET_RUN, "response_id")
     return sheets, changes

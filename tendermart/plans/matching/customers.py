@@ -18,7 +18,8 @@ from tendermart.functions.text import (
     squeeze_spaces,
     whole_words,
 )
-from tendermart.operators.ranking import ranks, with_ranks
+from tendermart.operators.joins import lookup
+from tendermart.operators.ranking import with_amount_rank
 from tendermart.sources.scratch import stage
 from tendermart.sources.settings import Regions
 
@@ -94,7 +95,7 @@ def resolve(deals: DataFrame, regions: Regions) -> DataFrame:
         F.expr("IF(min(region) = max(region), min(region), NULL) AS only_region")
     )
     identified = (
-        spellings.join(only_region, "name_key")
+        lookup(spellings, only_region, "name_key", spread_by="customer_name")
         .withColumn("region", F.coalesce("region", "only_region"))
         .withColumn("buyer_key", F.concat_ws(" @ ", "name_key", "region"))
     )
@@ -106,7 +107,6 @@ def resolve(deals: DataFrame, regions: Regions) -> DataFrame:
             or_zero(F.sum("volume")).alias("buyer_volume"),
         )
     )
-    ranked = with_ranks(buyers, ranks(buyers, "buyer_volume", "buyer_rank", few_values=False))
-    return identified.join(ranked, "buyer_key").select(
-        "customer_name", "tenders", "volume", "region", *ranked.columns
-    )
+    ranked = with_amount_rank(buyers, "buyer_volume", "buyer_rank", identity="buyer_key")
+    resolved = lookup(identified, ranked, "buyer_key", spread_by="customer_name", sized_like=buyers)
+    return resolved.select("customer_name", "tenders", "volume", "region", *ranked.columns)

@@ -28,7 +28,7 @@ def predict_deal_discounts(spark: SparkSession, data_dir: str, *, lookback: Look
 def segment_rated_companies(spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS) -> DataFrame:
     """Group the rated companies by their strengths, to choose peers for a comparison."""
     warehouse = Warehouse(spark, data_dir)
-    return segments.segment(rated_indicators(warehouse), warehouse.read("rating_categories"), count)
+    return segments.segment(rated_indicators(warehouse), warehouse.categories, count)
 
 
 def recommend_target_customers(

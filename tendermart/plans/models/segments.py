@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.sources.scratch import stage
-from tendermart.sources.settings import settings_rows
+from tendermart.sources.settings import Categories
 
 SEGMENTS = 5
 
@@ -35,9 +35,9 @@ def _profiles(indicators: DataFrame, category_ids: list[int]) -> DataFrame:
     )
 
 
-def segment(indicators: DataFrame, categories: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def segment(indicators: DataFrame, categories: Categories, segments: int = SEGMENTS) -> DataFrame:
     """Each rated company's ``segment``, from 1, and its ``distance`` from the segment's mean."""
-    category_ids = sorted(row.category_id for row in settings_rows(categories))
+    category_ids = list(categories.codes)
     profiles = stage(_profiles(indicators, category_ids))
     if profiles.isEmpty():
         return profiles.selectExpr("company_stir", "rating_date", "1 AS segment", "0D AS distance")

@@ -64,7 +64,7 @@ def distances(deals: DataFrame, origin: str, regular_deals: int = REGULAR_DEALS)
     """
     pairs = stage(trading_pairs(deals).withColumn("regular", F.col("deals") >= regular_deals))
     regulars = pairs.where("regular").select("stir", "customer_name")
-    levels = [deals.sparkSession.range(0, 1, 1, 1).select(F.lit(origin).alias("stir"))]
+    levels = [pairs.select("stir").where(F.col("stir") == origin).distinct()]
     with (
         repeated_lookup(regulars, "stir", "customer_name", sized_like=regulars) as buyers_of,
         repeated_lookup(regulars, "customer_name", "stir", sized_like=regulars) as winners_of,

@@ -58,11 +58,11 @@ def key_figures(
 
 
 def rating_pivot(focus: str, peers: Sequence[str], companies: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Earned points per category, one column per company.
+    """Earned points per category: a column for the focus company, then the peers by tax number.
 
     Readers know the columns by company name, so companies of the same name are pooled.
     """
-    stirs = distinct_stirs([focus, *peers])
+    stirs = distinct_stirs([focus, *sorted(peers)])
     namesakes = F.collect_list("stir").over(Window.partitionBy("canonical_name"))
     shown_under = _of(companies, "stir", stirs).select("stir", namesakes.alias("namesakes")).selectExpr(
         "stir", "explode(namesakes) AS company_stir"
@@ -80,6 +80,18 @@ def rating_pivot(focus: str, peers: Sequence[str], companies: DataFrame, indicat
     ])
 
 
+def _with_names(rows: DataFrame, companies: DataFrame, stirs: Sequence[str]) -> DataFrame:
+    names = _of(companies, "stir", stirs).select("stir", "canonical_name")
+    named = rows.join(F.broadcast(names), "stir", "left")
+    return named.selectExpr(*names.columns, "* EXCEPT (stir, canonical_name)")
+
+
+def rating_points(stirs: Sequence[str], companies: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Earned and possible points, one row per company and category."""
+    points = category_points(_of(indicators, "company_stir", stirs))
+    return _with_names(points.withColumnRenamed("company_stir", "stir"), companies, stirs)
+
+
 def common_customers(stirs: Sequence[str], deals: DataFrame, limit: int = TOP_COMMON_CUSTOMERS) -> DataFrame:
     """The busiest buyers that at least two of the companies have worked for.
 
@@ -109,13 +121,14 @@ def compare(
     asked_for = companies.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(stirs)).alias("stir"))
     compared = asked_for.join(F.broadcast(_of(companies, "stir", stirs)), "stir", "left")
     recent = lookback.recent(deals).withColumnRenamed("provider_stir", "stir")
-    points = category_points(_of(indicators, "company_stir", stirs))
+    summary = with_tender_stats(compared, deals, lookback).select(
+        "stir", "canonical_name", "region", "rating_letter", "avg_discount_pct", *_SUMMARY_FIGURES
+    )
+    monthly = monthly_totals(recent, "stir").withColumn("volume", or_zero("volume"))
     return {
-        "summary": with_tender_stats(compared, deals, lookback).select(
-            "stir", "canonical_name", "region", "rating_letter", "avg_discount_pct", *_SUMMARY_FIGURES
-        ),
-        "rating": points.withColumnRenamed("company_stir", "stir"),
-        "monthly": monthly_totals(recent, "stir").withColumn("volume", or_zero("volume")),
+        "summary": numbered(summary, [F.desc("total_wins"), "stir"]),
+        "rating": rating_points(stirs, companies, indicators),
+        "monthly": _with_names(monthly, companies, stirs),
         "common_customers": common_customers(stirs, deals),
     }
 

@@ -149,6 +149,19 @@ def top_contractors(
     return rankings.leading_contractors(standings, warehouse.keywords, focus, limit)
 
 
+def contractor_highlights(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: Lookback = LAST_YEAR,
+    focus: str = FOCUS,
+    limit: int = rankings.TOP_CONTRACTORS,
+) -> DataFrame:
+    """Give the leading contractors ready for print, with money labels and rating bands."""
+    leading = top_contractors(spark, data_dir, lookback=lookback, focus=focus, limit=limit)
+    return rankings.highlights(leading)
+
+
 def capital_competitors(spark: SparkSession, data_dir: str, *, limit: int = rankings.TOP_CONTRACTORS) -> DataFrame:
     """Rank the contractors by all the tenders they have won in the capital and its province."""
     warehouse = Warehouse(spark, data_dir)
@@ -281,12 +294,20 @@ def company_profile_report(
     return profiles.profile_as_table(sections)
 
 
+def focus_profile(
+    spark: SparkSession, data_dir: str, *, focus: str = FOCUS, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
+    """Give the focus company's key figures and the feeds that it is known from, as one row."""
+    warehouse = Warehouse(spark, data_dir)
+    return comparison.key_figures([focus], warehouse.companies, warehouse.deals, lookback)
+
+
 def peer_comparison(
     spark: SparkSession,
     data_dir: str,
     *,
     focus: str = FOCUS,
-    peers: Sequence[str] = PEERS[::-1],
+    peers: Sequence[str] = PEERS,
     lookback: Lookback = LAST_YEAR,
 ) -> DataFrame:
     """Give the key figures of the focus company and then of each peer, in the order given."""
@@ -323,6 +344,12 @@ def compare_companies_sections(
     return comparison.compare(stirs, warehouse.companies, warehouse.deals, _indicators(warehouse), lookback)
 
 
+def compare_rating_points(spark: SparkSession, data_dir: str, *, stirs: Sequence[str] = COMPARED) -> DataFrame:
+    """Give the compared companies' earned and possible points, one row per company and category."""
+    warehouse = Warehouse(spark, data_dir)
+    return comparison.rating_points(stirs, warehouse.companies, _indicators(warehouse))
+
+
 def compare_companies_report(
     spark: SparkSession, data_dir: str, *, stirs: Sequence[str] = COMPARED, lookback: Lookback = LAST_YEAR
 ) -> DataFrame:

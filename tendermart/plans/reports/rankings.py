@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.measures import discount_or_zero, money_label, or_zero, rounded, whole
 from tendermart.functions.text import like_anywhere
-from tendermart.operators.ranking import ranks, top, top_per_group, with_ranks
+from tendermart.operators.ranking import top, top_per_group, with_amount_rank, with_rank
 from tendermart.plans.enrich.classify import IS_CONTRACTOR
+from tendermart.plans.reports.ratings import rating_band
 from tendermart.sources.scratch import stage
 from tendermart.sources.settings import Keywords
 
@@ -38,6 +39,18 @@ def leading_contractors(
     )
 
 
+def highlights(leading: DataFrame) -> DataFrame:
+    """``leading_contractors`` as a reader sees them: short money labels and colour bands."""
+    return leading.select(
+        "place", "stir", "canonical_name", "rating_letter",
+        rating_band().alias("rating_band"),
+        "total_wins",
+        whole("total_contract_value").alias("volume"),
+        money_label("total_contract_value").alias("volume_text"),
+        "is_focus", "in_capital",
+    )
+
+
 def capital_contractors(
     deals: DataFrame, companies: DataFrame, keywords: Keywords, limit: int = TOP_CONTRACTORS
 ) -> DataFrame:
@@ -75,12 +88,11 @@ def leaders_by_region(deals: DataFrame, companies: DataFrame, limit: int = TOP_C
 
 
 def _with_three_ranks(pool: DataFrame, prefix: str) -> DataFrame:
-    return with_ranks(
-        pool,
-        ranks(pool, "total_wins", f"{prefix}_wins", few_values=True),
-        ranks(pool, "total_contract_value", f"{prefix}_volume", few_values=False),
-        ranks(pool, "rating_score", f"{prefix}_rating", few_values=True),
-    )
+    by_wins, by_volume, by_rating = (f"{prefix}_{by}" for by in ("wins", "volume", "rating"))
+    ranked = with_amount_rank(pool, "total_contract_value", by_volume, identity="stir")
+    ranked = with_rank(ranked, "total_wins", by_wins, among=pool)
+    ranked = with_rank(ranked, "rating_score", by_rating, among=pool)
+    return ranked.select(*pool.columns, by_wins, by_volume, by_rating)
 
 
 def leaderboard(standings: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ them. Points of all rating days add up; narrow them with ``latest_only`` to coun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermart.functions.measures import exact_mean, rounded
 from tendermart.operators.joins import lookup
-from tendermart.operators.ranking import count_above, numbered, top_per_group
+from tendermart.operators.ranking import numbered, sum_above, top_per_group
 from tendermart.sources.schemas import POINTS
 from tendermart.sources.warehouse import Warehouse
 
@@ -42,6 +42,11 @@ def rated_indicators(warehouse: Warehouse) -> DataFrame:
     return lookup(named, categories, "category_id", spread_by="rating_id", how="inner")
 
 
+def rating_band(letter: str = "rating_letter") -> Column:
+    """The band, A to D, by which reports colour a letter; null for one that is off the scale."""
+    return F.expr(f"IF({letter} IN {RATING_SCALE}, left({letter}, 1), NULL)")
+
+
 def latest_only(indicators: DataFrame) -> DataFrame:
     """The indicators of each company's last rating day."""
     last_days = indicators.groupBy("company_stir").agg(F.expr("max(rating_date) AS last_day"))
@@ -84,7 +89,7 @@ def participation(standings: DataFrame) -> DataFrame:
 def percentiles(companies: DataFrame) -> DataFrame:
     """Where each company's score, 0 if it has none, lies among the rated companies.
 
-    The figures are computed once per distinct score, of which a decimal(6,2) has few.
+    The figures are computed once per distinct score, of which a decimal(6,2) has a bounded number.
     """
     scored = companies.selectExpr(
         "stir", "rating_score", f"CAST(coalesce(rating_score, 0) AS {POINTS}) AS score"
@@ -96,7 +101,7 @@ def percentiles(companies: DataFrame) -> DataFrame:
         return f"double(coalesce(bround({share}, 1), 0))"
 
     figures = (
-        count_above(histogram, "score", few_values=True)
+        histogram.withColumn("above", sum_above("equal", "score"))
         .selectExpr(
             "score",
             "sum(equal) OVER () AS total_rated",
@@ -109,7 +114,7 @@ def percentiles(companies: DataFrame) -> DataFrame:
             f"{percent_of_rated('(total_rated - at_or_above)')} AS percentile",
         )
     )
-    return scored.join(figures, "score").select("stir", *figures.columns)
+    return scored.join(F.broadcast(figures), "score").select("stir", *figures.columns)
 
 
 def category_points(indicators: DataFrame) -> DataFrame:

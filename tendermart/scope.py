@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 REPORT_DAY = date(2026, 3, 15)
 FOCUS = "900000002"
-PEERS = ("900000001", "900000003")
+PEERS = ("900000003", "900000001")
 BIG_TENDER_COST = 500_000_000
 
 

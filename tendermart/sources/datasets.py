@@ -110,6 +110,15 @@ class Datasets:
         wait([write for write in self._writes.values() if not write.cancel()])
         self._writes = {}
 
+    def unused_folders(self) -> list[str]:
+        """The writes that no current dataset reads any more, for a retention policy to expire."""
+        return [
+            f"{self.root}/{name}/{write}"
+            for name in self.names
+            for write in self._folder.list(name)
+            if not any(path.startswith(write) for path in self._entry(name)["folders"])
+        ]
+
     def _entry(self, name: str) -> dict:
         if name in self._writes:
             return self._writes[name].result()

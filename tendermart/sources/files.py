@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file; elsewhere this keeps at least our own threads apart.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder on whatever file system its path names: local, HDFS or an object store."""
@@ -48,5 +52,6 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self.file_system.rename(draft, self.hadoop_path(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        with _RENAMING:
+            if self.has(name) or not self.file_system.rename(draft, self.hadoop_path(name)):
+                raise FileExistsError(f"{self.path}/{name}")

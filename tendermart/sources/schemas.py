@@ -198,6 +198,7 @@ WAREHOUSE_TABLES = {
             "records_failed": "bigint",
             "last_page_scraped": "int",
             "error_message": "string",
+            "loaded_at": "timestamp",
         },
         starts_empty=True,
     ),
@@ -215,7 +216,7 @@ JOB_TABLES = {
         },
         starts_empty=True,
     ),
-    "streamed_responses": Table({"stream": "string", "response_id": "bigint"}, starts_empty=True),
+    "loaded_responses": Table({"source": "string", "response_id": "bigint"}, starts_empty=True),
     "trend_contributions": Table(
         {"deal_id": "bigint", "position": POSITION, "deal_date": "date", "deal_cost": MONEY},
         starts_empty=True,

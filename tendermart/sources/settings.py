@@ -1,4 +1,4 @@
-"""Keyword lists and region spellings.
+"""Keyword lists, region spellings and rating categories.
 
 These hand-kept lists become literals of the plans that use them, so matching needs no join.
 """
@@ -10,13 +10,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from tendermart.functions.text import contains_any, searchable
+from tendermart.functions.text import contains_any, mapped, searchable
 
 MAX_SETTINGS_ROWS = 10_000
+# The category of indicators whose agency feeds no category of its own.
+DEFAULT_CATEGORY = "competitiveness"
 
 
-def settings_rows(settings: DataFrame) -> list[Row]:
+def _settings_rows(settings: DataFrame) -> list[Row]:
     """All rows of a hand-kept table; one that has outgrown its purpose is refused."""
     rows = settings.limit(MAX_SETTINGS_ROWS + 1).collect()
     if len(rows) > MAX_SETTINGS_ROWS:
@@ -33,7 +36,7 @@ class Keywords:
     @classmethod
     def from_table(cls, keyword_lists: DataFrame) -> Keywords:
         lists = defaultdict(set)
-        for row in settings_rows(keyword_lists):
+        for row in _settings_rows(keyword_lists):
             lists[row.list_name].add(row.keyword)
         return cls(dict(lists))
 
@@ -60,7 +63,7 @@ class Regions:
 
     @classmethod
     def from_table(cls, region_spellings: DataFrame) -> Regions:
-        rows = sorted(settings_rows(region_spellings), key=lambda row: (row.priority, row.spelling))
+        rows = sorted(_settings_rows(region_spellings), key=lambda row: (row.priority, row.spelling))
         return cls(tuple(Spelling(row.spelling, row.canonical, row.kind) for row in rows))
 
     @property
@@ -77,3 +80,28 @@ class Regions:
     def places(self) -> list[tuple[str, str]]:
         """Every spelling, districts included, with the standard name of its region."""
         return [(spelling.text, spelling.canonical) for spelling in self.spellings]
+
+
+@dataclass(frozen=True)
+class Categories:
+    """The groups of rating indicators. Where several claim an agency, the lowest id has it."""
+
+    codes: dict[int, str]
+    ids_by_agency: dict[str, int]
+
+    @classmethod
+    def from_table(cls, rating_categories: DataFrame) -> Categories:
+        rows = sorted(_settings_rows(rating_categories), key=lambda row: row.category_id)
+        return cls(
+            codes={row.category_id: row.code for row in rows},
+            ids_by_agency={row.agency_key: row.category_id for row in reversed(rows)},
+        )
+
+    def id_for(self, agency_key: str) -> Column:
+        """The category that an agency feeds; null if that is the default one and it is missing."""
+        default = next((id_ for id_, code in self.codes.items() if code == DEFAULT_CATEGORY), None)
+        return F.coalesce(mapped(agency_key, self.ids_by_agency).cast("bigint"), F.lit(default))
+
+    def code_of(self, category_id: Column) -> Column:
+        """A category's code: null for an unknown id, the default one for a null id."""
+        return F.nvl2(category_id, mapped(category_id.cast("string"), self.codes), F.lit(DEFAULT_CATEGORY))

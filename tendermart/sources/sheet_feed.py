@@ -11,9 +11,6 @@ from tendermart.functions.text import strip
 from tendermart.sources.responses import distinct_responses
 from tendermart.sources.schemas import MAX_CODE, POINTS, feed_position
 
-# The category of indicators whose agency feeds no category of its own.
-DEFAULT_CATEGORY = "competitiveness"
-
 _AGENCIES_SCHEMA = """map<string, struct<data: array<struct<
     key: string, nomi_ru: string, nomi_uz: string, nomi: string,
     ball: string, max_ball: string, qiymat: variant, masul_ru: variant>>>>"""
@@ -86,16 +83,3 @@ def sheet_indicators(sheets: DataFrame) -> DataFrame:
             "position": feed_position("response_id", "indicator_no"),
         })
     )
-
-
-def with_category(indicators: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``category_id`` and ``category_code`` of the category that ``agency_key`` feeds."""
-    fed = categories.groupBy("agency_key").agg(
-        F.expr("min(category_id) AS category_id"),
-        F.expr("min_by(code, category_id) AS category_code"),
-    )
-    default = categories.where(F.col("code") == DEFAULT_CATEGORY).agg(F.min("category_id"))
-    return indicators.join(fed, "agency_key", "left").withColumns({
-        "category_id": F.coalesce("category_id", default.scalar()),
-        "category_code": F.coalesce("category_code", F.lit(DEFAULT_CATEGORY)),
-    })

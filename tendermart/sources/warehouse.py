@@ -20,7 +20,7 @@ from tendermart.sources.datasets import Datasets, no_rows
 from tendermart.sources.files import Folder
 from tendermart.sources.schemas import TABLES
 from tendermart.sources.scratch import Scratch, new_folder
-from tendermart.sources.settings import Keywords, Regions
+from tendermart.sources.settings import Categories, Keywords, Regions
 
 
 class Warehouse:
@@ -59,6 +59,10 @@ class Warehouse:
     def regions(self) -> Regions:
         return Regions.from_table(self.read("region_spellings"))
 
+    @cached_property
+    def categories(self) -> Categories:
+        return Categories.from_table(self.read("rating_categories"))
+
     def has_written(self, name: str) -> bool:
         return name in self._datasets.names
 

@@ -13,7 +13,7 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def duckdb_statements() -> dict[str, str]:
+def duckdb_statements(*, building_blocks: bool = False) -> dict[str, str]:
     """The statements by query name. They expect the input tables as views of the same names."""
     files = sorted(Path(__file__).parent.glob("**/sql/*.sql"))
     texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
@@ -26,4 +26,4 @@ def duckdb_statements() -> dict[str, str]:
         steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in [*needed_by(name), name])
         return f"WITH {steps}\nSELECT * FROM {name}"
 
-    return {name: complete(name) for name in texts if not name.startswith("_")}
+    return {name: complete(name) for name in texts if building_blocks or not name.startswith("_")}

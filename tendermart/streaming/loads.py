@@ -1,8 +1,8 @@
 """The three loads as streams.
 
 They run the batch loads' own merges, which compare feed positions and so don't mind the order of
-arrival. What a stream adds is a record of the responses it has loaded, committed together with
-them, so that one that lands twice is also counted only once in the run log.
+arrival. Responses that an earlier batch stored are passed over, so that one which lands twice is
+also counted only once in the run log.
 """
 
 from __future__ import annotations
@@ -10,37 +10,44 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tendermart.plans.ingest.deals import load_deal_pages
 from tendermart.plans.ingest.listing import load_listing_pages
+from tendermart.plans.ingest.run_log import (
+    DEAL_RUN,
+    LISTING_RUN,
+    SHEET_RUN,
+    Counting,
+    not_yet_loaded,
+)
 from tendermart.plans.ingest.sheets import load_rating_sheets
 from tendermart.sources.warehouse import Warehouse
 from tendermart.streaming.runner import CATCH_UP, Pace, landing, start
 
+Load = Callable[[Warehouse, DataFrame, Counting], object]
 
-def _start_load(warehouse: Warehouse, feed: str, id_column: str, load: Callable[..., object], pace: Pace) -> StreamingQuery:
+
+def _start_load(
+    warehouse: Warehouse, feed: str, source: str, id_column: str, load: Load, pace: Pace
+) -> StreamingQuery:
     def load_unseen(current: Warehouse, responses: DataFrame) -> None:
-        seen = current.read("streamed_responses").where(F.col("stream") == feed)
-        unseen = responses.join(seen.selectExpr(f"response_id AS {id_column}"), id_column, "left_anti")
-        ids = unseen.selectExpr(f"'{feed}' AS stream", f"{id_column} AS response_id").distinct()
-        current.append("streamed_responses", ids)
-        load(current, unseen, continued=True)
+        unseen = not_yet_loaded(current, responses, source, id_column)
+        load(current, unseen, Counting.AFTER_EARLIER_BATCHES)
 
     return start(warehouse, feed, landing(warehouse, feed, pace), load_unseen, pace)
 
 
 def start_deal_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep deals, winners, the quarantine and the run log current."""
-    return _start_load(warehouse, "deal_pages", "page_id", load_deal_pages, pace)
+    return _start_load(warehouse, "deal_pages", DEAL_RUN, "page_id", load_deal_pages, pace)
 
 
 def start_listing_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep companies' names, regions and ratings current."""
-    return _start_load(warehouse, "listing_pages", "page_id", load_listing_pages, pace)
+    return _start_load(warehouse, "listing_pages", LISTING_RUN, "page_id", load_listing_pages, pace)
 
 
 def start_sheet_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ratings, criteria, snapshots and headcounts current."""
-    return _start_load(warehouse, "rating_details", "response_id", load_rating_sheets, pace)
+    return _start_load(warehouse, "rating_details", SHEET_RUN, "response_id", load_rating_sheets, pace)

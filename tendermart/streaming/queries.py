@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tendermart.plans.ingest.queries import LISTED_COMPANY_COLUMNS
+from tendermart.plans.ingest.sheets import coded_ratings
 from tendermart.scope import BIG_TENDER_COST, FOCUS, LAST_HALF_YEAR, LAST_YEAR, Lookback
 from tendermart.sources.schemas import DEAL_COLUMNS
 from tendermart.sources.warehouse import Warehouse
@@ -50,15 +51,10 @@ def stream_rating_details(
     """Keep the ratings table current as sheets land; return the ratings that came from sheets."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     loaded = _after(loads.start_sheet_load(warehouse, pace), warehouse)
-    codes = loaded.read("rating_criteria").select("criterion_id", "code")
-    return (
-        loaded.read("company_ratings")
-        .where("last_position IS NOT NULL")
-        .join(codes, "criterion_id")
-        .select(
-            "company_stir", "code", "rating_date", "raw_value", "earned_points", "max_points",
-            "last_position.response_id",
-        )
+    from_sheets = loaded.read("company_ratings").where("last_position IS NOT NULL")
+    return coded_ratings(from_sheets, loaded.read("rating_criteria")).select(
+        "company_stir", "code", "rating_date", "raw_value", "earned_points", "max_points",
+        "last_position.response_id",
     )
 
 

@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tendermart.sources.datasets import ConcurrentCommitError
 from tendermart.sources.schemas import TABLES
 from tendermart.sources.warehouse import Warehouse
 
 BatchJob = Callable[[Warehouse, DataFrame], None]
 
+_COMMIT_ATTEMPTS = 10
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,15 +43,23 @@ def landing(warehouse: Warehouse, table: str, pace: Pace) -> DataFrame:
 def start(
     warehouse: Warehouse, name: str, rows: DataFrame, job: BatchJob, pace: Pace, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Run ``job`` on each micro-batch. Progress is saved beside the warehouse's tables."""
+    """Run ``job`` on each micro-batch. Progress is saved beside the warehouse's tables.
+
+    Streams may share a warehouse: a batch that another one beat to the commit is done again.
+    """
 
     def run_batch(batch: DataFrame, _batch_id: int) -> None:
-        current = Warehouse(warehouse.spark, warehouse.folder, warehouse.input_dir)
-        try:
-            job(current, batch)
-        finally:
-            current.roll_back()
-            current.discard_staged()
+        for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
+            current = Warehouse(warehouse.spark, warehouse.folder, warehouse.input_dir)
+            try:
+                job(current, batch)
+                return
+            except ConcurrentCommitError:
+                if not attempts_left:
+                    raise
+            finally:
+                current.roll_back()
+                current.discard_staged()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (

@@ -10,6 +10,12 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from tendermart.sources.schemas import TABLES
+from tendermart.sql_statements import duckdb_statements
+
+STATEMENTS = duckdb_statements()
+_SUBQUERIES = {name: f"({sql})" for name, sql in duckdb_statements(building_blocks=True).items()}
+
 # Columns that hold JSON documents, whose layout is free.
 _JSON_COLUMNS = {"raw_text", "categories_json", "indicators_json"}
 
@@ -18,6 +24,10 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def by_key(frame: DataFrame, *key: str) -> dict:
     """The rows by a key that must be unique; a key of one column is not wrapped in a tuple."""
     rows = rows_of(frame)
@@ -26,16 +36,29 @@ def by_key(frame: DataFrame, *key: str) -> dict:
     return keyed
 
 
-def duckdb_rows(data_dir: str | Path, statement: str) -> list[dict]:
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
+class SecondOpinion:
+    """The input tables in an in-memory DuckDB, where the library's SQL statements can run."""
+
+    def __init__(self, data_dir: str | Path) -> None:
+        self._connection = duckdb.connect()
+        self._connection.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
-            files = f"{table}/*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
-        result = connection.execute(statement)
+            if table.stem in TABLES:
+                files = f"{table}/*.parquet" if table.is_dir() else table
+                self.replace(table.stem, f"FROM read_parquet('{files}')")
+
+    def replace(self, table: str, sql: str) -> None:
+        """Make a table hold a result; ``{name}`` in the SQL stands for the statement of that name."""
+        self._connection.execute(f"CREATE OR REPLACE TABLE {table} AS {sql.format_map(_SUBQUERIES)}")
+
+    def rows(self, sql: str) -> list[dict]:
+        result = self._connection.execute(sql.format_map(_SUBQUERIES))
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
 
+    def result_of(self, name: str) -> list[dict]:
+        return self.rows(f"FROM {{{name}}}")
+
 
 def _hashable(column: str, value):
     if isinstance(value, dict):
