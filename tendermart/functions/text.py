@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,11 +55,20 @@ def _constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def _search(over_needles: Callable, lowered: Column | str, needles: Iterable[str]) -> Column:
+    """``F.exists`` or ``F.filter`` over the needles that a text holds.
+
+    Searching the UTF-8 bytes finds the same and takes half the time. As the element of an array,
+    the text is computed once and not for every needle.
+    """
+    encoded = _constant(list(needles), "array<string>").cast("array<binary>")
+    texts = F.array(lowered).cast("array<binary>")
+    return F.get(F.transform(texts, lambda text: over_needles(encoded, lambda n: F.contains(text, n))), 0)
+
+
 def contains_any(lowered: Column | str, keywords: Iterable[str]) -> Column:
     """Whether a ``searchable`` text holds one of the keywords, literally and anywhere."""
-    needles = _constant(sorted({keyword.lower() for keyword in keywords}), "array<string>")
-    # As the element of an array, the text is computed once and not for every keyword.
-    return F.exists(F.array(lowered), lambda text: F.exists(needles, lambda n: F.contains(text, n)))
+    return _search(F.exists, lowered, sorted({keyword.lower() for keyword in keywords}))
 
 
 def first_contained(lowered: Column | str, choices: Iterable[tuple[str, str]]) -> Column:
@@ -72,9 +81,7 @@ def first_contained(lowered: Column | str, choices: Iterable[tuple[str, str]]) -
     for needle, value in choices:
         if not any(earlier in needle.lower() for earlier in reachable):
             reachable[needle.lower()] = value
-    needles = _constant(list(reachable), "array<string>")
-    found = F.transform(F.array(lowered), lambda text: F.filter(needles, lambda n: F.contains(text, n)))
-    return mapped(F.get(F.flatten(found), 0), reachable)
+    return mapped(F.get(_search(F.filter, lowered, reachable), 0).cast("string"), reachable)
 
 
 def mapped(text: Column | str, mapping: Mapping) -> Column:
@@ -82,6 +89,6 @@ def mapped(text: Column | str, mapping: Mapping) -> Column:
     return F.try_element_at(_constant(dict(mapping), "map<string, string>"), text)
 
 
-def like_anywhere(text: Column | str, term: str) -> Column:
-    """Whether the term occurs in the text, ignoring case; ``%`` and ``_`` are wildcards."""
-    return F.ilike(text, F.lit("%" + term.replace("\\", "\\\\") + "%"))
+def like_anywhere(lowered: Column | str, term: str) -> Column:
+    """Whether a lower-case text holds the term in any case; ``%`` and ``_`` are wildcards."""
+    return F.like(lowered, F.lit("%" + term.lower().replace("\\", "\\\\") + "%"))

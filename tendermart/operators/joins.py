@@ -9,12 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.operators.sizes import fits_broadcast
+from tendermart.operators.sizes import fits_broadcast, shuffle_partitions, tasks_for
 
 # Any key beyond the commonest 1,000 has less than a thousandth of the rows.
 HOT_KEYS = 1_000
 MAX_SALTS = 1_024
 
+_LINK_BYTES_PER_TASK = 256 * 1024
+
 
 def _commonest(rows: DataFrame, key: str) -> DataFrame:
     counts = rows.groupBy(key).count()
@@ -22,7 +24,7 @@ def _commonest(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _salts(rows: DataFrame) -> int:
-    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    return min(4 * shuffle_partitions(rows), MAX_SALTS)
 
 
 def _scattered(rows: DataFrame, hot: DataFrame, key: str, spread_by: str, salts: int) -> DataFrame:
@@ -44,7 +46,7 @@ def lookup(
     *,
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a dimension with one row per key, as a 'left' or an 'inner' join.
+    """Join rows to a dimension with one row per key, as a 'left', 'inner' or 'left_semi' join.
 
     A dimension that passes the size check is broadcast. Otherwise the commonest keys, null
     included, are salted: their rows are scattered by ``spread_by``, a column that varies within
@@ -72,27 +74,45 @@ def lookup_where(needed: str, rows: DataFrame, dimension: DataFrame, key: str, s
     return union_all([matched, rows.where(f"({needed}) IS NOT TRUE")])
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, key: str, spread_by: str, *, sized_like: DataFrame
+    links: DataFrame, key: str, other_end: str, *, sized_like: DataFrame
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """An inner ``lookup`` of the same rows in one dimension after another, as iterations need it.
+    """An inner ``lookup`` of a graph's links in one dimension after another, for iterations.
 
-    ``sized_like`` is a table at least as large as any of the dimensions. If it is too large to
-    broadcast, the rows are salted, shuffled and sorted once, and only the dimensions move later.
+    The links are placed once, and only the dimensions move. ``sized_like`` is a table with a row
+    for every node. If it can be broadcast, no node has too many links for a task, and they are
+    placed by their ``other_end``, so that grouping by it needs no shuffle either. If not, they are
+    placed by their salted key.
     """
     if fits_broadcast(sized_like):
-        yield lambda dimension: rows.join(F.broadcast(dimension), key)
+        with _cached(links.repartition(tasks_for(links, _LINK_BYTES_PER_TASK), other_end)) as placed:
+            yield lambda dimension: placed.join(F.broadcast(dimension), key)
         return
-    hot, salts, salted_key = _commonest(rows, key).persist(), _salts(rows), [key, "_salt"]
-    scattered = _scattered(rows, hot, key, spread_by, salts)
-    placed = scattered.repartition(*salted_key).sortWithinPartitions(salted_key).persist()
-    try:
-        placed.count()
-        yield lambda dimension: placed.join(_repeated(dimension, hot, key, salts), salted_key).drop("_salt")
-    finally:
-        placed.unpersist()
-        hot.unpersist()
+    salts, salted_key = _salts(links), [key, "_salt"]
+    with _cached(_commonest(links, key)) as hot:
+        scattered = _scattered(links, hot, key, other_end, salts)
+        with _cached(scattered.repartition(*salted_key).sortWithinPartitions(salted_key)) as placed:
+            yield lambda dimension: (
+                placed.join(_repeated(dimension, hot, key, salts), salted_key).drop("_salt")
+            )
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that none of the keys can match, if the keys are few enough to broadcast.
+
+    That spares a large table the shuffle of a following join, whose result it doesn't change.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -23,7 +23,7 @@ BUCKET_SIZE = 256
 
 def _rarest_first(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The sets with ordered tokens, a number to go by, and a 64-bit bitmap of their tokens."""
-    members = sets.selectExpr("id", "explode(tokens) AS token")
+    members = sets.selectExpr("id", "explode_outer(tokens) AS token").dropna()
     frequencies = scratch.stage(members.groupBy("token").count())
     return scratch.stage(
         lookup(members, frequencies, "token", spread_by="id")

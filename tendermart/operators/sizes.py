@@ -1,21 +1,45 @@
-"""What Spark knows about the size of a DataFrame before running it."""
+"""Decisions that depend on what Spark knows about a DataFrame's size before running it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_MIN_TASK_BYTES = 64 * 1024
+# From this much per core on, Spark splits a scan among all cores by itself.
+_SELF_SPREADING_BYTES = 4 * 1024 * 1024
+
 
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(scans.apply(i)) for i in range(scans.size()))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """How many tasks the rows' stored input is worth, up to the session's shuffle partitions."""
+    return min(_input_bytes(rows) // bytes_per_task + 1, shuffle_partitions(rows))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that the rows are computed from."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(scans.apply(i)) for i in range(scans.size()))
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Partition a modest input by key before work that is costly per row, such as parsing.
+
+    Spark sizes tasks by stored bytes, and would give a few well-compressed megabytes to one core.
+    Large and very small inputs are left as they are.
+    """
+    size = _input_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SELF_SPREADING_BYTES else rows

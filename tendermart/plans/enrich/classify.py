@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.text import searchable
 from tendermart.operators.ranking import numbered, top, with_rank
+from tendermart.operators.sizes import spread
 from tendermart.sources.settings import Keywords
 
 # Firms of these types don't build, so contractor rankings leave them out.
@@ -46,7 +47,8 @@ def classify(companies: DataFrame, keywords: Keywords) -> DataFrame:
         ELSE int(company_type != previous_type)
     END"""
     return (
-        companies.withColumn("_names", searchable("canonical_name", "raw_names"))
+        spread(companies, "stir")
+        .withColumn("_names", searchable("canonical_name", "raw_names"))
         .withColumns({
             "previous_type": F.expr("company_type"),
             "_matched": F.array_compact(F.array(*matches)),

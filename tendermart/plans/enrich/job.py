@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.plans.enrich.classify import classify, service_firm_winners, type_distribution
-from tendermart.plans.enrich.regions import coverage, fill_regions, standard_region
+from tendermart.plans.enrich.regions import coverage, fill_regions, is_renamed, standard_region
 from tendermart.plans.enrich.stats import with_stats_and_regions
 from tendermart.scope import Lookback
 from tendermart.sources.warehouse import Warehouse
@@ -14,6 +16,31 @@ from tendermart.sources.warehouse import Warehouse
 _SEEN_IN_BOTH_FEEDS = "total_wins > 0 AND rating_fetched_at IS NOT NULL AND source != 'both'"
 
 
+def store_standard_regions(warehouse: Warehouse) -> None:
+    """Write companies, and the months of deals that need it, with standard region names."""
+    standard = standard_region(warehouse.regions)
+    days = warehouse.deals.where(is_renamed(warehouse.regions)).select("deal_date")
+    deals, months = warehouse.months_to_rewrite("tender_results", days)
+    warehouse.replace("tender_results", deals.withColumn("region", standard), months)
+    warehouse.replace("companies", warehouse.companies.withColumn("region", standard))
+
+
+def store_filled_deals(warehouse: Warehouse) -> None:
+    """Fill the deals' regions, rewriting only the months in which that changes something.
+
+    Those hold deals that are newly loaded, have an outdated spelling, or were left without region
+    and find one now.
+    """
+    deals, months = warehouse.deals, None
+    fill = partial(fill_regions, companies=warehouse.companies, regions=warehouse.regions)
+    if warehouse.has_written("tender_results"):
+        outdated = deals.where(F.isnull("filled_by") | is_renamed(warehouse.regions))
+        found = fill(deals.where("filled_by = 'none'")).where("region IS NOT NULL")
+        days = outdated.select("deal_date").union(found.select("deal_date"))
+        deals, months = warehouse.months_to_rewrite("tender_results", days)
+    warehouse.replace("tender_results", fill(deals), months)
+
+
 def enriched_companies(warehouse: Warehouse, filled_deals: DataFrame, lookback: Lookback) -> DataFrame:
     """Companies with new types, standard regions, fresh statistics and an up-to-date source."""
     classified = classify(warehouse.companies, warehouse.keywords)
@@ -41,7 +68,7 @@ def enrich(warehouse: Warehouse, lookback: Lookback) -> None:
     on the run: enrichment_changes, region_coverage, type_distribution and service_firm_winners.
     """
     before = warehouse.deals
-    warehouse.replace("tender_results", fill_regions(before, warehouse.companies, warehouse.regions))
+    store_filled_deals(warehouse)
     warehouse.report("region_coverage", coverage(before, warehouse.deals, warehouse.regions))
     enriched = warehouse.stage(enriched_companies(warehouse, warehouse.deals, lookback))
     warehouse.replace("companies", enriched)

@@ -59,9 +59,7 @@ def normalize_regions(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     """Store standard region names on deals and companies, and show which spellings are unknown."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     stored = {name: warehouse.read(name) for name in ("tender_results", "companies")}
-    standard = regions.standard_region(warehouse.regions)
-    for name, rows in stored.items():
-        warehouse.replace(name, rows.withColumn("region", standard))
+    job.store_standard_regions(warehouse)
     warehouse.commit()
     return regions.spelling_usage(stored, warehouse.regions)
 
@@ -69,7 +67,7 @@ def normalize_regions(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 def fill_tender_regions(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Store a standard region on each deal: its own, else its winner's, else one from its texts."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
-    warehouse.replace("tender_results", _filled_deals(warehouse))
+    job.store_filled_deals(warehouse)
     warehouse.commit()
     return warehouse.deals.select("deal_id", "region", "filled_by")
 

@@ -16,6 +16,11 @@ def standard_region(regions: Regions, column: Column | str = "region") -> Column
     return F.coalesce(mapped(column, regions.standard_names), column)
 
 
+def is_renamed(regions: Regions) -> Column:
+    """Whether ``standard_region`` would change a row's region."""
+    return standard_region(regions) != F.col("region")
+
+
 def spelling_usage(tables: dict[str, DataFrame], regions: Regions) -> DataFrame:
     """Each table's stored region spellings, how often they occur and what they become."""
     counts = union_all(
@@ -64,10 +69,7 @@ def coverage(before: DataFrame, after: DataFrame, regions: Regions) -> DataFrame
 
     Layers that were already filled ``before`` are subtracted, so no deal-by-deal join is needed.
     """
-    renamed = [text for text, standard in regions.standard_names.items() if text != standard]
-    earlier = before.select(
-        F.expr("-1 AS sign"), "filled_by", F.col("region").isin(renamed).alias("renamed")
-    )
+    earlier = before.select(F.expr("-1 AS sign"), "filled_by", is_renamed(regions).alias("renamed"))
     counts = union_all([earlier, after.selectExpr("1 AS sign", "filled_by")]).selectExpr(
         "count_if(sign = 1) AS total_tenders",
         "count_if(renamed) AS normalized",

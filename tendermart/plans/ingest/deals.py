@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermart.operators.joins import narrowed_to
 from tendermart.operators.upsert import first_wins, last_wins, upsert_sparse
 from tendermart.plans.ingest.companies import merge_winners
 from tendermart.plans.ingest.run_log import DEAL_RUN, Counting, log_completed, log_loaded, one_load
-from tendermart.sources.deal_feed import IS_KEPT, deal_entries, with_region, with_verdict
+from tendermart.sources.deal_feed import IS_KEPT, loadable_entries
 from tendermart.sources.warehouse import Warehouse
 
 DEAL_KEY = ["deal_id"]
@@ -25,8 +26,9 @@ CORRECTABLE = (
 )
 
 
-def _with_stored_state(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    known = stored.selectExpr("deal_id", "deal_date AS stored_date", "false AS is_new")
+def _with_stored_state(changes: DataFrame, entries: DataFrame, stored: DataFrame) -> DataFrame:
+    landed = narrowed_to(stored, entries.select(DEAL_KEY))
+    known = landed.selectExpr("deal_id", "deal_date AS stored_date", "false AS is_new")
     return changes.join(known, DEAL_KEY, "left").withColumn("is_new", F.isnull("is_new"))
 
 
@@ -50,13 +52,13 @@ def deal_changes(entries: DataFrame, stored: DataFrame) -> DataFrame:
             "CAST(NULL AS string) AS filled_by",
         )
     )
-    return _with_stored_state(folded, stored)
+    return _with_stored_state(folded, entries, stored)
 
 
 def first_sightings(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """As much of ``deal_changes`` as counting needs: which run brought each deal first."""
     first_run = F.expr("min_by(run_id, position) AS first_run_id")
-    return _with_stored_state(entries.where(IS_KEPT).groupBy("deal_id").agg(first_run), stored)
+    return _with_stored_state(entries.where(IS_KEPT).groupBy("deal_id").agg(first_run), entries, stored)
 
 
 def run_counters(entries: DataFrame, changes: DataFrame) -> DataFrame:
@@ -119,8 +121,7 @@ def load_deal_pages(warehouse: Warehouse, pages: DataFrame, counting: Counting =
     to a missing company and no progress is saved for a page that isn't stored.
     """
     with one_load(warehouse, pages, DEAL_RUN):
-        judged = with_verdict(deal_entries(pages, keep_raw=True), warehouse.keywords)
-        entries = warehouse.stage(with_region(judged, warehouse.regions))
+        entries = warehouse.stage(loadable_entries(pages, warehouse.keywords, warehouse.regions))
         changes = warehouse.stage(deal_changes(entries, warehouse.deals))
         merge_deals(warehouse, changes)
         warehouse.replace("companies", merge_winners(warehouse.companies, entries))

@@ -9,6 +9,7 @@ from tendermart.functions.text import clean_company_name
 from tendermart.operators.components import connected_components
 from tendermart.operators.joins import lookup
 from tendermart.operators.similarity import similar_pairs
+from tendermart.operators.sizes import spread
 from tendermart.sources.scratch import stage
 
 MIN_SIMILARITY = 0.8
@@ -28,7 +29,7 @@ def with_aliases(companies: DataFrame) -> DataFrame:
     """Each company's ``aliases``: the distinct, non-empty standard forms of all its names."""
     names = F.expr("array_prepend(coalesce(raw_names, array()), canonical_name)")
     cleaned = F.transform(names, clean_company_name)
-    return companies.select("stir", F.array_except(cleaned, F.expr("array('', NULL)")).alias("aliases"))
+    return spread(companies, "stir").select("stir", F.array_except(cleaned, F.expr("array('', NULL)")).alias("aliases"))
 
 
 def _bearers(aliased: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def alias_groups(companies: DataFrame) -> DataFrame:
 
 def similar_names(companies: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """All pairs of standard names whose sets of three-letter pieces nearly coincide."""
-    names = companies.where("length(canonical_name) >= 3").groupBy("canonical_name").count()
+    named = companies.where("length(canonical_name) >= 3")
+    names = spread(named, "canonical_name").groupBy("canonical_name").count()
     trigrams = r"array_distinct(regexp_extract_all(canonical_name, r'(?s)(?=(...)).', 1))"
     pairs = similar_pairs(names.selectExpr("canonical_name AS id", f"{trigrams} AS tokens"), min_similarity)
     return (

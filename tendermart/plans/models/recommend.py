@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.joins import lookup
 from tendermart.operators.ranking import top_per_group, with_turn
+from tendermart.operators.sizes import spread
 from tendermart.plans.network.communities import communities
 from tendermart.plans.network.graph import Network, trading_pairs
 from tendermart.scope import dated
@@ -63,7 +64,7 @@ def suggest_customers(network: Network, limit: int = SUGGESTIONS) -> DataFrame:
     )
     sizes = winners.groupBy("market").agg(F.expr("count(*) AS market_size"))
     slots = (
-        lookup(winners, sizes, "market", spread_by="provider")
+        lookup(spread(winners, "provider"), sizes, "market", spread_by="provider")
         .withColumn("turn", F.expr(f"explode(sequence(1L, own_buyers + {int(limit)}))"))
         .withColumn("market", F.expr("explode(array(market, NULL))"))
         .selectExpr("provider", "stir", "market_size", "struct(market, turn) AS slot")

@@ -174,8 +174,8 @@ def regional_leaders(
     """Rank each region's contractors, with companies classified and regions filled first."""
     warehouse = Warehouse(spark, data_dir)
     deals = fill_regions(lookback.recent(warehouse.deals), warehouse.companies, warehouse.regions)
-    companies = classify(warehouse.companies, warehouse.keywords)
-    return rankings.leaders_by_region(deals, companies, limit)
+    types = classify(warehouse.companies, warehouse.keywords).select("stir", "company_type")
+    return rankings.leaders_by_region(deals, warehouse.stage(types), limit)
 
 
 def company_leaderboard(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.measures import discount_or_zero, money_label, or_zero, rounded, whole
@@ -128,13 +128,13 @@ def search(standings: DataFrame, terms: Sequence[str], limit: int = TOP_MATCHES)
     """For each term, the companies with most wins that have it in any of their names."""
     if not terms or not all(terms):
         raise ValueError("a search needs a term, and no term may be empty")
-    names = F.expr("array_prepend(coalesce(raw_names, array()), canonical_name)")
+    names = "transform(array_prepend(coalesce(raw_names, array()), canonical_name), n -> lower(n))"
 
-    def if_found(term: str):
-        return F.when(F.exists(names, lambda name: like_anywhere(name, term)), term)
+    def if_found(term: str) -> Column:
+        return F.when(F.exists("names", lambda name: like_anywhere(name, term)), term)
 
     found = F.array_compact(F.array(*map(if_found, dict.fromkeys(terms))))
-    matches = standings.withColumn("term", F.explode(found))
+    matches = standings.withColumn("names", F.expr(names)).withColumn("term", F.explode(found))
     return top_per_group(matches, "term", [F.desc("total_wins"), "stir"], limit).select(
         "term", "place", "stir", "canonical_name", "company_type", "total_wins",
         "total_contract_value", "rating_letter",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
@@ -42,8 +42,9 @@ class Datasets:
     a dataset waits for its write, committing waits for all, and either raises a write's error.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, parquet_options: Mapping[str, str] | None = None) -> None:
         self._spark = spark
+        self._parquet_options = parquet_options or {}
         self._folder = Folder(spark, root)
         self._writers = ThreadPoolExecutor(_PARALLEL_WRITES)
         self._writes: dict[str, Future[dict]] = {}
@@ -126,13 +127,12 @@ class Datasets:
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> dict:
         folder = f"write=v{self._manifest['version'] + 1}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{name}/{folder}"
+        # Rebalancing gathers a small partition in one file and spreads a large one over many.
+        balanced = rows.hint("rebalance", partition_by) if partition_by else rows
+        writer = balanced.write.options(**self._parquet_options)
+        writer.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
+        added = [folder]
         if partition_by:
-            # Rebalancing gathers a small partition in one file and spreads a large one over many.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
             inside = self._folder.list(f"{name}/{folder}")
             added = [f"{folder}/{part}" for part in inside if part.startswith(partition_by)]
-        else:
-            rows.write.parquet(path)
-            added = [folder]
         return {"schema": rows.schema.jsonValue(), "folders": kept + added}

@@ -129,16 +129,25 @@ def with_verdict(entries: DataFrame, keywords: Keywords) -> DataFrame:
     )
 
 
-def with_region(entries: DataFrame, regions: Regions) -> DataFrame:
-    """Add the ``region`` that the customer or else the description names, and ``found_in``."""
+def _region_in(text: str, regions: Regions) -> Column:
+    return first_contained(searchable(text), [(name, name) for name in regions.names])
 
-    def named_in(text: str) -> Column:
-        return first_contained(searchable(text), [(name, name) for name in regions.names])
 
+def with_region(entries: DataFrame, regions: Regions) -> DataFrame:
+    """Add the ``region`` that the customer or else the description names, and ``found_in``."""
     return (
-        entries.withColumn("_own", named_in("customer_name"))
-        .withColumn("region", F.coalesce("_own", named_in("deal_description")))
+        entries.withColumn("_own", _region_in("customer_name", regions))
+        .withColumn("region", F.coalesce("_own", _region_in("deal_description", regions)))
         .selectExpr(
             "* EXCEPT (_own)", "nvl2(_own, 'customer', nvl2(region, 'category', NULL)) AS found_in"
         )
     )
+
+
+def loadable_entries(pages: DataFrame, keywords: Keywords, regions: Regions) -> DataFrame:
+    """The entries with all that a load needs; only accepted ones get a region and a raw text."""
+    region = F.coalesce(_region_in("customer_name", regions), _region_in("deal_description", regions))
+    return with_verdict(deal_entries(pages, keep_raw=True), keywords).withColumns({
+        "region": F.when(F.col("accepted"), region),
+        "raw_text": F.expr("IF(accepted OR bad_page, raw_text, NULL)"),
+    })

@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tendermart.operators.sizes import input_bytes
-
-# Stored JSON is small for the work that it takes to parse. Going by bytes, Spark would give a
-# modest feed to one or two tasks, so up to the upper size per core it is spread by hand.
-_MIN_TASK_BYTES = 48 * 1024
-_SELF_SPREADING_BYTES = 4 * 1024 * 1024
+from tendermart.operators.sizes import spread
 
 
 def distinct_responses(responses: DataFrame, id_column: str) -> DataFrame:
     """One row per response, partitioned for parsing. Rows with the same id are copies."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(responses)
-    if size < cores * _SELF_SPREADING_BYTES:
-        responses = responses.repartition(min(cores, size // _MIN_TASK_BYTES + 1), id_column)
-    return responses.dropDuplicates([id_column])
+    return spread(responses, id_column).dropDuplicates([id_column])

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermart.sources.files import Folder
 
+# Staged rows are read once or twice, which doesn't repay the work of packing them tightly.
+_QUICK_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -43,7 +50,7 @@ class Scratch:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, once, and return them as a scan."""
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**_QUICK_PARQUET).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:

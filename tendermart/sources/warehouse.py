@@ -22,6 +22,12 @@ from tendermart.sources.schemas import TABLES
 from tendermart.sources.scratch import Scratch, new_folder
 from tendermart.sources.settings import Categories, Keywords, Regions
 
+# Raw JSON never repeats, so trying a dictionary on it only costs time.
+_PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in ("raw_record", "raw_text", "categories_json", "indicators_json")
+}
+
 
 class Warehouse:
     """One job's view of the tables: what was committed when it began, and its own writes."""
@@ -29,7 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, input_dir: str | None = None) -> None:
         """Open a warehouse that jobs have written, or just as well a folder of input tables."""
         self.spark = spark
-        self._datasets = Datasets(spark, folder)
+        self._datasets = Datasets(spark, folder, _PARQUET_OPTIONS)
         self.input_dir = str(input_dir or self._datasets.properties.get("input_dir", folder))
         self._scans: dict[str, DataFrame] = {}
         self._scratch: Scratch | None = None
