@@ -63,7 +63,9 @@ def _search(over_needles: Callable, lowered: Column | str, needles: Iterable[str
     """
     encoded = _constant(list(needles), "array<string>").cast("array<binary>")
     texts = F.array(lowered).cast("array<binary>")
-    return F.get(F.transform(texts, lambda text: over_needles(encoded, lambda n: F.contains(text, n))), 0)
+    return F.get(
+        F.transform(texts, lambda text: over_needles(encoded, lambda n: F.contains(text, n))), 0
+    )
 
 
 def contains_any(lowered: Column | str, keywords: Iterable[str]) -> Column:

@@ -18,7 +18,9 @@ def _successors(edges: DataFrame, seed: int) -> DataFrame:
         return f"struct(xxhash64({node}, {seed}) AS draw, {node} AS node)"
 
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({priority('a')}, {priority('b')}) AS best")
+        edges.selectExpr(
+            "explode(array(a, b)) AS node", f"least({priority('a')}, {priority('b')}) AS best"
+        )
         .groupBy("node")
         .agg(F.expr("min(best).node AS successor"))
     )
@@ -33,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession)
     # One table holds both the open edges and, for each original node a, where it has got to.
-    rows = "array(struct(a, b, a != b AS open), struct(a, a AS b, false AS open), struct(b AS a, b, false AS open))"
-    graph = scratch.stage(edges.selectExpr(f"inline({rows})").distinct())
+    edge_and_ends = "stack(3, a, b, a != b, a, a, false, b, b, false) AS (a, b, open)"
+    graph = scratch.stage(edges.selectExpr(edge_and_ends).distinct())
     for seed in count():
         open_edges = graph.where("open")
         if open_edges.isEmpty():

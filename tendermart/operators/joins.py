@@ -34,7 +34,8 @@ def _scattered(rows: DataFrame, hot: DataFrame, key: str, spread_by: str, salts:
 
 def _repeated(dimension: DataFrame, hot: DataFrame, key: str, salts: int) -> DataFrame:
     salt = f"explode(sequence(0, IF(_hot, {salts - 1}, 0)))"
-    return dimension.join(F.broadcast(hot), key, "left").withColumn("_salt", F.expr(salt)).drop("_hot")
+    marked = dimension.join(F.broadcast(hot), key, "left")
+    return marked.withColumn("_salt", F.expr(salt)).drop("_hot")
 
 
 def lookup(
@@ -63,7 +64,9 @@ def lookup(
     return scattered.join(_repeated(dimension, hot, key, salts), [key, "_salt"], how).drop("_salt")
 
 
-def lookup_where(needed: str, rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+def lookup_where(
+    needed: str, rows: DataFrame, dimension: DataFrame, key: str, spread_by: str
+) -> DataFrame:
     """A left ``lookup`` that only the rows meeting a condition depend on.
 
     The others are spared any shuffle, and may come back without their match.
@@ -95,7 +98,8 @@ def repeated_lookup(
     placed by their salted key.
     """
     if fits_broadcast(sized_like):
-        with _cached(links.repartition(tasks_for(links, _LINK_BYTES_PER_TASK), other_end)) as placed:
+        tasks = tasks_for(links, _LINK_BYTES_PER_TASK)
+        with _cached(links.repartition(tasks, other_end)) as placed:
             yield lambda dimension: placed.join(F.broadcast(dimension), key)
         return
     salts, salted_key = _salts(links), [key, "_salt"]
@@ -108,11 +112,13 @@ def repeated_lookup(
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that none of the keys can match, if the keys are few enough to broadcast.
+    """Drop a large table's rows that no key matches, if the keys are few enough to broadcast.
 
-    That spares a large table the shuffle of a following join, whose result it doesn't change.
+    That spares the table the shuffle of a following join, whose result it doesn't change.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(rows) or not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -37,13 +37,17 @@ def top_per_group(rows: DataFrame, group: str, order: Order, limit: int) -> Data
 
 
 def sum_above(amount: str, value: str, group: Sequence[str] = ()) -> Column:
-    """Over a table of distinct values: the sum of ``amount`` for the greater ones; null is least."""
+    """Over distinct values: the sum of ``amount`` for the greater ones. Null is the least."""
     greater = Window.partitionBy(*group).orderBy(F.desc_nulls_last(value))
     return F.zeroifnull(F.sum(amount).over(greater.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def with_rank(
-    rows: DataFrame, value: str, name: str, group: Sequence[str] = (), among: DataFrame | None = None
+    rows: DataFrame,
+    value: str,
+    name: str,
+    group: Sequence[str] = (),
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Add a rank: 1 plus the rows of the group, in ``among`` if given, that have a greater value.
 

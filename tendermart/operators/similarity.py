@@ -37,19 +37,28 @@ def _rarest_first(sets: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _buckets(ordered: DataFrame, threshold: Fraction, bucket_size: int, scratch: Scratch) -> DataFrame:
+def _buckets(
+    ordered: DataFrame, threshold: Fraction, bucket_size: int, scratch: Scratch
+) -> DataFrame:
     """Each set's entries in the buckets where it has to look for partners.
 
     A bucket stands for the first tokens that two sets have in common; ``skipped`` counts a set's
     other tokens before the last of those. ``leads`` marks the entries that have skipped few enough
-    to be the smaller set of a pair.
+    to be the smaller set of a pair, and ``before`` is their number in the bucket that was split.
     """
     shared, whole = threshold.as_integer_ratio()
     may_skip = f"int(size * {whole - shared} DIV {whole})"
     may_skip_as_smaller = f"size * {whole - shared} DIV {whole + shared}"
     entries = ordered.selectExpr(
-        "number", "size", "bitmap", "tokens", "0L AS bucket", "0 AS skipped", "bigint(NULL) AS before"
+        "number",
+        "size",
+        "bitmap",
+        "tokens",
+        "0L AS bucket",
+        "0 AS skipped",
+        "bigint(NULL) AS before",
     )
+    worth_splitting = f"(leaders > {bucket_size}) IS TRUE AND (leaders > before / 2) IS NOT TRUE"
     settled = []
     for depth in count(1):
         last_skip = f"least({may_skip}, size - {depth})"
@@ -72,15 +81,18 @@ def _buckets(ordered: DataFrame, threshold: Fraction, bucket_size: int, scratch:
             lookup(entries, crowded, "bucket", spread_by="number").selectExpr(
                 "*",
                 f"int(least(ceil(coalesce(members, 1) / {bucket_size}), {MAX_SALTS})) AS lanes",
-                f"coalesce(leaders > {bucket_size}, false) AND coalesce(leaders <= before / 2, true) AS split",
+                f"{worth_splitting} AS split",
             )
         )
         # Very small sets may have no further token in common, so they also stay where they are.
         settled.append(marked.where(f"NOT split OR size - {may_skip} <= {depth}"))
-        entries = marked.where("split").withColumn("before", F.col("leaders")).select(entries.columns)
+        to_split = marked.where("split").withColumn("before", F.col("leaders"))
+        entries = to_split.select(entries.columns)
 
 
-def similar_pairs(sets: DataFrame, min_similarity: float, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def similar_pairs(
+    sets: DataFrame, min_similarity: float, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """All pairs ``id_a < id_b`` whose ``tokens`` have at least this Jaccard ``similarity``.
 
     ``sets`` has a unique ``id`` and an array of distinct ``tokens``. ``bucket_size`` only tunes
@@ -97,7 +109,9 @@ def similar_pairs(sets: DataFrame, min_similarity: float, bucket_size: int = BUC
     def side(suffix: str) -> list[str]:
         return [f"{name} AS {name}_{suffix}" for name in ("number", "size", "bitmap", "skipped")]
 
-    smaller = entries.where("leads").selectExpr("bucket", "explode(sequence(0, lanes - 1)) AS lane", *side("a"))
+    smaller = entries.where("leads").selectExpr(
+        "bucket", "explode(sequence(0, lanes - 1)) AS lane", *side("a")
+    )
     larger = entries.selectExpr("bucket", "pmod(hash(number), lanes) AS lane", *side("b"))
     # The most tokens that a pair can share, going by what each has skipped and by their bitmaps.
     best_overlap = """least(size_a - skipped_a, size_b - skipped_b,

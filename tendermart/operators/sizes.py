@@ -42,4 +42,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     size = _input_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SELF_SPREADING_BYTES else rows
+    if tasks < 2 or size >= cores * _SELF_SPREADING_BYTES:
+        return rows
+    return rows.repartition(tasks, key)

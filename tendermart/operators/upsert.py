@@ -6,7 +6,7 @@ that compare feed positions make a merge indifferent to repeats and to the order
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def take_if(condition: str, *columns: str) -> dict[str, str]:
     return {column: f"IF({condition}, new.{column}, old.{column})" for column in columns}
 
 
+def is_earlier(position: str) -> str:
+    """Whether the change comes before the record that set the stored value, if one did."""
+    return f"new.{position} < old.{position}"
+
+
 def last_wins(position: str, *columns: str) -> dict[str, str]:
     """Assignments for values that follow the latest position; any position beats none."""
     later = f"coalesce(new.{position} > old.{position}, new.{position} IS NOT NULL)"
@@ -31,7 +36,7 @@ def last_wins(position: str, *columns: str) -> dict[str, str]:
 
 def first_wins(position: str, *columns: str) -> dict[str, str]:
     """Assignments for values fixed by the earliest position; a row without one keeps its own."""
-    return take_if(f"{IS_INSERT} OR new.{position} < old.{position}", position, *columns)
+    return take_if(f"{IS_INSERT} OR {is_earlier(position)}", position, *columns)
 
 
 def on_insert(**values: str) -> dict[str, str]:
@@ -39,19 +44,9 @@ def on_insert(**values: str) -> dict[str, str]:
     return {column: f"IF({IS_INSERT}, {value}, old.{column})" for column, value in values.items()}
 
 
-def upsert(
-    stored: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    assignments: Mapping[str, str],
-    *,
-    insert: bool = True,
+def _paired(
+    stored: DataFrame, changes: DataFrame, key: list[str], assignments: Mapping[str, str], how: str
 ) -> DataFrame:
-    """The stored table after the changes, of which there is at most one per key.
-
-    Columns without an assignment keep their stored value, or are null in an inserted row.
-    Without ``insert``, changes for unknown keys are passed over.
-    """
     old = stored.selectExpr("*", "true AS _stored").alias("old")
     new = changes.selectExpr("*", "true AS _changed").alias("new")
 
@@ -60,27 +55,33 @@ def upsert(
             return f"IF(new._changed, {assignments[column]}, old.{column}) AS {column}"
         return column if column in key else f"old.{column}"
 
-    paired = old.join(new, list(key), "full" if insert else "left")
-    return paired.selectExpr(*map(merged, stored.columns))
+    return old.join(new, key, how).selectExpr(*map(merged, stored.columns))
 
 
-def upsert_sparse(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], assignments: Mapping[str, str]
+def upsert(
+    stored: DataFrame,
+    changes: DataFrame,
+    key: list[str],
+    assignments: Mapping[str, str],
+    *,
+    insert: bool = True,
 ) -> DataFrame:
-    """``upsert`` for a large table and staged changes.
+    """The stored table after the changes, of which there is at most one per key.
 
-    If the changed keys pass the broadcast size check, untouched rows bypass the join's shuffle.
+    Columns without an assignment keep their stored value, or are null in an inserted row.
+    Without ``insert``, changes for unknown keys are passed over. Where the table is large and the
+    changed keys pass the broadcast size check, the untouched rows bypass the join's shuffle.
     """
-    keys = changes.select(*key)
-    if not fits_broadcast(keys):
-        return upsert(stored, changes, key, assignments)
-    touched = stored.join(F.broadcast(keys), list(key), "left_semi")
-    untouched = stored.join(F.broadcast(keys), list(key), "left_anti")
-    return untouched.unionByName(upsert(touched, changes, key, assignments))
+    how, keys = "full" if insert else "left", changes.select(key)
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return _paired(stored, changes, key, assignments, how)
+    touched = stored.join(F.broadcast(keys), key, "left_semi")
+    untouched = stored.join(F.broadcast(keys), key, "left_anti")
+    return untouched.unionByName(_paired(touched, changes, key, assignments, how))
 
 
 def with_new_ids(
-    changes: DataFrame, key: Sequence[str], stored: DataFrame, id_column: str
+    changes: DataFrame, key: list[str], stored: DataFrame, id_column: str
 ) -> DataFrame:
     """Give each change an id above all stored ones.
 
@@ -98,16 +99,14 @@ def with_new_ids(
     )
 
 
-def with_is_new(rows: DataFrame, before: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_is_new(rows: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
     """Add ``is_new``: the table as it was ``before`` has no row with this key."""
-    return (
-        rows.join(before.selectExpr(*key, "false AS is_new"), list(key), "left")
-        .withColumn("is_new", F.isnull("is_new"))
-    )
+    marked = rows.join(before.selectExpr(*key, "false AS is_new"), key, "left")
+    return marked.withColumn("is_new", F.isnull("is_new"))
 
 
-def with_outcome(merged: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_outcome(merged: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """Add what changes marked by ``with_is_new`` did: 'inserted', 'updated' or 'untouched'."""
     outcome = "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'untouched' END"
-    marked = merged.join(changes.select(*key, "is_new"), list(key), "left")
+    marked = merged.join(changes.select(*key, "is_new"), key, "left")
     return marked.withColumn("outcome", F.expr(outcome)).drop("is_new")

@@ -74,8 +74,8 @@ def service_firm_winners(standings: DataFrame) -> DataFrame:
     """The service firms whose exclusion moves rankings most, for a person to check.
 
     These are the ten with most wins and all with over fifty. As that list has no fixed length,
-    a firm's place is its rank by wins plus its turn among those with as many. The standings are read
-    several times, so they should be staged.
+    a firm's place is its rank by wins plus its turn among those with as many. The standings are
+    read several times, so they should be staged.
     """
     winners = standings.where(f"{IS_SERVICE_FIRM} AND total_wins > 0").select(*AUDIT_COLUMNS)
     high_impact = f"total_wins > {HIGH_IMPACT_WINS}"

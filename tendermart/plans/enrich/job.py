@@ -41,7 +41,9 @@ def store_filled_deals(warehouse: Warehouse) -> None:
     warehouse.replace("tender_results", fill(deals), months)
 
 
-def enriched_companies(warehouse: Warehouse, filled_deals: DataFrame, lookback: Lookback) -> DataFrame:
+def enriched_companies(
+    warehouse: Warehouse, filled_deals: DataFrame, lookback: Lookback
+) -> DataFrame:
     """Companies with new types, standard regions, fresh statistics and an up-to-date source."""
     classified = classify(warehouse.companies, warehouse.keywords)
     return with_stats_and_regions(classified, filled_deals, lookback).withColumns({
@@ -74,5 +76,7 @@ def enrich(warehouse: Warehouse, lookback: Lookback) -> None:
     warehouse.replace("companies", enriched)
     warehouse.report("service_firm_winners", service_firm_winners(enriched))
     warehouse.report("type_distribution", type_distribution(enriched))
-    warehouse.report("enrichment_changes", change_counts(enriched, warehouse.read("region_coverage")))
+    warehouse.report(
+        "enrichment_changes", change_counts(enriched, warehouse.read("region_coverage"))
+    )
     warehouse.commit()

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermart.plans.enrich import job, regions, stats
-from tendermart.plans.enrich.classify import AUDIT_COLUMNS, classify, service_firm_winners, type_distribution
+from tendermart.plans.enrich.classify import (
+    AUDIT_COLUMNS,
+    classify,
+    service_firm_winners,
+    type_distribution,
+)
 from tendermart.scope import LAST_THREE_YEARS, LAST_YEAR, Lookback
 from tendermart.sources.warehouse import Warehouse
 
@@ -24,7 +29,9 @@ def _classified_standings(warehouse: Warehouse, lookback: Lookback) -> DataFrame
     return stats.with_tender_stats(classified, warehouse.deals, lookback)
 
 
-def classify_companies(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def classify_companies(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Tell contractors from service firms by name keywords and ratings, and store the types.
 
     Run it alone after a keyword list changed. The table type_counts gets the companies per type.
@@ -43,19 +50,25 @@ def classify_companies(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     )
 
 
-def company_type_distribution(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def company_type_distribution(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Audit the classification: each type's companies, recent winners and newcomers."""
     return type_distribution(_classified_standings(Warehouse(spark, data_dir), lookback))
 
 
-def non_contractor_winners(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def non_contractor_winners(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """List the service firms that win most, where a wrong type would change the rankings."""
     warehouse = Warehouse(spark, data_dir)
     winners = _classified_standings(warehouse, lookback).where("total_wins > 0")
     return service_firm_winners(warehouse.stage(winners.select(*AUDIT_COLUMNS)))
 
 
-def normalize_regions(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def normalize_regions(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store standard region names on deals and companies, and show which spellings are unknown."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     stored = {name: warehouse.read(name) for name in ("tender_results", "companies")}
@@ -64,7 +77,9 @@ def normalize_regions(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     return regions.spelling_usage(stored, warehouse.regions)
 
 
-def fill_tender_regions(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def fill_tender_regions(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store a standard region on each deal: its own, else its winner's, else one from its texts."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     job.store_filled_deals(warehouse)
@@ -78,7 +93,9 @@ def region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.coverage(warehouse.deals, _filled_deals(warehouse), warehouse.regions)
 
 
-def company_tender_stats(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def company_tender_stats(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Compute every company's wins, value, mean discount and first and last win in the lookback."""
     warehouse = Warehouse(spark, data_dir)
     return stats.with_tender_stats(warehouse.companies.select("stir"), warehouse.deals, lookback)
@@ -96,7 +113,9 @@ def company_stats_backfill(
     return stats.stats_history(Warehouse(spark, data_dir).deals, first_month, end, window_months)
 
 
-def enrichment_change_counts(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def enrichment_change_counts(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Report how many rows each step of the enrichment would update, without writing any."""
     warehouse = Warehouse(spark, data_dir)
     filled = _filled_deals(warehouse)

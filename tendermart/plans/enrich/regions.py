@@ -29,7 +29,8 @@ def spelling_usage(tables: dict[str, DataFrame], regions: Regions) -> DataFrame:
         .agg(F.expr("count(*) AS row_count"))
         for name, rows in tables.items()
     )
-    return counts.withColumn("standard", mapped("stored_region", regions.standard_names)).selectExpr(
+    standard = mapped("stored_region", regions.standard_names)
+    return counts.withColumn("standard", standard).selectExpr(
         "table_name",
         "stored_region",
         "coalesce(standard, stored_region) AS region",

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.text import clean_company_name
-from tendermart.operators.upsert import IS_INSERT, first_wins, last_wins, on_insert, take_if, upsert
+from tendermart.operators.upsert import (
+    IS_INSERT,
+    first_wins,
+    is_earlier,
+    last_wins,
+    on_insert,
+    take_if,
+    upsert,
+)
 from tendermart.sources.schemas import MAX_NAME
 
 # The indicator that gives each headcount.
@@ -32,7 +40,9 @@ def _spellings(feed: int) -> Column:
     return F.expr(f"collect_list({spelling}) AS added_names")
 
 
-def _upsert_with_names(companies: DataFrame, changes: DataFrame, assignments: dict[str, str]) -> DataFrame:
+def _upsert_with_names(
+    companies: DataFrame, changes: DataFrame, assignments: dict[str, str]
+) -> DataFrame:
     """Upsert companies and append their unseen spellings to ``raw_names`` in feed order.
 
     ``added_names`` remembers where each appended name was first seen. The appended tail is taken
@@ -52,11 +62,11 @@ def _upsert_with_names(companies: DataFrame, changes: DataFrame, assignments: di
     first_sighting_of_unseen_names = """filter(added_names, (seen, i) ->
         (i = 0 OR added_names[i - 1].name != seen.name)
         AND array_position(raw_names, seen.name) = 0)"""
-    in_feed_order = "sort_array(transform(added_names, a -> struct(a.feed, a.position, a.name))).name"
+    tail = "sort_array(transform(added_names, a -> struct(a.feed, a.position, a.name)))"
     return (
         upsert(without_tail, changes, ["stir"], {**names, **assignments})
         .withColumn("added_names", F.expr(first_sighting_of_unseen_names))
-        .withColumn("raw_names", F.expr(f"concat(raw_names, coalesce({in_feed_order}, array()))"))
+        .withColumn("raw_names", F.expr(f"concat(raw_names, coalesce({tail}.name, array()))"))
     )
 
 
@@ -95,8 +105,8 @@ def merge_winners(companies: DataFrame, entries: DataFrame) -> DataFrame:
         )
     )
     # A late record may correct what a later deal record set, but never what the rating list set.
-    names_it = "new.first_win_position < old.first_win_position AND old.canonical_name_position IS NULL"
-    locates_it = "new.win_region_position < old.win_region_position AND old.region_position IS NULL"
+    names_it = f"{is_earlier('first_win_position')} AND old.canonical_name_position IS NULL"
+    locates_it = f"{is_earlier('win_region_position')} AND old.region_position IS NULL"
     assignments = {
         **on_insert(source="'tender'", company_type="'unknown'"),
         **first_wins("first_win_position", "first_seen_at"),
@@ -119,12 +129,18 @@ def merge_listed(companies: DataFrame, entries: DataFrame) -> DataFrame:
     listed = (
         entries.where("outcome = 'ok'")
         .groupBy("stir", "raw_name", "canonical_name")
-        .agg(F.expr("min(position) AS first_position"), F.expr("max(position) AS last_position"), *latest)
+        .agg(
+            F.expr("min(position) AS first_position"),
+            F.expr("max(position) AS last_position"),
+            *latest,
+        )
         .groupBy("stir")
         .agg(
             F.expr("min(first_position) AS first_listed_position"),
             F.expr("max(last_position) AS listed_position"),
-            F.expr("min(struct(-length(canonical_name), first_position, canonical_name)) AS longest"),
+            F.expr(
+                "min(struct(-length(canonical_name), first_position, canonical_name)) AS longest"
+            ),
             _spellings(_LISTING_FEED),
             *[F.expr(f"max({value}) AS {value}") for value in _LISTED_VALUES],
         )
@@ -144,7 +160,7 @@ def merge_listed(companies: DataFrame, entries: DataFrame) -> DataFrame:
     better_name = f"""{IS_INSERT}
         OR length(new.canonical_name) > length(old.canonical_name)
         OR (length(new.canonical_name) = length(old.canonical_name)
-            AND new.canonical_name_position < old.canonical_name_position)"""
+            AND {is_earlier('canonical_name_position')})"""
     assignments = {
         "source": "IF(old.source = 'tender', 'both', coalesce(old.source, 'rating'))",
         **on_insert(company_type="'unknown'"),
@@ -164,8 +180,12 @@ def merge_headcounts(companies: DataFrame, sheets: DataFrame) -> DataFrame:
         numeric = f"filter(indicators, i -> i.key = '{key}' AND i.raw_value RLIKE r'{_NUMBER}')"
         last_value = f"try_cast(try_element_at({numeric}, -1).raw_value AS decimal(38,24))"
         figures.append(f"try_cast(floor({last_value}) AS int) AS {count}")
-        latest.append(F.expr(f"max(IF({count} > 0, struct(position, {count} AS n), NULL)) AS {count}"))
+        latest.append(
+            F.expr(f"max(IF({count} > 0, struct(position, {count} AS n), NULL)) AS {count}")
+        )
         columns += [f"{count}.n AS {count}", f"{count}.position AS {count}_position"]
         assignments |= last_wins(f"{count}_position", count)
     changes = sheets.selectExpr("stir", "position", *figures).groupBy("stir").agg(*latest)
-    return upsert(companies, changes.selectExpr("stir", *columns), ["stir"], assignments, insert=False)
+    return upsert(
+        companies, changes.selectExpr("stir", *columns), ["stir"], assignments, insert=False
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.operators.joins import narrowed_to
-from tendermart.operators.upsert import first_wins, last_wins, upsert_sparse
+from tendermart.operators.upsert import first_wins, last_wins, upsert
 from tendermart.plans.ingest.companies import merge_winners
 from tendermart.plans.ingest.run_log import DEAL_RUN, Counting, log_completed, log_loaded, one_load
 from tendermart.sources.deal_feed import IS_KEPT, loadable_entries
@@ -58,7 +58,9 @@ def deal_changes(entries: DataFrame, stored: DataFrame) -> DataFrame:
 def first_sightings(entries: DataFrame, stored: DataFrame) -> DataFrame:
     """As much of ``deal_changes`` as counting needs: which run brought each deal first."""
     first_run = F.expr("min_by(run_id, position) AS first_run_id")
-    return _with_stored_state(entries.where(IS_KEPT).groupBy("deal_id").agg(first_run), entries, stored)
+    return _with_stored_state(
+        entries.where(IS_KEPT).groupBy("deal_id").agg(first_run), entries, stored
+    )
 
 
 def run_counters(entries: DataFrame, changes: DataFrame) -> DataFrame:
@@ -111,10 +113,14 @@ def merge_deals(warehouse: Warehouse, changes: DataFrame) -> None:
         **last_wins("last_position", *CORRECTABLE, "filled_by", "raw_record"),
         **first_wins("first_position", "provider_stir", "scraped_at"),
     }
-    warehouse.replace("tender_results", upsert_sparse(stored, changes, DEAL_KEY, assignments), months)
+    warehouse.replace(
+        "tender_results", upsert(stored, changes, DEAL_KEY, assignments), months
+    )
 
 
-def load_deal_pages(warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH) -> DataFrame:
+def load_deal_pages(
+    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
+) -> DataFrame:
     """Load the pages and return their ``deal_changes``.
 
     Deals, winners, rejects and the runs' progress are committed together, so no deal ever points

@@ -77,12 +77,17 @@ def _gaps(fetched: DataFrame) -> DataFrame:
         runs.where("expected_pages > 0")
         .selectExpr("*", f"explode(sequence(1, expected_pages, {_PAGES_PER_BLOCK})) AS first_page")
         .repartition(fetched.sparkSession.sparkContext.defaultParallelism, "run_id", "first_page")
-        .selectExpr("run_id", f"explode(sequence(first_page, {block_end})) AS page_no", "expected_pages")
+        .selectExpr(
+            "run_id", f"explode(sequence(first_page, {block_end})) AS page_no", "expected_pages"
+        )
     )
     return (
         expected.join(fetched, ["run_id", "page_no"], "left")
         .where("good IS NOT TRUE")
         .selectExpr(
-            "run_id", "page_no", "expected_pages", "IF(good IS NULL, 'absent', 'unusable') AS reason"
+            "run_id",
+            "page_no",
+            "expected_pages",
+            "IF(good IS NULL, 'absent', 'unusable') AS reason",
         )
     )

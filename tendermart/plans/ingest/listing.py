@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.plans.ingest.companies import merge_listed
-from tendermart.plans.ingest.run_log import LISTING_RUN, Counting, log_completed, log_loaded, one_load
+from tendermart.plans.ingest.run_log import (
+    LISTING_RUN,
+    Counting,
+    log_completed,
+    log_loaded,
+    one_load,
+)
 from tendermart.sources.listing_feed import listing_entries
 from tendermart.sources.warehouse import Warehouse
 
@@ -21,7 +27,9 @@ def run_counters(entries: DataFrame) -> DataFrame:
     )
 
 
-def load_listing_pages(warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH) -> DataFrame:
+def load_listing_pages(
+    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
+) -> DataFrame:
     """Load the pages, commit companies and run log together, and return the listed ``stir``s."""
     with one_load(warehouse, pages, LISTING_RUN):
         entries = warehouse.stage(listing_entries(pages))

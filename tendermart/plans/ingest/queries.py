@@ -46,7 +46,9 @@ def missing_deal_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.missing_pages(Warehouse(spark, data_dir).read("deal_pages"))
 
 
-def write_warehouse(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def write_warehouse(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Set up the warehouse from the stored tables and count what was written.
 
     Deals are split by month and gain their discount.
@@ -56,7 +58,9 @@ def write_warehouse(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     return stored_tables.table_figures(warehouse)
 
 
-def warehouse_quality_audit(spark: SparkSession, data_dir: str, *, report_day: date = REPORT_DAY) -> DataFrame:
+def warehouse_quality_audit(
+    spark: SparkSession, data_dir: str, *, report_day: date = REPORT_DAY
+) -> DataFrame:
     """Count, rule by rule, the rows that point nowhere or would distort reports."""
     warehouse = Warehouse(spark, data_dir)
     ratings, criteria = warehouse.read("company_ratings"), warehouse.read("rating_criteria")
@@ -65,7 +69,9 @@ def warehouse_quality_audit(spark: SparkSession, data_dir: str, *, report_day: d
     )
 
 
-def collection_run_health(spark: SparkSession, data_dir: str, *, report_day: date = REPORT_DAY) -> DataFrame:
+def collection_run_health(
+    spark: SparkSession, data_dir: str, *, report_day: date = REPORT_DAY
+) -> DataFrame:
     """Show, per source and month, how many collection runs completed, failed or died unnoticed."""
     return run_health(Warehouse(spark, data_dir).read("scrape_logs"), report_day)
 
@@ -95,7 +101,9 @@ def extract_deal_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("page_id", "record_no", "region", "found_in")
 
 
-def quarantine_deal_records(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def quarantine_deal_records(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Set aside unreadable pages and unstorable construction deals, with reason and raw text."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     entries = deal_entries(warehouse.read("deal_pages"), keep_raw=True)
@@ -105,7 +113,9 @@ def quarantine_deal_records(spark: SparkSession, data_dir: str, *, warehouse_dir
     return warehouse.read("deal_quarantine")
 
 
-def upsert_companies_from_deals(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_companies_from_deals(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Register the winners of landed construction deals and collect their names' spellings."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.companies
@@ -120,7 +130,9 @@ def upsert_companies_from_deals(spark: SparkSession, data_dir: str, *, warehouse
     )
 
 
-def deal_run_metrics(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def deal_run_metrics(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count and log, per deal run, the records found, inserted, updated, skipped and failed."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     judged = with_verdict(deal_entries(warehouse.read("deal_pages")), warehouse.keywords)
@@ -132,7 +144,9 @@ def deal_run_metrics(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     return counters.drop("source", "started_at")
 
 
-def ingest_deals(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def ingest_deals(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the landed construction deals and return the merged table with each deal's outcome.
 
     A deal's last record sets its values; its winner and ``scraped_at`` stay as first stored.
@@ -142,7 +156,9 @@ def ingest_deals(spark: SparkSession, data_dir: str, *, warehouse_dir: str | Non
     return with_outcome(warehouse.deals, changes, deals.DEAL_KEY).select(*DEAL_COLUMNS, "outcome")
 
 
-def resume_deal_ingest(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def resume_deal_ingest(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Finish stopped deal runs from their last saved page on, and return the deals this touched."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     pending = pending_pages(warehouse.read("deal_pages"), warehouse.read("scrape_logs"))
@@ -154,7 +170,7 @@ def resume_deal_ingest(spark: SparkSession, data_dir: str, *, warehouse_dir: str
 
 
 def parse_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every landed record of the rating list with typed values and whether it can be stored."""
+    """Show every landed record of the rating list, typed, and whether it can be stored."""
     entries = listing_entries(Warehouse(spark, data_dir).read("listing_pages"))
     return entries.where("is_record").select(
         "page_id", "record_no", "stir", "raw_name", "canonical_name", "rating_letter",
@@ -162,7 +178,9 @@ def parse_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_company_listing(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def ingest_company_listing(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the landed rating list and return the merged companies with each one's outcome."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.companies
@@ -190,7 +208,9 @@ def _with_category_code(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return rows.withColumn("category_code", warehouse.categories.code_of(F.col("category_id")))
 
 
-def register_rating_criteria(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def register_rating_criteria(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Add the indicators that landed sheets show for the first time to the criteria catalogue."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.read("rating_criteria")
@@ -204,7 +224,9 @@ def register_rating_criteria(spark: SparkSession, data_dir: str, *, warehouse_di
     )
 
 
-def upsert_rating_snapshots(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_rating_snapshots(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep the last raw sheet of each company and day, so that ratings can be traced back."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.read("rating_snapshots")
@@ -219,7 +241,9 @@ def upsert_rating_snapshots(spark: SparkSession, data_dir: str, *, warehouse_dir
     )
 
 
-def update_headcounts(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def update_headcounts(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Update companies' employee and specialist counts from the landed rating sheets."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.companies
@@ -228,10 +252,14 @@ def update_headcounts(spark: SparkSession, data_dir: str, *, warehouse_dir: str
     warehouse.commit()
     counts = f"array({', '.join(HEADCOUNT_KEYS)})"
     compared = warehouse.companies.join(before.selectExpr("stir", f"{counts} AS stored"), "stir")
-    return compared.selectExpr("stir", *HEADCOUNT_KEYS, f"{counts} IS DISTINCT FROM stored AS changed")
+    return compared.selectExpr(
+        "stir", *HEADCOUNT_KEYS, f"{counts} IS DISTINCT FROM stored AS changed"
+    )
 
 
-def ingest_rating_details(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def ingest_rating_details(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the landed rating sheets and return the merged ratings with each one's outcome.
 
     Snapshots, new criteria and headcounts are written along with the ratings.
@@ -240,15 +268,19 @@ def ingest_rating_details(spark: SparkSession, data_dir: str, *, warehouse_dir:
     before = warehouse.read("company_ratings")
     _, changes = sheets.load_rating_sheets(warehouse, warehouse.read("rating_details"))
     changes = with_is_new(changes, before, sheets.RATING_KEY)
-    merged = sheets.coded_ratings(warehouse.read("company_ratings"), warehouse.read("rating_criteria"))
+    merged = sheets.coded_ratings(
+        warehouse.read("company_ratings"), warehouse.read("rating_criteria")
+    )
     return _with_category_code(with_outcome(merged, changes, sheets.RATING_KEY), warehouse).select(
         "company_stir", "code", "rating_date", "category_code", "raw_value", "earned_points",
         "max_points", "outcome",
     )
 
 
-def rating_run_metrics(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Count and log, per run of the rating list or of sheets, the records found, stored and failed."""
+def rating_run_metrics(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count and log, per listing or sheet run, the records found, stored and failed."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     listing_runs = listing.run_counters(listing_entries(warehouse.read("listing_pages")))
     sheet_runs = sheets.run_counters(_landed_sheets(warehouse))
@@ -265,7 +297,7 @@ def detail_fetch_queue(
     queue_length: int = queue.QUEUE_LENGTH,
     lookback: Lookback = LAST_YEAR,
 ) -> DataFrame:
-    """Choose the companies whose sheets to fetch next: tender winners first, then the best rated."""
+    """Choose whose rating sheets to fetch next: tender winners first, then the best rated."""
     warehouse = Warehouse(spark, data_dir)
     ratings = warehouse.read("company_ratings")
     return queue.fetch_queue(warehouse.companies, ratings, warehouse.deals, lookback, queue_length)
@@ -279,7 +311,7 @@ def ingest_ratings_by_queue(
     queue_length: int = queue.QUEUE_LENGTH,
     lookback: Lookback = LAST_YEAR,
 ) -> DataFrame:
-    """Load the rating list, then the sheets of the fetch queue; say how each of its companies fared."""
+    """Load the rating list, then the sheets of the fetch queue; say how its companies fared."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     listing.load_listing_pages(warehouse, warehouse.read("listing_pages"))
     chosen = staged_queue(warehouse, lookback, queue_length)
@@ -296,7 +328,7 @@ def ingest_all_sources(
     selection: Selection = EVERYTHING,
     lookback: Lookback = LAST_YEAR,
 ) -> DataFrame:
-    """Load deals, ratings or both, and return every company with its numbers of deals and ratings."""
+    """Load deals, ratings or both, and return the companies with their deal and rating counts."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     load_sources(warehouse, selection, lookback)
     won = warehouse.deals.groupBy(F.expr("provider_stir AS stir")).agg(F.expr("count(*) AS deals"))

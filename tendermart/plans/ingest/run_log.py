@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.dates import month_label, utc_day
-from tendermart.operators.joins import lookup
+from tendermart.operators.joins import lookup, narrowed_to
 from tendermart.operators.upsert import on_insert, upsert
 from tendermart.sources.datasets import ConcurrentCommitError
 from tendermart.sources.warehouse import Warehouse
@@ -66,17 +66,22 @@ def log_completed(warehouse: Warehouse, counters: DataFrame, counting: Counting)
     _update_log(warehouse, counters, assignments)
 
 
-def not_yet_loaded(warehouse: Warehouse, responses: DataFrame, source: str, id_column: str) -> DataFrame:
+def not_yet_loaded(
+    warehouse: Warehouse, responses: DataFrame, source: str, id_column: str
+) -> DataFrame:
     """The responses of a source that no load has stored so far."""
     loaded = warehouse.read("loaded_responses").where(f"source = '{source}'")
-    return responses.join(loaded.selectExpr(f"response_id AS {id_column}"), id_column, "left_anti")
+    ids = narrowed_to(loaded.selectExpr(f"response_id AS {id_column}"), responses.select(id_column))
+    return responses.join(ids, id_column, "left_anti")
 
 
 def log_loaded(warehouse: Warehouse, responses: DataFrame, source: str, id_column: str) -> None:
     """Note the responses as stored, so that a stream which meets them again can tell."""
     new_ids = not_yet_loaded(warehouse, responses.select(id_column).distinct(), source, id_column)
     warehouse.append(
-        "loaded_responses", new_ids.selectExpr(f"'{source}' AS source", f"{id_column} AS response_id")
+        "loaded_responses", new_ids.selectExpr(
+            f"'{source}' AS source", f"{id_column} AS response_id"
+        )
     )
 
 

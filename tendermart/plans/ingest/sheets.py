@@ -15,6 +15,8 @@ from tendermart.sources.warehouse import Warehouse
 SNAPSHOT_KEY = ["company_stir", "rating_date"]
 RATING_KEY = ["company_stir", "criterion_id", "rating_date"]
 
+_RATING_VALUES = ("raw_value", "earned_points", "max_points")
+
 
 def judged_sheets(responses: DataFrame, companies: DataFrame) -> DataFrame:
     """The responses as sheets, ``loadable`` if they are usable and their company is known."""
@@ -54,7 +56,9 @@ def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> None:
         **on_insert(snapshot_id="new.snapshot_id"),
         **last_wins("last_position", "scraped_at", "categories_json", "indicators_json"),
     }
-    warehouse.replace("rating_snapshots", upsert(stored, changes, SNAPSHOT_KEY, assignments), months)
+    warehouse.replace(
+        "rating_snapshots", upsert(stored, changes, SNAPSHOT_KEY, assignments), months
+    )
 
 
 def merge_criteria(warehouse: Warehouse, sheets: DataFrame) -> None:
@@ -87,7 +91,7 @@ def coded_ratings(ratings: DataFrame, criteria: DataFrame) -> DataFrame:
 
 def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
     """The last indicator of each company, code and day, with an id in case it is a new rating."""
-    rating = "position AS last_position, fetched_at AS scraped_at, raw_value, earned_points, max_points"
+    rating = f"position AS last_position, fetched_at AS scraped_at, {', '.join(_RATING_VALUES)}"
     key = ["company_stir", "code", "rating_date"]
     latest = (
         sheet_indicators(sheets.where("loadable"))
@@ -101,11 +105,13 @@ def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Rewrite the months in which ratings change; return the changes with their criterion ids."""
     stored, months = warehouse.months_to_rewrite("company_ratings", changes.select("rating_date"))
-    ids = warehouse.read("rating_criteria").groupBy("code").agg(F.expr("min(criterion_id) AS criterion_id"))
+    ids = warehouse.read("rating_criteria").groupBy("code").agg(
+        F.expr("min(criterion_id) AS criterion_id")
+    )
     keyed = lookup(changes, ids, "code", spread_by="rating_id")
     assignments = {
         **on_insert(rating_id="new.rating_id"),
-        **last_wins("last_position", "scraped_at", "raw_value", "earned_points", "max_points"),
+        **last_wins("last_position", "scraped_at", *_RATING_VALUES),
     }
     warehouse.replace("company_ratings", upsert(stored, keyed, RATING_KEY, assignments), months)
     return keyed

@@ -18,13 +18,16 @@ _DEALS = "tender_results"
 
 
 def set_up(warehouse: Warehouse) -> None:
-    """Write the stored tables. A category that the warehouse already has by code is left alone."""
+    """Write the stored tables that the warehouse lacks; what loads have merged is never undone.
+
+    If it has categories already, it gains those whose code is absent.
+    """
     for name in WAREHOUSE_TABLES:
-        rows = warehouse.read_input(name)
-        if name == _CATEGORIES and warehouse.has_written(name):
-            warehouse.append(name, rows.join(warehouse.read(name), "code", "left_anti"))
-        else:
-            warehouse.replace(name, rows)
+        if not warehouse.has_written(name):
+            warehouse.replace(name, warehouse.read_input(name))
+        elif name == _CATEGORIES:
+            absent = warehouse.read_input(name).join(warehouse.read(name), "code", "left_anti")
+            warehouse.append(name, absent)
     warehouse.commit()
 
 
@@ -65,13 +68,17 @@ def _audit_link(table_name: str, rule: str, keys: DataFrame, targets: DataFrame)
             f"'{table_name}' AS table_name",
             "coalesce(sum(count), 0) AS rows_checked",
             f"'{rule}' AS rule_name",
-            "coalesce(sum(count) FILTER (WHERE key IS NOT NULL AND target IS NULL), 0) AS violations",
+            "coalesce(sum(IF(key <=> target, 0, count)), 0) AS violations",
         )
     )
 
 
 def quality_audit(
-    deals: DataFrame, companies: DataFrame, ratings: DataFrame, criteria: DataFrame, report_day: date
+    deals: DataFrame,
+    companies: DataFrame,
+    ratings: DataFrame,
+    criteria: DataFrame,
+    report_day: date,
 ) -> DataFrame:
     """For each rule, how many rows of its table break it."""
     deal_rules = {

@@ -29,7 +29,9 @@ def with_aliases(companies: DataFrame) -> DataFrame:
     """Each company's ``aliases``: the distinct, non-empty standard forms of all its names."""
     names = F.expr("array_prepend(coalesce(raw_names, array()), canonical_name)")
     cleaned = F.transform(names, clean_company_name)
-    return spread(companies, "stir").select("stir", F.array_except(cleaned, F.expr("array('', NULL)")).alias("aliases"))
+    return spread(companies, "stir").select(
+        "stir", F.array_except(cleaned, F.expr("array('', NULL)")).alias("aliases")
+    )
 
 
 def _bearers(aliased: DataFrame) -> DataFrame:
@@ -47,12 +49,14 @@ def identify_winners(deals: DataFrame, companies: DataFrame) -> DataFrame:
     unidentified = deals.where("provider_stir IS NULL").select(
         "deal_id", clean_company_name(F.expr("coalesce(provider_name, '')")).alias("alias")
     )
-    matched = lookup(stage(unidentified), _bearers(with_aliases(companies)), "alias", spread_by="deal_id")
+    matched = lookup(
+        stage(unidentified), _bearers(with_aliases(companies)), "alias", spread_by="deal_id"
+    )
     return matched.selectExpr(
         "deal_id",
         "alias AS cleaned_name",
         "coalesce(bearers, 0) AS candidates",
-        "CASE WHEN bearers = 1 THEN 'matched' WHEN bearers > 1 THEN 'ambiguous' ELSE 'unmatched' END AS outcome",
+        "nvl2(bearers, IF(bearers = 1, 'matched', 'ambiguous'), 'unmatched') AS outcome",
         "IF(bearers = 1, first_stir, NULL) AS matched_stir",
     )
 
@@ -71,8 +75,8 @@ def alias_groups(companies: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.expr("min(node) AS group_stir"), F.expr("count(*) AS group_size")
     )
-    grouped = lookup(members, groups, "component", spread_by="node").withColumnRenamed("node", "stir")
-    return aliased.join(grouped, "stir", "left").selectExpr(
+    grouped = lookup(members, groups, "component", spread_by="node")
+    return aliased.join(grouped, F.expr("stir = node"), "left").selectExpr(
         "stir",
         "coalesce(group_stir, stir) AS group_stir",
         "coalesce(group_size, 1) AS group_size",
@@ -85,7 +89,9 @@ def similar_names(companies: DataFrame, min_similarity: float = MIN_SIMILARITY)
     named = companies.where("length(canonical_name) >= 3")
     names = spread(named, "canonical_name").groupBy("canonical_name").count()
     trigrams = r"array_distinct(regexp_extract_all(canonical_name, r'(?s)(?=(...)).', 1))"
-    pairs = similar_pairs(names.selectExpr("canonical_name AS id", f"{trigrams} AS tokens"), min_similarity)
+    pairs = similar_pairs(
+        names.selectExpr("canonical_name AS id", f"{trigrams} AS tokens"), min_similarity
+    )
     return (
         pairs.toDF("name_a", "name_b", "similarity")
         .join(names.toDF("name_a", "companies_a"), "name_a")

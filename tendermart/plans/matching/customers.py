@@ -99,9 +99,10 @@ def resolve(deals: DataFrame, regions: Regions) -> DataFrame:
         .withColumn("region", F.coalesce("region", "only_region"))
         .withColumn("buyer_key", F.concat_ws(" @ ", "name_key", "region"))
     )
+    usual_spelling = F.expr("min(struct(-tenders, customer_name)).customer_name")
     buyers = stage(
         identified.groupBy("buyer_key").agg(
-            squeeze_spaces(F.expr("min(struct(-tenders, customer_name)).customer_name")).alias("buyer_name"),
+            squeeze_spaces(usual_spelling).alias("buyer_name"),
             F.expr("count(*) AS buyer_spellings"),
             F.expr("sum(tenders) AS buyer_tenders"),
             or_zero(F.sum("volume")).alias("buyer_volume"),

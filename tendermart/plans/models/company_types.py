@@ -19,10 +19,8 @@ from tendermart.sources.scratch import stage
 
 TYPES = ("contractor", *SERVICE_TYPES)
 
-# A feature's type shares are pulled towards the overall ones with the weight of this many companies.
+# A feature's type shares are pulled to the overall ones with the weight of this many companies.
 _SHRINKAGE = 2
-# Rarer features are proper names and say nothing about a trade.
-_MIN_COMPANIES = 3
 
 _SPLIT = f"""CASE
     WHEN company_type IS NULL OR company_type NOT IN {TYPES} THEN 'unlabelled'
@@ -65,8 +63,7 @@ def _evidence(train: DataFrame, priors: dict[str, float]) -> DataFrame:
     return (
         train.selectExpr("stored_type", "explode(features) AS feature")
         .groupBy("feature")
-        .agg(F.expr("count(*) AS companies"), *lifts)
-        .where(f"companies >= {_MIN_COMPANIES}")
+        .agg(*lifts)
     )
 
 
@@ -78,8 +75,12 @@ def predict_types(companies: DataFrame, deals: DataFrame) -> DataFrame:
     described = stage(_with_features(companies, deals))
     train = described.where("split = 'train'")
     priors = _priors(train)
-    features = described.selectExpr("stir", "split", "stored_type", "explode_outer(features) AS feature")
-    scores = ", ".join(f"coalesce(sum({name}), 0) + {math.log(prior)}D" for name, prior in priors.items())
+    features = described.selectExpr(
+        "stir", "split", "stored_type", "explode_outer(features) AS feature"
+    )
+    scores = ", ".join(
+        f"coalesce(sum({name}), 0) + {math.log(prior)}D" for name, prior in priors.items()
+    )
     return (
         lookup(features, _evidence(train, priors), "feature", spread_by="stir")
         .groupBy("stir", "split", "stored_type")

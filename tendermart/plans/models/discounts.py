@@ -63,7 +63,9 @@ def predict_discounts(deals: DataFrame, split_day: date) -> DataFrame:
         .groupBy("customer_name")
         .agg(F.expr(f"sum({deviation}) / (count(*) + {_SHRINKAGE}) AS correction"))
     )
-    later = lookup(_usable(dated(deals, split_day)), corrections, "customer_name", spread_by="deal_id")
+    later = lookup(
+        _usable(dated(deals, split_day)), corrections, "customer_name", spread_by="deal_id"
+    )
     return later.selectExpr(
         "deal_id",
         "actual_discount",

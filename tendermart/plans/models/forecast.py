@@ -39,11 +39,14 @@ def project(history: Sequence[int], horizon: int) -> list[float]:
     return ahead
 
 
-def forecast_tenders(deals: DataFrame, first_month: date, history_months: int, horizon: int = HORIZON) -> DataFrame:
+def forecast_tenders(
+    deals: DataFrame, first_month: date, history_months: int, horizon: int = HORIZON
+) -> DataFrame:
     """Each region's forecast for the months after the history, beside the deals they really had."""
     if history_months < 1 or horizon < 1:
         raise ValueError("a forecast needs at least one month of history and one to predict")
-    month_no = f"(year(deal_date) - {first_month.year}) * 12 + month(deal_date) - {first_month.month}"
+    start = first_month.year * 12 + first_month.month
+    month_no = f"year(deal_date) * 12 + month(deal_date) - {start}"
     counts = stage(
         dated(deals, first_month, add_months(first_month, history_months + horizon))
         .groupBy(region_label().alias("region"), F.expr(f"{month_no} AS month_no"))

@@ -20,26 +20,40 @@ def learn_company_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_types.predict_types(warehouse.companies, warehouse.deals)
 
 
-def predict_deal_discounts(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_HALF_YEAR) -> DataFrame:
+def predict_deal_discounts(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_HALF_YEAR
+) -> DataFrame:
     """Predict the winning discount of the lookback's deals from the deals before it."""
     return discounts.predict_discounts(Warehouse(spark, data_dir).deals, lookback.first_day)
 
 
-def segment_rated_companies(spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS) -> DataFrame:
+def segment_rated_companies(
+    spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS
+) -> DataFrame:
     """Group the rated companies by their strengths, to choose peers for a comparison."""
     warehouse = Warehouse(spark, data_dir)
     return segments.segment(rated_indicators(warehouse), warehouse.categories, count)
 
 
 def recommend_target_customers(
-    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_HALF_YEAR, limit: int = recommend.SUGGESTIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: Lookback = LAST_HALF_YEAR,
+    limit: int = recommend.SUGGESTIONS,
 ) -> DataFrame:
     """Suggest new buyers to every winner from the deals before the lookback, and mark the hits."""
-    return recommend.checked_suggestions(Warehouse(spark, data_dir).deals, lookback.first_day, limit)
+    return recommend.checked_suggestions(
+        Warehouse(spark, data_dir).deals, lookback.first_day, limit
+    )
 
 
 def forecast_monthly_tenders(
-    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_FOUR_YEARS, horizon: int = forecast.HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: Lookback = LAST_FOUR_YEARS,
+    horizon: int = forecast.HORIZON,
 ) -> DataFrame:
     """Forecast each region's tenders for the lookback's last finished months from those before.
 

@@ -4,8 +4,8 @@ Buyers mostly hire within a local market. A buyer's score for a winner is theref
 that winner's market that has worked for it, with the nationwide share as a weak prior.
 
 Scoring every buyer for every winner is not needed to find the best. A winner with d buyers of its
-own finds its best n among the first d + n of its market's list and of the nationwide list, so the
-work grows with the number of links and not with winners times buyers.
+own finds its best n among the first d + n of its market's list, or where that is shorter, of the
+nationwide list. So the work grows with the number of links and not with winners times buyers.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.operators.joins import lookup
+from tendermart.operators.joins import lookup, union_all
 from tendermart.operators.ranking import top_per_group, with_turn
 from tendermart.operators.sizes import spread
 from tendermart.plans.network.communities import communities
@@ -29,57 +29,71 @@ SUGGESTIONS = 10
 _MIN_MARKET_IMPROVEMENT = 0.1
 
 
-def _buyer_lists(links: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each market's buyers by ``appeal``, numbered; the null market lists all buyers.
+def _buyer_lists(network: Network, winners: DataFrame) -> DataFrame:
+    """Each market's buyers with their ``appeal``; the null market lists all buyers.
 
     Appeal is the number of the market's winners that a buyer has hired, plus the share of all
-    winners that it has hired.
+    winners that it has hired. ``draw`` settles ties in the same way in every run.
     """
-    all_winners = winners.selectExpr("count(*)").scalar()
-    nationwide = links.groupBy("customer").count().select(
-        "customer", (F.col("count") / all_winners).alias("appeal")
+    buyers = network.side("customer")
+    nationwide = buyers.select(
+        F.expr("node AS customer"),
+        F.expr("xxhash64(party) AS draw"),
+        (F.col("partners") / winners.selectExpr("count(*)").scalar()).alias("appeal"),
     )
-    local = (
-        lookup(links, winners.select("provider", "market"), "provider", spread_by="customer")
+    hired = (
+        lookup(
+            network.links, winners.select("provider", "market"), "provider", spread_by="customer"
+        )
         .groupBy("market", "customer")
         .count()
     )
-    local = lookup(local, nationwide, "customer", spread_by="market").selectExpr(
-        "market", "customer", "count + appeal AS appeal"
+    local = lookup(hired, nationwide, "customer", spread_by="market").selectExpr(
+        "market", "customer", "draw", "count + appeal AS appeal"
     )
-    lists = stage(local.unionByName(nationwide, allowMissingColumns=True))
-    return with_turn(lists, "market", "appeal", "customer").selectExpr(
-        "struct(market, turn) AS slot", "customer", "appeal"
+    return union_all([local, nationwide])
+
+
+def _slots(winners: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
+    """For each winner, the places in the lists that can hold one of its best buyers."""
+    markets = (
+        union_all([winners.select("market", "provider"), lists.select("market", "customer")])
+        .groupBy("market")
+        .agg(F.expr("count(provider) AS market_size"), F.expr("count(customer) AS list_length"))
+    )
+    depth = f"partners + {int(limit)}"
+    searched_lists = f"IF(list_length < {depth}, array(market, NULL), array(market))"
+    return (
+        lookup(spread(winners, "provider"), markets, "market", "provider", sized_like=winners)
+        .withColumn("market", F.expr(f"explode({searched_lists})"))
+        .withColumn("turn", F.expr(f"explode(sequence(1L, {depth}))"))
+        .selectExpr("provider", "stir", "market_size", "struct(market, turn) AS slot")
     )
 
 
 def suggest_customers(network: Network, limit: int = SUGGESTIONS) -> DataFrame:
     """For each winner in the network, the best-scored buyers that it has no link to."""
-    markets = communities(network, _MIN_MARKET_IMPROVEMENT).toDF("provider", "market")
     winners = stage(
-        network.links.groupBy("provider")
-        .agg(F.expr("count(*) AS own_buyers"))
-        .join(markets, "provider")
-        .join(network.side("provider").selectExpr("node AS provider", "party AS stir"), "provider")
+        network.side("provider")
+        .join(communities(network, _MIN_MARKET_IMPROVEMENT), "node")
+        .selectExpr("node AS provider", "party AS stir", "partners", "community AS market")
     )
-    sizes = winners.groupBy("market").agg(F.expr("count(*) AS market_size"))
-    slots = (
-        lookup(spread(winners, "provider"), sizes, "market", spread_by="provider")
-        .withColumn("turn", F.expr(f"explode(sequence(1L, own_buyers + {int(limit)}))"))
-        .withColumn("market", F.expr("explode(array(market, NULL))"))
-        .selectExpr("provider", "stir", "market_size", "struct(market, turn) AS slot")
+    lists = stage(_buyer_lists(network, winners))
+    entries = with_turn(lists, "market", "appeal", identity="draw").selectExpr(
+        "struct(market, turn) AS slot", "customer", "draw", "appeal"
     )
-    lists = stage(_buyer_lists(network.links, winners))
     candidates = (
-        lookup(slots, lists, "slot", spread_by="provider", how="inner")
+        lookup(
+            _slots(winners, lists, limit), entries, "slot", "provider", "inner", sized_like=lists
+        )
         .join(network.links, ["provider", "customer"], "left_anti")
-        .groupBy("provider", "customer", "stir")
+        .groupBy("provider", "customer", "stir", "draw")
         .agg(F.expr("max(appeal / (market_size + 1)) AS score"))
     )
+    best = top_per_group(candidates, "provider", [F.desc("score"), "draw"], limit)
     names = network.side("customer").selectExpr("node AS customer", "party AS customer_name")
-    named = lookup(candidates, names, "customer", spread_by="provider")
-    best = top_per_group(named, "stir", [F.desc("score"), "customer_name"], limit)
-    return best.select("stir", "place", "customer_name", "score")
+    named = lookup(best, names, "customer", spread_by="provider")
+    return named.select("stir", "place", "customer_name", "score")
 
 
 def checked_suggestions(deals: DataFrame, split_day: date, limit: int = SUGGESTIONS) -> DataFrame:

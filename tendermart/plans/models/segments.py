@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,8 @@ from tendermart.sources.settings import Categories
 
 SEGMENTS = 5
 
-_SEED = 7
+# k-means can settle in a poor local optimum, so it starts several times and the best run counts.
+_STARTS = 4
 # Training ends when no centre moves further than this; shares lie between 0 and 1.
 _TOLERANCE = 0.005
 
@@ -29,12 +33,27 @@ def _profiles(indicators: DataFrame, category_ids: list[int]) -> DataFrame:
 
     return (
         indicators.groupBy("company_stir", "rating_date")
-        .agg(F.expr(f"CAST(array({', '.join(map(share, category_ids))}) AS array<double>) AS shares"))
+        .agg(
+            F.expr(f"CAST(array({', '.join(map(share, category_ids))}) AS array<double>) AS shares")
+        )
         .groupBy("company_stir")
-        .agg(F.expr("max(rating_date) AS rating_date"), F.expr("max_by(shares, rating_date) AS shares"))
+        .agg(
+            F.expr("max(rating_date) AS rating_date"),
+            F.expr("max_by(shares, rating_date) AS shares"),
+        )
     )
 
 
+def _best_model(points: DataFrame, segments: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, tol=_TOLERANCE).fit(points)
+
+    in_job_group = inheritable_thread_target(points.sparkSession)
+    with ThreadPoolExecutor(_STARTS) as pool:
+        runs = [pool.submit(in_job_group(fit), seed) for seed in range(_STARTS)]
+    return min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
+
+
 def segment(indicators: DataFrame, categories: Categories, segments: int = SEGMENTS) -> DataFrame:
     """Each rated company's ``segment``, from 1, and its ``distance`` from the segment's mean."""
     category_ids = list(categories.codes)
@@ -42,7 +61,7 @@ def segment(indicators: DataFrame, categories: Categories, segments: int = SEGME
     if profiles.isEmpty():
         return profiles.selectExpr("company_stir", "rating_date", "1 AS segment", "0D AS distance")
     points = profiles.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=segments, seed=_SEED, tol=_TOLERANCE).fit(points)
+    model = _best_model(points, segments)
     assigned = model.transform(points).withColumn("segment", F.expr("prediction + 1"))
     means = ", ".join(f"avg(shares[{i}])" for i in range(len(category_ids)))
     centres = assigned.groupBy("segment").agg(F.expr(f"array({means}) AS centre"))

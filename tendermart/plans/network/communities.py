@@ -21,7 +21,9 @@ from tendermart.sources.scratch import stage
 MIN_IMPROVEMENT = 0.02
 
 
-def _best_replies(settled: DataFrame, along_links: Callable[[DataFrame], DataFrame], all_deals: int) -> DataFrame:
+def _best_replies(
+    settled: DataFrame, along_links: Callable[[DataFrame], DataFrame], all_deals: int
+) -> DataFrame:
     """For each party of the other side, the community in which it has most deals beyond chance."""
     weights = settled.groupBy("community").agg(F.expr("sum(deals) AS weight"))
     offers = lookup(settled.select("node", "community"), weights, "community", spread_by="node")

@@ -12,7 +12,7 @@ from tendermart.sources.scratch import stage
 
 
 def trading_pairs(deals: DataFrame) -> DataFrame:
-    """Each winner (``stir``) and named buyer that have dealt with each other, and their ``deals``."""
+    """Each winner (``stir``) and named buyer that have dealt together, and their ``deals``."""
     return (
         deals.where("provider_stir IS NOT NULL AND customer_name != ''")
         .groupBy(F.expr("provider_stir AS stir"), "customer_name")
@@ -24,7 +24,7 @@ def trading_pairs(deals: DataFrame) -> DataFrame:
 class Network:
     """Staged tables in which numbers stand for the parties, as they shuffle better than names."""
 
-    # node, party_type ('customer' or 'provider'), party, deals
+    # node, party_type ('customer' or 'provider'), party, its deals, its partners in them
     parties: DataFrame
     # customer and provider (nodes), their deals together, customer_deals, provider_deals
     links: DataFrame
@@ -35,14 +35,15 @@ class Network:
         parties = stage(
             links.unpivot("deals", ["customer", "provider"], "party_type", "party")
             .groupBy("party_type", "party")
-            .agg(F.expr("sum(deals) AS deals"))
+            .agg(F.expr("sum(deals) AS deals"), F.expr("count(*) AS partners"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         for side, other in (("customer", "provider"), ("provider", "customer")):
             nodes = parties.where(f"party_type = '{side}'").selectExpr(
                 f"party AS {side}", "node", f"deals AS {side}_deals"
             )
-            links = lookup(links, nodes, side, spread_by=other).drop(side).withColumnRenamed("node", side)
+            links = lookup(links, nodes, side, spread_by=other)
+            links = links.drop(side).withColumnRenamed("node", side)
         return cls(parties, stage(links))
 
     def side(self, party_type: str) -> DataFrame:

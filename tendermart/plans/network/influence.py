@@ -29,4 +29,4 @@ def influence_scores(network: Network, iterations: int = ITERATIONS) -> DataFram
             scores = along_arcs(scores).groupBy("receiver").agg(new_score).toDF("node", "score")
             if done % _ITERATIONS_PER_STAGE == 0 or done == iterations:
                 scores = stage(scores)
-    return network.parties.join(scores, "node").drop("node")
+    return network.parties.join(scores, "node").drop("node", "partners")

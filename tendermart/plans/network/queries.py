@@ -12,11 +12,17 @@ from tendermart.sources.warehouse import Warehouse
 
 
 def closest_rivals(
-    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR, limit: int = rivals.RIVALS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: Lookback = LAST_YEAR,
+    limit: int = rivals.RIVALS,
 ) -> DataFrame:
     """Find, for each leading contractor, the contractors that share most recent buyers with it."""
     warehouse = Warehouse(spark, data_dir)
-    return rivals.closest_rivals(lookback.recent(warehouse.deals), warehouse.companies, rivals=limit)
+    return rivals.closest_rivals(
+        lookback.recent(warehouse.deals), warehouse.companies, rivals=limit
+    )
 
 
 def competitor_distance(spark: SparkSession, data_dir: str, *, focus: str = FOCUS) -> DataFrame:
@@ -35,4 +41,4 @@ def market_influence_scores(
 def market_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split buyers and winners into local markets whose members mostly deal with each other."""
     network = Network.from_deals(Warehouse(spark, data_dir).deals)
-    return network.parties.join(communities(network), "node").drop("node")
+    return network.parties.join(communities(network), "node").drop("node", "partners")

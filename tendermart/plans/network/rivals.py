@@ -16,7 +16,9 @@ RIVALS = 10
 REGULAR_DEALS = 3
 
 
-def closest_rivals(deals: DataFrame, companies: DataFrame, leaders: int = LEADERS, rivals: int = RIVALS) -> DataFrame:
+def closest_rivals(
+    deals: DataFrame, companies: DataFrame, leaders: int = LEADERS, rivals: int = RIVALS
+) -> DataFrame:
     """For each leading contractor, the contractors that share most buyers with it.
 
     Only the leaders are paired with others, so a buyer adds at most ``leaders`` rows for each of
@@ -40,14 +42,21 @@ def closest_rivals(deals: DataFrame, companies: DataFrame, leaders: int = LEADER
         .agg(F.expr("collect_list(struct(stir, customers)) AS leaders"))
     )
     contested = lookup(
-        pairs.withColumnRenamed("stir", "rival_stir"), stage(served_by), "customer", "rival_stir", "inner"
+        pairs.withColumnRenamed("stir", "rival_stir"),
+        stage(served_by),
+        "customer",
+        "rival_stir",
+        "inner",
     )
     overlaps = (
         contested.selectExpr("inline(leaders)", "rival_stir", "deals")
         .where("stir != rival_stir")
         .groupBy("stir", "customers", "rival_stir")
         .agg(F.expr("count(*) AS shared_customers"), F.expr("sum(deals) AS rival_tenders"))
-        .join(contractors.selectExpr("stir AS rival_stir", "customers AS rival_customers"), "rival_stir")
+        .join(
+            contractors.selectExpr("stir AS rival_stir", "customers AS rival_customers"),
+            "rival_stir",
+        )
     )
     closest = top_per_group(overlaps, "stir", [F.desc("shared_customers"), "rival_stir"], rivals)
     return closest.selectExpr(

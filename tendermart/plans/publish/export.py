@@ -85,7 +85,8 @@ class StrategyReport:
         in_capital = rankings.capital_contractors(deals, companies, self.warehouse.keywords)
         sections = {"capital_competitors": in_capital}
         if self.peers:
-            sections["peer_comparison"] = self._key_figures([self.focus, *self.peers]).drop("source")
+            figures = self._key_figures([self.focus, *self.peers])
+            sections["peer_comparison"] = figures.drop("source")
             sections["peer_rating_pivot"] = comparison.rating_pivot(
                 self.focus, self.peers, companies, self._indicators
             )
@@ -96,7 +97,9 @@ class StrategyReport:
         keywords = self.warehouse.keywords
         half_year = replace(LAST_HALF_YEAR, report_day=self.lookback.report_day)
         buyers = market.biggest_customers(self._recent.where(keywords.in_capital()))
-        big = market.big_in_capital(half_year.recent(self.warehouse.deals), keywords, BIG_TENDER_COST)
+        big = market.big_in_capital(
+            half_year.recent(self.warehouse.deals), keywords, BIG_TENDER_COST
+        )
         return {
             "capital_top_customers": market.in_whole_money(buyers),
             "big_capital_tenders": market.largest_tenders(big, self.warehouse.companies),
@@ -106,7 +109,9 @@ class StrategyReport:
     def write(self, output_dir: str) -> None:
         """Replace the export in the folder: readers see the whole old one or the whole new one."""
         export = Datasets(self.warehouse.spark, output_dir)
-        for sheet in (self.market, self.leaders, self.profile, self.competitors, self.recommendations):
+        for sheet in (
+            self.market, self.leaders, self.profile, self.competitors, self.recommendations
+        ):
             for section, rows in sheet().items():
                 export.write(f"{sheet.__name__}/{section}", rows)
         export.commit(only_written=True)
@@ -139,7 +144,9 @@ def section_figures(report: Report) -> DataFrame:
 def headlines(report: Report) -> DataFrame:
     """The five rankings that readers turn to first, one below the other."""
     months = numbered(report["market"]["monthly_trend"], ["deal_month"])
-    leaders = report["leaders"]["top_contractors"].withColumn("volume", whole("total_contract_value"))
+    leaders = report["leaders"]["top_contractors"].withColumn(
+        "volume", whole("total_contract_value")
+    )
     digests = {
         "monthly_trend": (months, "deal_month", "tenders"),
         "regional_distribution": (report["market"]["regional_distribution"], "region", "tenders"),

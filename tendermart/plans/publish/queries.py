@@ -18,7 +18,13 @@ from tendermart.sources.scratch import new_folder
 from tendermart.sources.warehouse import Warehouse
 
 
-def _published(warehouse: Warehouse, output_dir: str | None, focus: str, peers: Sequence[str], lookback: Lookback) -> export.Report:
+def _published(
+    warehouse: Warehouse,
+    output_dir: str | None,
+    focus: str,
+    peers: Sequence[str],
+    lookback: Lookback,
+) -> export.Report:
     output_dir = output_dir or new_folder(warehouse.spark, "report")
     export.StrategyReport(warehouse, focus, peers, lookback).write(output_dir)
     return export.read_report(warehouse.spark, output_dir)

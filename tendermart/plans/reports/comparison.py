@@ -52,20 +52,25 @@ def key_figures(
     first_mention = F.array_position(F.lit(list(stirs)), F.col("stir"))
     return numbered(standings, [first_mention]).select(
         "place", "stir", (F.col("stir") == stirs[0]).alias("is_focus"), "canonical_name", "region",
-        "rating_letter", "rating_score", "total_wins", whole("total_contract_value").alias("volume"),
+        "rating_letter", "rating_score", "total_wins",
+        whole("total_contract_value").alias("volume"),
         "avg_discount_pct", "employee_count", "specialist_count", "source",
     )
 
 
-def rating_pivot(focus: str, peers: Sequence[str], companies: DataFrame, indicators: DataFrame) -> DataFrame:
+def rating_pivot(
+    focus: str, peers: Sequence[str], companies: DataFrame, indicators: DataFrame
+) -> DataFrame:
     """Earned points per category: a column for the focus company, then the peers by tax number.
 
     Readers know the columns by company name, so companies of the same name are pooled.
     """
     stirs = distinct_stirs([focus, *sorted(peers)])
     namesakes = F.collect_list("stir").over(Window.partitionBy("canonical_name"))
-    shown_under = _of(companies, "stir", stirs).select("stir", namesakes.alias("namesakes")).selectExpr(
-        "stir", "explode(namesakes) AS company_stir"
+    shown_under = (
+        _of(companies, "stir", stirs)
+        .select("stir", namesakes.alias("namesakes"))
+        .selectExpr("stir", "explode(namesakes) AS company_stir")
     )
     points = (
         _of(indicators, "company_stir", stirs)
@@ -92,12 +97,15 @@ def rating_points(stirs: Sequence[str], companies: DataFrame, indicators: DataFr
     return _with_names(points.withColumnRenamed("company_stir", "stir"), companies, stirs)
 
 
-def common_customers(stirs: Sequence[str], deals: DataFrame, limit: int = TOP_COMMON_CUSTOMERS) -> DataFrame:
+def common_customers(
+    stirs: Sequence[str], deals: DataFrame, limit: int = TOP_COMMON_CUSTOMERS
+) -> DataFrame:
     """The busiest buyers that at least two of the companies have worked for.
 
     ``tenders_each`` holds each company's deals with the buyer, in the given order.
     """
     stirs = _at_least_two(stirs)
+    tenders_each = map(F.zeroifnull, _cells("tenders", stirs, "provider_stir"))
     shared = (
         totals_by(_of(deals, "provider_stir", stirs), "customer_name", "provider_stir")
         .groupBy("customer_name")
@@ -105,7 +113,7 @@ def common_customers(stirs: Sequence[str], deals: DataFrame, limit: int = TOP_CO
             F.expr("count(*) AS company_count"),
             F.expr("sum(tenders) AS tenders"),
             or_zero(F.sum("volume")).alias("volume"),
-            F.array(*map(F.zeroifnull, _cells("tenders", stirs, "provider_stir"))).alias("tenders_each"),
+            F.array(*tenders_each).alias("tenders_each"),
         )
         .where("company_count >= 2")
     )
@@ -113,12 +121,18 @@ def common_customers(stirs: Sequence[str], deals: DataFrame, limit: int = TOP_CO
 
 
 def compare(
-    stirs: Sequence[str], companies: DataFrame, deals: DataFrame, indicators: DataFrame, lookback: Lookback
+    stirs: Sequence[str],
+    companies: DataFrame,
+    deals: DataFrame,
+    indicators: DataFrame,
+    lookback: Lookback,
 ) -> dict[str, DataFrame]:
     """The four sections of a head-to-head: summary, rating, monthly and common_customers."""
     stirs = _at_least_two(stirs)
     deals = _of(deals, "provider_stir", stirs)
-    asked_for = companies.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(stirs)).alias("stir"))
+    asked_for = companies.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit(stirs)).alias("stir")
+    )
     compared = asked_for.join(F.broadcast(_of(companies, "stir", stirs)), "stir", "left")
     recent = lookback.recent(deals).withColumnRenamed("provider_stir", "stir")
     summary = with_tender_stats(compared, deals, lookback).select(
@@ -150,7 +164,10 @@ def comparison_as_table(stirs: Sequence[str], sections: dict[str, DataFrame]) ->
         values(_cells("earned", stirs)).alias("cells")
     )
     monthly = sections["monthly"].groupBy("deal_month").agg(
-        *[values(map(or_zero, _cells(figure, stirs))).alias(figure) for figure in ("tenders", "volume")]
+        *[
+            values(map(or_zero, _cells(figure, stirs))).alias(figure)
+            for figure in ("tenders", "volume")
+        ]
     )
     rating = numbered(rating, ["display_order", "category_code"])
     monthly = numbered(monthly, ["deal_month"])
@@ -160,7 +177,9 @@ def comparison_as_table(stirs: Sequence[str], sections: dict[str, DataFrame]) ->
         "monthly_tenders": monthly.selectExpr("place", "deal_month AS label", "tenders AS cells"),
         "monthly_volume": monthly.selectExpr("place", "deal_month AS label", "volume AS cells"),
         "common_customers": sections["common_customers"].selectExpr(
-            "place", "customer_name AS label", f"CAST(tenders_each AS array<{MONEY_TOTAL}>) AS cells"
+            "place",
+            "customer_name AS label",
+            f"CAST(tenders_each AS array<{MONEY_TOTAL}>) AS cells",
         ),
     })
     return table.selectExpr(

@@ -131,7 +131,9 @@ def overview_as_table(sections: dict[str, DataFrame]) -> DataFrame:
 
 def stack_sections(sections: dict[str, DataFrame]) -> DataFrame:
     """Several results as one, with each one's name in a first column ``section``."""
-    return union_all(rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
+    return union_all(
+        rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()
+    )
 
 
 def with_winner(deals: DataFrame, companies: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -155,7 +157,9 @@ def big_in_capital(deals: DataFrame, keywords: Keywords, min_cost: int) -> DataF
     return deals.where((F.col("deal_cost") > min_cost) & keywords.in_capital())
 
 
-def largest_tenders(deals: DataFrame, companies: DataFrame, limit: int = TOP_BIG_TENDERS) -> DataFrame:
+def largest_tenders(
+    deals: DataFrame, companies: DataFrame, limit: int = TOP_BIG_TENDERS
+) -> DataFrame:
     """The dearest deals with their winners' ratings. Winners are looked up only for these."""
     dearest = top(deals, [F.desc("deal_cost"), "deal_id"], limit)
     winners = companies.selectExpr("stir AS provider_stir", "rating_letter AS winner_rating").join(
@@ -186,7 +190,9 @@ def wins_by_letter(deals: DataFrame, companies: DataFrame, min_cost: int) -> Dat
     )
     return (
         per_winner.join(companies.select("stir", "rating_letter"), "stir", "left")
-        .groupBy(F.expr("coalesce(nullif(rating_letter, ''), 'unrated') AS rating_letter"), "is_big")
+        .groupBy(
+            F.expr("coalesce(nullif(rating_letter, ''), 'unrated') AS rating_letter"), "is_big"
+        )
         .agg(
             F.expr("sum(tenders) AS tenders"),
             F.expr("count(stir) AS winners"),
@@ -199,11 +205,17 @@ def wins_by_letter(deals: DataFrame, companies: DataFrame, min_cost: int) -> Dat
 
 def seasons(deals: DataFrame) -> DataFrame:
     """For each region, how its deals spread over the twelve months of the year."""
-    months = totals_by(deals, region_label().alias("region"), F.expr("month(deal_date) AS month_no"))
-    by_month = "map_from_entries(collect_list(struct(month_no, struct(tenders, volume)))) AS by_month"
+    months = totals_by(
+        deals, region_label().alias("region"), F.expr("month(deal_date) AS month_no")
+    )
+    by_month = "map_from_entries(collect_list(struct(month_no, struct(tenders, volume))))"
     return (
         months.groupBy("region")
-        .agg(F.expr(by_month), F.expr("sum(tenders) AS total"), F.expr("max(tenders) AS peak"))
+        .agg(
+            F.expr(f"{by_month} AS by_month"),
+            F.expr("sum(tenders) AS total"),
+            F.expr("max(tenders) AS peak"),
+        )
         .selectExpr("*", "explode(sequence(1, 12)) AS month_no")
         .withColumn("tenders", F.expr("coalesce(by_month[month_no].tenders, 0)"))
         .select(
@@ -256,6 +268,9 @@ def cost_quantiles(deals: DataFrame) -> DataFrame:
         .selectExpr(
             "region",
             "tenders",
-            *[f"costs[{i}] AS cost_p{percentile}" for i, percentile in enumerate(_COST_PERCENTILES)],
+            *[
+                f"costs[{i}] AS cost_p{percentile}"
+                for i, percentile in enumerate(_COST_PERCENTILES)
+            ],
         )
     )

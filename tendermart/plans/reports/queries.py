@@ -43,23 +43,33 @@ def _indicators(warehouse: Warehouse, latest_only: bool = False) -> DataFrame:
     return ratings.latest_only(indicators) if latest_only else indicators
 
 
-def market_summary(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def market_summary(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Give the market's headline figures for all time and for the lookback."""
     return market.summary(Warehouse(spark, data_dir).deals, lookback)
 
 
-def monthly_trend(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def monthly_trend(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Count recent tenders and their volume by month."""
     return market.in_whole_money(market.monthly_totals(_recent_deals(spark, data_dir, lookback)))
 
 
-def regional_distribution(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def regional_distribution(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Rank the regions by the volume of their recent tenders."""
     return market.in_whole_money(market.region_totals(_recent_deals(spark, data_dir, lookback)))
 
 
 def top_customers(
-    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR, limit: int = market.TOP_CUSTOMERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: Lookback = LAST_YEAR,
+    limit: int = market.TOP_CUSTOMERS,
 ) -> DataFrame:
     """List the buyers who recently awarded the largest volume."""
     deals = _recent_deals(spark, data_dir, lookback)
@@ -67,7 +77,11 @@ def top_customers(
 
 
 def capital_top_customers(
-    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR, limit: int = market.TOP_CUSTOMERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: Lookback = LAST_YEAR,
+    limit: int = market.TOP_CUSTOMERS,
 ) -> DataFrame:
     """List the biggest recent buyers in the capital and its province."""
     warehouse = Warehouse(spark, data_dir)
@@ -82,12 +96,16 @@ def market_overview_sections(
     return market.overview(_recent_deals(spark, data_dir, lookback))
 
 
-def market_overview_report(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def market_overview_report(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Give the four sections of the market overview as one table."""
     return market.overview_as_table(market_overview_sections(spark, data_dir, lookback=lookback))
 
 
-def recent_tenders(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def recent_tenders(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """List all recent tenders with their discount and their winner's standard name and rating."""
     warehouse = Warehouse(spark, data_dir)
     return market.tender_list(lookback.recent(warehouse.deals), warehouse.companies)
@@ -108,14 +126,20 @@ def big_capital_tenders(
 
 
 def wins_by_rating_letter(
-    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR, min_cost: int = BIG_TENDER_COST
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: Lookback = LAST_YEAR,
+    min_cost: int = BIG_TENDER_COST,
 ) -> DataFrame:
     """Show whether ratings matter: how recent tenders, big and other, divide among the letters."""
     warehouse = Warehouse(spark, data_dir)
     return market.wins_by_letter(lookback.recent(warehouse.deals), warehouse.companies, min_cost)
 
 
-def seasonal_profile(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_FOUR_YEARS) -> DataFrame:
+def seasonal_profile(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_FOUR_YEARS
+) -> DataFrame:
     """Find each region's tender season, with regions filled first.
 
     Only finished months count; a lookback of whole years weighs all months of the year alike.
@@ -130,7 +154,9 @@ def approx_unique_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.distinct_parties(Warehouse(spark, data_dir).deals)
 
 
-def approx_deal_cost_quantiles(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def approx_deal_cost_quantiles(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Estimate each region's typical and large contract sizes, which huge deals hide in a mean."""
     return market.cost_quantiles(_recent_deals(spark, data_dir, lookback))
 
@@ -162,14 +188,22 @@ def contractor_highlights(
     return rankings.highlights(leading)
 
 
-def capital_competitors(spark: SparkSession, data_dir: str, *, limit: int = rankings.TOP_CONTRACTORS) -> DataFrame:
+def capital_competitors(
+    spark: SparkSession, data_dir: str, *, limit: int = rankings.TOP_CONTRACTORS
+) -> DataFrame:
     """Rank the contractors by all the tenders they have won in the capital and its province."""
     warehouse = Warehouse(spark, data_dir)
-    return rankings.capital_contractors(warehouse.deals, warehouse.companies, warehouse.keywords, limit)
+    return rankings.capital_contractors(
+        warehouse.deals, warehouse.companies, warehouse.keywords, limit
+    )
 
 
 def regional_leaders(
-    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR, limit: int = rankings.TOP_CONTRACTORS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lookback: Lookback = LAST_YEAR,
+    limit: int = rankings.TOP_CONTRACTORS,
 ) -> DataFrame:
     """Rank each region's contractors, with companies classified and regions filled first."""
     warehouse = Warehouse(spark, data_dir)
@@ -178,7 +212,9 @@ def regional_leaders(
     return rankings.leaders_by_region(deals, warehouse.stage(types), limit)
 
 
-def company_leaderboard(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def company_leaderboard(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Rank all recent winners by wins, by volume and by rating."""
     return rankings.leaderboard(_standings(Warehouse(spark, data_dir), lookback))
 
@@ -203,7 +239,9 @@ def search_companies(
     return rankings.search(_standings(Warehouse(spark, data_dir), lookback), terms, limit)
 
 
-def opportunity_metrics(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def opportunity_metrics(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Give every company's gap to the target score, and its volume beside 1% of the market."""
     warehouse = Warehouse(spark, data_dir)
     return rankings.opportunities(warehouse.companies, lookback.recent(warehouse.deals))
@@ -214,7 +252,9 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.letter_distribution(Warehouse(spark, data_dir).companies)
 
 
-def rated_participation(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def rated_participation(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Count, per letter, the well-rated companies and those among them that win tenders."""
     return ratings.participation(_standings(Warehouse(spark, data_dir), lookback))
 
@@ -230,7 +270,11 @@ def rating_breakdown(spark: SparkSession, data_dir: str, *, latest_only: bool =
 
 
 def best_rated_benchmark(
-    spark: SparkSession, data_dir: str, *, limit: int = ratings.BENCHMARK_COMPANIES, latest_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: int = ratings.BENCHMARK_COMPANIES,
+    latest_only: bool = False,
 ) -> DataFrame:
     """Average the category points of the best-rated companies."""
     warehouse = Warehouse(spark, data_dir)
@@ -238,14 +282,22 @@ def best_rated_benchmark(
 
 
 def rating_vs_benchmark(
-    spark: SparkSession, data_dir: str, *, limit: int = ratings.BENCHMARK_COMPANIES, latest_only: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: int = ratings.BENCHMARK_COMPANIES,
+    latest_only: bool = False,
 ) -> DataFrame:
     """Compare every company's categories with the best-rated ones, marking strong and weak."""
     warehouse = Warehouse(spark, data_dir)
-    return ratings.against_benchmark(_indicators(warehouse, latest_only), warehouse.companies, limit)
+    return ratings.against_benchmark(
+        _indicators(warehouse, latest_only), warehouse.companies, limit
+    )
 
 
-def rating_indicator_detail(spark: SparkSession, data_dir: str, *, latest_only: bool = False) -> DataFrame:
+def rating_indicator_detail(
+    spark: SparkSession, data_dir: str, *, latest_only: bool = False
+) -> DataFrame:
     """List every company's single indicators by category and weight."""
     return ratings.indicator_list(_indicators(Warehouse(spark, data_dir), latest_only))
 
@@ -262,17 +314,23 @@ def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.sheet_changes(Warehouse(spark, data_dir).read("company_ratings"))
 
 
-def company_top_contracts(spark: SparkSession, data_dir: str, *, limit: int = profiles.CARD_ROWS) -> DataFrame:
+def company_top_contracts(
+    spark: SparkSession, data_dir: str, *, limit: int = profiles.CARD_ROWS
+) -> DataFrame:
     """List the largest contracts of every company."""
     return profiles.top_contracts(Warehouse(spark, data_dir).deals, limit)
 
 
-def company_top_customers(spark: SparkSession, data_dir: str, *, limit: int = profiles.CARD_ROWS) -> DataFrame:
+def company_top_customers(
+    spark: SparkSession, data_dir: str, *, limit: int = profiles.CARD_ROWS
+) -> DataFrame:
     """List the buyers that every company has worked for most often."""
     return profiles.top_customers(Warehouse(spark, data_dir).deals, limit)
 
 
-def company_monthly_activity(spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR) -> DataFrame:
+def company_monthly_activity(
+    spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
+) -> DataFrame:
     """Give every company's recent wins and volume by month."""
     warehouse = Warehouse(spark, data_dir)
     return profiles.monthly_activity(lookback.recent(warehouse.deals), warehouse.companies)
@@ -283,7 +341,9 @@ def company_profile_sections(
 ) -> dict[str, DataFrame]:
     """Give one company's profile as six results, each with all its descriptive columns."""
     warehouse = Warehouse(spark, data_dir)
-    return profiles.profile(stir, warehouse.companies, warehouse.deals, _indicators(warehouse), lookback)
+    return profiles.profile(
+        stir, warehouse.companies, warehouse.deals, _indicators(warehouse), lookback
+    )
 
 
 def company_profile_report(
@@ -312,8 +372,8 @@ def peer_comparison(
 ) -> DataFrame:
     """Give the key figures of the focus company and then of each peer, in the order given."""
     warehouse = Warehouse(spark, data_dir)
-    stirs = [focus, *peers]
-    return comparison.key_figures(stirs, warehouse.companies, warehouse.deals, lookback).drop("source")
+    companies, deals = warehouse.companies, warehouse.deals
+    return comparison.key_figures([focus, *peers], companies, deals, lookback).drop("source")
 
 
 def peer_rating_pivot(
@@ -337,21 +397,33 @@ def common_customers(
 
 
 def compare_companies_sections(
-    spark: SparkSession, data_dir: str, *, stirs: Sequence[str] = COMPARED, lookback: Lookback = LAST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stirs: Sequence[str] = COMPARED,
+    lookback: Lookback = LAST_YEAR,
 ) -> dict[str, DataFrame]:
     """Compare two or more companies in four results: figures, points, months, shared buyers."""
     warehouse = Warehouse(spark, data_dir)
-    return comparison.compare(stirs, warehouse.companies, warehouse.deals, _indicators(warehouse), lookback)
+    return comparison.compare(
+        stirs, warehouse.companies, warehouse.deals, _indicators(warehouse), lookback
+    )
 
 
-def compare_rating_points(spark: SparkSession, data_dir: str, *, stirs: Sequence[str] = COMPARED) -> DataFrame:
+def compare_rating_points(
+    spark: SparkSession, data_dir: str, *, stirs: Sequence[str] = COMPARED
+) -> DataFrame:
     """Give the compared companies' earned and possible points, one row per company and category."""
     warehouse = Warehouse(spark, data_dir)
     return comparison.rating_points(stirs, warehouse.companies, _indicators(warehouse))
 
 
 def compare_companies_report(
-    spark: SparkSession, data_dir: str, *, stirs: Sequence[str] = COMPARED, lookback: Lookback = LAST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stirs: Sequence[str] = COMPARED,
+    lookback: Lookback = LAST_YEAR,
 ) -> DataFrame:
     """Compare two or more companies in one table, with a value column for each."""
     sections = compare_companies_sections(spark, data_dir, stirs=stirs, lookback=lookback)

@@ -71,7 +71,9 @@ def capital_contractors(
     )
 
 
-def leaders_by_region(deals: DataFrame, companies: DataFrame, limit: int = TOP_CONTRACTORS) -> DataFrame:
+def leaders_by_region(
+    deals: DataFrame, companies: DataFrame, limit: int = TOP_CONTRACTORS
+) -> DataFrame:
     """Each region's contractors with most deals, and their share of its whole volume."""
     won = stage(
         deals.groupBy("region", F.expr("provider_stir AS stir")).agg(

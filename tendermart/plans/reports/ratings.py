@@ -83,7 +83,8 @@ def participation(standings: DataFrame) -> DataFrame:
             F.expr("min(rating_score) AS lowest_score"),
         )
     )
-    return numbered(letters, [F.desc_nulls_first("lowest_score"), "rating_letter"]).drop("lowest_score")
+    order = [F.desc_nulls_first("lowest_score"), "rating_letter"]
+    return numbered(letters, order).drop("lowest_score")
 
 
 def percentiles(companies: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def percentiles(companies: DataFrame) -> DataFrame:
 
 def category_points(indicators: DataFrame) -> DataFrame:
     """Per company and category: its ``ratings`` and their ``earned`` and ``possible`` points."""
-    return indicators.groupBy("company_stir", "category_code", "category_name", "display_order").agg(
+    category = ("category_code", "category_name", "display_order")
+    return indicators.groupBy("company_stir", *category).agg(
         F.expr("count(*) AS ratings"),
         F.expr("sum(earned_points) AS earned"),
         F.expr("sum(max_points) AS possible"),
@@ -135,7 +137,9 @@ def breakdown(indicators: DataFrame) -> DataFrame:
     )
 
 
-def benchmark(indicators: DataFrame, companies: DataFrame, size: int = BENCHMARK_COMPANIES) -> DataFrame:
+def benchmark(
+    indicators: DataFrame, companies: DataFrame, size: int = BENCHMARK_COMPANIES
+) -> DataFrame:
     """The mean category points of the ``size`` best-scored companies."""
     best = companies.orderBy(F.desc_nulls_last("rating_score"), "stir").limit(size)
     theirs = indicators.join(
@@ -153,13 +157,17 @@ def benchmark(indicators: DataFrame, companies: DataFrame, size: int = BENCHMARK
     )
 
 
-def against_benchmark(indicators: DataFrame, companies: DataFrame, size: int = BENCHMARK_COMPANIES) -> DataFrame:
+def against_benchmark(
+    indicators: DataFrame, companies: DataFrame, size: int = BENCHMARK_COMPANIES
+) -> DataFrame:
     """Each company's categories beside the benchmark, marked strong, weak or neutral."""
     marks = benchmark(indicators, companies, size).selectExpr(
         "category_code", "avg_earned AS benchmark_earned", "avg_pct AS benchmark_pct"
     )
     standing = f"""CASE
-        WHEN difference > 0 THEN 'strong' WHEN difference < -{WEAK_MARGIN} THEN 'weak' ELSE 'neutral'
+        WHEN difference > 0 THEN 'strong'
+        WHEN difference < -{WEAK_MARGIN} THEN 'weak'
+        ELSE 'neutral'
     END"""
     # The benchmark has one row per category.
     return (
@@ -187,13 +195,20 @@ def indicator_list(indicators: DataFrame) -> DataFrame:
     )
 
 
-def gaps(indicators: DataFrame, category: str = "competitiveness", limit: int = TOP_GAPS) -> DataFrame:
+def gaps(
+    indicators: DataFrame, category: str = "competitiveness", limit: int = TOP_GAPS
+) -> DataFrame:
     """The ratings in a category on which each company loses most points, and how badly."""
-    open_points = indicators.where(F.col("category_code") == category).where("max_points > 0").withColumn(
+    weighted = indicators.where(F.col("category_code") == category).where("max_points > 0")
+    open_points = weighted.withColumn(
         "potential", F.expr("CAST(max_points - coalesce(earned_points, 0) AS decimal(7,2))")
     )
     order = [F.desc("potential"), "criterion_code", "rating_date"]
-    severity = "CASE WHEN potential >= 2 THEN 'high' WHEN potential >= 1 THEN 'medium' ELSE 'low' END"
+    severity = """CASE
+        WHEN potential >= 2 THEN 'high'
+        WHEN potential >= 1 THEN 'medium'
+        ELSE 'low'
+    END"""
     return top_per_group(open_points, "company_stir", order, limit).selectExpr(
         "company_stir", "place", "criterion_code", "rating_date",
         f"left(indicator_name, {INDICATOR_PREVIEW}) AS indicator_name",

@@ -42,7 +42,9 @@ class Datasets:
     a dataset waits for its write, committing waits for all, and either raises a write's error.
     """
 
-    def __init__(self, spark: SparkSession, root: str, parquet_options: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, parquet_options: Mapping[str, str] | None = None
+    ) -> None:
         self._spark = spark
         self._parquet_options = parquet_options or {}
         self._folder = Folder(spark, root)
@@ -65,6 +67,9 @@ class Datasets:
     def names(self) -> list[str]:
         return list({**self._manifest["datasets"], **self._writes})
 
+    def folder_count(self, name: str) -> int:
+        return len(self._entry(name)["folders"]) if name in self.names else 0
+
     def read(self, name: str) -> DataFrame:
         entry = self._entry(name)
         schema = StructType.fromJson(entry["schema"])
@@ -98,7 +103,9 @@ class Datasets:
     def commit(self, *, only_written: bool = False, **properties: str) -> None:
         """Publish all writes at once; ``only_written`` retires every other dataset."""
         version = self._manifest["version"] + 1
-        entries = {name: self._entry(name) for name in (self._writes if only_written else self.names)}
+        entries = {
+            name: self._entry(name) for name in (self._writes if only_written else self.names)
+        }
         manifest = {"version": version, "properties": properties, "datasets": entries}
         try:
             self._folder.create_text(f"{_MANIFESTS}/{version:010d}.json", json.dumps(manifest))

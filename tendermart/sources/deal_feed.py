@@ -146,7 +146,9 @@ def with_region(entries: DataFrame, regions: Regions) -> DataFrame:
 
 def loadable_entries(pages: DataFrame, keywords: Keywords, regions: Regions) -> DataFrame:
     """The entries with all that a load needs; only accepted ones get a region and a raw text."""
-    region = F.coalesce(_region_in("customer_name", regions), _region_in("deal_description", regions))
+    region = F.coalesce(
+        _region_in("customer_name", regions), _region_in("deal_description", regions)
+    )
     return with_verdict(deal_entries(pages, keep_raw=True), keywords).withColumns({
         "region": F.when(F.col("accepted"), region),
         "raw_text": F.expr("IF(accepted OR bad_page, raw_text, NULL)"),

@@ -63,7 +63,9 @@ class Regions:
 
     @classmethod
     def from_table(cls, region_spellings: DataFrame) -> Regions:
-        rows = sorted(_settings_rows(region_spellings), key=lambda row: (row.priority, row.spelling))
+        rows = sorted(
+            _settings_rows(region_spellings), key=lambda row: (row.priority, row.spelling)
+        )
         return cls(tuple(Spelling(row.spelling, row.canonical, row.kind) for row in rows))
 
     @property
@@ -104,4 +106,6 @@ class Categories:
 
     def code_of(self, category_id: Column) -> Column:
         """A category's code: null for an unknown id, the default one for a null id."""
-        return F.nvl2(category_id, mapped(category_id.cast("string"), self.codes), F.lit(DEFAULT_CATEGORY))
+        return F.nvl2(
+            category_id, mapped(category_id.cast("string"), self.codes), F.lit(DEFAULT_CATEGORY)
+        )

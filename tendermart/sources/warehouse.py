@@ -22,6 +22,8 @@ from tendermart.sources.schemas import TABLES
 from tendermart.sources.scratch import Scratch, new_folder
 from tendermart.sources.settings import Categories, Keywords, Regions
 
+MAX_APPENDED_PARTS = 100
+
 # Raw JSON never repeats, so trying a dictionary on it only costs time.
 _PARQUET_OPTIONS = {
     f"parquet.enable.dictionary#{column}": "false"
@@ -109,8 +111,11 @@ class Warehouse:
         self._scans.pop(name, None)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Start writing further rows of a table."""
-        self.replace(name, rows, months=())
+        """Start writing further rows of a table. Once in a while its many parts are merged."""
+        if self._datasets.folder_count(name) < MAX_APPENDED_PARTS:
+            self.replace(name, rows, months=())
+        else:
+            self.replace(name, self.read(name).unionByName(rows, allowMissingColumns=True))
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Start writing a job's account of itself as a table, in place of the last one."""

@@ -39,4 +39,6 @@ def start_alerts(
     big_deals = big_in_capital(deals, warehouse.keywords, min_cost).select(
         "deal_id", "deal_date", "customer_name", "deal_cost", "provider_stir"
     )
-    return start(warehouse, "big_tender_alerts", big_deals, partial(raise_alerts, focus=focus), pace)
+    return start(
+        warehouse, "big_tender_alerts", big_deals, partial(raise_alerts, focus=focus), pace
+    )

@@ -50,4 +50,6 @@ def start_listing_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streaming
 
 def start_sheet_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ratings, criteria, snapshots and headcounts current."""
-    return _start_load(warehouse, "rating_details", SHEET_RUN, "response_id", load_rating_sheets, pace)
+    return _start_load(
+        warehouse, "rating_details", SHEET_RUN, "response_id", load_rating_sheets, pace
+    )

@@ -68,7 +68,8 @@ def stream_monthly_trend(
 ) -> DataFrame:
     """Keep the monthly tender count and volume current while new and corrected deals land."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
-    return _after(trend.start_trend(warehouse, lookback, pace), warehouse).read("live_monthly_trend")
+    stream = trend.start_trend(warehouse, lookback, pace)
+    return _after(stream, warehouse).read("live_monthly_trend")
 
 
 def stream_big_tender_alerts(

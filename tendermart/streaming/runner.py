@@ -41,7 +41,12 @@ def landing(warehouse: Warehouse, table: str, pace: Pace) -> DataFrame:
 
 
 def start(
-    warehouse: Warehouse, name: str, rows: DataFrame, job: BatchJob, pace: Pace, output_mode: str = "append"
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    job: BatchJob,
+    pace: Pace,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``job`` on each micro-batch. Progress is saved beside the warehouse's tables.
 

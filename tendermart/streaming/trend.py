@@ -25,7 +25,9 @@ _LATEST = "max(struct(position, deal_date, deal_cost))"
 
 
 def _sums(rows: DataFrame, key: Column | str) -> DataFrame:
-    totals = rows.groupBy(key).agg(F.expr("sum(tenders) AS tenders"), or_zero(F.sum("volume")).alias("volume"))
+    totals = rows.groupBy(key).agg(
+        F.expr("sum(tenders) AS tenders"), or_zero(F.sum("volume")).alias("volume")
+    )
     return totals.where("tenders > 0")
 
 
@@ -39,7 +41,9 @@ def corrections(records: DataFrame, contributions: DataFrame, stored: DataFrame)
     """Per deal that the records really change, its ``new`` contribution and its ``old`` one."""
     landed = records.groupBy("deal_id").agg(F.expr(f"{_LATEST} AS new"))
     current = (
-        contributions.unionByName(stored.select("deal_id", "deal_date", "deal_cost"), allowMissingColumns=True)
+        contributions.unionByName(
+            stored.select("deal_id", "deal_date", "deal_cost"), allowMissingColumns=True
+        )
         .join(records.select("deal_id").distinct(), "deal_id", "left_semi")
         .groupBy("deal_id")
         .agg(F.expr(f"{_LATEST} AS old"))

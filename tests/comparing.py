@@ -48,8 +48,10 @@ class SecondOpinion:
                 self.replace(table.stem, f"FROM read_parquet('{files}')")
 
     def replace(self, table: str, sql: str) -> None:
-        """Make a table hold a result; ``{name}`` in the SQL stands for the statement of that name."""
-        self._connection.execute(f"CREATE OR REPLACE TABLE {table} AS {sql.format_map(_SUBQUERIES)}")
+        """Make a table hold a result; ``{name}`` in the SQL stands for that statement."""
+        self._connection.execute(
+            f"CREATE OR REPLACE TABLE {table} AS {sql.format_map(_SUBQUERIES)}"
+        )
 
     def rows(self, sql: str) -> list[dict]:
         result = self._connection.execute(sql.format_map(_SUBQUERIES))

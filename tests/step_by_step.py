@@ -31,7 +31,7 @@ def load_listing(tables: SecondOpinion) -> None:
 
 
 def load_sheets(tables: SecondOpinion) -> None:
-    """Update the headcounts, and list all ratings, also those of no criterion, as merged_ratings."""
+    """Update the headcounts, and list all ratings, even of no criterion, as merged_ratings."""
     _update(tables, "companies", "stir", "update_headcounts", "employee_count, specialist_count")
     tables.replace(
         "merged_ratings",

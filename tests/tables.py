@@ -1,4 +1,4 @@
-"""Small input tables. All names, tax numbers and broken responses here are made up for the tests."""
+"""Small input tables. All names, tax numbers and broken responses are made up for the tests."""
 
 from __future__ import annotations
 
@@ -150,7 +150,9 @@ _NAMES = [
     "Zemirax Chinor Bunyod", "Zemirax Chinor Bunyodi", "😀 Смайл",
 ]
 _CUSTOMERS = [None, "", "Школа", "школа ", "OLVAKENT viloyati", "Фонд мостов", "Сад, Чирвак", "Ё"]
-_DESCRIPTIONS = [None, "", "Мост", "МОСТ, Мерзақир", "С.М.Р.", "сХмХр", "обед на мосту", "мост" * 50]
+_DESCRIPTIONS = [
+    None, "", "Мост", "МОСТ, Мерзақир", "С.М.Р.", "сХмХр", "обед на мосту", "мост" * 50
+]
 _REGIONS = [None, None, "", "Olvakent", "olvakent", "Олвакент шаҳри", "Merzaqir viloyati", "Чирвак"]
 _DAYS = [
     None, "2004-05-06", "2022-03-01", "2025-03-14", "2025-03-15", "2025-09-14", "2025-09-15",
@@ -217,7 +219,9 @@ class _Mess(Random):
 
     def indicator(self):
         return self.json_object(
-            key=self.choice([_ABSENT, "", "c1", "c2", "new", "mehnat_total_workers", "mehnat_engineers"]),
+            key=self.choice(
+                [_ABSENT, "", "c1", "c2", "new", "mehnat_total_workers", "mehnat_engineers"]
+            ),
             nomi_ru=self.choice([_ABSENT, None, "", " Новый  Балл ", "Я" * 120]),
             nomi_uz=self.choice([_ABSENT, "", "mehnat engineers"]),
             nomi=self.choice([_ABSENT, "Nom"]),
@@ -262,7 +266,9 @@ def messy_tables(seed: int) -> dict[str, list]:
         ],
         "companies": [
             (
-                stir, name.upper(), mess.mostly(mess.choices([None, *_NAMES], k=pick([0, 1, 2])), [None]),
+                stir, name.upper(), mess.mostly(
+                    mess.choices([None, *_NAMES], k=pick([0, 1, 2])), [None]
+                ),
                 pick(_REGIONS), pick([None, "", "A", "AA", "BB", "b"]), mess.decimal(_SCORES),
                 pick([None, 12]), pick([None, 5]), pick(types), at(-900), pick([None, at(9000)]),
                 pick([None, "tender", "rating", "both"]),
@@ -270,7 +276,15 @@ def messy_tables(seed: int) -> dict[str, list]:
             for stir, name in zip(_STIRS, mess.sample(_NAMES * 2, len(_STIRS)))
         ],
         "company_ratings": [
-            (n, stir, criterion, pick([None, "x"]), mess.decimal(_SCORES), mess.decimal(_SCORES), day)
+            (
+                n,
+                stir,
+                criterion,
+                pick([None, "x"]),
+                mess.decimal(_SCORES),
+                mess.decimal(_SCORES),
+                day,
+            )
             for n, (stir, criterion, day) in enumerate(mess.sample(rated, 130))
         ],
         "rating_criteria": [
@@ -289,7 +303,9 @@ def messy_tables(seed: int) -> dict[str, list]:
             ]
         ],
         "deal_pages": mess.landed(
-            lambda n, payload: page(n, payload, mess.hour(), mess.randint(1, 5), mess.randint(1, 6)),
+            lambda n, payload: page(
+                n, payload, mess.hour(), mess.randint(1, 5), mess.randint(1, 6)
+            ),
             lambda: [mess.deal_record() for _ in range(8)],
             40,
         ),
@@ -297,7 +313,9 @@ def messy_tables(seed: int) -> dict[str, list]:
             lambda n, payload: page(n, payload, mess.hour(), mess.randint(11, 12)), mess.listing, 24
         ),
         "rating_details": mess.landed(
-            lambda n, payload: response(n, pick([*_STIRS[:10], "555", "404"]), payload, mess.hour()),
+            lambda n, payload: response(
+                n, pick([*_STIRS[:10], "555", "404"]), payload, mess.hour()
+            ),
             mess.rating_sheet,
             60,
         ),
