@@ -46,6 +46,11 @@ _OPTIONS = {
     "max_files_per_batch": {"type": int, "help": "files to take in one micro-batch"},
 }
 
+# Results have no order of their own; they are printed by these columns, where they have them.
+_READING_ORDER = (
+    "sheet", "section", "term", "company_stir", "as_of_month", "place", "rank_wins", "rank_by_wins",
+)
+
 
 def _defaults(job: Callable) -> dict[str, object]:
     return inspect.getfullargspec(job).kwonlydefaults or {}
@@ -91,9 +96,8 @@ def _save(rows: DataFrame, folder: str, file_format: str) -> None:
 
 
 def _show(rows: DataFrame, limit: int) -> None:
-    # Results lead with the columns that identify a row, and rankings end those with its place.
-    leading = rows.columns.index("place") + 1 if "place" in rows.columns[:2] else 2
-    rows.orderBy(rows.columns[:leading]).show(limit, truncate=60)
+    order = [name for name in _READING_ORDER if name in rows.columns] + rows.columns[:2]
+    rows.orderBy(order).show(limit, truncate=60)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -1,9 +1,7 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,41 +9,36 @@ from tendermart.operators.joins import lookup
 from tendermart.sources.scratch import Scratch
 
 
-def _successors(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among it and its neighbours that comes first in a hashed order."""
-
-    def priority(node: str) -> str:
-        return f"struct(xxhash64({node}, {seed}) AS draw, {node} AS node)"
-
-    return (
-        edges.selectExpr(
-            "explode(array(a, b)) AS node", f"least({priority('a')}, {priority('b')}) AS best"
-        )
+def _merge_targets(edges: DataFrame) -> DataFrame:
+    """Where each node gets to in two steps to the neighbour that comes first in a hashed order."""
+    a, b = (f"struct(xxhash64({end}) AS draw, {end} AS node)" for end in "ab")
+    first_steps = (
+        edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS best")
         .groupBy("node")
-        .agg(F.expr("min(best).node AS successor"))
+        .agg(F.expr("min(best).node AS via"))
     )
+    second_steps = first_steps.toDF("via", "target")
+    return lookup(first_steps, second_steps, "via", spread_by="node").select("node", "target")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` on an edge ``(a, b)``, a ``component`` label: one of its members.
 
-    Each pass merges every node into its successor and drops the edges that fall inside a merged
-    node. The graph shrinks by a constant factor whatever its shape, so the number of passes grows
-    with the logarithm of the largest component and not with the length of its chains.
+    Each pass merges every node into one nearby and drops the edges that fall inside a merged
+    node. A star is gone in two passes and a chain shrinks to under half in each, so the number of
+    passes grows with the logarithm of the largest component and not with its length.
     """
     scratch = Scratch(edges.sparkSession)
     # One table holds both the open edges and, for each original node a, where it has got to.
     edge_and_ends = "stack(3, a, b, a != b, a, a, false, b, b, false) AS (a, b, open)"
     graph = scratch.stage(edges.selectExpr(edge_and_ends).distinct())
-    for seed in count():
-        open_edges = graph.where("open")
-        if open_edges.isEmpty():
-            return graph.selectExpr("a AS node", "b AS component")
-        successors = _successors(open_edges, seed)
-        moved = lookup(graph, successors.toDF("a", "next_a"), "a", spread_by="b")
-        moved = lookup(moved, successors.toDF("b", "next_b"), "b", spread_by="a")
+    while not graph.where("open").isEmpty():
+        targets = _merge_targets(graph.where("open"))
+        moved = lookup(graph, targets.toDF("a", "next_a"), "a", spread_by="b", sized_like=graph)
+        moved = lookup(moved, targets.toDF("b", "next_b"), "b", spread_by="a", sized_like=graph)
         graph = scratch.stage(
             moved.selectExpr("IF(open, next_a, a) AS a", "coalesce(next_b, b) AS b", "open")
             .where("NOT open OR a != b")
             .distinct()
         )
+    return graph.selectExpr("a AS node", "b AS component")

@@ -78,11 +78,8 @@ def not_yet_loaded(
 def log_loaded(warehouse: Warehouse, responses: DataFrame, source: str, id_column: str) -> None:
     """Note the responses as stored, so that a stream which meets them again can tell."""
     new_ids = not_yet_loaded(warehouse, responses.select(id_column).distinct(), source, id_column)
-    warehouse.append(
-        "loaded_responses", new_ids.selectExpr(
-            f"'{source}' AS source", f"{id_column} AS response_id"
-        )
-    )
+    notes = new_ids.selectExpr(f"'{source}' AS source", f"{id_column} AS response_id")
+    warehouse.append("loaded_responses", notes)
 
 
 @contextmanager

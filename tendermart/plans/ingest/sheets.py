@@ -105,9 +105,8 @@ def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Rewrite the months in which ratings change; return the changes with their criterion ids."""
     stored, months = warehouse.months_to_rewrite("company_ratings", changes.select("rating_date"))
-    ids = warehouse.read("rating_criteria").groupBy("code").agg(
-        F.expr("min(criterion_id) AS criterion_id")
-    )
+    criteria = warehouse.read("rating_criteria")
+    ids = criteria.groupBy("code").agg(F.expr("min(criterion_id) AS criterion_id"))
     keyed = lookup(changes, ids, "code", spread_by="rating_id")
     assignments = {
         **on_insert(rating_id="new.rating_id"),

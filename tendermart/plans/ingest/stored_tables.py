@@ -10,24 +10,49 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.measures import MONEY_TOTAL
 from tendermart.operators.joins import union_all
-from tendermart.sources.schemas import WAREHOUSE_TABLES
+from tendermart.sources.schemas import TABLES, WAREHOUSE_TABLES
 from tendermart.sources.warehouse import Warehouse
 
+# The six rating categories: id, code, Uzbek and Russian name, display order and feeding agency.
+STANDARD_CATEGORIES = (
+    (1, "qualified_specialists", "Malakali mutaxassislar", "Квалифицированные специалисты", 1,
+     "mehnat"),
+    (2, "financial_performance", "Moliyaviy ko'rsatkichlar", "Финансовые показатели", 2, "soliq"),
+    (3, "quality_of_work", "Bajarilgan ishlar sifati", "Качество выполненных работ", 3,
+     "inspeksiya"),
+    (4, "work_experience", "Ish tajribasi", "Опыт работы", 4, "tajriba"),
+    (5, "technical_base", "Texnik imkoniyatlar/baza", "Техническая база", 5, "texnika"),
+    (6, "competitiveness", "Raqobatbardoshlik", "Конкурентоспособность", 6, "raqobat"),
+)
+
 _CATEGORIES = "rating_categories"
 _DEALS = "tender_results"
 
 
+def _categories_to_add(warehouse: Warehouse) -> DataFrame:
+    if warehouse.has_input(_CATEGORIES):
+        offered = warehouse.read_input(_CATEGORIES)
+    else:
+        schema = WAREHOUSE_TABLES[_CATEGORIES].ddl
+        offered = warehouse.spark.createDataFrame(STANDARD_CATEGORIES, schema)
+    if not warehouse.has_written(_CATEGORIES):
+        return offered
+    return offered.join(warehouse.read(_CATEGORIES), "code", "left_anti")
+
+
 def set_up(warehouse: Warehouse) -> None:
-    """Write the stored tables that the warehouse lacks; what loads have merged is never undone.
+    """Write the tables that the warehouse lacks; what loads have merged is never undone.
 
-    If it has categories already, it gains those whose code is absent.
+    A table that isn't in the input either starts empty, and the categories as the standard six.
+    A category is added only if its code is absent.
     """
+    if not any(map(warehouse.has_input, TABLES)):
+        raise ValueError(f"there are no input tables in {warehouse.input_dir}")
     for name in WAREHOUSE_TABLES:
-        if not warehouse.has_written(name):
-            warehouse.replace(name, warehouse.read_input(name))
-        elif name == _CATEGORIES:
-            absent = warehouse.read_input(name).join(warehouse.read(name), "code", "left_anti")
-            warehouse.append(name, absent)
+        if name == _CATEGORIES:
+            warehouse.append(name, _categories_to_add(warehouse))
+        elif not warehouse.has_written(name):
+            warehouse.replace(name, warehouse.read_input(name, optional=True))
     warehouse.commit()
 
 

@@ -20,6 +20,8 @@ from tendermart.sources.warehouse import Warehouse
 
 Report = dict[str, dict[str, DataFrame]]
 
+SHEETS = ("market", "leaders", "profile", "competitors", "recommendations")
+
 
 @dataclass(frozen=True)
 class StrategyReport:
@@ -109,11 +111,9 @@ class StrategyReport:
     def write(self, output_dir: str) -> None:
         """Replace the export in the folder: readers see the whole old one or the whole new one."""
         export = Datasets(self.warehouse.spark, output_dir)
-        for sheet in (
-            self.market, self.leaders, self.profile, self.competitors, self.recommendations
-        ):
-            for section, rows in sheet().items():
-                export.write(f"{sheet.__name__}/{section}", rows)
+        for sheet in SHEETS:
+            for section, rows in getattr(self, sheet)().items():
+                export.write(f"{sheet}/{section}", rows)
         export.commit(only_written=True)
 
 

@@ -2,11 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tendermart.operators.sizes import spread
+from tendermart.sources.schemas import LANDED_TABLES
 
 
 def distinct_responses(responses: DataFrame, id_column: str) -> DataFrame:
     """One row per response, partitioned for parsing. Rows with the same id are copies."""
     return spread(responses, id_column).dropDuplicates([id_column])
+
+
+def read_response_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Responses that a collector saved one to a file, as the rows of a landed table.
+
+    Files lie in folders ``run_id=<n>``, those of the rating list also in ``list_type=<n>``. A page
+    is named ``<page number>.json`` and a rating sheet ``<tax number>.json``. A file's modification
+    time counts as its fetch time.
+    """
+    file_name = "regexp_extract(path, '([^/]*)[.]json$')"
+    file_id = "xxhash64(path, modificationTime)"
+    from_file = {
+        "page_id": file_id,
+        "response_id": file_id,
+        "page_no": file_name,
+        "stir": file_name,
+        "fetched_at": "modificationTime",
+        "payload": "make_valid_utf8(string(content))",
+    }
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    return files.selectExpr(*[
+        f"CAST({from_file.get(name, name)} AS {data_type}) AS {name}"
+        for name, data_type in LANDED_TABLES[feed].columns.items()
+    ])

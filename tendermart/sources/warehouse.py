@@ -24,10 +24,13 @@ from tendermart.sources.settings import Categories, Keywords, Regions
 
 MAX_APPENDED_PARTS = 100
 
-# Raw JSON never repeats, so trying a dictionary on it only costs time.
+_RAW_JSON_COLUMNS = ("raw_record", "raw_text", "categories_json", "indicators_json")
 _PARQUET_OPTIONS = {
-    f"parquet.enable.dictionary#{column}": "false"
-    for column in ("raw_record", "raw_text", "categories_json", "indicators_json")
+    # As quick as the default codec on these tables, at half the size.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Raw JSON never repeats, so trying a dictionary on it only costs time.
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _RAW_JSON_COLUMNS},
 }
 
 
@@ -81,10 +84,13 @@ class Warehouse:
             self._scans[name] = source(name)
         return self._scans[name]
 
-    def read_input(self, name: str) -> DataFrame:
+    def has_input(self, name: str) -> bool:
+        return Folder(self.spark, self.input_dir).has(f"{name}.parquet")
+
+    def read_input(self, name: str, *, optional: bool = False) -> DataFrame:
         """A table as the input folder has it, whatever has been written since."""
         table = TABLES[name]
-        if table.starts_empty and not Folder(self.spark, self.input_dir).has(f"{name}.parquet"):
+        if (optional or table.starts_empty) and not self.has_input(name):
             return no_rows(self.spark, StructType.fromDDL(table.ddl))
         return self.spark.read.schema(table.ddl).parquet(f"{self.input_dir}/{name}.parquet")
 

@@ -188,6 +188,9 @@ class _Mess(Random):
     def name(self):
         return self.mostly(self.choice(_NAMES), [_ABSENT, None, "я" * 501, "ООО " * 130 + "Я"])
 
+    def raw_names(self):
+        return self.mostly(self.choices([None, *_NAMES], k=self.choice([0, 1, 2])), [None])
+
     def deal_record(self):
         odd_costs = [_ABSENT, None, " 7.005 ", "1,5", "", "1" * 17, 5000, -3.5, 123456789012.34]
         odd_days = [_ABSENT, "2026-02-30T00:00:00", "01.03.2026", "2026-3-1", "2026-03-01 10:00"]
@@ -239,6 +242,19 @@ class _Mess(Random):
         data = self.mostly({"inn": "1", "ballar": agencies}, [None, {}, {"inn": 1}, {"ballar": []}])
         return {"success": self.mostly(True, [False, "true", 1]), "data": data}
 
+    def deal_records(self) -> list:
+        return [self.deal_record() for _ in range(8)]
+
+    def deal_page(self, page_id: int, payload) -> dict:
+        return page(page_id, payload, self.hour(), self.randint(1, 5), self.randint(1, 6))
+
+    def listing_page(self, page_id: int, payload) -> dict:
+        return page(page_id, payload, self.hour(), self.randint(11, 12))
+
+    def sheet_response(self, response_id: int, payload) -> dict:
+        stir = self.choice([*_STIRS[:10], "555", "404"])
+        return response(response_id, stir, payload, self.hour())
+
     def landed(self, make_row, make_payload, count: int) -> list[dict]:
         rows = [make_row(n, self.mostly(make_payload(), _BROKEN, 0.2)) for n in range(count)]
         return self.sample(rows + rows[:4], count + 4)
@@ -266,9 +282,7 @@ def messy_tables(seed: int) -> dict[str, list]:
         ],
         "companies": [
             (
-                stir, name.upper(), mess.mostly(
-                    mess.choices([None, *_NAMES], k=pick([0, 1, 2])), [None]
-                ),
+                stir, name.upper(), mess.raw_names(),
                 pick(_REGIONS), pick([None, "", "A", "AA", "BB", "b"]), mess.decimal(_SCORES),
                 pick([None, 12]), pick([None, 5]), pick(types), at(-900), pick([None, at(9000)]),
                 pick([None, "tender", "rating", "both"]),
@@ -302,21 +316,7 @@ def messy_tables(seed: int) -> dict[str, list]:
                 (3, "tender", "completed", 1), (4, "rating_listing", "failed", None),
             ]
         ],
-        "deal_pages": mess.landed(
-            lambda n, payload: page(
-                n, payload, mess.hour(), mess.randint(1, 5), mess.randint(1, 6)
-            ),
-            lambda: [mess.deal_record() for _ in range(8)],
-            40,
-        ),
-        "listing_pages": mess.landed(
-            lambda n, payload: page(n, payload, mess.hour(), mess.randint(11, 12)), mess.listing, 24
-        ),
-        "rating_details": mess.landed(
-            lambda n, payload: response(
-                n, pick([*_STIRS[:10], "555", "404"]), payload, mess.hour()
-            ),
-            mess.rating_sheet,
-            60,
-        ),
+        "deal_pages": mess.landed(mess.deal_page, mess.deal_records, 40),
+        "listing_pages": mess.landed(mess.listing_page, mess.listing, 24),
+        "rating_details": mess.landed(mess.sheet_response, mess.rating_sheet, 60),
     }
