@@ -13,7 +13,8 @@ def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that the rows are computed from."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(_bytes(scans.apply(i)) for i in range(scans.size()))
 
@@ -24,7 +25,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     """How many tasks the rows' stored input is worth, up to the session's shuffle partitions."""
-    return min(_input_bytes(rows) // bytes_per_task + 1, shuffle_partitions(rows))
+    return min(input_bytes(rows) // bytes_per_task + 1, shuffle_partitions(rows))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,7 +40,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     Spark sizes tasks by stored bytes, and would give a few well-compressed megabytes to one core.
     Large and very small inputs are left as they are.
     """
-    size = _input_bytes(rows)
+    size = input_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if tasks < 2 or size >= cores * _SELF_SPREADING_BYTES:

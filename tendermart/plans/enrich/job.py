@@ -17,12 +17,11 @@ _SEEN_IN_BOTH_FEEDS = "total_wins > 0 AND rating_fetched_at IS NOT NULL AND sour
 
 
 def store_standard_regions(warehouse: Warehouse) -> None:
-    """Write companies, and the months of deals that need it, with standard region names."""
-    standard = standard_region(warehouse.regions)
-    days = warehouse.deals.where(is_renamed(warehouse.regions)).select("deal_date")
-    deals, months = warehouse.months_to_rewrite("tender_results", days)
-    warehouse.replace("tender_results", deals.withColumn("region", standard), months)
-    warehouse.replace("companies", warehouse.companies.withColumn("region", standard))
+    """Rewrite the parts of deals and companies that lack standard region names."""
+    standard, renamed = standard_region(warehouse.regions), is_renamed(warehouse.regions)
+    for table, split_by in {"tender_results": "deal_date", "companies": "stir"}.items():
+        touched = warehouse.read(table).where(renamed).select(split_by)
+        warehouse.update(table, touched, lambda rows: rows.withColumn("region", standard))
 
 
 def store_filled_deals(warehouse: Warehouse) -> None:
@@ -31,14 +30,13 @@ def store_filled_deals(warehouse: Warehouse) -> None:
     Those hold deals that are newly loaded, have an outdated spelling, or were left without region
     and find one now.
     """
-    deals, months = warehouse.deals, None
     fill = partial(fill_regions, companies=warehouse.companies, regions=warehouse.regions)
-    if warehouse.has_written("tender_results"):
-        outdated = deals.where(F.isnull("filled_by") | is_renamed(warehouse.regions))
-        found = fill(deals.where("filled_by = 'none'")).where("region IS NOT NULL")
-        days = outdated.select("deal_date").union(found.select("deal_date"))
-        deals, months = warehouse.months_to_rewrite("tender_results", days)
-    warehouse.replace("tender_results", fill(deals), months)
+    if not warehouse.has_written("tender_results"):
+        warehouse.replace("tender_results", fill(warehouse.deals))
+        return
+    outdated = warehouse.deals.where(F.isnull("filled_by") | is_renamed(warehouse.regions))
+    found = fill(warehouse.deals.where("filled_by = 'none'")).where("region IS NOT NULL")
+    warehouse.update("tender_results", outdated.union(found).select("deal_date"), fill)
 
 
 def enriched_companies(

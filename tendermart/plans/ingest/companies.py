@@ -20,6 +20,7 @@ from tendermart.operators.upsert import (
     upsert,
 )
 from tendermart.sources.schemas import MAX_NAME
+from tendermart.sources.warehouse import Warehouse
 
 # The indicator that gives each headcount.
 HEADCOUNT_KEYS = {
@@ -40,37 +41,34 @@ def _spellings(feed: int) -> Column:
     return F.expr(f"collect_list({spelling}) AS added_names")
 
 
-def _upsert_with_names(
-    companies: DataFrame, changes: DataFrame, assignments: dict[str, str]
-) -> DataFrame:
+def _merge_with_names(
+    warehouse: Warehouse, changes: DataFrame, assignments: dict[str, str]
+) -> None:
     """Upsert companies and append their unseen spellings to ``raw_names`` in feed order.
 
     ``added_names`` remembers where each appended name was first seen. The appended tail is taken
     off and rebuilt from it, so a name from a late page still gets its rightful place.
     """
-    without_tail = companies.withColumn(
-        "raw_names",
-        F.expr(
-            "IF(size(added_names) > 0, slice(raw_names, 1, size(raw_names) - size(added_names)),"
-            " raw_names)"
-        ),
-    )
-    names = {
-        **on_insert(raw_names="array()"),
-        "added_names": "sort_array(concat(coalesce(old.added_names, array()), new.added_names))",
-    }
-    first_sighting_of_unseen_names = """filter(added_names, (seen, i) ->
+    head = """IF(size(added_names) > 0,
+        slice(raw_names, 1, size(raw_names) - size(added_names)), raw_names)"""
+    all_sightings = "sort_array(concat(coalesce(old.added_names, array()), new.added_names))"
+    first_sightings_of_unseen_names = """filter(added_names, (seen, i) ->
         (i = 0 OR added_names[i - 1].name != seen.name)
         AND array_position(raw_names, seen.name) = 0)"""
-    tail = "sort_array(transform(added_names, a -> struct(a.feed, a.position, a.name)))"
-    return (
-        upsert(without_tail, changes, ["stir"], {**names, **assignments})
-        .withColumn("added_names", F.expr(first_sighting_of_unseen_names))
-        .withColumn("raw_names", F.expr(f"concat(raw_names, coalesce({tail}.name, array()))"))
-    )
+    tail = "sort_array(transform(added_names, a -> struct(a.feed, a.position, a.name))).name"
+    assignments = {**assignments, **on_insert(raw_names="array()"), "added_names": all_sightings}
+
+    def merged(companies: DataFrame) -> DataFrame:
+        return (
+            upsert(companies.withColumn("raw_names", F.expr(head)), changes, ["stir"], assignments)
+            .withColumn("added_names", F.expr(first_sightings_of_unseen_names))
+            .withColumn("raw_names", F.expr(f"concat(raw_names, coalesce({tail}, array()))"))
+        )
+
+    warehouse.update("companies", changes.select("stir"), merged)
 
 
-def merge_winners(companies: DataFrame, entries: DataFrame) -> DataFrame:
+def merge_winners(warehouse: Warehouse, entries: DataFrame) -> None:
     """Register the winners of accepted deal records.
 
     A new company is named after its first record. A known one only gains spellings, and a region
@@ -113,10 +111,10 @@ def merge_winners(companies: DataFrame, entries: DataFrame) -> DataFrame:
         **take_if(f"{IS_INSERT} OR ({names_it})", "canonical_name"),
         **take_if(f"old.region IS NULL OR ({locates_it})", "region", "win_region_position"),
     }
-    return _upsert_with_names(companies, winners, assignments)
+    _merge_with_names(warehouse, winners, assignments)
 
 
-def merge_listed(companies: DataFrame, entries: DataFrame) -> DataFrame:
+def merge_listed(warehouse: Warehouse, entries: DataFrame) -> None:
     """Apply the storable records of the rating list.
 
     Region, letter and score each follow the last record that has one. The name is the earliest of
@@ -170,10 +168,10 @@ def merge_listed(companies: DataFrame, entries: DataFrame) -> DataFrame:
     }
     for value in _LISTED_VALUES:
         assignments |= last_wins(f"{value}_position", value)
-    return _upsert_with_names(companies, listed, assignments)
+    _merge_with_names(warehouse, listed, assignments)
 
 
-def merge_headcounts(companies: DataFrame, sheets: DataFrame) -> DataFrame:
+def merge_headcounts(warehouse: Warehouse, sheets: DataFrame) -> None:
     """Take each headcount from the company's last sheet that gives a positive one."""
     figures, latest, columns, assignments = [], [], [], {}
     for count, key in HEADCOUNT_KEYS.items():
@@ -185,7 +183,10 @@ def merge_headcounts(companies: DataFrame, sheets: DataFrame) -> DataFrame:
         )
         columns += [f"{count}.n AS {count}", f"{count}.position AS {count}_position"]
         assignments |= last_wins(f"{count}_position", count)
-    changes = sheets.selectExpr("stir", "position", *figures).groupBy("stir").agg(*latest)
-    return upsert(
-        companies, changes.selectExpr("stir", *columns), ["stir"], assignments, insert=False
+    per_sheet = sheets.selectExpr("stir", "position", *figures)
+    changes = per_sheet.groupBy("stir").agg(*latest).selectExpr("stir", *columns)
+    warehouse.update(
+        "companies",
+        sheets.select("stir"),
+        lambda companies: upsert(companies, changes, ["stir"], assignments, insert=False),
     )

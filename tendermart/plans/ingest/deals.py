@@ -108,13 +108,12 @@ def quarantine(warehouse: Warehouse, entries: DataFrame) -> None:
 def merge_deals(warehouse: Warehouse, changes: DataFrame) -> None:
     """Rewrite the months that changed deals come from or move to."""
     days = changes.selectExpr("explode(array(deal_date, IF(is_new, deal_date, stored_date)))")
-    stored, months = warehouse.months_to_rewrite("tender_results", days)
     assignments = {
         **last_wins("last_position", *CORRECTABLE, "filled_by", "raw_record"),
         **first_wins("first_position", "provider_stir", "scraped_at"),
     }
-    warehouse.replace(
-        "tender_results", upsert(stored, changes, DEAL_KEY, assignments), months
+    warehouse.update(
+        "tender_results", days, lambda stored: upsert(stored, changes, DEAL_KEY, assignments)
     )
 
 
@@ -128,7 +127,7 @@ def load_deal_pages(
     """
     with one_load(warehouse, pages, DEAL_RUN):
         entries = warehouse.stage(loadable_entries(pages, warehouse.keywords, warehouse.regions))
-        warehouse.replace("companies", merge_winners(warehouse.companies, entries))
+        merge_winners(warehouse, entries)
         changes = warehouse.stage(deal_changes(entries, warehouse.deals))
         merge_deals(warehouse, changes)
         quarantine(warehouse, entries)

@@ -33,7 +33,7 @@ def load_listing_pages(
     """Load the pages, commit companies and run log together, and return the listed ``stir``s."""
     with one_load(warehouse, pages, LISTING_RUN):
         entries = warehouse.stage(listing_entries(pages))
-        warehouse.replace("companies", merge_listed(warehouse.companies, entries))
+        merge_listed(warehouse, entries)
         log_completed(warehouse, run_counters(entries), counting)
         log_loaded(warehouse, entries, LISTING_RUN, "page_id")
     return entries.where("outcome = 'ok'").select("stir").distinct()

@@ -123,7 +123,7 @@ def upsert_companies_from_deals(
     entries = with_region(judged, warehouse.regions).select(
         "position", "accepted", "problem", "provider_stir", "provider_name", "region"
     )
-    warehouse.replace("companies", merge_winners(before, warehouse.stage(entries)))
+    merge_winners(warehouse, warehouse.stage(entries))
     warehouse.commit()
     return with_is_new(warehouse.companies, before, ["stir"]).select(
         "stir", "canonical_name", "raw_names", "region", "company_type", "source", "is_new"
@@ -248,7 +248,7 @@ def update_headcounts(
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.companies
     landed = rating_sheets(warehouse.read("rating_details"))
-    warehouse.replace("companies", merge_headcounts(before, landed))
+    merge_headcounts(warehouse, landed)
     warehouse.commit()
     counts = f"array({', '.join(HEADCOUNT_KEYS)})"
     compared = warehouse.companies.join(before.selectExpr("stir", f"{counts} AS stored"), "stir")

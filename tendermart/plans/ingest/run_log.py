@@ -31,8 +31,11 @@ class Counting(Enum):
 
 def _update_log(warehouse: Warehouse, runs: DataFrame, assignments: dict[str, str]) -> None:
     unlogged_run = on_insert(source="new.source", started_at="new.started_at", status="'running'")
-    log = upsert(warehouse.read("scrape_logs"), runs, ["run_id"], unlogged_run | assignments)
-    warehouse.replace("scrape_logs", log)
+    warehouse.update(
+        "scrape_logs",
+        runs.select("run_id"),
+        lambda log: upsert(log, runs, ["run_id"], unlogged_run | assignments),
+    )
 
 
 def _ended(status: str, error_message: str) -> dict[str, str]:

@@ -48,7 +48,6 @@ def snapshot_changes(sheets: DataFrame) -> DataFrame:
 
 def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> None:
     """Rewrite the months of the snapshot history in which sheets were fetched."""
-    stored, months = warehouse.months_to_rewrite("rating_snapshots", sheets.select("rating_date"))
     changes = with_new_ids(
         snapshot_changes(sheets), SNAPSHOT_KEY, warehouse.read("rating_snapshots"), "snapshot_id"
     )
@@ -56,8 +55,10 @@ def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> None:
         **on_insert(snapshot_id="new.snapshot_id"),
         **last_wins("last_position", "scraped_at", "categories_json", "indicators_json"),
     }
-    warehouse.replace(
-        "rating_snapshots", upsert(stored, changes, SNAPSHOT_KEY, assignments), months
+    warehouse.update(
+        "rating_snapshots",
+        sheets.where("loadable").select("rating_date"),
+        lambda stored: upsert(stored, changes, SNAPSHOT_KEY, assignments),
     )
 
 
@@ -104,7 +105,6 @@ def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Rewrite the months in which ratings change; return the changes with their criterion ids."""
-    stored, months = warehouse.months_to_rewrite("company_ratings", changes.select("rating_date"))
     criteria = warehouse.read("rating_criteria")
     ids = criteria.groupBy("code").agg(F.expr("min(criterion_id) AS criterion_id"))
     keyed = lookup(changes, ids, "code", spread_by="rating_id")
@@ -112,7 +112,11 @@ def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         **on_insert(rating_id="new.rating_id"),
         **last_wins("last_position", "scraped_at", *_RATING_VALUES),
     }
-    warehouse.replace("company_ratings", upsert(stored, keyed, RATING_KEY, assignments), months)
+    warehouse.update(
+        "company_ratings",
+        changes.select("rating_date"),
+        lambda stored: upsert(stored, keyed, RATING_KEY, assignments),
+    )
     return keyed
 
 
@@ -126,7 +130,7 @@ def load_rating_sheets(
         merge_snapshots(warehouse, sheets)
         latest = warehouse.stage(rating_changes(sheets, warehouse.read("company_ratings")))
         changes = merge_ratings(warehouse, latest)
-        warehouse.replace("companies", merge_headcounts(warehouse.companies, sheets))
+        merge_headcounts(warehouse, sheets)
         log_completed(warehouse, run_counters(sheets), counting)
         log_loaded(warehouse, sheets, SHEET_RUN, "response_id")
     return sheets, changes

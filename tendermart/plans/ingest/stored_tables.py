@@ -52,7 +52,7 @@ def set_up(warehouse: Warehouse) -> None:
         if name == _CATEGORIES:
             warehouse.append(name, _categories_to_add(warehouse))
         elif not warehouse.has_written(name):
-            warehouse.replace(name, warehouse.read_input(name, optional=True))
+            warehouse.replace(name, warehouse.read(name, optional=True))
     warehouse.commit()
 
 

@@ -1,4 +1,4 @@
-"""The declared columns of every table, and which tables are split by month.
+"""The declared columns of every table, and how the large ones are split.
 
 Input tables need only have the columns that describe the data itself. Those that jobs add
 (statistics, feed positions) read as null until a job has written them.
@@ -38,6 +38,8 @@ class Table:
     columns: Mapping[str, str]
     # The date column and the month folder derived from it, for tables that are split by month.
     split_by: tuple[str, str] | None = None
+    # The key whose hash splits a table without such a date, once it is large.
+    hashed_by: str | None = None
     # Tables that the jobs themselves start may be missing from the input.
     starts_empty: bool = False
 
@@ -104,42 +106,45 @@ WAREHOUSE_TABLES = {
         },
         split_by=("deal_date", "deal_month"),
     ),
-    "companies": Table({
-        "stir": "string",
-        "canonical_name": "string",
-        "raw_names": "array<string>",
-        "region": "string",
-        "rating_letter": "string",
-        "rating_score": POINTS,
-        "employee_count": "int",
-        "specialist_count": "int",
-        "company_type": "string",
-        "first_seen_at": "timestamp",
-        "rating_fetched_at": "timestamp",
-        "source": "string",
-        # Set by the enrichment.
-        "total_wins": "bigint",
-        "total_contract_value": MONEY_TOTAL,
-        "avg_discount_pct": "double",
-        "first_tender_date": "date",
-        "last_tender_date": "date",
-        "active_regions": "array<string>",
-        # Set by the deal load and the listing load: the names that they appended to raw_names.
-        "added_names": f"array<struct<name: string, feed: int, position: {POSITION}>>",
-        # Set by the deal load.
-        "first_win_position": POSITION,
-        "win_region_position": POSITION,
-        # Set by the listing load.
-        "listed_position": POSITION,
-        "first_listed_position": POSITION,
-        "canonical_name_position": POSITION,
-        "region_position": POSITION,
-        "rating_letter_position": POSITION,
-        "rating_score_position": POSITION,
-        # Set by the rating sheet load.
-        "employee_count_position": POSITION,
-        "specialist_count_position": POSITION,
-    }),
+    "companies": Table(
+        {
+            "stir": "string",
+            "canonical_name": "string",
+            "raw_names": "array<string>",
+            "region": "string",
+            "rating_letter": "string",
+            "rating_score": POINTS,
+            "employee_count": "int",
+            "specialist_count": "int",
+            "company_type": "string",
+            "first_seen_at": "timestamp",
+            "rating_fetched_at": "timestamp",
+            "source": "string",
+            # Set by the enrichment.
+            "total_wins": "bigint",
+            "total_contract_value": MONEY_TOTAL,
+            "avg_discount_pct": "double",
+            "first_tender_date": "date",
+            "last_tender_date": "date",
+            "active_regions": "array<string>",
+            # Set by the deal load and the listing load: the names that they appended to raw_names.
+            "added_names": f"array<struct<name: string, feed: int, position: {POSITION}>>",
+            # Set by the deal load.
+            "first_win_position": POSITION,
+            "win_region_position": POSITION,
+            # Set by the listing load.
+            "listed_position": POSITION,
+            "first_listed_position": POSITION,
+            "canonical_name_position": POSITION,
+            "region_position": POSITION,
+            "rating_letter_position": POSITION,
+            "rating_score_position": POSITION,
+            # Set by the rating sheet load.
+            "employee_count_position": POSITION,
+            "specialist_count_position": POSITION,
+        },
+        hashed_by="stir",
+    ),
     "company_ratings": Table(
         {
             "rating_id": "bigint",
@@ -200,6 +205,7 @@ WAREHOUSE_TABLES = {
             "error_message": "string",
             "loaded_at": "timestamp",
         },
+        hashed_by="run_id",
         starts_empty=True,
     ),
 }
@@ -248,6 +254,7 @@ JOB_TABLES = {
             "records_found": "bigint",
             "last_page": "int",
         },
+        hashed_by="run_id",
         starts_empty=True,
     ),
 }

@@ -7,23 +7,28 @@ yet is read from the input.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendermart.functions.dates import month_label
 from tendermart.functions.measures import discount_pct
+from tendermart.operators.sizes import input_bytes
 from tendermart.sources.datasets import Datasets, no_rows
 from tendermart.sources.files import Folder
-from tendermart.sources.schemas import TABLES
+from tendermart.sources.schemas import TABLES, Table
 from tendermart.sources.scratch import Scratch, new_folder
 from tendermart.sources.settings import Categories, Keywords, Regions
 
 MAX_APPENDED_PARTS = 100
+BUCKET_BYTES = 256 * 1024 * 1024
 
+# Bucket folders are named like bucket_of_64=17, so a table itself says how it is hashed.
+_BUCKET = "bucket_of_"
 _RAW_JSON_COLUMNS = ("raw_record", "raw_text", "categories_json", "indicators_json")
 _PARQUET_OPTIONS = {
     # As quick as the default codec on these tables, at half the size.
@@ -34,6 +39,22 @@ _PARQUET_OPTIONS = {
 }
 
 
+class _Split(NamedTuple):
+    column: str
+    value: Column
+
+
+def _split(table: Table, buckets: int, source: str | None = None) -> _Split | None:
+    """The folder column of a table, computed from ``source`` or else from its own date or key."""
+    if table.split_by:
+        day, month = table.split_by
+        return _Split(month, month_label(source or day))
+    if buckets > 1:
+        bucket = f"string(pmod(xxhash64({source or table.hashed_by}), {buckets}))"
+        return _Split(f"{_BUCKET}{buckets}", F.expr(bucket))
+    return None
+
+
 class Warehouse:
     """One job's view of the tables: what was committed when it began, and its own writes."""
 
@@ -77,49 +98,53 @@ class Warehouse:
     def has_written(self, name: str) -> bool:
         return name in self._datasets.names
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, *, optional: bool = False) -> DataFrame:
         """A table as it is now. Later writes don't change what the returned DataFrame holds."""
         if name not in self._scans:
-            source = self._datasets.read if self.has_written(name) else self.read_input
-            self._scans[name] = source(name)
+            if self.has_written(name):
+                self._scans[name] = self._datasets.read(name)
+            else:
+                self._scans[name] = self.read_input(name, optional=optional)
         return self._scans[name]
 
     def has_input(self, name: str) -> bool:
         return Folder(self.spark, self.input_dir).has(f"{name}.parquet")
 
     def read_input(self, name: str, *, optional: bool = False) -> DataFrame:
-        """A table as the input folder has it, whatever has been written since."""
+        """A table as the input folder has it; a missing one is empty if it is ``optional``."""
         table = TABLES[name]
         if (optional or table.starts_empty) and not self.has_input(name):
             return no_rows(self.spark, StructType.fromDDL(table.ddl))
         return self.spark.read.schema(table.ddl).parquet(f"{self.input_dir}/{name}.parquet")
 
-    def months_to_rewrite(self, name: str, days: DataFrame) -> tuple[DataFrame, list[str] | None]:
-        """The rows and the months of a table that a change on the given days has to rewrite.
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Start writing a whole table. Its present size decides how many hash buckets it gets."""
+        size = input_bytes(self.read(name, optional=True)) if TABLES[name].hashed_by else 0
+        self._write(name, rows, buckets=size // BUCKET_BYTES + 1, replaces=None)
 
-        ``days`` has one date column. A table's first write has to cover all months: None.
-        """
-        if not self.has_written(name):
-            return self.read(name), None
-        months = [month for (month,) in days.select(month_label(days[0])).distinct().collect()]
-        return self.read(name).where(F.col(TABLES[name].split_by[1]).isin(months)), months
+    def update(
+        self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Start rewriting only the months or buckets of a table that a change touches.
 
-    def replace(self, name: str, rows: DataFrame, months: Collection[str] | None = None) -> None:
-        """Start writing a table, or some of its months, with the declared schema."""
-        table = TABLES[name]
-        if "discount_pct" in table.columns:
-            rows = rows.withColumn("discount_pct", discount_pct())
-        rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
-        day, month = table.split_by or (None, None)
-        if month:
-            rows = rows.withColumn(month, month_label(day))
-        self._datasets.write(name, rows, month, replaces=months)
-        self._scans.pop(name, None)
+        ``touched`` has one column: the dates that changed rows have or get, or their hashed keys.
+        A table that isn't split yet is changed as a whole.
+        """
+        stored = self.read(name)
+        bucket_columns = [c for c in stored.columns if c.startswith(_BUCKET)]
+        buckets = int(bucket_columns[0].removeprefix(_BUCKET)) if bucket_columns else 1
+        split = _split(TABLES[name], buckets, touched.columns[0])
+        if not (split and self.has_written(name)):
+            self.replace(name, change(stored))
+            return
+        parts = [part for (part,) in touched.select(split.value).distinct().collect()]
+        affected = stored.where(f"{split.column} IN ({', '.join(map(repr, parts)) or 'NULL'})")
+        self._write(name, change(affected), buckets, replaces=parts)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Start writing further rows of a table. Once in a while its many parts are merged."""
+        """Start writing further rows of an unsplit table. Once in a while its parts are merged."""
         if self._datasets.folder_count(name) < MAX_APPENDED_PARTS:
-            self.replace(name, rows, months=())
+            self._write(name, rows, buckets=1, replaces=())
         else:
             self.replace(name, self.read(name).unionByName(rows, allowMissingColumns=True))
 
@@ -147,3 +172,16 @@ class Warehouse:
         if self._scratch:
             self._scratch.discard()
             self._scratch = None
+
+    def _write(
+        self, name: str, rows: DataFrame, buckets: int, replaces: Collection[str] | None
+    ) -> None:
+        table = TABLES[name]
+        if "discount_pct" in table.columns:
+            rows = rows.withColumn("discount_pct", discount_pct())
+        rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
+        if split := _split(table, buckets):
+            self._datasets.write(name, rows.withColumn(*split), split.column, replaces)
+        else:
+            self._datasets.write(name, rows, replaces=replaces)
+        self._scans.pop(name, None)

@@ -44,8 +44,12 @@ def hourly_progress(pages: DataFrame) -> DataFrame:
 def store_hours(warehouse: Warehouse, hours: DataFrame) -> None:
     """Put the hours whose counters changed in place of their earlier rows."""
     counters = {name: f"new.{name}" for name in hours.columns if name not in _HOUR_KEY}
-    merged = upsert(warehouse.read("ingest_progress"), hours, _HOUR_KEY, counters)
-    warehouse.replace("ingest_progress", merged)
+    changed = warehouse.stage(hours)
+    warehouse.update(
+        "ingest_progress",
+        changed.select("run_id"),
+        lambda stored: upsert(stored, changed, _HOUR_KEY, counters),
+    )
     warehouse.commit()
 
 
