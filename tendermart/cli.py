@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, date, datetime
 
@@ -78,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = about.splitlines()[0].replace("%", "%%")
         command = jobs.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder of input tables, or for reports a warehouse")
+        command.add_argument("data_dir", help="folder of input tables, or a warehouse made from it")
         for option, default in _option_defaults(job):
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, default=default, **_OPTIONS[option])
@@ -103,6 +104,8 @@ def _show(rows: DataFrame, limit: int) -> None:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tendermart").setLevel(logging.INFO)
     try:
         arguments = _arguments(options.job, vars(options))
         result = options.job(spark or build_session(), options.data_dir, **arguments)

@@ -32,7 +32,7 @@ HEADCOUNT_KEYS = {
 _DEAL_FEED, _LISTING_FEED = 1, 2
 _LISTED_VALUES = ("region", "rating_letter", "rating_score")
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-# Upper-casing turns one character into at most three, so shorter names need no cleaning to judge.
+# Upper-casing turns one character into at most three, so names up to this length always fit.
 _SURELY_SHORT_NAME = MAX_NAME // 3
 
 

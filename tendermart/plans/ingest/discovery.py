@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.payloads import is_object
+from tendermart.operators.series import count_up_to
 from tendermart.sources import deal_feed, listing_feed
 from tendermart.sources.responses import distinct_responses
 from tendermart.sources.scratch import stage
 
-# Expected page numbers are made in blocks, so that a very long run is spread over many tasks.
-_PAGES_PER_BLOCK = 10_000
-
 
 def _deal_elements(pages: DataFrame) -> DataFrame:
     return (
@@ -72,15 +70,7 @@ def _gaps(fetched: DataFrame) -> DataFrame:
     runs = fetched.groupBy("run_id").agg(
         F.expr(f"CAST(greatest(coalesce({announced}, max(page_no)), 0) AS int) AS expected_pages")
     )
-    block_end = f"first_page + least({_PAGES_PER_BLOCK - 1}, expected_pages - first_page)"
-    expected = (
-        runs.where("expected_pages > 0")
-        .selectExpr("*", f"explode(sequence(1, expected_pages, {_PAGES_PER_BLOCK})) AS first_page")
-        .repartition(fetched.sparkSession.sparkContext.defaultParallelism, "run_id", "first_page")
-        .selectExpr(
-            "run_id", f"explode(sequence(first_page, {block_end})) AS page_no", "expected_pages"
-        )
-    )
+    expected = count_up_to(runs, "expected_pages", "page_no", key="run_id")
     return (
         expected.join(fetched, ["run_id", "page_no"], "left")
         .where("good IS NOT TRUE")

@@ -2,7 +2,8 @@
 
 Each reads the tables in ``data_dir`` and leaves them as they are. Those that write do so in
 ``warehouse_dir``, continuing from what is there, or else in a new folder under
-``spark.checkpoint.dir``; they return what they read back from the written tables.
+``spark.checkpoint.dir``; they return what they read back from the written tables. A warehouse
+remembers its input folder, so from then on it may itself be given as ``data_dir``.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.joins import lookup, union_all
 from tendermart.operators.ranking import top_per_group, with_turn
-from tendermart.operators.sizes import spread
+from tendermart.operators.series import count_up_to
 from tendermart.plans.network.communities import communities
 from tendermart.plans.network.graph import Network, trading_pairs
 from tendermart.scope import dated
@@ -61,13 +61,16 @@ def _slots(winners: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
         .groupBy("market")
         .agg(F.expr("count(provider) AS market_size"), F.expr("count(customer) AS list_length"))
     )
-    depth = f"partners + {int(limit)}"
-    searched_lists = f"IF(list_length < {depth}, array(market, NULL), array(market))"
-    return (
-        lookup(spread(winners, "provider"), markets, "market", "provider", sized_like=winners)
-        .withColumn("market", F.expr(f"explode({searched_lists})"))
-        .withColumn("turn", F.expr(f"explode(sequence(1L, {depth}))"))
-        .selectExpr("provider", "stir", "market_size", "struct(market, turn) AS slot")
+    searches = (
+        lookup(winners, markets, "market", spread_by="provider", sized_like=winners)
+        .withColumn("depth", F.col("partners") + limit)
+        .withColumn(
+            "market", F.expr("explode(IF(list_length < depth, array(market, NULL), array(market)))")
+        )
+        .select("provider", "stir", "market_size", "market", "depth")
+    )
+    return count_up_to(searches, "depth", "turn", key="provider").selectExpr(
+        "provider", "stir", "market_size", "struct(market, turn) AS slot"
     )
 
 

@@ -8,6 +8,7 @@ are current. A job that stops half-way has changed nothing, and no file is ever
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from tendermart.session import setting_default
 from tendermart.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 _MANIFESTS = "_manifests"
 _PARALLEL_WRITES = 8
 # Twenty years of month folders are listed faster directly than by a Spark job.
@@ -111,6 +114,7 @@ class Datasets:
             self._folder.create_text(f"{_MANIFESTS}/{version:010d}.json", json.dumps(manifest))
         except FileExistsError as taken:
             raise ConcurrentCommitError(f"{self.root} already has version {version}") from taken
+        _log.info("Committed %s to %s as version %d", ", ".join(self._writes), self.root, version)
         self._manifest, self._writes = manifest, {}
 
     def roll_back(self) -> None:

@@ -68,7 +68,9 @@ class Warehouse:
 
     @classmethod
     def for_job(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-        """Continue the warehouse in ``warehouse_dir``, or start one in the shared folder."""
+        """Continue the warehouse that either folder holds, or start one in the shared folder."""
+        if not warehouse_dir and Datasets(spark, data_dir).names:
+            return cls(spark, data_dir)
         return cls(spark, warehouse_dir or new_folder(spark, "warehouse"), data_dir)
 
     @property
