@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.plans.ingest.deals import load_deal_pages
-from tendermart.plans.ingest.listing import load_listing_pages
+from tendermart.plans.ingest.deals import merge_deal_pages
+from tendermart.plans.ingest.listing import merge_listing_pages
 from tendermart.plans.ingest.queue import fetch_queue, queued_responses
-from tendermart.plans.ingest.sheets import load_rating_sheets
+from tendermart.plans.ingest.run_log import DEAL_RUN, LISTING_RUN, SHEET_RUN, one_load
+from tendermart.plans.ingest.sheets import merge_rating_sheets
 from tendermart.scope import LAST_YEAR, Lookback
 from tendermart.sources.warehouse import Warehouse
 
@@ -46,21 +47,35 @@ def staged_queue(warehouse: Warehouse, lookback: Lookback, length: int) -> DataF
     )
 
 
-def load_sources(
-    warehouse: Warehouse, selection: Selection = EVERYTHING, lookback: Lookback = LAST_YEAR
-) -> None:
-    """Load deals, then the rating list, then the sheets, so each finds the companies it needs."""
+def _selected_feeds(warehouse: Warehouse, selection: Selection) -> dict[str, DataFrame]:
+    feeds = {}
     if selection.source != "ratings":
-        pages = warehouse.read("deal_pages")
+        feeds[DEAL_RUN] = warehouse.read("deal_pages")
         if selection.max_pages is not None:
-            pages = pages.where(F.col("page_no") <= selection.max_pages)
-        load_deal_pages(warehouse, pages)
+            feeds[DEAL_RUN] = feeds[DEAL_RUN].where(F.col("page_no") <= selection.max_pages)
     if selection.source != "deals":
-        load_listing_pages(warehouse, warehouse.read("listing_pages"))
-        responses = warehouse.read("rating_details")
+        feeds[LISTING_RUN] = warehouse.read("listing_pages")
+        feeds[SHEET_RUN] = warehouse.read("rating_details")
         if selection.stirs is not None:
-            responses = responses.where(F.col("stir").isin(*selection.stirs))
-        if selection.queue_length is not None:
-            queue = staged_queue(warehouse, lookback, selection.queue_length)
-            responses = queued_responses(responses, queue)
-        load_rating_sheets(warehouse, responses)
+            feeds[SHEET_RUN] = feeds[SHEET_RUN].where(F.col("stir").isin(*selection.stirs))
+    return feeds
+
+
+def load_sources(
+    warehouse: Warehouse, selection: Selection = EVERYTHING, lookback: Lookback = LAST_YEAR
+) -> None:
+    """Load deals, then the rating list, then the sheets, so each finds the companies it needs.
+
+    All end in one commit, which lets the large deal table be written while the others load.
+    """
+    feeds = _selected_feeds(warehouse, selection)
+    with one_load(warehouse, feeds):
+        if DEAL_RUN in feeds:
+            merge_deal_pages(warehouse, feeds[DEAL_RUN])
+        if LISTING_RUN in feeds:
+            merge_listing_pages(warehouse, feeds[LISTING_RUN])
+            responses = feeds[SHEET_RUN]
+            if selection.queue_length is not None:
+                queue = staged_queue(warehouse, lookback, selection.queue_length)
+                responses = queued_responses(responses, queue)
+            merge_rating_sheets(warehouse, responses)

@@ -117,20 +117,27 @@ def merge_deals(warehouse: Warehouse, changes: DataFrame) -> None:
     )
 
 
+def merge_deal_pages(
+    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
+) -> DataFrame:
+    """Start all writes that the pages call for, and return their ``deal_changes``."""
+    entries = warehouse.stage(loadable_entries(pages, warehouse.keywords, warehouse.regions))
+    merge_winners(warehouse, entries)
+    changes = warehouse.stage(deal_changes(entries, warehouse.deals))
+    merge_deals(warehouse, changes)
+    quarantine(warehouse, entries)
+    log_completed(warehouse, run_counters(entries, changes), counting)
+    log_loaded(warehouse, entries, DEAL_RUN, "page_id")
+    return changes
+
+
 def load_deal_pages(
     warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
 ) -> DataFrame:
-    """Load the pages and return their ``deal_changes``.
+    """``merge_deal_pages`` as one commit.
 
-    Deals, winners, rejects and the runs' progress are committed together, so no deal ever points
-    to a missing company and no progress is saved for a page that isn't stored.
+    So no deal ever points to a missing company, and no progress is saved for a page that isn't
+    stored.
     """
-    with one_load(warehouse, pages, DEAL_RUN):
-        entries = warehouse.stage(loadable_entries(pages, warehouse.keywords, warehouse.regions))
-        merge_winners(warehouse, entries)
-        changes = warehouse.stage(deal_changes(entries, warehouse.deals))
-        merge_deals(warehouse, changes)
-        quarantine(warehouse, entries)
-        log_completed(warehouse, run_counters(entries, changes), counting)
-        log_loaded(warehouse, entries, DEAL_RUN, "page_id")
-    return changes
+    with one_load(warehouse, {DEAL_RUN: pages}):
+        return merge_deal_pages(warehouse, pages, counting)

@@ -27,13 +27,20 @@ def run_counters(entries: DataFrame) -> DataFrame:
     )
 
 
-def load_listing_pages(
+def merge_listing_pages(
     warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
 ) -> DataFrame:
-    """Load the pages, commit companies and run log together, and return the listed ``stir``s."""
-    with one_load(warehouse, pages, LISTING_RUN):
-        entries = warehouse.stage(listing_entries(pages))
-        merge_listed(warehouse, entries)
-        log_completed(warehouse, run_counters(entries), counting)
-        log_loaded(warehouse, entries, LISTING_RUN, "page_id")
+    """Start all writes that the pages call for, and return the ``stir`` of each listed company."""
+    entries = warehouse.stage(listing_entries(pages))
+    merge_listed(warehouse, entries)
+    log_completed(warehouse, run_counters(entries), counting)
+    log_loaded(warehouse, entries, LISTING_RUN, "page_id")
     return entries.where("outcome = 'ok'").select("stir").distinct()
+
+
+def load_listing_pages(
+    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
+) -> DataFrame:
+    """``merge_listing_pages`` as one commit."""
+    with one_load(warehouse, {LISTING_RUN: pages}):
+        return merge_listing_pages(warehouse, pages, counting)

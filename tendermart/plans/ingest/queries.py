@@ -267,8 +267,8 @@ def ingest_rating_details(
     """
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.read("company_ratings")
-    _, changes = sheets.load_rating_sheets(warehouse, warehouse.read("rating_details"))
-    changes = with_is_new(changes, before, sheets.RATING_KEY)
+    loaded = sheets.load_rating_sheets(warehouse, warehouse.read("rating_details"))
+    changes = with_is_new(loaded.rating_changes, before, sheets.RATING_KEY)
     merged = sheets.coded_ratings(
         warehouse.read("company_ratings"), warehouse.read("rating_criteria")
     )
@@ -317,8 +317,8 @@ def ingest_ratings_by_queue(
     listing.load_listing_pages(warehouse, warehouse.read("listing_pages"))
     chosen = staged_queue(warehouse, lookback, queue_length)
     responses = queue.queued_responses(warehouse.read("rating_details"), chosen)
-    loaded, _ = sheets.load_rating_sheets(warehouse, responses)
-    return queue.queue_results(chosen, loaded, warehouse.read("company_ratings"))
+    loaded = sheets.load_rating_sheets(warehouse, responses)
+    return queue.queue_results(chosen, loaded.sheets, warehouse.read("company_ratings"))
 
 
 def ingest_all_sources(

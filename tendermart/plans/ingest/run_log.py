@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from enum import Enum
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.dates import month_label, utc_day
-from tendermart.operators.joins import lookup, narrowed_to
+from tendermart.operators.joins import lookup, narrowed_to, union_all
 from tendermart.operators.upsert import on_insert, upsert
 from tendermart.sources.datasets import ConcurrentCommitError
 from tendermart.sources.warehouse import Warehouse
@@ -85,24 +85,35 @@ def log_loaded(warehouse: Warehouse, responses: DataFrame, source: str, id_colum
     warehouse.append("loaded_responses", notes)
 
 
+def _log_failed(warehouse: Warehouse, feeds: Mapping[str, DataFrame], error: Exception) -> None:
+    runs = (
+        union_all(
+            responses.selectExpr("run_id", "fetched_at", f"'{source}' AS source")
+            for source, responses in feeds.items()
+        )
+        .groupBy("run_id")
+        .agg(F.expr("min(fetched_at) AS started_at"), F.expr("min(source) AS source"))
+        .withColumn("error_message", F.lit(f"{type(error).__name__}: {error}"))
+    )
+    _update_log(warehouse, runs, _ended("failed", "new.error_message"))
+    warehouse.commit()
+
+
 @contextmanager
-def one_load(warehouse: Warehouse, responses: DataFrame, source: str) -> Iterator[None]:
-    """Commit the block's writes. If that fails, log the responses' runs as failed instead."""
+def one_load(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Commit the block's writes together, or else give them up and log the runs as failed.
+
+    ``feeds`` holds the responses that the block loads, by the source of their runs.
+    """
     try:
         yield
         warehouse.commit()
     except ConcurrentCommitError:
         raise
     except Exception as error:
+        warehouse.roll_back()
         try:
-            warehouse.roll_back()
-            runs = responses.groupBy("run_id").agg(
-                F.min("fetched_at").alias("started_at"),
-                F.lit(source).alias("source"),
-                F.lit(f"{type(error).__name__}: {error}").alias("error_message"),
-            )
-            _update_log(warehouse, runs, _ended("failed", "new.error_message"))
-            warehouse.commit()
+            _log_failed(warehouse, feeds, error)
         except Exception as log_error:
             error.add_note(f"The failure could not be written to the run log: {log_error}")
         raise

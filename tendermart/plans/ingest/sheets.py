@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,17 +122,29 @@ def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     return keyed
 
 
+class LoadedSheets(NamedTuple):
+    sheets: DataFrame
+    rating_changes: DataFrame
+
+
+def merge_rating_sheets(
+    warehouse: Warehouse, responses: DataFrame, counting: Counting = Counting.AFRESH
+) -> LoadedSheets:
+    """Start all writes that the responses call for."""
+    sheets = warehouse.stage(judged_sheets(responses, warehouse.companies))
+    merge_criteria(warehouse, sheets)
+    merge_snapshots(warehouse, sheets)
+    latest = warehouse.stage(rating_changes(sheets, warehouse.read("company_ratings")))
+    changes = merge_ratings(warehouse, latest)
+    merge_headcounts(warehouse, sheets)
+    log_completed(warehouse, run_counters(sheets), counting)
+    log_loaded(warehouse, sheets, SHEET_RUN, "response_id")
+    return LoadedSheets(sheets, changes)
+
+
 def load_rating_sheets(
     warehouse: Warehouse, responses: DataFrame, counting: Counting = Counting.AFRESH
-) -> tuple[DataFrame, DataFrame]:
-    """Load the responses in one commit; return their ``judged_sheets`` and the rating changes."""
-    with one_load(warehouse, responses, SHEET_RUN):
-        sheets = warehouse.stage(judged_sheets(responses, warehouse.companies))
-        merge_criteria(warehouse, sheets)
-        merge_snapshots(warehouse, sheets)
-        latest = warehouse.stage(rating_changes(sheets, warehouse.read("company_ratings")))
-        changes = merge_ratings(warehouse, latest)
-        merge_headcounts(warehouse, sheets)
-        log_completed(warehouse, run_counters(sheets), counting)
-        log_loaded(warehouse, sheets, SHEET_RUN, "response_id")
-    return sheets, changes
+) -> LoadedSheets:
+    """``merge_rating_sheets`` as one commit."""
+    with one_load(warehouse, {SHEET_RUN: responses}):
+        return merge_rating_sheets(warehouse, responses, counting)
