@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -11,31 +12,38 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.sizes import fits_broadcast, shuffle_partitions, tasks_for
 
-# Any key beyond the commonest 1,000 has less than a thousandth of the rows.
-HOT_KEYS = 1_000
 MAX_SALTS = 1_024
 
 _LINK_BYTES_PER_TASK = 256 * 1024
 
 
-def _commonest(rows: DataFrame, key: str) -> DataFrame:
-    counts = rows.groupBy(key).count()
-    return counts.orderBy(F.desc("count"), key).limit(HOT_KEYS).selectExpr(key, "true AS _hot")
-
-
-def _salts(rows: DataFrame) -> int:
-    return min(4 * shuffle_partitions(rows), MAX_SALTS)
+class _Salting:
+    """Cuts each hot key of a table into as many parts as its share of the rows calls for.
 
+    Null is a key like any other. Salts are hashes, so a task that runs again sends its rows to the
+    same place.
+    """
 
-def _scattered(rows: DataFrame, hot: DataFrame, key: str, spread_by: str, salts: int) -> DataFrame:
-    salt = f"IF(_hot OR {key} IS NULL, pmod(hash({spread_by}), {salts}), 0)"
-    return rows.join(F.broadcast(hot), key, "left").withColumn("_salt", F.expr(salt)).drop("_hot")
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        # No part keeps more than one in this many rows, so fewer keys than that need cutting.
+        shares = min(4 * shuffle_partitions(rows), MAX_SALTS)
+        key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+        counts = rows.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+        commonest = dict(counts.orderBy(F.desc("count")).limit(shares + 1).collect())
+        total = commonest.pop(None, 0)
+        hot = ", ".join(
+            f"{hashed}L, {math.ceil(count * shares / total)}"
+            for hashed, count in commonest.items()
+            if count * shares > total
+        )
+        self.salted_key = [key, "_salt"]
+        self._parts = F.coalesce(F.expr(f"map({hot})")[key_hash], F.lit(1)) if hot else F.lit(1)
 
+    def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        return rows.withColumn("_salt", F.pmod(F.hash(spread_by), self._parts))
 
-def _repeated(dimension: DataFrame, hot: DataFrame, key: str, salts: int) -> DataFrame:
-    salt = f"explode(sequence(0, IF(_hot, {salts - 1}, 0)))"
-    marked = dimension.join(F.broadcast(hot), key, "left")
-    return marked.withColumn("_salt", F.expr(salt)).drop("_hot")
+    def repeat(self, dimension: DataFrame) -> DataFrame:
+        return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._parts - 1)))
 
 
 def lookup(
@@ -49,19 +57,18 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a dimension with one row per key, as a 'left', 'inner' or 'left_semi' join.
 
-    A dimension that passes the size check is broadcast. Otherwise the commonest keys, null
-    included, are salted: their rows are scattered by ``spread_by``, a column that varies within
-    a key, and only their dimension rows are repeated. The salt is a hash, so a task that runs
-    again sends its rows to the same place.
+    A dimension that passes the size check is broadcast. Otherwise the keys are counted first, and
+    the hot ones salted: their rows are scattered by ``spread_by``, a column that varies within a
+    key, and only their dimension rows are repeated.
 
     Spark overestimates whatever comes out of a join. For such a dimension, ``sized_like`` names a
     table with at least as many rows, whose size is checked in its place.
     """
     if fits_broadcast(dimension if sized_like is None else sized_like):
         return rows.join(F.broadcast(dimension), key, how)
-    hot, salts = _commonest(rows, key), _salts(rows)
-    scattered = _scattered(rows, hot, key, spread_by, salts)
-    return scattered.join(_repeated(dimension, hot, key, salts), [key, "_salt"], how).drop("_salt")
+    salting = _Salting(rows, key)
+    scattered = salting.scatter(rows, spread_by)
+    return scattered.join(salting.repeat(dimension), salting.salted_key, how).drop("_salt")
 
 
 def lookup_where(
@@ -100,15 +107,12 @@ def repeated_lookup(
     if fits_broadcast(sized_like):
         tasks = tasks_for(links, _LINK_BYTES_PER_TASK)
         with _cached(links.repartition(tasks, other_end)) as placed:
-            yield lambda dimension: placed.join(F.broadcast(dimension), key)
+            yield lambda nodes: placed.join(F.broadcast(nodes), key)
         return
-    salts, salted_key = _salts(links), [key, "_salt"]
-    with _cached(_commonest(links, key)) as hot:
-        scattered = _scattered(links, hot, key, other_end, salts)
-        with _cached(scattered.repartition(*salted_key).sortWithinPartitions(salted_key)) as placed:
-            yield lambda dimension: (
-                placed.join(_repeated(dimension, hot, key, salts), salted_key).drop("_salt")
-            )
+    salting = _Salting(links, key)
+    scattered = salting.scatter(links, other_end).repartition(*salting.salted_key)
+    with _cached(scattered.sortWithinPartitions(salting.salted_key)) as placed:
+        yield lambda nodes: placed.join(salting.repeat(nodes), salting.salted_key).drop("_salt")
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -43,9 +43,8 @@ def recommend_target_customers(
     limit: int = recommend.SUGGESTIONS,
 ) -> DataFrame:
     """Suggest new buyers to every winner from the deals before the lookback, and mark the hits."""
-    return recommend.checked_suggestions(
-        Warehouse(spark, data_dir).deals, lookback.first_day, limit
-    )
+    deals = Warehouse(spark, data_dir).deals
+    return recommend.checked_suggestions(deals, lookback.first_day, limit)
 
 
 def forecast_monthly_tenders(

@@ -85,10 +85,9 @@ def suggest_customers(network: Network, limit: int = SUGGESTIONS) -> DataFrame:
     entries = with_turn(lists, "market", "appeal", identity="draw").selectExpr(
         "struct(market, turn) AS slot", "customer", "draw", "appeal"
     )
+    slots = _slots(winners, lists, limit)
     candidates = (
-        lookup(
-            _slots(winners, lists, limit), entries, "slot", "provider", "inner", sized_like=lists
-        )
+        lookup(slots, entries, "slot", spread_by="provider", how="inner", sized_like=lists)
         .join(network.links, ["provider", "customer"], "left_anti")
         .groupBy("provider", "customer", "stir", "draw")
         .agg(F.expr("max(appeal / (market_size + 1)) AS score"))

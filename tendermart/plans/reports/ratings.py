@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tendermart.functions.measures import exact_mean, rounded
 from tendermart.operators.joins import lookup
 from tendermart.operators.ranking import numbered, sum_above, top_per_group
+from tendermart.operators.sizes import input_bytes
 from tendermart.sources.schemas import POINTS
 from tendermart.sources.warehouse import Warehouse
 
@@ -26,6 +27,8 @@ WEAK_MARGIN = 5
 TOP_GAPS = 10
 INDICATOR_PREVIEW = 80
 
+# The usual seventy criteria take a few kilobytes, but loads may add any number.
+_SMALL_CATALOGUE_BYTES = 4 * 1024 * 1024
 _EARNED_PCT = "try_divide(earned * 100, possible)"
 
 
@@ -37,9 +40,11 @@ def rated_indicators(warehouse: Warehouse) -> DataFrame:
     categories = warehouse.read("rating_categories").selectExpr(
         "category_id", "code AS category_code", "name_ru AS category_name", "display_order"
     )
-    ratings = warehouse.read("company_ratings")
-    named = lookup(ratings, criteria, "criterion_id", spread_by="rating_id", how="inner")
-    return lookup(named, categories, "category_id", spread_by="rating_id", how="inner")
+    ratings, catalogue = warehouse.read("company_ratings"), criteria.join(categories, "category_id")
+    if input_bytes(catalogue) > _SMALL_CATALOGUE_BYTES:
+        return lookup(ratings, catalogue, "criterion_id", spread_by="rating_id", how="inner")
+    with_criterion = ratings.join(F.broadcast(criteria), "criterion_id")
+    return with_criterion.join(F.broadcast(categories), "category_id")
 
 
 def rating_band(letter: str = "rating_letter") -> Column:
