@@ -96,7 +96,9 @@ def _save(rows: DataFrame, folder: str, file_format: str) -> None:
     rows.write.format(file_format).option("header", True).save(folder)
 
 
-def _show(rows: DataFrame, limit: int) -> None:
+def _show(rows: DataFrame, title: str, limit: int) -> None:
+    if title:
+        print(title)
     order = [name for name in _READING_ORDER if name in rows.columns] + rows.columns[:2]
     rows.orderBy(order).show(limit, truncate=60)
 
@@ -115,5 +117,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if options.save:
             _save(rows, f"{options.save}/{section}", options.format)
         else:
-            print(section)
-            _show(rows, options.show)
+            _show(rows, section, options.show)

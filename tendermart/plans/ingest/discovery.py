@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.payloads import is_object
 from tendermart.operators.series import count_up_to
+from tendermart.operators.sizes import spread
 from tendermart.sources import deal_feed, listing_feed
 from tendermart.sources.responses import distinct_responses
 from tendermart.sources.scratch import stage
@@ -54,12 +55,14 @@ def feed_profile(counts: DataFrame) -> DataFrame:
 
 def missing_pages(deal_pages: DataFrame) -> DataFrame:
     """The page numbers up to each run's announced end for which it has no page with a record."""
+    # A total that page numbers can't even count up to is a corrupt value.
+    believable = f"announced_total <= {(2**31 - 1) * deal_feed.PAGE_SIZE}"
     fetched = (
-        _deal_elements(deal_pages)
+        _deal_elements(spread(deal_pages, "page_id"))
         .groupBy("run_id", "page_no")
         .agg(
             F.bool_or(is_object("element")).alias("good"),
-            F.expr("max(announced_total) AS announced_total"),
+            F.expr(f"max(announced_total) FILTER (WHERE {believable}) AS announced_total"),
         )
     )
     return _gaps(stage(fetched))

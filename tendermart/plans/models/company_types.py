@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.text import searchable
 from tendermart.operators.joins import lookup
+from tendermart.operators.sizes import spread
 from tendermart.plans.enrich.classify import SERVICE_TYPES
 from tendermart.sources.scratch import stage
 
@@ -38,7 +39,8 @@ def _with_features(companies: DataFrame, deals: DataFrame) -> DataFrame:
     )
     words = F.regexp_extract_all(searchable("canonical_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
     traits = F.expr("array('size:' || size_band, IF(rating_score IS NULL, NULL, 'has:score'))")
-    return companies.join(sizes, "stir", "left").select(
+    sized = spread(companies, "stir").join(sizes, "stir", "left")
+    return sized.select(
         "stir",
         F.expr(_SPLIT).alias("split"),
         F.expr("company_type AS stored_type"),

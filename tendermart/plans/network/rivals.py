@@ -41,22 +41,15 @@ def closest_rivals(
         .groupBy("customer")
         .agg(F.expr("collect_list(struct(stir, customers)) AS leaders"))
     )
-    contested = lookup(
-        pairs.withColumnRenamed("stir", "rival_stir"),
-        stage(served_by),
-        "customer",
-        "rival_stir",
-        "inner",
-    )
+    others = pairs.withColumnRenamed("stir", "rival_stir")
+    contested = lookup(others, stage(served_by), "customer", spread_by="rival_stir", how="inner")
+    rival_sizes = contractors.selectExpr("stir AS rival_stir", "customers AS rival_customers")
     overlaps = (
         contested.selectExpr("inline(leaders)", "rival_stir", "deals")
         .where("stir != rival_stir")
         .groupBy("stir", "customers", "rival_stir")
         .agg(F.expr("count(*) AS shared_customers"), F.expr("sum(deals) AS rival_tenders"))
-        .join(
-            contractors.selectExpr("stir AS rival_stir", "customers AS rival_customers"),
-            "rival_stir",
-        )
+        .join(rival_sizes, "rival_stir")
     )
     closest = top_per_group(overlaps, "stir", [F.desc("shared_customers"), "rival_stir"], rivals)
     return closest.selectExpr(

@@ -164,10 +164,8 @@ def comparison_as_table(stirs: Sequence[str], sections: dict[str, DataFrame]) ->
         values(_cells("earned", stirs)).alias("cells")
     )
     monthly = sections["monthly"].groupBy("deal_month").agg(
-        *[
-            values(map(or_zero, _cells(figure, stirs))).alias(figure)
-            for figure in ("tenders", "volume")
-        ]
+        values(map(or_zero, _cells("tenders", stirs))).alias("tenders"),
+        values(map(or_zero, _cells("volume", stirs))).alias("volume"),
     )
     rating = numbered(rating, ["display_order", "category_code"])
     monthly = numbered(monthly, ["deal_month"])

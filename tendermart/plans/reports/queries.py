@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendermart.operators.sizes import spread
 from tendermart.plans.enrich.classify import classify
 from tendermart.plans.enrich.regions import fill_regions
 from tendermart.plans.enrich.stats import with_tender_stats
@@ -236,7 +237,9 @@ def search_companies(
 ) -> DataFrame:
     """Find companies by a piece of any name they have had; ``%`` and ``_`` are wildcards."""
     terms = [terms] if isinstance(terms, str) else terms
-    return rankings.search(_standings(Warehouse(spark, data_dir), lookback), terms, limit)
+    warehouse = Warehouse(spark, data_dir)
+    standings = with_tender_stats(spread(warehouse.companies, "stir"), warehouse.deals, lookback)
+    return rankings.search(standings, terms, limit)
 
 
 def opportunity_metrics(

@@ -41,9 +41,7 @@ def corrections(records: DataFrame, contributions: DataFrame, stored: DataFrame)
     """Per deal that the records really change, its ``new`` contribution and its ``old`` one."""
     landed = records.groupBy("deal_id").agg(F.expr(f"{_LATEST} AS new"))
     current = (
-        contributions.unionByName(
-            stored.select("deal_id", "deal_date", "deal_cost"), allowMissingColumns=True
-        )
+        union_all([contributions, stored.select("deal_id", "deal_date", "deal_cost")])
         .join(records.select("deal_id").distinct(), "deal_id", "left_semi")
         .groupBy("deal_id")
         .agg(F.expr(f"{_LATEST} AS old"))
