@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.operators.joins import lookup
-from tendermart.sources.scratch import Scratch
+from tendermart.sources.scratch import Iterations
 
 
 def _merge_targets(edges: DataFrame) -> DataFrame:
@@ -28,15 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node. A star is gone in two passes and a chain shrinks to under half in each, so the number of
     passes grows with the logarithm of the largest component and not with its length.
     """
-    scratch = Scratch(edges.sparkSession)
+    passes = Iterations()
     # One table holds both the open edges and, for each original node a, where it has got to.
     edge_and_ends = "stack(3, a, b, a != b, a, a, false, b, b, false) AS (a, b, open)"
-    graph = scratch.stage(edges.selectExpr(edge_and_ends).distinct())
+    graph = passes.stage(edges.selectExpr(edge_and_ends).distinct())
     while not graph.where("open").isEmpty():
         targets = _merge_targets(graph.where("open"))
         moved = lookup(graph, targets.toDF("a", "next_a"), "a", spread_by="b", sized_like=graph)
         moved = lookup(moved, targets.toDF("b", "next_b"), "b", spread_by="a", sized_like=graph)
-        graph = scratch.stage(
+        graph = passes.stage(
             moved.selectExpr("IF(open, next_a, a) AS a", "coalesce(next_b, b) AS b", "open")
             .where("NOT open OR a != b")
             .distinct()

@@ -51,13 +51,14 @@ def with_rank(
 ) -> DataFrame:
     """Add a rank: 1 plus the rows of the group, in ``among`` if given, that have a greater value.
 
-    For values with a bounded number of distinct ones, whose ranks are therefore broadcast: a
-    decimal(6,2) has two million at most, and counts that add up to n have under sqrt(2n).
+    For values with a bounded number of distinct ones, whose counts therefore fit one task: a
+    decimal(6,2) has two million at most, and counts that add up to n have under sqrt(2n). Spark
+    broadcasts their ranks if they turn out small, and otherwise splits a large tie by itself.
     """
     key = f"struct({', '.join([*group, value])}) AS _value"
     histogram = (rows if among is None else among).groupBy(*group, value).count()
     ranks = histogram.select(F.expr(key), (sum_above("count", value, group) + 1).alias(name))
-    return rows.selectExpr("*", key).join(F.broadcast(ranks), "_value", "left").drop("_value")
+    return rows.selectExpr("*", key).join(ranks, "_value", "left").drop("_value")
 
 
 def with_amount_rank(rows: DataFrame, amount: str, name: str, identity: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tendermart.operators.upsert import (
     take_if,
     upsert,
 )
-from tendermart.sources.schemas import MAX_NAME
+from tendermart.sources.schemas import MAX_NAME, POSITION
 from tendermart.sources.warehouse import Warehouse
 
 # The indicator that gives each headcount.
@@ -52,9 +52,14 @@ def _merge_with_names(
     head = """IF(size(added_names) > 0,
         slice(raw_names, 1, size(raw_names) - size(added_names)), raw_names)"""
     all_sightings = "sort_array(concat(coalesce(old.added_names, array()), new.added_names))"
-    first_sightings_of_unseen_names = """filter(added_names, (seen, i) ->
-        (i = 0 OR added_names[i - 1].name != seen.name)
-        AND array_position(raw_names, seen.name) = 0)"""
+    # A stored name sorts before all sightings of it, as it has no feed.
+    stored_names = f"""transform(coalesce(raw_names, array()),
+        name -> struct(name, int(NULL) AS feed, CAST(NULL AS {POSITION}) AS position))"""
+    first_sightings_of_unseen_names = f"""IF(size(added_names) > 0,
+        flatten(transform(array(sort_array(concat({stored_names}, added_names))), names ->
+            filter(names, (seen, i) -> seen.feed IS NOT NULL AND raw_names IS NOT NULL
+                AND get(names, i - 1).name IS DISTINCT FROM seen.name))),
+        added_names)"""
     tail = "sort_array(transform(added_names, a -> struct(a.feed, a.position, a.name))).name"
     assignments = {**assignments, **on_insert(raw_names="array()"), "added_names": all_sightings}
 

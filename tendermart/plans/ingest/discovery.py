@@ -6,25 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.payloads import is_object
+from tendermart.operators.joins import lookup, union_all
 from tendermart.operators.series import count_up_to
 from tendermart.operators.sizes import spread
 from tendermart.sources import deal_feed, listing_feed
 from tendermart.sources.responses import distinct_responses
 from tendermart.sources.scratch import stage
 
+# The parser makes a double of an integer with more than 38 digits.
+_IS_WHOLE = r"total RLIKE r'^\s*[+-]?\d+\s*$' OR total RLIKE r'^-?\d\.\d+E(3[89]|[4-9]\d|\d{3})$'"
+
 
 def _deal_elements(pages: DataFrame) -> DataFrame:
     return (
         deal_feed.parse_pages(pages)
         .selectExpr("run_id", "page_no", "explode_outer(elements) AS element")
-        .withColumn("announced_total", deal_feed.announced_total("element"))
+        .withColumn("total", deal_feed.announced_total("element"))
     )
 
 
 def field_counts(deal_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
     """Per feed and field, how often it occurs. The row with a null name counts whole records."""
     deals = _deal_elements(distinct_responses(deal_pages, "page_id")).selectExpr(
-        "'deals' AS feed", "announced_total", "element"
+        "'deals' AS feed", "try_cast(total AS bigint) AS announced_total", "element"
     )
     listing = listing_feed.parse_pages(distinct_responses(listing_pages, "page_id")).selectExpr(
         "'listing' AS feed", "announced_total", "explode_outer(elements) AS element"
@@ -54,33 +58,35 @@ def feed_profile(counts: DataFrame) -> DataFrame:
 
 
 def missing_pages(deal_pages: DataFrame) -> DataFrame:
-    """The page numbers up to each run's announced end for which it has no page with a record."""
-    # A total that page numbers can't even count up to is a corrupt value.
-    believable = f"announced_total <= {(2**31 - 1) * deal_feed.PAGE_SIZE}"
+    """The page numbers up to each run's announced end for which it has no page with a record.
+
+    A total that page numbers can't count up to sets no end. Its page is listed as
+    'oversized_total' instead, so the run never looks complete.
+    """
+    pages = f"try_cast(ceil(try_cast(total AS bigint) / {deal_feed.PAGE_SIZE}) AS int)"
     fetched = (
         _deal_elements(spread(deal_pages, "page_id"))
+        .withColumn("pages", F.expr(pages))
         .groupBy("run_id", "page_no")
         .agg(
             F.bool_or(is_object("element")).alias("good"),
-            F.expr(f"max(announced_total) FILTER (WHERE {believable}) AS announced_total"),
+            F.expr("max(pages) AS announced_pages"),
+            F.expr(f"bool_or(pages IS NULL AND ({_IS_WHOLE})) AS oversized"),
         )
     )
     return _gaps(stage(fetched))
 
 
 def _gaps(fetched: DataFrame) -> DataFrame:
-    announced = f"ceil(max(announced_total) / {deal_feed.PAGE_SIZE})"
     runs = fetched.groupBy("run_id").agg(
-        F.expr(f"CAST(greatest(coalesce({announced}, max(page_no)), 0) AS int) AS expected_pages")
+        F.expr("coalesce(max(announced_pages), max(page_no)) AS expected_pages")
     )
-    expected = count_up_to(runs, "expected_pages", "page_no", key="run_id")
-    return (
-        expected.join(fetched, ["run_id", "page_no"], "left")
+    lacking = (
+        count_up_to(runs.where("expected_pages > 0"), "expected_pages", "page_no", key="run_id")
+        .join(fetched, ["run_id", "page_no"], "left")
         .where("good IS NOT TRUE")
-        .selectExpr(
-            "run_id",
-            "page_no",
-            "expected_pages",
-            "IF(good IS NULL, 'absent', 'unusable') AS reason",
-        )
+        .withColumn("reason", F.expr("IF(good IS NULL, 'absent', 'unusable')"))
     )
+    oversized = lookup(fetched.where("oversized"), runs, "run_id", spread_by="page_no")
+    gaps = union_all([lacking, oversized.withColumn("reason", F.lit("oversized_total"))])
+    return gaps.select("run_id", "page_no", "expected_pages", "reason")

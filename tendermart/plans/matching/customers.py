@@ -69,6 +69,7 @@ def name_key(name: Column | str) -> Column:
 
 def _keyed_spellings(deals: DataFrame, regions: Regions) -> DataFrame:
     longest_first = sorted(regions.places, key=lambda place: -len(place[0]))
+    districts = sorted(regions.districts, key=len, reverse=True)
     without_place = F.when(F.isnull("region"), F.col("customer_name")).otherwise(
         F.regexp_replace("customer_name", _SUFFIX, "")
     )
@@ -78,6 +79,7 @@ def _keyed_spellings(deals: DataFrame, regions: Regions) -> DataFrame:
         .agg(F.expr("count(*) AS tenders"), or_zero(F.sum("deal_cost")).alias("volume"))
         .withColumn("suffix", searchable(F.regexp_extract("customer_name", _SUFFIX, 0)))
         .withColumn("region", first_contained("suffix", longest_first))
+        .withColumn("district", name_key(first_contained("suffix", zip(districts, districts))))
         .withColumn("name_key", name_key(without_place))
         .withColumn("name_key", F.expr("IF(name_key = '', lower(trim(customer_name)), name_key)"))
         .drop("suffix")
@@ -87,17 +89,19 @@ def _keyed_spellings(deals: DataFrame, regions: Regions) -> DataFrame:
 def resolve(deals: DataFrame, regions: Regions) -> DataFrame:
     """Map each spelling to its buyer, with the buyer's usual name, totals and rank by volume.
 
-    Namesakes in different regions stay apart. A spelling that names no region joins its namesake
-    if there is just one.
+    Namesakes in different regions or districts stay apart. A spelling that names no region, or
+    no district, joins its namesake if there is just one.
     """
     spellings = stage(_keyed_spellings(deals, regions))
-    only_region = spellings.groupBy("name_key").agg(
-        F.expr("IF(min(region) = max(region), min(region), NULL) AS only_region")
-    )
-    identified = (
-        lookup(spellings, only_region, "name_key", spread_by="customer_name")
-        .withColumn("region", F.coalesce("region", "only_region"))
-        .withColumn("buyer_key", F.concat_ws(" @ ", "name_key", "region"))
+    for place, within in (("region", ["name_key"]), ("district", ["name_key", "region"])):
+        namesakes = spellings.withColumn("group", F.struct(*within))
+        only = namesakes.groupBy("group").agg(
+            F.expr(f"IF(min({place}) = max({place}), min({place}), NULL) AS only")
+        )
+        completed = lookup(namesakes, only, "group", spread_by="customer_name")
+        spellings = stage(completed.withColumn(place, F.coalesce(place, "only")).drop("only"))
+    identified = spellings.withColumn(
+        "buyer_key", F.concat_ws(" @ ", "name_key", "region", "district")
     )
     usual_spelling = F.expr("min(struct(-tenders, customer_name)).customer_name")
     buyers = stage(

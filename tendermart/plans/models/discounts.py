@@ -1,7 +1,8 @@
 """The discount that it takes to win a tender.
 
 The number of bidders explains most of it. The model is the median discount for each number, which
-is what minimises the absolute error, corrected by how the buyer's past contests deviated from it.
+is what minimises the absolute error, plus the median by which the buyer's past contests deviated
+from it. Medians of few deals are pulled towards a smooth trend, and a buyer's towards zero.
 """
 
 from __future__ import annotations
@@ -13,61 +14,68 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.joins import lookup
 from tendermart.scope import dated
+from tendermart.sources.scratch import stage
 
-# More bidders than this count as this many; 0 stands for an unknown number.
-MAX_BIDDERS = 30
+# The trend weighs as much as this many deals, and a buyer's correction of zero as this many.
+_TREND_WEIGHT = 2
+_BUYER_WEIGHT = 50
+# Each further bidder adds less, so the trend is a straight line in this saturating measure.
+_RIVALRY = "1 - try_divide(1, sqrt(bidders))"
 
-# A number of bidders with fewer past deals takes the median of the next lower one.
-_MIN_DEALS = 5
-# A buyer's correction is pulled towards zero with the weight of this many deals.
-_SHRINKAGE = 50
-# Discounts are learned in basis points. One deal moves a correction by at most this many.
-_MAX_DEVIATION = 500
+
+def _median(value: str) -> str:
+    """From a mergeable summary of bounded size; off by at most one 10,000th of the ranks."""
+    return f"percentile_approx({value}, 0.5, 10000)"
 
 
 def _usable(deals: DataFrame) -> DataFrame:
+    """The deals with a discount; 0 ``bidders`` stands for an unknown number."""
     return deals.where("start_cost > 0 AND deal_cost > 0").selectExpr(
         "deal_id",
         "customer_name",
-        f"least(greatest(participants_count, 0), {MAX_BIDDERS}) AS bidders",
+        "greatest(participants_count, 0) AS bidders",
         "double(start_cost - deal_cost) / double(start_cost) * 100 AS actual_discount",
     )
 
 
-def discount_curve(history: DataFrame) -> list[int]:
-    """The median discount in basis points for 0 to ``MAX_BIDDERS`` bidders.
+def _trend(curve: DataFrame) -> str:
+    """SQL for the line through the curve's medians, each weighted by its deals."""
+
+    def mean(value: str) -> str:
+        return f"coalesce(sum(deals * {value}) / sum(deals) FILTER (WHERE {value} IS NOT NULL), 0)"
 
-    Basis points take a bounded number of values, so an exact median is a small, mergeable count.
-    """
-    rows = history.rollup("bidders").agg(F.expr("count(*)"), F.expr("median(points)")).collect()
-    medians = {
-        bidders: round(median)
-        for bidders, deals, median in rows
-        if deals >= (1 if bidders is None else _MIN_DEALS)
-    }
-    curve = [medians.get(None, 0)]
-    for bidders in range(1, MAX_BIDDERS + 1):
-        curve.append(medians.get(bidders, curve[-1]))
-    return curve
+    points = curve.selectExpr("*", f"{_RIVALRY} AS x", "IF(bidders > 0, median, NULL) AS y")
+    overall, x, y, xx, xy = points.selectExpr(
+        *map(mean, ("median", "x", "y", "x * x", "x * y"))
+    ).first()
+    slope = (xy - x * y) / (xx - x * x) if xx - x * x > 1e-12 else 0.0
+    return f"coalesce({y}D + {slope}D * ({_RIVALRY} - {x}D), {overall}D)"
 
 
 def predict_discounts(deals: DataFrame, split_day: date) -> DataFrame:
     """Learn from the deals before ``split_day`` and predict the discount of all later ones."""
-    history = _usable(deals.where(F.col("deal_date") < split_day)).withColumn(
-        "points", F.expr("int(rint(greatest(actual_discount, -100) * 100))")
+    history = _usable(deals.where(F.col("deal_date") < split_day))
+    curve = stage(
+        history.groupBy("bidders").agg(
+            F.expr("count(*) AS deals"), F.expr(f"{_median('actual_discount')} AS median")
+        )
     )
-    expected = f"array{tuple(discount_curve(history))}[bidders]"
-    deviation = f"greatest(least(points - {expected}, {_MAX_DEVIATION}), -{_MAX_DEVIATION})"
-    corrections = (
-        history.where("bidders > 1")
+    trend = _trend(curve)
+    expected = f"{trend} + coalesce((median - {trend}) * deals / (deals + {_TREND_WEIGHT}), 0)"
+
+    def with_expected(rows: DataFrame) -> DataFrame:
+        on_curve = lookup(rows, curve, "bidders", spread_by="deal_id")
+        return on_curve.withColumn("expected", F.expr(expected))
+
+    deviation = _median("actual_discount - expected")
+    corrections = stage(
+        with_expected(history.where("bidders > 1"))
         .groupBy("customer_name")
-        .agg(F.expr(f"sum({deviation}) / (count(*) + {_SHRINKAGE}) AS correction"))
-    )
-    later = lookup(
-        _usable(dated(deals, split_day)), corrections, "customer_name", spread_by="deal_id"
+        .agg(F.expr(f"{deviation} * count(*) / (count(*) + {_BUYER_WEIGHT}) AS correction"))
     )
-    return later.selectExpr(
+    later = with_expected(_usable(dated(deals, split_day)))
+    return lookup(later, corrections, "customer_name", spread_by="deal_id").selectExpr(
         "deal_id",
         "actual_discount",
-        f"({expected} + IF(bidders > 1, coalesce(correction, 0), 0)) / 100 AS predicted_discount",
+        "expected + IF(bidders > 1, coalesce(correction, 0), 0) AS predicted_discount",
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from statistics import fmean
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +20,17 @@ from tendermart.sources.scratch import stage
 
 HORIZON = 6
 
-# Yearly growth is kept between these factors; beyond them it is a gap in the data, not a trend.
-_MIN_GROWTH, _MAX_GROWTH = 0.5, 2.0
-
 
 def project(history: Sequence[int], horizon: int) -> list[float]:
-    """Continue a monthly series: each month is the mean of its past years, grown to its own."""
+    """Continue a monthly series: each month is the mean of its past years, grown to its own.
+
+    Yearly growth is the median ratio of a month to the same month a year before, which a gap in
+    the data or a single rush doesn't move.
+    """
     start = next((month for month, tenders in enumerate(history) if tenders), 0)
     history = history[start:]
-    year_before = sum(history[:-12])
-    growth = sum(history[12:]) / year_before if year_before else 1.0
-    growth = min(max(growth, _MIN_GROWTH), _MAX_GROWTH)
+    ratios = [later / earlier for earlier, later in zip(history, history[12:]) if earlier]
+    growth = median(ratios or [1.0])
     ahead = []
     for month in range(len(history), len(history) + horizon):
         same_months = range(month % 12, len(history), 12)

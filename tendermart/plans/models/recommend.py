@@ -25,9 +25,6 @@ from tendermart.sources.scratch import stage
 
 SUGGESTIONS = 10
 
-# Suggestions barely profit from refining the markets further.
-_MIN_MARKET_IMPROVEMENT = 0.1
-
 
 def _buyer_lists(network: Network, winners: DataFrame) -> DataFrame:
     """Each market's buyers with their ``appeal``; the null market lists all buyers.
@@ -78,7 +75,7 @@ def suggest_customers(network: Network, limit: int = SUGGESTIONS) -> DataFrame:
     """For each winner in the network, the best-scored buyers that it has no link to."""
     winners = stage(
         network.side("provider")
-        .join(communities(network, _MIN_MARKET_IMPROVEMENT), "node")
+        .join(communities(network), "node")
         .selectExpr("node AS provider", "party AS stir", "partners", "community AS market")
     )
     lists = stage(_buyer_lists(network, winners))

@@ -19,6 +19,8 @@ SEGMENTS = 5
 _STARTS = 4
 # Training ends when no centre moves further than this; shares lie between 0 and 1.
 _TOLERANCE = 0.005
+# Every iteration lowers the cost, so the tolerance is always reached and alone ends the training.
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 
 def _profiles(indicators: DataFrame, category_ids: list[int]) -> DataFrame:
@@ -46,7 +48,7 @@ def _profiles(indicators: DataFrame, category_ids: list[int]) -> DataFrame:
 
 def _best_model(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=_TOLERANCE).fit(points)
+        return KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_NO_ITERATION_LIMIT).fit(points)
 
     in_job_group = inheritable_thread_target(points.sparkSession)
     with ThreadPoolExecutor(_STARTS) as pool:

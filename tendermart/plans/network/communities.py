@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.joins import lookup, repeated_lookup
 from tendermart.plans.network.graph import Network
-from tendermart.sources.scratch import stage
+from tendermart.sources.scratch import Iterations
 
-# The turns end with the first that raises the modularity by less than this.
-MIN_IMPROVEMENT = 0.02
+# The search has converged once a turn raises the modularity by less than this.
+MIN_IMPROVEMENT = 1e-6
 
 
 def _best_replies(
@@ -51,10 +51,10 @@ def communities(network: Network, min_improvement: float = MIN_IMPROVEMENT) -> D
         return repeated_lookup(links, "node", "mover", sized_like=network.parties)
 
     settled = network.side("customer").selectExpr("node", "deals", "xxhash64(party) AS community")
-    modularity = float("-inf")
+    modularity, turns = float("-inf"), Iterations(keep=2)
     with links_from("customer", "provider") as outward, links_from("provider", "customer") as back:
         for along_links in cycle([outward, back]):
-            moved = stage(_best_replies(settled, along_links, all_deals))
+            moved = turns.stage(_best_replies(settled, along_links, all_deals))
             (reached,) = moved.selectExpr(f"coalesce(sum(gain), 0) / {all_deals}").first()
             if reached - modularity < min_improvement:
                 return settled.select("node", "community").union(moved.select("node", "community"))

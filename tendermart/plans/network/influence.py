@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermart.operators.joins import repeated_lookup
 from tendermart.plans.network.graph import Network
-from tendermart.sources.scratch import stage
+from tendermart.sources.scratch import Iterations
 
 ITERATIONS = 20
 DAMPING = 0.85
@@ -24,9 +24,10 @@ def influence_scores(network: Network, iterations: int = ITERATIONS) -> DataFram
     )
     new_score = F.lit(1 - DAMPING) + DAMPING * F.expr("sum(score * share)")
     scores = network.parties.selectExpr("node", "1D AS score")
+    states = Iterations()
     with repeated_lookup(arcs, "node", "receiver", sized_like=network.parties) as along_arcs:
         for done in range(1, iterations + 1):
             scores = along_arcs(scores).groupBy("receiver").agg(new_score).toDF("node", "score")
             if done % _ITERATIONS_PER_STAGE == 0 or done == iterations:
-                scores = stage(scores)
+                scores = states.stage(scores)
     return network.parties.join(scores, "node").drop("node", "partners")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.operators.joins import lookup, union_all
+from tendermart.operators.joins import lookup, repeated_lookup, union_all
 from tendermart.operators.ranking import top_per_group
 from tendermart.plans.enrich.classify import IS_CONTRACTOR
 from tendermart.plans.network.graph import trading_pairs
@@ -67,15 +67,16 @@ def distances(deals: DataFrame, origin: str, regular_deals: int = REGULAR_DEALS)
     pairs = stage(trading_pairs(deals).withColumn("regular", F.col("deals") >= regular_deals))
     regulars = pairs.where("regular").select("stir", "customer_name")
     levels = [pairs.select("stir").where(F.col("stir") == origin).distinct()]
-    while True:
-        served = lookup(regulars, levels[-1], "stir", "customer_name", "left_semi")
-        buyers = served.select("customer_name").distinct()
-        neighbours = lookup(regulars, buyers, "customer_name", "stir", "left_semi").select("stir")
-        # A neighbour of one level can only have been seen in that level or the one before.
-        reached = stage(neighbours.distinct().join(union_all(levels[-2:]), "stir", "left_anti"))
-        if reached.isEmpty():
-            break
-        levels.append(reached)
+    stirs, buyers = (stage(regulars.select(side).distinct()) for side in regulars.columns)
+    with (
+        repeated_lookup(regulars, "stir", "customer_name", sized_like=stirs) as to_buyers,
+        repeated_lookup(regulars, "customer_name", "stir", sized_like=buyers) as to_winners,
+    ):
+        while not levels[-1].isEmpty():
+            served = to_buyers(levels[-1]).select("customer_name").distinct()
+            neighbours = to_winners(served).select("stir").distinct()
+            # A neighbour of one level can only have been seen in that level or the one before.
+            levels.append(stage(neighbours.join(union_all(levels[-2:]), "stir", "left_anti")))
     hops = union_all(level.selectExpr("stir", f"{n} AS hops") for n, level in enumerate(levels))
     winners = pairs.groupBy("stir").agg(F.expr("count_if(regular) AS regular_customers"))
     return winners.join(hops, "stir", "left").select("stir", "hops", "regular_customers")

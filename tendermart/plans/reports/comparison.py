@@ -61,11 +61,11 @@ def key_figures(
 def rating_pivot(
     focus: str, peers: Sequence[str], companies: DataFrame, indicators: DataFrame
 ) -> DataFrame:
-    """Earned points per category: a column for the focus company, then the peers by tax number.
+    """Earned points per category: a column for the focus company, then the peers in their order.
 
     Readers know the columns by company name, so companies of the same name are pooled.
     """
-    stirs = distinct_stirs([focus, *sorted(peers)])
+    stirs = distinct_stirs([focus, *peers])
     namesakes = F.collect_list("stir").over(Window.partitionBy("canonical_name"))
     shown_under = (
         _of(companies, "stir", stirs)

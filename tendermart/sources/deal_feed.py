@@ -48,8 +48,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def announced_total(element: Column | str) -> Column:
-    """The number of records that the source announced in one element of a page."""
-    return as_text(F.try_variant_get(element, "$.total_count", "variant")).try_cast("bigint")
+    """As text, the number of records that the source announced in one element of a page."""
+    return as_text(F.try_variant_get(element, "$.total_count", "variant"))
 
 
 def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:

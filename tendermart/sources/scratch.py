@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +60,21 @@ class Scratch:
         self._folder.file_system.cancelDeleteOnExit(self._folder.hadoop_path())
 
 
+class Iterations:
+    """Stages the successive states of a loop, and frees all but the last ``keep`` of them."""
+
+    def __init__(self, keep: int = 1) -> None:
+        self._keep = keep
+        self._kept: deque[Scratch] = deque()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        self._kept.append(Scratch(rows.sparkSession))
+        staged = self._kept[-1].stage(rows)
+        if len(self._kept) > self._keep:
+            self._kept.popleft().discard()
+        return staged
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and keep them readable until the application ends."""
     return Scratch(rows.sparkSession).stage(rows)

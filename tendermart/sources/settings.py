@@ -73,6 +73,11 @@ class Regions:
         """The spellings that loading looks for in a deal's texts."""
         return [spelling.text for spelling in self.spellings if spelling.kind == "name"]
 
+    @property
+    def districts(self) -> list[str]:
+        """The spellings of places inside a region."""
+        return [spelling.text for spelling in self.spellings if spelling.kind == "district"]
+
     @property
     def standard_names(self) -> dict[str, str]:
         """The standard name for each spelling of a whole region."""
