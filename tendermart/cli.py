@@ -7,25 +7,28 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermart.catalog import entry_points
 from tendermart.plans.ingest.all_sources import SOURCES
+from tendermart.scope import Lookback, MovingLookback, today
 from tendermart.session import build_session
 
 
-def _day(text: str) -> date:
-    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+def _day(text: str) -> date | None:
+    return None if text == "today" else date.fromisoformat(text)
 
 
 # How each parameter of an entry point, or field of one, is given on the command line.
 _OPTIONS = {
     "warehouse_dir": {"help": "warehouse to continue or create; by default a new one"},
     "output_dir": {"help": "folder of the exported report; by default a new one"},
-    "report_day": {"type": _day, "help": "the day to report for: yyyy-MM-dd or 'today'"},
+    "report_day": {"type": _day, "help": "the day to report for, as yyyy-MM-dd; by default today"},
+    "start_day": {"type": date.fromisoformat, "help": "the report day to start from"},
+    "responses_dir": {"help": "folder with a subfolder of saved JSON files for each feed"},
     "months": {"type": int, "help": "length of the lookback"},
     "window_months": {"type": int, "help": "length of each trailing window"},
     "focus": {"help": "tax number of the company that the report is for"},
@@ -37,7 +40,6 @@ _OPTIONS = {
     "min_cost": {"type": int, "help": "cost above which a tender is big"},
     "latest_only": {"action": "store_true", "help": "count only each company's last rating day"},
     "source": {"choices": SOURCES, "help": "feeds to load"},
-    "max_pages": {"type": int, "help": "load only the first pages of each deal run"},
     "queue_length": {"type": int, "help": "number of companies whose rating sheets to take"},
     "min_similarity": {"type": float, "help": "share of trigrams that two names must share"},
     "iterations": {"type": int, "help": "how often scores are passed on"},
@@ -45,6 +47,7 @@ _OPTIONS = {
     "horizon": {"type": int, "help": "months to forecast"},
     "every": {"help": "keep running and look for new files this often, such as '5 minutes'"},
     "max_files_per_batch": {"type": int, "help": "files to take in one micro-batch"},
+    "expire_after": {"type": int, "help": "batches after which the stream frees what it replaced"},
 }
 
 # Results have no order of their own; they are printed by these columns, where they have them.
@@ -63,9 +66,14 @@ def _option_defaults(job: Callable) -> Iterator[tuple[str, object]]:
 
 
 def _arguments(job: Callable, options: dict[str, object]) -> dict[str, object]:
+    follows_calendar = options.get("report_day") is None
+    options = {**options, "report_day": options.get("report_day") or today()}
+
     def argument(name: str, default: object) -> object:
         if dataclasses.is_dataclass(default):
-            return type(default)(**{field: options[field] for field in vars(default)})
+            moves = follows_calendar and isinstance(default, Lookback)
+            kind = MovingLookback if moves else type(default)
+            return kind(**{field: options[field] for field in vars(default)})
         return options[name]
 
     return {name: argument(name, default) for name, default in _defaults(job).items()}
@@ -82,6 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of input tables, or a warehouse made from it")
         for option, default in _option_defaults(job):
             flag = "--" + option.replace("_", "-")
+            default = None if option == "report_day" else default
             command.add_argument(flag, default=default, **_OPTIONS[option])
         command.add_argument("--show", type=int, default=50, help="rows to print")
         command.add_argument("--save", metavar="DIR", help="write the whole result to a new folder")

@@ -6,7 +6,7 @@ wrong shape becomes null and its neighbours stay readable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's parser stops after the first value and ignores what follows. A payload is therefore
@@ -19,6 +19,30 @@ def parse_payload(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
+def with_document(rows: DataFrame, text: str = "payload") -> DataFrame:
+    """Add the parsed text as ``document``. A key repeated in an object takes its last value.
+
+    Spark allows repeated keys only through a session setting, which it reads when the rows are
+    computed. The setting is therefore turned on here, and stays on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn("document", parse_payload(text))
+
+
+def has_long_number(text: Column | str) -> Column:
+    """Whether a JSON text may hold an unquoted number with more digits than a double keeps."""
+    return F.rlike(text, F.lit(r"[:,\[]\s*+-?+[\d.]{17}"))
+
+
+def exact_json(copy: Column, value: Column, suspect: Column) -> Column:
+    """A value's JSON with all its digits, from its variant and the ``copy`` of Spark's JSON reader.
+
+    The copy keeps the order of keys and the point of ``5.0``, but passes fractions through doubles.
+    So it gives way to the variant where that has a long number; only ``suspect`` rows are checked.
+    """
+    return F.when(F.when(suspect, has_long_number(F.to_json(value))), F.to_json(value)).otherwise(copy)
+
+
 def is_valid_json(document: Column | str) -> Column:
     """Whether the response was exactly one JSON value; false for a missing one."""
     return F.equal_null(F.try_variant_get(document, "$[1]", "string"), F.lit(_END))

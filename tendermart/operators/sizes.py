@@ -34,15 +34,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
+def spreads_itself(rows: DataFrame) -> bool:
+    """Whether the input is so large that Spark gives a part of it to every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return input_bytes(rows) >= cores * _SELF_SPREADING_BYTES
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Partition a modest input by key before work that is costly per row, such as parsing.
 
     Spark sizes tasks by stored bytes, and would give a few well-compressed megabytes to one core.
     Large and very small inputs are left as they are.
     """
-    size = input_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * _SELF_SPREADING_BYTES:
+    tasks = min(cores, input_bytes(rows) // _MIN_TASK_BYTES)
+    if tasks < 2 or spreads_itself(rows):
         return rows
     return rows.repartition(tasks, key)

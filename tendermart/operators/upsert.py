@@ -105,8 +105,7 @@ def with_is_new(rows: DataFrame, before: DataFrame, key: list[str]) -> DataFrame
     return marked.withColumn("is_new", F.isnull("is_new"))
 
 
-def with_outcome(merged: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """Add what changes marked by ``with_is_new`` did: 'inserted', 'updated' or 'untouched'."""
-    outcome = "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'untouched' END"
-    marked = merged.join(changes.select(*key, "is_new"), key, "left")
-    return marked.withColumn("outcome", F.expr(outcome)).drop("is_new")
+def outcome(inserted: str, updated: str) -> Column:
+    """What loads have done to a row, by two SQL conditions: 'inserted', 'updated' or 'untouched'."""
+    cases = f"CASE WHEN {inserted} THEN 'inserted' WHEN {updated} THEN 'updated' ELSE 'untouched' END"
+    return F.expr(cases).alias("outcome")

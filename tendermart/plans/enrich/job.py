@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tendermart.plans.enrich.classify import classify, service_firm_winners, type_distribution
 from tendermart.plans.enrich.regions import coverage, fill_regions, is_renamed, standard_region
-from tendermart.plans.enrich.stats import with_stats_and_regions
+from tendermart.plans.enrich.stats import note_stats_stored, with_stats_and_regions
 from tendermart.scope import Lookback
 from tendermart.sources.warehouse import Warehouse
 
@@ -19,8 +19,8 @@ _SEEN_IN_BOTH_FEEDS = "total_wins > 0 AND rating_fetched_at IS NOT NULL AND sour
 def store_standard_regions(warehouse: Warehouse) -> None:
     """Rewrite the parts of deals and companies that lack standard region names."""
     standard, renamed = standard_region(warehouse.regions), is_renamed(warehouse.regions)
-    for table, split_by in {"tender_results": "deal_date", "companies": "stir"}.items():
-        touched = warehouse.read(table).where(renamed).select(split_by)
+    for table in ("tender_results", "companies"):
+        touched = warehouse.read(table).where(renamed)
         warehouse.update(table, touched, lambda rows: rows.withColumn("region", standard))
 
 
@@ -36,7 +36,7 @@ def store_filled_deals(warehouse: Warehouse) -> None:
         return
     outdated = warehouse.deals.where(F.isnull("filled_by") | is_renamed(warehouse.regions))
     found = fill(warehouse.deals.where("filled_by = 'none'")).where("region IS NOT NULL")
-    warehouse.update("tender_results", outdated.union(found).select("deal_date"), fill)
+    warehouse.update("tender_results", outdated.union(found), fill)
 
 
 def enriched_companies(
@@ -63,15 +63,18 @@ def change_counts(enriched: DataFrame, region_coverage: DataFrame) -> DataFrame:
     return steps.select("classified", regions_filled, *steps.columns[1:])
 
 
-def enrich(warehouse: Warehouse, lookback: Lookback) -> None:
+def enrich(warehouse: Warehouse, lookback: Lookback, unfilled: DataFrame | None = None) -> None:
     """Write the filled deals and the enriched companies, and beside them four tables that report
     on the run: enrichment_changes, region_coverage, type_distribution and service_firm_winners.
+
+    If a load has just filled regions, ``unfilled`` are its deals before that, for these reports.
     """
-    before = warehouse.deals
+    before = warehouse.deals if unfilled is None else unfilled
     store_filled_deals(warehouse)
     warehouse.report("region_coverage", coverage(before, warehouse.deals, warehouse.regions))
     enriched = warehouse.stage(enriched_companies(warehouse, warehouse.deals, lookback))
     warehouse.replace("companies", enriched)
+    note_stats_stored(warehouse, lookback)
     warehouse.report("service_firm_winners", service_firm_winners(enriched))
     warehouse.report("type_distribution", type_distribution(enriched))
     warehouse.report(

@@ -16,6 +16,7 @@ from tendermart.functions.measures import avg_discount, or_zero
 from tendermart.operators.ranking import with_rank
 from tendermart.scope import Lookback, add_months, dated
 from tendermart.sources.scratch import stage
+from tendermart.sources.warehouse import Warehouse
 
 STAT_COLUMNS = (
     "total_wins",
@@ -54,6 +55,31 @@ def with_tender_stats(companies: DataFrame, deals: DataFrame, lookback: Lookback
     return _per_company(companies, lookback.recent(deals), _win_figures())
 
 
+def _basis(warehouse: Warehouse, lookback: Lookback) -> str:
+    deals = warehouse.last_change("tender_results")
+    return f"{lookback.months} months before {lookback.report_day}, deals of version {deals}"
+
+
+def note_stats_stored(warehouse: Warehouse, lookback: Lookback) -> None:
+    """Record with the next commit which deals and lookback the companies' statistics are of."""
+    warehouse.note("statistics", _basis(warehouse, lookback))
+
+
+def has_current_stats(warehouse: Warehouse, lookback: Lookback) -> bool:
+    """Whether every stored company has statistics of this lookback and of the present deals."""
+    return (
+        warehouse.noted("statistics") == _basis(warehouse, lookback)
+        and warehouse.companies.where("total_wins IS NULL").isEmpty()
+    )
+
+
+def standings(warehouse: Warehouse, lookback: Lookback) -> DataFrame:
+    """The companies with their statistics: the stored ones if they are current, else fresh ones."""
+    if has_current_stats(warehouse, lookback):
+        return warehouse.companies
+    return with_tender_stats(warehouse.companies, warehouse.deals, lookback)
+
+
 def with_stats_and_regions(companies: DataFrame, deals: DataFrame, lookback: Lookback) -> DataFrame:
     """Like ``with_tender_stats``, plus ``active_regions`` and ``has_deals`` over all time.
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.plans.ingest.deals import merge_deal_pages
+from tendermart.plans.enrich.regions import fill_regions
+from tendermart.plans.ingest import deals, sheets
 from tendermart.plans.ingest.listing import merge_listing_pages
 from tendermart.plans.ingest.queue import fetch_queue, queued_responses
-from tendermart.plans.ingest.run_log import DEAL_RUN, LISTING_RUN, SHEET_RUN, one_load
-from tendermart.plans.ingest.sheets import merge_rating_sheets
+from tendermart.plans.ingest.run_log import (
+    DEAL_RUN,
+    LISTING_RUN,
+    SHEET_RUN,
+    has_loaded,
+    one_load,
+    unloaded_pages,
+)
 from tendermart.scope import LAST_YEAR, Lookback
 from tendermart.sources.warehouse import Warehouse
 
@@ -24,8 +32,6 @@ class Selection:
     """Which landed responses to load. The default takes every one."""
 
     source: str = "all"
-    # Only the first pages of each deal run, for a trial.
-    max_pages: int | None = None
     # Only the sheets of this many companies from the head of the fetch queue.
     queue_length: int | None = None
     # Only the sheets of these companies.
@@ -47,35 +53,56 @@ def staged_queue(warehouse: Warehouse, lookback: Lookback, length: int) -> DataF
     )
 
 
-def _selected_feeds(warehouse: Warehouse, selection: Selection) -> dict[str, DataFrame]:
+def _unloaded_feeds(
+    warehouse: Warehouse, selection: Selection, landed: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
     feeds = {}
     if selection.source != "ratings":
-        feeds[DEAL_RUN] = warehouse.read("deal_pages")
-        if selection.max_pages is not None:
-            feeds[DEAL_RUN] = feeds[DEAL_RUN].where(F.col("page_no") <= selection.max_pages)
+        feeds[DEAL_RUN] = unloaded_pages(warehouse, landed("deal_pages"), DEAL_RUN)
     if selection.source != "deals":
-        feeds[LISTING_RUN] = warehouse.read("listing_pages")
-        feeds[SHEET_RUN] = warehouse.read("rating_details")
+        feeds[LISTING_RUN] = unloaded_pages(warehouse, landed("listing_pages"), LISTING_RUN)
+        responses = landed("rating_details")
         if selection.stirs is not None:
-            feeds[SHEET_RUN] = feeds[SHEET_RUN].where(F.col("stir").isin(*selection.stirs))
+            responses = responses.where(F.col("stir").isin(*selection.stirs))
+        feeds[SHEET_RUN] = sheets.unloaded_sheets(warehouse, responses)
     return feeds
 
 
 def load_sources(
-    warehouse: Warehouse, selection: Selection = EVERYTHING, lookback: Lookback = LAST_YEAR
-) -> None:
-    """Load deals, then the rating list, then the sheets, so each finds the companies it needs.
-
-    All end in one commit, which lets the large deal table be written while the others load.
+    warehouse: Warehouse,
+    selection: Selection = EVERYTHING,
+    lookback: Lookback = LAST_YEAR,
+    *,
+    landed: Callable[[str], DataFrame] | None = None,
+    fill: bool = False,
+) -> DataFrame:
+    """Load the new deals, rating list and sheets in one commit; return the deals as merged.
+
+    Companies take the feeds in this order, so each finds those it needs. ``landed`` gives a feed
+    by its table's name, by default from the warehouse's input. With ``fill``, the deals get their
+    regions on the way to disk, which spares a following enrichment from writing them again; the
+    returned deals are those before the filling.
     """
-    feeds = _selected_feeds(warehouse, selection)
-    with one_load(warehouse, feeds):
+    unloaded = _unloaded_feeds(warehouse, selection, landed or warehouse.read)
+    responses, merged = unloaded.get(SHEET_RUN), warehouse.deals
+    if responses is not None and has_loaded(warehouse):
+        unloaded[SHEET_RUN] = sheets.worth_loading(responses, warehouse.companies)
+    with one_load(warehouse, unloaded) as feeds:
         if DEAL_RUN in feeds:
-            merge_deal_pages(warehouse, feeds[DEAL_RUN])
+            entries, changes = deals.stage_deal_pages(warehouse, feeds[DEAL_RUN])
+            merged = deals.merged_deals(merged, changes)
+            if not fill:
+                deals.merge_deals(warehouse, changes)
+            deals.account_for(warehouse, entries, changes)
         if LISTING_RUN in feeds:
             merge_listing_pages(warehouse, feeds[LISTING_RUN])
-            responses = feeds[SHEET_RUN]
+        if DEAL_RUN in feeds and fill:
+            finish = partial(fill_regions, companies=warehouse.companies, regions=warehouse.regions)
+            deals.merge_deals(warehouse, changes, finish)
+        # Either of the other feeds may have brought the company that a sheet was waiting for.
+        if feeds and responses is not None:
             if selection.queue_length is not None:
                 queue = staged_queue(warehouse, lookback, selection.queue_length)
                 responses = queued_responses(responses, queue)
-            merge_rating_sheets(warehouse, responses)
+            sheets.merge_rating_sheets(warehouse, responses)
+    return merged

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.operators.joins import narrowed_to
 from tendermart.operators.upsert import first_wins, last_wins, upsert
 from tendermart.plans.ingest.companies import merge_winners
-from tendermart.plans.ingest.run_log import DEAL_RUN, Counting, log_completed, log_loaded, one_load
+from tendermart.plans.ingest.run_log import (
+    DEAL_RUN,
+    Counting,
+    log_completed,
+    log_loaded,
+    one_load,
+    unloaded_pages,
+)
 from tendermart.sources.deal_feed import IS_KEPT, loadable_entries
 from tendermart.sources.warehouse import Warehouse
 
@@ -28,7 +37,8 @@ CORRECTABLE = (
 
 def _with_stored_state(changes: DataFrame, entries: DataFrame, stored: DataFrame) -> DataFrame:
     landed = narrowed_to(stored, entries.select(DEAL_KEY))
-    known = landed.selectExpr("deal_id", "deal_date AS stored_date", "false AS is_new")
+    state = "struct(deal_date, first_position, last_position) AS stored"
+    known = landed.selectExpr("deal_id", state, "false AS is_new")
     return changes.join(known, DEAL_KEY, "left").withColumn("is_new", F.isnull("is_new"))
 
 
@@ -56,11 +66,13 @@ def deal_changes(entries: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def first_sightings(entries: DataFrame, stored: DataFrame) -> DataFrame:
-    """As much of ``deal_changes`` as counting needs: which run brought each deal first."""
+    """As much of ``deal_changes`` as counting needs: which run brought each deal first.
+
+    A deal that a load has inserted still counts as new, so counting after loading gives the same.
+    """
     first_run = F.expr("min_by(run_id, position) AS first_run_id")
-    return _with_stored_state(
-        entries.where(IS_KEPT).groupBy("deal_id").agg(first_run), entries, stored
-    )
+    sightings = entries.where(IS_KEPT).groupBy("deal_id").agg(first_run)
+    return _with_stored_state(sightings, entries, stored.where("first_position IS NULL"))
 
 
 def run_counters(entries: DataFrame, changes: DataFrame) -> DataFrame:
@@ -105,39 +117,62 @@ def quarantine(warehouse: Warehouse, entries: DataFrame) -> None:
     warehouse.append("deal_quarantine", unseen)
 
 
-def merge_deals(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Rewrite the months that changed deals come from or move to."""
-    days = changes.selectExpr("explode(array(deal_date, IF(is_new, deal_date, stored_date)))")
+def merged_deals(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored deals after their ``deal_changes``."""
     assignments = {
         **last_wins("last_position", *CORRECTABLE, "filled_by", "raw_record"),
         **first_wins("first_position", "provider_stir", "scraped_at"),
     }
-    warehouse.update(
-        "tender_results", days, lambda stored: upsert(stored, changes, DEAL_KEY, assignments)
+    return upsert(stored, changes, DEAL_KEY, assignments)
+
+
+def merge_deals(
+    warehouse: Warehouse,
+    changes: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda deals: deals,
+) -> None:
+    """Rewrite, through ``finish``, the parts that changed deals come from or move to."""
+    places = changes.selectExpr(
+        "deal_id", "explode(array(deal_date, IF(is_new, deal_date, stored.deal_date))) AS deal_date"
     )
+    warehouse.update("tender_results", places, lambda stored: finish(merged_deals(stored, changes)))
 
 
-def merge_deal_pages(
-    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
-) -> DataFrame:
-    """Start all writes that the pages call for, and return their ``deal_changes``."""
+def stage_deal_pages(warehouse: Warehouse, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse new pages and start merging their winners; return their entries and the changes.
+
+    A late record that a stored one already outranks is no change, so it rewrites nothing.
+    """
     entries = warehouse.stage(loadable_entries(pages, warehouse.keywords, warehouse.regions))
     merge_winners(warehouse, entries)
-    changes = warehouse.stage(deal_changes(entries, warehouse.deals))
-    merge_deals(warehouse, changes)
+    stored = warehouse.read_keys("tender_results", entries.where(IS_KEPT))
+    outranked = "last_position <= stored.last_position"
+    takes_effect = f"({outranked}) IS NOT TRUE OR first_position < stored.first_position"
+    return entries, warehouse.stage(deal_changes(entries, stored).where(takes_effect))
+
+
+def account_for(
+    warehouse: Warehouse,
+    entries: DataFrame,
+    changes: DataFrame,
+    counting: Counting = Counting.AFTER_EARLIER_LOADS,
+) -> None:
+    """Start writing the quarantine, the run log and the ledger for staged pages."""
     quarantine(warehouse, entries)
     log_completed(warehouse, run_counters(entries, changes), counting)
-    log_loaded(warehouse, entries, DEAL_RUN, "page_id")
-    return changes
+    log_loaded(warehouse, entries, F.lit(DEAL_RUN), "page_id")
 
 
 def load_deal_pages(
-    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
-) -> DataFrame:
-    """``merge_deal_pages`` as one commit.
+    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFTER_EARLIER_LOADS
+) -> None:
+    """Load those of the pages that aren't stored yet, in one commit.
 
     So no deal ever points to a missing company, and no progress is saved for a page that isn't
     stored.
     """
-    with one_load(warehouse, {DEAL_RUN: pages}):
-        return merge_deal_pages(warehouse, pages, counting)
+    with one_load(warehouse, {DEAL_RUN: unloaded_pages(warehouse, pages, DEAL_RUN)}) as feeds:
+        if feeds:
+            entries, changes = stage_deal_pages(warehouse, feeds[DEAL_RUN])
+            merge_deals(warehouse, changes)
+            account_for(warehouse, entries, changes, counting)

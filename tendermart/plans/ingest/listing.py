@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tendermart.plans.ingest.companies import merge_listed
 from tendermart.plans.ingest.run_log import (
     LISTING_RUN,
-    Counting,
     log_completed,
     log_loaded,
     one_load,
+    unloaded_pages,
 )
 from tendermart.sources.listing_feed import listing_entries
 from tendermart.sources.warehouse import Warehouse
@@ -27,20 +27,16 @@ def run_counters(entries: DataFrame) -> DataFrame:
     )
 
 
-def merge_listing_pages(
-    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
-) -> DataFrame:
-    """Start all writes that the pages call for, and return the ``stir`` of each listed company."""
+def merge_listing_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Start all writes that new pages call for."""
     entries = warehouse.stage(listing_entries(pages))
     merge_listed(warehouse, entries)
-    log_completed(warehouse, run_counters(entries), counting)
-    log_loaded(warehouse, entries, LISTING_RUN, "page_id")
-    return entries.where("outcome = 'ok'").select("stir").distinct()
+    log_completed(warehouse, run_counters(entries))
+    log_loaded(warehouse, entries, F.lit(LISTING_RUN), "page_id")
 
 
-def load_listing_pages(
-    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFRESH
-) -> DataFrame:
-    """``merge_listing_pages`` as one commit."""
-    with one_load(warehouse, {LISTING_RUN: pages}):
-        return merge_listing_pages(warehouse, pages, counting)
+def load_listing_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Load those of the pages that aren't stored yet, in one commit."""
+    with one_load(warehouse, {LISTING_RUN: unloaded_pages(warehouse, pages, LISTING_RUN)}) as feeds:
+        if feeds:
+            merge_listing_pages(warehouse, feeds[LISTING_RUN])

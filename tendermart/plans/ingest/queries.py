@@ -3,7 +3,8 @@
 Each reads the tables in ``data_dir`` and leaves them as they are. Those that write do so in
 ``warehouse_dir``, continuing from what is there, or else in a new folder under
 ``spark.checkpoint.dir``; they return what they read back from the written tables. A warehouse
-remembers its input folder, so from then on it may itself be given as ``data_dir``.
+remembers its input folder, so from then on it may itself be given as ``data_dir``. Loads pass over
+the responses that are stored already, and an ``outcome`` sums up all loads since the input.
 """
 
 from __future__ import annotations
@@ -14,14 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermart.operators.joins import union_all
-from tendermart.operators.upsert import with_is_new, with_outcome
-from tendermart.plans.ingest import deals, discovery, listing, queue, sheets, stored_tables
+from tendermart.operators.upsert import outcome, with_is_new
+from tendermart.plans.ingest import (
+    deals,
+    discovery,
+    history,
+    ledger,
+    listing,
+    queue,
+    restore,
+    run_log,
+    sheets,
+    stored_tables,
+)
 from tendermart.plans.ingest.all_sources import EVERYTHING, Selection, load_sources, staged_queue
 from tendermart.plans.ingest.companies import HEADCOUNT_KEYS, merge_headcounts, merge_winners
-from tendermart.plans.ingest.run_log import Counting, log_counters, pending_pages, run_health
+from tendermart.plans.ingest.run_log import Counting, log_counters, run_health
 from tendermart.scope import LAST_YEAR, REPORT_DAY, Lookback
-from tendermart.sources.deal_feed import deal_entries, with_region, with_verdict
+from tendermart.sources.deal_feed import IS_KEPT, deal_entries, with_region, with_verdict
 from tendermart.sources.listing_feed import listing_entries
+from tendermart.sources.responses import read_saved_responses
 from tendermart.sources.schemas import DEAL_COLUMNS
 from tendermart.sources.sheet_feed import rating_sheets, sheet_indicators
 from tendermart.sources.warehouse import Warehouse
@@ -153,8 +166,10 @@ def ingest_deals(
     A deal's last record sets its values; its winner and ``scraped_at`` stay as first stored.
     """
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
-    changes = deals.load_deal_pages(warehouse, warehouse.read("deal_pages"))
-    return with_outcome(warehouse.deals, changes, deals.DEAL_KEY).select(*DEAL_COLUMNS, "outcome")
+    deals.load_deal_pages(warehouse, warehouse.read("deal_pages"))
+    return warehouse.deals.select(
+        *DEAL_COLUMNS, outcome("first_position IS NOT NULL", "last_position IS NOT NULL")
+    )
 
 
 def resume_deal_ingest(
@@ -162,12 +177,22 @@ def resume_deal_ingest(
 ) -> DataFrame:
     """Finish stopped deal runs from their last saved page on, and return the deals this touched."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
-    pending = pending_pages(warehouse.read("deal_pages"), warehouse.read("scrape_logs"))
-    changes = deals.load_deal_pages(warehouse, pending, Counting.AFTER_SAVED_PROGRESS).selectExpr(
-        "deal_id", "run_id", "page_no", "IF(is_new, 'inserted', 'updated') AS outcome"
+    pages, before = warehouse.read("deal_pages"), warehouse.deals
+    pending = run_log.pending_pages(pages, warehouse.read("scrape_logs"))
+    deals.load_deal_pages(warehouse, pending, Counting.AFTER_SAVED_PROGRESS)
+    run_log.complete_stored_runs(warehouse, pages)
+    last_records = (
+        with_verdict(deal_entries(pending), warehouse.keywords)
+        .selectExpr("deal_id", f"IF({IS_KEPT}, struct(position, run_id, page_no), NULL) AS record")
+        .groupBy("deal_id")
+        .agg(F.expr("max(record) AS last"))
+        .where("last IS NOT NULL")
+    )
+    touched = warehouse.deals.join(with_is_new(last_records, before, deals.DEAL_KEY), deals.DEAL_KEY)
+    return touched.select(
+        "deal_id", "provider_stir", "deal_cost", "deal_date", "last.run_id", "last.page_no",
+        outcome("is_new", "true"),
     )
-    merged = warehouse.deals.select("deal_id", "provider_stir", "deal_cost", "deal_date")
-    return merged.join(changes, deals.DEAL_KEY)
 
 
 def parse_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,10 +209,26 @@ def ingest_company_listing(
 ) -> DataFrame:
     """Load the landed rating list and return the merged companies with each one's outcome."""
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
-    before = warehouse.companies
-    listed = listing.load_listing_pages(warehouse, warehouse.read("listing_pages"))
-    merged = with_outcome(warehouse.companies, with_is_new(listed, before, ["stir"]), ["stir"])
-    return merged.select(*LISTED_COMPANY_COLUMNS, "outcome")
+    listing.load_listing_pages(warehouse, warehouse.read("listing_pages"))
+    return warehouse.companies.select(
+        *LISTED_COMPANY_COLUMNS,
+        outcome("first_listed_position IS NOT NULL", "listed_position IS NOT NULL"),
+    )
+
+
+def company_rating_history(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep the letters and scores that loads overwrite, as versions with their times of validity.
+
+    The history starts from the companies as the input has them, and goes to table rating_history.
+    """
+    warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
+    stored = warehouse.read_input("companies", optional=True)
+    entries = warehouse.stage(listing_entries(warehouse.read("listing_pages")))
+    warehouse.report("rating_history", history.rating_versions(stored, entries))
+    warehouse.commit()
+    return warehouse.read("rating_history")
 
 
 def flatten_rating_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +257,7 @@ def register_rating_criteria(
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = warehouse.read("rating_criteria")
     landed = warehouse.stage(_landed_sheets(warehouse).drop("categories_json", "indicators_json"))
-    sheets.merge_criteria(warehouse, landed)
+    sheets.merge_criteria(warehouse, sheet_indicators(landed.where("loadable")))
     warehouse.commit()
     criteria = with_is_new(warehouse.read("rating_criteria"), before, ["criterion_id"])
     return _with_category_code(criteria, warehouse).select(
@@ -234,11 +275,9 @@ def upsert_rating_snapshots(
     landed = warehouse.stage(_landed_sheets(warehouse).drop("indicators"))
     sheets.merge_snapshots(warehouse, landed)
     warehouse.commit()
-    changes = with_is_new(sheets.snapshot_changes(landed), before, sheets.SNAPSHOT_KEY)
-    merged = with_outcome(warehouse.read("rating_snapshots"), changes, sheets.SNAPSHOT_KEY)
-    return merged.select(
+    return with_is_new(warehouse.read("rating_snapshots"), before, sheets.SNAPSHOT_KEY).select(
         *sheets.SNAPSHOT_KEY, "last_position.response_id", "categories_json", "indicators_json",
-        "scraped_at", "outcome",
+        "scraped_at", outcome("is_new", "last_position IS NOT NULL"),
     )
 
 
@@ -266,18 +305,26 @@ def ingest_rating_details(
     Snapshots, new criteria and headcounts are written along with the ratings.
     """
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
-    before = warehouse.read("company_ratings")
-    loaded = sheets.load_rating_sheets(warehouse, warehouse.read("rating_details"))
-    changes = with_is_new(loaded.rating_changes, before, sheets.RATING_KEY)
+    sheets.load_rating_sheets(warehouse, warehouse.read("rating_details"))
     merged = sheets.coded_ratings(
         warehouse.read("company_ratings"), warehouse.read("rating_criteria")
     )
-    return _with_category_code(with_outcome(merged, changes, sheets.RATING_KEY), warehouse).select(
-        "company_stir", "code", "rating_date", "category_code", "raw_value", "earned_points",
-        "max_points", "outcome",
+    return _with_category_code(merged, warehouse).select(
+        "company_stir", "code", "rating_date", "category_code", *sheets.RATING_VALUES,
+        outcome("added_by_load", "last_position IS NOT NULL"),
     )
 
 
+def restore_ratings_from_snapshots(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Repair the ratings from the raw sheets kept as their backup, and say how each one fared.
+
+    The table snapshot_health gets the number of snapshots with and without a readable sheet.
+    """
+    return restore.restore_ratings(Warehouse.for_job(spark, data_dir, warehouse_dir))
+
+
 def rating_run_metrics(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -317,8 +364,32 @@ def ingest_ratings_by_queue(
     listing.load_listing_pages(warehouse, warehouse.read("listing_pages"))
     chosen = staged_queue(warehouse, lookback, queue_length)
     responses = queue.queued_responses(warehouse.read("rating_details"), chosen)
-    loaded = sheets.load_rating_sheets(warehouse, responses)
-    return queue.queue_results(chosen, loaded.sheets, warehouse.read("company_ratings"))
+    sheets.load_rating_sheets(warehouse, responses)
+    return queue.queue_results(chosen, rating_sheets(responses), warehouse.read("company_ratings"))
+
+
+def load_saved_responses(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    responses_dir: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Load all three feeds from saved JSON files, and say what each response contributed.
+
+    ``responses_dir``, by default the input's subfolder responses, has a folder for each feed that
+    is named like its table. The result is kept as table response_ledger.
+    """
+    warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
+    responses_dir = responses_dir or f"{warehouse.input_dir}/responses"
+
+    def saved(feed: str) -> DataFrame:
+        return read_saved_responses(spark, f"{responses_dir}/{feed}", feed)
+
+    load_sources(warehouse, landed=saved)
+    warehouse.replace("response_ledger", ledger.contributions(warehouse, saved))
+    warehouse.commit()
+    return warehouse.read("response_ledger")
 
 
 def ingest_all_sources(

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.dates import month_label, utc_day
@@ -19,14 +19,18 @@ from tendermart.sources.warehouse import Warehouse
 DEAL_RUN = "tender"
 LISTING_RUN = "rating_listing"
 SHEET_RUN = "rating_detail"
+# Under this name the ledger lists the sheets that came before their company was known.
+WAITING_SHEET = "waiting_rating_detail"
+
+_LEDGER = "loaded_responses"
 
 
 class Counting(Enum):
     """When a load's counters add to the logged ones instead of replacing them, as SQL."""
 
     AFRESH = "false"
-    AFTER_SAVED_PROGRESS = "old.last_page_scraped > 0"
-    AFTER_EARLIER_BATCHES = "old.loaded_at IS NOT NULL"
+    AFTER_EARLIER_LOADS = "old.loaded_at IS NOT NULL"
+    AFTER_SAVED_PROGRESS = "old.loaded_at IS NOT NULL OR old.last_page_scraped > 0"
 
 
 def _update_log(warehouse: Warehouse, runs: DataFrame, assignments: dict[str, str]) -> None:
@@ -59,7 +63,9 @@ def log_counters(warehouse: Warehouse, counters: DataFrame) -> None:
     _update_log(warehouse, counters, _counted(counters, Counting.AFRESH))
 
 
-def log_completed(warehouse: Warehouse, counters: DataFrame, counting: Counting) -> None:
+def log_completed(
+    warehouse: Warehouse, counters: DataFrame, counting: Counting = Counting.AFTER_EARLIER_LOADS
+) -> None:
     """Mark the counted runs as completed, with their counters and their progress."""
     assignments = _counted(counters, counting) | _ended("completed", "NULL")
     assignments["loaded_at"] = "current_timestamp()"
@@ -69,20 +75,45 @@ def log_completed(warehouse: Warehouse, counters: DataFrame, counting: Counting)
     _update_log(warehouse, counters, assignments)
 
 
-def not_yet_loaded(
-    warehouse: Warehouse, responses: DataFrame, source: str, id_column: str
-) -> DataFrame:
-    """The responses of a source that no load has stored so far."""
-    loaded = warehouse.read("loaded_responses").where(f"source = '{source}'")
-    ids = narrowed_to(loaded.selectExpr(f"response_id AS {id_column}"), responses.select(id_column))
-    return responses.join(ids, id_column, "left_anti")
+def noted_ids(warehouse: Warehouse, source: str, id_column: str) -> DataFrame:
+    """The ids that ``log_loaded`` has noted for a source."""
+    noted = warehouse.read(_LEDGER).where(f"source = '{source}'")
+    return noted.selectExpr(f"response_id AS {id_column}")
+
+
+def unloaded_ids(warehouse: Warehouse, responses: DataFrame, source: str, id_column: str) -> DataFrame:
+    """Those of the distinct rows whose id no load has stored so far."""
+    loaded = narrowed_to(noted_ids(warehouse, source, id_column), responses.select(id_column))
+    return responses.distinct().join(loaded, id_column, "left_anti")
+
+
+def with_ids(warehouse: Warehouse, responses: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """The responses with these ids.
+
+    New ids lie close together, so their range lets Spark skip the files of earlier responses.
+    """
+    ids = warehouse.stage(ids)
+    first, last = ids.agg(F.min(id_column), F.max(id_column)).first()
+    nearby = responses.where(F.col(id_column).between(F.lit(first), F.lit(last)))
+    return lookup(nearby, ids, id_column, spread_by="fetched_at", how="inner")
+
+
+def has_loaded(warehouse: Warehouse) -> bool:
+    return warehouse.has_written(_LEDGER)
+
 
+def unloaded_pages(warehouse: Warehouse, pages: DataFrame, source: str) -> DataFrame:
+    """The pages of a source that no load has stored so far, found without reading a payload."""
+    if not has_loaded(warehouse):
+        return pages
+    ids = unloaded_ids(warehouse, pages.select("page_id"), source, "page_id")
+    return with_ids(warehouse, pages, ids, "page_id")
 
-def log_loaded(warehouse: Warehouse, responses: DataFrame, source: str, id_column: str) -> None:
-    """Note the responses as stored, so that a stream which meets them again can tell."""
-    new_ids = not_yet_loaded(warehouse, responses.select(id_column).distinct(), source, id_column)
-    notes = new_ids.selectExpr(f"'{source}' AS source", f"{id_column} AS response_id")
-    warehouse.append("loaded_responses", notes)
+
+def log_loaded(warehouse: Warehouse, responses: DataFrame, source: Column, id_column: str) -> None:
+    """Note newly stored responses, so that later loads pass them over."""
+    notes = responses.select(source.alias("source"), F.col(id_column).alias("response_id"))
+    warehouse.append(_LEDGER, notes.distinct())
 
 
 def _log_failed(warehouse: Warehouse, feeds: Mapping[str, DataFrame], error: Exception) -> None:
@@ -100,13 +131,22 @@ def _log_failed(warehouse: Warehouse, feeds: Mapping[str, DataFrame], error: Exc
 
 
 @contextmanager
-def one_load(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Commit the block's writes together, or else give them up and log the runs as failed.
-
-    ``feeds`` holds the responses that the block loads, by the source of their runs.
+def one_load(
+    warehouse: Warehouse, unloaded: Mapping[str, DataFrame]
+) -> Iterator[dict[str, DataFrame]]:
+    """Commit the block's writes together, or else give them up and log its runs as failed.
+
+    ``unloaded`` holds the responses that no load has stored, by the source of their runs; other
+    runs are not touched. The block gets the feeds that there is something to do for. On a
+    warehouse's first load that is all of them, so that their tables come into being.
     """
+    first_load = not has_loaded(warehouse)
+    feeds = {source: rows for source, rows in unloaded.items() if first_load or not rows.isEmpty()}
+    if not feeds:
+        yield feeds
+        return
     try:
-        yield
+        yield feeds
         warehouse.commit()
     except ConcurrentCommitError:
         raise
@@ -119,15 +159,31 @@ def one_load(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> Iterator[N
         raise
 
 
+def _stopped_runs(log: DataFrame) -> DataFrame:
+    return log.where(f"source = '{DEAL_RUN}' AND status != 'completed'")
+
+
 def pending_pages(pages: DataFrame, log: DataFrame) -> DataFrame:
     """The pages of stopped deal runs that lie beyond each run's saved progress."""
-    stopped = log.where(f"source = '{DEAL_RUN}' AND status != 'completed'").selectExpr(
-        "run_id", "coalesce(last_page_scraped, 0) AS saved_page"
-    )
-    with_progress = lookup(pages, stopped, "run_id", spread_by="page_id", how="inner")
+    saved = _stopped_runs(log).selectExpr("run_id", "coalesce(last_page_scraped, 0) AS saved_page")
+    with_progress = lookup(pages, saved, "run_id", spread_by="page_id", how="inner")
     return with_progress.where("page_no > saved_page").drop("saved_page")
 
 
+def complete_stored_runs(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Commit as completed the stopped runs that have landed pages, once none of them is pending."""
+    log = warehouse.read("scrape_logs")
+    pending = pending_pages(pages, log).select("page_id", "run_id")
+    finished = warehouse.stage(
+        _stopped_runs(log)
+        .join(pages.select("run_id").distinct(), "run_id", "left_semi")
+        .join(unloaded_ids(warehouse, pending, DEAL_RUN, "page_id"), "run_id", "left_anti")
+    )
+    if not finished.isEmpty():
+        _update_log(warehouse, finished, _ended("completed", "NULL"))
+        warehouse.commit()
+
+
 def run_health(log: DataFrame, report_day: date) -> DataFrame:
     """Per source and month: how runs ended, what they brought and how long they took.
 

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.operators.joins import lookup
+from tendermart.operators.joins import lookup, lookup_where
 from tendermart.operators.upsert import first_wins, last_wins, on_insert, upsert, with_new_ids
 from tendermart.plans.ingest.companies import merge_headcounts
-from tendermart.plans.ingest.run_log import SHEET_RUN, Counting, log_completed, log_loaded, one_load
+from tendermart.plans.ingest.run_log import (
+    SHEET_RUN,
+    WAITING_SHEET,
+    has_loaded,
+    log_completed,
+    log_loaded,
+    noted_ids,
+    one_load,
+    unloaded_ids,
+    with_ids,
+)
 from tendermart.sources.sheet_feed import rating_sheets, sheet_indicators
 from tendermart.sources.warehouse import Warehouse
 
 SNAPSHOT_KEY = ["company_stir", "rating_date"]
 RATING_KEY = ["company_stir", "criterion_id", "rating_date"]
 
-_RATING_VALUES = ("raw_value", "earned_points", "max_points")
+RATING_VALUES = ("raw_value", "earned_points", "max_points")
 
 
 def judged_sheets(responses: DataFrame, companies: DataFrame) -> DataFrame:
@@ -27,13 +35,33 @@ def judged_sheets(responses: DataFrame, companies: DataFrame) -> DataFrame:
     return sheets.withColumn("loadable", F.expr("usable AND known IS NOT NULL")).drop("known")
 
 
-def run_counters(sheets: DataFrame) -> DataFrame:
-    """How many of each run's responses could be loaded."""
+def unloaded_sheets(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """The responses that no load has stored; ``waited`` marks those whose company was unknown."""
+    if not has_loaded(warehouse):
+        return responses.withColumn("waited", F.lit(False))
+    waiting = noted_ids(warehouse, WAITING_SHEET, "response_id").withColumn("waited", F.lit(True))
+    ids = unloaded_ids(warehouse, responses.select("response_id"), SHEET_RUN, "response_id")
+    marked = ids.join(waiting, "response_id", "left").fillna(False)
+    return with_ids(warehouse, responses, marked, "response_id")
+
+
+def worth_loading(unloaded: DataFrame, companies: DataFrame) -> DataFrame:
+    """The ``unloaded_sheets`` but for those that still wait for their company."""
+    known = companies.selectExpr("stir", "true AS known")
+    marked = lookup_where("waited", unloaded, known, "stir", spread_by="response_id")
+    return marked.where("NOT waited OR known").drop("known")
+
+
+def run_counters(sheets: DataFrame, waited: str = "false") -> DataFrame:
+    """How many of each run's responses could be loaded.
+
+    One that has ``waited`` for its company was counted before, as found and as failed.
+    """
     return sheets.groupBy(F.expr(f"'{SHEET_RUN}' AS source"), "run_id").agg(
         F.expr("min(fetched_at) AS started_at"),
-        F.expr("count(*) AS records_found"),
+        F.expr(f"count_if(NOT {waited}) AS records_found"),
         F.expr("count_if(loadable) AS records_inserted"),
-        F.expr("count_if(NOT loadable) AS records_failed"),
+        F.expr(f"count_if(NOT loadable) - count_if({waited}) AS records_failed"),
     )
 
 
@@ -64,13 +92,12 @@ def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> None:
     )
 
 
-def merge_criteria(warehouse: Warehouse, sheets: DataFrame) -> None:
-    """Add a criterion for each new code, described by its first sighting."""
+def merge_criteria(warehouse: Warehouse, indicators: DataFrame) -> None:
+    """Add a criterion for each new code among the indicators, described by its first sighting."""
     stored = warehouse.read("rating_criteria")
     sighting = "position AS first_position, agency_key, indicator_name, source_agency, max_points"
     sighted = (
-        sheet_indicators(sheets.where("loadable"))
-        .groupBy("code")
+        indicators.groupBy("code")
         .agg(F.expr(f"min(struct({sighting})) AS earliest"))
         .select("code", "earliest.*")
         .selectExpr("*", "indicator_name AS name_uz", "indicator_name AS name_ru")
@@ -94,7 +121,7 @@ def coded_ratings(ratings: DataFrame, criteria: DataFrame) -> DataFrame:
 
 def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
     """The last indicator of each company, code and day, with an id in case it is a new rating."""
-    rating = f"position AS last_position, fetched_at AS scraped_at, {', '.join(_RATING_VALUES)}"
+    rating = f"position AS last_position, fetched_at AS scraped_at, {', '.join(RATING_VALUES)}"
     key = ["company_stir", "code", "rating_date"]
     latest = (
         sheet_indicators(sheets.where("loadable"))
@@ -105,46 +132,49 @@ def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
     return with_new_ids(latest, key, stored, "rating_id")
 
 
-def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Rewrite the months in which ratings change; return the changes with their criterion ids."""
-    criteria = warehouse.read("rating_criteria")
+def with_criterion_id(ratings: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Add the ``criterion_id`` of each rating's code; the lowest, should several have it."""
     ids = criteria.groupBy("code").agg(F.expr("min(criterion_id) AS criterion_id"))
-    keyed = lookup(changes, ids, "code", spread_by="rating_id")
+    return lookup(ratings, ids, "code", spread_by="rating_id")
+
+
+def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Rewrite the months in which ratings change."""
+    keyed = with_criterion_id(changes, warehouse.read("rating_criteria"))
     assignments = {
-        **on_insert(rating_id="new.rating_id"),
-        **last_wins("last_position", "scraped_at", *_RATING_VALUES),
+        **on_insert(rating_id="new.rating_id", added_by_load="true"),
+        **last_wins("last_position", "scraped_at", *RATING_VALUES),
     }
     warehouse.update(
         "company_ratings",
         changes.select("rating_date"),
         lambda stored: upsert(stored, keyed, RATING_KEY, assignments),
     )
-    return keyed
-
-
-class LoadedSheets(NamedTuple):
-    sheets: DataFrame
-    rating_changes: DataFrame
 
 
-def merge_rating_sheets(
-    warehouse: Warehouse, responses: DataFrame, counting: Counting = Counting.AFRESH
-) -> LoadedSheets:
-    """Start all writes that the responses call for."""
-    sheets = warehouse.stage(judged_sheets(responses, warehouse.companies))
-    merge_criteria(warehouse, sheets)
+def merge_rating_sheets(warehouse: Warehouse, unloaded: DataFrame) -> None:
+    """Start all writes that ``unloaded_sheets`` call for."""
+    judged = warehouse.stage(judged_sheets(unloaded, warehouse.companies))
+    sheets = judged.where("loadable OR NOT waited")
+    merge_criteria(warehouse, sheet_indicators(sheets.where("loadable")))
     merge_snapshots(warehouse, sheets)
-    latest = warehouse.stage(rating_changes(sheets, warehouse.read("company_ratings")))
-    changes = merge_ratings(warehouse, latest)
+    merge_ratings(
+        warehouse, warehouse.stage(rating_changes(sheets, warehouse.read("company_ratings")))
+    )
     merge_headcounts(warehouse, sheets)
-    log_completed(warehouse, run_counters(sheets), counting)
-    log_loaded(warehouse, sheets, SHEET_RUN, "response_id")
-    return LoadedSheets(sheets, changes)
-
-
-def load_rating_sheets(
-    warehouse: Warehouse, responses: DataFrame, counting: Counting = Counting.AFRESH
-) -> LoadedSheets:
-    """``merge_rating_sheets`` as one commit."""
-    with one_load(warehouse, {SHEET_RUN: responses}):
-        return merge_rating_sheets(warehouse, responses, counting)
+    log_completed(warehouse, run_counters(sheets, "waited"))
+    noted_as = F.when(F.expr("usable AND NOT loadable"), WAITING_SHEET).otherwise(SHEET_RUN)
+    log_loaded(warehouse, sheets, noted_as, "response_id")
+
+
+def load_rating_sheets(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Load those of the responses that aren't stored yet, in one commit.
+
+    A sheet of an unknown company counts as failed, and is loaded once that company is known.
+    """
+    unloaded = unloaded_sheets(warehouse, responses)
+    if has_loaded(warehouse):
+        unloaded = worth_loading(unloaded, warehouse.companies)
+    with one_load(warehouse, {SHEET_RUN: unloaded}) as feeds:
+        if feeds:
+            merge_rating_sheets(warehouse, feeds[SHEET_RUN])

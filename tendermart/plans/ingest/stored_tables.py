@@ -29,28 +29,25 @@ _CATEGORIES = "rating_categories"
 _DEALS = "tender_results"
 
 
-def _categories_to_add(warehouse: Warehouse) -> DataFrame:
-    if warehouse.has_input(_CATEGORIES):
-        offered = warehouse.read_input(_CATEGORIES)
-    else:
-        schema = WAREHOUSE_TABLES[_CATEGORIES].ddl
-        offered = warehouse.spark.createDataFrame(STANDARD_CATEGORIES, schema)
-    if not warehouse.has_written(_CATEGORIES):
-        return offered
-    return offered.join(warehouse.read(_CATEGORIES), "code", "left_anti")
+def _with_standard_categories(stored: DataFrame) -> DataFrame:
+    rows = F.array(*(F.struct(*map(F.lit, category)) for category in STANDARD_CATEGORIES))
+    standard = stored.sparkSession.range(0, 1, 1, 1).select(F.inline(rows)).toDF(*stored.columns)
+    highest_id = stored.selectExpr("coalesce(max(category_id), 0)").scalar()
+    lacking = standard.join(stored, "code", "left_anti")
+    return stored.unionByName(lacking.withColumn("category_id", F.col("category_id") + highest_id))
 
 
 def set_up(warehouse: Warehouse) -> None:
     """Write the tables that the warehouse lacks; what loads have merged is never undone.
 
-    A table that isn't in the input either starts empty, and the categories as the standard six.
-    A category is added only if its code is absent.
+    A table that isn't in the input either starts empty. Each of the six standard categories is
+    added, with an unused id, if its code is absent.
     """
     if not any(map(warehouse.has_input, TABLES)):
         raise ValueError(f"there are no input tables in {warehouse.input_dir}")
     for name in WAREHOUSE_TABLES:
         if name == _CATEGORIES:
-            warehouse.append(name, _categories_to_add(warehouse))
+            warehouse.replace(name, _with_standard_categories(warehouse.read(name, optional=True)))
         elif not warehouse.has_written(name):
             warehouse.replace(name, warehouse.read(name, optional=True))
     warehouse.commit()

@@ -1,132 +1,144 @@
-"""The five-sheet strategy report as one Parquet dataset per section."""
+"""The five-sheet strategy report as one plain Parquet dataset per section."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermart.functions.measures import whole
+from tendermart.functions.dates import month_start
+from tendermart.functions.measures import or_zero, whole
 from tendermart.operators.joins import union_all
 from tendermart.operators.ranking import numbered
-from tendermart.plans.enrich.stats import with_tender_stats
 from tendermart.plans.reports import comparison, market, rankings, ratings
-from tendermart.scope import BIG_TENDER_COST, LAST_HALF_YEAR, Lookback
-from tendermart.sources.datasets import Datasets
+from tendermart.scope import BIG_TENDER_COST, LAST_HALF_YEAR, PEERS, PIVOT_PEERS, Lookback
+from tendermart.sources.exports import Export, exported_names
 from tendermart.sources.warehouse import Warehouse
 
 Report = dict[str, dict[str, DataFrame]]
+# By 'sheet/section', how to make a section's rows.
+Sections = dict[str, Callable[[], DataFrame]]
 
-SHEETS = ("market", "leaders", "profile", "competitors", "recommendations")
 
+class _RecentTotals(NamedTuple):
+    by_month: DataFrame
+    by_region: DataFrame
+    by_winner: DataFrame
+    by_buyer: DataFrame
+    by_buyer_and_place: DataFrame
 
-@dataclass(frozen=True)
-class StrategyReport:
-    """The report for one focus company. Each sheet is a method that returns its sections."""
 
-    warehouse: Warehouse
-    focus: str
-    peers: Sequence[str]
-    lookback: Lookback
+class StrategyReport:
+    """The report for one focus company; without ``peers`` of its own it has the usual ones.
 
-    @cached_property
-    def _recent(self) -> DataFrame:
-        return self.lookback.recent(self.warehouse.deals)
+    Its sheets are market, leaders, profile, competitors and recommendations. Eight sections come
+    from one pass over the recent deals, and only three others read deals at all.
+    """
 
-    @cached_property
-    def _indicators(self) -> DataFrame:
-        return ratings.rated_indicators(self.warehouse)
+    def __init__(
+        self, warehouse: Warehouse, focus: str, peers: Sequence[str] | None, lookback: Lookback
+    ) -> None:
+        self._focus, self._lookback = focus, lookback
+        self._peers, self._pivot_peers = (PEERS, PIVOT_PEERS) if peers is None else (peers, peers)
+        self._deals, self._companies = warehouse.deals, warehouse.companies
+        self._keywords = warehouse.keywords
+        self._indicators = ratings.rated_indicators(warehouse)
 
     def _own(self, rows: DataFrame, stir_column: str = "stir") -> DataFrame:
-        return rows.where(F.col(stir_column) == self.focus)
-
-    def _key_figures(self, stirs: Sequence[str]) -> DataFrame:
-        companies, deals = self.warehouse.companies, self.warehouse.deals
-        return comparison.key_figures(stirs, companies, deals, self.lookback)
-
-    @cached_property
-    def _own_gaps(self) -> DataFrame:
-        return ratings.gaps(self._own(self._indicators, "company_stir"))
+        return rows.where(F.col(stir_column) == self._focus)
 
-    def market(self) -> dict[str, DataFrame]:
-        """How large the market is, when and where it buys, and who buys."""
+    def _from_deals(self) -> Sections:
+        deals, companies, keywords = self._deals, self._companies, self._keywords
+        half_year = replace(LAST_HALF_YEAR, report_day=self._lookback.report_day)
+        big = market.big_in_capital(half_year.recent(deals), keywords, BIG_TENDER_COST)
         return {
-            "market_summary": market.summary(self.warehouse.deals, self.lookback),
-            "monthly_trend": market.in_whole_money(market.monthly_totals(self._recent)),
-            "regional_distribution": market.in_whole_money(market.region_totals(self._recent)),
-            "top_customers": market.in_whole_money(market.biggest_customers(self._recent)),
-            "rating_distribution": ratings.letter_distribution(self.warehouse.companies),
+            "market/market_summary": lambda: market.summary(deals, self._lookback),
+            "competitors/capital_competitors": lambda: rankings.capital_contractors(
+                deals, companies, keywords
+            ),
+            "recommendations/big_capital_tenders": lambda: market.largest_tenders(big, companies),
         }
 
-    def leaders(self) -> dict[str, DataFrame]:
-        """Who wins most."""
-        standings = with_tender_stats(self.warehouse.companies, self.warehouse.deals, self.lookback)
-        leading = rankings.leading_contractors(standings, self.warehouse.keywords, self.focus)
-        return {"top_contractors": leading}
-
-    def profile(self) -> dict[str, DataFrame]:
-        """The focus company's own rows, with figures that compare it with all companies."""
-        companies = self.warehouse.companies
-        benchmarked = ratings.against_benchmark(self._indicators, companies)
-        own_indicators = self._own(self._indicators, "company_stir")
+    def _from_ratings(self) -> Sections:
+        """The focus company's sections keep only its rows, but compare it with all companies."""
+        companies, indicators = self._companies, self._indicators
+        own = self._own(indicators, "company_stir")
         return {
-            "focus_profile": self._key_figures([self.focus]),
-            "rating_percentiles": self._own(ratings.percentiles(companies)),
-            "opportunity_metrics": rankings.opportunities(self._own(companies), self._recent),
-            "rating_vs_benchmark": self._own(benchmarked, "company_stir"),
-            "rating_indicator_detail": ratings.indicator_list(own_indicators),
-            "competitiveness_gaps": self._own_gaps,
+            "profile/rating_vs_benchmark": lambda: self._own(
+                ratings.against_benchmark(indicators, companies), "company_stir"
+            ),
+            "profile/rating_percentiles": lambda: self._own(ratings.percentiles(companies)),
+            "profile/rating_indicator_detail": lambda: ratings.indicator_list(own),
+            "profile/competitiveness_gaps": lambda: ratings.gaps(own),
+            "recommendations/competitiveness_gaps": lambda: ratings.gaps(own),
+            "market/rating_distribution": lambda: ratings.letter_distribution(companies),
+            "competitors/peer_rating_pivot": lambda: comparison.rating_pivot(
+                self._focus, self._pivot_peers, companies, indicators
+            ),
         }
 
-    def competitors(self) -> dict[str, DataFrame]:
-        """The capital's contractors and, if there are peers, the focus company beside them."""
-        deals, companies = self.warehouse.deals, self.warehouse.companies
-        in_capital = rankings.capital_contractors(deals, companies, self.warehouse.keywords)
-        sections = {"capital_competitors": in_capital}
-        if self.peers:
-            figures = self._key_figures([self.focus, *self.peers])
-            sections["peer_comparison"] = figures.drop("source")
-            sections["peer_rating_pivot"] = comparison.rating_pivot(
-                self.focus, self.peers, companies, self._indicators
-            )
-        return sections
-
-    def recommendations(self) -> dict[str, DataFrame]:
-        """Which buyers and tenders to go for, and which indicators to improve."""
-        keywords = self.warehouse.keywords
-        half_year = replace(LAST_HALF_YEAR, report_day=self.lookback.report_day)
-        buyers = market.biggest_customers(self._recent.where(keywords.in_capital()))
-        big = market.big_in_capital(
-            half_year.recent(self.warehouse.deals), keywords, BIG_TENDER_COST
+    def _recent_totals(self) -> _RecentTotals:
+        recent = self._lookback.recent(self._deals).withColumns(
+            {"month": month_start("deal_date"), "in_capital": self._keywords.in_capital()}
+        )
+        groupings = [[key] for key in ("month", "region", "provider_stir", "customer_name")]
+        return _RecentTotals(
+            *market.totals_by_each(recent, *groupings, ["customer_name", "in_capital"])
+        )
+
+    def _from_recent_totals(self) -> Sections:
+        totals, printed = self._recent_totals(), market.in_whole_money
+        won = totals.by_winner.toDF("stir", "total_wins", "volume", "avg_discount_pct")
+        standings = self._companies.drop(*won.columns[1:]).join(won, "stir", "left").withColumns(
+            {"total_wins": F.zeroifnull("total_wins"), "total_contract_value": or_zero("volume")}
         )
+        in_capital = totals.by_buyer_and_place.where("in_capital").drop("in_capital")
         return {
-            "capital_top_customers": market.in_whole_money(buyers),
-            "big_capital_tenders": market.largest_tenders(big, self.warehouse.companies),
-            "competitiveness_gaps": self._own_gaps,
+            "market/monthly_trend": lambda: printed(market.labelled_months(totals.by_month)),
+            "market/regional_distribution": lambda: printed(market.ranked_regions(totals.by_region)),
+            "market/top_customers": lambda: printed(market.ranked_customers(totals.by_buyer)),
+            "leaders/top_contractors": lambda: rankings.leading_contractors(
+                standings, self._keywords, self._focus
+            ),
+            "profile/focus_profile": lambda: comparison.listed_standings([self._focus], standings),
+            "profile/opportunity_metrics": lambda: rankings.opportunities(
+                self._own(self._companies), totals.by_winner.withColumnRenamed("volume", "deal_cost")
+            ),
+            "competitors/peer_comparison": lambda: comparison.listed_standings(
+                [self._focus, *self._peers], standings
+            ).drop("source"),
+            "recommendations/capital_top_customers": lambda: printed(
+                market.ranked_customers(in_capital)
+            ),
         }
 
-    def write(self, output_dir: str) -> None:
-        """Replace the export in the folder: readers see the whole old one or the whole new one."""
-        export = Datasets(self.warehouse.spark, output_dir)
-        for sheet in SHEETS:
-            for section, rows in getattr(self, sheet)().items():
-                export.write(f"{sheet}/{section}", rows)
-        export.commit(only_written=True)
+    def write(self, output_dir: str) -> Report:
+        """Replace the export in the folder, and return the sections as they were written."""
+        with Export(self._deals.sparkSession, output_dir) as export:
+            for sections in (self._from_deals, self._from_ratings, self._from_recent_totals):
+                for name, rows in sections().items():
+                    if self._peers or not name.startswith("competitors/peer_"):
+                        export.add(name, rows)
+            return _by_sheet(export.publish())
 
 
-def read_report(spark: SparkSession, output_dir: str) -> Report:
-    """The current export in ``output_dir``."""
-    export = Datasets(spark, output_dir)
+def _by_sheet(sections: dict[str, DataFrame]) -> Report:
     report: Report = {}
-    for name in export.names:
+    for name, rows in sections.items():
         sheet, section = name.split("/")
-        report.setdefault(sheet, {})[section] = export.read(name)
+        report.setdefault(sheet, {})[section] = rows
     return report
 
 
+def read_report(spark: SparkSession, output_dir: str) -> Report:
+    """The current export in ``output_dir``."""
+    names = exported_names(spark, output_dir)
+    return _by_sheet({name: spark.read.parquet(f"{output_dir}/{name}") for name in names})
+
+
 def section_figures(report: Report) -> DataFrame:
     """Each section's number of rows and the sum of its ``volume``, to reconcile an export."""
     return union_all(

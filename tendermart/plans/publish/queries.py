@@ -1,4 +1,4 @@
-"""Entry points of the export and of the full refresh.
+"""Entry points of the export, of the full refresh and of the reports served from the warehouse.
 
 Folders that the caller doesn't name are made under ``spark.checkpoint.dir``.
 """
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendermart.plans.enrich.job import enrich
 from tendermart.plans.ingest.all_sources import EVERYTHING, Selection, load_sources
+from tendermart.plans.ingest.deals import load_deal_pages
 from tendermart.plans.ingest.queries import discover_sources
-from tendermart.plans.publish import export
-from tendermart.scope import FOCUS, LAST_YEAR, PEERS, Lookback
+from tendermart.plans.publish import export, serving
+from tendermart.scope import FOCUS, LAST_YEAR, Lookback
 from tendermart.sources.scratch import new_folder
 from tendermart.sources.warehouse import Warehouse
 
@@ -22,12 +23,11 @@ def _published(
     warehouse: Warehouse,
     output_dir: str | None,
     focus: str,
-    peers: Sequence[str],
+    peers: Sequence[str] | None,
     lookback: Lookback,
 ) -> export.Report:
     output_dir = output_dir or new_folder(warehouse.spark, "report")
-    export.StrategyReport(warehouse, focus, peers, lookback).write(output_dir)
-    return export.read_report(warehouse.spark, output_dir)
+    return export.StrategyReport(warehouse, focus, peers, lookback).write(output_dir)
 
 
 def export_report_marts(
@@ -36,7 +36,7 @@ def export_report_marts(
     *,
     output_dir: str | None = None,
     focus: str = FOCUS,
-    peers: Sequence[str] = PEERS,
+    peers: Sequence[str] | None = None,
     lookback: Lookback = LAST_YEAR,
 ) -> DataFrame:
     """Write every section of the strategy report as a dataset, and count what was written."""
@@ -52,7 +52,7 @@ def full_refresh(
     output_dir: str | None = None,
     selection: Selection = EVERYTHING,
     focus: str = FOCUS,
-    peers: Sequence[str] = PEERS,
+    peers: Sequence[str] | None = None,
     lookback: Lookback = LAST_YEAR,
 ) -> DataFrame:
     """Go from landed responses to the finished report, and return its main rankings.
@@ -63,6 +63,22 @@ def full_refresh(
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     warehouse.report("feed_profile", discover_sources(spark, data_dir))
     warehouse.commit()
-    load_sources(warehouse, selection, lookback)
-    enrich(warehouse, lookback)
+    enrich(warehouse, lookback, unfilled=load_sources(warehouse, selection, lookback, fill=True))
     return export.headlines(_published(warehouse, output_dir, focus, peers, lookback))
+
+
+def serve_enriched_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    lookback: Lookback = LAST_YEAR,
+) -> DataFrame:
+    """Answer rankings and searches from stored statistics, before and after loading new deals.
+
+    Each answer is kept in full as a table named like before_top_contractors.
+    """
+    warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
+    before = serving.serve(warehouse, "before", lookback)
+    load_deal_pages(warehouse, warehouse.read("deal_pages"))
+    return before.unionByName(serving.serve(warehouse, "after", lookback))

@@ -45,12 +45,15 @@ def _cells(value: str, stirs: Sequence[str], stir_column: str = "stir") -> list[
 def key_figures(
     stirs: Sequence[str], companies: DataFrame, deals: DataFrame, lookback: Lookback
 ) -> DataFrame:
+    """``listed_standings``, with statistics computed from just these companies' deals."""
+    standings = with_tender_stats(companies, _of(deals, "provider_stir", stirs), lookback)
+    return listed_standings(stirs, standings)
+
+
+def listed_standings(stirs: Sequence[str], standings: DataFrame) -> DataFrame:
     """The known ones of the companies in the given order; the first is the focus company."""
-    standings = with_tender_stats(
-        _of(companies, "stir", stirs), _of(deals, "provider_stir", stirs), lookback
-    )
     first_mention = F.array_position(F.lit(list(stirs)), F.col("stir"))
-    return numbered(standings, [first_mention]).select(
+    return numbered(_of(standings, "stir", stirs), [first_mention]).select(
         "place", "stir", (F.col("stir") == stirs[0]).alias("is_focus"), "canonical_name", "region",
         "rating_letter", "rating_score", "total_wins",
         whole("total_contract_value").alias("volume"),

@@ -16,9 +16,11 @@ from tendermart.functions.measures import (
     region_label,
     whole,
 )
-from tendermart.operators.joins import lookup, union_all
+from tendermart.operators.joins import lookup, narrowed_to, union_all
 from tendermart.operators.ranking import numbered, top
 from tendermart.scope import Lookback
+from tendermart.sources.schemas import DEAL_COLUMNS
+from tendermart.sources.scratch import stage
 from tendermart.sources.settings import Keywords
 
 TOP_CUSTOMERS = 10
@@ -32,19 +34,40 @@ _QUANTILE_ACCURACY = 10_000
 _COST_PERCENTILES = (25, 50, 90, 99)
 
 
-def totals_by(deals: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per group: ``tenders``, their exact ``volume`` (null without costs) and ``avg_discount``."""
-    return deals.groupBy(*keys).agg(
+def _totals() -> list[Column]:
+    return [
         F.expr("count(*) AS tenders"),
         F.expr("sum(deal_cost) AS volume"),
         avg_discount().alias("avg_discount"),
-    )
+    ]
+
+
+def totals_by(deals: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per group: ``tenders``, their exact ``volume`` (null without costs) and ``avg_discount``."""
+    return deals.groupBy(*keys).agg(*_totals())
+
+
+def totals_by_each(deals: DataFrame, *groupings: Sequence[str]) -> list[DataFrame]:
+    """The ``totals_by`` each of several lists of columns, staged from one pass over the deals."""
+    keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))
+    grouped = deals.groupingSets([list(grouping) for grouping in groupings], *keys)
+    totals = stage(grouped.agg(F.grouping_id().alias("left_out"), *_totals()))
+
+    def of(grouping: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grouping)
+        return totals.where(f"left_out = {left_out}").drop("left_out", *set(keys) - set(grouping))
+
+    return [of(grouping) for grouping in groupings]
+
+
+def labelled_months(totals: DataFrame, *keys: str) -> DataFrame:
+    """From totals by the first day of a ``month`` to those of ``monthly_totals``."""
+    return totals.select(*keys, month_label("month").alias("deal_month"), "tenders", "volume")
 
 
 def monthly_totals(deals: DataFrame, *keys: str) -> DataFrame:
     """Per key and ``deal_month``: ``tenders`` and their exact ``volume``."""
-    months = totals_by(deals, *keys, month_start("deal_date").alias("month"))
-    return months.select(*keys, month_label("month").alias("deal_month"), "tenders", "volume")
+    return labelled_months(totals_by(deals, *keys, month_start("deal_date").alias("month")), *keys)
 
 
 def in_whole_money(rows: DataFrame) -> DataFrame:
@@ -56,15 +79,22 @@ def _by_volume(label: str) -> list[Column]:
     return [F.desc_nulls_first("volume"), F.asc_nulls_last(label)]
 
 
+def ranked_regions(totals: DataFrame) -> DataFrame:
+    """Totals by region in the order of their volume, spelled as they are on the deals."""
+    return numbered(totals, _by_volume("region")).withColumn("region", region_label())
+
+
 def region_totals(deals: DataFrame) -> DataFrame:
-    """The regions by volume, as they are spelled on the deals."""
-    placed = numbered(totals_by(deals, "region"), _by_volume("region"))
-    return placed.withColumn("region", region_label())
+    return ranked_regions(totals_by(deals, "region"))
+
+
+def ranked_customers(totals: DataFrame, limit: int = TOP_CUSTOMERS) -> DataFrame:
+    """Of totals by buyer, those with the largest volume."""
+    return top(totals, _by_volume("customer_name"), limit)
 
 
 def biggest_customers(deals: DataFrame, limit: int = TOP_CUSTOMERS) -> DataFrame:
-    """The buyers who awarded the largest volume."""
-    return top(totals_by(deals, "customer_name"), _by_volume("customer_name"), limit)
+    return ranked_customers(totals_by(deals, "customer_name"), limit)
 
 
 def headline_figures(deals: DataFrame) -> DataFrame:
@@ -161,11 +191,10 @@ def largest_tenders(
     deals: DataFrame, companies: DataFrame, limit: int = TOP_BIG_TENDERS
 ) -> DataFrame:
     """The dearest deals with their winners' ratings. Winners are looked up only for these."""
-    dearest = top(deals, [F.desc("deal_cost"), "deal_id"], limit)
-    winners = companies.selectExpr("stir AS provider_stir", "rating_letter AS winner_rating").join(
-        F.broadcast(dearest.select("provider_stir")), "provider_stir", "left_semi"
-    )
-    return dearest.join(F.broadcast(winners), "provider_stir", "left").select(
+    dearest = stage(top(deals.select(*DEAL_COLUMNS), [F.desc("deal_cost"), "deal_id"], limit))
+    letters = companies.selectExpr("stir AS provider_stir", "rating_letter AS winner_rating")
+    winners = narrowed_to(letters, dearest.select("provider_stir"))
+    return dearest.join(winners, "provider_stir", "left").select(
         "place",
         "deal_id",
         "deal_date",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendermart.operators.sizes import spread
 from tendermart.plans.enrich.classify import classify
 from tendermart.plans.enrich.regions import fill_regions
-from tendermart.plans.enrich.stats import with_tender_stats
+from tendermart.plans.enrich.stats import has_current_stats, standings, with_tender_stats
 from tendermart.plans.reports import comparison, market, profiles, rankings, ratings
 from tendermart.scope import (
     BIG_TENDER_COST,
@@ -22,6 +22,7 @@ from tendermart.scope import (
     LAST_HALF_YEAR,
     LAST_YEAR,
     PEERS,
+    PIVOT_PEERS,
     Lookback,
     dated,
 )
@@ -35,10 +36,6 @@ def _recent_deals(spark: SparkSession, data_dir: str, lookback: Lookback) -> Dat
     return lookback.recent(Warehouse(spark, data_dir).deals)
 
 
-def _standings(warehouse: Warehouse, lookback: Lookback) -> DataFrame:
-    return with_tender_stats(warehouse.companies, warehouse.deals, lookback)
-
-
 def _indicators(warehouse: Warehouse, latest_only: bool = False) -> DataFrame:
     indicators = ratings.rated_indicators(warehouse)
     return ratings.latest_only(indicators) if latest_only else indicators
@@ -172,8 +169,8 @@ def top_contractors(
 ) -> DataFrame:
     """Rank the contractors with most recent wins, marking the focus company and capital firms."""
     warehouse = Warehouse(spark, data_dir)
-    standings = _standings(warehouse, lookback)
-    return rankings.leading_contractors(standings, warehouse.keywords, focus, limit)
+    companies = standings(warehouse, lookback)
+    return rankings.leading_contractors(companies, warehouse.keywords, focus, limit)
 
 
 def contractor_highlights(
@@ -217,14 +214,14 @@ def company_leaderboard(
     spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
 ) -> DataFrame:
     """Rank all recent winners by wins, by volume and by rating."""
-    return rankings.leaderboard(_standings(Warehouse(spark, data_dir), lookback))
+    return rankings.leaderboard(standings(Warehouse(spark, data_dir), lookback))
 
 
 def company_position(
     spark: SparkSession, data_dir: str, *, stir: str = FOCUS, lookback: Lookback = LAST_YEAR
 ) -> DataFrame:
     """Show a company's ranks by wins, volume and rating among contractors, beside the leaders."""
-    return rankings.position(_standings(Warehouse(spark, data_dir), lookback), stir)
+    return rankings.position(standings(Warehouse(spark, data_dir), lookback), stir)
 
 
 def search_companies(
@@ -238,8 +235,10 @@ def search_companies(
     """Find companies by a piece of any name they have had; ``%`` and ``_`` are wildcards."""
     terms = [terms] if isinstance(terms, str) else terms
     warehouse = Warehouse(spark, data_dir)
-    standings = with_tender_stats(spread(warehouse.companies, "stir"), warehouse.deals, lookback)
-    return rankings.search(standings, terms, limit)
+    companies = spread(warehouse.companies, "stir")
+    if not has_current_stats(warehouse, lookback):
+        companies = with_tender_stats(companies, warehouse.deals, lookback)
+    return rankings.search(companies, terms, limit)
 
 
 def opportunity_metrics(
@@ -259,7 +258,7 @@ def rated_participation(
     spark: SparkSession, data_dir: str, *, lookback: Lookback = LAST_YEAR
 ) -> DataFrame:
     """Count, per letter, the well-rated companies and those among them that win tenders."""
-    return ratings.participation(_standings(Warehouse(spark, data_dir), lookback))
+    return ratings.participation(standings(Warehouse(spark, data_dir), lookback))
 
 
 def rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,9 +379,9 @@ def peer_comparison(
 
 
 def peer_rating_pivot(
-    spark: SparkSession, data_dir: str, *, focus: str = FOCUS, peers: Sequence[str] = PEERS
+    spark: SparkSession, data_dir: str, *, focus: str = FOCUS, peers: Sequence[str] = PIVOT_PEERS
 ) -> DataFrame:
-    """Set the category points of the focus company and its peers side by side."""
+    """Set the category points of the focus company and of each peer, in order, side by side."""
     warehouse = Warehouse(spark, data_dir)
     return comparison.rating_pivot(focus, peers, warehouse.companies, _indicators(warehouse))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 REPORT_DAY = date(2026, 3, 15)
 FOCUS = "900000002"
 PEERS = ("900000003", "900000001")
+PIVOT_PEERS = ("900000001", "900000003")
 BIG_TENDER_COST = 500_000_000
 
 
+def today() -> date:
+    return datetime.now(UTC).date()
+
+
 def add_months(day: date, months: int) -> date:
     """Move a day by whole months, ending on the month's last day where it is shorter."""
     year, month_index = divmod(day.year * 12 + day.month - 1 + months, 12)
@@ -65,6 +70,18 @@ class Lookback:
     def recent(self, deals: DataFrame) -> DataFrame:
         return dated(deals, self.first_day)
 
+    def now(self) -> Lookback:
+        """The lookback that holds at this moment; a running stream asks before every batch."""
+        return self
+
+
+@dataclass(frozen=True)
+class MovingLookback(Lookback):
+    """A lookback whose report day keeps up with the calendar."""
+
+    def now(self) -> Lookback:
+        return Lookback(max(self.report_day, today()), self.months)
+
 
 LAST_YEAR = Lookback(months=12)
 LAST_HALF_YEAR = Lookback(months=6)

@@ -2,15 +2,16 @@
 
 Plain Parquet can neither be overwritten while it is read nor changed across tables at once. So
 each write goes to a new folder, and a small JSON manifest, written last, names the folders that
-are current. A job that stops half-way has changed nothing, and no file is ever deleted.
+are current. A job that stops half-way has changed nothing, and no commit deletes a file.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
+def written_in(folder: str) -> int:
+    """The version whose commit added one of a dataset's folders."""
+    return int(re.match(r"write=v(\d+)-", folder)[1])
+
+
 class Datasets:
     """The datasets under one folder, as of its last commit plus this object's own writes.
 
@@ -53,6 +59,7 @@ class Datasets:
         self._folder = Folder(spark, root)
         self._writers = ThreadPoolExecutor(_PARALLEL_WRITES)
         self._writes: dict[str, Future[dict]] = {}
+        self.own_folders: list[str] = []
         self._manifest = {"version": 0, "properties": {}, "datasets": {}}
         manifests = [name for name in self._folder.list(_MANIFESTS) if name.endswith(".json")]
         if manifests:
@@ -66,50 +73,59 @@ class Datasets:
     def properties(self) -> dict[str, str]:
         return self._manifest["properties"]
 
+    @property
+    def version(self) -> int:
+        return self._manifest["version"]
+
+    @property
+    def manifest_pattern(self) -> str:
+        """A path pattern that gains one file with every commit."""
+        return f"{self.root}/{_MANIFESTS}/*.json"
+
     @property
     def names(self) -> list[str]:
         return list({**self._manifest["datasets"], **self._writes})
 
-    def folder_count(self, name: str) -> int:
-        return len(self._entry(name)["folders"]) if name in self.names else 0
+    def folders(self, name: str) -> list[str]:
+        """A dataset's current folders: those of whole writes, or of their partitions."""
+        return self._entry(name)["folders"] if name in self.names else []
 
-    def read(self, name: str) -> DataFrame:
-        entry = self._entry(name)
-        schema = StructType.fromJson(entry["schema"])
-        if not entry["folders"]:
+    def read(self, name: str, only: Callable[[str], bool] | None = None) -> DataFrame:
+        """The rows of a dataset, or of those of its ``folders`` that ``only`` accepts."""
+        schema = StructType.fromJson(self._entry(name)["schema"])
+        paths = [f"{self.root}/{name}/{folder}" for folder in filter(only, self.folders(name))]
+        if not paths:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         with setting_default(self._spark, *_DIRECT_LISTING):
-            rows = reader.parquet(*[f"{self.root}/{name}/{folder}" for folder in entry["folders"]])
+            rows = reader.parquet(*paths)
         return rows.drop("write")
 
     def write(
         self,
         name: str,
         rows: DataFrame,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
         replaces: Collection[str] | None = None,
     ) -> None:
         """Start writing rows of a dataset. Others see them only after ``commit``.
 
-        They supersede the whole dataset if ``replaces`` is None, else only the partitions with
-        those values of ``partition_by``. An empty collection therefore appends.
+        They supersede the whole dataset if ``replaces`` is None, else only those of its
+        ``folders``. An empty collection therefore appends.
         """
-        kept = []
-        if replaces is not None and name in self.names:
-            replaced = tuple(f"/{partition_by}={value}" for value in replaces)
-            kept = [path for path in self._entry(name)["folders"] if not path.endswith(replaced)]
+        kept = [] if replaces is None else [f for f in self.folders(name) if f not in replaces]
         # The write stays in the caller's job group, so cancelling that cancels it too.
         in_job_group = inheritable_thread_target(self._spark)(self._write)
         self._writes[name] = self._writers.submit(in_job_group, name, rows, partition_by, kept)
 
-    def commit(self, *, only_written: bool = False, **properties: str) -> None:
-        """Publish all writes at once; ``only_written`` retires every other dataset."""
-        version = self._manifest["version"] + 1
-        entries = {
-            name: self._entry(name) for name in (self._writes if only_written else self.names)
+    def commit(self, **properties: str) -> None:
+        """Publish all writes at once. Properties that aren't given keep their values."""
+        version = self.version + 1
+        manifest = {
+            "version": version,
+            "properties": self.properties | properties,
+            "datasets": {name: self._entry(name) for name in self.names},
         }
-        manifest = {"version": version, "properties": properties, "datasets": entries}
         try:
             self._folder.create_text(f"{_MANIFESTS}/{version:010d}.json", json.dumps(manifest))
         except FileExistsError as taken:
@@ -136,14 +152,21 @@ class Datasets:
             return self._writes[name].result()
         return self._manifest["datasets"][name]
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> dict:
-        folder = f"write=v{self._manifest['version'] + 1}-{uuid.uuid4().hex[:12]}"
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], kept: list[str]
+    ) -> dict:
+        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        self.own_folders.append(f"{self.root}/{name}/{folder}")
         # Rebalancing gathers a small partition in one file and spreads a large one over many.
-        balanced = rows.hint("rebalance", partition_by) if partition_by else rows
+        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
         writer = balanced.write.options(**self._parquet_options)
-        writer.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
+        writer.parquet(f"{self.root}/{name}/{folder}", partitionBy=list(partition_by))
         added = [folder]
-        if partition_by:
-            inside = self._folder.list(f"{name}/{folder}")
-            added = [f"{folder}/{part}" for part in inside if part.startswith(partition_by)]
+        for column in partition_by:
+            added = [
+                f"{parent}/{part}"
+                for parent in added
+                for part in self._folder.list(f"{name}/{parent}")
+                if part.startswith(f"{column}=")
+            ]
         return {"schema": rows.schema.jsonValue(), "folders": kept + added}

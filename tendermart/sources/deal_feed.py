@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.dates import iso_day
-from tendermart.functions.payloads import as_text, is_object, is_valid_json, parse_payload, part
+from tendermart.functions.payloads import (
+    as_text,
+    exact_json,
+    has_long_number,
+    is_object,
+    is_valid_json,
+    part,
+    with_document,
+)
 from tendermart.functions.text import first_contained, searchable, strip
 from tendermart.sources.responses import distinct_responses
 from tendermart.sources.schemas import MAX_NAME, MAX_STIR, MONEY, feed_position
@@ -38,7 +46,7 @@ END"""
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``bad_page`` (the payload is no JSON) and ``elements``, those of its top-level array."""
     return (
-        pages.withColumn("document", parse_payload("payload"))
+        with_document(pages)
         .withColumns({
             "bad_page": ~is_valid_json("document"),
             "elements": part("document", "", "array<variant>"),
@@ -61,16 +69,15 @@ def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
     """
     parsed = parse_pages(distinct_responses(pages, "page_id"))
     texts = "from_json(payload, 'array<string>')" if keep_raw else "CAST(array() AS array<string>)"
-    elements = parsed.selectExpr(
+    elements = parsed.withColumn("long_numbers", has_long_number("payload")).selectExpr(
         *PAGE_COLUMNS,
         "bad_page",
+        "long_numbers",
         "IF(bad_page, payload, NULL) AS bad_payload",
         "elements AS element",
         f"{texts} AS text",
     ).selectExpr(
-        *PAGE_COLUMNS,
-        "bad_page",
-        "bad_payload",
+        "* EXCEPT (element, text)",
         "posexplode_outer(arrays_zip(element, text)) AS (index, entry)",
     )
     sent = elements.withColumns({
@@ -83,6 +90,7 @@ def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
         "stir_text": strip(as_text("sent.provider_inn")),
         "bidders_text": as_text("sent.participants_count"),
         "deal_date": iso_day("sent.deal_date"),
+        "record_text": exact_json(F.col("entry.text"), F.col("entry.element"), F.col("long_numbers")),
     })
     typed = sent.selectExpr(
         *PAGE_COLUMNS,
@@ -100,7 +108,7 @@ def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
         "deal_date",
         "coalesce(sent.category_name, '') AS deal_description",
         "try_cast(coalesce(bidders_text, '0') AS int) AS participants_count",
-        *(["coalesce(entry.text, bad_payload) AS raw_text"] if keep_raw else []),
+        *(["coalesce(record_text, bad_payload) AS raw_text"] if keep_raw else []),
     )
     return typed.withColumn("problem", F.expr(_PROBLEM)).drop("id_text")
 

@@ -37,6 +37,18 @@ class Folder:
         entries = self.file_system.listStatus(self.hadoop_path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str = "") -> int:
+        """The bytes of all files inside a subfolder."""
+        return self.file_system.getContentSummary(self.hadoop_path(name)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name; never replace one."""
+        target = self.hadoop_path(new_name)
+        self.file_system.mkdirs(target.getParent())
+        with _RENAMING:
+            if self.has(new_name) or not self.file_system.rename(self.hadoop_path(name), target):
+                raise FileExistsError(f"{self.path}/{new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self.hadoop_path(name))
         try:
@@ -46,12 +58,10 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content at once; never replace one."""
-        draft = self.hadoop_path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self.file_system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self.file_system.create(self.hadoop_path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _RENAMING:
-            if self.has(name) or not self.file_system.rename(draft, self.hadoop_path(name)):
-                raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.functions.payloads import as_text, as_text_or_empty, is_object, parse_payload, part
+from tendermart.functions.payloads import as_text, as_text_or_empty, is_object, part, with_document
 from tendermart.functions.text import clean_company_name, strip
 from tendermart.sources.responses import distinct_responses
 from tendermart.sources.schemas import (
@@ -39,7 +39,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Add a page's ``elements``, null if it holds no list, and the list's ``announced_total``."""
     total = as_text(part("document", ".data.total", "variant"))
     return (
-        pages.withColumn("document", parse_payload("payload"))
+        with_document(pages)
         .withColumns({
             "elements": part("document", ".data.data", "array<variant>"),
             "announced_total": total.try_cast("bigint"),

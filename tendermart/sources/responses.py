@@ -3,16 +3,55 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tendermart.operators.sizes import spread
+from tendermart.operators.sizes import fits_broadcast, spread, spreads_itself
+from tendermart.sources.datasets import no_rows
+from tendermart.sources.files import Folder
 from tendermart.sources.schemas import LANDED_TABLES
+from tendermart.sources.scratch import stage
+
+_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def distinct_responses(responses: DataFrame, id_column: str) -> DataFrame:
-    """One row per response, partitioned for parsing. Rows with the same id are copies."""
+    """One row per response, partitioned for parsing. Rows with the same id are copies.
+
+    In a large feed, the repeated ids are first found from the id column alone. If they pass the
+    broadcast size check, no payloads but theirs are shuffled.
+    """
+    if spreads_itself(responses):
+        counts = responses.groupBy(id_column).count()
+        repeated = stage(counts.where("count > 1").select(id_column))
+        if fits_broadcast(repeated):
+            single, copied = (
+                responses.join(F.broadcast(repeated), id_column, how)
+                for how in ("left_anti", "left_semi")
+            )
+            return single.unionByName(copied.dropDuplicates([id_column]))
     return spread(responses, id_column).dropDuplicates([id_column])
 
 
+def write_response_lines(responses: DataFrame, folder: str) -> None:
+    """Save the rows of a landed table into a new folder, as one JSON object per line."""
+    responses.write.options(**_MICROSECONDS).json(folder)
+
+
+def read_saved_responses(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The rows of a landed table from a folder of JSON files; none if there is no such folder.
+
+    The files are either lines as ``write_response_lines`` saves them, or single responses in the
+    layout of ``read_response_files``. A line that isn't such a row is an error, not a lost page.
+    """
+    names = Folder(spark, folder).list()
+    if not names:
+        return no_rows(spark, StructType.fromDDL(LANDED_TABLES[feed].ddl))
+    if any("=" in name for name in names):
+        return read_response_files(spark, folder, feed)
+    return spark.read.json(folder, LANDED_TABLES[feed].ddl, mode="FAILFAST")
+
+
 def read_response_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Responses that a collector saved one to a file, as the rows of a landed table.
 

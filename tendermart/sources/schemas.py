@@ -38,7 +38,7 @@ class Table:
     columns: Mapping[str, str]
     # The date column and the month folder derived from it, for tables that are split by month.
     split_by: tuple[str, str] | None = None
-    # The key whose hash splits a table without such a date, once it is large.
+    # The key whose hash splits a table, or each of its months, once it is large.
     hashed_by: str | None = None
     # Tables that the jobs themselves start may be missing from the input.
     starts_empty: bool = False
@@ -105,6 +105,7 @@ WAREHOUSE_TABLES = {
             "last_position": POSITION,
         },
         split_by=("deal_date", "deal_month"),
+        hashed_by="deal_id",
     ),
     "companies": Table(
         {
@@ -156,6 +157,7 @@ WAREHOUSE_TABLES = {
             "rating_date": "date",
             "scraped_at": "timestamp",
             "last_position": POSITION,
+            "added_by_load": "boolean",
         },
         split_by=("rating_date", "rating_month"),
     ),
@@ -210,6 +212,21 @@ WAREHOUSE_TABLES = {
     ),
 }
 
+# What a stream needs to remember of each deal in order to take its figures back.
+_LIVE_DEALS = Table(
+    {
+        "deal_id": "bigint",
+        "provider_stir": "string",
+        "deal_date": "date",
+        "start_cost": MONEY,
+        "deal_cost": MONEY,
+        "first_position": POSITION,
+        "last_position": POSITION,
+    },
+    hashed_by="deal_id",
+    starts_empty=True,
+)
+
 JOB_TABLES = {
     "deal_quarantine": Table(
         {
@@ -223,8 +240,44 @@ JOB_TABLES = {
         starts_empty=True,
     ),
     "loaded_responses": Table({"source": "string", "response_id": "bigint"}, starts_empty=True),
-    "trend_contributions": Table(
-        {"deal_id": "bigint", "position": POSITION, "deal_date": "date", "deal_cost": MONEY},
+    "response_ledger": Table(
+        {
+            "feed": "string",
+            "response_id": "bigint",
+            "run_id": "bigint",
+            "readable": "boolean",
+            "records": "bigint",
+            "kept": "bigint",
+            "latest": "bigint",
+        },
+        starts_empty=True,
+    ),
+    "trend_contributions": _LIVE_DEALS,
+    "stats_contributions": _LIVE_DEALS,
+    "live_winner_days": Table(
+        {
+            "stir": "string",
+            "deal_date": "date",
+            "deals": "bigint",
+            "volume": MONEY_TOTAL,
+            "discounted": "bigint",
+            "discount_sum": "decimal(38,13)",
+        },
+        hashed_by="stir",
+        starts_empty=True,
+    ),
+    "live_company_stats": Table(
+        {
+            "stir": "string",
+            "report_day": "date",
+            "total_wins": "bigint",
+            "total_contract_value": MONEY_TOTAL,
+            "avg_discount_pct": "double",
+            "first_tender_date": "date",
+            "last_tender_date": "date",
+            "expired": "bigint",
+        },
+        hashed_by="stir",
         starts_empty=True,
     ),
     "live_monthly_trend": Table(

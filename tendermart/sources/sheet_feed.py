@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.dates import utc_day
-from tendermart.functions.payloads import as_text_or_empty, parse_payload, part
+from tendermart.functions.payloads import (
+    as_text_or_empty,
+    exact_json,
+    has_long_number,
+    part,
+    with_document,
+)
 from tendermart.functions.text import strip
 from tendermart.sources.responses import distinct_responses
 from tendermart.sources.schemas import MAX_CODE, POINTS, feed_position
@@ -51,10 +57,15 @@ def rating_sheets(responses: DataFrame) -> DataFrame:
         F.coalesce(F.to_json(part("document", ".data.ballar", "variant")), F.lit("{}")),
     )
     in_order = F.transform(F.json_object_keys("categories_json"), _named_indicators)
+    suspect = F.col("usable") & F.col("long_numbers")
+    documents = {
+        name: exact_json(F.col(name), part("document", path, "variant"), suspect)
+        for name, path in {"categories_json": ".data.ballar", "indicators_json": ".data"}.items()
+    }
     return (
-        distinct_responses(responses, "response_id")
-        .withColumn("document", parse_payload("payload"))
+        with_document(distinct_responses(responses, "response_id"))
         .withColumns({
+            "long_numbers": has_long_number("payload"),
             "rating_date": utc_day("fetched_at"),
             "position": feed_position("response_id"),
             "usable": F.coalesce(succeeded & has_data, F.lit(False)),
@@ -64,15 +75,15 @@ def rating_sheets(responses: DataFrame) -> DataFrame:
             "categories_json": F.when(F.col("usable"), agencies_json),
             "indicators_json": F.expr("IF(usable, get_json_object(payload, '$.data'), NULL)"),
         })
-        .withColumn("indicators", F.flatten(in_order))
-        .drop("payload", "document", "agencies")
+        .withColumns({"indicators": F.flatten(in_order), **documents})
+        .drop("payload", "document", "agencies", "long_numbers")
     )
 
 
-def sheet_indicators(sheets: DataFrame) -> DataFrame:
+def sheet_indicators(sheets: DataFrame, *further_columns: str) -> DataFrame:
     """One row per indicator, numbered within its sheet; one without key is coded by its name."""
     slug = F.substring(F.translate(strip(F.lower("indicator_name")), " ", "_"), 1, MAX_CODE)
-    sheet_columns = ("response_id", "stir", "fetched_at", "rating_date")
+    sheet_columns = ("response_id", "stir", "fetched_at", "rating_date", *further_columns)
     # An inner explode would make Spark build each list a second time, just to test its size.
     return (
         sheets.selectExpr(*sheet_columns, "posexplode_outer(indicators) AS (index, indicator)")

@@ -7,9 +7,10 @@ yet is read from the input.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from tendermart.functions.dates import month_label
 from tendermart.functions.measures import discount_pct
 from tendermart.operators.sizes import input_bytes
-from tendermart.sources.datasets import Datasets, no_rows
+from tendermart.sources.datasets import Datasets, no_rows, written_in
 from tendermart.sources.files import Folder
 from tendermart.sources.schemas import TABLES, Table
 from tendermart.sources.scratch import Scratch, new_folder
@@ -29,6 +30,8 @@ BUCKET_BYTES = 256 * 1024 * 1024
 
 # Bucket folders are named like bucket_of_64=17, so a table itself says how it is hashed.
 _BUCKET = "bucket_of_"
+# A table that is split by month gets buckets as if it spanned this many.
+_USUAL_MONTHS = 48
 _RAW_JSON_COLUMNS = ("raw_record", "raw_text", "categories_json", "indicators_json")
 _PARQUET_OPTIONS = {
     # As quick as the default codec on these tables, at half the size.
@@ -39,20 +42,28 @@ _PARQUET_OPTIONS = {
 }
 
 
-class _Split(NamedTuple):
-    column: str
-    value: Column
-
-
-def _split(table: Table, buckets: int, source: str | None = None) -> _Split | None:
-    """The folder column of a table, computed from ``source`` or else from its own date or key."""
+def _folder_columns(table: Table, buckets: int) -> dict[str, Column]:
+    """What a table's folders are split by: the month of its date, the bucket of its key, or both."""
+    columns = {}
     if table.split_by:
         day, month = table.split_by
-        return _Split(month, month_label(source or day))
+        columns[month] = month_label(day)
     if buckets > 1:
-        bucket = f"string(pmod(xxhash64({source or table.hashed_by}), {buckets}))"
-        return _Split(f"{_BUCKET}{buckets}", F.expr(bucket))
-    return None
+        bucket = f"string(pmod(xxhash64({table.hashed_by}), {buckets}))"
+        columns[f"{_BUCKET}{buckets}"] = F.expr(bucket)
+    return columns
+
+
+def _bucket_count(folders: list[str]) -> int:
+    hashed = re.search(rf"/{_BUCKET}(\d+)=", folders[0]) if folders else None
+    return int(hashed[1]) if hashed else 1
+
+
+def _holding(rows: DataFrame, columns: dict[str, Column]) -> Callable[[str], bool]:
+    """Whether a folder is the place of any of the rows, judging by its last folder columns."""
+    path = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in columns.items()))
+    paths = {found for (found,) in rows.select(path).distinct().collect()}
+    return lambda folder: "/".join(folder.split("/")[-len(columns) :]) in paths
 
 
 class Warehouse:
@@ -64,19 +75,39 @@ class Warehouse:
         self._datasets = Datasets(spark, folder, _PARQUET_OPTIONS)
         self.input_dir = str(input_dir or self._datasets.properties.get("input_dir", folder))
         self._scans: dict[str, DataFrame] = {}
+        self._notes: dict[str, str] = {}
         self._scratch: Scratch | None = None
 
     @classmethod
     def for_job(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
         """Continue the warehouse that either folder holds, or start one in the shared folder."""
-        if not warehouse_dir and Datasets(spark, data_dir).names:
-            return cls(spark, data_dir)
-        return cls(spark, warehouse_dir or new_folder(spark, "warehouse"), data_dir)
+        given = cls(spark, data_dir)
+        if not given.version:
+            return cls(spark, warehouse_dir or new_folder(spark, "warehouse"), data_dir)
+        folders = {Folder(spark, path).absolute_path for path in (data_dir, warehouse_dir) if path}
+        if len(folders) > 1:
+            raise ValueError(f"{data_dir} is a warehouse itself and can't be the input of another")
+        return given
 
     @property
     def folder(self) -> str:
         return self._datasets.root
 
+    @property
+    def version(self) -> int:
+        """The number of commits that this view includes."""
+        return self._datasets.version
+
+    @property
+    def own_folders(self) -> list[str]:
+        """The folders that this very object has written, committed or not."""
+        return self._datasets.own_folders
+
+    @property
+    def commit_pattern(self) -> str:
+        """A path pattern that gains one file with every commit, for streams to watch."""
+        return self._datasets.manifest_pattern
+
     @property
     def deals(self) -> DataFrame:
         return self.read("tender_results")
@@ -109,6 +140,29 @@ class Warehouse:
                 self._scans[name] = self.read_input(name, optional=optional)
         return self._scans[name]
 
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least a table's rows with these hashed keys; other buckets are not even listed."""
+        buckets = _bucket_count(self._datasets.folders(name))
+        if buckets == 1:
+            return self.read(name)
+        by_bucket = _folder_columns(replace(TABLES[name], split_by=None), buckets)
+        return self._datasets.read(name, _holding(keys, by_bucket))
+
+    def read_since(self, name: str, version: int) -> DataFrame:
+        """At least a written table's rows that were added or changed after that version."""
+        return self._datasets.read(name, lambda folder: written_in(folder) > version)
+
+    def last_change(self, name: str) -> int:
+        """The version that last wrote rows of a table, counting this job's; 0 if none did."""
+        return max(map(written_in, self._datasets.folders(name)), default=0)
+
+    def noted(self, topic: str) -> str | None:
+        return self._notes.get(topic, self._datasets.properties.get(topic))
+
+    def note(self, topic: str, value: str) -> None:
+        """Keep a short fact about the tables with the next commit, until another replaces it."""
+        self._notes[topic] = value
+
     def has_input(self, name: str) -> bool:
         return Folder(self.spark, self.input_dir).has(f"{name}.parquet")
 
@@ -121,34 +175,39 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Start writing a whole table. Its present size decides how many hash buckets it gets."""
-        size = input_bytes(self.read(name, optional=True)) if TABLES[name].hashed_by else 0
-        self._write(name, rows, buckets=size // BUCKET_BYTES + 1, replaces=None)
+        self._write(name, rows, self._buckets_for(name), replaces=None)
 
     def update(
         self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Start rewriting only the months or buckets of a table that a change touches.
+        """Start rewriting only the months and buckets of a table that a change touches.
 
-        ``touched`` has one column: the dates that changed rows have or get, or their hashed keys.
-        A table that isn't split yet is changed as a whole.
+        ``touched`` has the table's date and hashed key, as far as it is split by them, with the
+        values that changed rows have or get. A table is changed as a whole if it isn't split yet,
+        or if it has grown to need twice its buckets.
         """
-        stored = self.read(name)
-        bucket_columns = [c for c in stored.columns if c.startswith(_BUCKET)]
-        buckets = int(bucket_columns[0].removeprefix(_BUCKET)) if bucket_columns else 1
-        split = _split(TABLES[name], buckets, touched.columns[0])
-        if not (split and self.has_written(name)):
-            self.replace(name, change(stored))
-            return
-        parts = [part for (part,) in touched.select(split.value).distinct().collect()]
-        affected = stored.where(f"{split.column} IN ({', '.join(map(repr, parts)) or 'NULL'})")
-        self._write(name, change(affected), buckets, replaces=parts)
+        folders = self._datasets.folders(name)
+        buckets = _bucket_count(folders)
+        columns = _folder_columns(TABLES[name], buckets)
+        if not (columns and folders) or self._buckets_for(name) >= 2 * buckets:
+            self.replace(name, change(self.read(name)))
+        elif not touched.select(*columns.values()).isEmpty():
+            affected = _holding(touched, columns)
+            changed = change(self._datasets.read(name, affected))
+            self._write(name, changed, buckets, replaces=set(filter(affected, folders)))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Start writing further rows of an unsplit table. Once in a while its parts are merged."""
-        if self._datasets.folder_count(name) < MAX_APPENDED_PARTS:
-            self._write(name, rows, buckets=1, replaces=())
-        else:
-            self.replace(name, self.read(name).unionByName(rows, allowMissingColumns=True))
+        """Start writing further rows of an unsplit table.
+
+        Once it has many parts, the smaller half of them is merged into the new one.
+        """
+        parts, merged = self._datasets.folders(name), []
+        if len(parts) >= MAX_APPENDED_PARTS:
+            by_size = sorted(parts, key=Folder(self.spark, f"{self.folder}/{name}").size)
+            merged = by_size[: len(parts) // 2 + 1]
+            small = self._datasets.read(name, lambda part: part in merged)
+            rows = small.unionByName(rows, allowMissingColumns=True)
+        self._write(name, rows, buckets=1, replaces=merged)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Start writing a job's account of itself as a table, in place of the last one."""
@@ -157,12 +216,14 @@ class Warehouse:
 
     def commit(self) -> None:
         """Wait for the writes since the last commit and publish them in one step."""
-        self._datasets.commit(input_dir=Folder(self.spark, self.input_dir).absolute_path)
+        input_dir = Folder(self.spark, self.input_dir).absolute_path
+        self._datasets.commit(input_dir=input_dir, **self._notes)
 
     def roll_back(self) -> None:
         """Give up the writes since the last commit."""
         self._datasets.roll_back()
         self._scans.clear()
+        self._notes.clear()
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several of this job's steps need once."""
@@ -175,6 +236,11 @@ class Warehouse:
             self._scratch.discard()
             self._scratch = None
 
+    def _buckets_for(self, name: str) -> int:
+        table = TABLES[name]
+        size = input_bytes(self.read(name, optional=True)) if table.hashed_by else 0
+        return size // (BUCKET_BYTES * (_USUAL_MONTHS if table.split_by else 1)) + 1
+
     def _write(
         self, name: str, rows: DataFrame, buckets: int, replaces: Collection[str] | None
     ) -> None:
@@ -182,8 +248,6 @@ class Warehouse:
         if "discount_pct" in table.columns:
             rows = rows.withColumn("discount_pct", discount_pct())
         rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
-        if split := _split(table, buckets):
-            self._datasets.write(name, rows.withColumn(*split), split.column, replaces)
-        else:
-            self._datasets.write(name, rows, replaces=replaces)
+        columns = _folder_columns(table, buckets)
+        self._datasets.write(name, rows.withColumns(columns), list(columns), replaces)
         self._scans.pop(name, None)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tendermart.plans.reports.market import big_in_capital, with_winner
 from tendermart.scope import Lookback
 from tendermart.sources.warehouse import Warehouse
-from tendermart.streaming.runner import CATCH_UP, Pace, landing, start
+from tendermart.streaming.runner import CATCH_UP, Pace, commits, landing, start
+
+_DEALS = "tender_results"
+_ALERTED_VERSION = "alerted_version"
 
 
 def raise_alerts(warehouse: Warehouse, big_deals: DataFrame, focus: str) -> None:
@@ -34,11 +35,24 @@ def raise_alerts(warehouse: Warehouse, big_deals: DataFrame, focus: str) -> None
 def start_alerts(
     warehouse: Warehouse, focus: str, lookback: Lookback, min_cost: int, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep appending to the table big_tender_alerts as files of deals arrive."""
-    deals = lookback.recent(landing(warehouse, "tender_results", pace))
-    big_deals = big_in_capital(deals, warehouse.keywords, min_cost).select(
-        "deal_id", "deal_date", "customer_name", "deal_cost", "provider_stir"
-    )
-    return start(
-        warehouse, "big_tender_alerts", big_deals, partial(raise_alerts, focus=focus), pace
-    )
+    """Keep appending to the table big_tender_alerts as deals are stored.
+
+    Until a job writes the warehouse's deals, those are the input's files. From then on every
+    commit wakes the stream, which reads the parts of the table written since its last alerts.
+    """
+
+    def on_arrival(current: Warehouse, batch: DataFrame) -> None:
+        alerted = int(current.noted(_ALERTED_VERSION) or 0)
+        if current.last_change(_DEALS) > alerted:
+            deals = current.read_since(_DEALS, alerted)
+            current.note(_ALERTED_VERSION, str(current.version))
+        else:
+            deals = batch.where("is_commit IS NULL")
+            if current.has_written(_DEALS) or deals.isEmpty():
+                return
+        big_deals = big_in_capital(lookback.now().recent(deals), current.keywords, min_cost)
+        raise_alerts(current, big_deals, focus)
+
+    landed = big_in_capital(landing(warehouse, _DEALS, pace), warehouse.keywords, min_cost)
+    arrivals = landed.unionByName(commits(warehouse), allowMissingColumns=True)
+    return start(warehouse, "stored_tender_alerts", arrivals, on_arrival, pace)

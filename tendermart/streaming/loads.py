@@ -7,49 +7,29 @@ also counted only once in the run log.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tendermart.plans.ingest.deals import load_deal_pages
 from tendermart.plans.ingest.listing import load_listing_pages
-from tendermart.plans.ingest.run_log import (
-    DEAL_RUN,
-    LISTING_RUN,
-    SHEET_RUN,
-    Counting,
-    not_yet_loaded,
-)
 from tendermart.plans.ingest.sheets import load_rating_sheets
 from tendermart.sources.warehouse import Warehouse
-from tendermart.streaming.runner import CATCH_UP, Pace, landing, start
-
-Load = Callable[[Warehouse, DataFrame, Counting], object]
-
+from tendermart.streaming.runner import CATCH_UP, BatchJob, Pace, landing, start
 
-def _start_load(
-    warehouse: Warehouse, feed: str, source: str, id_column: str, load: Load, pace: Pace
-) -> StreamingQuery:
-    def load_unseen(current: Warehouse, responses: DataFrame) -> None:
-        unseen = not_yet_loaded(current, responses, source, id_column)
-        load(current, unseen, Counting.AFTER_EARLIER_BATCHES)
 
-    return start(warehouse, feed, landing(warehouse, feed, pace), load_unseen, pace)
+def _start_load(warehouse: Warehouse, feed: str, load: BatchJob, pace: Pace) -> StreamingQuery:
+    return start(warehouse, feed, landing(warehouse, feed, pace), load, pace)
 
 
 def start_deal_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep deals, winners, the quarantine and the run log current."""
-    return _start_load(warehouse, "deal_pages", DEAL_RUN, "page_id", load_deal_pages, pace)
+    return _start_load(warehouse, "deal_pages", load_deal_pages, pace)
 
 
 def start_listing_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep companies' names, regions and ratings current."""
-    return _start_load(warehouse, "listing_pages", LISTING_RUN, "page_id", load_listing_pages, pace)
+    return _start_load(warehouse, "listing_pages", load_listing_pages, pace)
 
 
 def start_sheet_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ratings, criteria, snapshots and headcounts current."""
-    return _start_load(
-        warehouse, "rating_details", SHEET_RUN, "response_id", load_rating_sheets, pace
-    )
+    return _start_load(warehouse, "rating_details", load_rating_sheets, pace)

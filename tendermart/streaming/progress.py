@@ -1,7 +1,8 @@
 """Hourly counters of running deal collections.
 
 Pages are reduced to a few numbers before they are shuffled. Spark's state store then holds one id
-per page, to drop repeats, and one row per run and hour.
+per page, to drop repeats, and one row per run and hour. No page is ever too late, so that state
+only grows; it is kept in RocksDB, on disk and off the heap.
 """
 
 from __future__ import annotations
@@ -13,11 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tendermart.functions.dates import utc_hour
 from tendermart.functions.payloads import is_object
 from tendermart.operators.upsert import upsert
+from tendermart.session import setting_default
 from tendermart.sources.deal_feed import parse_pages
 from tendermart.sources.warehouse import Warehouse
 from tendermart.streaming.runner import CATCH_UP, Pace, landing, start
 
 _HOUR_KEY = ["run_id", "hour_start"]
+_STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 
 def hourly_progress(pages: DataFrame) -> DataFrame:
@@ -56,4 +62,5 @@ def store_hours(warehouse: Warehouse, hours: DataFrame) -> None:
 def start_progress(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the table ingest_progress current."""
     hours = hourly_progress(landing(warehouse, "deal_pages", pace))
-    return start(warehouse, "ingest_progress", hours, store_hours, pace, output_mode="update")
+    with setting_default(warehouse.spark, *_STATE_ON_DISK):
+        return start(warehouse, "ingest_progress", hours, store_hours, pace, output_mode="update")

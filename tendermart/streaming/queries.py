@@ -7,15 +7,18 @@ names an interval it keeps running.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tendermart.plans.enrich.stats import STAT_COLUMNS
 from tendermart.plans.ingest.queries import LISTED_COMPANY_COLUMNS
 from tendermart.plans.ingest.sheets import coded_ratings
 from tendermart.scope import BIG_TENDER_COST, FOCUS, LAST_HALF_YEAR, LAST_YEAR, Lookback
 from tendermart.sources.schemas import DEAL_COLUMNS
 from tendermart.sources.warehouse import Warehouse
-from tendermart.streaming import alerts, loads, progress, trend
+from tendermart.streaming import alerts, company_stats, loads, progress, trend
 from tendermart.streaming.runner import CATCH_UP, Pace
 
 
@@ -72,6 +75,23 @@ def stream_monthly_trend(
     return _after(stream, warehouse).read("live_monthly_trend")
 
 
+def stream_rolling_company_stats(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    start_day: date = company_stats.START_DAY,
+    months: int = LAST_YEAR.months,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep every winner's statistics current while deals land and old ones drop out."""
+    warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
+    stream = company_stats.start_company_stats(warehouse, Lookback(start_day, months), pace)
+    return _after(stream, warehouse).read("live_company_stats").select(
+        "stir", "report_day", *STAT_COLUMNS, "expired"
+    )
+
+
 def stream_big_tender_alerts(
     spark: SparkSession,
     data_dir: str,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tendermart.sources.datasets import ConcurrentCommitError
+from tendermart.sources.datasets import ConcurrentCommitError, Datasets
+from tendermart.sources.files import Folder
 from tendermart.sources.schemas import TABLES
 from tendermart.sources.warehouse import Warehouse
 
@@ -24,22 +26,54 @@ class Pace:
     # Keep running and look for new files this often, such as '5 minutes'.
     every: str | None = None
     max_files_per_batch: int | None = None
+    # Free what this run of the stream wrote once it has been superseded for this many batches.
+    # Readers of the warehouse must be done with a version by then. By default nothing is freed.
+    expire_after: int | None = None
 
 
 CATCH_UP = Pace()
 
 
+class _Expiry:
+    """Frees superseded folders, but only those that the running stream has written itself."""
+
+    def __init__(self, batches: int) -> None:
+        self._batches = batches
+        self._own: set[str] = set()
+        self._unused_for: Counter[str] = Counter()
+
+    def after_batch(self, warehouse: Warehouse) -> None:
+        self._own.update(warehouse.own_folders)
+        unused = Datasets(warehouse.spark, warehouse.folder).unused_folders()
+        self._unused_for.update(self._own.intersection(unused))
+        for path, batches in list(self._unused_for.items()):
+            if batches > self._batches:
+                folder = Folder(warehouse.spark, path)
+                folder.file_system.delete(folder.hadoop_path(), True)
+                self._own.remove(path)
+                del self._unused_for[path]
+
+
+def _file_stream(warehouse: Warehouse, schema: str) -> DataStreamReader:
+    # By default Spark passes over files that are a week older than the newest.
+    return warehouse.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def landing(warehouse: Warehouse, table: str, pace: Pace) -> DataFrame:
     """The rows of an input table as a stream, file by file."""
-    reader = warehouse.spark.readStream.schema(TABLES[table].ddl)
-    # By default Spark passes over files that are a week older than the newest.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = _file_stream(warehouse, TABLES[table].ddl)
     if pace.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.max_files_per_batch)
     # Written as a pattern, the path may be a single file as well as a directory.
     return reader.parquet(f"{warehouse.input_dir}/{{{table}.parquet}}")
 
 
+def commits(warehouse: Warehouse) -> DataFrame:
+    """A stream with one row for every commit to the warehouse, marked ``is_commit``."""
+    manifests = _file_stream(warehouse, "value string").text(warehouse.commit_pattern)
+    return manifests.selectExpr("true AS is_commit")
+
+
 def start(
     warehouse: Warehouse,
     name: str,
@@ -52,6 +86,7 @@ def start(
 
     Streams may share a warehouse: a batch that another one beat to the commit is done again.
     """
+    expiry = None if pace.expire_after is None else _Expiry(pace.expire_after)
 
     def run_batch(batch: DataFrame, _batch_id: int) -> None:
         for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
@@ -65,6 +100,8 @@ def start(
             finally:
                 current.roll_back()
                 current.discard_staged()
+                if expiry:
+                    expiry.after_batch(current)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (

@@ -1,27 +1,20 @@
-"""The monthly trend, kept current by corrections instead of by recounting all deals.
-
-The stored deals are summed by day once. From then on a landed deal takes back what it had
-contributed before and adds its new figures. The table trend_contributions, which only grows by
-appends, remembers the contributions of the deals that the stream has touched.
-"""
+"""The monthly trend, from daily totals that landed deals keep correcting."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tendermart.functions.dates import month_label
 from tendermart.functions.measures import or_zero
-from tendermart.operators.joins import union_all
 from tendermart.scope import Lookback
-from tendermart.sources.deal_feed import IS_KEPT, deal_entries, with_verdict
 from tendermart.sources.warehouse import Warehouse
+from tendermart.streaming.contributions import merge_contributions, start_contributions
 from tendermart.streaming.runner import CATCH_UP, Pace, landing, start
 
-_LATEST = "max(struct(position, deal_date, deal_cost))"
+_CONTRIBUTIONS = "trend_contributions"
+_DAYS = "live_daily_totals"
 
 
 def _sums(rows: DataFrame, key: Column | str) -> DataFrame:
@@ -31,51 +24,26 @@ def _sums(rows: DataFrame, key: Column | str) -> DataFrame:
     return totals.where("tenders > 0")
 
 
-def _publish(warehouse: Warehouse, days: DataFrame, lookback: Lookback) -> None:
-    month = month_label("deal_date").alias("deal_month")
-    warehouse.replace("live_monthly_trend", _sums(lookback.recent(days), month))
-    warehouse.commit()
-
-
-def corrections(records: DataFrame, contributions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per deal that the records really change, its ``new`` contribution and its ``old`` one."""
-    landed = records.groupBy("deal_id").agg(F.expr(f"{_LATEST} AS new"))
-    current = (
-        union_all([contributions, stored.select("deal_id", "deal_date", "deal_cost")])
-        .join(records.select("deal_id").distinct(), "deal_id", "left_semi")
-        .groupBy("deal_id")
-        .agg(F.expr(f"{_LATEST} AS old"))
-    )
-    return landed.join(current, "deal_id", "left").where(
-        "old.position IS NULL OR new.position > old.position"
-    )
+def _add_to_days(warehouse: Warehouse, signed_deals: DataFrame) -> None:
+    changes = signed_deals.selectExpr("deal_date", "sign AS tenders", "sign * deal_cost AS volume")
+    warehouse.replace(_DAYS, _sums(warehouse.read(_DAYS).unionByName(changes), "deal_date"))
 
 
-def apply_pages(warehouse: Warehouse, pages: DataFrame, lookback: Lookback) -> None:
-    """Commit the pages' effect on the contributions, the daily totals and the monthly table."""
-    stored = warehouse.read_input("tender_results")
-    entries = with_verdict(deal_entries(pages), warehouse.keywords).selectExpr(
-        "deal_id", "position", "deal_date", "deal_cost", f"{IS_KEPT} AS kept"
-    )
-    records = warehouse.stage(entries).where("kept")
-    changed = warehouse.stage(corrections(records, warehouse.read("trend_contributions"), stored))
-
-    added = changed.selectExpr("new.deal_date", "1 AS tenders", "new.deal_cost AS volume")
-    taken_back = changed.where("old IS NOT NULL").selectExpr(
-        "old.deal_date", "-1 AS tenders", "-old.deal_cost AS volume"
-    )
-    days = _sums(union_all([warehouse.read("live_daily_totals"), added, taken_back]), "deal_date")
-    warehouse.replace("live_daily_totals", days)
-    warehouse.append("trend_contributions", changed.select("deal_id", "new.*"))
-    _publish(warehouse, days, lookback)
+def _publish(warehouse: Warehouse, lookback: Lookback) -> None:
+    days = lookback.now().recent(warehouse.read(_DAYS))
+    warehouse.replace("live_monthly_trend", _sums(days, month_label("deal_date").alias("deal_month")))
+    warehouse.commit()
 
 
 def start_trend(warehouse: Warehouse, lookback: Lookback, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Bring the table live_monthly_trend to this lookback, and keep it current."""
-    if not warehouse.has_written("live_daily_totals"):
-        stored = warehouse.read_input("tender_results")
-        singles = stored.selectExpr("deal_date", "1 AS tenders", "deal_cost AS volume")
-        warehouse.replace("live_daily_totals", _sums(singles, "deal_date"))
-    _publish(warehouse, warehouse.read("live_daily_totals"), lookback)
+
+    def apply_pages(current: Warehouse, pages: DataFrame) -> None:
+        _add_to_days(current, merge_contributions(current, _CONTRIBUTIONS, pages))
+        _publish(current, lookback)
+
+    if not warehouse.has_written(_DAYS):
+        _add_to_days(warehouse, start_contributions(warehouse, _CONTRIBUTIONS))
+    _publish(warehouse, lookback)
     pages = landing(warehouse, "deal_pages", pace)
-    return start(warehouse, "monthly_trend", pages, partial(apply_pages, lookback=lookback), pace)
+    return start(warehouse, "monthly_trend", pages, apply_pages, pace)
