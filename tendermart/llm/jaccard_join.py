@@ -324,6 +324,10 @@ class JaccardJoin:
             F.coalesce("label", "id").alias(name),
         )
 
+    def discard(self) -> None:
+        """Free the index early; results that weren't written can't be read afterwards."""
+        self._workspace.discard()
+
     def members(self) -> DataFrame:
         """Every document's ``n_shingles`` and ``class_id``: the least id with the same set."""
         return self._per_document(self._classes.select("digest", "class_id"), "class_id")
@@ -366,7 +370,8 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
     All columns are kept. Texts without words stay, as they link to nothing. Rows that share an id
     (or have none) are taken for repeats of one document, and one of them stays.
     """
-    components = JaccardJoin(docs, id_column=id_column, **options).components()
+    join = JaccardJoin(docs, id_column=id_column, **options)
+    components = join.components()
     verdicts = Workspace(docs.sparkSession).stage(
         components.groupBy(F.struct(components[id_column].alias("id")).alias("key"))
         .agg(
@@ -375,6 +380,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
         )
         .where("NOT stays OR repeats > 1")
     )
+    join.discard()
     rows = docs.select(F.struct(docs[id_column].alias("id")), F.struct("*")).toDF("key", "doc")
     plain = lookup(rows, verdicts, "key", spread_by="doc").where("stays IS NULL").select("doc.*")
     repeated = verdicts.where("stays")

@@ -78,9 +78,8 @@ def _site_votes(sites: DataFrame, model: LanguageModel) -> DataFrame:
         "domain": web_pages.domain_of(F.col("site.host")),
         "host": F.col("site.host"),
     })
-    keys = F.array(*(F.struct(F.lit(level).alias("level"), F.col(level).alias("name"))
-                     for level in _LEVELS))
-    members = sites.select("site", "votes", F.explode(keys).alias("key"))
+    keys = [F.struct(F.lit(level).alias("level"), F.col(level).alias("name")) for level in _LEVELS]
+    members = sites.select("site", "votes", F.explode(F.array(*keys)).alias("key"))
     members = members.where("key.name IS NOT NULL")
     totals = members.groupBy("key").agg(_vote_sum("votes", model).alias("votes"))
     found = lookup(members.drop("votes"), totals, "key", spread_by="site", sized_like=members)
@@ -121,9 +120,9 @@ def _identify(evidence: DataFrame, model: LanguageModel, beliefs: Beliefs) -> Da
     """From ``id``, ``text``, ``host`` and ``declared`` to the columns of ``identify_pages``."""
     workspace = Workspace(evidence.sparkSession)
     of_text = text_function(model.evidence, "n_words long, likelihoods array<double>")
-    scored = workspace.stage(
-        evidence.select("id", F.struct("host", "declared").alias("site"), of_text("text").alias("t"))
-    ).select("id", "site", "t.*")
+    site = F.struct("host", "declared").alias("site")
+    scored = workspace.stage(evidence.select("id", site, of_text("text").alias("of_text")))
+    scored = scored.select("id", "site", "of_text.*")
     speaks = (F.col("n_words") > 0).cast("double")
     scored = scored.withColumn("vote", F.transform("likelihoods", lambda share: share * speaks))
     sites = workspace.stage(scored.groupBy("site").agg(_vote_sum("vote", model).alias("votes")))
@@ -211,5 +210,7 @@ def keep_identified(
     verdicts = identify_documents(rows, model, beliefs=beliefs, id_column="key")
     wanted = F.col("language").isin(*(model.languages[:-1] if languages is None else languages))
     accepted = wanted & (F.col("confidence") >= min_confidence) & (F.col("n_words") > 0)
-    rejected = Workspace(docs.sparkSession).stage(verdicts.where(~accepted).select("key", "n_words"))
+    rejected = Workspace(docs.sparkSession).stage(
+        verdicts.where(~accepted).select("key", "n_words")
+    )
     return lookup(rows, rejected, "key", spread_by="doc").where("n_words IS NULL").select("doc.*")

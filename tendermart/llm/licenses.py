@@ -193,7 +193,8 @@ def scan_licenses(
     beaten = """exists(
         collect_list(p) OVER (PARTITION BY id),
         o -> o.first_word <= p.last_word AND p.first_word <= o.last_word
-            AND (o.shortfall, o.first_word - o.last_word) < (p.shortfall, p.first_word - p.last_word)
+            AND (o.shortfall, o.first_word - o.last_word)
+                < (p.shortfall, p.first_word - p.last_word)
     )"""
     return matches.select(
         F.col("id").alias(id_column),

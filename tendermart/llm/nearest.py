@@ -133,7 +133,9 @@ class NeighbourIndex:
         sides = (rows.selectExpr("0 AS bucket", "id", "vector") for rows in (queries, self._rows))
         return self._nearest_in_buckets(*sides, k)
 
-    def _probe(self, queries: DataFrame, k: int, numbers: tuple[int, ...], probes: int) -> DataFrame:
+    def _probe(
+        self, queries: DataFrame, k: int, numbers: tuple[int, ...], probes: int
+    ) -> DataFrame:
         """The nearest rows in each bucket that a query probes in the tables of these numbers."""
         tables = {number << self._bits: self._tables[number] for number in numbers}
         probed = _bucket_lists(
@@ -150,7 +152,8 @@ class NeighbourIndex:
     def _probes_for(self, queries: DataFrame, k: int, recall: float, sample_size: int) -> int:
         """The fewest probes per table that find this share of a sample's true neighbours."""
         sample = self._workspace.stage(queries.orderBy(F.xxhash64("id")).limit(sample_size))
-        truth = ranked(self._scan(sample, k), k, "id").join(sample.toDF("query_id", "asks"), "query_id")
+        truth = ranked(self._scan(sample, k), k, "id")
+        truth = truth.join(F.broadcast(sample.toDF("query_id", "asks")), "query_id")
         pairs = self._rows.join(F.broadcast(self._workspace.stage(truth)), "id")
         pairs = pairs.select("asks", "buckets").toArrow()
         units = _units(pairs["asks"], self._width)
@@ -184,7 +187,9 @@ class NeighbourIndex:
         queries = self._staged_queries(queries, k)
         probes = self._probes_for(queries, k, recall, calibration_queries)
         passes = [
-            self._workspace.stage(ranked(self._probe(queries, k, numbers, probes).distinct(), k, "id"))
+            self._workspace.stage(
+                ranked(self._probe(queries, k, numbers, probes).distinct(), k, "id")
+            )
             for numbers in batched(range(len(self._tables)), _TABLES_PER_PASS)
         ]
         found = union_all(passes)

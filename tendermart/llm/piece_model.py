@@ -133,7 +133,8 @@ class PieceModel:
         if self._rewrites_text:
             texts = pa.array(map(self._for_texts.normalize, texts.to_pylist()), pa.large_string())
         elif self.adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            with_space = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, with_space)
         return cut_words(pc.replace_substring(texts, _SPACE_MARK, " "), self._cuts)
 
     def fits_lattice(self, words: pa.Array) -> np.ndarray:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.llm.additive_model import AdditiveModel, Boosting, fit
@@ -56,12 +58,16 @@ def train_quality_model(
     return fit(np.asfortranarray(rows), examples["good"].to_numpy(), boosting)
 
 
-def quality_scorer(model: AdditiveModel):
+def quality_scorer(model: AdditiveModel) -> Callable[..., Column]:
     """A column function from a text to the chance, from 0 to 1, that it is good.
 
     The score depends on the whole text and on nothing else. A null text scores like an empty one.
     """
-    return text_function(lambda texts: pa.array(model.probabilities(text_features(texts))), "double")
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probabilities(text_features(texts)))
+
+    return text_function(scores, "double")
 
 
 def keep_good(

@@ -49,16 +49,21 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
-def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's SentencePiece ``ids``, and whether decoding them gives its text back."""
     model = PieceModel(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents")
-    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("checksum")).alias("doc"), "text")
+    docs = docs.select(
+        F.struct("doc_id", F.xxhash64("text").alias("checksum")).alias("doc"), "text"
+    )
+    decoded = sentence_pieces.decode("ids", model)
     return sentence_pieces.encode(docs, model, id_column="doc").select(
         "doc.doc_id",
         "ids",
         F.array_size("ids").alias("n_tokens"),
-        (F.xxhash64(sentence_pieces.decode("ids", model)) == F.col("doc.checksum")).alias("round_trip"),
+        (F.xxhash64(decoded) == F.col("doc.checksum")).alias("round_trip"),
     )
 
 
@@ -99,7 +104,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
-    """The quality classifier, fitted without the third of the labels that is held out to test it."""
+    """The quality classifier, fitted without the third of the labels that is held out."""
     labels = read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
     return train_quality_model(read_table(spark, data_dir, "documents"), labels)
 
@@ -122,6 +127,8 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pieces.select(*first, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*first).columns)
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies among the training sequences."""
     return packing_report(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")

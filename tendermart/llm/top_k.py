@@ -35,7 +35,9 @@ class _Scorer:
     width: int
     bits: int
 
-    def _heights(self, queries: pa.Table, corpus: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    def _heights(
+        self, queries: pa.Table, corpus: pa.Table
+    ) -> Iterator[tuple[pa.Table, np.ndarray]]:
         """How far each score lies above its query's ``floor``; -1 for the query's own row."""
         # Doubles multiply far faster than integers, and as exactly while the sums fit into them.
         dtype = np.float64 if self.bits < _EXACT_DOUBLE_BITS else np.int64
@@ -54,7 +56,9 @@ class _Scorer:
             counts = counts.reshape(len(strip), -1)[:, 1:-1]
             above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
             rows, bins = np.nonzero((counts > 0) & (above < strip["wanted"].to_numpy()[:, None]))
-            yield {"id": strip["id"].take(rows).combine_chunks(), "bin": bins, "n": counts[rows, bins]}
+            yield {
+                "id": strip["id"].take(rows).combine_chunks(), "bin": bins, "n": counts[rows, bins]
+            }
 
     def winners(self, queries: pa.Table, corpus: pa.Table) -> Iterator[Columns]:
         """The scores above the floor, and as many ties with it as are wanted, the first by id."""
@@ -132,7 +136,9 @@ def exact_top_k(
     queries = queries.selectExpr("*", f"{-(1 << scorer.bits)}L AS floor", f"{k}L AS wanted")
     for shift in reversed(range(0, scorer.bits + 1, _BIN_BITS)):
         count = partial(scorer.histograms, shift=shift)
-        histograms = blocks.meet(queries, corpus, count, f"{field(queries, 'id')}, bin long, n long")
+        histograms = blocks.meet(
+            queries, corpus, count, f"{field(queries, 'id')}, bin long, n long"
+        )
         queries = workspace.stage(_refined(queries, histograms, shift))
     schema = f"{field(queries, 'id', 'query_id')}, {field(corpus, 'id')}, score long"
     return ranked(blocks.meet(queries, corpus, scorer.winners, schema), k, id_column)

@@ -55,7 +55,9 @@ def strips(queries: pa.Table, corpus: pa.Table) -> Iterator[tuple[pa.Table, np.n
 def ranked(found: DataFrame, k: int, id_column: str) -> DataFrame:
     """The ``k`` best of each ``query_id``'s rows of ``id`` and ``score``; ties to the smaller id."""
     best = top_per_group(found, "query_id", [F.desc("score"), "id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), F.col("id").alias(id_column), "score")
+    return best.select(
+        "query_id", F.col("place").alias("rank"), F.col("id").alias(id_column), "score"
+    )
 
 
 class Blocks:
@@ -66,7 +68,8 @@ class Blocks:
     """
 
     def __init__(self, queries: DataFrame, corpus: DataFrame, block_rows: int) -> None:
-        sides = queries.selectExpr("bucket", "true AS asks").union(corpus.selectExpr("bucket", "false"))
+        asking = queries.selectExpr("bucket", "true AS asks")
+        sides = asking.union(corpus.selectExpr("bucket", "false"))
         self._crowded = Workspace(corpus.sparkSession).stage(
             sides.groupBy("bucket")
             .agg(

@@ -30,6 +30,7 @@ RECORD_SCHEMA = """archive string, offset long, record_type string, record_id st
 
 # The profile by which the WARC standard marks a revisit of an equal payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _ID_PREFIX = "<urn:page:"
 _SAMPLE_BYTES = 2 << 20
 
@@ -48,8 +49,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Content-Type": "application/http;msgtype=response",
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    http %= len(page["text"])
+    http = _HTTP_HEAD + b"Content-Length: %d\r\n\r\n" % len(page["text"])
     if not page["refers_to"]:
         return encode_record(headers, http + page["text"])
     headers |= {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": page["refers_to"]}

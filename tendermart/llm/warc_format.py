@@ -152,7 +152,9 @@ def read_records(file: BinaryIO) -> Iterator[dict]:
                 if offset == 0 and magic == _DICTIONARY_FRAME:
                     if content.startswith(_FRAME):
                         content = decompressor.decompressobj().decompress(content)
-                    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
+                    decompressor = zstandard.ZstdDecompressor(
+                        zstandard.ZstdCompressionDict(content)
+                    )
                 continue
             file.seek(offset)
             content = _decode_frame(file, decompressor)

@@ -110,7 +110,9 @@ def _words(data: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
-def split_words(texts: pa.Array, table: bytes = LOWER_CASE, cuts: np.ndarray | None = None) -> Words:
+def split_words(
+    texts: pa.Array, table: bytes = LOWER_CASE, cuts: np.ndarray | None = None
+) -> Words:
     """The runs between spaces, once the bytes have gone through an ``alphabet``.
 
     If ``cuts[a, b]`` is set, a word also ends between the bytes a and b.

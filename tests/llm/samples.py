@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tendermart.llm.tasks import arrow_schema
 
 # Names that the operators use for columns of their own.
-CLASHING = ("id", "key", "doc", "size", "count", "score", "start", "bucket", "digest", "ids", "slot")
+CLASHING = (
+    "id", "key", "doc", "size", "count", "score", "start", "bucket", "digest", "ids", "slot"
+)
 
 SYLLABLES = {
     "en": "the ing tion sh wh ly ble and ou ea".split(),
@@ -36,7 +38,9 @@ def tuples(rows: DataFrame) -> Counter:
 
 
 def prose(rng: random.Random, words: int, language: str = "en") -> str:
-    return " ".join("".join(rng.choices(SYLLABLES[language], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[language], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def tokenizer_file(name: str) -> str:

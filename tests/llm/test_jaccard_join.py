@@ -20,7 +20,9 @@ def shingles(text: str | None, size: int = 5) -> frozenset:
 
 def brute_force_links(sets: dict, percent: int) -> dict:
     pairs = ((a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2))
-    return {(a, b): len(i) / len(u) for a, b, i, u in pairs if i and 100 * len(i) >= percent * len(u)}
+    return {
+        (a, b): len(i) / len(u) for a, b, i, u in pairs if i and 100 * len(i) >= percent * len(u)
+    }
 
 
 def brute_force_components(rows: list, size: int = 5, percent: int = 80) -> Counter:
@@ -82,7 +84,9 @@ def test_odd_rows_and_the_exact_threshold(spark, no_broadcast):
 
 def test_a_large_group_of_near_copies_is_linked_without_pairing_its_members(spark, monkeypatch):
     words = numbered_words(0, 120).split()
-    rows = [(i, " ".join([*words[: i % 120], f"x{i}", *words[i % 120 + 1 :]])) for i in range(1_500)]
+    rows = [
+        (i, " ".join([*words[: i % 120], f"x{i}", *words[i % 120 + 1 :]])) for i in range(1_500)
+    ]
     compared, verify = [], JaccardJoin._verified
 
     def counting(join, candidates):
@@ -97,7 +101,9 @@ def test_a_large_group_of_near_copies_is_linked_without_pairing_its_members(spar
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = numbered_words(0, 50)
-    rows = [(3, text), (3, text), (4, text + " more"), (None, text), (5, None), (6, None), (7, "own")]
+    rows = [
+        (3, text), (3, text), (4, text + " more"), (None, text), (5, None), (6, None), (7, "own")
+    ]
     docs = table(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -28,11 +28,16 @@ def page(text: str, declared: str | None = None) -> str:
 
 def test_markup_and_addresses_are_read(spark):
     cases = [
-        ("HTTPS://me@Shop.Example.co.uk:80/a.de", "<HTML xml:lang = 'DE-at'>a<script>'</p>b'</script>"),
+        (
+            "HTTPS://me@Shop.Example.co.uk:80/a.de",
+            "<HTML xml:lang = 'DE-at'>a<script>'</p>b'</script>",
+        ),
         ("example.fr/x", "<meta content='fr_FR' property='og:locale'><p lang=en>a<!-- b --> &amp;"),
         ("http://10.0.0.1/", "<html data-lang=en>a<nav>b</nav><style>" + "<style>" * 100_000),
     ]
-    rows = table(spark, cases, "url string, html string").withColumn("host", web_pages.host_of("url"))
+    rows = table(
+        spark, cases, "url string, html string"
+    ).withColumn("host", web_pages.host_of("url"))
     read = rows.select(
         web_pages.domain_of(F.col("host")),
         web_pages.suffix_of(F.col("host")),
@@ -48,7 +53,9 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     crowd = [
         (100, f"http://{host}/", page(prose(rng, 30, language), declared))
         for host, language, declared, count in [
-            ("a.site.com", "de", None, 60), ("b.site.com", "fr", None, 20), ("c.com", "en", "en", 150)
+            (
+                "a.site.com", "de", None, 60
+            ), ("b.site.com", "fr", None, 20), ("c.com", "en", "en", 150)
         ]
         for _ in range(count)
     ]

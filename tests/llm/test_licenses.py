@@ -46,7 +46,9 @@ def test_damaged_templates_are_found_at_any_position_as_by_brute_force(spark):
 def test_the_best_of_related_licenses_is_marked(spark):
     lesser = max((text for name, text in TEMPLATES if name == "LGPL-3.0"), key=len)
     found = scan_licenses(table(spark, [(1, f"All rights reserved. {lesser}")])).collect()
-    assert {row.license for row in found if row.best} == {"LGPL-3.0", "LicenseRef-All-Rights-Reserved"}
+    assert {row.license for row in found if row.best} == {
+        "LGPL-3.0", "LicenseRef-All-Rights-Reserved"
+    }
     assert "GPL-3.0" in {row.license for row in found}
 
 
@@ -55,7 +57,9 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "MIT"), (4, notice), (4, notice), (None, notice),
             (5, "word " * 1_000_000 + notice), (6, f"{notice} " * 3)]
     found = scan_licenses(table(spark, rows)).select("doc_id", "license", "first_word", "last_word")
-    expected = [(4, "MIT", 1, 3), (None, "MIT", 1, 3), (5, "MIT", 1_000_001, 1_000_003), (6, "MIT", 1, 3)]
+    expected = [
+        (4, "MIT", 1, 3), (None, "MIT", 1, 3), (5, "MIT", 1_000_001, 1_000_003), (6, "MIT", 1, 3)
+    ]
     assert tuples(found) == dict.fromkeys(expected, 1)
     assert scan_licenses(table(spark, [])).isEmpty()
 

@@ -54,7 +54,9 @@ def test_ids_by_words_equal_the_tokenizers_own(name):
 
 def test_pieces_cover_documents_fill_tiers_and_balance_steps(spark):
     rng = random.Random(4)
-    texts = [None, "", prose(rng, 30_000), *(prose(rng, int(rng.expovariate(0.07))) for _ in range(900))]
+    texts = [
+        None, "", prose(rng, 30_000), *(prose(rng, int(rng.expovariate(0.07))) for _ in range(900))
+    ]
     docs = table(spark, enumerate(texts))
     packed = pack_documents(docs, tokenizer_file(WORDS), end_id=2, layout=SMALL)
     pieces, expected = packed.collect(), ids_of(texts)

@@ -13,7 +13,9 @@ from tendermart.llm.warc_format import encode_record, read_records, start_archiv
 from tests.llm.samples import by_duckdb, prose, table, tuples
 
 PAGES = "page_id long, url string, html string"
-HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2026-01-01T00:00:00Z"}
+HEADERS = {
+    "WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2026-01-01T00:00:00Z"
+}
 
 
 def outcomes(archive: bytes) -> list:
@@ -25,13 +27,17 @@ def test_pages_survive_the_round_trip(spark, tmp_path, fetched_bytes):
     rng = random.Random(7)
     common = "é" * 50
     rows = [
-        (1, None, None), (2, "", ""), (3, "http://a.example/x y\r\nWARC-Type: z", "\r\n\r\nWARC/1.1"),
+        (1, None, None), (2, "", ""), (
+            3, "http://a.example/x y\r\nWARC-Type: z", "\r\n\r\nWARC/1.1"
+        ),
         (6, "u", common), (5, "u", common), (7, "u", common), (7, "u", common), (None, "u", common),
         (8, "u", "x" * 99), (9, "u", "x" * 99), (10, "u", prose(rng, 500_000)),
         *((i, f"http://b.example/{i}", prose(rng, 200)) for i in range(11, 400)),
     ]
     folder = str(tmp_path / "a b%20c")
-    listed = warc.write_archives(table(spark, rows, PAGES).coalesce(2), folder, archive_bytes=200_000)
+    listed = warc.write_archives(
+        table(spark, rows, PAGES).coalesce(2), folder, archive_bytes=200_000
+    )
     assert listed.count() > 2 and sum(row.records for row in listed.collect()) == len(rows)
     records = warc.read_archives(spark, folder, fetched_bytes=fetched_bytes)
     records = records.withColumn("page_id", warc.page_id_of("record_id").cast("long"))
@@ -39,7 +45,9 @@ def test_pages_survive_the_round_trip(spark, tmp_path, fetched_bytes):
     assert sorted(((r.page_id, r.payload, r.payload_bytes) for r in restored), key=str) == sorted(
         ((i, (html or "").encode(), len((html or "").encode())) for i, _, html in rows), key=str
     )
-    revisits = [(row.page_id or 0, row.refers_to) for row in restored if row.record_type == "revisit"]
+    revisits = [
+        (row.page_id or 0, row.refers_to) for row in restored if row.record_type == "revisit"
+    ]
     assert sorted(revisits) == [(page_id, "<urn:page:5>") for page_id in (0, 6, 7, 7)]
 
 
@@ -59,7 +67,9 @@ def test_the_dictionary_is_read_whether_compressed_or_not():
     assert opening[:4] == bytes.fromhex("5d2a4d18") and outcomes(opening + frames) == blocks
     plain = zstandard.decompress(opening[8:])
     extension = bytes.fromhex("502a4d18 02000000 ffff")
-    assert outcomes(opening[:4] + len(plain).to_bytes(4, "little") + plain + extension + frames) == blocks
+    assert outcomes(
+        opening[:4] + len(plain).to_bytes(4, "little") + plain + extension + frames
+    ) == blocks
     assert not set(outcomes(frames)) & set(blocks)
 
 
