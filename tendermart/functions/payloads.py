@@ -40,7 +40,8 @@ def exact_json(copy: Column, value: Column, suspect: Column) -> Column:
     The copy keeps the order of keys and the point of ``5.0``, but passes fractions through doubles.
     So it gives way to the variant where that has a long number; only ``suspect`` rows are checked.
     """
-    return F.when(F.when(suspect, has_long_number(F.to_json(value))), F.to_json(value)).otherwise(copy)
+    exact = F.to_json(value)
+    return F.when(F.when(suspect, has_long_number(exact)), exact).otherwise(copy)
 
 
 def is_valid_json(document: Column | str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.operators.sizes import fits_broadcast
@@ -106,6 +106,6 @@ def with_is_new(rows: DataFrame, before: DataFrame, key: list[str]) -> DataFrame
 
 
 def outcome(inserted: str, updated: str) -> Column:
-    """What loads have done to a row, by two SQL conditions: 'inserted', 'updated' or 'untouched'."""
-    cases = f"CASE WHEN {inserted} THEN 'inserted' WHEN {updated} THEN 'updated' ELSE 'untouched' END"
-    return F.expr(cases).alias("outcome")
+    """What loads have done to a row, by two SQL conditions; 'untouched' if neither holds."""
+    done = F.when(F.expr(inserted), "inserted").when(F.expr(updated), "updated")
+    return done.otherwise("untouched").alias("outcome")

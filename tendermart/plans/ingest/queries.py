@@ -188,7 +188,9 @@ def resume_deal_ingest(
         .agg(F.expr("max(record) AS last"))
         .where("last IS NOT NULL")
     )
-    touched = warehouse.deals.join(with_is_new(last_records, before, deals.DEAL_KEY), deals.DEAL_KEY)
+    touched = warehouse.deals.join(
+        with_is_new(last_records, before, deals.DEAL_KEY), deals.DEAL_KEY
+    )
     return touched.select(
         "deal_id", "provider_stir", "deal_cost", "deal_date", "last.run_id", "last.page_no",
         outcome("is_new", "true"),

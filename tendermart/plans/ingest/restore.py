@@ -19,24 +19,22 @@ _VALUES = f"struct({', '.join(RATING_VALUES)})"
 
 def _snapshot_sheets(snapshots: DataFrame) -> DataFrame:
     """The snapshots dressed as the responses that they came from, and read like those."""
-    agencies = (
-        F.when(is_object(part("document", "", "variant")), F.col("categories_json"))
-        .when(
-            is_object(part(parse_payload("indicators_json"), ".ballar", "variant")),
-            F.get_json_object("indicators_json", "$.ballar"),
-        )
-    )
+    has_own = is_object(part("document", "", "variant"))
+    has_inner = is_object(part(parse_payload("indicators_json"), ".ballar", "variant"))
+    inner = F.get_json_object("indicators_json", "$.ballar")
+    agencies = F.when(has_own, F.col("categories_json")).when(has_inner, inner)
+    payload = F.concat(F.lit('{"success":true,"data":{"ballar":'), agencies, F.lit("}}"))
     responses = with_document(snapshots, "categories_json").select(
         F.col("snapshot_id").alias("response_id"),
         F.col("company_stir").alias("stir"),
         F.expr("timestamp_seconds(unix_date(rating_date) * 86400L) AS fetched_at"),
-        F.concat(F.lit('{"success":true,"data":{"ballar":'), agencies, F.lit("}}")).alias("payload"),
+        payload.alias("payload"),
     )
     return rating_sheets(responses).drop("categories_json", "indicators_json")
 
 
 def _compared(indicators: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each rating's values after the repair, its ``outcome``, and its ``rating_id`` if it has one."""
+    """Each rating's values after the repair, its ``outcome``, and any ``rating_id``."""
     backup = (
         indicators.withColumnRenamed("stir", "company_stir")
         .groupBy(_KEY)

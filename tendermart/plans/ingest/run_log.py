@@ -81,13 +81,17 @@ def noted_ids(warehouse: Warehouse, source: str, id_column: str) -> DataFrame:
     return noted.selectExpr(f"response_id AS {id_column}")
 
 
-def unloaded_ids(warehouse: Warehouse, responses: DataFrame, source: str, id_column: str) -> DataFrame:
+def unloaded_ids(
+    warehouse: Warehouse, responses: DataFrame, source: str, id_column: str
+) -> DataFrame:
     """Those of the distinct rows whose id no load has stored so far."""
     loaded = narrowed_to(noted_ids(warehouse, source, id_column), responses.select(id_column))
     return responses.distinct().join(loaded, id_column, "left_anti")
 
 
-def with_ids(warehouse: Warehouse, responses: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+def with_ids(
+    warehouse: Warehouse, responses: DataFrame, ids: DataFrame, id_column: str
+) -> DataFrame:
     """The responses with these ids.
 
     New ids lie close together, so their range lets Spark skip the files of earlier responses.

@@ -48,7 +48,9 @@ def _profiles(indicators: DataFrame, category_ids: list[int]) -> DataFrame:
 
 def _best_model(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=_NO_ITERATION_LIMIT).fit(points)
+        return KMeans(
+            k=segments, seed=seed, tol=_TOLERANCE, maxIter=_NO_ITERATION_LIMIT
+        ).fit(points)
 
     in_job_group = inheritable_thread_target(points.sparkSession)
     with ThreadPoolExecutor(_STARTS) as pool:

@@ -98,14 +98,18 @@ class StrategyReport:
         in_capital = totals.by_buyer_and_place.where("in_capital").drop("in_capital")
         return {
             "market/monthly_trend": lambda: printed(market.labelled_months(totals.by_month)),
-            "market/regional_distribution": lambda: printed(market.ranked_regions(totals.by_region)),
+            "market/regional_distribution": lambda: printed(
+                market.ranked_regions(totals.by_region)
+            ),
             "market/top_customers": lambda: printed(market.ranked_customers(totals.by_buyer)),
             "leaders/top_contractors": lambda: rankings.leading_contractors(
                 standings, self._keywords, self._focus
             ),
             "profile/focus_profile": lambda: comparison.listed_standings([self._focus], standings),
             "profile/opportunity_metrics": lambda: rankings.opportunities(
-                self._own(self._companies), totals.by_winner.withColumnRenamed("volume", "deal_cost")
+                self._own(self._companies), totals.by_winner.withColumnRenamed(
+                    "volume", "deal_cost"
+                )
             ),
             "competitors/peer_comparison": lambda: comparison.listed_standings(
                 [self._focus, *self._peers], standings

@@ -90,7 +90,9 @@ def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
         "stir_text": strip(as_text("sent.provider_inn")),
         "bidders_text": as_text("sent.participants_count"),
         "deal_date": iso_day("sent.deal_date"),
-        "record_text": exact_json(F.col("entry.text"), F.col("entry.element"), F.col("long_numbers")),
+        "record_text": exact_json(
+            F.col("entry.text"), F.col("entry.element"), F.col("long_numbers")
+        ),
     })
     typed = sent.selectExpr(
         *PAGE_COLUMNS,

@@ -43,7 +43,7 @@ _PARQUET_OPTIONS = {
 
 
 def _folder_columns(table: Table, buckets: int) -> dict[str, Column]:
-    """What a table's folders are split by: the month of its date, the bucket of its key, or both."""
+    """What a table's folders are split by: its date's month, its key's bucket, or both."""
     columns = {}
     if table.split_by:
         day, month = table.split_by
@@ -61,7 +61,9 @@ def _bucket_count(folders: list[str]) -> int:
 
 def _holding(rows: DataFrame, columns: dict[str, Column]) -> Callable[[str], bool]:
     """Whether a folder is the place of any of the rows, judging by its last folder columns."""
-    path = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in columns.items()))
+    path = F.concat_ws(
+        "/", *(F.concat(F.lit(f"{name}="), value) for name, value in columns.items())
+    )
     paths = {found for (found,) in rows.select(path).distinct().collect()}
     return lambda folder: "/".join(folder.split("/")[-len(columns) :]) in paths
 

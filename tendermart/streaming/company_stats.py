@@ -52,7 +52,8 @@ def _add_to_days(warehouse: Warehouse, won: DataFrame) -> None:
 
 def _statistics(days: DataFrame, lookback: Lookback, first_lookback: Lookback) -> DataFrame:
     won = f"FILTER (WHERE deal_date >= DATE '{lookback.first_day}')"
-    expired = f"deal_date >= DATE '{first_lookback.first_day}' AND deal_date < '{lookback.first_day}'"
+    since, before = (f"DATE '{each.first_day}'" for each in (first_lookback, lookback))
+    expired = f"deal_date >= {since} AND deal_date < {before}"
     mean_discount = F.expr(f"try_divide(sum(discount_sum) {won}, sum(discounted) {won})")
     return days.groupBy("stir").agg(
         F.lit(lookback.report_day).alias("report_day"),
@@ -96,7 +97,9 @@ def start_company_stats(
             move_to(current, last_fetch)
         else:
             winners = won.select("stir").distinct()
-            fresh = statistics(current.read_keys(_DAYS, won).join(winners, "stir", "left_semi"), day)
+            fresh = statistics(
+                current.read_keys(_DAYS, won).join(winners, "stir", "left_semi"), day
+            )
             current.update(
                 _STATS, won, lambda old: union_all([old.join(winners, "stir", "left_anti"), fresh])
             )

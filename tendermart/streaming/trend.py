@@ -31,7 +31,9 @@ def _add_to_days(warehouse: Warehouse, signed_deals: DataFrame) -> None:
 
 def _publish(warehouse: Warehouse, lookback: Lookback) -> None:
     days = lookback.now().recent(warehouse.read(_DAYS))
-    warehouse.replace("live_monthly_trend", _sums(days, month_label("deal_date").alias("deal_month")))
+    warehouse.replace(
+        "live_monthly_trend", _sums(days, month_label("deal_date").alias("deal_month"))
+    )
     warehouse.commit()
 
 
