@@ -53,7 +53,7 @@ def strips(queries: pa.Table, corpus: pa.Table) -> Iterator[tuple[pa.Table, np.n
 
 
 def ranked(found: DataFrame, k: int, id_column: str) -> DataFrame:
-    """The ``k`` best of each ``query_id``'s rows of ``id`` and ``score``; ties to the smaller id."""
+    """The ``k`` best of each ``query_id``'s rows of ``id`` and ``score``, ties by id."""
     best = top_per_group(found, "query_id", [F.desc("score"), "id"], k)
     return best.select(
         "query_id", F.col("place").alias("rank"), F.col("id").alias(id_column), "score"

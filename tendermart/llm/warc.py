@@ -147,7 +147,11 @@ def write_archives(
     )
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(
-        _write_task, folder=target.absolute_path, date=date, archive_bytes=archive_bytes, level=level
+        _write_task,
+        folder=target.absolute_path,
+        date=date,
+        archive_bytes=archive_bytes,
+        level=level,
     )
     return workspace.stage(records.mapInArrow(write, "archive string, records long, bytes long"))
 
