@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from itertools import batched, chain
 
 import numpy as np
@@ -16,6 +17,8 @@ ID_BYTES = 4
 
 _REMEMBERED_WORDS = 1_000_000
 _TEXTS_PER_CALL = 256
+# The Latin, Greek and Cyrillic letters, none of which combines with another.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x482)])))
 _PROBE = "It's THE  tokenizer's\tjob, isn't it?!\n\nWe'll see:ÉTÉ Straße 12.5km (a-b)_c 語 . End "
 
 
@@ -25,6 +28,12 @@ def packed_ids(lists: list[list[int]]) -> pa.Array:
     return binaries(ids, ID_BYTES * bounds_of([len(each) for each in lists]))
 
 
+def _in_batches(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    batches = batched((text.decode(errors="replace") for text in raw), _TEXTS_PER_CALL)
+    return pa.concat_arrays([packed_ids([]), *(packed_ids(encode(list(some))) for some in batches)])
+
+
 class TextEncoder:
     """Gives exactly the tokenizer's ids, without added special tokens, as ``packed_ids``.
 
@@ -43,8 +52,9 @@ class TextEncoder:
         letters, marks = list(string.ascii_letters.encode()), list(string.punctuation.encode())
         self._cuts[np.ix_(letters, marks)] = True
         self._words = self._ids = pa.array([], pa.large_binary())
+        self._spellings = self._letter_spellings()
         probe = pa.array([_PROBE])
-        self._by_words = self._from_words(probe).equals(self._whole(probe))
+        self._by_words = self._spellings and self._from_words(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_words:
@@ -53,16 +63,36 @@ class TextEncoder:
         if not self._added_tokens:
             return ids
         # The spelling of a special token would not survive being cut into words.
-        special = pc.match_substring_regex(texts, self._added_tokens).fill_null(False)
+        special = pc.match_substring_regex(texts.fill_null(""), f"(?i){self._added_tokens}")
         return pc.replace_with_mask(ids, special, self._whole(texts.filter(special)))
 
+    def _letter_spellings(self) -> dict[int, str]:
+        """How each letter that stays inside a word looks by the time it reaches the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+        seen = {c: splitter.pre_tokenize_str(normalizer.normalize_str(f"a{c}a")) for c in _LETTERS}
+        return {ord(letter): parts[0][0][1:-1] for letter, parts in seen.items() if len(parts) == 1}
+
     def _whole(self, texts: pa.Array) -> pa.Array:
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-        parts = [packed_ids([])]
-        for some in batched((text.decode(errors="replace") for text in raw), _TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            parts.append(packed_ids([encoding.ids for encoding in encodings]))
-        return pa.concat_arrays(parts)
+        def encode(some: list[str]) -> list[list[int]]:
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            return [encoding.ids for encoding in encodings]
+
+        return _in_batches(texts, encode)
+
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        """Words of nothing but letters go straight to the model, in a third of the time."""
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+
+        def encode(some: list[str]) -> list[list[int]]:
+            return [[token.id for token in tokenize(word.translate(spellings))] for word in some]
+
+        letters = "".join(map(chr, spellings))
+        plain = pc.match_substring_regex(words.view(pa.large_string()), f"^[{letters}]+$")
+        other = pc.invert(plain)
+        ids = pc.replace_with_mask(words, plain, _in_batches(words.filter(plain), encode))
+        return pc.replace_with_mask(ids, other, self._whole(words.filter(other)))
 
     def _from_words(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, LOWER_CASE, self._cuts)
@@ -70,5 +100,5 @@ class TextEncoder:
         known, ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
         merged = pa.concat_arrays([known, words.vocabulary]).dictionary_encode()
         self._words = merged.dictionary
-        self._ids = pa.concat_arrays([ids, self._whole(self._words[len(known) :])])
+        self._ids = pa.concat_arrays([ids, self._new_words(self._words[len(known) :])])
         return words.rewritten(self._ids.take(merged.indices[len(known) :]))
