@@ -19,7 +19,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +98,21 @@ def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[starts], np.where(least == most, least, _SEVERAL_OWNERS)
 
 
+def _packed(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """Entries in the order of their buckets as one row per bucket, each column as raw bytes."""
+    starts = _run_starts(buckets)
+    bounds = np.append(starts, len(buckets))
+    packed = {name: binaries(values, values.itemsize * bounds) for name, values in columns.items()}
+    return {
+        "bucket": pa.array(buckets[starts], pa.int64()),
+        **{name: values.cast(pa.binary()) for name, values in packed.items()},
+    }
+
+
+def _unpacked(bucket: pa.Table, name: str, dtype: type) -> np.ndarray:
+    return np.frombuffer(flat_bytes(bucket[name].combine_chunks())[0], dtype)
+
+
 def _deal_shingles(chunks: Chunks, words: int, buckets: int) -> Iterator[Columns]:
     """A chunk's distinct shingles, packed by bucket. However common, each is sent only once.
 
@@ -109,20 +123,23 @@ def _deal_shingles(chunks: Chunks, words: int, buckets: int) -> Iterator[Columns
         hashes = np.concatenate([np.empty(0, np.uint64), *sets.values()])
         owners = np.repeat(np.array(list(sets), np.int64), [len(each) for each in sets.values()])
         keys, owners = _sole_owners((hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF, owners)
-        starts = _run_starts(keys >> 32)
-        bounds = np.append(starts, len(keys))
-        yield {
-            "bucket": (keys[starts] >> 32).astype(np.int64),
-            "keys": binaries(keys.astype(np.uint32), 4 * bounds),
-            "owners": binaries(owners, 8 * bounds),
-        }
+        yield _packed(keys >> 32, keys=keys.astype(np.uint32), owners=owners)
+
+
+def _count_private(bucket: pa.Table, buckets: int) -> pa.Table:
+    """How many of a bucket's shingles each owner has to itself, packed by the owner's bucket."""
+    keys, owners = _unpacked(bucket, "keys", np.uint32), _unpacked(bucket, "owners", np.int64)
+    _, sole = _sole_owners(keys, owners)
+    owners, counts = np.unique(sole[sole != _SEVERAL_OWNERS], return_counts=True)
+    homes = (owners >> 1) % buckets
+    order = np.argsort(homes, kind="stable")
+    return pa.table(_packed(homes[order], owners=owners[order], counts=np.int32(counts[order])))
 
 
-def _count_private(bucket: pa.Table) -> pa.Table:
-    keys, owners = (flat_bytes(bucket[name].combine_chunks())[0] for name in ("keys", "owners"))
-    _, sole = _sole_owners(np.frombuffer(keys, np.uint32), np.frombuffer(owners, np.int64))
-    counts = pc.value_counts(sole[sole != _SEVERAL_OWNERS])
-    return pa.table({"owner": counts.field("values"), "private": counts.field("counts")})
+def _sum_private(bucket: pa.Table) -> pa.Table:
+    owners, places = np.unique(_unpacked(bucket, "owners", np.int64), return_inverse=True)
+    private = np.bincount(places, _unpacked(bucket, "counts", np.int32)).astype(np.int64)
+    return pa.table({"owner": owners, "private": private})
 
 
 class JaccardJoin:
@@ -177,9 +194,12 @@ class JaccardJoin:
         private = (
             map_text_chunks(texts, deal, "bucket long, keys binary, owners binary")
             .groupBy("bucket")
-            .applyInArrow(_count_private, "owner long, private long")
-            .groupBy("owner")
-            .agg(F.sum("private").alias("private"))
+            .applyInArrow(
+                lambda bucket: _count_private(bucket, buckets),
+                "bucket long, owners binary, counts binary",
+            )
+            .groupBy("bucket")
+            .applyInArrow(_sum_private, "owner long, private long")
         )
         return self._workspace.stage(
             self._classes.selectExpr("*", "count(*) OVER (PARTITION BY owner) > 1 AS clashes")
