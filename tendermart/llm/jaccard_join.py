@@ -218,15 +218,19 @@ class JaccardJoin:
         """The shared shingles of every prefix with their ``place``, and the prefix's ``matches``.
 
         Asking for m matches costs the posting lists of the prefix, plus one comparison of sets per
-        candidate. A candidate is on m of those lists, and on one of the shortest prefix.
+        candidate. A candidate is on m of those lists, and on one of the shortest prefix. The cost
+        is estimated for partners of the document's own size, as most near copies are.
         """
         shingles = self._sets.select("node", "size", F.explode("shingles").alias("shingle"))
         others = shingles.groupBy("shingle").agg((F.count("*") - 1).alias("others"))
         shared = self._workspace.stage(others.where("others > 0"))
 
         def scanned(matches: str) -> str:
-            return f"aggregate(slice(shared, 1, spare + {matches}), 0D, (n, s) -> n + s.others)"
+            length = f"size(shared) - {self._needs.between('size', 'size')} + {matches}"
+            prefix = f"slice(shared, 1, int(greatest({length}, 0)))"
+            return f"aggregate({prefix}, 0D, (n, s) -> n + s.others)"
 
+        typicality = "float(aggregate(shared, 0D, (n, s) -> n + log1p(s.others)) / size)"
         cost = f"{scanned('m')} + size * least({scanned('1')}, {scanned('m')} / m)"
         needed = self._needs.with_any("size")
         options = f"sequence(1, int(least({MAX_MATCHES}, {needed})))"
@@ -238,15 +242,12 @@ class JaccardJoin:
             .agg(F.expr("sort_array(collect_list(struct(others, shingle))) AS shared"))
             .withColumn("spare", F.expr(f"int(size(shared) - {needed})"))
             .where("spare >= 0")
-            .withColumn("matches", F.expr(cheapest))
+            .withColumns({"matches": F.expr(cheapest), "typicality": F.expr(typicality)})
+            .withColumn("private", F.expr("size - size(shared)"))
             .selectExpr(
-                "node",
-                "size",
-                "matches",
-                "size - size(shared) AS private",
-                "posexplode(slice(shared.shingle, 1, spare + matches)) AS (place, shingle)",
+                "*", "posexplode(slice(shared.shingle, 1, spare + matches)) AS (i, shingle)"
             )
-            .selectExpr("node", "size", "matches", "private + place AS place", "shingle")
+            .selectExpr("node", "size", "matches", "typicality", "private + i AS place", "shingle")
         )
 
     def _hits(self, meetings: DataFrame) -> DataFrame:
@@ -266,11 +267,12 @@ class JaccardJoin:
     def _hub_candidates(self) -> DataFrame:
         """One promising partner per class: the one that most often leads its posting lists.
 
-        A list's leader has the fewest rarer shingles, so in a group of near copies it is the most
-        typical member, and most of the group links to it.
+        A list's leader is the member whose shingles are commonest on average. In a group of near
+        copies that is the most typical one, and most of the group links to it.
         """
-        postings = self._postings.selectExpr("shingle", "struct(place, node, size, matches) AS x")
-        hubs = postings.groupBy("shingle").agg(F.min("x").alias("y"))
+        posting = "struct(typicality, node, size, place, matches) AS x"
+        postings = self._postings.selectExpr("shingle", posting)
+        hubs = postings.groupBy("shingle").agg(F.max("x").alias("y"))
         meetings = lookup(postings, hubs, "shingle", "x", "inner", sized_like=self._postings)
         candidates = self._candidates(self._hits(meetings))
         return candidates.groupBy("a").agg(F.expr("max(struct(count, b)).b AS b"))
@@ -286,16 +288,22 @@ class JaccardJoin:
         )
         contested = self._workspace.stage(
             postings.groupBy("shingle", "x.grp")
-            .count()
+            .agg(F.expr("count(*) AS count"), F.expr("min(x.size) AS least_size"))
             .groupBy("shingle")
             .agg(
                 F.expr("max(struct(count, grp)).grp AS main"),
                 F.expr(f"sum(count) div {_POSTINGS_PER_LANE} + 1 AS lanes"),
+                F.expr("min(least_size) AS least_size"),
                 F.expr("count(*) AS groups"),
             )
             .where("groups > 1")
         )
-        postings = self._workspace.stage(lookup(postings, contested, "shingle", "x", "inner"))
+
+        def early_enough_for(partner_size: str) -> str:
+            return f"x.size - x.place + x.matches > {self._needs.between('x.size', partner_size)}"
+
+        postings = lookup(postings, contested, "shingle", "x", "inner")
+        postings = self._workspace.stage(postings.where(early_enough_for("least_size")))
         in_one_lane = postings.withColumn("lane", F.expr("pmod(xxhash64(x.node), lanes)"))
         outsiders = postings.where("x.grp != main").selectExpr(
             "*", "explode(sequence(0L, lanes - 1)) AS lane"
@@ -303,9 +311,8 @@ class JaccardJoin:
 
         def meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
             # A partner that is no smaller demands a larger overlap, so a shorter prefix will do.
-            early = f"x.size - x.place + x.matches > {self._needs.between('x.size', 'x.size')}"
             return (
-                smaller.where(early)
+                smaller.where(early_enough_for("x.size"))
                 .join(larger.selectExpr("shingle", "lane", "x AS y"), ["shingle", "lane"])
                 .where("x.grp != y.grp AND (x.size, x.node) < (y.size, y.node)")
                 .select("x", "y")
