@@ -19,6 +19,8 @@ from tendermart.sources.scratch import Scratch
 
 CHUNK_BYTES = 4 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, object]
 
 
@@ -47,7 +49,8 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def chunk_slices(sizes: pa.Array) -> list[slice]:
     """Runs of whole rows with about ``CHUNK_BYTES`` each, given the bytes of every row."""
-    chunk = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+    sizes = sizes.fill_null(0).to_numpy()
+    chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
     firsts = np.flatnonzero(np.diff(chunk)) + 1
     return [slice(*ends) for ends in pairwise([0, *firsts.tolist(), len(sizes)])]
 
@@ -61,12 +64,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def map_text_chunks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``work`` once per task over its chunks of rows, which have a ``text`` column."""
+    """Run ``work`` once per task over its chunks of rows, which have a ``text`` column.
+
+    Unless the session has a limit of its own, its Arrow batches become as small as the chunks, for
+    both sides of the transfer hold several of them at a time.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, str(CHUNK_BYTES)))
     result = arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(text_chunks(batches)):
             yield pa.RecordBatch.from_pydict(columns, schema=result)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(task, schema)
 
