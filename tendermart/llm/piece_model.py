@@ -27,7 +27,6 @@ _PIECE_TABLE = pa.schema({
     "score": pa.float32(),
     "priority": pa.float32(),
     "left_size": pa.int32(),
-    "heads": pa.list_(pa.float32()),
     "tails": pa.list_(pa.float32()),
 })
 
@@ -35,12 +34,12 @@ _PIECE_TABLE = pa.schema({
 def _merge_history(piece: str, priorities: dict[str, float]) -> dict | None:
     """How byte-pair merging builds a piece from its characters; None if it never does.
 
-    The last merge joins the first ``left_size`` characters to the rest. ``heads[n - 1]`` is the
-    priority at which the first n characters stop being a symbol of their own: +inf if they never
-    are one, and -inf for the whole piece. ``tails`` is the same from the right.
+    The last merge has this ``priority`` and joins the first ``left_size`` characters to the rest.
+    ``tails[n - 1]`` is the priority at which the last n characters stop being a symbol of their
+    own: +inf if they never are one, and -inf for the whole piece.
     """
-    heads, tails = ([math.inf] * (len(piece) - 1) + [-math.inf] for _ in range(2))
-    history = {"priority": math.inf, "heads": heads, "tails": tails, "in_order": True}
+    tails = [math.inf] * (len(piece) - 1) + [-math.inf]
+    history = {"priority": math.inf, "tails": tails, "in_order": True}
     symbols = list(piece)
     while len(symbols) > 1:
         offers = [priorities.get(left + right, -math.inf) for left, right in pairwise(symbols)]
@@ -48,8 +47,6 @@ def _merge_history(piece: str, priorities: dict[str, float]) -> dict | None:
         if priority == -math.inf:
             return None
         at = offers.index(priority)
-        if at == 0:
-            heads[len(symbols[0]) - 1] = priority
         if at == len(offers) - 1:
             tails[len(symbols[-1]) - 1] = priority
         history["in_order"] &= priority <= history["priority"]
@@ -69,7 +66,7 @@ class PieceModel:
             raise ValueError("only unigram and byte-pair models are supported")
         if training.treat_whitespace_as_suffix or not rules.escape_whitespaces:
             raise ValueError("only models that mark a space in front of a word are supported")
-        self._by_merges = training.model_type == training.BPE
+        self.by_merges = training.model_type == training.BPE
         self._rewrites_text = bool(rules.precompiled_charsmap) or rules.remove_extra_whitespaces
         self.adds_space = rules.add_dummy_prefix
         self._read_pieces(model)
@@ -97,15 +94,15 @@ class PieceModel:
         scores = {texts[i]: model.pieces[i].score for i in of_kind(kind.NORMAL)}
         rows = [{"piece": texts[i], "ids": i.to_bytes(4, "little")} for i in of_kind(kind.NORMAL)]
         irregular = [texts[i] for i in of_kind(kind.USER_DEFINED, kind.UNUSED)]
-        if self._by_merges:
+        if self.by_merges:
             histories = ((row, _merge_history(row["piece"], scores)) for row in rows)
-            rows = [{**row, **history, "score": 0.0} for row, history in histories if history]
+            rows = [row | history for row, history in histories if history]
             irregular += [row["piece"] for row in rows if not row["in_order"]]
         else:
             rows = [{**row, "score": scores[row["piece"]]} for row in rows]
         self.table = pa.Table.from_pylist(rows, _PIECE_TABLE)
         self.longest_piece = max(map(len, scores))
-        self.unknown_score = 0.0 if self._by_merges else min(scores.values()) - _UNKNOWN_PENALTY
+        self.unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._irregular = "|".join("".join(rf"\x{{{ord(c):x}}}" for c in p) for p in irregular)
 
         self._cuts = np.ones((256, 256), bool)

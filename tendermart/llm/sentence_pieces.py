@@ -4,10 +4,11 @@ Each distinct word of the corpus is segmented once, in Spark SQL: its substrings
 piece table, the resulting edges are grouped by word, and a higher-order ``aggregate`` folds them
 into the best path (Viterbi). Texts are then put together from their words.
 
-For a unigram model the best path has the greatest sum of scores. A byte-pair model's scores only
-order its merges, and their sum would pick other pieces than the model does. There, all edges score
-zero, and an edge may not follow another if a merge across their boundary would have come first.
-Exactly one path is left, and it is the model's own (Berglund and van der Merwe, 2023).
+The fold keeps the best path to every position and lets each edge compete for the path to its end.
+In a unigram model the greater sum of scores wins. A byte-pair model's scores only order its merges,
+and their sum would pick other pieces than the model does. There an edge wins if it merges the
+path's last piece with a symbol on its left before any other merge would take that symbol. Both give
+exactly the model's own segmentation.
 """
 
 from __future__ import annotations
@@ -32,29 +33,35 @@ from tendermart.llm.tasks import (
     map_text_chunks,
 )
 from tendermart.llm.token_ids import ID_BYTES
-from tendermart.llm.words import binaries, bounds_of, flat_bytes
-from tendermart.operators.joins import lookup
+from tendermart.llm.words import Words, binaries, bounds_of, flat_bytes
 from tendermart.session import setting_default
 
 COMMON_WORDS = 300_000
 
 _WORD_BYTES_PER_TASK = 100_000
+_END_OF_WORD = b"\xff" * ID_BYTES
+
+# Edges come by their end, the shortest first, so a single character opens each new position.
 _FOLD = """
 aggregate(
     edges,
-    array(named_struct('score', 0D, 'tails', array(0F), 'ids', X'')),
-    (best, e) -> CASE
-        WHEN get(best, e.stop).score >= best[e.start].score + e.score THEN best
-        WHEN exists(merges, m -> m.split = e.start
-            AND m.priority > get(best[e.start].tails, m.split - m.start - 1)
-            AND m.priority >= get(e.heads, m.stop - m.split - 1)) THEN best
-        ELSE array_append(slice(best, 1, e.stop), named_struct(
-            'score', best[e.start].score + e.score,
-            'tails', e.tails,
-            'ids', concat(best[e.start].ids, e.ids)))
-    END,
+    array(named_struct('size', 0, 'state', {initial}, 'ids', X'')),
+    (best, e) -> IF(e.size = 1 OR {wins},
+        array_append(slice(best, 1, e.stop), named_struct(
+            'size', e.size, 'state', {state}, 'ids', concat(best[e.start].ids, e.ids))),
+        best),
     best -> element_at(best, -1).ids)
 """
+_UNIGRAM_FOLD = _FOLD.format(
+    initial="0D",
+    state="best[e.start].state + e.score",
+    wins="best[e.start].state + e.score >= best[e.stop].state",
+)
+_BYTE_PAIR_FOLD = _FOLD.format(
+    initial="array(0F)",
+    state="e.tails",
+    wins="e.right_size = best[e.stop].size AND e.priority > get(best[e.split].state, e.left_place)",
+)
 
 Chunks = Iterator[pa.RecordBatch]
 
@@ -74,13 +81,15 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     The piece table is as large as the model's vocabulary, and is broadcast.
     """
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
-    whole = "array(float('-inf'))"
-    edge = f"""struct(
-        stop, start, start + left_size AS split, priority,
-        coalesce(score, float({model.unknown_score})) AS score,
-        coalesce(heads, {whole}) AS heads, coalesce(tails, {whole}) AS tails,
-        coalesce(ids, {_unknown_character_ids(model)}) AS ids
-    )"""
+    if model.by_merges:
+        fold = _BYTE_PAIR_FOLD
+        merits = """priority, start + left_size AS split, left_size - 1 AS left_place,
+            stop - start - left_size AS right_size,
+            coalesce(tails, array(float('-inf'))) AS tails"""
+    else:
+        fold, merits = _UNIGRAM_FOLD, f"coalesce(score, float({model.unknown_score})) AS score"
+    ids = f"coalesce(ids, {_unknown_character_ids(model)}) AS ids"
+    edge = f"struct(stop, stop - start AS size, start, {ids}, {merits})"
     first_start = f"greatest(stop - {model.longest_piece}, 0)"
     return (
         words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
@@ -90,8 +99,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .where("ids IS NOT NULL OR stop - start = 1")
         .groupBy(words.columns)
         .agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))
-        .selectExpr("*", "explode(array(filter(edges, e -> e.split IS NOT NULL))) AS merges")
-        .selectExpr(*words.columns, f"{_FOLD} AS ids")
+        .selectExpr(*words.columns, f"{fold} AS ids")
     )
 
 
@@ -116,23 +124,47 @@ def _lexicon(texts: DataFrame, model: PieceModel, workspace: Workspace) -> DataF
     return lexicon
 
 
+def _look_up(words: Words, model: PieceModel, common: Broadcast) -> tuple[pa.Array, np.ndarray]:
+    """Each vocabulary entry's place among the common words, and where the rare words stand."""
+    places = pc.index_in(words.vocabulary, common.value[0])
+    rare = model.fits_lattice(words.vocabulary) & places.is_null().to_numpy(zero_copy_only=False)
+    return places, np.flatnonzero(rare[words.codes])
+
+
 def _rare_words(chunks: Chunks, model: PieceModel, common: Broadcast) -> Iterator[Columns]:
     for chunk in chunks:
         words = model.words(chunk["text"])
-        known = pc.is_in(words.vocabulary, common.value[0]).to_numpy(zero_copy_only=False)
-        places = np.flatnonzero((model.fits_lattice(words.vocabulary) & ~known)[words.codes])
-        texts = np.searchsorted(words.bounds, places, "right") - 1
-        yield {"key": chunk["key"].take(texts), "word": words.vocabulary.take(words.codes[places])}
+        _, rare = _look_up(words, model, common)
+        texts = np.searchsorted(words.bounds, rare, "right") - 1
+        yield {
+            "key": chunk["key"].take(texts),
+            "place": rare - words.bounds[texts],
+            "word": words.vocabulary.take(words.codes[rare]),
+        }
+
+
+def _parted(lists: pa.Array) -> pa.Array:
+    """The ids of single words, from lists in which a mark follows each word's."""
+    ids = np.frombuffer(flat_bytes(lists)[0], "<u4")
+    marks = np.flatnonzero(ids == int.from_bytes(_END_OF_WORD))
+    return binaries(np.delete(ids, marks), ID_BYTES * np.append(0, marks - np.arange(len(marks))))
 
 
 def _assemble(chunks: Chunks, model: PieceModel, common: Broadcast) -> Iterator[Columns]:
     for chunk in chunks:
         words = model.words(chunk["text"])
-        unfit = words.vocabulary.filter(~model.fits_lattice(words.vocabulary))
-        rare = [column.cast(pa.large_binary()) for column in chunk["rare"].flatten().flatten()]
-        sources = zip(common.value, rare, (unfit, model.encode_directly(unfit)))
-        known, known_ids = map(pa.concat_arrays, sources)
-        packed = words.rewritten(known_ids.take(pc.index_in(words.vocabulary, known)))
+        places, rare = _look_up(words, model, common)
+        unfit = np.flatnonzero(~model.fits_lattice(words.vocabulary))
+        sources = [
+            common.value[1].take(places),
+            _parted(chunk["rare"]),
+            model.encode_directly(words.vocabulary.take(unfit)),
+        ]
+        found_at = np.arange(len(places))
+        found_at[
+            np.append(words.codes[rare], unfit)
+        ] = len(places) + np.arange(len(rare) + len(unfit))
+        packed = words.rewritten(pa.concat_arrays(sources).take(found_at))
         data, bounds = flat_bytes(packed)
         ids, bounds = np.frombuffer(data, "<i4"), bounds // ID_BYTES
         # A run of unknown characters is one unknown piece.
@@ -174,15 +206,18 @@ def encode(
     if most_uses_of_rare:
         texts = texts.withColumn("key", F.xxhash64("id", "text"))
         find = partial(_rare_words, model=model, common=common)
-        wanted = workspace.stage(map_text_chunks(texts, find, "key long, word string"))
+        wanted = workspace.stage(map_text_chunks(texts, find, "key long, place long, word string"))
+        in_order = f"listagg(ids || X'{_END_OF_WORD.hex()}') WITHIN GROUP (ORDER BY place)"
         rare = Workspace(spark).stage(
-            lookup(wanted, lexicon.drop("uses"), "word", spread_by="key", how="inner")
+            wanted.distinct()
+            .join(lexicon, "word")
+            .repartition("key")
             .groupBy("key")
-            .agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
+            .agg(F.expr(in_order).alias("rare"))
         )
         texts = texts.join(rare, "key", "left")
     else:
-        texts = texts.withColumn("rare", F.array().cast("array<struct<word string, ids binary>>"))
+        texts = texts.withColumn("rare", F.lit(b""))
     workspace.discard()
     schema = f"{field(texts, 'id')}, ids array<int>"
     encoded = map_text_chunks(texts, partial(_assemble, model=model, common=common), schema)
