@@ -387,7 +387,10 @@ class JaccardJoin:
         linked = self._workspace.stage(self._nodes().join(groups, "node"))
         least = linked.groupBy("component").agg(F.min("class_id").alias("least"))
         named = lookup(linked, least, "component", spread_by="node", sized_like=linked)
-        labels = self._workspace.stage(named.select("digest", "least"))
+        labels = self._workspace.stage(
+            self._classes.join(named.select("digest", "least"), "digest", "left")
+            .selectExpr("digest", "coalesce(least, class_id) AS label")
+        )
         return self._per_document(labels, "component_id")
 
 
