@@ -130,8 +130,7 @@ class NeighbourIndex:
         return Blocks(queries, corpus, self._block_rows).meet(queries, corpus, rerank, schema)
 
     def _scan(self, queries: DataFrame, k: int) -> DataFrame:
-        sides = (rows.selectExpr("0 AS bucket", "id", "vector") for rows in (queries, self._rows))
-        return self._nearest_in_buckets(*sides, k)
+        return self._nearest_in_buckets(queries, self._rows.drop("buckets"), k)
 
     def _probe(
         self, queries: DataFrame, k: int, numbers: tuple[int, ...], probes: int

@@ -127,7 +127,7 @@ def exact_top_k(
         vector = _quantised(rows[vector_column], scale)
         rows = workspace.stage(usable_vectors(rows, id_column, vector, f"norm < {_LARGEST_NORM}"))
         width, norm = rows.agg(F.max(F.size("vector")), F.max("norm")).first()
-        return rows.selectExpr("0 AS bucket", "id", "vector"), width or 0, norm or 0.0
+        return rows.drop("norm"), width or 0, norm or 0.0
 
     (queries, corpus), widths, norms = zip(prepared(queries), prepared(corpus))
     bound = int(math.sqrt(math.prod(norms)) * (1 + 1e-9))

@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tendermart.llm.tasks import Columns, Workspace, arrow_schema
+from tendermart.llm.tasks import Columns, arrow_schema
 from tendermart.operators.joins import lookup
 from tendermart.operators.ranking import top_per_group
+from tendermart.sources.scratch import stage
 
 BLOCK_ROWS = 8_192
 
@@ -65,27 +66,30 @@ class Blocks:
 
     Both sides of a bucket are hashed into blocks of about ``block_rows`` rows, and every block goes
     to each block of the other side. A crowded bucket thus makes more groups, never larger ones.
+    Rows without a ``bucket`` column are all in the same one.
     """
 
     def __init__(self, queries: DataFrame, corpus: DataFrame, block_rows: int) -> None:
-        asking = queries.selectExpr("bucket", "true AS asks")
-        sides = asking.union(corpus.selectExpr("bucket", "false"))
-        self._crowded = Workspace(corpus.sparkSession).stage(
-            sides.groupBy("bucket")
-            .agg(
-                F.expr(f"count_if(asks) div {block_rows} + 1 AS query_blocks"),
-                F.expr(f"count_if(NOT asks) div {block_rows} + 1 AS corpus_blocks"),
-            )
-            .where("query_blocks > 1 OR corpus_blocks > 1")
+        self._key = ["bucket"] if "bucket" in corpus.columns else []
+        asking = queries.selectExpr(*self._key, "true AS asks")
+        sizes = asking.union(corpus.selectExpr(*self._key, "false")).groupBy(self._key).agg(
+            F.expr(f"count_if(asks) div {block_rows} + 1 AS query_blocks"),
+            F.expr(f"count_if(NOT asks) div {block_rows} + 1 AS corpus_blocks"),
         )
-
-    def _grouped(self, rows: DataFrame, own: str, other: str):
-        placed = lookup(rows, self._crowded, "bucket", spread_by="id").selectExpr(
+        if self._key:
+            crowded = stage(sizes.where("query_blocks > 1 OR corpus_blocks > 1"))
+            self._with_sizes = lambda rows: lookup(rows, crowded, "bucket", spread_by="id")
+        else:
+            counts = {name: F.lit(count) for name, count in sizes.first().asDict().items()}
+            self._with_sizes = lambda rows: rows.withColumns(counts)
+
+    def _grouped(self, rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = self._with_sizes(rows).selectExpr(
             *(f"{name} AS {name}" for name in rows.columns),
             f"pmod(xxhash64(id), coalesce({own}s, 1)) AS {own}",
             f"explode(sequence(0L, coalesce({other}s, 1) - 1)) AS {other}",
         )
-        return placed.groupBy("bucket", "query_block", "corpus_block")
+        return placed.groupBy(*self._key, "query_block", "corpus_block")
 
     def meet(
         self,
