@@ -412,7 +412,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
     )
     join.discard()
     rows = docs.select(F.struct(docs[id_column].alias("id")), F.struct("*")).toDF("key", "doc")
-    plain = lookup(rows, verdicts, "key", spread_by="doc").where("stays IS NULL").select("doc.*")
+    plain = rows.join(verdicts, "key", "left_anti").select("doc.*")
     repeated = verdicts.where("stays")
     if repeated.isEmpty():
         return plain

@@ -210,7 +210,5 @@ def keep_identified(
     verdicts = identify_documents(rows, model, beliefs=beliefs, id_column="key")
     wanted = F.col("language").isin(*(model.languages[:-1] if languages is None else languages))
     accepted = wanted & (F.col("confidence") >= min_confidence) & (F.col("n_words") > 0)
-    rejected = Workspace(docs.sparkSession).stage(
-        verdicts.where(~accepted).select("key", "n_words")
-    )
-    return lookup(rows, rejected, "key", spread_by="doc").where("n_words IS NULL").select("doc.*")
+    rejected = Workspace(docs.sparkSession).stage(verdicts.where(~accepted).select("key"))
+    return rows.join(rejected.distinct(), "key", "left_anti").select("doc.*")

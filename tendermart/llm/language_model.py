@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.llm.tasks import Columns, id_and_text, map_text_chunks
+from tendermart.llm.tasks import Columns, map_text_chunks
 from tendermart.llm.words import SPACE, Words, alphabet, flat_bytes, split_words
+from tendermart.operators.sizes import spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -100,14 +101,13 @@ def train_language_model(
     The model's size depends only on the number of languages, of which ``MAX_LANGUAGES`` are
     allowed. A model trained on nothing calls every text undetermined.
     """
-    key = F.struct(docs[id_column], docs[language_column].alias("language"))
-    labelled = docs.select(key.alias("key"), docs[text_column].alias("text"))
-    labelled = labelled.where(~F.col("key.language").isin("", UNDETERMINED))
-    found = labelled.select("key.language").distinct().limit(MAX_LANGUAGES + 1).collect()
+    docs = docs.select(docs[id_column], docs[language_column], docs[text_column])
+    labelled = docs.toDF("id", "language", "text").where(~F.col("language").isin("", UNDETERMINED))
+    found = labelled.select("language").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} languages")
     languages = (*sorted(row.language for row in found), UNDETERMINED)
-    texts = id_and_text(labelled, "key", "text").select("id.language", "text")
+    texts = spread(labelled, "id")
     seen = (
         map_text_chunks(texts, _count_ngrams, "language string, bucket long, count double")
         .groupBy("language", "bucket")
