@@ -90,6 +90,10 @@ class Datasets:
         """A dataset's current folders: those of whole writes, or of their partitions."""
         return self._entry(name)["folders"] if name in self.names else []
 
+    def first_bytes(self, name: str) -> int:
+        """The size that a dataset had when it was last written as a whole."""
+        return self._entry(name).get("first_bytes", 0) if name in self.names else 0
+
     def read(self, name: str, only: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows of a dataset, or of those of its ``folders`` that ``only`` accepts."""
         schema = StructType.fromJson(self._entry(name)["schema"])
@@ -114,9 +118,12 @@ class Datasets:
         ``folders``. An empty collection therefore appends.
         """
         kept = [] if replaces is None else [f for f in self.folders(name) if f not in replaces]
+        first_bytes = 0 if replaces is None else self.first_bytes(name)
         # The write stays in the caller's job group, so cancelling that cancels it too.
         in_job_group = inheritable_thread_target(self._spark)(self._write)
-        self._writes[name] = self._writers.submit(in_job_group, name, rows, partition_by, kept)
+        self._writes[name] = self._writers.submit(
+            in_job_group, name, rows, partition_by, kept, first_bytes
+        )
 
     def commit(self, **properties: str) -> None:
         """Publish all writes at once. Properties that aren't given keep their values."""
@@ -153,7 +160,12 @@ class Datasets:
         return self._manifest["datasets"][name]
 
     def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], kept: list[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        kept: list[str],
+        first_bytes: int,
     ) -> dict:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         self.own_folders.append(f"{self.root}/{name}/{folder}")
@@ -169,4 +181,8 @@ class Datasets:
                 for part in self._folder.list(f"{name}/{parent}")
                 if part.startswith(f"{column}=")
             ]
-        return {"schema": rows.schema.jsonValue(), "folders": kept + added}
+        return {
+            "schema": rows.schema.jsonValue(),
+            "folders": kept + added,
+            "first_bytes": first_bytes or self._folder.size(f"{name}/{folder}"),
+        }

@@ -186,12 +186,12 @@ class Warehouse:
 
         ``touched`` has the table's date and hashed key, as far as it is split by them, with the
         values that changed rows have or get. A table is changed as a whole if it isn't split yet,
-        or if it has grown to need twice its buckets.
+        or if it has doubled since its last whole write and needs more buckets.
         """
         folders = self._datasets.folders(name)
         buckets = _bucket_count(folders)
         columns = _folder_columns(TABLES[name], buckets)
-        if not (columns and folders) or self._buckets_for(name) >= 2 * buckets:
+        if not (columns and folders) or self._has_outgrown(name, buckets):
             self.replace(name, change(self.read(name)))
         elif not touched.select(*columns.values()).isEmpty():
             affected = _holding(touched, columns)
@@ -238,6 +238,10 @@ class Warehouse:
             self._scratch.discard()
             self._scratch = None
 
+    def _has_outgrown(self, name: str, buckets: int) -> bool:
+        doubled = input_bytes(self.read(name)) >= 2 * self._datasets.first_bytes(name)
+        return doubled and self._buckets_for(name) > buckets
+
     def _buckets_for(self, name: str) -> int:
         table = TABLES[name]
         size = input_bytes(self.read(name, optional=True)) if table.hashed_by else 0
