@@ -14,7 +14,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from tendermart.llm.token_ids import packed_ids
-from tendermart.llm.words import Words, cut_words
+from tendermart.llm.words import Words, at_pairs, cut_words
 
 LATTICE_WORD_BYTES = 96
 
@@ -55,6 +55,46 @@ def _merge_history(piece: str, priorities: dict[str, float]) -> dict | None:
     return history
 
 
+class _Seams:
+    """Finds places that no piece can reach across, from the two bytes on either side of each.
+
+    Cutting there changes no segmentation, and leaves far fewer distinct words.
+    """
+
+    _JOINED, _CUT, _DOUBTFUL = range(3)
+    # Which of a place's four bytes a piece covers: all, all but the first, all but the last.
+    _COVERED = {(2, 2): 0xFFFFFFFF, (1, 2): 0x00FFFFFF, (2, 1): 0xFFFFFF00}
+    _HASH_BITS = 18
+
+    def __init__(self, pieces: list[bytes]) -> None:
+        inside = {(p[:at][-2:], p[at:][:2]) for p in pieces for at in range(1, len(p))}
+        self._pairs = np.full((256, 256), self._CUT, np.uint8)
+        for left, right in inside:
+            self._pairs[left[-1], right[0]] = self._DOUBTFUL
+        for piece in pieces:
+            if len(piece) == 2:
+                self._pairs[tuple(piece)] = self._JOINED
+        self._pairs[:, 0x80:0xC0] = self._JOINED
+        self._contexts = np.zeros((len(self._COVERED), 1 << self._HASH_BITS), bool)
+        for seen, shape in zip(self._contexts, self._COVERED):
+            sides = [(left, right) for left, right in inside if (len(left), len(right)) == shape]
+            padded = b"".join(left.rjust(2, b"\0") + right.ljust(2, b"\0") for left, right in sides)
+            seen[self._hashed(np.frombuffer(padded, ">u4"))] = True
+
+    def _hashed(self, contexts: np.ndarray) -> np.ndarray:
+        return contexts * np.uint32(0x9E3779B1) >> (32 - self._HASH_BITS)
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        verdicts = at_pairs(self._pairs, data)
+        doubtful, padded = np.flatnonzero(verdicts == self._DOUBTFUL), np.pad(data, 1)
+        contexts = np.column_stack([padded[doubtful + i] for i in range(4)]).view(">u4").ravel()
+        reached = np.zeros(len(doubtful), bool)
+        for seen, covered in zip(self._contexts, self._COVERED.values()):
+            reached |= seen[self._hashed(contexts & np.uint32(covered))]
+        verdicts[doubtful[~reached]] = self._CUT
+        return verdicts == self._CUT
+
+
 class PieceModel:
     """A unigram or byte-pair model. Here its pieces hold plain spaces instead of the space mark."""
 
@@ -104,12 +144,7 @@ class PieceModel:
         self.longest_piece = max(map(len, scores))
         self.unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._irregular = "|".join("".join(rf"\x{{{ord(c):x}}}" for c in p) for p in irregular)
-
-        self._cuts = np.ones((256, 256), bool)
-        self._cuts[:, 0x80:0xC0] = False
-        inside = {pair for text in (*scores, *irregular) for pair in pairwise(text.encode())}
-        for pair in inside:
-            self._cuts[pair] = False
+        self._seams = _Seams([text.encode() for text in (*scores, *irregular)])
 
     def __getstate__(self) -> dict:
         """Tasks get the piece table through a join, and load the library for themselves."""
@@ -125,14 +160,14 @@ class PieceModel:
         return sentencepiece.SentencePieceProcessor(model_proto=self._serialized_for_words)
 
     def words(self, texts: pa.Array) -> Words:
-        """The normalised texts, cut between any two characters that no piece has side by side."""
+        """The normalised texts, cut wherever no piece can reach across."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if self._rewrites_text:
             texts = pa.array(map(self._for_texts.normalize, texts.to_pylist()), pa.large_string())
         elif self.adds_space:
             with_space = pc.binary_replace_slice(texts, 0, 0, " ")
             texts = pc.if_else(pc.equal(texts, ""), texts, with_space)
-        return cut_words(pc.replace_substring(texts, _SPACE_MARK, " "), self._cuts)
+        return cut_words(pc.replace_substring(texts, _SPACE_MARK, " "), self._seams.cuts)
 
     def fits_lattice(self, words: pa.Array) -> np.ndarray:
         """False for overlong words, and for those with a piece that has rules of its own."""

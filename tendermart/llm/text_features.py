@@ -19,6 +19,7 @@ _BYTE_KINDS = {
     "beyond_ascii": bytes(range(128, 256)),
 }
 _LETTERS = string.ascii_letters.encode() + _BYTE_KINDS["beyond_ascii"]
+_LINE_END = ord("\n")
 _SHORT_WORD_BYTES = 3
 
 FEATURES = (
@@ -68,7 +69,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     lengths = np.diff(bounds)[words.codes]
     doubled = np.diff(words.codes, prepend=-1) == 0
     doubled[words.bounds[:-1][words.counts > 0]] = False
-    lines = cut_words(texts, np.outer(_one_of(b"\n"), ~_one_of(b"\n")))
+    lines = cut_words(texts, lambda data: (data[:-1] == _LINE_END) & (data[1:] != _LINE_END))
     distinct_words, commonest_word = _variety(words)
     features = {
         "log_words": np.log1p(words.counts),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable
+from functools import partial
 from itertools import batched, chain
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tendermart.llm.words import LOWER_CASE, binaries, bounds_of, split_words
+from tendermart.llm.words import LOWER_CASE, at_pairs, binaries, bounds_of, split_words
 
 ID_BYTES = 4
 
@@ -98,7 +99,7 @@ class TextEncoder:
         return pc.replace_with_mask(ids, other, self._whole(words.filter(other)))
 
     def _from_words(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts, LOWER_CASE, self._cuts)
+        words = split_words(texts, LOWER_CASE, partial(at_pairs, self._cuts))
         # The words met first are the common ones, so they are the ones worth remembering.
         known, ids = self._words[:_REMEMBERED_WORDS], self._ids[:_REMEMBERED_WORDS]
         merged = pa.concat_arrays([known, words.vocabulary]).dictionary_encode()

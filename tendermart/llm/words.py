@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,9 @@ import xxhash
 
 SPACE = ord(" ")
 
+# From bytes to whether a word ends between each two neighbours.
+Cuts = Callable[[np.ndarray], np.ndarray]
+
 
 def alphabet(separators: str = "", *, lower: bool = True) -> bytes:
     """A byte table that lowers A-Z and turns ASCII white space and the separators into spaces."""
@@ -97,10 +101,15 @@ class Words:
         return combined[starts], bounds_of(per_text)
 
 
-def _beginnings(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray | None) -> np.ndarray:
+def at_pairs(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[a, b]`` for every two neighbouring bytes a and b."""
+    return table.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+
+
+def _beginnings(data: np.ndarray, bounds: np.ndarray, cuts: Cuts | None) -> np.ndarray:
     begins = np.zeros(len(data), bool)
-    if cuts is not None:
-        begins[1:] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    if cuts:
+        begins[1:] = cuts(data)
     begins[bounds[bounds < len(data)]] = True
     return begins
 
@@ -110,12 +119,10 @@ def _words(data: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
-def split_words(
-    texts: pa.Array, table: bytes = LOWER_CASE, cuts: np.ndarray | None = None
-) -> Words:
+def split_words(texts: pa.Array, table: bytes = LOWER_CASE, cuts: Cuts | None = None) -> Words:
     """The runs between spaces, once the bytes have gone through an ``alphabet``.
 
-    If ``cuts[a, b]`` is set, a word also ends between the bytes a and b.
+    Words also end at the ``cuts``, if any are given.
     """
     raw, bounds = flat_bytes(texts)
     data = np.frombuffer(raw.to_pybytes().translate(table), np.uint8)
@@ -127,8 +134,8 @@ def split_words(
     return _words(data.compress(solid), np.flatnonzero(begins.compress(solid)), word_bounds)
 
 
-def cut_words(texts: pa.Array, cuts: np.ndarray) -> Words:
-    """The parts between all bytes a and b for which ``cuts[a, b]`` is set; no byte is dropped."""
+def cut_words(texts: pa.Array, cuts: Cuts) -> Words:
+    """The parts between the ``cuts``; no byte is dropped."""
     raw, bounds = flat_bytes(texts)
     data = np.frombuffer(raw, np.uint8)
     starts = np.flatnonzero(_beginnings(data, bounds, cuts))
