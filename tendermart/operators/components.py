@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.operators.joins import lookup
+from tendermart.operators.sizes import in_few_files
 from tendermart.sources.scratch import Iterations
 
 
@@ -31,14 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = Iterations()
     # One table holds both the open edges and, for each original node a, where it has got to.
     edge_and_ends = "stack(3, a, b, a != b, a, a, false, b, b, false) AS (a, b, open)"
-    graph = passes.stage(edges.selectExpr(edge_and_ends).distinct())
+    graph = passes.stage(in_few_files(edges.selectExpr(edge_and_ends).distinct()))
     while not graph.where("open").isEmpty():
         targets = _merge_targets(graph.where("open"))
         moved = lookup(graph, targets.toDF("a", "next_a"), "a", spread_by="b", sized_like=graph)
         moved = lookup(moved, targets.toDF("b", "next_b"), "b", spread_by="a", sized_like=graph)
-        graph = passes.stage(
-            moved.selectExpr("IF(open, next_a, a) AS a", "coalesce(next_b, b) AS b", "open")
-            .where("NOT open OR a != b")
-            .distinct()
-        )
+        merged = moved.selectExpr("IF(open, next_a, a) AS a", "coalesce(next_b, b) AS b", "open")
+        graph = passes.stage(in_few_files(merged.where("NOT open OR a != b").distinct()))
     return graph.selectExpr("a AS node", "b AS component")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 _MIN_TASK_BYTES = 64 * 1024
+_FILE_BYTES = 1024 * 1024
 # From this much per core on, Spark splits a scan among all cores by itself.
 _SELF_SPREADING_BYTES = 4 * 1024 * 1024
 
@@ -28,6 +29,15 @@ def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     return min(input_bytes(rows) // bytes_per_task + 1, shuffle_partitions(rows))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Have rows from a modest input written by no more tasks than there are cores or megabytes.
+
+    Hundreds of nearly empty files are slow to write, and make a small table fail its size checks.
+    """
+    tasks = max(tasks_for(rows, _FILE_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(tasks) if tasks < shuffle_partitions(rows) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
