@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tendermart.operators.sizes import spread
+from tendermart.operators.sizes import in_few_files, spread
 from tendermart.session import setting_default
 from tendermart.sources.scratch import Scratch
 
@@ -30,7 +30,7 @@ class Workspace(Scratch):
     def stage(self, rows: DataFrame) -> DataFrame:
         cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
         with setting_default(rows.sparkSession, cleanup, "true"):
-            return super().stage(rows)
+            return super().stage(in_few_files(rows))
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
