@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -25,34 +24,28 @@ _PIECE_TABLE = pa.schema({
     "piece": pa.string(),
     "ids": pa.binary(),
     "score": pa.float32(),
-    "priority": pa.float32(),
+    "priority": pa.string(),
     "left_size": pa.int32(),
-    "tails": pa.list_(pa.float32()),
 })
 
 
-def _merge_history(piece: str, priorities: dict[str, float]) -> dict | None:
-    """How byte-pair merging builds a piece from its characters; None if it never does.
+def _last_merge(piece: str, priorities: dict[str, str]) -> dict | None:
+    """How byte-pair merging finishes a piece from its characters; None if it never does.
 
     The last merge has this ``priority`` and joins the first ``left_size`` characters to the rest.
-    ``tails[n - 1]`` is the priority at which the last n characters stop being a symbol of their
-    own: +inf if they never are one, and -inf for the whole piece.
+    The piece is built ``in_order`` unless a merge had to wait for one of a lower priority.
     """
-    tails = [math.inf] * (len(piece) - 1) + [-math.inf]
-    history = {"priority": math.inf, "tails": tails, "in_order": True}
-    symbols = list(piece)
+    symbols, last = list(piece), {"in_order": True}
     while len(symbols) > 1:
-        offers = [priorities.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+        offers = [priorities.get(left + right, "") for left, right in pairwise(symbols)]
         priority = max(offers)
-        if priority == -math.inf:
+        if not priority:
             return None
         at = offers.index(priority)
-        if at == len(offers) - 1:
-            tails[len(symbols[-1]) - 1] = priority
-        history["in_order"] &= priority <= history["priority"]
-        history.update(priority=priority, left_size=len(symbols[at]))
+        last["in_order"] &= priority <= last.get("priority", priority)
+        last.update(priority=priority, left_size=len(symbols[at]))
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return history
+    return last
 
 
 class _Seams:
@@ -135,8 +128,11 @@ class PieceModel:
         rows = [{"piece": texts[i], "ids": i.to_bytes(4, "little")} for i in of_kind(kind.NORMAL)]
         irregular = [texts[i] for i in of_kind(kind.USER_DEFINED, kind.UNUSED)]
         if self.by_merges:
-            histories = ((row, _merge_history(row["piece"], scores)) for row in rows)
-            rows = [row | history for row, history in histories if history]
+            # Priorities are digits of equal width, which sort as the scores do.
+            ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values())), 1)}
+            priorities = {piece: f"{ranks[score]:07}" for piece, score in scores.items()}
+            merges = ((row, _last_merge(row["piece"], priorities)) for row in rows)
+            rows = [row | merge for row, merge in merges if merge]
             irregular += [row["piece"] for row in rows if not row["in_order"]]
         else:
             rows = [{**row, "score": scores[row["piece"]]} for row in rows]

@@ -42,26 +42,34 @@ _WORD_BYTES_PER_TASK = 100_000
 _END_OF_WORD = b"\xff" * ID_BYTES
 
 # Edges come by their end, the shortest first, so a single character opens each new position.
-_FOLD = """
+_UNIGRAM_FOLD = """
 aggregate(
     edges,
-    array(named_struct('size', 0, 'state', {initial}, 'ids', X'')),
-    (best, e) -> IF(e.size = 1 OR {wins},
+    array(named_struct('score', 0D, 'ids', X'')),
+    (best, e) -> IF(get(best, e.stop).score > best[e.start].score + e.score,
+        best,
         array_append(slice(best, 1, e.stop), named_struct(
-            'size', e.size, 'state', {state}, 'ids', concat(best[e.start].ids, e.ids))),
-        best),
+            'score', best[e.start].score + e.score, 'ids', best[e.start].ids || e.ids))),
     best -> element_at(best, -1).ids)
 """
-_UNIGRAM_FOLD = _FOLD.format(
-    initial="0D",
-    state="best[e.start].state + e.score",
-    wins="best[e.start].state + e.score >= best[e.stop].state",
-)
-_BYTE_PAIR_FOLD = _FOLD.format(
-    initial="array(0F)",
-    state="e.tails",
-    wins="e.right_size = best[e.stop].size AND e.priority > get(best[e.split].state, e.left_place)",
-)
+# Here ``won`` lists the priority and the span of every edge that has won so far. What follows a
+# symbol's span is thus the priority of the merge that takes it, or, if none does, the lowest one,
+# that of a single character. It is a text because Spark searches those far faster than arrays.
+_BYTE_PAIR_FOLD = """
+aggregate(
+    edges,
+    'start',
+    (won, e) -> IF(e.left IS NULL
+            OR endswith(won, e.right) AND e.priority > substring_index(won, e.left, -1),
+        concat(won, e.priority, e.span),
+        won),
+    won -> aggregate(
+        reverse(edges),
+        named_struct('start', length(word), 'ids', X''),
+        (path, e) -> IF(e.stop = path.start AND contains(won, e.span),
+            named_struct('start', e.start, 'ids', e.ids || path.ids),
+            path)).ids)
+"""
 
 Chunks = Iterator[pa.RecordBatch]
 
@@ -71,8 +79,9 @@ def _unknown_character_ids(model: PieceModel) -> str:
     if not model.byte_ids:
         return f"X'{model.unknown_id.to_bytes(ID_BYTES, 'little').hex()}'"
     by_byte = np.array(model.byte_ids, "<u4").tobytes().hex()
-    own = f"substring(X'{by_byte}', int(conv(byte, 16, 10)) * {ID_BYTES} + 1, {ID_BYTES})"
-    return f"aggregate(regexp_extract_all(hex(piece), '(..)'), X'', (ids, byte) -> ids || {own})"
+    values = (f"int(conv(substring(hex(piece), {2 * i + 1}, 2), 16, 10))" for i in range(4))
+    ids = (f"substring(X'{by_byte}', {value} * {ID_BYTES} + 1, {ID_BYTES})" for value in values)
+    return " || ".join(f"coalesce({each}, X'')" for each in ids)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -81,11 +90,17 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     The piece table is as large as the model's vocabulary, and is broadcast.
     """
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
+
+    def span(start: str, stop: str) -> str:
+        """Two characters, the second of which can't be taken for a start or for a digit."""
+        return f"chr({start}) || chr(128 + {stop})"
+
     if model.by_merges:
-        fold = _BYTE_PAIR_FOLD
-        merits = """priority, start + left_size AS split, left_size - 1 AS left_place,
-            stop - start - left_size AS right_size,
-            coalesce(tails, array(float('-inf'))) AS tails"""
+        fold, split = _BYTE_PAIR_FOLD, "start + left_size"
+        merits = f"""coalesce(priority, ' ') AS priority,
+            {span("start", "stop")} AS span,
+            {span("start", split)} AS left,
+            {span(split, "stop")} AS right"""
     else:
         fold, merits = _UNIGRAM_FOLD, f"coalesce(score, float({model.unknown_score})) AS score"
     ids = f"coalesce(ids, {_unknown_character_ids(model)}) AS ids"
@@ -97,8 +112,10 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
         .join(pieces, "piece", "left")
         .where("ids IS NOT NULL OR stop - start = 1")
+        # Built in a generator, an edge is compiled code; inside the aggregate it is interpreted.
+        .selectExpr("*", f"explode(array({edge})) AS edge")
         .groupBy(words.columns)
-        .agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))
+        .agg(F.expr("sort_array(collect_list(edge)) AS edges"))
         .selectExpr(*words.columns, f"{fold} AS ids")
     )
 
@@ -206,7 +223,7 @@ def encode(
     if most_uses_of_rare:
         texts = texts.withColumn("key", F.xxhash64("id", "text"))
         find = partial(_rare_words, model=model, common=common)
-        wanted = workspace.stage(map_text_chunks(texts, find, "key long, place long, word string"))
+        wanted = map_text_chunks(texts, find, "key long, place long, word string")
         in_order = f"listagg(ids || X'{_END_OF_WORD.hex()}') WITHIN GROUP (ORDER BY place)"
         rare = Workspace(spark).stage(
             wanted.distinct()
