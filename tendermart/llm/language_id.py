@@ -58,8 +58,16 @@ class Beliefs:
 
 
 def _normalised(weights: Column) -> Column:
-    total = F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
-    return F.zip_with(weights, F.array_repeat(total, F.size(weights)), lambda a, b: a / b)
+    """As the element of an array, the weights are computed once and not for every use."""
+
+    def shares(each: Column) -> Column:
+        return F.transform(each, lambda weight: weight / F.aggregate(each, F.lit(0.0), _plus))
+
+    return F.transform(F.array(weights), shares)[0]
+
+
+def _plus(a: Column, b: Column) -> Column:
+    return a + b
 
 
 def _times(weights: Column | str, factors: Column | str) -> Column:
@@ -134,7 +142,7 @@ def _identify(evidence: DataFrame, model: LanguageModel, beliefs: Beliefs) -> Da
         return F.element_at(F.lit(list(model.languages)), best)
 
     by_text = F.when(F.col("n_words") > 0, likeliest("likelihoods")).otherwise(UNDETERMINED)
-    return _with_posterior(rows, corpus_votes, model, beliefs).select(
+    verdicts = _with_posterior(rows, corpus_votes, model, beliefs).select(
         "id",
         likeliest("posterior").alias("language"),
         F.array_max("posterior").alias("confidence"),
@@ -143,6 +151,10 @@ def _identify(evidence: DataFrame, model: LanguageModel, beliefs: Beliefs) -> Da
         F.col("site.declared").alias("declared_language"),
         likeliest("in_host").alias("host_language"),
     )
+    # Unstaged, a caller's filter would be pushed through all steps and multiply their formulas.
+    verdicts = Workspace(evidence.sparkSession).stage(verdicts)
+    workspace.discard()
+    return verdicts
 
 
 def identify_pages(
