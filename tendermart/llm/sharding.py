@@ -65,11 +65,10 @@ def with_shard(
     The shard depends on the key's value alone: repeated rows stay together, null is a key like any
     other, and an empty table stays empty. For even shards, choose a key that few rows share.
     """
-    table = lookup_table(rows.sparkSession, shards, slots)
+    table = lookup_table(rows.sparkSession, shards, slots).toDF(f"{name}_slot", name)
     slot = F.pmod(F.xxhash64(rows[key]), F.lit(slots))
-    others = [rows[column] for column in rows.columns if column.lower() != name.lower()]
-    placed = rows.join(F.broadcast(table), slot == table["slot"], "left")
-    return placed.select(*others, table["shard"].alias(name))
+    replaced = [rows[column] for column in rows.columns if column.lower() == name.lower()]
+    return rows.join(F.broadcast(table), slot == table[0], "left").drop(table[0], *replaced)
 
 
 def moves(

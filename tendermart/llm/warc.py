@@ -14,7 +14,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,15 +66,15 @@ def _up_to(items: Iterator[bytes], size: int) -> Iterator[bytes]:
 def _write_task(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
-    """A file appears whole, under a name fixed by its task, so a retry only replaces it."""
+    """A file appears whole, under a name fixed by its partition, so a retry only replaces it."""
     files, path = _locate(folder)
     pages = (page for chunk in text_chunks(batches) for page in chunk.to_pylist())
-    records = (_page_record(page, date) for page in pages)
-    for number, first in enumerate(records):
-        members = _up_to(chain([first], records), archive_bytes)
+    for number, first in enumerate(pages):
+        records = (_page_record(page, date) for page in chain([first], pages))
+        members = _up_to(records, archive_bytes)
         samples = list(_up_to(members, _SAMPLE_BYTES))
         opening, compressor = start_archive(samples, level)
-        name = f"part-{TaskContext.get().partitionId():05}-{number:04}.warc.zst"
+        name = f"part-{first['partition']:05}-{number:04}.warc.zst"
         draft = f"{path}/.{uuid.uuid4().hex}.draft"
         with files.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as file:
             file.write(opening)
@@ -139,6 +138,7 @@ def write_archives(
         "id", "digest", "url"
     )
     records = records.select(
+        F.spark_partition_id().alias("partition"),
         _record_id(F.col("id")).alias("record_id"),
         F.when(revisits, _record_id(F.col("original"))).alias("refers_to"),
         "url",

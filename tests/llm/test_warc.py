@@ -51,6 +51,14 @@ def test_pages_survive_the_round_trip(spark, tmp_path, fetched_bytes):
     assert sorted(revisits) == [(page_id, "<urn:page:5>") for page_id in (0, 6, 7, 7)]
 
 
+def test_partitions_that_share_a_task_get_files_of_their_own(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "1000")
+    count = spark.sparkContext.defaultParallelism + 2
+    pages = spark.range(0, count, 1, count).selectExpr("id AS page_id", "'u' AS url", "'' AS html")
+    warc.write_archives(pages, str(tmp_path))
+    assert warc.read_archives(spark, str(tmp_path)).count() == count
+
+
 def test_an_empty_table_and_a_folder_in_use(spark, tmp_path):
     assert warc.write_archives(table(spark, [], PAGES), str(tmp_path / "new")).isEmpty()
     assert warc.read_archives(spark, str(tmp_path / "new")).isEmpty()
