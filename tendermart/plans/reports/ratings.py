@@ -6,7 +6,7 @@ them. Points of all rating days add up; narrow them with ``latest_only`` to coun
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.measures import exact_mean, rounded
@@ -189,13 +189,15 @@ def against_benchmark(
 def indicator_list(indicators: DataFrame) -> DataFrame:
     """Each company's ratings by category and weight.
 
-    A company has at most one rating per criterion and day, which bounds what one task sorts.
+    Each criterion's days are numbered on their own, and only their counts are sorted per company.
     """
-    order = Window.partitionBy("company_stir").orderBy(
-        "display_order", F.desc_nulls_last("max_points"), "criterion_code", "rating_date"
-    )
-    return indicators.select(
-        "company_stir", "criterion_code", "rating_date", F.row_number().over(order).alias("place"),
+    criterion = "struct(display_order, max_points IS NULL, -max_points, criterion_code)"
+    keyed = indicators.selectExpr("*", f"{criterion} AS _criterion")
+    before = "sum(count) OVER (PARTITION BY company_stir ORDER BY _criterion) - count AS _before"
+    offsets = keyed.groupBy("company_stir", "_criterion").count().selectExpr("*", before)
+    within = "row_number() OVER (PARTITION BY company_stir, _criterion ORDER BY rating_date)"
+    return keyed.join(offsets, ["company_stir", "_criterion"]).selectExpr(
+        "company_stir", "criterion_code", "rating_date", f"int(_before + {within}) AS place",
         "category_code", "indicator_name", "raw_value", "earned_points", "max_points",
     )
 
