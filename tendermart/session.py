@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A key repeated inside a JSON object takes its last value; the feed readers ensure this too.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load has more generated classes than the default cache holds, and streams repeat them all.
