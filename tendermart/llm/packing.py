@@ -24,7 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.llm.tasks import Columns, Workspace, field, id_and_text, map_text_chunks
+from tendermart.llm.tasks import (
+    CHUNK_BYTES,
+    Columns,
+    Workspace,
+    field,
+    id_and_text,
+    map_text_chunks,
+    text_chunks,
+)
 from tendermart.llm.token_ids import ID_BYTES, TextEncoder
 from tendermart.llm.words import binaries, bounds_of, flat_bytes
 from tendermart.operators.joins import lookup
@@ -65,7 +73,8 @@ def _segments(
 ) -> Iterator[Columns]:
     """Every document's ids and its end mark, cut wherever they have filled the longest tier."""
     encoder = TextEncoder(tokenizer)
-    for chunk in chunks:
+    # The tokenizer and its remembered words leave less room for a chunk than other operators have.
+    for chunk in text_chunks(chunks, CHUNK_BYTES // 2):
         data, bounds = flat_bytes(encoder.encode(chunk["text"]))
         ids = np.insert(np.frombuffer(data, "<u4"), bounds[1:] // ID_BYTES, end_id)
         doc_tokens = np.diff(bounds) // ID_BYTES + 1

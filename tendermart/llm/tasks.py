@@ -47,17 +47,19 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def chunk_slices(sizes: pa.Array) -> list[slice]:
-    """Runs of whole rows with about ``CHUNK_BYTES`` each, given the bytes of every row."""
+def chunk_slices(sizes: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
+    """Runs of whole rows with about ``chunk_bytes`` each, given the bytes of every row."""
     sizes = sizes.fill_null(0).to_numpy()
-    chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
+    chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
     firsts = np.flatnonzero(np.diff(chunk)) + 1
     return [slice(*ends) for ends in pairwise([0, *firsts.tolist(), len(sizes)])]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in chunk_slices(pc.binary_length(batch["text"])):
+        for rows in chunk_slices(pc.binary_length(batch["text"]), chunk_bytes):
             yield batch[rows]
 
 
