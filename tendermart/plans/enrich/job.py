@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -63,14 +64,19 @@ def change_counts(enriched: DataFrame, region_coverage: DataFrame) -> DataFrame:
     return steps.select("classified", regions_filled, *steps.columns[1:])
 
 
-def enrich(warehouse: Warehouse, lookback: Lookback, unfilled: DataFrame | None = None) -> None:
+def enrich(
+    warehouse: Warehouse, lookback: Lookback, filling_load: Callable[[], DataFrame] | None = None
+) -> None:
     """Write the filled deals and the enriched companies, and beside them four tables that report
     on the run: enrichment_changes, region_coverage, type_distribution and service_firm_winners.
 
-    If a load has just filled regions, ``unfilled`` are its deals before that, for these reports.
+    A ``filling_load`` is run first. It fills the regions of the deals that it writes, and returns
+    all deals as they were before that, so that the reports count its work too.
     """
-    before = warehouse.deals if unfilled is None else unfilled
-    store_filled_deals(warehouse)
+    version = warehouse.version
+    before = filling_load() if filling_load else warehouse.deals
+    if not (filling_load and warehouse.is_all_written_after("tender_results", version)):
+        store_filled_deals(warehouse)
     warehouse.report("region_coverage", coverage(before, warehouse.deals, warehouse.regions))
     enriched = warehouse.stage(enriched_companies(warehouse, warehouse.deals, lookback))
     warehouse.replace("companies", enriched)

@@ -44,14 +44,14 @@ class StrategyReport:
         self._focus, self._lookback = focus, lookback
         self._peers, self._pivot_peers = (PEERS, PIVOT_PEERS) if peers is None else (peers, peers)
         self._deals, self._companies = warehouse.deals, warehouse.companies
-        self._keywords = warehouse.keywords
+        self._warehouse = warehouse
         self._indicators = ratings.rated_indicators(warehouse)
 
     def _own(self, rows: DataFrame, stir_column: str = "stir") -> DataFrame:
         return rows.where(F.col(stir_column) == self._focus)
 
     def _from_deals(self) -> Sections:
-        deals, companies, keywords = self._deals, self._companies, self._keywords
+        deals, companies, keywords = self._deals, self._companies, self._warehouse.keywords
         half_year = replace(LAST_HALF_YEAR, report_day=self._lookback.report_day)
         big = market.big_in_capital(half_year.recent(deals), keywords, BIG_TENDER_COST)
         return {
@@ -82,7 +82,7 @@ class StrategyReport:
 
     def _recent_totals(self) -> _RecentTotals:
         recent = self._lookback.recent(self._deals).withColumns(
-            {"month": month_start("deal_date"), "in_capital": self._keywords.in_capital()}
+            {"month": month_start("deal_date"), "in_capital": self._warehouse.keywords.in_capital()}
         )
         groupings = [[key] for key in ("month", "region", "provider_stir", "customer_name")]
         return _RecentTotals(
@@ -103,7 +103,7 @@ class StrategyReport:
             ),
             "market/top_customers": lambda: printed(market.ranked_customers(totals.by_buyer)),
             "leaders/top_contractors": lambda: rankings.leading_contractors(
-                standings, self._keywords, self._focus
+                standings, self._warehouse.keywords, self._focus
             ),
             "profile/focus_profile": lambda: comparison.listed_standings([self._focus], standings),
             "profile/opportunity_metrics": lambda: rankings.opportunities(
@@ -122,7 +122,7 @@ class StrategyReport:
     def write(self, output_dir: str) -> Report:
         """Replace the export in the folder, and return the sections as they were written."""
         with Export(self._deals.sparkSession, output_dir) as export:
-            for sections in (self._from_deals, self._from_ratings, self._from_recent_totals):
+            for sections in (self._from_ratings, self._from_deals, self._from_recent_totals):
                 for name, rows in sections().items():
                     if self._peers or not name.startswith("competitors/peer_"):
                         export.add(name, rows)
@@ -145,15 +145,22 @@ def read_report(spark: SparkSession, output_dir: str) -> Report:
 
 def section_figures(report: Report) -> DataFrame:
     """Each section's number of rows and the sum of its ``volume``, to reconcile an export."""
-    return union_all(
+    sections = {(sheet, name): rows for sheet in report for name, rows in report[sheet].items()}
+    written = union_all(
         rows.selectExpr(
             f"'{sheet}' AS sheet",
-            f"'{section}' AS section",
-            "count(*) AS row_count",
-            f"bigint({'sum(volume)' if 'volume' in rows.columns else 'NULL'}) AS volume_sum",
+            f"'{name}' AS section",
+            "true AS written",
+            f"bigint({'volume' if 'volume' in rows.columns else 'NULL'}) AS volume",
         )
-        for sheet, sections in report.items()
-        for section, rows in sections.items()
+        for (sheet, name), rows in sections.items()
+    )
+    names = F.array(*(F.struct(*map(F.lit, key)) for key in sections))
+    even_if_empty = written.sparkSession.range(0, 1, 1, 1).select(F.inline(names))
+    return (
+        union_all([written, even_if_empty.toDF("sheet", "section")])
+        .groupBy("sheet", "section")
+        .agg(F.expr("count(written) AS row_count"), F.expr("sum(volume) AS volume_sum"))
     )
 
 

@@ -63,7 +63,7 @@ def full_refresh(
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     warehouse.report("feed_profile", discover_sources(spark, data_dir))
     warehouse.commit()
-    enrich(warehouse, lookback, unfilled=load_sources(warehouse, selection, lookback, fill=True))
+    enrich(warehouse, lookback, lambda: load_sources(warehouse, selection, lookback, fill=True))
     return export.headlines(_published(warehouse, output_dir, focus, peers, lookback))
 
 

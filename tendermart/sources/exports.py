@@ -67,7 +67,8 @@ class Export:
             self._folder.move(name, f"_earlier/{self._id}/{name}")
         for name in schemas:
             self._folder.move(f"{self._drafts}/{name}", name)
-        return {
-            name: self._spark.read.schema(schema).parquet(f"{self._folder.path}/{name}")
-            for name, schema in schemas.items()
-        }
+
+        def scan(name: str) -> DataFrame:
+            return self._spark.read.schema(schemas[name]).parquet(f"{self._folder.path}/{name}")
+
+        return dict(zip(schemas, self._writers.map(scan, schemas)))

@@ -158,6 +158,9 @@ class Warehouse:
         """The version that last wrote rows of a table, counting this job's; 0 if none did."""
         return max(map(written_in, self._datasets.folders(name)), default=0)
 
+    def is_all_written_after(self, name: str, version: int) -> bool:
+        return min(map(written_in, self._datasets.folders(name)), default=0) > version
+
     def noted(self, topic: str) -> str | None:
         return self._notes.get(topic, self._datasets.properties.get(topic))
 
