@@ -18,6 +18,9 @@ _QUERIES = (
     queries.nearest_embeddings,
     queries.document_quality,
     queries.packed_documents,
+    queries.embedding_triplets,
+    queries.whitened_embeddings,
+    queries.benchmark_leaks,
 )
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermart.llm import sentence_pieces, warc
 from tendermart.llm.additive_model import AdditiveModel
+from tendermart.llm.decontamination import BenchmarkIndex
+from tendermart.llm.hard_negatives import mine_hard_negatives
 from tendermart.llm.jaccard_join import JaccardJoin
 from tendermart.llm.language_id import identify_pages
 from tendermart.llm.language_model import train_language_model
@@ -19,12 +21,15 @@ from tendermart.llm.piece_model import PieceModel
 from tendermart.llm.quality import quality_scorer, train_quality_model
 from tendermart.llm.sharding import with_shard
 from tendermart.llm.top_k import exact_top_k
+from tendermart.llm.vectors import quantised
+from tendermart.llm.whitening import Moments, fit_whitening
 from tendermart.sources.scratch import new_folder
 
 END_OF_DOCUMENT = 2
 
 _HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 _IS_QUERY = "vec_id % 50 = 0"
+_IS_ANCHOR = "vec_id % 100 = 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -132,3 +137,64 @@ def packed_documents(
 ) -> DataFrame:
     """Where every piece of every document lies among the training sequences."""
     return packing_report(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every 100th embedding five positives, each with five negatives within 20% below it."""
+    anchors = embeddings.where(_IS_ANCHOR)
+    return mine_hard_negatives(anchors, embeddings, positives=5, negatives=5, min_ratio=0.8)
+
+
+def embedding_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positives and hard negatives for every 100th embedding, by the labels as they are stored."""
+    return training_triplets(read_table(spark, data_dir, "embeddings"))
+
+
+def _deviation(vector: str, fitted: Moments) -> Column:
+    """The squared distance from the mean times the squared count; null if too large for a long."""
+
+    def squared(x: Column, total: Column) -> Column:
+        offset = F.try_subtract(F.try_multiply(F.zeroifnull(x), F.lit(fitted.count)), total)
+        return F.try_multiply(offset, offset)
+
+    squares = F.zip_with(vector, F.lit(fitted.sums).cast("array<long>"), squared)
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: F.try_add(total, x))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quantised embedding's first four whitened coordinates, with figures on the fit."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    whole = embeddings.select("vec_id", quantised("embedding", 256).alias("embedding"))
+    model = fit_whitening(whole, components=4)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whole.select(
+            "vec_id",
+            _deviation("embedding", model.fitted).alias("deviation"),
+            model.whitened("embedding").alias("white"),
+        )
+        .selectExpr("vec_id", "deviation", "posexplode_outer(white) AS (axis, whitened)")
+        .where("axis IS NOT NULL")
+        .select(
+            "vec_id",
+            (F.col("axis") + 1).alias("component"),
+            F.lit(model.fitted.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "axis").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its words that lie in passages of the benchmark, and of which items."""
+    index = BenchmarkIndex(read_table(spark, data_dir, "benchmark"), min_words=10)
+    return index.find(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )

@@ -1,4 +1,4 @@
-"""DuckDB statements of what three of the ``queries`` return, in the plainest SQL, for the tests."""
+"""DuckDB statements of what four of the ``queries`` return, in the plainest SQL, for the tests."""
 
 NEAR_DUPLICATE_COMPONENTS = r"""
 WITH RECURSIVE words AS (
@@ -59,3 +59,31 @@ SELECT page_id, payload_bytes, payload_digest,
     refers_to, NULL::VARCHAR AS error
 FROM referring
 """
+
+BENCHMARK_LEAKS = r"""
+WITH texts AS (
+    SELECT is_item, id, coalesce(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) AS w
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION SELECT true, item_id, text FROM benchmark
+    )
+), windows AS (
+    SELECT id AS item_id, least(len(w), 10) AS size, unnest(list_transform(
+        range(1, greatest(len(w) - 9, 1) + 1), lambda i: array_to_string(w[i:i + 9], ' '))) AS run
+    FROM texts WHERE is_item AND len(w) > 0
+), runs AS (
+    SELECT id, size, unnest(range(1, len(w) - size + 2)) AS first_word, unnest(list_transform(
+        range(1, len(w) - size + 2), lambda i: array_to_string(w[i:i + size - 1], ' '))) AS run
+    FROM texts, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
+), hits AS (
+    SELECT id, item_id::VARCHAR AS item, unnest(range(first_word, first_word + size)) AS word
+    FROM runs JOIN windows USING (size, run)
+)
+SELECT id AS doc_id, len(w) AS n_words, count(DISTINCT word) AS n_hit,
+    count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    count(word) > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY 1, 2
+"""

@@ -16,22 +16,41 @@ from tendermart.operators.ranking import top_per_group
 from tendermart.sources.scratch import stage
 
 BLOCK_ROWS = 8_192
+IS_FINITE = "forall(vector, x -> abs(x) < double('inf'))"
 
 _SCORES_AT_ONCE = 1 << 20
 
 
-def usable_vectors(rows: DataFrame, id_column: str, vector: Column, condition: str) -> DataFrame:
-    """``id`` and ``vector`` where neither is null and the squared ``norm`` meets the condition.
+def quantised(vector: Column | str, scale: float) -> Column:
+    """Each component x as the long floor(scale * x); null if it is null or not finite.
 
-    Of rows that share an id, the one with the least vector is taken.
+    One that is too large for a long is an error.
+    """
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        refusal = F.raise_error(F.lit("a component does not fit a long; use a smaller scale"))
+        fitting = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return fitting.when(F.abs(x) < float("inf"), refusal)
+
+    return F.transform(vector, whole)
+
+
+def usable_vectors(
+    rows: DataFrame, id_column: str, vector: Column, condition: str, **carried: Column
+) -> DataFrame:
+    """``id``, ``vector``, its squared ``norm`` and the carried columns, where the condition holds.
+
+    Rows without id are left out. Of rows that share one, that with the least vector is taken.
     """
     norm = "aggregate(vector, 0D, (total, x) -> total + double(x) * x) AS norm"
+    columns = {"id": rows[id_column], "vector": vector, **carried}
     return (
-        rows.select(rows[id_column].alias("id"), vector.alias("vector"))
+        rows.select(*(column.alias(name) for name, column in columns.items()))
         .selectExpr("*", norm)
         .where(f"id IS NOT NULL AND {condition}")
         .groupBy("id")
-        .agg(F.min(F.struct("vector", "norm")).alias("least"))
+        .agg(F.min(F.struct("vector", "norm", *carried)).alias("least"))
         .select("id", "least.*")
     )
 
@@ -66,7 +85,8 @@ class Blocks:
 
     Both sides of a bucket are hashed into blocks of about ``block_rows`` rows, and every block goes
     to each block of the other side. A crowded bucket thus makes more groups, never larger ones.
-    Rows without a ``bucket`` column are all in the same one.
+    Rows without a ``bucket`` column are all in the same one. Queries that bring a ``query_block``
+    of their own, up to their number divided by ``block_rows``, stay in it.
     """
 
     def __init__(self, queries: DataFrame, corpus: DataFrame, block_rows: int) -> None:
@@ -84,9 +104,10 @@ class Blocks:
             self._with_sizes = lambda rows: rows.withColumns(counts)
 
     def _grouped(self, rows: DataFrame, own: str, other: str) -> GroupedData:
+        block = own if own in rows.columns else f"pmod(xxhash64(id), coalesce({own}s, 1))"
         placed = self._with_sizes(rows).selectExpr(
-            *(f"{name} AS {name}" for name in rows.columns),
-            f"pmod(xxhash64(id), coalesce({own}s, 1)) AS {own}",
+            *(f"{name} AS {name}" for name in rows.columns if name != own),
+            f"{block} AS {own}",
             f"explode(sequence(0L, coalesce({other}s, 1) - 1)) AS {other}",
         )
         return placed.groupBy(*self._key, "query_block", "corpus_block")

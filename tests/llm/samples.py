@@ -47,7 +47,8 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def by_duckdb(statement: str, folder: str, name: str) -> Counter:
+def by_duckdb(statement: str, folder: str, *names: str) -> Counter:
     with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for name in names:
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return Counter(database.sql(statement).fetchall())
