@@ -8,77 +8,63 @@ enough ties. Scores are integers, so every pass and every retry computes the sam
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.llm.tasks import Columns, Workspace, field
-from tendermart.llm.vectors import BLOCK_ROWS, Blocks, as_matrix, ranked, strips, usable_vectors
+from tendermart.llm.vectors import BLOCK_ROWS, IS_FINITE, Blocks, ranked, strips, usable_vectors
+from tendermart.llm.whole_scores import WholeScorer, checked
 from tendermart.operators.ranking import sum_above
 
 _BIN_BITS = 10
 _BINS = 1 << _BIN_BITS
-_LARGEST_NORM = 2.0**61
-_EXACT_DOUBLE_BITS = 53
-
-
-@dataclass(frozen=True)
-class _Scorer:
-    """Inner products of vectors of up to ``width`` components, all of them within ±2^bits."""
-
-    width: int
-    bits: int
-
-    def _heights(
-        self, queries: pa.Table, corpus: pa.Table
-    ) -> Iterator[tuple[pa.Table, np.ndarray]]:
-        """How far each score lies above its query's ``floor``; -1 for the query's own row."""
-        # Doubles multiply far faster than integers, and as exactly while the sums fit into them.
-        dtype = np.float64 if self.bits < _EXACT_DOUBLE_BITS else np.int64
-        candidates = as_matrix(corpus["vector"], self.width, dtype).T
-        for strip, others in strips(queries, corpus):
-            scores = (as_matrix(strip["vector"], self.width, dtype) @ candidates).astype(np.int64)
-            yield strip, np.where(others, scores - strip["floor"].to_numpy()[:, None], -1)
-
-    def histograms(self, queries: pa.Table, corpus: pa.Table, shift: int) -> Iterator[Columns]:
-        """Counts in bins of 2^shift from the floor up, as far down as the kth score may lie."""
-        for strip, heights in self._heights(queries, corpus):
-            # Scores outside the bins fall into a spare one at either end.
-            cells = np.clip(heights >> shift, -1, _BINS)
-            cells += np.arange(len(strip))[:, None] * (_BINS + 2) + 1
-            counts = np.bincount(cells.ravel(), minlength=len(strip) * (_BINS + 2))
-            counts = counts.reshape(len(strip), -1)[:, 1:-1]
-            above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-            rows, bins = np.nonzero((counts > 0) & (above < strip["wanted"].to_numpy()[:, None]))
-            yield {
-                "id": strip["id"].take(rows).combine_chunks(), "bin": bins, "n": counts[rows, bins]
-            }
-
-    def winners(self, queries: pa.Table, corpus: pa.Table) -> Iterator[Columns]:
-        """The scores above the floor, and as many ties with it as are wanted, the first by id."""
-        for strip, heights in self._heights(queries, corpus):
-            ties = heights == 0
-            ties &= ties.cumsum(axis=1) <= strip["wanted"].to_numpy()[:, None]
-            rows, columns = np.nonzero((heights > 0) | ties)
-            yield {
-                "query_id": strip["id"].take(rows).combine_chunks(),
-                "id": corpus["id"].take(columns).combine_chunks(),
-                "score": heights[rows, columns] + strip["floor"].to_numpy()[rows],
-            }
-
-
-def _quantised(vector: Column, scale: float) -> Column:
-    def whole(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < _LARGEST_NORM, F.floor(scaled))
-
-    return F.transform(vector, whole)
+
+
+def _binned(
+    queries: pa.Table, corpus: pa.Table, scorer: WholeScorer, shift: int
+) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Some queries at a time with their scores, and each score's bin of 2^shift above ``floor``.
+
+    All scores beyond the last bin are in one more. Those below, and the query's own, are in -1.
+    """
+    candidates = scorer.matrix(corpus["vector"])
+    for strip, others in strips(queries, corpus):
+        scores = scorer.products(scorer.matrix(strip["vector"]), candidates)
+        floors = strip["floor"].to_numpy()[:, None]
+        # Two longs may lie further apart than a signed one can say.
+        bins = np.minimum((scores - floors).view(np.uint64) >> shift, _BINS).view(np.int64)
+        yield strip, scores, np.where(others & (scores >= floors), bins, -1)
+
+
+def _histograms(
+    queries: pa.Table, corpus: pa.Table, scorer: WholeScorer, shift: int
+) -> Iterator[Columns]:
+    """Counts in bins of 2^shift from the floor up, as far down as the kth score may lie."""
+    for strip, _, cells in _binned(queries, corpus, scorer, shift):
+        cells += np.arange(len(strip))[:, None] * (_BINS + 2) + 1
+        counts = np.bincount(cells.ravel(), minlength=len(strip) * (_BINS + 2))
+        counts = counts.reshape(len(strip), -1)[:, 1:-1]
+        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
+        rows, bins = np.nonzero((counts > 0) & (above < strip["wanted"].to_numpy()[:, None]))
+        yield {"id": strip["id"].take(rows).combine_chunks(), "bin": bins, "n": counts[rows, bins]}
+
+
+def _winners(queries: pa.Table, corpus: pa.Table, scorer: WholeScorer) -> Iterator[Columns]:
+    """The scores above the floor, and as many ties with it as are wanted, the first by id."""
+    for strip, scores, heights in _binned(queries, corpus, scorer, shift=0):
+        ties = heights == 0
+        ties &= ties.cumsum(axis=1) <= strip["wanted"].to_numpy()[:, None]
+        rows, columns = np.nonzero((heights > 0) | ties)
+        yield {
+            "query_id": strip["id"].take(rows).combine_chunks(),
+            "id": corpus["id"].take(columns).combine_chunks(),
+            "score": scores[rows, columns],
+        }
 
 
 def _refined(queries: DataFrame, histograms: DataFrame, shift: int) -> DataFrame:
@@ -93,7 +79,7 @@ def _refined(queries: DataFrame, histograms: DataFrame, shift: int) -> DataFrame
     return (
         queries.join(located, "id")
         .withColumn("kth", F.expr("array_min(filter(places, place -> place.above < wanted))"))
-        .withColumn("floor", F.expr(f"floor + shiftleft(kth.bin, {shift})"))
+        .withColumn("floor", F.expr(f"shiftleft(shiftright(floor, {shift}) + kth.bin, {shift})"))
         .withColumn("wanted", F.expr("wanted - kth.above"))
         .select(queries.columns)
     )
@@ -115,30 +101,28 @@ def exact_top_k(
     row with the query's own id is no candidate. Ties go to the smaller id, and with fewer than
     ``k`` candidates all are returned. A shorter vector is continued with zeros.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if
-    the vector is so long that a score might overflow (2^30.5 after scaling). Rows that share an id
-    count once, other columns are ignored, and an empty table on either side gives an empty result.
+    Rows take no part if their id or vector is null, or if a component is null or not finite. Rows
+    that share an id count once, other columns are ignored, and an empty table on either side gives
+    an empty result. It is an error if one of the returned scores is too large for a long.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     workspace = Workspace(corpus.sparkSession)
-
-    def prepared(rows: DataFrame) -> tuple[DataFrame, int, float]:
-        vector = _quantised(rows[vector_column], scale)
-        rows = workspace.stage(usable_vectors(rows, id_column, vector, f"norm < {_LARGEST_NORM}"))
-        width, norm = rows.agg(F.max(F.size("vector")), F.max("norm")).first()
-        return rows.drop("norm"), width or 0, norm or 0.0
-
-    (queries, corpus), widths, norms = zip(prepared(queries), prepared(corpus))
-    bound = int(math.sqrt(math.prod(norms)) * (1 + 1e-9))
-    scorer = _Scorer(max(widths), bound.bit_length())
+    queries, corpus = (
+        workspace.stage(usable_vectors(rows, id_column, rows[vector_column], IS_FINITE))
+        for rows in (queries, corpus)
+    )
+    scorer = WholeScorer.between(queries, corpus, scale)
+    lowest = f"bigint('{-(1 << scorer.bits)}') AS floor"
+    queries = queries.selectExpr("id", "vector", lowest, f"{k}L AS wanted")
+    corpus = corpus.drop("norm")
     blocks = Blocks(queries, corpus, block_rows)
-    queries = queries.selectExpr("*", f"{-(1 << scorer.bits)}L AS floor", f"{k}L AS wanted")
     for shift in reversed(range(0, scorer.bits + 1, _BIN_BITS)):
-        count = partial(scorer.histograms, shift=shift)
+        count = partial(_histograms, scorer=scorer, shift=shift)
         histograms = blocks.meet(
             queries, corpus, count, f"{field(queries, 'id')}, bin long, n long"
         )
         queries = workspace.stage(_refined(queries, histograms, shift))
     schema = f"{field(queries, 'id', 'query_id')}, {field(corpus, 'id')}, score long"
-    return ranked(blocks.meet(queries, corpus, scorer.winners, schema), k, id_column)
+    winners = blocks.meet(queries, corpus, partial(_winners, scorer=scorer), schema)
+    return ranked(winners, k, id_column).withColumn("score", checked("score"))
