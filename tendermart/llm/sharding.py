@@ -11,8 +11,9 @@ import heapq
 import math
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, IntegralType
 
 DEFAULT_SLOTS = 65_537
 MAX_SLOTS = 1_000_003
@@ -57,16 +58,25 @@ def lookup_table(spark: SparkSession, shards: Shards, slots: int = DEFAULT_SLOTS
     return spark.range(1, numPartitions=1).select(by_slot.alias("slot", "shard"))
 
 
+def _widened(rows: DataFrame, key: str) -> Column:
+    """The key in the widest type of its kind, since Spark hashes each width differently."""
+    (kind,) = (field.dataType for field in rows.select(rows[key]).schema)
+    if isinstance(kind, IntegralType):
+        return rows[key].cast("long")
+    return rows[key].cast("double") if isinstance(kind, FloatType) else rows[key]
+
+
 def with_shard(
     rows: DataFrame, key: str, shards: Shards, *, slots: int = DEFAULT_SLOTS, name: str = "shard"
 ) -> DataFrame:
     """Add each row's shard as column ``name``, replacing one of that name. Nothing is shuffled.
 
-    The shard depends on the key's value alone: repeated rows stay together, null is a key like any
-    other, and an empty table stays empty. For even shards, choose a key that few rows share.
+    The shard depends on the key alone: repeated rows stay together, null is a key like any other,
+    and an empty table stays empty. Integers of all widths agree, and so do floats with doubles, but
+    7, 7.0 and '7' are different keys. For even shards, choose a key that few rows share.
     """
     table = lookup_table(rows.sparkSession, shards, slots).toDF(f"{name}_slot", name)
-    slot = F.pmod(F.xxhash64(rows[key]), F.lit(slots))
+    slot = F.pmod(F.xxhash64(_widened(rows, key)), F.lit(slots))
     replaced = [rows[column] for column in rows.columns if column.lower() == name.lower()]
     return rows.join(F.broadcast(table), slot == table[0], "left").drop(table[0], *replaced)
 
