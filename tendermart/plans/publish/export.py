@@ -15,7 +15,7 @@ from tendermart.operators.joins import union_all
 from tendermart.operators.ranking import numbered
 from tendermart.plans.reports import comparison, market, rankings, ratings
 from tendermart.scope import BIG_TENDER_COST, LAST_HALF_YEAR, PEERS, PIVOT_PEERS, Lookback
-from tendermart.sources.exports import Export, exported_names
+from tendermart.sources.exports import Export, exported_paths
 from tendermart.sources.warehouse import Warehouse
 
 Report = dict[str, dict[str, DataFrame]]
@@ -138,9 +138,9 @@ def _by_sheet(sections: dict[str, DataFrame]) -> Report:
 
 
 def read_report(spark: SparkSession, output_dir: str) -> Report:
-    """The current export in ``output_dir``."""
-    names = exported_names(spark, output_dir)
-    return _by_sheet({name: spark.read.parquet(f"{output_dir}/{name}") for name in names})
+    """The last complete export in ``output_dir``."""
+    paths = exported_paths(spark, output_dir)
+    return _by_sheet({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def section_figures(report: Report) -> DataFrame:

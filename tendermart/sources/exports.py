@@ -1,15 +1,21 @@
 """Plain Parquet datasets ``<group>/<name>`` for other tools, replaced together by each export.
 
-Everything is written aside first, so a failed export leaves the last one as it was. Only folders
-that carry an export's mark are ever displaced, and they are kept under ``_earlier``.
+Everything is written aside first. Then a journal announces the moves that swap the two exports, and
+the earlier one stays the valid one for as long as that journal is there. If a move fails, all are
+undone. If the job dies instead, ``exported_paths`` still finds the whole earlier export, and
+``roll_back`` or the next export puts it back in place. One export at a time may use a folder.
+
+Only folders that carry an export's mark are ever displaced, and they are kept under ``_earlier``.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +24,67 @@ from pyspark.sql.types import StructType
 from tendermart.sources.files import Folder
 
 _MARK = "_EXPORTED"
+_JOURNAL = "_PUBLISHING.json"
 _PARALLEL_WRITES = 8
 
 
-def exported_names(spark: SparkSession, root: str) -> list[str]:
-    """The datasets under a folder that an export has published."""
+def _draft(export_id: str, name: str = "") -> str:
+    return f"_draft-{export_id}/{name}"
+
+
+class _Swap(NamedTuple):
+    """The journal's content: whose ``new`` datasets take the place of the ``earlier`` ones."""
+
+    export_id: str
+    earlier: list[str]
+    new: list[str]
+
+    @classmethod
+    def unfinished_in(cls, folder: Folder) -> _Swap | None:
+        return cls(**json.loads(folder.read_text(_JOURNAL))) if folder.has(_JOURNAL) else None
+
+    def aside(self, name: str) -> str:
+        return f"_earlier/{self.export_id}/{name}"
+
+    def announce(self, folder: Folder) -> None:
+        folder.create_text(_draft(self.export_id, _JOURNAL), json.dumps(self._asdict()))
+        folder.move(_draft(self.export_id, _JOURNAL), _JOURNAL)
+
+    def carry_out(self, folder: Folder) -> None:
+        for name in self.earlier:
+            folder.move(name, self.aside(name))
+        for name in self.new:
+            folder.move(_draft(self.export_id, name), name)
+        folder.move(_JOURNAL, _draft(self.export_id, _JOURNAL))
+
+    def undo(self, folder: Folder) -> None:
+        """Every step looks at what is there, so this may itself be cut short and repeated."""
+        for name in self.new:
+            mark = f"{name}/{_MARK}"
+            if folder.has(mark) and folder.read_text(mark) == self.export_id:
+                folder.move(name, _draft(self.export_id, name))
+        for name in self.earlier:
+            if folder.has(self.aside(name)):
+                folder.move(self.aside(name), name)
+        folder.move(_JOURNAL, _draft(self.export_id, _JOURNAL))
+
+
+def exported_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where each dataset of the last complete export under a folder lies."""
     folder = Folder(spark, root)
+    if swap := _Swap.unfinished_in(folder):
+        moved = {name: swap.aside(name) for name in swap.earlier if folder.has(swap.aside(name))}
+        return {name: f"{folder.path}/{moved.get(name, name)}" for name in swap.earlier}
     marks = folder.file_system.globStatus(folder.hadoop_path(f"*/*/{_MARK}")) or []
-    return ["/".join(mark.getPath().toString().split("/")[-3:-1]) for mark in marks]
+    names = ["/".join(mark.getPath().toString().split("/")[-3:-1]) for mark in marks]
+    return {name: f"{folder.path}/{name}" for name in names}
+
+
+def roll_back(spark: SparkSession, root: str) -> None:
+    """Put the last complete export back in its place, if another stopped while replacing it."""
+    folder = Folder(spark, root)
+    if swap := _Swap.unfinished_in(folder):
+        swap.undo(folder)
 
 
 class Export:
@@ -34,24 +93,24 @@ class Export:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark, self._folder = spark, Folder(spark, root)
         self._id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        self._drafts = f"_draft-{self._id}"
         self._writers = ThreadPoolExecutor(_PARALLEL_WRITES)
         self._writes: dict[str, Future[StructType]] = {}
 
     def __enter__(self) -> Export:
+        roll_back(self._spark, self._folder.path)
         return self
 
     def __exit__(self, *_error: object) -> None:
         self._writers.shutdown(cancel_futures=True)
-        self._folder.file_system.delete(self._folder.hadoop_path(self._drafts), True)
+        self._folder.file_system.delete(self._folder.hadoop_path(_draft(self._id)), True)
 
     def add(self, name: str, make_rows: Callable[[], DataFrame]) -> None:
         """Start planning and writing a dataset, in the caller's job group."""
 
         def write() -> StructType:
             rows = make_rows()
-            rows.write.parquet(f"{self._folder.path}/{self._drafts}/{name}")
-            self._folder.create_text(f"{self._drafts}/{name}/{_MARK}", "")
+            rows.write.parquet(f"{self._folder.path}/{_draft(self._id, name)}")
+            self._folder.create_text(f"{_draft(self._id, name)}/{_MARK}", self._id)
             return rows.schema
 
         self._writes[name] = self._writers.submit(inheritable_thread_target(self._spark)(write))
@@ -59,14 +118,19 @@ class Export:
     def publish(self) -> dict[str, DataFrame]:
         """Put the datasets in the place of the last export's, and return them as scans."""
         schemas = {name: write.result() for name, write in self._writes.items()}
-        earlier = exported_names(self._spark, self._folder.path)
-        for name in schemas:
-            if name not in earlier and self._folder.has(name):
+        swap = _Swap(self._id, list(exported_paths(self._spark, self._folder.path)), list(schemas))
+        for name in swap.new:
+            if name not in swap.earlier and self._folder.has(name):
                 raise ValueError(f"{self._folder.path}/{name} exists and is not from an export")
-        for name in earlier:
-            self._folder.move(name, f"_earlier/{self._id}/{name}")
-        for name in schemas:
-            self._folder.move(f"{self._drafts}/{name}", name)
+        swap.announce(self._folder)
+        try:
+            swap.carry_out(self._folder)
+        except BaseException as error:
+            try:
+                roll_back(self._spark, self._folder.path)
+            except Exception as undo_error:
+                error.add_note(f"The earlier export is not back in its place yet: {undo_error}")
+            raise
 
         def scan(name: str) -> DataFrame:
             return self._spark.read.schema(schemas[name]).parquet(f"{self._folder.path}/{name}")
