@@ -120,18 +120,20 @@ def similar_pairs(
     def is_enough(overlap: str) -> str:
         return f"{overlap} * {whole + shared} >= (size_a + size_b) * {shared}"
 
-    candidates = (
+    candidates = scratch.stage(
         larger.join(smaller, ["bucket", "lane"])
         .where(is_enough(best_overlap))
         .where("size_a < size_b OR (size_a = size_b AND number_a < number_b)")
         .select("number_a", "number_b")
         .distinct()
     )
-    details = ordered.select("number", "id", "size", "tokens")
+    # One set may be a candidate for a large share of the others.
+    for own, other in ("ab", "ba"):
+        renamed = (f"{name} AS {name}_{own}" for name in ("number", "size", "tokens"))
+        details = ordered.selectExpr(f"id AS {own}", *renamed)
+        candidates = lookup(candidates, details, f"number_{own}", f"number_{other}", "inner")
     return (
-        candidates.join(details.toDF("number_a", "a", "size_a", "tokens_a"), "number_a")
-        .join(details.toDF("number_b", "b", "size_b", "tokens_b"), "number_b")
-        .withColumn("overlap", F.expr("size(array_intersect(tokens_a, tokens_b))"))
+        candidates.withColumn("overlap", F.expr("size(array_intersect(tokens_a, tokens_b))"))
         .where(is_enough("overlap"))
         .selectExpr(
             "least(a, b) AS id_a",

@@ -89,12 +89,11 @@ def similar_names(companies: DataFrame, min_similarity: float = MIN_SIMILARITY)
     named = companies.where("length(canonical_name) >= 3")
     names = spread(named, "canonical_name").groupBy("canonical_name").count()
     trigrams = r"array_distinct(regexp_extract_all(canonical_name, r'(?s)(?=(...)).', 1))"
-    pairs = similar_pairs(
-        names.selectExpr("canonical_name AS id", f"{trigrams} AS tokens"), min_similarity
-    )
-    return (
-        pairs.toDF("name_a", "name_b", "similarity")
-        .join(names.toDF("name_a", "companies_a"), "name_a")
-        .join(names.toDF("name_b", "companies_b"), "name_b")
-        .select("name_a", "name_b", "similarity", "companies_a", "companies_b")
+    sets = names.selectExpr("struct(canonical_name AS name, count) AS id", f"{trigrams} AS tokens")
+    return similar_pairs(sets, min_similarity).selectExpr(
+        "id_a.name AS name_a",
+        "id_b.name AS name_b",
+        "similarity",
+        "id_a.count AS companies_a",
+        "id_b.count AS companies_b",
     )
