@@ -1,4 +1,4 @@
-"""Places and ranks without sorting a whole table in one task."""
+"""Places, ranks and predecessors without sorting a whole table in one task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermart.operators.joins import lookup
+from tendermart.sources.scratch import stage
 
 Order = Sequence[Column | str]
 
@@ -94,3 +95,24 @@ def with_turn(rows: DataFrame, group: str, value: str, identity: str) -> DataFra
     within = f"row_number() OVER (PARTITION BY _cell ORDER BY {identity})"
     placed = lookup(laned, offsets, "_cell", spread_by=identity, sized_like=rows)
     return placed.selectExpr(*rows.columns, f"_offset + {within} AS turn")
+
+
+def with_previous(rows: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
+    """Add the ``value`` of the row before in its group; null for the first. A null order is first.
+
+    The rows are cut into slices of equal size, through a large group as well as between groups.
+    Each slice's last row is handed on to the next, and only those rows meet in one task.
+    """
+    in_order = rows.repartitionByRange(group, order)
+    sliced = stage(in_order.withColumn("_slice", F.spark_partition_id()))
+    handed_on = (
+        sliced.groupBy("_slice")
+        .agg(F.max(F.struct(group, order, value)).alias("last"))
+        .selectExpr("lead(_slice) OVER (ORDER BY _slice) AS _slice", "last.*", "true AS _borrowed")
+    )
+    return (
+        sliced.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn(name, F.lag(value).over(Window.partitionBy(group, "_slice").orderBy(order)))
+        .where("_borrowed IS NULL")
+        .drop("_slice", "_borrowed")
+    )

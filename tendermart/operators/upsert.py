@@ -81,15 +81,14 @@ def upsert(
 
 
 def with_new_ids(
-    changes: DataFrame, key: list[str], stored: DataFrame, id_column: str
+    changes: DataFrame, key: list[str], highest: Column | int, id_column: str
 ) -> DataFrame:
-    """Give each change an id above all stored ones.
+    """Give each change an id above the ``highest`` one in use.
 
     Keys are hashed into lanes that are numbered in parallel and interleaved. Ids may have gaps,
     but depend only on the data, so a task that runs again hands out the same ones.
     """
     columns = ", ".join(key)
-    highest = stored.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
     turn = f"row_number() OVER (PARTITION BY _lane ORDER BY {columns})"
     return (
         changes.withColumn("_lane", F.expr(f"pmod(xxhash64({columns}), {_ID_LANES})"))

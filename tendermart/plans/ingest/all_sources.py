@@ -11,17 +11,12 @@ from pyspark.sql import functions as F
 
 from tendermart.plans.enrich.regions import fill_regions
 from tendermart.plans.ingest import deals, sheets
+from tendermart.plans.ingest.ledger import unloaded
 from tendermart.plans.ingest.listing import merge_listing_pages
 from tendermart.plans.ingest.queue import fetch_queue, queued_responses
-from tendermart.plans.ingest.run_log import (
-    DEAL_RUN,
-    LISTING_RUN,
-    SHEET_RUN,
-    has_loaded,
-    one_load,
-    unloaded_pages,
-)
+from tendermart.plans.ingest.run_log import one_load
 from tendermart.scope import LAST_YEAR, Lookback
+from tendermart.sources.responses import DEAL_RUN, LISTING_RUN, SHEET_RUN
 from tendermart.sources.warehouse import Warehouse
 
 SOURCES = ("deals", "ratings", "all")
@@ -58,13 +53,13 @@ def _unloaded_feeds(
 ) -> dict[str, DataFrame]:
     feeds = {}
     if selection.source != "ratings":
-        feeds[DEAL_RUN] = unloaded_pages(warehouse, landed("deal_pages"), DEAL_RUN)
+        feeds[DEAL_RUN] = unloaded(warehouse, landed("deal_pages"), DEAL_RUN)
     if selection.source != "deals":
-        feeds[LISTING_RUN] = unloaded_pages(warehouse, landed("listing_pages"), LISTING_RUN)
+        feeds[LISTING_RUN] = unloaded(warehouse, landed("listing_pages"), LISTING_RUN)
         responses = landed("rating_details")
         if selection.stirs is not None:
             responses = responses.where(F.col("stir").isin(*selection.stirs))
-        feeds[SHEET_RUN] = sheets.unloaded_sheets(warehouse, responses)
+        feeds[SHEET_RUN] = unloaded(warehouse, responses, SHEET_RUN)
     return feeds
 
 
@@ -83,11 +78,11 @@ def load_sources(
     regions on the way to disk, which spares a following enrichment from writing them again; the
     returned deals are those before the filling.
     """
-    unloaded = _unloaded_feeds(warehouse, selection, landed or warehouse.read)
-    responses, merged = unloaded.get(SHEET_RUN), warehouse.deals
-    if responses is not None and has_loaded(warehouse):
-        unloaded[SHEET_RUN] = sheets.worth_loading(responses, warehouse.companies)
-    with one_load(warehouse, unloaded) as feeds:
+    due = _unloaded_feeds(warehouse, selection, landed or warehouse.read)
+    responses, merged = due.get(SHEET_RUN), warehouse.deals
+    if responses is not None:
+        due[SHEET_RUN] = sheets.due_sheets(warehouse, responses)
+    with one_load(warehouse, due) as feeds:
         if DEAL_RUN in feeds:
             entries, changes = deals.stage_deal_pages(warehouse, feeds[DEAL_RUN])
             merged = deals.merged_deals(merged, changes)

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 from tendermart.operators.joins import narrowed_to
 from tendermart.operators.upsert import first_wins, last_wins, upsert
 from tendermart.plans.ingest.companies import merge_winners
-from tendermart.plans.ingest.run_log import (
-    DEAL_RUN,
-    Counting,
-    log_completed,
-    log_loaded,
-    one_load,
-    unloaded_pages,
-)
+from tendermart.plans.ingest.ledger import log_loaded, unloaded
+from tendermart.plans.ingest.run_log import Counting, log_completed, one_load
 from tendermart.sources.deal_feed import IS_KEPT, loadable_entries
+from tendermart.sources.responses import DEAL_RUN, page_counts
 from tendermart.sources.warehouse import Warehouse
 
 DEAL_KEY = ["deal_id"]
@@ -75,6 +70,17 @@ def first_sightings(entries: DataFrame, stored: DataFrame) -> DataFrame:
     return _with_stored_state(sightings, entries, stored.where("first_position IS NULL"))
 
 
+def _counted_pages(entries: DataFrame) -> DataFrame:
+    counts = {
+        "records": "is_record",
+        "accepted": "accepted",
+        "rejected": "accepted AND problem != 'no_id'",
+        "kept": IS_KEPT,
+    }
+    pages = page_counts(entries, "page_no", "bad_page", **counts)
+    return pages.withColumn("readable", F.expr("NOT bad_page"))
+
+
 def run_counters(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """What became of each run's records.
 
@@ -86,11 +92,11 @@ def run_counters(entries: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy(F.expr("first_run_id AS run_id"))
         .agg(F.expr("count(*) AS inserts"))
     )
-    totals = entries.groupBy("run_id").agg(
+    totals = _counted_pages(entries).groupBy("run_id").agg(
         F.expr("min(fetched_at) AS started_at"),
-        F.expr("count_if(is_record) AS records_found"),
-        F.expr("count_if(accepted) AS accepted"),
-        F.expr("count_if(accepted AND problem != 'no_id') AS rejected"),
+        F.expr("sum(records) AS records_found"),
+        F.expr("sum(accepted) AS accepted"),
+        F.expr("sum(rejected) AS rejected"),
         F.expr("count_if(bad_page) AS bad_pages"),
         F.expr("max(page_no) AS last_page_scraped"),
     )
@@ -110,11 +116,12 @@ def run_counters(entries: DataFrame, changes: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, entries: DataFrame) -> None:
     """Add the unreadable pages and unstorable construction deals that aren't set aside yet."""
-    rejected = entries.where("bad_page OR (accepted AND problem IS NOT NULL)").withColumn(
-        "reason", F.expr("IF(bad_page, 'bad_page', problem)")
+    key = ["page_id", "record_no"]
+    rejected = entries.where("bad_page OR (accepted AND problem IS NOT NULL)").selectExpr(
+        *key, "run_id", "page_no", "IF(bad_page, 'bad_page', problem) AS reason", "raw_text"
     )
-    unseen = rejected.join(warehouse.read("deal_quarantine"), ["page_id", "record_no"], "left_anti")
-    warehouse.append("deal_quarantine", unseen)
+    set_aside = warehouse.read_keys("deal_quarantine", rejected)
+    warehouse.append("deal_quarantine", rejected.distinct().join(set_aside, key, "left_anti"))
 
 
 def merged_deals(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -131,11 +138,14 @@ def merge_deals(
     changes: DataFrame,
     finish: Callable[[DataFrame], DataFrame] = lambda deals: deals,
 ) -> None:
-    """Rewrite, through ``finish``, the parts that changed deals come from or move to."""
-    places = changes.selectExpr(
-        "deal_id", "explode(array(deal_date, IF(is_new, deal_date, stored.deal_date))) AS deal_date"
+    """Append the new deals and rewrite the parts that hold corrected ones, through ``finish``.
+
+    A corrected deal that moves to another month is appended there like a new one.
+    """
+    places = changes.selectExpr("deal_id", "IF(is_new, deal_date, stored.deal_date) AS deal_date")
+    warehouse.merge(
+        "tender_results", places, DEAL_KEY, lambda stored: finish(merged_deals(stored, changes))
     )
-    warehouse.update("tender_results", places, lambda stored: finish(merged_deals(stored, changes)))
 
 
 def stage_deal_pages(warehouse: Warehouse, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +170,7 @@ def account_for(
     """Start writing the quarantine, the run log and the ledger for staged pages."""
     quarantine(warehouse, entries)
     log_completed(warehouse, run_counters(entries, changes), counting)
-    log_loaded(warehouse, entries, F.lit(DEAL_RUN), "page_id")
+    log_loaded(warehouse, _counted_pages(entries), DEAL_RUN)
 
 
 def load_deal_pages(
@@ -171,7 +181,7 @@ def load_deal_pages(
     So no deal ever points to a missing company, and no progress is saved for a page that isn't
     stored.
     """
-    with one_load(warehouse, {DEAL_RUN: unloaded_pages(warehouse, pages, DEAL_RUN)}) as feeds:
+    with one_load(warehouse, {DEAL_RUN: unloaded(warehouse, pages, DEAL_RUN)}) as feeds:
         if feeds:
             entries, changes = stage_deal_pages(warehouse, feeds[DEAL_RUN])
             merge_deals(warehouse, changes)

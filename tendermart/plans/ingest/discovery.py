@@ -9,40 +9,60 @@ from tendermart.functions.payloads import is_object
 from tendermart.operators.joins import lookup, union_all
 from tendermart.operators.series import count_up_to
 from tendermart.operators.sizes import spread
+from tendermart.plans.ingest.ledger import Ledger
 from tendermart.sources import deal_feed, listing_feed
-from tendermart.sources.responses import distinct_responses
+from tendermart.sources.responses import DEAL_RUN, LISTING_RUN
 from tendermart.sources.scratch import stage
+from tendermart.sources.warehouse import Warehouse
 
+_COUNTS = "feed_fields"
+_PROFILED_FEEDS = {DEAL_RUN: "deal_pages", LISTING_RUN: "listing_pages"}
 # The parser makes a double of an integer with more than 38 digits.
 _IS_WHOLE = r"total RLIKE r'^\s*[+-]?\d+\s*$' OR total RLIKE r'^-?\d\.\d+E(3[89]|[4-9]\d|\d{3})$'"
 
 
 def _deal_elements(pages: DataFrame) -> DataFrame:
     return (
-        deal_feed.parse_pages(pages)
-        .selectExpr("run_id", "page_no", "explode_outer(elements) AS element")
+        deal_feed.parse_pages(spread(pages, "page_id"))
+        .selectExpr(*deal_feed.PAGE_COLUMNS, "posexplode_outer(elements) AS (index, element)")
         .withColumn("total", deal_feed.announced_total("element"))
     )
 
 
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("feed", "field_name").agg(
+        F.expr("sum(present) AS present"),
+        F.expr("sum(non_null) AS non_null"),
+        F.expr("max(announced_total) AS announced_total"),
+    )
+
+
 def field_counts(deal_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
-    """Per feed and field, how often it occurs. The row with a null name counts whole records."""
-    deals = _deal_elements(distinct_responses(deal_pages, "page_id")).selectExpr(
-        "'deals' AS feed", "try_cast(total AS bigint) AS announced_total", "element"
+    """Per feed and field, how often it occurs. The row with a null name counts whole records.
+
+    The counts of different pages add up. Within a page each record sets a bit of its own, so a
+    copy of the page adds nothing.
+    """
+    deals = _deal_elements(deal_pages).selectExpr(
+        "*", "'deals' AS feed", "try_cast(total AS bigint) AS announced_total"
     )
-    listing = listing_feed.parse_pages(distinct_responses(listing_pages, "page_id")).selectExpr(
-        "'listing' AS feed", "announced_total", "explode_outer(elements) AS element"
+    listing = listing_feed.parse_pages(spread(listing_pages, "page_id")).selectExpr(
+        "*", "'listing' AS feed", "posexplode_outer(elements) AS (index, element)"
     )
     record_and_fields = "array_prepend(coalesce(map_entries(fields), array()), NULL)"
-    return (
-        deals.unionByName(listing)
+
+    def records_where(condition: str) -> str:
+        return f"bigint(bit_count(bit_or(IF({condition}, shiftleft(1L, index % 64), 0L))))"
+
+    return _added_up(
+        union_all([deals, listing])
         .withColumn("fields", F.try_variant_get("element", "$", "map<string, string>"))
         .withColumn("is_record", F.isnotnull("fields"))
-        .selectExpr("feed", "announced_total", "is_record", f"inline_outer({record_and_fields})")
-        .groupBy("feed", F.expr("key AS field_name"))
+        .selectExpr("*", f"inline_outer({record_and_fields}) AS (field_name, value)")
+        .groupBy("feed", "page_id", F.expr("index div 64"), "field_name")
         .agg(
-            F.expr("count_if(is_record) AS present"),
-            F.expr("count(value) AS non_null"),
+            F.expr(f"{records_where('is_record')} AS present"),
+            F.expr(f"{records_where('value IS NOT NULL')} AS non_null"),
             F.expr("max(announced_total) AS announced_total"),
         )
     )
@@ -57,6 +77,19 @@ def feed_profile(counts: DataFrame) -> DataFrame:
     return fields.join(feeds, "feed")
 
 
+def update_profile(warehouse: Warehouse) -> None:
+    """Commit the table feed_profile, parsing only the pages that it doesn't cover yet."""
+    ledgers = [Ledger(warehouse, "profiled_pages", source) for source in _PROFILED_FEEDS]
+    new = [ledger.unseen(warehouse.read(_PROFILED_FEEDS[ledger.source])) for ledger in ledgers]
+    if warehouse.has_written(_COUNTS) and all(pages.isEmpty() for pages in new):
+        return
+    warehouse.replace(_COUNTS, _added_up(union_all([warehouse.read(_COUNTS), field_counts(*new)])))
+    for ledger, pages in zip(ledgers, new):
+        ledger.record(pages.select("page_id").distinct())
+    warehouse.report("feed_profile", feed_profile(warehouse.read(_COUNTS)))
+    warehouse.commit()
+
+
 def missing_pages(deal_pages: DataFrame) -> DataFrame:
     """The page numbers up to each run's announced end for which it has no page with a record.
 
@@ -65,7 +98,7 @@ def missing_pages(deal_pages: DataFrame) -> DataFrame:
     """
     pages = f"try_cast(ceil(try_cast(total AS bigint) / {deal_feed.PAGE_SIZE}) AS int)"
     fetched = (
-        _deal_elements(spread(deal_pages, "page_id"))
+        _deal_elements(deal_pages)
         .withColumn("pages", F.expr(pages))
         .groupBy("run_id", "page_no")
         .agg(

@@ -1,64 +1,118 @@
-"""What each landed response has contributed to the warehouse."""
+"""Which landed responses have been dealt with, and what each has contributed to the warehouse."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.functions.payloads import is_valid_json, with_document
-from tendermart.operators.joins import union_all
-from tendermart.operators.sizes import spread
-from tendermart.plans.ingest.sheets import judged_sheets
-from tendermart.sources.deal_feed import IS_KEPT, deal_entries, with_verdict
-from tendermart.sources.listing_feed import listing_entries
-from tendermart.sources.sheet_feed import sheet_indicators
+from tendermart.operators.id_ranges import IdRanges
+from tendermart.operators.joins import narrowed_to, union_all
+from tendermart.sources.responses import DEAL_RUN, ID_COLUMNS, LISTING_RUN, SHEET_RUN
 from tendermart.sources.warehouse import Warehouse
 
+_LOADED = "loaded_responses"
+# For each source: the name of its feed, the table that it fills, and where that table's rows
+# remember the last record that set them.
+_DESTINATIONS = {
+    DEAL_RUN: ("deals", "tender_results", "last_position"),
+    LISTING_RUN: ("listing", "companies", "listed_position"),
+    SHEET_RUN: ("details", "company_ratings", "last_position"),
+}
 
-def _feed_ledger(feed: str, responses: DataFrame, records: DataFrame) -> DataFrame:
-    """From a feed's records: each one's ``position``, its ``key``, and whether it is ``kept``."""
-    counted = records.groupBy("position.response_id").agg(
-        F.expr("count(*) AS records"), F.expr("count_if(kept) AS kept")
-    )
+
+@dataclass(frozen=True)
+class Ledger:
+    """The responses of one source that a job is done with. It is committed with the job's work.
+
+    The table has a row for each, and a note has their longest gapless ranges of ids. Responses in
+    those ranges are passed over by a filter. For the others, the table is read only around their
+    own ids. So finding a batch's new responses costs the same however many came before.
+    """
+
+    warehouse: Warehouse
+    table: str
+    source: str
+
+    @property
+    def _topic(self) -> str:
+        return f"{self.table} of {self.source}"
+
+    @property
+    def _gapless(self) -> IdRanges:
+        return IdRanges.from_text(self.warehouse.noted(self._topic))
+
+    def _with_is_new(self, ids: DataFrame) -> DataFrame:
+        rows = self.warehouse.read(self.table).where(F.col("source") == self.source)
+        nearby = rows.where(IdRanges.around(ids).hold("response_id")).select("response_id")
+        seen = narrowed_to(nearby, ids).distinct().withColumn("is_new", F.lit(False))
+        return ids.join(seen, "response_id", "left").fillna(True)
+
+    def unseen(self, responses: DataFrame) -> DataFrame:
+        """The responses that aren't recorded yet, found without reading a payload.
+
+        As a rule a filter is enough to pick them. Only where new ids are mixed with recorded ones
+        does it take a join.
+        """
+        if not self.warehouse.has_written(self.table):
+            return responses
+        id_column, stage = ID_COLUMNS[self.source], self.warehouse.stage
+        doubtful = responses.where(~self._gapless.hold(id_column))
+        offered = stage(doubtful.selectExpr(f"{id_column} AS response_id").distinct())
+        ids = stage(self._with_is_new(offered))
+        new = ids.where("is_new").selectExpr(f"response_id AS {id_column}")
+        around_new = IdRanges.around(new)
+        nearby = doubtful.where(around_new.hold(id_column))
+        if ids.where("NOT is_new").where(around_new.hold("response_id")).isEmpty():
+            return nearby
+        return nearby.join(new, id_column, "left_semi")
+
+    def record(self, responses: DataFrame) -> None:
+        """Start adding rows to the table, one for each response."""
+        rows = responses.withColumnRenamed(ID_COLUMNS[self.source], "response_id")
+        self.warehouse.append(self.table, rows.withColumn("source", F.lit(self.source)))
+        gapless = self._gapless.extended_by(rows.select("response_id"))
+        self.warehouse.note(self._topic, gapless.to_text())
+
+
+def has_loaded(warehouse: Warehouse) -> bool:
+    return warehouse.has_written(_LOADED)
+
+
+def unloaded(warehouse: Warehouse, responses: DataFrame, source: str) -> DataFrame:
+    """The responses of a source that no load has taken so far."""
+    return Ledger(warehouse, _LOADED, source).unseen(responses)
+
+
+def log_loaded(warehouse: Warehouse, responses: DataFrame, source: str) -> None:
+    """Note responses with their run, whether they were ``readable``, ``records`` and ``kept``."""
+    Ledger(warehouse, _LOADED, source).record(responses)
+
+
+def _feed_contributions(warehouse: Warehouse, source: str) -> DataFrame:
+    feed, table, position = _DESTINATIONS[source]
     latest = (
-        records.where("kept")
-        .groupBy("key")
-        .agg(F.expr("max(position).response_id AS response_id"))
-        .groupBy("response_id")
-        .agg(F.expr("count(*) AS latest"))
+        warehouse.read(table)
+        .where(f"{position} IS NOT NULL")
+        .groupBy(f"{position}.response_id")
+        .agg(F.expr(f"count(DISTINCT {position}.record_no) AS latest"))
     )
+    # A sheet that had to wait for its company is noted again when it is loaded.
     return (
-        with_document(spread(responses.withColumnRenamed("page_id", "response_id"), "response_id"))
-        .select("response_id", "run_id", is_valid_json("document").alias("readable"))
-        .distinct()
-        .join(counted, "response_id", "left")
+        warehouse.read(_LOADED)
+        .where(F.col("source") == source)
+        .groupBy(F.lit(feed).alias("feed"), "response_id", "run_id", "readable", "records")
+        .agg(F.expr("max(kept) AS kept"))
         .join(latest, "response_id", "left")
-        .fillna(0, ["records", "kept", "latest"])
-        .withColumn("feed", F.lit(feed))
+        .fillna(0, ["latest"])
     )
 
 
-def contributions(warehouse: Warehouse, landed: Callable[[str], DataFrame]) -> DataFrame:
-    """Per response: its ``records``, those that a load has ``kept``, and the ``latest`` of these.
+def contributions(warehouse: Warehouse) -> DataFrame:
+    """Per loaded response: its ``records``, those that were ``kept``, and the ``latest`` of these.
 
     A record is the latest if no later one of its feed is about the same deal, company or rating.
+    All of this is known from the loads and the stored rows, so no payload is read.
     """
-    deal_pages, listing_pages = landed("deal_pages"), landed("listing_pages")
-    responses = landed("rating_details")
-    deals = with_verdict(deal_entries(deal_pages), warehouse.keywords).selectExpr(
-        "is_record", "position", "deal_id AS key", f"{IS_KEPT} AS kept"
-    )
-    companies = listing_entries(listing_pages).selectExpr(
-        "is_record", "position", "stir AS key", "outcome = 'ok' AS kept"
-    )
-    indicators = sheet_indicators(judged_sheets(responses, warehouse.companies), "loadable")
-    ratings = indicators.selectExpr(
-        "position", "struct(stir, code, rating_date) AS key", "loadable AS kept"
-    )
-    return union_all([
-        _feed_ledger("deals", deal_pages, warehouse.stage(deals).where("is_record")),
-        _feed_ledger("listing", listing_pages, warehouse.stage(companies).where("is_record")),
-        _feed_ledger("details", responses, warehouse.stage(ratings)),
-    ])
+    return union_all(_feed_contributions(warehouse, source) for source in _DESTINATIONS)

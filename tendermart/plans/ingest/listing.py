@@ -6,24 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.plans.ingest.companies import merge_listed
-from tendermart.plans.ingest.run_log import (
-    LISTING_RUN,
-    log_completed,
-    log_loaded,
-    one_load,
-    unloaded_pages,
-)
+from tendermart.plans.ingest.ledger import log_loaded, unloaded
+from tendermart.plans.ingest.run_log import log_completed, one_load
 from tendermart.sources.listing_feed import listing_entries
+from tendermart.sources.responses import LISTING_RUN, page_counts
 from tendermart.sources.warehouse import Warehouse
 
 
+def _counted_pages(entries: DataFrame) -> DataFrame:
+    return page_counts(
+        entries,
+        "readable",
+        records="is_record",
+        kept="outcome = 'ok'",
+        ignored="outcome = 'ignored'",
+        failed="outcome = 'failed' OR bad_page",
+    )
+
+
 def run_counters(entries: DataFrame) -> DataFrame:
     """What became of each run's records. Passing over a foreign company is no failure."""
-    return entries.groupBy(F.expr(f"'{LISTING_RUN}' AS source"), "run_id").agg(
+    return _counted_pages(entries).groupBy(F.expr(f"'{LISTING_RUN}' AS source"), "run_id").agg(
         F.expr("min(fetched_at) AS started_at"),
-        F.expr("count_if(is_record) AS records_found"),
-        F.expr("count_if(outcome IN ('ok', 'ignored')) AS records_inserted"),
-        F.expr("count_if(outcome = 'failed' OR bad_page) AS records_failed"),
+        F.expr("sum(records) AS records_found"),
+        F.expr("sum(kept + ignored) AS records_inserted"),
+        F.expr("sum(failed) AS records_failed"),
     )
 
 
@@ -32,11 +39,11 @@ def merge_listing_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     entries = warehouse.stage(listing_entries(pages))
     merge_listed(warehouse, entries)
     log_completed(warehouse, run_counters(entries))
-    log_loaded(warehouse, entries, F.lit(LISTING_RUN), "page_id")
+    log_loaded(warehouse, _counted_pages(entries), LISTING_RUN)
 
 
 def load_listing_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Load those of the pages that aren't stored yet, in one commit."""
-    with one_load(warehouse, {LISTING_RUN: unloaded_pages(warehouse, pages, LISTING_RUN)}) as feeds:
+    with one_load(warehouse, {LISTING_RUN: unloaded(warehouse, pages, LISTING_RUN)}) as feeds:
         if feeds:
             merge_listing_pages(warehouse, feeds[LISTING_RUN])

@@ -9,7 +9,9 @@ the responses that are stored already, and an ``outcome`` sums up all loads sinc
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 from tendermart.operators.joins import union_all
 from tendermart.operators.upsert import outcome, with_is_new
 from tendermart.plans.ingest import (
+    corrections,
     deals,
     discovery,
     history,
     ledger,
     listing,
+    parking,
     queue,
     restore,
     run_log,
@@ -33,9 +37,10 @@ from tendermart.plans.ingest.companies import HEADCOUNT_KEYS, merge_headcounts,
 from tendermart.plans.ingest.run_log import Counting, log_counters, run_health
 from tendermart.scope import LAST_YEAR, REPORT_DAY, Lookback
 from tendermart.sources.deal_feed import IS_KEPT, deal_entries, with_region, with_verdict
+from tendermart.sources.files import Folder
 from tendermart.sources.listing_feed import listing_entries
-from tendermart.sources.responses import read_saved_responses
-from tendermart.sources.schemas import DEAL_COLUMNS
+from tendermart.sources.responses import each_once, read_saved_responses
+from tendermart.sources.schemas import DEAL_COLUMNS, LANDED_TABLES
 from tendermart.sources.sheet_feed import rating_sheets, sheet_indicators
 from tendermart.sources.warehouse import Warehouse
 
@@ -45,14 +50,19 @@ LISTED_COMPANY_COLUMNS = (
 )
 
 
-def discover_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_sources(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Profile the landed deal and listing feeds: their fields, records and announced totals.
 
-    No field is assumed, so a change in a source's format shows here before it spoils a load.
+    No field is assumed, so a change in a source's format shows here before it spoils a load. The
+    counts are kept in the warehouse, and the next run adds only the pages that have landed since.
     """
-    warehouse = Warehouse(spark, data_dir)
-    counts = discovery.field_counts(warehouse.read("deal_pages"), warehouse.read("listing_pages"))
-    return discovery.feed_profile(warehouse.stage(counts))
+    warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
+    discovery.update_profile(warehouse)
+    return warehouse.read("feed_profile").select(
+        "feed", "field_name", "present", "non_null", "records", "announced_total"
+    )
 
 
 def missing_deal_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,29 +100,35 @@ def collection_run_health(
     return run_health(Warehouse(spark, data_dir).read("scrape_logs"), report_day)
 
 
-def _deal_records(warehouse: Warehouse) -> DataFrame:
-    return deal_entries(warehouse.read("deal_pages")).where("is_record")
+def _deal_records(
+    warehouse: Warehouse, *columns: str, add: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Each landed deal record once, with some of its columns or of those that ``add`` gives it."""
+
+    def parse(pages: DataFrame) -> DataFrame:
+        return add(deal_entries(pages).where("is_record")).select("page_id", "record_no", *columns)
+
+    return each_once(warehouse.read("deal_pages"), "page_id", parse)
 
 
 def parse_deal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every landed deal record with typed values and the problem, if any, that it has."""
     values = [column for column in DEAL_COLUMNS if column not in ("region", "scraped_at")]
-    records = _deal_records(Warehouse(spark, data_dir))
-    return records.select("page_id", "record_no", *values, "problem")
+    return _deal_records(Warehouse(spark, data_dir), *values, "problem")
 
 
 def filter_construction_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every landed deal whether it is construction, and on what grounds."""
     warehouse = Warehouse(spark, data_dir)
-    judged = with_verdict(_deal_records(warehouse), warehouse.keywords)
-    return judged.select("page_id", "record_no", "verdict", "accepted")
+    judge = partial(with_verdict, keywords=warehouse.keywords)
+    return _deal_records(warehouse, "verdict", "accepted", add=judge)
 
 
 def extract_deal_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the region that each landed deal names in its customer or else in its description."""
     warehouse = Warehouse(spark, data_dir)
-    located = with_region(_deal_records(warehouse), warehouse.regions)
-    return located.select("page_id", "record_no", "region", "found_in")
+    locate = partial(with_region, regions=warehouse.regions)
+    return _deal_records(warehouse, "region", "found_in", add=locate)
 
 
 def quarantine_deal_records(
@@ -172,6 +188,21 @@ def ingest_deals(
     )
 
 
+def deal_corrections(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep what the deal load loses: the values that records overwrite, and the winners it ignores.
+
+    The trail starts from the deals as the input has them, and goes to table deal_corrections.
+    """
+    warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
+    stored = warehouse.read_input("tender_results", optional=True)
+    trail = corrections.audit_trail(stored, corrections.kept_records(warehouse))
+    warehouse.report("deal_corrections", trail)
+    warehouse.commit()
+    return warehouse.read("deal_corrections")
+
+
 def resume_deal_ingest(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -197,12 +228,18 @@ def resume_deal_ingest(
     )
 
 
+def _listing_records(warehouse: Warehouse, *columns: str) -> DataFrame:
+    def parse(pages: DataFrame) -> DataFrame:
+        return listing_entries(pages).where("is_record").select("page_id", "record_no", *columns)
+
+    return each_once(warehouse.read("listing_pages"), "page_id", parse)
+
+
 def parse_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every landed record of the rating list, typed, and whether it can be stored."""
-    entries = listing_entries(Warehouse(spark, data_dir).read("listing_pages"))
-    return entries.where("is_record").select(
-        "page_id", "record_no", "stir", "raw_name", "canonical_name", "rating_letter",
-        "rating_score", "region", "outcome",
+    return _listing_records(
+        Warehouse(spark, data_dir),
+        "stir", "raw_name", "canonical_name", "rating_letter", "rating_score", "region", "outcome",
     )
 
 
@@ -227,8 +264,10 @@ def company_rating_history(
     """
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     stored = warehouse.read_input("companies", optional=True)
-    entries = warehouse.stage(listing_entries(warehouse.read("listing_pages")))
-    warehouse.report("rating_history", history.rating_versions(stored, entries))
+    records = _listing_records(
+        warehouse, "stir", "rating_letter", "rating_score", "position", "fetched_at", "outcome"
+    )
+    warehouse.report("rating_history", history.rating_versions(stored, warehouse.stage(records)))
     warehouse.commit()
     return warehouse.read("rating_history")
 
@@ -236,16 +275,19 @@ def company_rating_history(
 def flatten_rating_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the landed rating sheets into one typed row per indicator."""
     warehouse = Warehouse(spark, data_dir)
-    indicators = sheet_indicators(rating_sheets(warehouse.read("rating_details")))
     category = warehouse.categories.code_of(warehouse.categories.id_for("agency_key"))
-    return indicators.withColumn("category_code", category).select(
-        "response_id", "indicator_no", "stir", "rating_date", "category_code", "code",
-        "indicator_name", "source_agency", "raw_value", "earned_points", "max_points",
-    )
+
+    def parse(responses: DataFrame) -> DataFrame:
+        return sheet_indicators(rating_sheets(responses)).select(
+            "response_id", "indicator_no", "stir", "rating_date", category.alias("category_code"),
+            "code", "indicator_name", "source_agency", "raw_value", "earned_points", "max_points",
+        )
+
+    return each_once(warehouse.read("rating_details"), "response_id", parse)
 
 
 def _landed_sheets(warehouse: Warehouse) -> DataFrame:
-    return sheets.judged_sheets(warehouse.read("rating_details"), warehouse.companies)
+    return sheets.judged_sheets(warehouse, warehouse.read("rating_details"))
 
 
 def _with_category_code(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -317,6 +359,15 @@ def ingest_rating_details(
     )
 
 
+def waiting_rating_sheets(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the landed rating sheets, and list the unknown companies that parked ones wait for."""
+    warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
+    sheets.load_rating_sheets(warehouse, warehouse.read("rating_details"))
+    return parking.awaited_companies(warehouse)
+
+
 def restore_ratings_from_snapshots(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -380,16 +431,19 @@ def load_saved_responses(
     """Load all three feeds from saved JSON files, and say what each response contributed.
 
     ``responses_dir``, by default the input's subfolder responses, has a folder for each feed that
-    is named like its table. The result is kept as table response_ledger.
+    is named like its table; it is an error if there is none. The result covers all responses that
+    the warehouse has loaded, and is kept as table response_ledger.
     """
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     responses_dir = responses_dir or f"{warehouse.input_dir}/responses"
+    if not any(map(Folder(spark, responses_dir).has, LANDED_TABLES)):
+        raise ValueError(f"{responses_dir} has none of the folders {', '.join(LANDED_TABLES)}")
 
     def saved(feed: str) -> DataFrame:
         return read_saved_responses(spark, f"{responses_dir}/{feed}", feed)
 
     load_sources(warehouse, landed=saved)
-    warehouse.replace("response_ledger", ledger.contributions(warehouse, saved))
+    warehouse.replace("response_ledger", ledger.contributions(warehouse))
     warehouse.commit()
     return warehouse.read("response_ledger")
 

@@ -33,7 +33,7 @@ def queued_responses(responses: DataFrame, queue: DataFrame) -> DataFrame:
 
 def queue_results(queue: DataFrame, sheets: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each queued company, what came back and how many ratings it has now."""
-    answers = sheets.groupBy("stir").agg(
+    answers = sheets.select("response_id", "stir", "usable").distinct().groupBy("stir").agg(
         F.expr("count(*) AS responses"), F.expr("count_if(usable) AS usable")
     )
     stored = ratings.groupBy(F.expr("company_stir AS stir")).agg(F.expr("count(*) AS ratings"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.payloads import is_object, parse_payload, part, with_document
 from tendermart.operators.joins import lookup
-from tendermart.operators.upsert import upsert, with_new_ids
+from tendermart.operators.upsert import upsert
 from tendermart.plans.ingest import sheets
 from tendermart.plans.ingest.sheets import RATING_KEY, RATING_VALUES
 from tendermart.sources.sheet_feed import rating_sheets, sheet_indicators
@@ -59,7 +59,7 @@ def _compared(indicators: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def restore_ratings(warehouse: Warehouse) -> DataFrame:
-    """Commit the snapshots' ratings of known companies; rewrite only months that need repair."""
+    """Commit the snapshots' ratings of known companies; rewrite only parts that need repair."""
     known = warehouse.companies.selectExpr("stir AS company_stir")
     snapshots = warehouse.read("rating_snapshots")
     backups = warehouse.stage(
@@ -75,7 +75,9 @@ def restore_ratings(warehouse: Warehouse) -> DataFrame:
     sheets.merge_criteria(warehouse, unseen)
 
     compared = warehouse.stage(_compared(indicators, sheets.coded_ratings(ratings, criteria)))
-    restored = with_new_ids(compared.where("outcome = 'restored'"), _KEY, ratings, "rating_id")
+    restored = sheets.with_unused_ids(
+        warehouse, compared.where("outcome = 'restored'"), _KEY, "company_ratings", "rating_id"
+    )
     repairs = warehouse.stage(
         sheets.with_criterion_id(
             compared.where("outcome = 'corrected'").unionByName(restored),
@@ -86,9 +88,10 @@ def restore_ratings(warehouse: Warehouse) -> DataFrame:
         **{column: f"coalesce(old.{column}, new.{column})" for column in RATING_KEY},
         **{value: f"new.{value}" for value in RATING_VALUES},
     }
-    warehouse.update(
+    warehouse.merge(
         "company_ratings",
-        repairs.select("rating_date"),
+        repairs,
+        ["rating_id"],
         lambda stored: upsert(stored, repairs, ["rating_id"], assignments),
     )
     warehouse.commit()

@@ -7,23 +7,17 @@ from contextlib import contextmanager
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.dates import month_label, utc_day
-from tendermart.operators.joins import lookup, narrowed_to, union_all
+from tendermart.operators.joins import lookup, union_all
 from tendermart.operators.upsert import on_insert, upsert
+from tendermart.plans.ingest.ledger import has_loaded, unloaded
 from tendermart.sources.datasets import ConcurrentCommitError
+from tendermart.sources.responses import DEAL_RUN
 from tendermart.sources.warehouse import Warehouse
 
-DEAL_RUN = "tender"
-LISTING_RUN = "rating_listing"
-SHEET_RUN = "rating_detail"
-# Under this name the ledger lists the sheets that came before their company was known.
-WAITING_SHEET = "waiting_rating_detail"
-
-_LEDGER = "loaded_responses"
-
 
 class Counting(Enum):
     """When a load's counters add to the logged ones instead of replacing them, as SQL."""
@@ -75,51 +69,6 @@ def log_completed(
     _update_log(warehouse, counters, assignments)
 
 
-def noted_ids(warehouse: Warehouse, source: str, id_column: str) -> DataFrame:
-    """The ids that ``log_loaded`` has noted for a source."""
-    noted = warehouse.read(_LEDGER).where(f"source = '{source}'")
-    return noted.selectExpr(f"response_id AS {id_column}")
-
-
-def unloaded_ids(
-    warehouse: Warehouse, responses: DataFrame, source: str, id_column: str
-) -> DataFrame:
-    """Those of the distinct rows whose id no load has stored so far."""
-    loaded = narrowed_to(noted_ids(warehouse, source, id_column), responses.select(id_column))
-    return responses.distinct().join(loaded, id_column, "left_anti")
-
-
-def with_ids(
-    warehouse: Warehouse, responses: DataFrame, ids: DataFrame, id_column: str
-) -> DataFrame:
-    """The responses with these ids.
-
-    New ids lie close together, so their range lets Spark skip the files of earlier responses.
-    """
-    ids = warehouse.stage(ids)
-    first, last = ids.agg(F.min(id_column), F.max(id_column)).first()
-    nearby = responses.where(F.col(id_column).between(F.lit(first), F.lit(last)))
-    return lookup(nearby, ids, id_column, spread_by="fetched_at", how="inner")
-
-
-def has_loaded(warehouse: Warehouse) -> bool:
-    return warehouse.has_written(_LEDGER)
-
-
-def unloaded_pages(warehouse: Warehouse, pages: DataFrame, source: str) -> DataFrame:
-    """The pages of a source that no load has stored so far, found without reading a payload."""
-    if not has_loaded(warehouse):
-        return pages
-    ids = unloaded_ids(warehouse, pages.select("page_id"), source, "page_id")
-    return with_ids(warehouse, pages, ids, "page_id")
-
-
-def log_loaded(warehouse: Warehouse, responses: DataFrame, source: Column, id_column: str) -> None:
-    """Note newly stored responses, so that later loads pass them over."""
-    notes = responses.select(source.alias("source"), F.col(id_column).alias("response_id"))
-    warehouse.append(_LEDGER, notes.distinct())
-
-
 def _log_failed(warehouse: Warehouse, feeds: Mapping[str, DataFrame], error: Exception) -> None:
     runs = (
         union_all(
@@ -135,17 +84,15 @@ def _log_failed(warehouse: Warehouse, feeds: Mapping[str, DataFrame], error: Exc
 
 
 @contextmanager
-def one_load(
-    warehouse: Warehouse, unloaded: Mapping[str, DataFrame]
-) -> Iterator[dict[str, DataFrame]]:
+def one_load(warehouse: Warehouse, due: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
     """Commit the block's writes together, or else give them up and log its runs as failed.
 
-    ``unloaded`` holds the responses that no load has stored, by the source of their runs; other
-    runs are not touched. The block gets the feeds that there is something to do for. On a
-    warehouse's first load that is all of them, so that their tables come into being.
+    ``due`` holds the responses that no load has stored, by the source of their runs; other runs are
+    not touched. The block gets the feeds that there is something to do for. On a warehouse's first
+    load that is all of them, so that their tables come into being.
     """
     first_load = not has_loaded(warehouse)
-    feeds = {source: rows for source, rows in unloaded.items() if first_load or not rows.isEmpty()}
+    feeds = {source: rows for source, rows in due.items() if first_load or not rows.isEmpty()}
     if not feeds:
         yield feeds
         return
@@ -181,7 +128,7 @@ def complete_stored_runs(warehouse: Warehouse, pages: DataFrame) -> None:
     finished = warehouse.stage(
         _stopped_runs(log)
         .join(pages.select("run_id").distinct(), "run_id", "left_semi")
-        .join(unloaded_ids(warehouse, pending, DEAL_RUN, "page_id"), "run_id", "left_anti")
+        .join(unloaded(warehouse, pending, DEAL_RUN), "run_id", "left_anti")
     )
     if not finished.isEmpty():
         _update_log(warehouse, finished, _ended("completed", "NULL"))

@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.operators.joins import lookup, lookup_where
+from tendermart.operators.joins import lookup, narrowed_to, union_all
 from tendermart.operators.upsert import first_wins, last_wins, on_insert, upsert, with_new_ids
+from tendermart.plans.ingest import parking
 from tendermart.plans.ingest.companies import merge_headcounts
-from tendermart.plans.ingest.run_log import (
-    SHEET_RUN,
-    WAITING_SHEET,
-    has_loaded,
-    log_completed,
-    log_loaded,
-    noted_ids,
-    one_load,
-    unloaded_ids,
-    with_ids,
-)
+from tendermart.plans.ingest.ledger import log_loaded, unloaded
+from tendermart.plans.ingest.run_log import log_completed, one_load
+from tendermart.sources.responses import SHEET_RUN
 from tendermart.sources.sheet_feed import rating_sheets, sheet_indicators
 from tendermart.sources.warehouse import Warehouse
 
@@ -28,43 +21,60 @@ RATING_KEY = ["company_stir", "criterion_id", "rating_date"]
 RATING_VALUES = ("raw_value", "earned_points", "max_points")
 
 
-def judged_sheets(responses: DataFrame, companies: DataFrame) -> DataFrame:
-    """The responses as sheets, ``loadable`` if they are usable and their company is known."""
-    known = companies.selectExpr("stir", "true AS known")
-    sheets = rating_sheets(lookup(responses, known, "stir", spread_by="response_id"))
-    return sheets.withColumn("loadable", F.expr("usable AND known IS NOT NULL")).drop("known")
+def judged_sheets(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """The responses as sheets, ``loadable`` if they are usable and their company is known.
 
-
-def unloaded_sheets(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """The responses that no load has stored; ``waited`` marks those whose company was unknown."""
-    if not has_loaded(warehouse):
-        return responses.withColumn("waited", F.lit(False))
-    waiting = noted_ids(warehouse, WAITING_SHEET, "response_id").withColumn("waited", F.lit(True))
-    ids = unloaded_ids(warehouse, responses.select("response_id"), SHEET_RUN, "response_id")
-    marked = ids.join(waiting, "response_id", "left").fillna(False)
-    return with_ids(warehouse, responses, marked, "response_id")
+    Payloads meet only the unknown among their own companies, which are few even if all are many.
+    """
+    asked = responses.select("stir")
+    known = narrowed_to(warehouse.read_keys("companies", asked).select("stir"), asked)
+    unknown = warehouse.stage(asked.distinct().join(known, "stir", "left_anti"))
+    marked = lookup(responses, unknown.withColumn("unknown", F.lit(True)), "stir", "response_id")
+    return rating_sheets(marked).selectExpr(
+        "* EXCEPT (unknown)", "usable AND unknown IS NULL AS loadable", "false AS waited"
+    )
 
 
-def worth_loading(unloaded: DataFrame, companies: DataFrame) -> DataFrame:
-    """The ``unloaded_sheets`` but for those that still wait for their company."""
-    known = companies.selectExpr("stir", "true AS known")
-    marked = lookup_where("waited", unloaded, known, "stir", spread_by="response_id")
-    return marked.where("NOT waited OR known").drop("known")
+def _counted_sheets(sheets: DataFrame) -> DataFrame:
+    records = "bigint(zeroifnull(array_size(indicators)))"
+    return sheets.groupBy("response_id", "run_id", "fetched_at", "loadable", "waited").agg(
+        F.expr("bool_or(readable) AS readable"),
+        F.expr(f"max({records}) AS records"),
+        F.expr(f"max(IF(loadable, {records}, 0)) AS kept"),
+    )
 
 
-def run_counters(sheets: DataFrame, waited: str = "false") -> DataFrame:
+def run_counters(sheets: DataFrame) -> DataFrame:
     """How many of each run's responses could be loaded.
 
     One that has ``waited`` for its company was counted before, as found and as failed.
     """
-    return sheets.groupBy(F.expr(f"'{SHEET_RUN}' AS source"), "run_id").agg(
+    return _counted_sheets(sheets).groupBy(F.expr(f"'{SHEET_RUN}' AS source"), "run_id").agg(
         F.expr("min(fetched_at) AS started_at"),
-        F.expr(f"count_if(NOT {waited}) AS records_found"),
+        F.expr("count_if(NOT waited) AS records_found"),
         F.expr("count_if(loadable) AS records_inserted"),
-        F.expr(f"count_if(NOT loadable) - count_if({waited}) AS records_failed"),
+        F.expr("count_if(NOT loadable) - count_if(waited) AS records_failed"),
     )
 
 
+def with_unused_ids(
+    warehouse: Warehouse, changes: DataFrame, key: list[str], table: str, id_column: str
+) -> DataFrame:
+    """Stage changes with ids that a table hasn't used.
+
+    The table is searched for its highest id only once; from then on that is kept as a note.
+    """
+    topic = f"highest {id_column}"
+
+    def highest_in(rows: DataFrame) -> int | None:
+        return rows.agg(F.max(id_column)).first()[0]
+
+    highest = int(warehouse.noted(topic) or max(highest_in(warehouse.read(table)) or 0, 0))
+    numbered = warehouse.stage(with_new_ids(changes, key, highest, id_column))
+    warehouse.note(topic, str(highest_in(numbered) or highest))
+    return numbered
+
+
 def snapshot_changes(sheets: DataFrame) -> DataFrame:
     """The last loadable sheet of each company and day."""
     sheet = "position AS last_position, fetched_at AS scraped_at, categories_json, indicators_json"
@@ -77,17 +87,18 @@ def snapshot_changes(sheets: DataFrame) -> DataFrame:
 
 
 def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> None:
-    """Rewrite the months of the snapshot history in which sheets were fetched."""
-    changes = with_new_ids(
-        snapshot_changes(sheets), SNAPSHOT_KEY, warehouse.read("rating_snapshots"), "snapshot_id"
+    """Append the snapshots of new days, and rewrite the parts that hold a day fetched again."""
+    changes = with_unused_ids(
+        warehouse, snapshot_changes(sheets), SNAPSHOT_KEY, "rating_snapshots", "snapshot_id"
     )
     assignments = {
         **on_insert(snapshot_id="new.snapshot_id"),
         **last_wins("last_position", "scraped_at", "categories_json", "indicators_json"),
     }
-    warehouse.update(
+    warehouse.merge(
         "rating_snapshots",
-        sheets.where("loadable").select("rating_date"),
+        changes,
+        SNAPSHOT_KEY,
         lambda stored: upsert(stored, changes, SNAPSHOT_KEY, assignments),
     )
 
@@ -109,7 +120,8 @@ def merge_criteria(warehouse: Warehouse, indicators: DataFrame) -> None:
             "first_position", "category_id", "name_uz", "name_ru", "source_agency", "max_points"
         ),
     }
-    numbered = with_new_ids(sighted, ["code"], stored, "criterion_id")
+    highest = stored.selectExpr("coalesce(max(criterion_id), 0)").scalar()
+    numbered = with_new_ids(sighted, ["code"], highest, "criterion_id")
     warehouse.replace("rating_criteria", upsert(stored, numbered, ["code"], assignments))
 
 
@@ -119,7 +131,7 @@ def coded_ratings(ratings: DataFrame, criteria: DataFrame) -> DataFrame:
     return lookup(ratings, codes, "criterion_id", spread_by="rating_id", how="inner")
 
 
-def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
+def rating_changes(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
     """The last indicator of each company, code and day, with an id in case it is a new rating."""
     rating = f"position AS last_position, fetched_at AS scraped_at, {', '.join(RATING_VALUES)}"
     key = ["company_stir", "code", "rating_date"]
@@ -129,7 +141,7 @@ def rating_changes(sheets: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.expr(f"max(struct({rating})) AS latest"))
         .select(*key, "latest.*")
     )
-    return with_new_ids(latest, key, stored, "rating_id")
+    return with_unused_ids(warehouse, latest, key, "company_ratings", "rating_id")
 
 
 def with_criterion_id(ratings: DataFrame, criteria: DataFrame) -> DataFrame:
@@ -139,42 +151,48 @@ def with_criterion_id(ratings: DataFrame, criteria: DataFrame) -> DataFrame:
 
 
 def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Rewrite the months in which ratings change."""
+    """Append the new ratings, and rewrite the parts that hold those sent again."""
     keyed = with_criterion_id(changes, warehouse.read("rating_criteria"))
     assignments = {
         **on_insert(rating_id="new.rating_id", added_by_load="true"),
         **last_wins("last_position", "scraped_at", *RATING_VALUES),
     }
-    warehouse.update(
+    warehouse.merge(
         "company_ratings",
-        changes.select("rating_date"),
+        keyed,
+        RATING_KEY,
         lambda stored: upsert(stored, keyed, RATING_KEY, assignments),
     )
 
 
-def merge_rating_sheets(warehouse: Warehouse, unloaded: DataFrame) -> None:
-    """Start all writes that ``unloaded_sheets`` call for."""
-    judged = warehouse.stage(judged_sheets(unloaded, warehouse.companies))
-    sheets = judged.where("loadable OR NOT waited")
+def due_sheets(warehouse: Warehouse, new_responses: DataFrame) -> DataFrame:
+    """The run and fetch time of all that there is to load: new responses and claimed sheets."""
+    due = (new_responses, parking.claimed_sheets(warehouse))
+    return union_all(rows.select("run_id", "fetched_at") for rows in due)
+
+
+def merge_rating_sheets(warehouse: Warehouse, new_responses: DataFrame) -> None:
+    """Start all writes for new responses, and for the parked sheets whose company has come."""
+    judged = warehouse.stage(judged_sheets(warehouse, new_responses))
+    claimed = parking.claimed_sheets(warehouse)
+    as_loadable = dict.fromkeys(("readable", "loadable", "waited"), F.lit(True))
+    sheets = union_all([judged, claimed.withColumns(as_loadable)])
     merge_criteria(warehouse, sheet_indicators(sheets.where("loadable")))
+    merge_headcounts(warehouse, sheets.where("loadable"))
+    log_completed(warehouse, run_counters(sheets))
     merge_snapshots(warehouse, sheets)
-    merge_ratings(
-        warehouse, warehouse.stage(rating_changes(sheets, warehouse.read("company_ratings")))
-    )
-    merge_headcounts(warehouse, sheets)
-    log_completed(warehouse, run_counters(sheets, "waited"))
-    noted_as = F.when(F.expr("usable AND NOT loadable"), WAITING_SHEET).otherwise(SHEET_RUN)
-    log_loaded(warehouse, sheets, noted_as, "response_id")
+    merge_ratings(warehouse, rating_changes(warehouse, sheets))
+    parking.exchange(warehouse, claimed, judged.where("usable AND NOT loadable"))
+    log_loaded(warehouse, _counted_sheets(sheets), SHEET_RUN)
 
 
 def load_rating_sheets(warehouse: Warehouse, responses: DataFrame) -> None:
     """Load those of the responses that aren't stored yet, in one commit.
 
-    A sheet of an unknown company counts as failed, and is loaded once that company is known.
+    A sheet of an unknown company counts as failed and is parked. The first load of sheets after
+    that company has become known takes it along, whichever responses that load is given.
     """
-    unloaded = unloaded_sheets(warehouse, responses)
-    if has_loaded(warehouse):
-        unloaded = worth_loading(unloaded, warehouse.companies)
-    with one_load(warehouse, {SHEET_RUN: unloaded}) as feeds:
+    new = unloaded(warehouse, responses, SHEET_RUN)
+    with one_load(warehouse, {SHEET_RUN: due_sheets(warehouse, new)}) as feeds:
         if feeds:
-            merge_rating_sheets(warehouse, feeds[SHEET_RUN])
+            merge_rating_sheets(warehouse, new)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendermart.plans.enrich.job import enrich
 from tendermart.plans.ingest.all_sources import EVERYTHING, Selection, load_sources
 from tendermart.plans.ingest.deals import load_deal_pages
-from tendermart.plans.ingest.queries import discover_sources
+from tendermart.plans.ingest.discovery import update_profile
 from tendermart.plans.publish import export, serving
 from tendermart.scope import FOCUS, LAST_YEAR, Lookback
 from tendermart.sources.scratch import new_folder
@@ -58,11 +58,11 @@ def full_refresh(
     """Go from landed responses to the finished report, and return its main rankings.
 
     The feeds are profiled into the table feed_profile, loaded, enriched and exported. Every stage
-    commits on its own and may be repeated, so after a stop the job is simply started again.
+    commits on its own and may be repeated, so after a stop the job is simply started again. No
+    response that an earlier refresh has dealt with is parsed again.
     """
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
-    warehouse.report("feed_profile", discover_sources(spark, data_dir))
-    warehouse.commit()
+    update_profile(warehouse)
     enrich(warehouse, lookback, lambda: load_sources(warehouse, selection, lookback, fill=True))
     return export.headlines(_published(warehouse, output_dir, focus, peers, lookback))
 

@@ -96,14 +96,17 @@ class Datasets:
 
     def read(self, name: str, only: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows of a dataset, or of those of its ``folders`` that ``only`` accepts."""
-        schema = StructType.fromJson(self._entry(name)["schema"])
-        paths = [f"{self.root}/{name}/{folder}" for folder in filter(only, self.folders(name))]
-        if not paths:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        with setting_default(self._spark, *_DIRECT_LISTING):
-            rows = reader.parquet(*paths)
-        return rows.drop("write")
+        return self._scan(name, list(filter(only, self.folders(name)))).drop("write")
+
+    def folders_with(
+        self, name: str, among: Sequence[str], choose: Callable[[DataFrame], DataFrame]
+    ) -> set[str]:
+        """Those among some of a dataset's ``folders`` of whose rows ``choose`` keeps any."""
+        if not among:
+            return set()
+        levels = [part.split("=")[0] for part in among[0].split("/")]
+        found = choose(self._scan(name, among)).select(levels).distinct().collect()
+        return {"/".join(f"{level}={row[level]}" for level in levels) for row in found}
 
     def write(
         self,
@@ -154,6 +157,14 @@ class Datasets:
             if not any(path.startswith(write) for path in self._entry(name)["folders"])
         ]
 
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(name)["schema"])
+        if not folders:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        with setting_default(self._spark, *_DIRECT_LISTING):
+            return reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
+
     def _entry(self, name: str) -> dict:
         if name in self._writes:
             return self._writes[name].result()
@@ -169,9 +180,7 @@ class Datasets:
     ) -> dict:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         self.own_folders.append(f"{self.root}/{name}/{folder}")
-        # Rebalancing gathers a small partition in one file and spreads a large one over many.
-        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        writer = balanced.write.options(**self._parquet_options)
+        writer = rows.write.options(**self._parquet_options)
         writer.parquet(f"{self.root}/{name}/{folder}", partitionBy=list(partition_by))
         added = [folder]
         for column in partition_by:

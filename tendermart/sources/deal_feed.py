@@ -16,7 +16,7 @@ from tendermart.functions.payloads import (
     with_document,
 )
 from tendermart.functions.text import first_contained, searchable, strip
-from tendermart.sources.responses import distinct_responses
+from tendermart.operators.sizes import spread
 from tendermart.sources.schemas import MAX_NAME, MAX_STIR, MONEY, feed_position
 from tendermart.sources.settings import Keywords, Regions
 
@@ -61,13 +61,13 @@ def announced_total(element: Column | str) -> Column:
 
 
 def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
-    """One row per element of each distinct page, and one for a page without elements.
+    """One row per element of each page, copies included, and one for a page without elements.
 
     ``is_record`` marks the JSON objects. They carry a deal's typed values and the ``problem``,
     if any, that keeps it from being stored. The other rows keep broken and empty pages countable
     in the same pass. ``keep_raw`` adds ``raw_text``: the record's JSON, or a bad page's payload.
     """
-    parsed = parse_pages(distinct_responses(pages, "page_id"))
+    parsed = parse_pages(spread(pages, "page_id"))
     texts = "from_json(payload, 'array<string>')" if keep_raw else "CAST(array() AS array<string>)"
     elements = parsed.withColumn("long_numbers", has_long_number("payload")).selectExpr(
         *PAGE_COLUMNS,
@@ -115,14 +115,17 @@ def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
     return typed.withColumn("problem", F.expr(_PROBLEM)).drop("id_text")
 
 
+def party_names() -> Column:
+    return F.concat_ws(" ", "customer_name", "provider_name")
+
+
 def with_verdict(entries: DataFrame, keywords: Keywords) -> DataFrame:
     """Add ``verdict`` and ``accepted``: is the deal construction, and what says so?
 
     The description has the first word, for or against. Only if it says nothing do the names of
     the two parties count.
     """
-    description = searchable("deal_description")
-    parties = searchable(F.concat_ws(" ", "customer_name", "provider_name"))
+    description, parties = searchable("deal_description"), searchable(party_names())
     verdict = (
         F.when(keywords.hit("non_construction", "_description"), "excluded")
         .when(keywords.hit("construction", "_description"), "by_category")

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.functions.payloads import as_text, as_text_or_empty, is_object, part, with_document
+from tendermart.functions.payloads import (
+    as_text,
+    as_text_or_empty,
+    is_object,
+    is_valid_json,
+    part,
+    with_document,
+)
 from tendermart.functions.text import clean_company_name, strip
-from tendermart.sources.responses import distinct_responses
+from tendermart.operators.sizes import spread
 from tendermart.sources.schemas import (
     MAX_LETTER,
     MAX_NAME,
@@ -36,28 +43,32 @@ END"""
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add a page's ``elements``, null if it holds no list, and the list's ``announced_total``."""
+    """Add a page's ``elements``, null if it holds no list, and the list's ``announced_total``.
+
+    ``readable`` says that the payload is JSON at all.
+    """
     total = as_text(part("document", ".data.total", "variant"))
     return (
         with_document(pages)
         .withColumns({
             "elements": part("document", ".data.data", "array<variant>"),
             "announced_total": total.try_cast("bigint"),
+            "readable": is_valid_json("document"),
         })
         .drop("document")
     )
 
 
 def listing_entries(pages: DataFrame) -> DataFrame:
-    """One row per element of each distinct page, and one for a page without elements.
+    """One row per element of each page, copies included, and one for a page without elements.
 
     ``is_record`` marks the JSON objects. They carry a company's typed values and an ``outcome``:
     'ok', 'ignored' (no domestic tax number) or 'failed' (it can't be stored). ``bad_page`` marks
     the single row of a page that holds no list.
     """
-    page_columns = ("page_id", "run_id", "fetched_at", "bad_page")
+    page_columns = ("page_id", "run_id", "fetched_at", "readable", "bad_page")
     elements = (
-        parse_pages(distinct_responses(pages, "page_id"))
+        parse_pages(spread(pages, "page_id"))
         .withColumn("bad_page", F.isnull("elements"))
         .selectExpr(*page_columns, "posexplode_outer(elements) AS (index, element)")
     )

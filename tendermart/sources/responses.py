@@ -1,36 +1,64 @@
-"""What the three landed feeds have in common."""
+"""What the three landed feeds have in common.
+
+Some responses land twice. Dropping the copies before parsing would shuffle every payload for the
+sake of a few, so each row is parsed where it lies. The loads' merges take minima and maxima, which
+copies don't change. Whatever counts or lists records goes through ``page_counts`` or ``each_once``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendermart.operators.sizes import fits_broadcast, spread, spreads_itself
+from tendermart.operators.sizes import fits_broadcast, spreads_itself
 from tendermart.sources.datasets import no_rows
 from tendermart.sources.files import Folder
 from tendermart.sources.schemas import LANDED_TABLES
 from tendermart.sources.scratch import stage
 
+# How the run log names the source of each feed, and what identifies its responses.
+DEAL_RUN = "tender"
+LISTING_RUN = "rating_listing"
+SHEET_RUN = "rating_detail"
+ID_COLUMNS = {DEAL_RUN: "page_id", LISTING_RUN: "page_id", SHEET_RUN: "response_id"}
+
 _MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def distinct_responses(responses: DataFrame, id_column: str) -> DataFrame:
-    """One row per response, partitioned for parsing. Rows with the same id are copies.
+def each_once(
+    responses: DataFrame, id_column: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``parse`` makes of the responses, without the rows of copies.
 
-    In a large feed, the repeated ids are first found from the id column alone. If they pass the
-    broadcast size check, no payloads but theirs are shuffled.
+    Its rows must tell apart the responses and their records. In a large feed, the repeated ids are
+    first found from the id column alone; if they pass the broadcast size check, only their rows are
+    shuffled.
     """
     if spreads_itself(responses):
         counts = responses.groupBy(id_column).count()
         repeated = stage(counts.where("count > 1").select(id_column))
         if fits_broadcast(repeated):
             single, copied = (
-                responses.join(F.broadcast(repeated), id_column, how)
+                parse(responses.join(F.broadcast(repeated), id_column, how))
                 for how in ("left_anti", "left_semi")
             )
-            return single.unionByName(copied.dropDuplicates([id_column]))
-    return spread(responses, id_column).dropDuplicates([id_column])
+            return single.unionByName(copied.distinct())
+    return parse(responses).distinct()
+
+
+def page_counts(entries: DataFrame, *page_columns: str, **conditions: str) -> DataFrame:
+    """One row per page, with the number of its entries that meet each SQL condition.
+
+    Every copy of a page has exactly one first entry, which tells how often the others were counted.
+    """
+    counts = [
+        F.expr(f"count_if({condition}) div count_if(record_no <= 1) AS {name}")
+        for name, condition in conditions.items()
+    ]
+    return entries.groupBy("page_id", "run_id", "fetched_at", *page_columns).agg(*counts)
 
 
 def write_response_lines(responses: DataFrame, folder: str) -> None:
@@ -57,10 +85,13 @@ def read_response_files(spark: SparkSession, folder: str, feed: str) -> DataFram
 
     Files lie in folders ``run_id=<n>``, those of the rating list also in ``list_type=<n>``. A page
     is named ``<page number>.json`` and a rating sheet ``<tax number>.json``. A file's modification
-    time counts as its fetch time.
+    time counts as its fetch time. Its id comes from its run, its name and its content, so a file
+    that is touched or copied elsewhere remains the same response.
     """
+    columns = LANDED_TABLES[feed].columns
     file_name = "regexp_extract(path, '([^/]*)[.]json$')"
-    file_id = "xxhash64(path, modificationTime)"
+    folders = [f"bigint({name})" for name in ("run_id", "list_type") if name in columns]
+    file_id = f"xxhash64({', '.join(folders)}, {file_name}, content)"
     from_file = {
         "page_id": file_id,
         "response_id": file_id,
@@ -72,5 +103,5 @@ def read_response_files(spark: SparkSession, folder: str, feed: str) -> DataFram
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
     return files.selectExpr(*[
         f"CAST({from_file.get(name, name)} AS {data_type}) AS {name}"
-        for name, data_type in LANDED_TABLES[feed].columns.items()
+        for name, data_type in columns.items()
     ])

@@ -40,6 +40,8 @@ class Table:
     split_by: tuple[str, str] | None = None
     # The key whose hash splits a table, or each of its months, once it is large.
     hashed_by: str | None = None
+    # An id that grows with time. Files are sorted by it, so that lookups skip distant ids.
+    sorted_by: str | None = None
     # Tables that the jobs themselves start may be missing from the input.
     starts_empty: bool = False
 
@@ -92,6 +94,19 @@ SETTINGS_TABLES = {
     "region_spellings": Table(
         {"spelling": "string", "canonical": "string", "kind": "string", "priority": "bigint"}
     ),
+    "letter_spellings": Table({"letter": "string", "latin": "string"}),
+    "name_abbreviations": Table({"short_form": "string", "full_form": "string"}),
+}
+
+# Older deals that were typed in by hand. They are no part of the warehouse.
+ARCHIVE_TABLES = {
+    "archived_deals": Table({
+        "archive_id": "bigint",
+        "customer_name": "string",
+        "deal_date": "date",
+        "deal_cost": MONEY,
+        "region": "string",
+    }),
 }
 
 WAREHOUSE_TABLES = {
@@ -106,6 +121,7 @@ WAREHOUSE_TABLES = {
         },
         split_by=("deal_date", "deal_month"),
         hashed_by="deal_id",
+        sorted_by="deal_id",
     ),
     "companies": Table(
         {
@@ -160,6 +176,7 @@ WAREHOUSE_TABLES = {
             "added_by_load": "boolean",
         },
         split_by=("rating_date", "rating_month"),
+        hashed_by="company_stir",
     ),
     "rating_snapshots": Table(
         {
@@ -172,6 +189,7 @@ WAREHOUSE_TABLES = {
             "last_position": POSITION,
         },
         split_by=("rating_date", "rating_month"),
+        hashed_by="company_stir",
     ),
     "rating_criteria": Table({
         "criterion_id": "bigint",
@@ -224,9 +242,13 @@ _LIVE_DEALS = Table(
         "last_position": POSITION,
     },
     hashed_by="deal_id",
+    sorted_by="deal_id",
     starts_empty=True,
 )
 
+_INDICATOR = f"""struct<agency_key: string, key: string, indicator_name: string,
+    source_agency: string, raw_value: string, earned_points: {POINTS}, max_points: {POINTS}>"""
+
 JOB_TABLES = {
     "deal_quarantine": Table(
         {
@@ -237,9 +259,50 @@ JOB_TABLES = {
             "reason": "string",
             "raw_text": "string",
         },
+        sorted_by="page_id",
+        starts_empty=True,
+    ),
+    "loaded_responses": Table(
+        {
+            "source": "string",
+            "response_id": "bigint",
+            "run_id": "bigint",
+            "readable": "boolean",
+            "records": "bigint",
+            "kept": "bigint",
+        },
+        sorted_by="response_id",
+        starts_empty=True,
+    ),
+    "profiled_pages": Table(
+        {"source": "string", "response_id": "bigint"}, sorted_by="response_id", starts_empty=True
+    ),
+    "feed_fields": Table(
+        {
+            "feed": "string",
+            "field_name": "string",
+            "present": "bigint",
+            "non_null": "bigint",
+            "announced_total": "bigint",
+        },
+        starts_empty=True,
+    ),
+    "parked_sheets": Table(
+        {
+            "response_id": "bigint",
+            "run_id": "bigint",
+            "stir": "string",
+            "fetched_at": "timestamp",
+            "rating_date": "date",
+            "position": POSITION,
+            "indicators": f"array<{_INDICATOR}>",
+            "categories_json": "string",
+            "indicators_json": "string",
+        },
+        hashed_by="stir",
+        sorted_by="response_id",
         starts_empty=True,
     ),
-    "loaded_responses": Table({"source": "string", "response_id": "bigint"}, starts_empty=True),
     "response_ledger": Table(
         {
             "feed": "string",
@@ -312,4 +375,4 @@ JOB_TABLES = {
     ),
 }
 
-TABLES = {**LANDED_TABLES, **SETTINGS_TABLES, **WAREHOUSE_TABLES, **JOB_TABLES}
+TABLES = {**LANDED_TABLES, **SETTINGS_TABLES, **ARCHIVE_TABLES, **WAREHOUSE_TABLES, **JOB_TABLES}

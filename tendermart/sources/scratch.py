@@ -48,9 +48,12 @@ class Scratch:
         self._folder.file_system.mkdirs(self._folder.hadoop_path())
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path())
 
+    def new_path(self) -> str:
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, once, and return them as a scan."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.options(**_QUICK_PARQUET).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -10,11 +10,12 @@ from tendermart.functions.payloads import (
     as_text_or_empty,
     exact_json,
     has_long_number,
+    is_valid_json,
     part,
     with_document,
 )
 from tendermart.functions.text import strip
-from tendermart.sources.responses import distinct_responses
+from tendermart.operators.sizes import spread
 from tendermart.sources.schemas import MAX_CODE, POINTS, feed_position
 
 _AGENCIES_SCHEMA = """map<string, struct<data: array<struct<
@@ -42,11 +43,12 @@ def _named_indicators(agency: Column) -> Column:
 
 
 def rating_sheets(responses: DataFrame) -> DataFrame:
-    """One row per distinct response.
+    """One row per response, copies included.
 
-    A response is ``usable`` if it reports success and has data. ``indicators`` lists the named
-    ones in document order, skipping whatever has the wrong shape. ``indicators_json`` and
-    ``categories_json`` are the whole sheet and its agencies as JSON, for the history.
+    A response is ``readable`` if it is JSON, and ``usable`` if it reports success and has data.
+    ``indicators`` lists the named ones in document order, skipping whatever has the wrong shape.
+    ``indicators_json`` and ``categories_json`` are the whole sheet and its agencies as JSON, for
+    the history.
     """
     succeeded = F.to_json(part("document", ".success", "variant")) == "true"
     has_data = F.size(part("document", ".data", "map<string, boolean>")) > 0
@@ -63,11 +65,12 @@ def rating_sheets(responses: DataFrame) -> DataFrame:
         for name, path in {"categories_json": ".data.ballar", "indicators_json": ".data"}.items()
     }
     return (
-        with_document(distinct_responses(responses, "response_id"))
+        with_document(spread(responses, "response_id"))
         .withColumns({
             "long_numbers": has_long_number("payload"),
             "rating_date": utc_day("fetched_at"),
             "position": feed_position("response_id"),
+            "readable": is_valid_json("document"),
             "usable": F.coalesce(succeeded & has_data, F.lit(False)),
             "agencies": part("document", ".data.ballar", _AGENCIES_SCHEMA),
         })

@@ -8,6 +8,7 @@ yet is read from the input.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import cached_property
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tendermart.functions.dates import month_label
 from tendermart.functions.measures import discount_pct
+from tendermart.operators.id_ranges import IdRanges
 from tendermart.operators.sizes import input_bytes
 from tendermart.sources.datasets import Datasets, no_rows, written_in
 from tendermart.sources.files import Folder
@@ -25,7 +27,10 @@ from tendermart.sources.schemas import TABLES, Table
 from tendermart.sources.scratch import Scratch, new_folder
 from tendermart.sources.settings import Categories, Keywords, Regions
 
-MAX_APPENDED_PARTS = 100
+Change = Callable[[DataFrame], DataFrame]
+
+# So many parts may pile up in one month and bucket, or in a table that has neither.
+MAX_APPENDED_PARTS = 32
 BUCKET_BYTES = 256 * 1024 * 1024
 
 # Bucket folders are named like bucket_of_64=17, so a table itself says how it is hashed.
@@ -61,6 +66,8 @@ def _bucket_count(folders: list[str]) -> int:
 
 def _holding(rows: DataFrame, columns: dict[str, Column]) -> Callable[[str], bool]:
     """Whether a folder is the place of any of the rows, judging by its last folder columns."""
+    if not columns:
+        return lambda _folder: True
     path = F.concat_ws(
         "/", *(F.concat(F.lit(f"{name}="), value) for name, value in columns.items())
     )
@@ -68,6 +75,13 @@ def _holding(rows: DataFrame, columns: dict[str, Column]) -> Callable[[str], boo
     return lambda folder: "/".join(folder.split("/")[-len(columns) :]) in paths
 
 
+def _near(table: Table, keys: DataFrame) -> Column:
+    """A filter that lets a scan skip stored ids far from the keys, if they are sorted."""
+    if table.sorted_by not in keys.columns:
+        return F.lit(True)
+    return IdRanges.around(keys.select(table.sorted_by)).hold(table.sorted_by)
+
+
 class Warehouse:
     """One job's view of the tables: what was committed when it began, and its own writes."""
 
@@ -143,12 +157,15 @@ class Warehouse:
         return self._scans[name]
 
     def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
-        """At least a table's rows with these hashed keys; other buckets are not even listed."""
-        buckets = _bucket_count(self._datasets.folders(name))
-        if buckets == 1:
+        """At least a table's rows with these keys.
+
+        Other buckets are not even listed. If the table is sorted by id, distant ids are skipped.
+        """
+        if not self.has_written(name):
             return self.read(name)
-        by_bucket = _folder_columns(replace(TABLES[name], split_by=None), buckets)
-        return self._datasets.read(name, _holding(keys, by_bucket))
+        table, buckets = TABLES[name], _bucket_count(self._datasets.folders(name))
+        by_bucket = _folder_columns(replace(table, split_by=None), buckets)
+        return self._datasets.read(name, _holding(keys, by_bucket)).where(_near(table, keys))
 
     def read_since(self, name: str, version: int) -> DataFrame:
         """At least a written table's rows that were added or changed after that version."""
@@ -175,16 +192,17 @@ class Warehouse:
         """A table as the input folder has it; a missing one is empty if it is ``optional``."""
         table = TABLES[name]
         if (optional or table.starts_empty) and not self.has_input(name):
-            return no_rows(self.spark, StructType.fromDDL(table.ddl))
+            return self.no_rows(name)
         return self.spark.read.schema(table.ddl).parquet(f"{self.input_dir}/{name}.parquet")
 
+    def no_rows(self, name: str) -> DataFrame:
+        return no_rows(self.spark, StructType.fromDDL(TABLES[name].ddl))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Start writing a whole table. Its present size decides how many hash buckets it gets."""
         self._write(name, rows, self._buckets_for(name), replaces=None)
 
-    def update(
-        self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def update(self, name: str, touched: DataFrame, change: Change) -> None:
         """Start rewriting only the months and buckets of a table that a change touches.
 
         ``touched`` has the table's date and hashed key, as far as it is split by them, with the
@@ -201,15 +219,32 @@ class Warehouse:
             changed = change(self._datasets.read(name, affected))
             self._write(name, changed, buckets, replaces=set(filter(affected, folders)))
 
+    def merge(self, name: str, changes: DataFrame, key: list[str], change: Change) -> None:
+        """Start rewriting only the parts of a table that hold a changed key; new rows are appended.
+
+        ``changes`` has the ``key`` and, as for ``update``, the columns that the table is split by,
+        with their stored values where there are any. ``change`` gets the rows of those parts, and
+        returns what is to take their place together with the new rows.
+        """
+        table, folders = TABLES[name], self._datasets.folders(name)
+        buckets = _bucket_count(folders)
+        if not folders or self._has_outgrown(name, buckets):
+            self.replace(name, change(self.read(name)))
+        elif not changes.isEmpty():
+            nearby = list(filter(_holding(changes, _folder_columns(table, buckets)), folders))
+            keys, near = changes.select(key), _near(table, changes)
+            parts = self._crowding(name) | self._datasets.folders_with(
+                name, nearby, lambda rows: rows.where(near).join(keys, key, "left_semi")
+            )
+            changed = change(self._datasets.read(name, lambda part: part in parts))
+            self._write(name, changed, buckets, replaces=parts)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Start writing further rows of an unsplit table.
 
         Once it has many parts, the smaller half of them is merged into the new one.
         """
-        parts, merged = self._datasets.folders(name), []
-        if len(parts) >= MAX_APPENDED_PARTS:
-            by_size = sorted(parts, key=Folder(self.spark, f"{self.folder}/{name}").size)
-            merged = by_size[: len(parts) // 2 + 1]
+        if merged := self._crowding(name):
             small = self._datasets.read(name, lambda part: part in merged)
             rows = small.unionByName(rows, allowMissingColumns=True)
         self._write(name, rows, buckets=1, replaces=merged)
@@ -241,6 +276,19 @@ class Warehouse:
             self._scratch.discard()
             self._scratch = None
 
+    def _crowding(self, name: str) -> set[str]:
+        """The smaller half of the parts, in each month and bucket that has too many."""
+        by_place = defaultdict(list)
+        for part in self._datasets.folders(name):
+            by_place[part.partition("/")[2]].append(part)
+        size = Folder(self.spark, f"{self.folder}/{name}").size
+        return {
+            part
+            for parts in by_place.values()
+            if len(parts) >= MAX_APPENDED_PARTS
+            for part in sorted(parts, key=size)[: len(parts) // 2 + 1]
+        }
+
     def _has_outgrown(self, name: str, buckets: int) -> bool:
         doubled = input_bytes(self.read(name)) >= 2 * self._datasets.first_bytes(name)
         return doubled and self._buckets_for(name) > buckets
@@ -258,5 +306,10 @@ class Warehouse:
             rows = rows.withColumn("discount_pct", discount_pct())
         rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
         columns = _folder_columns(table, buckets)
-        self._datasets.write(name, rows.withColumns(columns), list(columns), replaces)
+        if columns:
+            # Rebalancing gathers a small partition in one file and spreads a large one over many.
+            rows = rows.withColumns(columns).hint("rebalance", *columns)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*columns, table.sorted_by)
+        self._datasets.write(name, rows, list(columns), replaces)
         self._scans.pop(name, None)

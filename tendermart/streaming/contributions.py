@@ -1,8 +1,8 @@
 """Keeping sums over deals current by corrections instead of by recounting.
 
 A stream keeps the few figures that each deal contributes in a narrow table of its own, hashed by
-deal id. A landed deal takes back what it had contributed and adds its new figures, so a batch reads
-and rewrites only the buckets of its own deals.
+deal id. A landed deal takes back what it had contributed and adds its new figures, so a batch
+appends its new deals and rewrites only the parts that hold corrected ones.
 """
 
 from __future__ import annotations
@@ -51,5 +51,5 @@ def merge_contributions(warehouse: Warehouse, table: str, pages: DataFrame) -> D
     )
     nearby = narrowed_to(warehouse.read_keys(table, changes), changes.select(_KEY))
     before = warehouse.stage(nearby.join(changes, _KEY, "left_semi"))
-    warehouse.update(table, changes, lambda stored: upsert(stored, changes, _KEY, _MERGE))
+    warehouse.merge(table, changes, _KEY, lambda stored: upsert(stored, changes, _KEY, _MERGE))
     return _signed(before, -1).union(_signed(upsert(before, changes, _KEY, _MERGE), 1))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from tendermart.plans.ingest.deals import load_deal_pages
+from tendermart.plans.ingest.ledger import has_loaded
 from tendermart.plans.ingest.listing import load_listing_pages
 from tendermart.plans.ingest.sheets import load_rating_sheets
 from tendermart.sources.warehouse import Warehouse
-from tendermart.streaming.runner import CATCH_UP, BatchJob, Pace, landing, start
+from tendermart.streaming.runner import CATCH_UP, BatchJob, Pace, landing, run_job, start
 
 
 def _start_load(warehouse: Warehouse, feed: str, load: BatchJob, pace: Pace) -> StreamingQuery:
@@ -31,5 +32,10 @@ def start_listing_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streaming
 
 
 def start_sheet_load(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep ratings, criteria, snapshots and headcounts current."""
+    """Keep ratings, criteria, snapshots and headcounts current.
+
+    Parked sheets whose company has come are loaded at the start, and then with every batch.
+    """
+    if has_loaded(warehouse):
+        run_job(warehouse, load_rating_sheets, warehouse.no_rows("rating_details"))
     return _start_load(warehouse, "rating_details", load_rating_sheets, pace)

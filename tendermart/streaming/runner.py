@@ -74,6 +74,28 @@ def commits(warehouse: Warehouse) -> DataFrame:
     return manifests.selectExpr("true AS is_commit")
 
 
+def run_job(
+    warehouse: Warehouse, job: BatchJob, batch: DataFrame, expiry: _Expiry | None = None
+) -> None:
+    """Run a job on the warehouse as it stands now.
+
+    Streams may share a warehouse: a job that another one beat to the commit is done again.
+    """
+    for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
+        current = Warehouse(warehouse.spark, warehouse.folder, warehouse.input_dir)
+        try:
+            job(current, batch)
+            return
+        except ConcurrentCommitError:
+            if not attempts_left:
+                raise
+        finally:
+            current.roll_back()
+            current.discard_staged()
+            if expiry:
+                expiry.after_batch(current)
+
+
 def start(
     warehouse: Warehouse,
     name: str,
@@ -82,30 +104,11 @@ def start(
     pace: Pace,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run ``job`` on each micro-batch. Progress is saved beside the warehouse's tables.
-
-    Streams may share a warehouse: a batch that another one beat to the commit is done again.
-    """
+    """Run ``job`` on each micro-batch. Progress is saved beside the warehouse's tables."""
     expiry = None if pace.expire_after is None else _Expiry(pace.expire_after)
-
-    def run_batch(batch: DataFrame, _batch_id: int) -> None:
-        for attempts_left in reversed(range(_COMMIT_ATTEMPTS)):
-            current = Warehouse(warehouse.spark, warehouse.folder, warehouse.input_dir)
-            try:
-                job(current, batch)
-                return
-            except ConcurrentCommitError:
-                if not attempts_left:
-                    raise
-            finally:
-                current.roll_back()
-                current.discard_staged()
-                if expiry:
-                    expiry.after_batch(current)
-
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(run_batch)
+        rows.writeStream.foreachBatch(lambda batch, _id: run_job(warehouse, job, batch, expiry))
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
         .trigger(**trigger)

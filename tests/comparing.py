@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,40 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def _steps(plan) -> Iterator:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    yield plan
+    for child in range(plan.children().size()):
+        yield from _steps(plan.children().apply(child))
+
+
+def _steps_of(frames: Iterable[DataFrame], kind: str) -> list:
+    plans = (frame._jdf.queryExecution().executedPlan() for frame in frames)
+    return [step for plan in plans for step in _steps(plan) if step.nodeName().startswith(kind)]
+
+
+def shuffled_columns(frames: Iterable[DataFrame]) -> set[str]:
+    return {name for step in _steps_of(frames, "Exchange") for name in step.schema().fieldNames()}
+
+
+def rows_read(frames: Iterable[DataFrame], path_part: str, column: str | None = None) -> int:
+    """The most rows that any one scan takes from such files, after Parquet has skipped what it can.
+
+    With a ``column``, only the scans that read it count.
+    """
+    counts = [0]
+    relevant = [frame for frame in frames if any(path_part in f for f in frame.inputFiles())]
+    for scan in _steps_of(relevant, "Scan parquet"):
+        files = scan.relation().inputFiles()
+        if any(path_part in file for file in files) and column in (None, *scan.schema().names()):
+            output = scan.metrics().apply("numOutputRows")
+            output.reset()
+            (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+            counts.append(output.value())
+    return max(counts)
+
+
 def by_key(frame: DataFrame, *key: str) -> dict:
     """The rows by a key that must be unique; a key of one column is not wrapped in a tuple."""
     rows = rows_of(frame)

@@ -42,7 +42,9 @@ def messy_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "responses" / "deal_pages").mkdir(parents=True)
+    return write_tables(folder)
 
 
 @pytest.fixture
@@ -63,6 +65,23 @@ def written_plans(monkeypatch) -> list[DataFrame]:
     return written
 
 
+@pytest.fixture
+def run_plans(spark, written_plans, monkeypatch) -> list[DataFrame]:
+    """The ``written_plans`` and every DataFrame whose rows are fetched or looked for."""
+    frames = type(spark.range(0))
+
+    def recording(action):
+        def record_and_act(rows: DataFrame):
+            written_plans.append(rows)
+            return action(rows)
+
+        return record_and_act
+
+    for name in ("collect", "isEmpty"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    return written_plans
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
