@@ -6,112 +6,64 @@ merely similar: 'School 12' and 'School 13' are different buyers.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.measures import or_zero
-from tendermart.functions.text import (
-    LEGAL_FORMS,
-    first_contained,
-    mapped,
-    searchable,
-    squeeze_spaces,
-    whole_words,
-)
+from tendermart.functions.text import mapped
 from tendermart.operators.joins import lookup
 from tendermart.operators.ranking import with_amount_rank
 from tendermart.sources.scratch import stage
-from tendermart.sources.settings import Regions
-
-# Russian and Uzbek Cyrillic letters in the Uzbek Latin alphabet, without apostrophes.
-_TWO_LETTER_SOUNDS = {"ё": "yo", "ч": "ch", "ш": "sh", "щ": "sh", "ю": "yu", "я": "ya"}
-_CYRILLIC = "абвгдежзийклмнопрстуфхцыэўқғҳ"
-_LATIN = "abvgdejziyklmnoprstufxsieoqgh"
-# Apostrophes and the hard and soft signs, which the scripts and typists treat differently.
-_SILENT = "'`‘’ʻʼъь"
-
-# Abbreviations in buyers' names and what they stand for, both after transliteration.
-ABBREVIATIONS = {
-    "adm": "administrasiya",
-    "boshq": "boshqarmasi",
-    "det": "detskiy",
-    "g": "gorod",
-    "gimn": "gimnaziya",
-    "gor": "gorod",
-    "hok": "hokimligi",
-    "obl": "oblast",
-    "pos": "posyolka",
-    "poselka": "posyolka",
-    "sh": "shahri",
-    "tum": "tumani",
-    "upr": "upravlenie",
-    "vil": "viloyati",
-}
-
-# What follows the last comma or opening bracket. If it names a place, it says where the buyer is.
-_SUFFIX = r"(?<=\S)\s*[,(][^,(]*$"
+from tendermart.sources.settings import NameForms, Regions
 
 
-def _in_latin(lowered: Column) -> Column:
-    for letter, sound in _TWO_LETTER_SOUNDS.items():
-        lowered = F.replace(lowered, F.lit(letter), F.lit(sound))
-    latin = F.translate(lowered, _CYRILLIC + _SILENT, _LATIN)
-    # Latin spelling has 'ts' or 's' for ц, and 'ye' or 'e' for е, depending on the position.
-    return F.regexp_replace(latin, "t(?=s)|y(?=e)", "")
+def _replaced(parts: Column, replacements: Mapping[str, str]) -> Column:
+    return F.transform(parts, lambda part: F.coalesce(mapped(part, replacements), part))
 
 
-def name_key(name: Column | str) -> Column:
+def name_key(name: Column | str, forms: NameForms) -> Column:
     """A name without what varies between typists: case, script, punctuation, short forms."""
-    bare = F.regexp_replace(name, "(?iu)" + whole_words(LEGAL_FORMS), " ")
-    words = F.regexp_extract_all(_in_latin(F.lower(bare)), F.lit(r"\p{L}+|\p{N}+"), 0)
-    return F.array_join(F.transform(words, lambda w: F.coalesce(mapped(w, ABBREVIATIONS), w)), " ")
+    latin = F.array_join(_replaced(F.split(F.lower(name), ""), forms.letters), "")
+    words = F.regexp_extract_all(latin, F.lit(r"[\p{L}0-9]+"), 0)
+    return F.array_join(F.array_remove(_replaced(words, forms.words), ""), " ")
 
 
-def _keyed_spellings(deals: DataFrame, regions: Regions) -> DataFrame:
-    longest_first = sorted(regions.places, key=lambda place: -len(place[0]))
-    districts = sorted(regions.districts, key=len, reverse=True)
-    without_place = F.when(F.isnull("region"), F.col("customer_name")).otherwise(
-        F.regexp_replace("customer_name", _SUFFIX, "")
-    )
+def _commonest(sightings: DataFrame, value: str) -> DataFrame:
+    """Per buyer, its totals over the deals that have the value, and the value that most have."""
+    totals = [F.expr("sum(tenders) AS tenders"), or_zero(F.sum("volume")).alias("volume")]
     return (
-        deals.where("customer_name IS NOT NULL")
-        .groupBy("customer_name")
-        .agg(F.expr("count(*) AS tenders"), or_zero(F.sum("deal_cost")).alias("volume"))
-        .withColumn("suffix", searchable(F.regexp_extract("customer_name", _SUFFIX, 0)))
-        .withColumn("region", first_contained("suffix", longest_first))
-        .withColumn("district", name_key(first_contained("suffix", zip(districts, districts))))
-        .withColumn("name_key", name_key(without_place))
-        .withColumn("name_key", F.expr("IF(name_key = '', lower(trim(customer_name)), name_key)"))
-        .drop("suffix")
+        sightings.dropna(subset=["buyer_key", value])
+        .groupBy("buyer_key", value)
+        .agg(*totals)
+        .groupBy("buyer_key")
+        .agg(F.expr(f"min(struct(-tenders, {value})).{value} AS {value}"), *totals)
     )
 
 
-def resolve(deals: DataFrame, regions: Regions) -> DataFrame:
-    """Map each spelling to its buyer, with the buyer's usual name, totals and rank by volume.
+def resolve(deals: DataFrame, forms: NameForms, regions: Regions) -> DataFrame:
+    """Map each spelling to its buyer, with that buyer's usual name and region, totals and rank.
 
-    Namesakes in different regions or districts stay apart. A spelling that names no region, or
-    no district, joins its namesake if there is just one.
+    Of equally common names or regions, the one that sorts first is taken; only spellings of whole
+    regions count. A name of which nothing is left, such as a mere legal form, belongs to no buyer.
     """
-    spellings = stage(_keyed_spellings(deals, regions))
-    for place, within in (("region", ["name_key"]), ("district", ["name_key", "region"])):
-        namesakes = spellings.withColumn("group", F.struct(*within))
-        only = namesakes.groupBy("group").agg(
-            F.expr(f"IF(min({place}) = max({place}), min({place}), NULL) AS only")
-        )
-        completed = lookup(namesakes, only, "group", spread_by="customer_name")
-        spellings = stage(completed.withColumn(place, F.coalesce(place, "only")).drop("only"))
-    identified = spellings.withColumn(
-        "buyer_key", F.concat_ws(" @ ", "name_key", "region", "district")
+    sightings = stage(
+        deals.where("customer_name IS NOT NULL")
+        .groupBy("customer_name", "region")
+        .agg(F.expr("count(*) AS tenders"), F.expr("sum(deal_cost) AS volume"))
+        .withColumn("buyer_key", name_key("customer_name", forms))
+        .withColumns({
+            "buyer_key": F.expr("nullif(buyer_key, '')"),
+            "region": mapped("region", regions.standard_names),
+        })
     )
-    usual_spelling = F.expr("min(struct(-tenders, customer_name)).customer_name")
-    buyers = stage(
-        identified.groupBy("buyer_key").agg(
-            squeeze_spaces(usual_spelling).alias("buyer_name"),
-            F.expr("count(*) AS buyer_spellings"),
-            F.expr("sum(tenders) AS buyer_tenders"),
-            or_zero(F.sum("volume")).alias("buyer_volume"),
-        )
+    named = _commonest(sightings, "customer_name").withColumnRenamed("customer_name", "buyer_name")
+    located = _commonest(sightings, "region").select("buyer_key", "region")
+    buyers = stage(named.join(located, "buyer_key", "left"))
+    ranked = with_amount_rank(buyers, "volume", "volume_rank", identity="buyer_key")
+    spellings = sightings.select("customer_name", "buyer_key").distinct()
+    resolved = lookup(spellings, ranked, "buyer_key", spread_by="customer_name", sized_like=buyers)
+    return resolved.select(
+        "customer_name", "buyer_key", "buyer_name", "region", "tenders", "volume", "volume_rank"
     )
-    ranked = with_amount_rank(buyers, "buyer_volume", "buyer_rank", identity="buyer_key")
-    resolved = lookup(identified, ranked, "buyer_key", spread_by="customer_name", sized_like=buyers)
-    return resolved.select("customer_name", "tenders", "volume", "region", *ranked.columns)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendermart.operators.joins import union_all
 from tendermart.plans.matching import companies, customers
+from tendermart.sources.settings import NameForms
 from tendermart.sources.warehouse import Warehouse
 
 
@@ -34,7 +36,10 @@ def similar_company_names(
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each buyer's spellings across case, scripts and abbreviations.
 
-    Join the result to deals on ``customer_name`` and group by ``buyer_key`` to count buyers once.
+    The stored deals count, and the archived ones if there is an archive. Join the result to deals
+    on ``customer_name`` and group by ``buyer_key`` to count buyers once.
     """
     warehouse = Warehouse(spark, data_dir)
-    return customers.resolve(warehouse.deals, warehouse.regions)
+    deals = union_all([warehouse.deals, warehouse.read("archived_deals", optional=True)])
+    forms = NameForms.from_tables(*map(warehouse.read, ("letter_spellings", "name_abbreviations")))
+    return customers.resolve(deals, forms, warehouse.regions)

@@ -1,4 +1,4 @@
-"""Keyword lists, region spellings and rating categories.
+"""Keyword lists, region spellings, forms of names and rating categories.
 
 These hand-kept lists become literals of the plans that use them, so matching needs no join.
 """
@@ -44,6 +44,9 @@ class Keywords:
         """Whether a ``searchable`` text contains a keyword of the list."""
         return contains_any(lowered, self.lists.get(list_name, ()))
 
+    def without(self, list_name: str) -> Keywords:
+        return Keywords({**self.lists, list_name: set()})
+
     def in_capital(self, region: str = "region") -> Column:
         """Whether a region names the capital or its province; false for a missing one."""
         return self.hit("capital", searchable(region))
@@ -73,11 +76,6 @@ class Regions:
         """The spellings that loading looks for in a deal's texts."""
         return [spelling.text for spelling in self.spellings if spelling.kind == "name"]
 
-    @property
-    def districts(self) -> list[str]:
-        """The spellings of places inside a region."""
-        return [spelling.text for spelling in self.spellings if spelling.kind == "district"]
-
     @property
     def standard_names(self) -> dict[str, str]:
         """The standard name for each spelling of a whole region."""
@@ -89,6 +87,18 @@ class Regions:
         return [(spelling.text, spelling.canonical) for spelling in self.spellings]
 
 
+@dataclass(frozen=True)
+class NameForms:
+    """The Latin spelling of single ``letters``, and the standard form of shortened ``words``."""
+
+    letters: dict[str, str]
+    words: dict[str, str]
+
+    @classmethod
+    def from_tables(cls, letter_spellings: DataFrame, name_abbreviations: DataFrame) -> NameForms:
+        return cls(dict(_settings_rows(letter_spellings)), dict(_settings_rows(name_abbreviations)))
+
+
 @dataclass(frozen=True)
 class Categories:
     """The groups of rating indicators. Where several claim an agency, the lowest id has it."""

@@ -55,6 +55,11 @@ SCHEMAS = {
     ),
     "keyword_lists": dict(keyword=_TEXT, list_name=_TEXT),
     "region_spellings": dict(spelling=_TEXT, canonical=_TEXT, kind=_TEXT, priority=_ID),
+    "letter_spellings": dict(letter=_TEXT, latin=_TEXT),
+    "name_abbreviations": dict(short_form=_TEXT, full_form=_TEXT),
+    "archived_deals": dict(
+        archive_id=_ID, customer_name=_TEXT, deal_date=_DAY, deal_cost=_MONEY, region=_TEXT
+    ),
 }
 
 SETTINGS = {
@@ -72,6 +77,8 @@ SETTINGS = {
         ("Merzaqir viloyati", "Мерзақир", "variant", 5),
         ("Чирвак", "Олвакент вилояти", "district", 6),
     ],
+    "letter_spellings": [*zip("коласд", "kolasd"), ("ш", "sh"), ("ё", "yo"), ("'", "")],
+    "name_abbreviations": [("shk", "shkola"), ("ds", "detskiy sad"), ("sad", "bog"), ("ooo", "")],
     "rating_categories": [
         (1, "staff", "Jamoa", "Кадры", 1, "mehnat"),
         (2, "finance", "Pul", None, 2, "soliq"),
@@ -150,6 +157,7 @@ _NAMES = [
     "Zemirax Chinor Bunyod", "Zemirax Chinor Bunyodi", "😀 Смайл",
 ]
 _CUSTOMERS = [None, "", "Школа", "школа ", "OLVAKENT viloyati", "Фонд мостов", "Сад, Чирвак", "Ё"]
+_TYPED_CUSTOMERS = ["SHK.", "ООО «Shkola»", "ООО", "—", "Y'o", "Школа №2", "😀 ²"]
 _DESCRIPTIONS = [
     None, "", "Мост", "МОСТ, Мерзақир", "С.М.Р.", "сХмХр", "обед на мосту", "мост" * 50
 ]
@@ -319,4 +327,8 @@ def messy_tables(seed: int) -> dict[str, list]:
         "deal_pages": mess.landed(mess.deal_page, mess.deal_records, 40),
         "listing_pages": mess.landed(mess.listing_page, mess.listing, 24),
         "rating_details": mess.landed(mess.sheet_response, mess.rating_sheet, 60),
+        "archived_deals": [
+            (n, pick([*_CUSTOMERS, *_TYPED_CUSTOMERS]), None, mess.decimal(_COSTS), pick(_REGIONS))
+            for n in range(60)
+        ],
     }
