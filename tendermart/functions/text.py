@@ -73,6 +73,12 @@ def contains_any(lowered: Column | str, keywords: Iterable[str]) -> Column:
     return _search(F.exists, lowered, sorted({keyword.lower() for keyword in keywords}))
 
 
+def contained(lowered: Column | str, keywords: Iterable[str]) -> Column:
+    """In lower case, the distinct keywords that a ``searchable`` text holds."""
+    needles = sorted({keyword.lower() for keyword in keywords})
+    return _search(F.filter, lowered, needles).cast("array<string>")
+
+
 def first_contained(lowered: Column | str, choices: Iterable[tuple[str, str]]) -> Column:
     """The value of the first ``(needle, value)`` choice whose needle a ``searchable`` text holds.
 

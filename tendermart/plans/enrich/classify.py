@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.text import searchable
@@ -24,6 +24,11 @@ HIGH_IMPACT_WINS = 50
 _DECISIVE_LISTS = ("laboratory", "assessor", "consultant")
 
 
+def all_names() -> Column:
+    """Every name that a company has gone by, as one text to search in."""
+    return searchable("canonical_name", "raw_names")
+
+
 def classify(companies: DataFrame, keywords: Keywords) -> DataFrame:
     """Give each company its new ``company_type``, with ``previous_type`` and ``type_changes``.
 
@@ -48,7 +53,7 @@ def classify(companies: DataFrame, keywords: Keywords) -> DataFrame:
     END"""
     return (
         spread(companies, "stir")
-        .withColumn("_names", searchable("canonical_name", "raw_names"))
+        .withColumn("_names", all_names())
         .withColumns({
             "previous_type": F.expr("company_type"),
             "_matched": F.array_compact(F.array(*matches)),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermart.plans.enrich import job, regions, stats
+from tendermart.plans.enrich import job, keyword_audit, regions, stats
 from tendermart.plans.enrich.classify import (
     AUDIT_COLUMNS,
     classify,
@@ -29,6 +29,15 @@ def _classified_standings(warehouse: Warehouse, lookback: Lookback) -> DataFrame
     return stats.with_tender_stats(classified, warehouse.deals, lookback)
 
 
+def audit_keyword_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each keyword hits and what would change without it, before a list is edited.
+
+    Deals are the landed records, and companies are classified from their stored type. A sole hit is
+    one that no other keyword of the list has, and a decisive one changes the verdict or the type.
+    """
+    return keyword_audit.keyword_effects(Warehouse(spark, data_dir))
+
+
 def classify_companies(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
