@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import re
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,40 +14,60 @@ import pyarrow.compute as pc
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from tendermart.llm.token_ids import packed_ids
-from tendermart.llm.words import Words, at_pairs, cut_words
+from tendermart.llm.words import Words, at_pairs, cut_words, flat_bytes
 
-LATTICE_WORD_BYTES = 96
+MAX_PIECE = 64
+# Merge priorities are single characters, above those that the lattice uses and below these two.
+NEVER, _AT_ONCE = "\U0010ffff", "\U0010fffe"
+_LOWEST_PRIORITY = 0xE000
 
 _SPACE_MARK = "▁"
-# A unigram model rates an unknown character this much below its worst piece.
+# A unigram model rates an unknown character this much below its worst piece, and gives a
+# user-defined piece this much for every byte after the first.
 _UNKNOWN_PENALTY = 10.0
+_USER_DEFINED_BONUS = 0.1
 _PIECE_TABLE = pa.schema({
     "piece": pa.string(),
     "ids": pa.binary(),
     "score": pa.float32(),
-    "priority": pa.string(),
     "left_size": pa.int32(),
+    "priority": pa.string(),
+    "ready": pa.string(),
+    "timing": pa.string(),
 })
 
 
-def _last_merge(piece: str, priorities: dict[str, str]) -> dict | None:
-    """How byte-pair merging finishes a piece from its characters; None if it never does.
+class _LastMerge(NamedTuple):
+    """How byte-pair merging finishes a piece. Time runs from high priorities to low ones."""
 
-    The last merge has this ``priority`` and joins the first ``left_size`` characters to the rest.
-    The piece is built ``in_order`` unless a merge had to wait for one of a lower priority.
-    """
-    symbols, last = list(piece), {"in_order": True}
-    while len(symbols) > 1:
-        offers = [priorities.get(left + right, "") for left, right in pairwise(symbols)]
-        priority = max(offers)
-        if not priority:
-            return None
-        at = offers.index(priority)
-        last["in_order"] &= priority <= last.get("priority", priority)
-        last.update(priority=priority, left_size=len(symbols[at]))
-        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return last
+    left_size: int
+    priority: str
+    # When the right part is complete, if that is only after this merge's own turn.
+    ready: str | None
+    # Until when the complete right part lies free for others, and when the piece is complete.
+    timing: str
+
+
+def _merges(piece: str, priorities: dict[str, str]) -> list[tuple[str, int]]:
+    """The merges within a piece, in order: their priority and the place where they join."""
+    edges, merges = list(range(len(piece) + 1)), []
+    while offers := [priorities.get(piece[a:b], "") for a, b in zip(edges, edges[2:])]:
+        if not (priority := max(offers)):
+            break
+        merges.append((priority, edges.pop(offers.index(priority) + 1)))
+    return merges
+
+
+def _last_merge(piece: str, priorities: dict[str, str]) -> _LastMerge | None:
+    """None for a single character, and for a piece that merging never arrives at."""
+    merges = _merges(piece, priorities)
+    if not merges or len(merges) < len(piece) - 1:
+        return None
+    priority, left_size = merges[-1]
+    on_the_right = [turn for turn, (_, joint) in enumerate(merges) if joint > left_size]
+    ready = min((merges[turn][0] for turn in on_the_right), default=_AT_ONCE)
+    timing = min(merges[max(on_the_right, default=-1) + 1 :])[0] + min(merges)[0]
+    return _LastMerge(left_size, priority, ready if ready < priority else None, timing)
 
 
 class _Seams:
@@ -103,9 +125,6 @@ class PieceModel:
         self._rewrites_text = bool(rules.precompiled_charsmap) or rules.remove_extra_whitespaces
         self.adds_space = rules.add_dummy_prefix
         self._read_pieces(model)
-        rules.add_dummy_prefix = rules.remove_extra_whitespaces = False
-        rules.precompiled_charsmap = b""
-        self._serialized_for_words = model.SerializeToString()
 
     def _read_pieces(self, model: model_format.ModelProto) -> None:
         texts = [piece.piece.replace(_SPACE_MARK, " ") for piece in model.pieces]
@@ -124,55 +143,74 @@ class PieceModel:
         )
         self.starts_word = np.array([text.startswith(" ") for text in texts])
 
-        scores = {texts[i]: model.pieces[i].score for i in of_kind(kind.NORMAL)}
-        rows = [{"piece": texts[i], "ids": i.to_bytes(4, "little")} for i in of_kind(kind.NORMAL)]
-        irregular = [texts[i] for i in of_kind(kind.USER_DEFINED, kind.UNUSED)]
+        # Byte-pair merging passes through unused pieces, and takes them apart again in the end.
+        regular = of_kind(kind.NORMAL, kind.UNUSED) if self.by_merges else of_kind(kind.NORMAL)
+        scores = {texts[i]: model.pieces[i].score for i in regular}
+        own = [texts[i] for i in of_kind(kind.USER_DEFINED)]
+        self.longest_piece = max(map(len, [*scores, *own]))
+        if self.longest_piece > MAX_PIECE:
+            raise ValueError(f"only pieces of up to {MAX_PIECE} characters are supported")
+        self.unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self._seams = _Seams([piece.encode() for piece in (*scores, *own)])
+        longest_first = sorted((piece.encode() for piece in own), key=len, reverse=True)
+        self._unmergeable = b"|".join(map(re.escape, longest_first)) if self.by_merges else b""
+
+        ids = {texts[i]: [i] for i in (*regular, *of_kind(kind.USER_DEFINED))}
         if self.by_merges:
-            # Priorities are digits of equal width, which sort as the scores do.
-            ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values())), 1)}
-            priorities = {piece: f"{ranks[score]:07}" for piece, score in scores.items()}
-            merges = ((row, _last_merge(row["piece"], priorities)) for row in rows)
-            rows = [row | merge for row, merge in merges if merge]
-            irregular += [row["piece"] for row in rows if not row["in_order"]]
+            merits = self._by_merges(scores)
+            merits |= {piece: {"timing": _AT_ONCE if len(piece) > 1 else None} for piece in own}
+            for piece in sorted((texts[i] for i in of_kind(kind.UNUSED)), key=len):
+                if split := merits.get(piece, {}).get("left_size"):
+                    parts = piece[:split], piece[split:]
+                    ids[piece] = [i for part in parts for i in ids.get(part) or self._unknown(part)]
         else:
-            rows = [{**row, "score": scores[row["piece"]]} for row in rows]
+            scores |= {piece: _USER_DEFINED_BONUS * (len(piece.encode()) - 1) for piece in own}
+            merits = {piece: {"score": score} for piece, score in scores.items()}
+        rows = [
+            {"piece": piece, "ids": np.array(ids[piece], "<u4").tobytes(), **merits[piece]}
+            for piece in merits
+        ]
         self.table = pa.Table.from_pylist(rows, _PIECE_TABLE)
-        self.longest_piece = max(map(len, scores))
-        self.unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._irregular = "|".join("".join(rf"\x{{{ord(c):x}}}" for c in p) for p in irregular)
-        self._seams = _Seams([text.encode() for text in (*scores, *irregular)])
+
+    @staticmethod
+    def _by_merges(scores: dict[str, float]) -> dict[str, dict]:
+        """The single characters, and the pieces that merging arrives at with their last merge."""
+        ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values())))}
+        priorities = {piece: chr(_LOWEST_PRIORITY + ranks[scores[piece]]) for piece in scores}
+        merges = {piece: _last_merge(piece, priorities) for piece in scores}
+        merged = {piece: merge._asdict() for piece, merge in merges.items() if merge}
+        return {piece: {} for piece in scores if len(piece) == 1} | merged
+
+    def _unknown(self, character: str) -> list[int]:
+        if not self.byte_ids:
+            return [self.unknown_id]
+        return [self.byte_ids[value] for value in character.encode()]
 
     def __getstate__(self) -> dict:
-        """Tasks get the piece table through a join, and load the library for themselves."""
-        left_behind = ("table", "_for_texts", "_for_words")
+        """Tasks get the piece table through a join, and load the normaliser for themselves."""
+        left_behind = ("table", "_normaliser")
         return {name: value for name, value in vars(self).items() if name not in left_behind}
 
     @cached_property
-    def _for_texts(self) -> sentencepiece.SentencePieceProcessor:
+    def _normaliser(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._serialized)
 
-    @cached_property
-    def _for_words(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self._serialized_for_words)
+    def _cuts(self, data: np.ndarray, texts: pa.Array) -> np.ndarray:
+        """The seams, and both ends of the user-defined pieces that no merge may touch."""
+        cuts = np.pad(self._seams.cuts(data), 1)
+        if self._unmergeable:
+            pieces = re.compile(self._unmergeable)
+            for start, end in pairwise(flat_bytes(texts)[1]):
+                cuts[[at for piece in pieces.finditer(data, start, end) for at in piece.span()]] = 1
+        return cuts[1:-1]
 
     def words(self, texts: pa.Array) -> Words:
         """The normalised texts, cut wherever no piece can reach across."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if self._rewrites_text:
-            texts = pa.array(map(self._for_texts.normalize, texts.to_pylist()), pa.large_string())
+            texts = pa.array(map(self._normaliser.normalize, texts.to_pylist()), pa.large_string())
         elif self.adds_space:
             with_space = pc.binary_replace_slice(texts, 0, 0, " ")
             texts = pc.if_else(pc.equal(texts, ""), texts, with_space)
-        return cut_words(pc.replace_substring(texts, _SPACE_MARK, " "), self._seams.cuts)
-
-    def fits_lattice(self, words: pa.Array) -> np.ndarray:
-        """False for overlong words, and for those with a piece that has rules of its own."""
-        fits = pc.less_equal(pc.binary_length(words), LATTICE_WORD_BYTES)
-        if self._irregular:
-            texts = words.view(pa.large_string())
-            fits = pc.and_not(fits, pc.match_substring_regex(texts, self._irregular))
-        return fits.to_numpy(zero_copy_only=False)
-
-    def encode_directly(self, words: pa.Array) -> pa.Array:
-        """The ids that the SentencePiece library gives to words that don't fit the lattice."""
-        return packed_ids([self._for_words.encode(word.decode()) for word in words.to_pylist()])
+        texts = pc.replace_substring(texts, _SPACE_MARK, " ")
+        return cut_words(texts, partial(self._cuts, texts=texts))

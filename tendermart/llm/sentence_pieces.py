@@ -1,14 +1,7 @@
 """SentencePiece encoding through a relational lattice, and decoding.
 
-Each distinct word of the corpus is segmented once, in Spark SQL: its substrings are joined to the
-piece table, the resulting edges are grouped by word, and a higher-order ``aggregate`` folds them
-into the best path (Viterbi). Texts are then put together from their words.
-
-The fold keeps the best path to every position and lets each edge compete for the path to its end.
-In a unigram model the greater sum of scores wins. A byte-pair model's scores only order its merges,
-and their sum would pick other pieces than the model does. There an edge wins if it merges the
-path's last piece with a symbol on its left before any other merge would take that symbol. Both give
-exactly the model's own segmentation.
+Each distinct word of the corpus is segmented once, by ``piece_lattice``. Texts are then put
+together from their words.
 """
 
 from __future__ import annotations
@@ -23,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendermart.llm.piece_lattice import segment_words
 from tendermart.llm.piece_model import PieceModel
 from tendermart.llm.tasks import (
     Columns,
@@ -41,117 +35,42 @@ COMMON_WORDS = 300_000
 _WORD_BYTES_PER_TASK = 100_000
 _END_OF_WORD = b"\xff" * ID_BYTES
 
-# Edges come by their end, the shortest first, so a single character opens each new position.
-_UNIGRAM_FOLD = """
-aggregate(
-    edges,
-    array(named_struct('score', 0D, 'ids', X'')),
-    (best, e) -> IF(get(best, e.stop).score > best[e.start].score + e.score,
-        best,
-        array_append(slice(best, 1, e.stop), named_struct(
-            'score', best[e.start].score + e.score, 'ids', best[e.start].ids || e.ids))),
-    best -> element_at(best, -1).ids)
-"""
-# Here ``won`` lists the priority and the span of every edge that has won so far. What follows a
-# symbol's span is thus the priority of the merge that takes it, or, if none does, the lowest one,
-# that of a single character. It is a text because Spark searches those far faster than arrays.
-_BYTE_PAIR_FOLD = """
-aggregate(
-    edges,
-    'start',
-    (won, e) -> IF(e.left IS NULL
-            OR endswith(won, e.right) AND e.priority > substring_index(won, e.left, -1),
-        concat(won, e.priority, e.span),
-        won),
-    won -> aggregate(
-        reverse(edges),
-        named_struct('start', length(word), 'ids', X''),
-        (path, e) -> IF(e.stop = path.start AND contains(won, e.span),
-            named_struct('start', e.start, 'ids', e.ids || path.ids),
-            path)).ids)
-"""
-
 Chunks = Iterator[pa.RecordBatch]
 
 
-def _unknown_character_ids(model: PieceModel) -> str:
-    """SQL for the ids of a ``piece`` that is no piece: those of its bytes, or the unknown id."""
-    if not model.byte_ids:
-        return f"X'{model.unknown_id.to_bytes(ID_BYTES, 'little').hex()}'"
-    by_byte = np.array(model.byte_ids, "<u4").tobytes().hex()
-    values = (f"int(conv(substring(hex(piece), {2 * i + 1}, 2), 16, 10))" for i in range(4))
-    ids = (f"substring(X'{by_byte}', {value} * {ID_BYTES} + 1, {ID_BYTES})" for value in values)
-    return " || ".join(f"coalesce({each}, X'')" for each in ids)
-
-
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the packed ``ids`` to rows with a distinct, normalised ``word`` that fits the lattice.
-
-    The piece table is as large as the model's vocabulary, and is broadcast.
-    """
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
-
-    def span(start: str, stop: str) -> str:
-        """Two characters, the second of which can't be taken for a start or for a digit."""
-        return f"chr({start}) || chr(128 + {stop})"
-
-    if model.by_merges:
-        fold, split = _BYTE_PAIR_FOLD, "start + left_size"
-        merits = f"""coalesce(priority, ' ') AS priority,
-            {span("start", "stop")} AS span,
-            {span("start", split)} AS left,
-            {span(split, "stop")} AS right"""
-    else:
-        fold, merits = _UNIGRAM_FOLD, f"coalesce(score, float({model.unknown_score})) AS score"
-    ids = f"coalesce(ids, {_unknown_character_ids(model)}) AS ids"
-    edge = f"struct(stop, stop - start AS size, start, {ids}, {merits})"
-    first_start = f"greatest(stop - {model.longest_piece}, 0)"
-    return (
-        words.selectExpr("*", "explode(sequence(1, length(word))) AS stop")
-        .selectExpr("*", f"explode(sequence({first_start}, stop - 1)) AS start")
-        .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
-        .join(pieces, "piece", "left")
-        .where("ids IS NOT NULL OR stop - start = 1")
-        # Built in a generator, an edge is compiled code; inside the aggregate it is interpreted.
-        .selectExpr("*", f"explode(array({edge})) AS edge")
-        .groupBy(words.columns)
-        .agg(F.expr("sort_array(collect_list(edge)) AS edges"))
-        .selectExpr(*words.columns, f"{fold} AS ids")
-    )
-
-
 def _count_words(chunks: Chunks, model: PieceModel) -> Iterator[Columns]:
     for chunk in chunks:
         words = model.words(chunk["text"])
-        fits = model.fits_lattice(words.vocabulary)
-        yield {"word": words.vocabulary.filter(fits), "uses": np.bincount(words.codes)[fits]}
+        yield {"word": words.vocabulary, "uses": np.bincount(words.codes)}
 
 
 def _lexicon(texts: DataFrame, model: PieceModel, workspace: Workspace) -> DataFrame:
     """Every distinct ``word`` with its number of ``uses`` and its ``ids``."""
-    counting = Workspace(texts.sparkSession)
+    counting = Workspace(texts.sparkSession, few_files=False)
     counted = map_text_chunks(texts, partial(_count_words, model=model), "word string, uses long")
-    words = counting.stage(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
+    words = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+    words = counting.stage(words.withColumn("number", F.monotonically_increasing_id()))
     tasks = (words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) // _WORD_BYTES_PER_TASK + 1
     # A task has so few words that their edges can be grouped in memory instead of being sorted.
     in_memory = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
     with setting_default(texts.sparkSession, in_memory, str(_WORD_BYTES_PER_TASK)):
-        lexicon = workspace.stage(segment_words(words.repartition(tasks, "word"), model))
+        segmented = segment_words(words.repartition(tasks, "number"), model)
+        lexicon = workspace.stage(segmented.drop("number"))
     counting.discard()
     return lexicon
 
 
-def _look_up(words: Words, model: PieceModel, common: Broadcast) -> tuple[pa.Array, np.ndarray]:
+def _look_up(words: Words, common: Broadcast) -> tuple[pa.Array, np.ndarray]:
     """Each vocabulary entry's place among the common words, and where the rare words stand."""
     places = pc.index_in(words.vocabulary, common.value[0])
-    rare = model.fits_lattice(words.vocabulary) & places.is_null().to_numpy(zero_copy_only=False)
+    rare = places.is_null().to_numpy(zero_copy_only=False)
     return places, np.flatnonzero(rare[words.codes])
 
 
 def _rare_words(chunks: Chunks, model: PieceModel, common: Broadcast) -> Iterator[Columns]:
     for chunk in chunks:
         words = model.words(chunk["text"])
-        _, rare = _look_up(words, model, common)
+        _, rare = _look_up(words, common)
         texts = np.searchsorted(words.bounds, rare, "right") - 1
         yield {
             "key": chunk["key"].take(texts),
@@ -170,17 +89,10 @@ def _parted(lists: pa.Array) -> pa.Array:
 def _assemble(chunks: Chunks, model: PieceModel, common: Broadcast) -> Iterator[Columns]:
     for chunk in chunks:
         words = model.words(chunk["text"])
-        places, rare = _look_up(words, model, common)
-        unfit = np.flatnonzero(~model.fits_lattice(words.vocabulary))
-        sources = [
-            common.value[1].take(places),
-            _parted(chunk["rare"]),
-            model.encode_directly(words.vocabulary.take(unfit)),
-        ]
+        places, rare = _look_up(words, common)
+        sources = [common.value[1].take(places), _parted(chunk["rare"])]
         found_at = np.arange(len(places))
-        found_at[
-            np.append(words.codes[rare], unfit)
-        ] = len(places) + np.arange(len(rare) + len(unfit))
+        found_at[words.codes[rare]] = len(places) + np.arange(len(rare))
         packed = words.rewritten(pa.concat_arrays(sources).take(found_at))
         data, bounds = flat_bytes(packed)
         ids, bounds = np.frombuffer(data, "<i4"), bounds // ID_BYTES
@@ -204,13 +116,17 @@ def encode(
     """Every row's id and the ``ids`` that SentencePiece gives to its whole text.
 
     A null text has null ids and an empty text has none. Repeated rows and null ids are encoded like
-    any other, further columns are ignored, and an empty table gives an empty one. The
-    ``common_words`` most used words are broadcast with their ids, which also keeps hot words out
-    of all shuffles; the others reach their texts through a join. The result is the same either way.
+    any other, further columns are ignored, and an empty table gives an empty one. Of merges with
+    equal scores the leftmost is made, and of paths with equal scores that with the longer last
+    piece is taken.
+
+    The ``common_words`` most used words are broadcast with their ids. The others reach their texts
+    through a join, in which therefore no word has more than one in so many of the corpus's words.
+    The result is the same either way.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs, id_column, text_column).withColumn("text", F.make_valid_utf8("text"))
-    workspace = Workspace(spark)
+    workspace = Workspace(spark, few_files=False)
     lexicon = _lexicon(texts, model, workspace)
     histogram = lexicon.groupBy("uses").count().orderBy(F.desc("uses")).limit(common_words + 1)
     histogram = histogram.toArrow()
@@ -225,7 +141,7 @@ def encode(
         find = partial(_rare_words, model=model, common=common)
         wanted = map_text_chunks(texts, find, "key long, place long, word string")
         in_order = f"listagg(ids || X'{_END_OF_WORD.hex()}') WITHIN GROUP (ORDER BY place)"
-        rare = Workspace(spark).stage(
+        rare = Workspace(spark, few_files=False).stage(
             wanted.distinct()
             .join(lexicon, "word")
             .repartition("key")

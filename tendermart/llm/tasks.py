@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,12 +25,19 @@ Columns = Mapping[str, object]
 
 
 class Workspace(Scratch):
-    """A scratch folder whose steps free their shuffle files as soon as their rows are written."""
+    """A scratch folder whose steps free their shuffle files as soon as their rows are written.
+
+    With ``few_files``, a step over a modest input runs in few tasks. That suits light work only.
+    """
+
+    def __init__(self, spark: SparkSession, *, few_files: bool = True) -> None:
+        super().__init__(spark)
+        self._few_files = few_files
 
     def stage(self, rows: DataFrame) -> DataFrame:
         cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
         with setting_default(rows.sparkSession, cleanup, "true"):
-            return super().stage(in_few_files(rows))
+            return super().stage(in_few_files(rows) if self._few_files else rows)
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
