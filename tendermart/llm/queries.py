@@ -23,7 +23,7 @@ from tendermart.llm.sharding import with_shard
 from tendermart.llm.top_k import exact_top_k
 from tendermart.llm.vectors import quantised
 from tendermart.llm.whitening import Moments, fit_whitening
-from tendermart.sources.scratch import new_folder
+from tendermart.sources.scratch import Scratch
 
 END_OF_DOCUMENT = 2
 
@@ -90,7 +90,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 256) -> Da
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Write the pages to web archives, and describe each record as it is read back from them."""
-    archive_dir = archive_dir or new_folder(spark, "archives")
+    archive_dir = archive_dir or Scratch(spark).new_path()
     warc.write_archives(read_table(spark, data_dir, "pages"), archive_dir)
     return warc.read_archives(spark, archive_dir).select(
         warc.page_id_of("record_id").cast("long").alias("page_id"),

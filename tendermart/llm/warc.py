@@ -1,24 +1,33 @@
-"""Pages to Zstandard web archives and back, one file to a task and a few records at a time."""
+"""Pages to Zstandard web archives and back.
+
+All bytes pass through Spark's own text source, so archives lie on any file system that the session
+can reach, and a retried task leaves nothing behind. For reading, a frame's magic number stands in
+for the line break, which streams a file of any size to its task a few frames at a time.
+"""
 
 from __future__ import annotations
 
-import io
-import re
 import string
-import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tendermart.llm.tasks import CHUNK_BYTES, Workspace, arrow_schema, text_chunks
-from tendermart.llm.warc_format import encode_record, read_records, start_archive
+from pyspark.sql.types import StructType
+
+from tendermart.llm.tasks import CHUNK_BYTES, Columns, Workspace, map_text_chunks
+from tendermart.llm.warc_format import (
+    EMPTY_FRAME,
+    FRAME_MAGIC,
+    encode_record,
+    read_records,
+    start_archive,
+)
 from tendermart.operators.joins import lookup
 from tendermart.operators.sizes import spread
 from tendermart.sources.files import Folder
@@ -32,11 +41,9 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _ID_PREFIX = "<urn:page:"
 _SAMPLE_BYTES = 2 << 20
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+_ARCHIVES = "*.warc.zst"
+# Named for the extension .zst, this codec keeps Hadoop from decoding a file, and from splitting it.
+_AS_IT_IS = "org.apache.hadoop.io.compress.PassthroughCodec"
 
 
 def _page_record(page: dict, date: str) -> bytes:
@@ -63,25 +70,15 @@ def _up_to(items: Iterator[bytes], size: int) -> Iterator[bytes]:
             return
 
 
-def _write_task(
-    batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_bytes: int, level: int
-) -> Iterator[pa.RecordBatch]:
-    """A file appears whole, under a name fixed by its partition, so a retry only replaces it."""
-    files, path = _locate(folder)
-    pages = (page for chunk in text_chunks(batches) for page in chunk.to_pylist())
-    for number, first in enumerate(pages):
-        records = (_page_record(page, date) for page in chain([first], pages))
-        members = _up_to(records, archive_bytes)
+def _archives(
+    chunks: Iterator[pa.RecordBatch], date: str, archive_bytes: int, level: int
+) -> Iterator[Columns]:
+    records = (_page_record(page, date) for chunk in chunks for page in chunk.to_pylist())
+    for first in records:
+        members = _up_to(chain([first], records), archive_bytes)
         samples = list(_up_to(members, _SAMPLE_BYTES))
         opening, compressor = start_archive(samples, level)
-        name = f"part-{first['partition']:05}-{number:04}.warc.zst"
-        draft = f"{path}/.{uuid.uuid4().hex}.draft"
-        with files.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as file:
-            file.write(opening)
-            sizes = [file.write(compressor.compress(record)) for record in chain(samples, members)]
-        files.move(draft, f"{path}/{name}")
-        entry = {"archive": f"{folder}/{name}", "records": len(sizes)}
-        yield pa.RecordBatch.from_pylist([{**entry, "bytes": len(opening) + sum(sizes)}])
+        yield {"content": [b"".join([opening, *map(compressor.compress, chain(samples, members))])]}
 
 
 def _record_id(page_id: Column) -> Column:
@@ -111,22 +108,22 @@ def write_archives(
 
     The payload is the whole HTML in UTF-8, and empty for null. Of pages with equal payloads of at
     least ``min_revisit_bytes``, the one with the least id is a response, and the others revisit it
-    without the payload. A file is closed after ``archive_bytes`` of uncompressed records.
+    without the payload. A task puts each file together in memory, and closes it after
+    ``archive_bytes`` of uncompressed records.
 
     A null address is written as about:blank, and characters that no address may hold are
     percent-encoded. A repeated row is written as often as it comes, a page without an id is never
-    revisited, and other columns are ignored. An empty table leaves an empty folder.
+    revisited, and other columns are ignored. An empty table leaves no archive. A page beyond
+    ``MAX_RECORD_BYTES``, which could not be read back, is an error.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
     if target.list():
         raise FileExistsError(f"{folder} is not empty")
-    target.file_system.mkdirs(target.hadoop_path())
     html = F.coalesce(pages[html_column], F.lit("")).cast("binary")
     pages = pages.select(pages[id_column], pages[url_column].cast("binary"), html)
     pages = spread(pages.toDF("id", "url", "text"), "id").withColumn("digest", F.sha2("text", 256))
-    workspace = Workspace(spark)
-    originals = workspace.stage(
+    originals = Workspace(spark).stage(
         pages.where(F.length("text") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.min("id").alias("original"), F.count("*").alias("pages"))
@@ -134,11 +131,7 @@ def write_archives(
         .drop("pages")
     )
     revisits = F.expr("original IS NOT NULL AND original IS DISTINCT FROM id")
-    records = lookup(pages, originals, "digest", spread_by="id").sortWithinPartitions(
-        "id", "digest", "url"
-    )
-    records = records.select(
-        F.spark_partition_id().alias("partition"),
+    records = lookup(pages, originals, "digest", spread_by="id").select(
         _record_id(F.col("id")).alias("record_id"),
         F.when(revisits, _record_id(F.col("original"))).alias("refers_to"),
         "url",
@@ -146,51 +139,57 @@ def write_archives(
         "text",
     )
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(
-        _write_task,
-        folder=target.absolute_path,
-        date=date,
-        archive_bytes=archive_bytes,
-        level=level,
-    )
-    return workspace.stage(records.mapInArrow(write, "archive string, records long, bytes long"))
-
+    pack = partial(_archives, date=date, archive_bytes=archive_bytes, level=level)
+    files = map_text_chunks(records, pack, "content binary").selectExpr("string(content)")
+    writer = files.write.mode("append").option("maxRecordsPerFile", 1)
+    writer.text(folder, compression="none", lineSep=EMPTY_FRAME.decode())
+    for name in target.list():
+        if name.endswith(".txt") and target.size(name):
+            target.move(name, _ARCHIVES.replace("*", name.removesuffix(".txt")))
+    written = spark.read.format("binaryFile").load(folder, pathGlobFilter=_ARCHIVES)
+    return written.selectExpr("_metadata.file_path AS archive", "length AS bytes")
+
+
+def _parts(lines: Iterator[dict], file_size: int) -> Iterator[bytes]:
+    """A file's bytes, with the magic numbers put back at which its lines were cut."""
+    for number, line in enumerate(lines):
+        part = FRAME_MAGIC + line["text"] if number else line["text"]
+        file_size -= len(part)
+        yield part
+    yield FRAME_MAGIC[:file_size]
+
+
+def _records(chunks: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[Columns]:
+    lines = (line for chunk in chunks for line in chunk.to_pylist())
+    rows, size = [], 0
+    for (archive, file_size), own in groupby(lines, itemgetter("file_path", "file_size")):
+        for record in read_records(_parts(own, file_size)):
+            rows.append({"archive": archive, **record})
+            size += len(record.get("payload") or b"") + 1_024
+            if size >= CHUNK_BYTES:
+                yield {name: [row.get(name) for row in rows] for name in columns}
+                rows, size = [], 0
+    yield {name: [row.get(name) for row in rows] for name in columns}
 
-def _read_task(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    def opened(archive: str, content: pa.Scalar) -> io.BufferedReader:
-        if content.is_valid:
-            return io.BufferedReader(pa.BufferReader(content.as_buffer()), CHUNK_BYTES)
-        files, path = _locate(archive)
-        return io.BufferedReader(files.open_input_file(path), CHUNK_BYTES)
 
-    rows, size = [], 0
-    for batch in batches:
-        for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with opened(archive, content) as file:
-                for record in read_records(file):
-                    rows.append({"archive": archive, **record})
-                    size += len(record.get("payload") or b"") + 1_024
-                    if size >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def read_archives(spark: SparkSession, folder: str, *, fetched_bytes: int = 32 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` per frame of the folder's ``*.warc.zst`` files.
 
     The version line, the required headers, the content length, the frame's checksum and any stated
     digests are checked. A frame that fails gives a row with only ``archive``, ``offset`` and
     ``error``, and the rest of its file is still read. A revisit has no ``payload``, but the length
-    and digest of the one it repeats. An empty file or folder has no rows.
-
-    Spark fetches files of up to ``fetched_bytes`` whole; larger ones are streamed through Arrow.
+    and digest of the one it repeats. An empty file or folder has no rows. A record beyond
+    ``MAX_RECORD_BYTES`` is reported as an error, as no row could hold it.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.zst")
-    small = files.where(F.col("length") <= fetched_bytes).select("path", "content")
-    large = files.where(F.col("length") > fetched_bytes).selectExpr("path", "binary(NULL)")
-    read = partial(_read_task, schema=arrow_schema(RECORD_SCHEMA))
-    return small.union(large).mapInArrow(read, RECORD_SCHEMA)
+    # Hadoop's client builds rename this option, so the codec is asked for its name.
+    extension = getattr(spark._jvm, _AS_IT_IS).OPT_EXTENSION
+    options = {"io.compression.codecs": _AS_IT_IS, extension: ".zst", "encoding": "ISO-8859-1"}
+    lines = spark.read.options(**options).text(
+        folder, lineSep=FRAME_MAGIC.decode(options["encoding"]), pathGlobFilter=_ARCHIVES
+    )
+    lines = lines.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) AS text")
+    columns = StructType.fromDDL(RECORD_SCHEMA).names
+    return map_text_chunks(lines, partial(_records, columns=columns), RECORD_SCHEMA)
 
 
 def with_revisited_payloads(records: DataFrame) -> DataFrame:

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator, Mapping, Sequence
-from typing import BinaryIO
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import zstandard
 
 MAX_RECORD_BYTES = 1 << 30
 
 # The magic numbers of a Zstandard frame and of the skippable frame with the dictionary.
-_FRAME = (0xFD2FB528).to_bytes(4, "little")
+FRAME_MAGIC = (0xFD2FB528).to_bytes(4, "little")
 _DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
+# A skippable frame without content, which every reader passes over.
+EMPTY_FRAME = (0x184D2A50).to_bytes(8, "little")
 _REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
 _DICTIONARY_BYTES = 112 * 1024
@@ -31,6 +33,8 @@ class BadRecord(ValueError):
 def encode_record(headers: Mapping[str, str], block: bytes) -> bytes:
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items())]
     head = "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode()
+    if len(head) + len(block) + 2 * len(_BLANK_LINE) > MAX_RECORD_BYTES:
+        raise BadRecord(f"record {headers['WARC-Record-ID']} is too large to be read back")
     return b"".join([head, _BLANK_LINE, block, _BLANK_LINE])
 
 
@@ -110,59 +114,90 @@ def parse_record(data: bytes) -> dict:
     }
 
 
-def _decode_frame(file: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> bytes:
-    """The content of the frame at the file's position, which ends up just behind that frame."""
-    frame, content = decompressor.decompressobj(), bytearray()
-    while not frame.eof:
-        if not (data := file.read(_READ_BYTES)):
-            raise BadRecord("the file ends inside a frame")
-        content += frame.decompress(data)
-        if len(content) > MAX_RECORD_BYTES:
-            raise BadRecord("the record is too large for a row")
-    file.seek(-len(frame.unused_data), 1)
-    return bytes(content)
+class _Parts:
+    """A file's parts. Those of the frame being read are kept, so that it can be given up."""
 
+    def __init__(self, parts: Iterable[bytes]) -> None:
+        self._unread = filter(None, parts)
+        self._returned: deque[bytes] = deque()
+        self._held: list[bytes] = []
+        self.offset = 0
 
-def _seek_next_frame(file: BinaryIO, offset: int) -> None:
-    file.seek(offset)
-    while len(data := file.read(_READ_BYTES)) >= len(_FRAME):
-        if _FRAME in data:
-            file.seek(data.index(_FRAME) - len(data), 1)
-            return
-        file.seek(1 - len(_FRAME), 1)
+    def take(self) -> bytes:
+        """The next part; empty at the end of the file."""
+        if part := self._returned.popleft() if self._returned else next(self._unread, b""):
+            self._held.append(part)
+        return part
 
+    def end_frame(self, unused: int) -> None:
+        """The frame ended so many bytes before the end of the last part taken."""
+        if unused:
+            self._returned.appendleft(self._held[-1][-unused:])
+        self.offset += sum(map(len, self._held)) - unused
+        self._held = []
 
-def _is_skippable(magic: bytes) -> bool:
-    return magic[1:] == _DICTIONARY_FRAME[1:] and magic[0] >> 4 == _DICTIONARY_FRAME[0] >> 4
+    def give_up_frame(self) -> None:
+        """Go on at the frame's second part, since that may be the start of another."""
+        self._returned.extendleft(reversed(self._held[1:]))
+        self.offset += len(self._held[0])
+        self._held = []
 
 
-def read_records(file: BinaryIO) -> Iterator[dict]:
-    """Every record of a seekable file with its ``offset``, or the ``error`` found there.
+def _decoded(part: bytes, parts: _Parts, decoder: zstandard.ZstdDecompressor) -> tuple[bytes, int]:
+    """The content of the frame that starts with this part, and what its last part has to spare."""
+    frame, content = decoder.decompressobj(), bytearray()
+    while part:
+        for start in range(0, len(part), _READ_BYTES):
+            content += frame.decompress(part[start : start + _READ_BYTES])
+            if len(content) > MAX_RECORD_BYTES:
+                raise BadRecord("the record is too large for a row")
+            if frame.eof:
+                return bytes(content), len(frame.unused_data) + len(part[start + _READ_BYTES :])
+        part = parts.take()
+    raise BadRecord("the file ends inside a frame")
 
-    After a damaged frame, reading goes on at the next one.
+
+def _skipped(part: bytes, parts: _Parts) -> tuple[bytes, int]:
+    """Like ``_decoded`` for a skippable frame."""
+    data, size = bytearray(part[8:]), int.from_bytes(part[4:8], "little")
+    while len(data) < size <= MAX_RECORD_BYTES and (more := parts.take()):
+        data += more
+    if len(part) < 8 or len(data) < size:
+        raise BadRecord("the length of a skippable frame is wrong")
+    return bytes(data[:size]), len(data) - size
+
+
+def _is_skippable(part: bytes) -> bool:
+    return part[1:4] == _DICTIONARY_FRAME[1:] and part[0] >> 4 == _DICTIONARY_FRAME[0] >> 4
+
+
+def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
+    if content.startswith(FRAME_MAGIC):
+        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
+
+
+def read_records(file_parts: Iterable[bytes]) -> Iterator[dict]:
+    """Every record of a file with its ``offset``, or the ``error`` found there.
+
+    The file comes in parts that are cut before every ``FRAME_MAGIC``. Those bytes may also occur
+    inside a frame, which then takes several parts. After a damaged frame, reading goes on at the
+    next one.
     """
-    decompressor = zstandard.ZstdDecompressor()
-    while magic := file.read(len(_FRAME)):
-        offset = file.tell() - len(magic)
+    parts, decoder = _Parts(file_parts), zstandard.ZstdDecompressor()
+    while part := parts.take():
+        offset, skippable = parts.offset, _is_skippable(part)
         try:
-            if _is_skippable(magic):
-                size = int.from_bytes(file.read(4), "little")
-                if size > MAX_RECORD_BYTES or len(content := file.read(size)) < size:
-                    raise BadRecord("the length of a skippable frame is wrong")
-                if offset == 0 and magic == _DICTIONARY_FRAME:
-                    if content.startswith(_FRAME):
-                        content = decompressor.decompressobj().decompress(content)
-                    decompressor = zstandard.ZstdDecompressor(
-                        zstandard.ZstdCompressionDict(content)
-                    )
-                continue
-            file.seek(offset)
-            content = _decode_frame(file, decompressor)
+            content, unused = _skipped(part, parts) if skippable else _decoded(part, parts, decoder)
+            if offset == 0 and part.startswith(_DICTIONARY_FRAME):
+                decoder = _with_dictionary(content)
         except (BadRecord, zstandard.ZstdError) as error:
-            _seek_next_frame(file, offset + 1)
+            parts.give_up_frame()
             yield {"offset": offset, "error": str(error)}
             continue
-        try:
-            yield {"offset": offset, **parse_record(content)}
-        except BadRecord as error:
-            yield {"offset": offset, "error": str(error)}
+        parts.end_frame(unused)
+        if not skippable:
+            try:
+                yield {"offset": offset, **parse_record(content)}
+            except BadRecord as error:
+                yield {"offset": offset, "error": str(error)}

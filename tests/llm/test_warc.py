@@ -2,14 +2,15 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
 import random
+import re
+from collections import Counter
 
 import pytest
 import zstandard
 
 from tendermart.llm import queries, statements, warc
-from tendermart.llm.warc_format import encode_record, read_records, start_archive
+from tendermart.llm.warc_format import FRAME_MAGIC, encode_record, read_records, start_archive
 from tests.llm.samples import by_duckdb, prose, table, tuples
 
 PAGES = "page_id long, url string, html string"
@@ -19,11 +20,21 @@ HEADERS = {
 
 
 def outcomes(archive: bytes) -> list:
-    return [row.get("error") or row["payload"] for row in read_records(io.BytesIO(archive))]
+    parts = re.split(b"(?=%s)" % re.escape(FRAME_MAGIC), archive)
+    return [row.get("error") or row["payload"] for row in read_records(parts)]
 
 
-@pytest.mark.parametrize("fetched_bytes", [0, 1 << 30])
-def test_pages_survive_the_round_trip(spark, tmp_path, fetched_bytes):
+@pytest.fixture(params=["local", "mounted"])
+def folder(request, spark, tmp_path) -> str:
+    """A new folder with an awkward name; a mounted one can be reached only through Hadoop."""
+    if request.param == "local":
+        return str(tmp_path / "a b%20c")
+    mount = f"fs.viewfs.mounttable.store.link./{tmp_path.name}"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    return f"viewfs://store/{tmp_path.name}/archives"
+
+
+def test_pages_survive_the_round_trip(spark, tmp_path, folder):
     rng = random.Random(7)
     common = "é" * 50
     rows = [
@@ -34,12 +45,13 @@ def test_pages_survive_the_round_trip(spark, tmp_path, fetched_bytes):
         (8, "u", "x" * 99), (9, "u", "x" * 99), (10, "u", prose(rng, 500_000)),
         *((i, f"http://b.example/{i}", prose(rng, 200)) for i in range(11, 400)),
     ]
-    folder = str(tmp_path / "a b%20c")
     listed = warc.write_archives(
         table(spark, rows, PAGES).coalesce(2), folder, archive_bytes=200_000
     )
-    assert listed.count() > 2 and sum(row.records for row in listed.collect()) == len(rows)
-    records = warc.read_archives(spark, folder, fetched_bytes=fetched_bytes)
+    sizes = sorted(path.stat().st_size for path in tmp_path.glob("*/*.warc.zst"))
+    assert len(sizes) > 2 and sorted(row.bytes for row in listed.collect()) == sizes
+    records = warc.read_archives(spark, folder)
+    assert set(tuples(records.select("archive"))) == set(tuples(listed.select("archive")))
     records = records.withColumn("page_id", warc.page_id_of("record_id").cast("long"))
     restored = warc.with_revisited_payloads(records).collect()
     assert sorted(((r.page_id, r.payload, r.payload_bytes) for r in restored), key=str) == sorted(
@@ -108,6 +120,42 @@ def test_reading_goes_on_after_a_damaged_frame():
     assert [each == b"body" for each in found] == [False, True, False, True, False]
 
 
+def test_a_file_of_many_splits_is_streamed_in_order_with_true_offsets(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "100000")
+    rng = random.Random(9)
+    # Random bytes are stored as they are, so these frames have the magic number inside them too.
+    blocks = [FRAME_MAGIC.join(rng.randbytes(60_000) for _ in range(3)) for _ in range(60)]
+    frames = [zstandard.compress(encode_record(HEADERS, block)) for block in blocks]
+    (tmp_path / "large.warc.zst").write_bytes(b"".join(frames) + FRAME_MAGIC)
+    (tmp_path / "empty.warc.zst").touch()
+    read = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [row.error or row.payload for row in read] == [*blocks, "the file ends inside a frame"]
+    assert [row.offset for row in read] == [sum(map(len, frames[:n])) for n in range(61)]
+
+
+def test_a_record_that_could_not_be_read_back_is_not_written(monkeypatch):
+    record = encode_record(HEADERS, b"x" * 500)
+    monkeypatch.setattr("tendermart.llm.warc_format.MAX_RECORD_BYTES", len(record))
+    assert outcomes(zstandard.compress(encode_record(HEADERS, b"x" * 500))) == [b"x" * 500]
+    assert outcomes(zstandard.compress(record + b"!")) == ["the record is too large for a row"]
+    with pytest.raises(ValueError, match="<urn:x:1> is too large"):
+        encode_record(HEADERS, b"x" * 501)
+
+
+def test_the_query_equals_brute_force_where_pages_repeat(spark, tmp_path):
+    rng = random.Random(10)
+    payloads = [None, "", "x" * 99, "é" * 50, prose(rng, 60), prose(rng, 900)]
+    pages = {page_id: rng.choice(payloads) for page_id in rng.sample(range(-50, 1_000), 200)}
+    rows = table(spark, [(page_id, None, html) for page_id, html in pages.items()], PAGES)
+    rows.write.parquet(str(tmp_path / "pages.parquet"))
+    expected = Counter()
+    for page_id, html in pages.items():
+        data, first = (html or "").encode(), min(n for n in pages if pages[n] == html)
+        kind = ("revisit", first) if len(data) >= 100 and first < page_id else ("response", None)
+        expected[page_id, len(data), hashlib.sha256(data).hexdigest(), *kind, None] += 1
+    assert tuples(queries.archived_pages(spark, str(tmp_path))) == expected
+
+
 def test_the_query_equals_its_statement(spark, sample_dir):
     expected = by_duckdb(statements.ARCHIVED_PAGES, sample_dir, "pages")
     assert tuples(queries.archived_pages(spark, sample_dir)) == expected
