@@ -11,8 +11,10 @@ text counts once. A declaration that often contradicts the texts thus loses its
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,10 +126,17 @@ def _with_posterior(
     return rows
 
 
-def _identify(evidence: DataFrame, model: LanguageModel, beliefs: Beliefs) -> DataFrame:
+def _identify(
+    evidence: DataFrame,
+    model: LanguageModel,
+    beliefs: Beliefs,
+    decode: Callable[[pa.Array], pa.Array] = lambda texts: texts,
+) -> DataFrame:
     """From ``id``, ``text``, ``host`` and ``declared`` to the columns of ``identify_pages``."""
     workspace = Workspace(evidence.sparkSession)
-    of_text = text_function(model.evidence, "n_words long, likelihoods array<double>")
+    of_text = text_function(
+        lambda texts: model.evidence(decode(texts)), "n_words long, likelihoods array<double>"
+    )
     site = F.struct("host", "declared").alias("site")
     scored = workspace.stage(evidence.select("id", site, of_text("text").alias("of_text")))
     scored = scored.select("id", "site", "of_text.*")
@@ -172,7 +181,8 @@ def identify_pages(
     ``declared_language`` what the markup says, and ``host_language`` what its host's prior
     favours. A text that fits no trained language is ``und``. Null or missing evidence is left out,
     so a page without words is judged by its markup and address alone. Ties go to the language that
-    sorts first. There is one row per input row, and other columns are ignored.
+    sorts first. There is one row per input row, repeated or not, so an empty table gives none.
+    Other columns are ignored.
     """
     pages = pages.select(pages[id_column], pages[url_column], pages[html_column])
     evidence = spread(pages.toDF("id", "url", "html"), "id").select(
@@ -181,7 +191,8 @@ def identify_pages(
         web_pages.host_of(F.col("url")).alias("host"),
         web_pages.declared_language(F.col("html")).alias("declared"),
     )
-    return _identify(evidence, model, beliefs).withColumnRenamed("id", id_column)
+    verdicts = _identify(evidence, model, beliefs, web_pages.decode_entities)
+    return verdicts.withColumnRenamed("id", id_column)
 
 
 def identify_documents(
@@ -210,17 +221,30 @@ def keep_identified(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    language_column: str | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that have words and are confidently in one of the ``languages``.
+    """The rows that have words and are confidently in one of the ``languages``.
 
-    By default these are all that the model was trained on. Null and empty texts go. Every row is
-    judged by its own text, also where ids are null or repeated.
+    By default these are all that the model was trained on. If a ``language_column`` is named, it is
+    corrected to the language found; all else stays as it is. Null and empty texts go. Every row is
+    judged by its own whole text, also where ids are null or repeated. Only the verdicts that reject
+    or correct a row are joined back to the texts.
     """
     text, source = docs[text_column], docs[source_column]
-    key = F.struct(docs[id_column].alias("id"), F.xxhash64(text, source).alias("content"))
+    stated = (docs[language_column] if language_column else F.lit("")).alias("stated")
+    key = F.struct(docs[id_column].alias("id"), F.xxhash64(text, source).alias("content"), stated)
     rows = docs.select(key, text, source, F.struct("*")).toDF("key", "text", "source", "doc")
     verdicts = identify_documents(rows, model, beliefs=beliefs, id_column="key")
     wanted = F.col("language").isin(*(model.languages[:-1] if languages is None else languages))
     accepted = wanted & (F.col("confidence") >= min_confidence) & (F.col("n_words") > 0)
-    rejected = Workspace(docs.sparkSession).stage(verdicts.where(~accepted).select("key"))
-    return rows.join(rejected.distinct(), "key", "left_anti").select("doc.*")
+    label = F.col("language" if language_column else "key.stated")
+    exceptions = Workspace(docs.sparkSession).stage(
+        verdicts.where(~accepted | ~label.eqNullSafe(F.col("key.stated")))
+        .groupBy("key")
+        .agg(F.min(label).alias("label"), F.bool_and(~accepted).alias("rejected"))
+    )
+    kept = lookup(rows.select("key", "doc"), exceptions, "key", spread_by="doc")
+    if language_column:
+        corrected = F.col("doc").withField(language_column, F.coalesce("label", "key.stated"))
+        kept = kept.withColumn("doc", corrected)
+    return kept.where("rejected IS NOT TRUE").select("doc.*")

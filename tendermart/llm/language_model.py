@@ -95,17 +95,18 @@ def train_language_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Count the n-grams of all documents whose language is given; the others are ignored.
 
-    The model's size depends only on the number of languages, of which ``MAX_LANGUAGES`` are
-    allowed. A model trained on nothing calls every text undetermined.
+    The model goes to every task and takes 256 KB a language, so more than ``max_languages`` labels
+    are an error. A model trained on nothing calls every text undetermined.
     """
     docs = docs.select(docs[id_column], docs[language_column], docs[text_column])
     labelled = docs.toDF("id", "language", "text").where(~F.col("language").isin("", UNDETERMINED))
-    found = labelled.select("language").distinct().limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} languages")
+    found = labelled.select("language").distinct().limit(max_languages + 1).collect()
+    if len(found) > max_languages:
+        raise ValueError(f"{language_column} has more than max_languages = {max_languages} labels")
     languages = (*sorted(row.language for row in found), UNDETERMINED)
     texts = spread(labelled, "id")
     seen = (

@@ -1,12 +1,20 @@
-"""What a page's markup and address say, as column expressions. All take linear time."""
+"""What a page's markup and address say. All of it is read in linear time."""
 
 from __future__ import annotations
 
+import re
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)"
-_TAG_OR_ENTITY = r"<[^<>]*+>|&#?\w{1,10};"
+# What follows the whole name of a tag that opens an element and doesn't close it as well.
+_OPENS = r"(?=[\s/>])[^<>]*+(?<!/)>"
+_HIDDEN = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_OPENS}.*?(?:</\1\s*>|\z)"
+_FURNITURE = rf"(?is)<(nav|footer){_OPENS}(?>.*?(?=</?\1[\s/>]))</\1\s*>"
+_TAG = r"(?i)<[a-z/!?][^<>]*+>"
+_ENTITY = r"&#?\w{1,32};?"
 _CODE = r"""\s*+=\s*+["']?\s*+([a-z]{2,3})(?![a-z])"""
 _ROOT_LANGUAGE = r"(?i)<html\b[^<>]*?[\s:]lang" + _CODE
 _META_LANGUAGE = r"(?i)<meta\b(?=[^<>]*?(?:content-language|og:locale))[^<>]*?\scontent" + _CODE
@@ -20,8 +28,22 @@ def _found(text: Column, pattern: str) -> Column:
 
 
 def main_text(html: Column) -> Column:
-    """The page's text without tags, comments, scripts, styles, navigation and footers."""
-    return F.regexp_replace(F.regexp_replace(html, _HIDDEN, " "), _TAG_OR_ENTITY, " ")
+    """The page's text without tags, comments, scripts, styles, navigation and footers.
+
+    The text after a navigation or footer that is never closed is kept. Entities stay as they are.
+    """
+    for unwanted in (_HIDDEN, _FURNITURE, _TAG):
+        html = F.regexp_replace(html, unwanted, " ")
+    return html
+
+
+def decode_entities(texts: pa.Array) -> pa.Array:
+    """Texts with the characters that their named and numbered entities stand for."""
+    decoded = (
+        text and re.sub(_ENTITY, lambda entity: unescape(entity[0]), text)
+        for text in texts.to_pylist()
+    )
+    return pa.array(decoded, texts.type)
 
 
 def declared_language(html: Column) -> Column:

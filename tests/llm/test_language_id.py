@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def test_markup_and_addresses_are_read(spark):
             "HTTPS://me@Shop.Example.co.uk:80/a.de",
             "<HTML xml:lang = 'DE-at'>a<script>'</p>b'</script>",
         ),
-        ("example.fr/x", "<meta content='fr_FR' property='og:locale'><p lang=en>a<!-- b --> &amp;"),
+        ("example.fr/x", "<meta content='fr_FR' property='og:locale'><p lang=en>a<!-- b --> <br>"),
         ("http://10.0.0.1/", "<html data-lang=en>a<nav>b</nav><style>" + "<style>" * 100_000),
     ]
     rows = table(
@@ -48,6 +50,73 @@ def test_markup_and_addresses_are_read(spark):
     assert [row[0] for row in read[:2]] == ["example.co.uk", "example.fr"]
 
 
+def test_no_markup_takes_the_words_of_a_page_with_it(spark, model):
+    text = prose(random.Random(14), 60, "de")
+    numbered = "".join(f"&#{ord(letter)};" for letter in text)
+    named = text.replace("ü", "&uuml;").replace("ä", "&auml;")
+    bodies = [
+        text, numbered, named, f"<nav-bar></nav-bar>{text}", f"<svg><style/></svg>{text}",
+        f"<footer class=a>{text}", f"<NAV>the menu</NAV >{text}<nav>" + "<nav>" * 100_000,
+        f"1 < 2 {text} 3 > 2", f"<script src='a'/>{text}<scripture>",
+    ]
+    pages = table(spark, [(1, None, page(body, "en")) for body in bodies], PAGES)
+    found = identify_pages(pages, model).select("language", "n_words").collect()
+    assert found == [("de", 60)] * len(bodies)
+    assert web_pages.decode_entities(pa.array([f"&#{'9' * 5_000};", None])).null_count == 1
+
+
+def test_posteriors_equal_a_plain_computation(spark, model):
+    rng = random.Random(15)
+    hosts = ["a.site.de", "b.site.de", "other.de", "site.com", "x.site.fr", None]
+    rows = [
+        (rng.choice(hosts), rng.choice(["en", "de", "xx", None]), text)
+        for text in (prose(rng, rng.randrange(3), rng.choice([*SYLLABLES])) for _ in range(80))
+    ]
+    evidence = model.evidence(pa.array([text for *_, text in rows])).to_pylist()
+    likelihoods = np.array([each["likelihoods"] for each in evidence])
+    votes = likelihoods * np.array([[each["n_words"] > 0] for each in evidence])
+
+    def shares(weights: np.ndarray) -> np.ndarray:
+        return weights / weights.sum()
+
+    def posterior(n: int) -> np.ndarray:
+        def prior(key, parent: np.ndarray) -> np.ndarray:
+            own = key(*rows[n])
+            peers = [m for m, row in enumerate(rows) if m != n and own and key(*row) == own]
+            return shares(votes[peers].sum(axis=0) + 5 * parent)
+
+        def last_labels(count: int):
+            return lambda host, *_: host and host.split(".")[-count:]
+
+        host, declared, _ = rows[n]
+        languages = np.array(model.languages)
+        corpus = prior(lambda *_: True, shares(np.ones(len(languages))))
+        claimed = shares(corpus * np.where(languages == declared, 50, 1))
+        place = shares(corpus * np.where(languages == (host or "").split(".")[-1], 20, 1))
+        for count in (1, 2, 3):
+            place = prior(last_labels(count), place)
+        return shares(likelihoods[n] * prior(lambda *row: row[1], claimed) / corpus * place)
+
+    pages = [(n, host, page(text, declared)) for n, (host, declared, text) in enumerate(rows)]
+    for row in identify_pages(table(spark, pages, PAGES), model).collect():
+        expected = posterior(row.page_id)
+        assert row.confidence == pytest.approx(expected.max(), rel=1e-6)
+        assert row.language == model.languages[expected.argmax()]
+
+
+def test_a_tie_goes_to_the_first_language_and_no_pages_give_no_rows(spark, model):
+    (tied,) = identify_pages(table(spark, [(1, None, None)], PAGES), model).collect()
+    assert (tied.language, tied.confidence) == ("de", 0.25)
+    assert identify_pages(table(spark, [], PAGES), model).isEmpty()
+
+
+def test_the_caller_says_how_many_languages_there_may_be(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "'a b' AS text", "string(id) AS lang")
+    assert len(train_language_model(docs, max_languages=300).languages) == 301
+    with pytest.raises(ValueError, match="max_languages"):
+        train_language_model(docs, max_languages=299)
+
+
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark, model):
     rng = random.Random(12)
     crowd = [
@@ -86,6 +155,15 @@ def test_the_filter_judges_every_row_by_its_own_text(spark, model, no_broadcast)
     assert sorted((row[:3] for row in kept.collect()), key=str) == [good[0], *good]
 
 
+def test_the_filter_corrects_wrong_and_missing_labels(spark, model):
+    german = prose(random.Random(16), 20, "de")
+    rows = [(1, german, None, label) for label in ("de", "fr", "fr", None)] + [(2, "", None, None)]
+    docs = table(spark, rows, f"{DOCS}, lang string")
+    kept = keep_identified(docs, model, language_column="lang")
+    assert kept.columns == docs.columns
+    assert kept.select("doc_id", "lang").collect() == [(1, "de")] * 4
+
+
 def test_held_out_documents_get_their_language(spark, large_dir):
     docs = queries.read_table(spark, large_dir, "documents")
     found = identify_documents(docs, train_language_model(docs.where("doc_id % 2 = 0")))
