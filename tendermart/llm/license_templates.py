@@ -1,14 +1,30 @@
 """The wording by which common licenses are named or granted, by SPDX identifier."""
 
+# The passages that the BSD licenses have in common.
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met:"""
+_BSD_CONDITIONS = """1. Redistributions of source code must retain the above copyright notice, this
+    list of conditions and the following disclaimer. 2. Redistributions in binary form must
+    reproduce the above copyright notice, this list of conditions and the following disclaimer in
+    the documentation and/or other materials provided with the distribution."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+    ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+    ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+    OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+
 # Each license's short name as notices give it, then its standard header or grant if it has one.
-TEMPLATES = (
+_NOTICES = (
     ("Apache-2.0", "the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not
         use this file except in compliance with the License. You may obtain a copy of the License
         at"""),
     ("MIT", "the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
@@ -17,6 +33,7 @@ TEMPLATES = (
         with or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies."""),
     ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-2-Clause", _BSD_GRANT),
     ("BSD-3-Clause", "BSD 3-Clause License"),
     ("BSD-3-Clause", """nor the names of its contributors may be used to endorse or promote
         products derived from this software without specific prior written permission."""),
@@ -28,6 +45,7 @@ TEMPLATES = (
     ("GPL-3.0", """you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the
         License, or (at your option) any later version."""),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
     ("LGPL-3.0", """you can redistribute it and/or modify it under the terms of the GNU Lesser
         General Public License as published by the Free Software Foundation, either version 3 of
@@ -36,6 +54,7 @@ TEMPLATES = (
     ("AGPL-3.0", """you can redistribute it and/or modify it under the terms of the GNU Affero
         General Public License as published by the Free Software Foundation, either version 3 of
         the License, or (at your option) any later version."""),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0."""),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
@@ -50,3 +69,49 @@ TEMPLATES = (
     ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
+
+# The whole terms of the licenses that are short enough to be copied into files and pages.
+_FULL_TEXTS = (
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+        EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS
+        FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+        HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+        CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE
+        USE OR OTHER DEALINGS IN THE SOFTWARE."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose
+        with or without fee is hereby granted, provided that the above copyright notice and this
+        permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR
+        DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+        INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
+        DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
+        ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("BSD-2-Clause", f"{_BSD_GRANT} {_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"""{_BSD_GRANT} {_BSD_CONDITIONS} 3. Neither the name of the copyright holder
+        nor the names of its contributors may be used to endorse or promote products derived from
+        this software without specific prior written permission. {_BSD_DISCLAIMER}"""),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no
+        event will the authors be held liable for any damages arising from the use of this software.
+        Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following
+        restrictions: 1. The origin of this software must not be misrepresented; you must not claim
+        that you wrote the original software. If you use this software in a product, an
+        acknowledgment in the product documentation would be appreciated but is not required.
+        2. Altered source versions must be plainly marked as such, and must not be misrepresented as
+        being the original software. 3. This notice may not be removed or altered from any source
+        distribution."""),
+)
+
+_IDENTIFIER_LINES = tuple(
+    (name, f"SPDX-License-Identifier: {name}")
+    for name in dict(_NOTICES + _FULL_TEXTS)
+    if not name.startswith("LicenseRef")
+)
+
+TEMPLATES = _NOTICES + _FULL_TEXTS + _IDENTIFIER_LINES

@@ -11,7 +11,7 @@ import math
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from tendermart.llm.license_templates import TEMPLATES
 from tendermart.llm.tasks import Columns, field, id_and_text, map_text_chunks
-from tendermart.llm.words import alphabet, odd_numbers, split_words
+from tendermart.llm.words import Words, alphabet, odd_numbers, split_words
 
 MAX_TEMPLATES = 10_000
 
 _LETTERS_AND_DIGITS = alphabet(string.punctuation)
-_TYPOGRAPHIC_MARKS = "“”‘’«»©®™–—"
+_OTHER_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 # A window is this many strides wide, so any passage of two strides lies wholly inside one.
 _STRIDES_PER_WINDOW = 3
 # Inserted words, such as a name and a year, may make a passage this much longer than its template.
@@ -38,10 +38,10 @@ _FILTER_BITS = 22
 _WINDOWS_AT_ONCE = 512
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts, _LETTERS_AND_DIGITS)
-    bare = pc.utf8_trim(words.vocabulary.view(pa.large_string()), _TYPOGRAPHIC_MARKS)
-    return replace(words, vocabulary=bare.view(pa.large_binary())).shingles(size)
+def _words(texts: pa.Array) -> Words:
+    """The runs of letters and digits of any script, in lower case."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATOR, " ")
+    return split_words(spaced, _LETTERS_AND_DIGITS)
 
 
 def bands_for(similarity: float, miss_probability: float) -> int:
@@ -81,10 +81,10 @@ def _index(
     templates: Sequence[tuple[str, str]], words: int, threshold: float, miss_probability: float
 ) -> tuple[list[_Scale], pa.Table]:
     """The scales that the templates need, and each template's shingles and band keys."""
-    texts = pa.array([text for _, text in templates])
-    if split_words(texts, _LETTERS_AND_DIGITS).counts.min() < words:
+    texts = _words(pa.array([text for _, text in templates]))
+    if texts.counts.min() < words:
         raise ValueError(f"every template needs at least {words} words")
-    hashes, bounds = _shingles(texts, words)
+    hashes, bounds = texts.shingles(words)
     by_stride = defaultdict(dict)
     for number, (start, end) in enumerate(pairwise(bounds)):
         reach = (int(_STRETCH * (end - start)) - 1) / (_STRIDES_PER_WINDOW - 1)
@@ -119,7 +119,7 @@ def _hashed_windows(
     in_templates = np.zeros(1 << _FILTER_BITS, bool)
     in_templates[np.concatenate([scale.wording for scale in scales]) >> (64 - _FILTER_BITS)] = True
     for chunk in chunks:
-        hashes, bounds = _shingles(chunk["text"], words)
+        hashes, bounds = _words(chunk["text"]).shingles(words)
         suspects = np.flatnonzero(in_templates[hashes >> (64 - _FILTER_BITS)])
         for scale in scales:
             every_start = scale.windows(hashes, bounds, suspects)
@@ -157,7 +157,8 @@ def scan_licenses(
     an overlapping passage fits another template better, or as well and is longer.
 
     Whole texts are scanned. A null or empty text, like any other without a license, has no row.
-    Rows that share an id, or have none, count as one document. Other columns are ignored.
+    Rows that share an id, or have none, count as one document. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     if not 0 < len(templates) <= MAX_TEMPLATES:
         raise ValueError(f"between 1 and {MAX_TEMPLATES} templates are needed")

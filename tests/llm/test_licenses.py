@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,15 +13,25 @@ from tendermart.llm.licenses import bands_for, scan_licenses
 from tests.llm.samples import prose, table, tuples
 
 
-def shingles(text: str) -> set:
+def shingles(text: str) -> list:
     words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:], words[2:]))
+    return list(zip(words, words[1:], words[2:]))
 
 
-def brute_force(rows) -> dict:
+def every_window(own: list, wording: list) -> list[list]:
+    """Windows of three strides, where two strides hold the wording and a quarter more."""
+    stride = next(2**n for n in count() if 2 * 2**n >= int(1.25 * len(wording)) - 1)
+    return [own[start : start + 3 * stride] for start in range(0, len(own) + 1, stride)]
+
+
+def brute_force(rows, passages=every_window) -> dict:
+    def share(own: list, wording: list) -> float:
+        wanted = set(wording)
+        return max(len(wanted.intersection(each)) for each in passages(own, wording)) / len(wanted)
+
     wordings = [shingles(text) for _, text in TEMPLATES]
     shares = {
-        (doc_id, number): len(own & wording) / len(wording)
+        (doc_id, number): share(own, wording)
         for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in rows)
         for number, wording in enumerate(wordings)
     }
@@ -52,6 +63,35 @@ def test_the_best_of_related_licenses_is_marked(spark):
     assert "GPL-3.0" in {row.license for row in found}
 
 
+def test_notices_are_found_as_they_are_really_typed(spark):
+    notices = {
+        "under the MIT\u00a0License": "MIT",
+        "CC\u2009BY\u2011SA 4.0": "CC-BY-SA-4.0",
+        "Creative Commons Attribution\u2013ShareAlike 4.0 International": "CC-BY-SA-4.0",
+        "©ALL\u3000RIGHTS\u200bRESERVED。": "LicenseRef-All-Rights-Reserved",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "/* SPDX-License-Identifier: BSD-3-Clause */": "BSD-3-Clause",
+        """* Redistribution and use in source and binary forms, with or without
+         * modification, are permitted provided that the following conditions
+         * are met:""": "BSD-2-Clause",
+    }
+    found = scan_licenses(table(spark, enumerate(notices))).where("best")
+    assert sorted(tuples(found.select("doc_id", "license"))) == list(enumerate(notices.values()))
+
+
+def test_long_templates_are_found_down_to_the_threshold_as_by_brute_force(spark):
+    rng, rows = random.Random(7), []
+    for text in [text for _, text in TEMPLATES if len(text.split()) > 100] * 25:
+        words = text.split()
+        for place in rng.sample(range(len(words)), rng.randint(4, 9) * len(words) // 100):
+            words[place] = rng.choice(["changed", f"{words[place]} and more", ""])
+        rows.append((len(rows), " ".join([prose(rng, rng.randrange(900)), *words, prose(rng, 99)])))
+    expected = brute_force(rows)
+    assert len(rows) >= 100 and min(expected.values()) < 0.81
+    assert containments(scan_licenses(table(spark, rows))) == expected
+
+
 def test_odd_rows(spark):
     notice = "under “THE MIT-License”"
     rows = [(1, None), (2, ""), (3, "MIT"), (4, notice), (4, notice), (None, notice),
@@ -72,5 +112,5 @@ def test_the_bands_are_just_enough_for_the_miss_probability(similarity):
 
 def test_the_query_equals_brute_force(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
-    expected = brute_force(zip(stored["doc_id"], stored["text"]))
+    expected = brute_force(zip(stored["doc_id"], stored["text"]), lambda whole, _: [whole])
     assert expected and containments(queries.document_licenses(spark, sample_dir)) == expected
