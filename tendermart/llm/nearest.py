@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 
 from tendermart.llm.cross_polytope import CrossPolytopeTable
 from tendermart.llm.tasks import Columns, Workspace, field
-from tendermart.llm.vectors import BLOCK_ROWS, Blocks, as_matrix, ranked, strips, usable_vectors
+from tendermart.llm.vectors import (
+    BLOCK_ROWS,
+    IS_FINITE,
+    Blocks,
+    as_matrix,
+    ranked,
+    strips,
+    usable_vectors,
+)
 from tendermart.operators.joins import union_all
+from tendermart.operators.ranking import top_per_group
 
 CALIBRATION_QUERIES = 256
 
@@ -77,7 +86,7 @@ def _bucket_lists(of_units: Callable[[np.ndarray], np.ndarray], width: int) -> C
 
 
 class NeighbourIndex:
-    """Hash tables over all rows of a corpus, with about ``bucket_rows`` rows to a bucket.
+    """Hash tables over all rows of a corpus, with about ``bucket_rows`` vectors to a bucket.
 
     Rows of the corpus and of the queries take no part if their id or vector is null, if the vector
     is zero, or if a component is null or not finite. Rows that share an id count once, a shorter
@@ -97,11 +106,16 @@ class NeighbourIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> None:
-        self._workspace = Workspace(corpus.sparkSession)
+        self._workspace = Workspace(corpus.sparkSession, few_files=False)
         self._id_column, self._vector_column = id_column, vector_column
         self._block_rows = block_rows
-        vector = corpus[vector_column]
-        rows, width = corpus.agg(F.count(vector), F.max(F.array_size(vector))).first()
+        rows, width = (
+            corpus.where(corpus[id_column].isNotNull())
+            .select(corpus[vector_column].alias("vector"))
+            .where(f"{IS_FINITE} AND exists(vector, x -> x != 0)")
+            .agg(F.approx_count_distinct("vector"), F.max(F.size("vector")))
+            .first()
+        )
         self._width = width or 1
         self._bits = max((rows // bucket_rows).bit_length() - 1, self._width.bit_length())
         self._tables = hashes = [
@@ -111,6 +125,17 @@ class NeighbourIndex:
             lambda units: np.column_stack([table.buckets(units) for table in hashes]), self._width
         )
         self._rows = self._workspace.stage(self._usable(corpus).withColumn("buckets", buckets))
+        self._contenders_by_k: dict[int, DataFrame] = {}
+
+    def _contenders(self, k: int) -> DataFrame:
+        """The rows that can be among a query's ``k`` nearest.
+
+        Equal vectors tie, so only their first ``k`` count, and one more in case it is the query's.
+        """
+        if k not in self._contenders_by_k:
+            firsts = top_per_group(self._rows, "vector", ["id"], k + 1).drop("place")
+            self._contenders_by_k[k] = self._workspace.stage(firsts)
+        return self._contenders_by_k[k]
 
     def _usable(self, rows: DataFrame) -> DataFrame:
         finite = "norm > 0 AND norm < double('inf')"
@@ -130,7 +155,7 @@ class NeighbourIndex:
         return Blocks(queries, corpus, self._block_rows).meet(queries, corpus, rerank, schema)
 
     def _scan(self, queries: DataFrame, k: int) -> DataFrame:
-        return self._nearest_in_buckets(queries, self._rows.drop("buckets"), k)
+        return self._nearest_in_buckets(queries, self._contenders(k).drop("buckets"), k)
 
     def _probe(
         self, queries: DataFrame, k: int, numbers: tuple[int, ...], probes: int
@@ -144,7 +169,7 @@ class NeighbourIndex:
         own = F.array(*(F.col("buckets")[number] + (number << self._bits) for number in numbers))
         return self._nearest_in_buckets(
             queries.select(F.explode(probed).alias("bucket"), "id", "vector"),
-            self._rows.select(F.explode(own).alias("bucket"), "id", "vector"),
+            self._contenders(k).select(F.explode(own).alias("bucket"), "id", "vector"),
             k,
         )
 
