@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences.
 
-Poor texts go first, then those in no known language, then near duplicates; what is left is packed.
+Poor texts go first, then those in no wanted language, then near duplicates; what is left is packed.
 Every stage takes a session, the documents kept so far and the folder of the tables, from which the
-two classifiers learn.
+two classifiers learn. Each reads texts of any length whole and turns an empty table into an empty
+one. The first three keep all columns, extra ones included, and the last ignores those.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermart.llm.jaccard_join import drop_near_duplicates
@@ -22,33 +25,46 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return keep_good(docs, quality_model(spark, sf_dir))
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are in one of the corpus's languages; those without words go."""
-    return keep_identified(docs, train_language_model(read_table(spark, sf_dir, "documents")))
+def wanted_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The documents in one of the ``languages``, with ``lang`` set to the one that was found.
+
+    By default all languages of the corpus are wanted. Null texts and others without words go.
+    """
+    model = train_language_model(read_table(spark, sf_dir, "documents"))
+    return keep_identified(docs, model, languages=languages, language_column="lang")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, and of repeated rows, the one with the least id."""
+    """Of each group of exact and near copies, and of repeated rows, the one with the least id.
+
+    Null texts and others without words are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their token ids and their places in the sequences."""
+    """The pieces of all documents with their token ids and their places in the sequences.
+
+    A null text is packed as an empty one: as its closing token alone.
+    """
     return packing_report(docs)
 
 
 STAGES = [
     ("quality", good_quality),
-    ("language", known_language),
+    ("language", wanted_language),
     ("near_duplicates", without_near_duplicates),
     ("packing", packed),
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, languages: tuple[str, ...] | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written and read by the next."""
     docs, earlier = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
+    stages = dict(STAGES) | {"language": partial(wanted_language, languages=languages)}
+    for stage in stages.values():
         scratch = Scratch(spark)
         docs = scratch.stage(stage(spark, docs, sf_dir))
         if earlier:
