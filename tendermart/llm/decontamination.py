@@ -30,6 +30,7 @@ SHARD_BYTES = 4 << 20
 _WINDOWS_PER_PART = 1_024
 _LETTERS_AND_DIGITS = alphabet("".join(c for c in map(chr, range(128)) if not c.isalnum()))
 _EDGES = "array<struct<word: long, byte: long>>"
+_FINDING = f"n_words long, longest_match int, starts {_EDGES}, ends {_EDGES}"
 _LISTS = ("starts", "ends", "item_ids")
 
 
@@ -67,7 +68,9 @@ def _findings(chunks: Iterator[pa.RecordBatch], shard: Broadcast) -> Iterator[Co
     automaton, marks = SuffixAutomaton(**automaton), Windows(**marks)
     for chunk in chunks:
         words = split_words(chunk["text"], _LETTERS_AND_DIGITS)
-        windows = marks.ending(*automaton.match(words))
+        states, lengths = automaton.match(words)
+        windows, longest = marks.ending(states, lengths), np.zeros(len(chunk), lengths.dtype)
+        np.maximum.at(longest, words.owners(), lengths)
         starts, ends = [[]] * len(chunk), [[]] * len(chunk)
         items = [np.zeros(0, int)] * len(chunk)
         for doc in np.flatnonzero(words.sums(windows != NO_WINDOW)):
@@ -79,6 +82,7 @@ def _findings(chunks: Iterator[pa.RecordBatch], shard: Broadcast) -> Iterator[Co
         yield {
             "doc": chunk["doc"],
             "n_words": words.counts,
+            "longest_match": longest,
             "starts": starts,
             "ends": ends,
             "item_ids": pa.ListArray.from_arrays(bounds_of(list(map(len, items))), listed),
@@ -93,13 +97,17 @@ def _united(findings: DataFrame) -> DataFrame:
         start.byte AS first_byte, stop.byte - start.byte AS bytes)"""
     return (
         findings.groupBy("doc", "n_words")
-        .agg(F.collect_set(F.struct(*_LISTS)).alias("found"))
+        .agg(
+            F.max("longest_match").alias("longest_match"),
+            F.collect_set(F.struct(*_LISTS)).alias("found"),
+        )
         .withColumns({name: F.sort_array(F.flatten(f"found.{name}")) for name in _LISTS})
         .withColumn("spans", F.expr(f"zip_with({starts}, {ends}, (start, stop) -> {span})"))
         .selectExpr(
             "doc",
             "n_words",
             "aggregate(spans, 0L, (total, span) -> total + span.words) AS n_hit",
+            "longest_match",
             "array_compact(array_distinct(item_ids)) AS item_ids",
             "spans",
         )
@@ -169,13 +177,12 @@ class BenchmarkIndex:
         texts = id_and_text(docs, id_column, text_column)
         texts = texts.select(_identity(texts.id, texts.text), "text")
         item_ids = f"item_ids array<{self._parts.schema['id'].dataType.simpleString()}>"
-        schema = f"{field(texts, 'doc')}, n_words long, starts {_EDGES}, ends {_EDGES}, {item_ids}"
+        schema = f"{field(texts, 'doc')}, {_FINDING}, {item_ids}"
         passes = []
         for number in range(self._shards):
             shard = docs.sparkSession.sparkContext.broadcast(self._arrays(number))
             found = map_text_chunks(texts, partial(_findings, shard=shard), schema)
-            # The first pass has already listed the clean documents.
-            passes.append(self._scratch.stage(found.where("size(starts) > 0") if passes else found))
+            passes.append(self._scratch.stage(found))
             shard.destroy()
         return _united(union_all(passes))
 
@@ -185,9 +192,13 @@ class BenchmarkIndex:
         """Per document: its id, ``n_words``, the ``n_hit`` in leaks, ``item_ids`` and ``spans``.
 
         A span is a longest run of leaked words: ``first_word``, ``words``, ``first_byte`` and
-        ``bytes``, counted from 0 in the UTF-8 text. Texts of any length are searched whole, and a
-        null or empty one has no words. A repeated row is reported once, different texts with the
-        same or a null id each on their own. Other columns are ignored; no documents give no rows.
+        ``bytes``, counted from 0 in the UTF-8 text. ``longest_match`` is the most consecutive words
+        shared with one item, even if too few for a leak, which helps to choose the limits. For that
+        figure alone, a long item counts as parts of about a thousand words.
+
+        Texts of any length are searched whole, and a null or empty one has no words. A repeated row
+        is reported once, different texts with the same or a null id each on their own. Other
+        columns are ignored; no documents give no rows.
         """
         found = self._scanned(docs, id_column, text_column)
         return found.select(F.col("doc.id").alias(id_column), *found.columns[1:])
