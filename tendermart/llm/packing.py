@@ -171,8 +171,9 @@ def pack_documents(
     empty. A piece holds ``length`` of them from ``start`` on, as little-endian 32-bit ``ids``, and
     every id lies in exactly one piece. The piece lies at ``offset`` in ``sequence_id``, a window of
     ``tier`` tokens that ``device`` trains on in ``step_id``. At most one window per pool is not
-    full. Every row is packed, also one that repeats another or has no id. Other columns are
-    ignored, and an empty table gives no pieces.
+    full. Every row is packed, also one that repeats another or has no id. Of equal lengths, the
+    greatest id is placed first and the least is cut first. Other columns are ignored, and an empty
+    table gives no pieces.
     """
     workspace = Workspace(docs.sparkSession)
     texts = id_and_text(docs, id_column, text_column)

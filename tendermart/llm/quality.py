@@ -35,7 +35,8 @@ def train_quality_model(
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id; only their
     features reach the machine that fits. Other labels, null ones and those of unknown documents
-    are ignored, and repeated rows count once. Without any label, every text scores 0.5.
+    are ignored, as are other columns. Repeated rows count once, and a document with both labels is
+    one example of each. If either table is empty, every text scores 0.5.
     """
     sample = (
         labels.select(labels[id_column].alias("id"), labels[label_column].cast("int").alias("good"))
@@ -73,5 +74,5 @@ def quality_scorer(model: AdditiveModel) -> Callable[..., Column]:
 def keep_good(
     docs: DataFrame, model: AdditiveModel, *, threshold: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose text scores at least ``threshold``."""
+    """The rows, unchanged, whose text scores at least ``threshold``; none of an empty table."""
     return docs.where(quality_scorer(model)(docs[text_column]) >= threshold)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -83,6 +84,42 @@ def test_pieces_cover_documents_fill_tiers_and_balance_steps(spark):
     assert tuples(again.drop("ids")) == tuples(packed.drop("ids"))
 
 
+def packed_by_hand(sizes: list[int], tiers: tuple[int, ...]) -> Counter:
+    """Every window as its pieces' length, document and start, by searching all that are left."""
+    left = [
+        (min(tiers[-1], size - start), doc_id, start)
+        for doc_id, size in enumerate(sizes)
+        for start in range(0, size, tiers[-1])
+    ]
+    windows = Counter()
+    while left:
+        room, window = min(tier for tier in tiers if tier >= max(left)[0]), []
+        while room and left:
+            length, doc_id, start = max((p for p in left if p[0] <= room), default=min(left))
+            left.remove((length, doc_id, start))
+            if length > room:
+                left.append((length - room, doc_id, start + room))
+            window.append((min(length, room), doc_id, start))
+            room -= min(length, room)
+        windows[tuple(window)] += 1
+    return windows
+
+
+def test_a_pool_is_packed_as_by_hand_and_its_devices_share_the_attention_cost(spark):
+    rng = random.Random(5)
+    sizes = [rng.choice([300, 70, *[20, 30, 50] * 9, *range(1, 17)]) for _ in range(900)]
+    docs = table(spark, [(doc_id, "the " * (size - 1)) for doc_id, size in enumerate(sizes)])
+    layout = replace(SMALL, pool_size=2_000)
+    pieces = pack_documents(docs, tokenizer_file(WORDS), end_id=2, layout=layout).collect()
+    windows = grouped(pieces, "sequence_id", "offset").values()
+    found = Counter(tuple((p.length, p.doc_id, p.start) for p in window) for window in windows)
+    assert found == packed_by_hand(sizes, layout.tiers)
+
+    steps = grouped(pieces, "step_id", "start").values()
+    costs = [[sum(p.length**2 for p in step if p.device == n) for n in (0, 1)] for step in steps]
+    assert np.max(costs, axis=1).sum() < 1.05 * np.mean(costs, axis=1).sum()
+
+
 def test_repeated_rows_are_all_packed_and_spread_over_pools(spark):
     docs = table(spark, [(1, "the same")] * 1_500 + [(None, "no id")])
     pieces = pack_documents(docs, tokenizer_file(WORDS), end_id=2, layout=SMALL).collect()

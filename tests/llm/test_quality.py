@@ -1,16 +1,19 @@
 from __future__ import annotations
 
+import math
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tendermart.llm import queries
 from tendermart.llm.additive_model import Boosting, fit
 from tendermart.llm.quality import keep_good, quality_scorer, train_quality_model
 from tendermart.llm.text_features import FEATURES, text_features
-from tests.llm.samples import prose, table
+from tests.llm.samples import prose, table, tuples
 
 LABELS = "doc_id long, quality int"
 
@@ -37,6 +40,31 @@ def test_only_a_pair_term_can_learn_an_interaction():
     assert accuracy(fit(rows[:4_000], labels[:4_000], Boosting(pairs=0))) < 0.6
 
 
+def test_boosting_equals_a_search_through_every_tree():
+    rng = np.random.default_rng(3)
+    rows = rng.integers(5, size=(300, 2)).astype(float)
+    labels = (rng.random(300) < (1 + rows[:, 0] * (rows[:, 1] > 1)) / 6).astype(int)
+    log_odds = np.full(300, math.log((labels.sum() + 1) / (301 - labels.sum())))
+
+    def step(leaves: np.ndarray) -> tuple[float, np.ndarray]:
+        chances, values = 1 / (1 + np.exp(-log_odds)), np.zeros(300)
+        for inside in (leaves == leaf for leaf in set(leaves)):
+            curvature = (chances * (1 - chances))[inside].sum()
+            values[inside] = (labels - chances)[inside].sum() / (curvature + 1)
+        return values @ (labels - chances), values
+
+    stumps = [[column <= cut for cut in range(5)] for column in rows.T]
+    pairs = [
+        np.where(first <= cut, second <= low, 2 + (second <= high))
+        for first, second in (rows.T, rows.T[::-1])
+        for cut, low, high in product(range(5), repeat=3)
+    ]
+    for trees in [*stumps * 3, *[pairs] * 2]:
+        log_odds += 0.5 * max(map(step, trees), key=lambda found: found[0])[1]
+    model = fit(rows, labels, Boosting(cycles=3, pairs=1, pair_cycles=2, learning_rate=0.5))
+    assert model.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_odd_rows_are_scored_and_junk_is_dropped(spark):
     rng = random.Random(10)
     rows = [(i, prose(rng, 50) if i % 2 else f"{prose(rng, 1)} " * 50) for i in range(200)]
@@ -58,6 +86,22 @@ def test_without_both_labels_every_text_gets_their_rate(spark, labels, score):
     assert docs.select(quality_scorer(model)("text")).first()[0] == pytest.approx(score)
 
 
+def test_conflicting_labels_cancel_out_and_an_empty_table_stays_empty(spark):
+    docs = table(spark, [(1, "text")])
+    model = train_quality_model(docs, table(spark, [(1, 0), (1, 1), (1, 1)], LABELS))
+    assert docs.select(quality_scorer(model)("text")).first()[0] == 0.5
+    assert keep_good(table(spark, []), model).isEmpty()
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    flipped = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
+    labels = queries.read_table(spark, sample_dir, "labels").withColumn("quality", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    scores = [tuples(queries.document_quality(spark, str(each))) for each in (sample_dir, tmp_path)]
+    assert scores[0] == scores[1]
+
+
 def test_the_query_is_right_about_held_out_documents_of_both_kinds(spark, large_dir):
     scored = queries.document_quality(spark, large_dir).where("held_out")
     judged = scored.join(queries.read_table(spark, large_dir, "labels"), "doc_id")
