@@ -1,14 +1,26 @@
 from __future__ import annotations
 
+import zlib
+from itertools import accumulate, groupby
+
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tendermart.llm.queries import read_table
-from tests.llm.samples import table
+from tendermart.llm import statements
+from tendermart.llm.queries import document_quality, read_table
+from tests.llm.samples import by_duckdb, table, tokenizer_file
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def token_ids(texts: list[str]) -> list[np.ndarray]:
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
+    return [np.array([*each.ids, 2], "<u4") for each in encoded]
+
+
 def test_every_stage_drops_what_it_should_and_keeps_the_rest(spark, sample_dir, tmp_path):
     labelled = read_table(spark, sample_dir, "documents").join(
         read_table(spark, sample_dir, "labels").where("quality = 1"), "doc_id"
@@ -31,6 +43,38 @@ def test_every_stage_drops_what_it_should_and_keeps_the_rest(spark, sample_dir,
     assert kept["near_duplicates"] == sorted(set(kept["packing"])) == [1, 2]
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark, sample_dir):
+    good = document_quality(spark, sample_dir).where("predicted = 1")
+    english = read_table(spark, sample_dir, "documents").where("lang = 'en'").join(good, "doc_id")
+    text = "\n".join(sorted({row.text for row in english.collect()}))
+    docs = table(spark, [(1, text, None, None, None)], DOCUMENTS)
+    *filters, packing = (stage for _, stage in corpus_pipeline.STAGES)
+    kept = [stage(spark, docs, sample_dir).select("text", "lang").collect() for stage in filters]
+    assert len(text) > 500_000 and kept == [[(text, None)], [(text, "en")], [(text, None)]]
+    pieces = packing(spark, docs, sample_dir).collect()
+    assert sum(piece.length for piece in pieces) == len(token_ids([text])[0])
+
+
+def test_a_run_packs_every_token_of_the_good_distinct_documents_of_the_wanted_languages(
+    spark, sample_dir, tmp_path
+):
+    good = document_quality(spark, sample_dir).where("predicted = 1")
+    wanted = read_table(spark, sample_dir, "documents").where("lang IN ('en', 'de')")
+    wanted = wanted.join(good, "doc_id", "left_semi").toArrow()
+    pq.write_table(wanted, tmp_path / "documents.parquet")
+    groups = by_duckdb(statements.NEAR_DUPLICATE_COMPONENTS, str(tmp_path), "documents")
+    texts = {row["doc_id"]: row["text"] for row in wanted.to_pylist()}
+    kept = sorted({first for *_, first in groups})
+    assert 0 < len(kept) < len(texts) < good.count()
+
+    pieces = corpus_pipeline.run(spark, sample_dir, ("en", "de")).orderBy("doc_id", "start")
+    by_document = {n: list(own) for n, own in groupby(pieces.collect(), lambda row: row.doc_id)}
+    assert list(by_document) == kept
+    for own, ids in zip(by_document.values(), token_ids([texts[n] for n in kept])):
+        assert [0, *accumulate(p.length for p in own)] == [*(p.start for p in own), len(ids)]
+        assert all(p.ids_crc32 == zlib.crc32(ids[p.start :][: p.length]) for p in own)
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         schema = pq.read_schema(f"{sample_dir}/{name}.parquet")
