@@ -26,7 +26,7 @@ def store_standard_regions(warehouse: Warehouse) -> None:
 
 
 def store_filled_deals(warehouse: Warehouse) -> None:
-    """Fill the deals' regions, rewriting only the months in which that changes something.
+    """Fill the deals' regions, rewriting only the parts in which that changes something.
 
     Those hold deals that are newly loaded, have an outdated spelling, or were left without region
     and find one now.
@@ -37,7 +37,8 @@ def store_filled_deals(warehouse: Warehouse) -> None:
         return
     outdated = warehouse.deals.where(F.isnull("filled_by") | is_renamed(warehouse.regions))
     found = fill(warehouse.deals.where("filled_by = 'none'")).where("region IS NOT NULL")
-    warehouse.update("tender_results", outdated.union(found), fill)
+    changing = warehouse.stage(outdated.union(found).select("deal_id", "deal_date"))
+    warehouse.merge("tender_results", changing, ["deal_id"], fill)
 
 
 def enriched_companies(

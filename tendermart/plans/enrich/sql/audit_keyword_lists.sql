@@ -18,7 +18,8 @@ WITH keywords AS (
     SELECT list_name, keyword, previous_type, classified.company_type, rating_score,
         coalesce(list(list_name) OVER (
             PARTITION BY stir
-            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW), []) AS rest
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+        ), []) AS rest
     FROM companies
     JOIN classify_companies AS classified USING (stir)
     JOIN keywords ON list_name NOT LIKE '%construction' AND len(list_filter(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.functions.text import clean_company_name
+from tendermart.operators.joins import narrowed_to, union_all
 from tendermart.operators.upsert import (
     IS_INSERT,
     first_wins,
@@ -19,7 +20,7 @@ from tendermart.operators.upsert import (
     take_if,
     upsert,
 )
-from tendermart.sources.schemas import MAX_NAME, POSITION
+from tendermart.sources.schemas import MAX_NAME, POSITION, TABLES
 from tendermart.sources.warehouse import Warehouse
 
 # The indicator that gives each headcount.
@@ -41,9 +42,7 @@ def _spellings(feed: int) -> Column:
     return F.expr(f"collect_list({spelling}) AS added_names")
 
 
-def _merge_with_names(
-    warehouse: Warehouse, changes: DataFrame, assignments: dict[str, str]
-) -> None:
+def _merged(companies: DataFrame, changes: DataFrame, assignments: dict[str, str]) -> DataFrame:
     """Upsert companies and append their unseen spellings to ``raw_names`` in feed order.
 
     ``added_names`` remembers where each appended name was first seen. The appended tail is taken
@@ -62,15 +61,35 @@ def _merge_with_names(
         added_names)"""
     tail = "sort_array(transform(added_names, a -> struct(a.feed, a.position, a.name))).name"
     assignments = {**assignments, **on_insert(raw_names="array()"), "added_names": all_sightings}
+    return (
+        upsert(companies.withColumn("raw_names", F.expr(head)), changes, ["stir"], assignments)
+        .withColumn("added_names", F.expr(first_sightings_of_unseen_names))
+        .withColumns({
+            "raw_names": F.expr(f"concat(raw_names, coalesce({tail}, array()))"),
+            "added_names": F.expr("IF(size(added_names) > 0, added_names, NULL)"),
+        })
+    )
 
-    def merged(companies: DataFrame) -> DataFrame:
-        return (
-            upsert(companies.withColumn("raw_names", F.expr(head)), changes, ["stir"], assignments)
-            .withColumn("added_names", F.expr(first_sightings_of_unseen_names))
-            .withColumn("raw_names", F.expr(f"concat(raw_names, coalesce({tail}, array()))"))
-        )
 
-    warehouse.update("companies", changes.select("stir"), merged)
+def _store_what_differs(
+    warehouse: Warehouse, changes: DataFrame, assignments: dict[str, str]
+) -> None:
+    """Write only those companies that the changes add or really alter."""
+    if not warehouse.has_written("companies"):
+        warehouse.replace("companies", _merged(warehouse.companies, changes, assignments))
+        return
+    changes = warehouse.stage(changes)
+    nearby = narrowed_to(warehouse.read_keys("companies", changes), changes.select("stir"))
+    stored = warehouse.stage(
+        nearby.join(changes, "stir", "left_semi").select(*TABLES["companies"].columns)
+    )
+    altered = warehouse.stage(_merged(stored, changes, assignments).exceptAll(stored))
+    warehouse.merge(
+        "companies",
+        altered,
+        ["stir"],
+        lambda companies: union_all([companies.join(altered, "stir", "left_anti"), altered]),
+    )
 
 
 def merge_winners(warehouse: Warehouse, entries: DataFrame) -> None:
@@ -78,6 +97,7 @@ def merge_winners(warehouse: Warehouse, entries: DataFrame) -> None:
 
     A new company is named after its first record. A known one only gains spellings, and a region
     if it had none. A deal that can't be stored for its numbers still shows that its winner exists.
+    Most winners are known already by the same name, and for those nothing is written.
     """
     name_fits = F.expr(f"length(provider_name) <= {_SURELY_SHORT_NAME}") | (
         F.length(clean_company_name("provider_name")) <= MAX_NAME
@@ -116,7 +136,7 @@ def merge_winners(warehouse: Warehouse, entries: DataFrame) -> None:
         **take_if(f"{IS_INSERT} OR ({names_it})", "canonical_name"),
         **take_if(f"old.region IS NULL OR ({locates_it})", "region", "win_region_position"),
     }
-    _merge_with_names(warehouse, winners, assignments)
+    _store_what_differs(warehouse, winners, assignments)
 
 
 def merge_listed(warehouse: Warehouse, entries: DataFrame) -> None:
@@ -173,7 +193,7 @@ def merge_listed(warehouse: Warehouse, entries: DataFrame) -> None:
     }
     for value in _LISTED_VALUES:
         assignments |= last_wins(f"{value}_position", value)
-    _merge_with_names(warehouse, listed, assignments)
+    warehouse.update("companies", listed, lambda stored: _merged(stored, listed, assignments))
 
 
 def merge_headcounts(warehouse: Warehouse, sheets: DataFrame) -> None:

@@ -29,10 +29,9 @@ class Counting(Enum):
 
 def _update_log(warehouse: Warehouse, runs: DataFrame, assignments: dict[str, str]) -> None:
     unlogged_run = on_insert(source="new.source", started_at="new.started_at", status="'running'")
-    warehouse.update(
-        "scrape_logs",
-        runs.select("run_id"),
-        lambda log: upsert(log, runs, ["run_id"], unlogged_run | assignments),
+    runs, key = warehouse.stage(runs), ["run_id"]
+    warehouse.merge(
+        "scrape_logs", runs, key, lambda log: upsert(log, runs, key, unlogged_run | assignments)
     )
 
 
