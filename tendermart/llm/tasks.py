@@ -70,16 +70,19 @@ def text_chunks(
             yield batch[rows]
 
 
+def limit_batches(spark: SparkSession, batch_bytes: int) -> None:
+    """Keep the session's Arrow batches this small from now on, unless it has a limit already.
+
+    Both sides of the transfer hold several batches at a time, and no chunk is larger than a batch.
+    """
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, str(batch_bytes)))
+
+
 def map_text_chunks(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``work`` once per task over its chunks of rows, which have a ``text`` column.
-
-    Unless the session has a limit of its own, its Arrow batches become as small as the chunks, for
-    both sides of the transfer hold several of them at a time.
-    """
-    settings = rows.sparkSession.conf
-    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, str(CHUNK_BYTES)))
+    """Run ``work`` once per task over its chunks of rows, which have a ``text`` column."""
+    limit_batches(rows.sparkSession, CHUNK_BYTES)
     result = arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
