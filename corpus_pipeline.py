@@ -17,11 +17,17 @@ from tendermart.llm.language_id import keep_identified
 from tendermart.llm.language_model import train_language_model
 from tendermart.llm.quality import keep_good
 from tendermart.llm.queries import packing_report, quality_model, read_table
+from tendermart.llm.tasks import limit_batches
 from tendermart.sources.scratch import Scratch
 
+# The stages share their executors, which keep much of the memory that each has used. So they take
+# their texts in smaller batches than a single operator does.
+_BATCH_BYTES = 1 << 20
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts; a null text is judged as an empty one."""
+    limit_batches(spark, _BATCH_BYTES)
     return keep_good(docs, quality_model(spark, sf_dir))
 
 
@@ -32,6 +38,7 @@ def wanted_language(
 
     By default all languages of the corpus are wanted. Null texts and others without words go.
     """
+    limit_batches(spark, _BATCH_BYTES)
     model = train_language_model(read_table(spark, sf_dir, "documents"))
     return keep_identified(docs, model, languages=languages, language_column="lang")
 
@@ -41,6 +48,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Null texts and others without words are copies of nothing.
     """
+    limit_batches(spark, _BATCH_BYTES)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +57,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is packed as an empty one: as its closing token alone.
     """
+    limit_batches(spark, _BATCH_BYTES)
     return packing_report(docs)
 
 
