@@ -25,12 +25,15 @@ from tendermart.llm.piece_model import MAX_PIECE, NEVER, PieceModel
 from tendermart.llm.token_ids import ID_BYTES
 
 _BLOCK = MAX_PIECE
+# An edge's key is its block's number among the word's distinct ones, its end and its size, as
+# digits to this base. So edges sort by their end, and a single character opens each position.
+_BASE = 2 * _BLOCK
 
 
 class _Fold(NamedTuple):
     """A kind of model's contest, as SQL."""
 
-    # What an edge carries beside its ``stop``, ``size`` and ``ids``.
+    # What an edge carries beside its ``key`` and ``ids``.
     merits: str
     # What the first block finds ``carried`` over to it.
     nothing: str
@@ -45,9 +48,10 @@ class _Fold(NamedTuple):
 def _unigram_fold(model: PieceModel) -> _Fold:
     """The state lists the best score up to each position, with the size of its last piece."""
     here = "size(carried) + e.stop - 1"
+    own_score = f"coalesce(score, float({model.unknown_score}))"
     score = f"state[{here} - e.size].score + e.score"
     return _Fold(
-        merits=f"coalesce(score, float({model.unknown_score})) AS score",
+        merits=f"stop - lead AS stop, stop - start AS size, {own_score} AS score",
         nothing="array(struct(0D AS score, 0 AS size))",
         opening="carried",
         step=f"""IF(get(state, {here}).score > {score},
@@ -89,32 +93,43 @@ def _byte_pair_fold() -> _Fold:
     )
 
 
-def _best_path(fold: _Fold) -> str:
-    """SQL for a word's ids, from its ``blocks`` and the ``lattice`` that has each one's edges."""
+def _let(name: str, value: str, result: str) -> str:
+    return f"transform(array({value}), {name} -> {result})[0]"
 
-    def let(name: str, value: str, result: str) -> str:
-        return f"transform(array({value}), {name} -> {result})[0]"
 
-    contest = f"""aggregate(
-        lattice[block], {fold.opening}, (state, e) -> {fold.step}, state -> {fold.closing})"""
+def _edges_of(block: str) -> str:
+    """``bounds`` says where the edges of each distinct block begin, unless there is only one."""
+    own = f"slice(edges, bounds[{block}] + 1, bounds[{block} + 1] - bounds[{block}])"
+    return f"IF(bounds IS NULL, edges, {own})"
+
+
+def _winning_sizes(fold: _Fold) -> str:
+    """SQL for one byte per position of a word: the size of the last piece on the path to it."""
+    contest = f"""aggregate({_edges_of("block")},
+        {fold.opening}, (state, e) -> {fold.step}, state -> {fold.closing})"""
     so_far = f"struct(closed AS carried, past.sizes || binary({fold.sizes}) AS sizes)"
-    forward = f"""aggregate(
-        blocks,
-        struct({fold.nothing} AS carried, X'' AS sizes),
-        (past, block) -> {let("carried", "past.carried", let("closed", contest, so_far))}).sizes"""
+    one_more = _let("carried", "past.carried", _let("closed", contest, so_far))
+    none = f"struct({fold.nothing} AS carried, X'' AS sizes)"
+    return f"aggregate(blocks, {none}, (past, block) -> {one_more}).sizes"
+
+
+def _path_back() -> str:
+    """SQL for a word's ids from its winning ``sizes``, last block first."""
+
+    def seeking(stop: str, ids: str) -> str:
+        """The walk's state: a place in block k, the edge that won there, and the ids after it."""
+        size = f"ascii(string(substring(sizes, k * {_BLOCK} + {stop}, 1)))"
+        key = f"(bigint(blocks[k]) * {_BASE} + {stop}) * {_BASE} + {size}"
+        return f"struct({stop} AS stop, {key} AS key, {ids} AS ids)"
+
+    further = seeking(f"(part.stop - int(e.key % {_BASE}))", "e.ids || part.ids")
     through_block = f"""aggregate(
-        reverse(lattice[blocks[k]]),
-        struct(path.stop AS stop, X'' AS ids),
-        (part, e) -> IF(k * {_BLOCK} + e.stop = part.stop
-                AND e.size = ascii(string(substring(sizes, part.stop, 1))),
-            struct(part.stop - e.size AS stop, e.ids || part.ids AS ids),
-            part),
-        part -> struct(part.stop AS stop, part.ids || path.ids AS ids))"""
-    backward = f"""aggregate(
-        sequence(size(blocks) - 1, 0),
-        struct(length(sizes) AS stop, X'' AS ids),
-        (path, k) -> {through_block}).ids"""
-    return let("sizes", forward, backward)
+        reverse({_edges_of("blocks[k]")}),
+        {seeking("path.stop", "X''")},
+        (part, e) -> IF(e.key = part.key, {further}, part),
+        part -> struct(part.stop + {_BLOCK} AS stop, part.ids || path.ids AS ids))"""
+    end = f"struct((length(sizes) - 1) % {_BLOCK} + 1 AS stop, X'' AS ids)"
+    return f"aggregate(sequence(size(blocks) - 1, 0), {end}, (path, k) -> {through_block}).ids"
 
 
 def _unknown_character_ids(model: PieceModel) -> str:
@@ -127,15 +142,21 @@ def _unknown_character_ids(model: PieceModel) -> str:
     return " || ".join(f"coalesce({each}, X'')" for each in ids)
 
 
-def _with_blocks(words: DataFrame, lead: int) -> DataFrame:
-    """A block is a digit, the ``lead`` characters before it and its own.
+def _distinct_blocks(words: DataFrame, lead: int) -> DataFrame:
+    """Each distinct ``block`` of a word, numbered as ``kind``; the ``whole`` row has their order.
 
-    The digit is 0 for a word's first block, which has none before it, and then 2 and 1 in turn.
+    A block is a digit, the ``lead`` characters before it and its own. The digit is 0 for a word's
+    first block, which has none before it, and then 2 and 1 in turn.
     """
     block = f"IF(k = 0, '0', string(k % 2 + 1) || right(parts[k - 1], {lead})) || part"
     parts = f"regexp_extract_all(word, '(?s).{{1,{_BLOCK}}}', 0)"
-    blocks = f"transform(array({parts}), parts -> transform(parts, (part, k) -> {block}))[0]"
-    return words.withColumn("blocks", F.expr(blocks))
+    blocks = _let("parts", parts, f"transform(parts, (part, k) -> {block})")
+    kind = "IF(k = 0, 0, int(array_position(kinds, block)) - 1)"
+    whole = f"struct({', '.join(words.columns)}, transform(blocks, (block, k) -> {kind}) AS blocks)"
+    distinct = _let("kinds", "array_distinct(blocks)", f"array(struct(kinds, {whole}))")
+    return words.selectExpr(
+        "number", f"inline_outer({_let('blocks', blocks, distinct)}) AS (kinds, whole)"
+    ).selectExpr("number", "whole", "posexplode(kinds) AS (kind, block)")
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -146,13 +167,14 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
     fold = _byte_pair_fold() if model.by_merges else _unigram_fold(model)
-    blocked = _with_blocks(words, lead=model.longest_piece - 1)
-    ids = f"coalesce(ids, {_unknown_character_ids(model)}) AS ids"
-    # Edges sort by their end, the shortest first, so a single character opens each new position.
-    edge = f"struct(stop - lead AS stop, stop - start AS size, {ids}, {fold.merits})"
+    key = f"(bigint(kind) * {_BASE} + stop - lead) * {_BASE} + stop - start AS key"
+    edge = f"struct({key}, coalesce(ids, {_unknown_character_ids(model)}) AS ids, {fold.merits})"
+    on_first_edge = "IF(kind = 0 AND stop = 1, whole, NULL)"
     first_start = f"greatest(stop - {model.longest_piece}, 0)"
-    lattices = (
-        blocked.selectExpr("number", "explode(array_distinct(blocks)) AS block")
+    bounds = f"""IF(size(blocks) = 1, NULL, filter(sequence(0, size(edges)),
+        i -> i = size(edges) OR edges[i].key % {_BASE**2} = {_BASE + 1}))"""
+    return (
+        _distinct_blocks(words, lead=model.longest_piece - 1)
         .withColumns({
             "base": F.expr(f"IF(startswith(block, '2'), {_BLOCK}, 0)"),
             "lead": F.expr(f"IF(startswith(block, '0'), 0, {model.longest_piece - 1})"),
@@ -163,12 +185,10 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .join(pieces, "piece", "left")
         .where("ids IS NOT NULL OR stop - start = 1")
         # Built in a generator, an edge is compiled code; inside the aggregate it is interpreted.
-        .selectExpr("*", f"explode(array({edge})) AS edge")
-        .groupBy("number", "block")
-        .agg(F.expr("sort_array(collect_list(edge)) AS edges"))
+        .selectExpr("number", f"inline(array(struct({edge}, {on_first_edge}))) AS (edge, whole)")
         .groupBy("number")
-        .agg(F.expr("map_from_entries(collect_list(struct(block, edges))) AS lattice"))
-    )
-    return lattices.join(blocked.hint("shuffle_hash"), "number").selectExpr(
-        *words.columns, f"{_best_path(fold)} AS ids"
+        .agg(F.expr("sort_array(collect_list(edge)) AS edges"), F.expr("max(whole) AS whole"))
+        .select("edges", "whole.*")
+        .withColumn("bounds", F.expr(bounds))
+        .selectExpr(*words.columns, f"{_let('sizes', _winning_sizes(fold), _path_back())} AS ids")
     )
