@@ -141,13 +141,12 @@ def encode(
         find = partial(_rare_words, model=model, common=common)
         wanted = map_text_chunks(texts, find, "key long, place long, word string")
         in_order = f"listagg(ids || X'{_END_OF_WORD.hex()}') WITHIN GROUP (ORDER BY place)"
-        rare = Workspace(spark, few_files=False).stage(
-            wanted.distinct()
-            .join(lexicon, "word")
-            .repartition("key")
-            .groupBy("key")
-            .agg(F.expr(in_order).alias("rare"))
-        )
+        found = wanted.distinct().join(lexicon, "word").repartition("key")
+        # These ids lie on disk together with the shuffled texts, so they are packed tightly.
+        with setting_default(spark, "spark.sql.parquet.compression.codec", "zstd"):
+            rare = Workspace(spark, few_files=False).stage(
+                found.groupBy("key").agg(F.expr(in_order).alias("rare"))
+            )
         texts = texts.join(rare, "key", "left")
     else:
         texts = texts.withColumn("rare", F.lit(b""))
