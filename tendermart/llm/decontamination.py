@@ -208,24 +208,38 @@ class BenchmarkIndex:
         docs: DataFrame,
         *,
         max_share: float = 0.5,
+        max_depth: int = 4,
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> DataFrame:
-        """The documents with their leaks cut out, but for those with over ``max_share`` in leaks.
+        """The documents with their leaks cut out. No document that is returned has a leak.
+
+        The words on either side of a cut become neighbours and may form a new leak, as where one
+        item is quoted inside another. So the cut documents, and only they, are searched again. A
+        document goes altogether if over ``max_share`` of its words would be cut in all, or if it
+        still leaks after it was cut ``max_depth`` times; with 0, every leaking one goes.
 
         All else stays byte for byte: clean, null and empty texts, the other columns, and repeated
-        rows. The words on either side of a cut become neighbours and are not searched again.
+        rows.
         """
-        found = self._scanned(docs, id_column, text_column).where("n_hit > 0")
-        leaks = self._scratch.stage(found.selectExpr("doc", "spans", "n_hit / n_words AS share"))
-        rows = docs.select(
-            F.struct("*").alias("row"), _identity(docs[id_column], docs[text_column])
-        )
-        text = F.col("row")[text_column]
-        cleaned = F.nvl2("spans", _without(text, F.col("spans")), text)
-        return (
-            lookup(rows, leaks, "doc", spread_by="row")
-            .where(F.zeroifnull("share") <= max_share)
-            .select(F.col("row").withField(f"`{text_column}`", cleaned).alias("row"))
-            .select("row.*")
-        )
+        if max_depth < 0 or not 0 <= max_share <= 1:
+            raise ValueError("max_depth must be at least 0, and max_share from 0 to 1")
+        row = F.col("row")
+        identity = _identity(row[id_column], row[text_column])
+        cut_row = row.withField(f"`{text_column}`", _without(row[text_column], F.col("spans")))
+        share = F.expr("(n_cut + n_hit) / (n_cut + n_words)")
+        unchecked, clean = docs.select(F.struct("*").alias("row"), F.expr("0L AS n_cut")), []
+        for depth in range(max_depth + 1):
+            if depth:
+                unchecked = self._scratch.stage(unchecked)
+            found = self._scanned(unchecked.select("row.*"), id_column, text_column)
+            leaks = self._scratch.stage(found.where("n_hit > 0").drop("longest_match", "item_ids"))
+            if leaks.isEmpty():
+                clean.append(unchecked)
+                break
+            marked = lookup(unchecked.select("*", identity), leaks, "doc", spread_by="row")
+            clean.append(marked.where("spans IS NULL"))
+            unchecked = marked.where(share <= max_share).select(
+                cut_row.alias("row"), F.expr("n_cut + n_hit AS n_cut")
+            )
+        return union_all(rows.select("row.*") for rows in clean)
