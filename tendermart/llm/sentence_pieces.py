@@ -33,6 +33,7 @@ from tendermart.session import setting_default
 COMMON_WORDS = 300_000
 
 _WORD_BYTES_PER_TASK = 100_000
+_USES_PER_SALT = 1_000_000
 _END_OF_WORD = b"\xff" * ID_BYTES
 
 Chunks = Iterator[pa.RecordBatch]
@@ -79,6 +80,16 @@ def _rare_words(chunks: Chunks, model: PieceModel, common: Broadcast) -> Iterato
         }
 
 
+def _with_ids(uses: DataFrame, lexicon: DataFrame, most_uses: int) -> DataFrame:
+    """Join the uses of rare words to their ids, with as many salts as the most used one needs."""
+    salts = most_uses // _USES_PER_SALT + 1
+    if salts == 1:
+        return uses.join(lexicon, "word")
+    scattered = uses.withColumn("salt", F.expr(f"pmod(hash(key, place), {salts})"))
+    repeated = lexicon.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    return scattered.join(repeated, ["word", "salt"])
+
+
 def _parted(lists: pa.Array) -> pa.Array:
     """The ids of single words, from lists in which a mark follows each word's."""
     ids = np.frombuffer(flat_bytes(lists)[0], "<u4")
@@ -122,7 +133,7 @@ def encode(
 
     The ``common_words`` most used words are broadcast with their ids. The others reach their texts
     through a join, in which therefore no word has more than one in so many of the corpus's words.
-    The result is the same either way.
+    Where that is still over a million, the join is salted. The result is the same either way.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs, id_column, text_column).withColumn("text", F.make_valid_utf8("text"))
@@ -141,7 +152,7 @@ def encode(
         find = partial(_rare_words, model=model, common=common)
         wanted = map_text_chunks(texts, find, "key long, place long, word string")
         in_order = f"listagg(ids || X'{_END_OF_WORD.hex()}') WITHIN GROUP (ORDER BY place)"
-        found = wanted.distinct().join(lexicon, "word").repartition("key")
+        found = _with_ids(wanted.distinct(), lexicon, most_uses_of_rare).repartition("key")
         # These ids lie on disk together with the shuffled texts, so they are packed tightly.
         with setting_default(spark, "spark.sql.parquet.compression.codec", "zstd"):
             rare = Workspace(spark, few_files=False).stage(
