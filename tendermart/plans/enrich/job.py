@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable
 from functools import partial
 
@@ -9,16 +11,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.plans.enrich.classify import classify, service_firm_winners, type_distribution
-from tendermart.plans.enrich.regions import coverage, fill_regions, is_renamed, standard_region
+from tendermart.plans.enrich.regions import (
+    coverage,
+    deals_to_fill,
+    fill_regions,
+    is_renamed,
+    standard_region,
+)
 from tendermart.plans.enrich.stats import note_stats_stored, with_stats_and_regions
 from tendermart.scope import Lookback
 from tendermart.sources.warehouse import Warehouse
 
 _SEEN_IN_BOTH_FEEDS = "total_wins > 0 AND rating_fetched_at IS NOT NULL AND source != 'both'"
+_FILLED_WITH = "spellings that the deals were filled with"
+
+
+def _spellings_digest(warehouse: Warehouse) -> str:
+    spellings = [sorted(warehouse.regions.standard_names.items()), list(warehouse.regions.places)]
+    return hashlib.sha256(json.dumps(spellings).encode()).hexdigest()
+
+
+def _has_new_spellings(warehouse: Warehouse) -> bool:
+    return warehouse.noted(_FILLED_WITH) != _spellings_digest(warehouse)
+
+
+def _forget_other_spellings(warehouse: Warehouse) -> None:
+    """Precedes a commit that applies the spellings only in part, since an edit may be undone."""
+    if _has_new_spellings(warehouse):
+        warehouse.note(_FILLED_WITH, "")
 
 
 def store_standard_regions(warehouse: Warehouse) -> None:
     """Rewrite the parts of deals and companies that lack standard region names."""
+    _forget_other_spellings(warehouse)
     standard, renamed = standard_region(warehouse.regions), is_renamed(warehouse.regions)
     for table in ("tender_results", "companies"):
         touched = warehouse.read(table).where(renamed)
@@ -29,16 +54,16 @@ def store_filled_deals(warehouse: Warehouse) -> None:
     """Fill the deals' regions, rewriting only the parts in which that changes something.
 
     Those hold deals that are newly loaded, have an outdated spelling, or were left without region
-    and find one now.
+    and find one now. The texts of other parts are searched again only if the spellings were edited.
     """
-    fill = partial(fill_regions, companies=warehouse.companies, regions=warehouse.regions)
-    if not warehouse.has_written("tender_results"):
+    known = {"companies": warehouse.companies, "regions": warehouse.regions}
+    fill = partial(fill_regions, **known)
+    if warehouse.has_written("tender_results"):
+        due = deals_to_fill(warehouse.deals, **known, new_spellings=_has_new_spellings(warehouse))
+        warehouse.merge("tender_results", warehouse.stage(due), ["deal_id"], fill)
+    else:
         warehouse.replace("tender_results", fill(warehouse.deals))
-        return
-    outdated = warehouse.deals.where(F.isnull("filled_by") | is_renamed(warehouse.regions))
-    found = fill(warehouse.deals.where("filled_by = 'none'")).where("region IS NOT NULL")
-    changing = warehouse.stage(outdated.union(found).select("deal_id", "deal_date"))
-    warehouse.merge("tender_results", changing, ["deal_id"], fill)
+    warehouse.note(_FILLED_WITH, _spellings_digest(warehouse))
 
 
 def enriched_companies(
@@ -75,8 +100,11 @@ def enrich(
     all deals as they were before that, so that the reports count its work too.
     """
     version = warehouse.version
+    _forget_other_spellings(warehouse)
     before = filling_load() if filling_load else warehouse.deals
-    if not (filling_load and warehouse.is_all_written_after("tender_results", version)):
+    if filling_load and warehouse.is_all_written_after("tender_results", version):
+        warehouse.note(_FILLED_WITH, _spellings_digest(warehouse))
+    else:
         store_filled_deals(warehouse)
     warehouse.report("region_coverage", coverage(before, warehouse.deals, warehouse.regions))
     enriched = warehouse.stage(enriched_companies(warehouse, warehouse.deals, lookback))

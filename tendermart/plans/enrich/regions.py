@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tendermart.functions.measures import rounded
 from tendermart.functions.text import first_contained, mapped, searchable
-from tendermart.operators.joins import lookup_where, union_all
+from tendermart.operators.joins import lookup, lookup_where, union_all
 from tendermart.sources.settings import Regions
 
 
@@ -39,6 +39,11 @@ def spelling_usage(tables: dict[str, DataFrame], regions: Regions) -> DataFrame:
     )
 
 
+def _homes(companies: DataFrame) -> DataFrame:
+    located = companies.where("region IS NOT NULL")
+    return located.selectExpr("stir AS provider_stir", "region AS _home")
+
+
 def fill_regions(deals: DataFrame, companies: DataFrame, regions: Regions) -> DataFrame:
     """Give each deal a standard ``region``, and the layer that it is from as ``filled_by``.
 
@@ -46,9 +51,7 @@ def fill_regions(deals: DataFrame, companies: DataFrame, regions: Regions) -> Da
     Texts are searched only for deals that the first two layers leave open. A deal filled earlier
     keeps its region and layer.
     """
-    homes = companies.where("region IS NOT NULL").selectExpr(
-        "stir AS provider_stir", "region AS _home"
-    )
+    homes = _homes(companies)
     layer = """CASE
         WHEN region IS NOT NULL THEN coalesce(filled_by, 'own')
         WHEN _home IS NOT NULL THEN 'provider'
@@ -65,6 +68,27 @@ def fill_regions(deals: DataFrame, companies: DataFrame, regions: Regions) -> Da
     )
 
 
+def deals_to_fill(
+    deals: DataFrame, companies: DataFrame, regions: Regions, *, new_spellings: bool
+) -> DataFrame:
+    """The id and date of the deals that ``fill_regions`` would change.
+
+    Without ``new_spellings`` since the last filling, no filled deal can be renamed or placed by its
+    texts. That leaves the newly loaded deals and those whose winner has got a region, and no text
+    is read to find them.
+    """
+    place, unfilled = ["deal_id", "deal_date"], F.isnull("filled_by")
+    unplaced = deals.where("filled_by = 'none'")
+    if new_spellings:
+        outdated = deals.where(unfilled | is_renamed(regions))
+        found = fill_regions(unplaced, companies, regions).where("region IS NOT NULL")
+    else:
+        outdated = deals.where(unfilled)
+        won = unplaced.where("provider_stir IS NOT NULL").select(*place, "provider_stir")
+        found = lookup(won, _homes(companies), "provider_stir", "deal_id", how="left_semi")
+    return outdated.select(place).union(found.select(place))
+
+
 def coverage(before: DataFrame, after: DataFrame, regions: Regions) -> DataFrame:
     """One row: how many deals each layer changed between two states of the table, and the rest.
 

@@ -90,6 +90,11 @@ class Datasets:
         """A dataset's current folders: those of whole writes, or of their partitions."""
         return self._entry(name)["folders"] if name in self.names else []
 
+    def size(self, name: str) -> int:
+        """The bytes of a dataset. Every write keeps the figure, so no folder needs listing."""
+        entry = self._entry(name)
+        return entry["bytes"] if "bytes" in entry else self._bytes_in(name, entry["folders"])
+
     def first_bytes(self, name: str) -> int:
         """The size that a dataset had when it was last written as a whole."""
         return self._entry(name).get("first_bytes", 0) if name in self.names else 0
@@ -120,13 +125,10 @@ class Datasets:
         They supersede the whole dataset if ``replaces`` is None, else only those of its
         ``folders``. An empty collection therefore appends.
         """
-        kept = [] if replaces is None else [f for f in self.folders(name) if f not in replaces]
-        first_bytes = 0 if replaces is None else self.first_bytes(name)
+        kept = self._without(name, replaces)
         # The write stays in the caller's job group, so cancelling that cancels it too.
         in_job_group = inheritable_thread_target(self._spark)(self._write)
-        self._writes[name] = self._writers.submit(
-            in_job_group, name, rows, partition_by, kept, first_bytes
-        )
+        self._writes[name] = self._writers.submit(in_job_group, name, rows, partition_by, kept)
 
     def commit(self, **properties: str) -> None:
         """Publish all writes at once. Properties that aren't given keep their values."""
@@ -170,14 +172,21 @@ class Datasets:
             return self._writes[name].result()
         return self._manifest["datasets"][name]
 
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        kept: list[str],
-        first_bytes: int,
-    ) -> dict:
+    def _bytes_in(self, name: str, folders: Collection[str]) -> int:
+        return sum(self._folder.size(f"{name}/{folder}") for folder in folders)
+
+    def _without(self, name: str, replaced: Collection[str] | None) -> dict:
+        """What a write leaves of a dataset's entry."""
+        if replaced is None or name not in self.names:
+            return {"folders": [], "bytes": 0, "first_bytes": 0}
+        gone = set(self.folders(name)).intersection(replaced)
+        return {
+            "folders": [folder for folder in self.folders(name) if folder not in gone],
+            "bytes": self.size(name) - self._bytes_in(name, gone),
+            "first_bytes": self.first_bytes(name),
+        }
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], kept: dict) -> dict:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         self.own_folders.append(f"{self.root}/{name}/{folder}")
         writer = rows.write.options(**self._parquet_options)
@@ -190,8 +199,10 @@ class Datasets:
                 for part in self._folder.list(f"{name}/{parent}")
                 if part.startswith(f"{column}=")
             ]
+        written = self._bytes_in(name, [folder])
         return {
             "schema": rows.schema.jsonValue(),
-            "folders": kept + added,
-            "first_bytes": first_bytes or self._folder.size(f"{name}/{folder}"),
+            "folders": kept["folders"] + added,
+            "bytes": kept["bytes"] + written,
+            "first_bytes": kept["first_bytes"] or written,
         }

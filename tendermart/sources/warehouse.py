@@ -289,13 +289,18 @@ class Warehouse:
             for part in sorted(parts, key=size)[: len(parts) // 2 + 1]
         }
 
+    def _size(self, name: str) -> int:
+        if self.has_written(name):
+            return self._datasets.size(name)
+        return input_bytes(self.read(name, optional=True))
+
     def _has_outgrown(self, name: str, buckets: int) -> bool:
-        doubled = input_bytes(self.read(name)) >= 2 * self._datasets.first_bytes(name)
+        doubled = self._size(name) >= 2 * self._datasets.first_bytes(name)
         return doubled and self._buckets_for(name) > buckets
 
     def _buckets_for(self, name: str) -> int:
         table = TABLES[name]
-        size = input_bytes(self.read(name, optional=True)) if table.hashed_by else 0
+        size = self._size(name) if table.hashed_by else 0
         return size // (BUCKET_BYTES * (_USUAL_MONTHS if table.split_by else 1)) + 1
 
     def _write(
