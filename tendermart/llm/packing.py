@@ -156,27 +156,11 @@ def _in_pools(segments: DataFrame, pool_size: int, workspace: Workspace) -> Data
     return lookup(dealt, swollen, "pool", spread_by="segment").withColumn("pool", again)
 
 
-def pack_documents(
-    docs: DataFrame,
-    tokenizer_file: str,
-    *,
-    end_id: int,
-    layout: Layout = Layout(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """The pieces of all documents, each with its place in a sequence.
-
-    A document is its text's ids followed by ``end_id``, ``doc_tokens`` in all; a null text is
-    empty. A piece holds ``length`` of them from ``start`` on, as little-endian 32-bit ``ids``, and
-    every id lies in exactly one piece. The piece lies at ``offset`` in ``sequence_id``, a window of
-    ``tier`` tokens that ``device`` trains on in ``step_id``. At most one window per pool is not
-    full. Every row is packed, also one that repeats another or has no id. Of equal lengths, the
-    greatest id is placed first and the least is cut first. Other columns are ignored, and an empty
-    table gives no pieces.
-    """
-    workspace = Workspace(docs.sparkSession)
-    texts = id_and_text(docs, id_column, text_column)
+def _planned(
+    texts: DataFrame, tokenizer_file: str, end_id: int, layout: Layout
+) -> tuple[DataFrame, DataFrame]:
+    """The texts' segments with their ids, and the place of every piece of a segment."""
+    workspace = Workspace(texts.sparkSession)
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_segments, tokenizer=tokenizer, end_id=end_id, longest=layout.tiers[-1])
     schema = f"{field(texts, 'id')}, start long, size long, doc_tokens long, ids binary"
@@ -189,6 +173,10 @@ def pack_documents(
         .groupBy("pool")
         .applyInArrow(lambda pool: _plan_pool(pool, layout), plan_schema)
     )
+    return segments, plan
+
+
+def _pieces(segments: DataFrame, plan: DataFrame, id_column: str, *carried: str) -> DataFrame:
     return segments.join(plan, "segment").select(
         F.col("id").alias(id_column),
         (F.col("start") + F.col("skip")).alias("start"),
@@ -196,9 +184,58 @@ def pack_documents(
         "doc_tokens",
         *_PLAN_COLUMNS[3:],
         F.expr(f"substring(ids, int(skip) * {ID_BYTES} + 1, int(length) * {ID_BYTES}) AS ids"),
+        *carried,
     )
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    end_id: int,
+    layout: Layout = Layout(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The pieces of all documents, each with its place in a sequence.
+
+    A document is its text's ids followed by ``end_id``, ``doc_tokens`` in all; a null text is
+    empty. A piece holds ``length`` of them from ``start`` on, as little-endian 32-bit ``ids``, and
+    every id lies in exactly one piece. The piece lies at ``offset`` in ``sequence_id``, a window of
+    ``tier`` tokens that ``device`` trains on in ``step_id``. At most one window per pool is not
+    full. Every row is packed, also one that repeats another or has no id. Of equal lengths, the
+    greatest id is placed first and the least is cut first. Other columns are ignored, and an empty
+    table gives no pieces.
+    """
+    texts = id_and_text(docs, id_column, text_column)
+    return _pieces(*_planned(texts, tokenizer_file, end_id, layout), id_column)
+
+
+def packing_manifest(
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    end_id: int,
+    layout: Layout = Layout(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The pieces of ``pack_documents``, for any input, with ``ids_crc32`` in place of their ids.
+
+    Segments are checksummed where they lie. A gap is always closed by cutting the shortest segment
+    left, so only those no longer than the longest cut one take their ids through the shuffle.
+    """
+    texts = id_and_text(docs, id_column, text_column)
+    segments, plan = _planned(texts, tokenizer_file, end_id, layout)
+    (longest_cut,) = plan.where("skip > 0").selectExpr("zeroifnull(max(skip + length))").first()
+    summed = segments.withColumns({
+        "uncut": F.crc32("ids"),
+        "ids": F.when(F.col("size") <= longest_cut, F.col("ids")),
+    })
+    pieces = _pieces(summed, plan, id_column, "uncut")
+    return pieces.withColumn("ids_crc32", F.coalesce(F.crc32("ids"), "uncut")).drop("ids", "uncut")
+
+
 def sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     """The packed windows, ready for training: ``ids`` padded to the ``tier``, and ``lengths``.
 

@@ -16,7 +16,7 @@ from tendermart.llm.language_id import identify_pages
 from tendermart.llm.language_model import train_language_model
 from tendermart.llm.licenses import scan_licenses
 from tendermart.llm.nearest import NeighbourIndex
-from tendermart.llm.packing import pack_documents
+from tendermart.llm.packing import pack_documents, packing_manifest
 from tendermart.llm.piece_model import PieceModel
 from tendermart.llm.quality import quality_scorer, train_quality_model
 from tendermart.llm.sharding import with_shard
@@ -30,6 +30,7 @@ END_OF_DOCUMENT = 2
 _HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 _IS_QUERY = "vec_id % 50 = 0"
 _IS_ANCHOR = "vec_id % 100 = 0"
+_PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,19 +125,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _checksum_first(pieces: DataFrame) -> DataFrame:
+    first = ["doc_id", "start", "length", "ids_crc32"]
+    return pieces.select(*first, *pieces.drop(*first).columns)
+
+
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of documents packed into sequences of up to 4096, each with its ids' checksum."""
-    tokenizer = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
+    tokenizer = _tokenizer_file(tokenizer_dir, _PACKING_TOKENIZER)
     pieces = pack_documents(docs, tokenizer, end_id=END_OF_DOCUMENT)
-    first = ["doc_id", "start", "length"]
-    return pieces.select(*first, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*first).columns)
+    return _checksum_first(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies among the training sequences."""
-    return packing_report(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    tokenizer = _tokenizer_file(tokenizer_dir, _PACKING_TOKENIZER)
+    docs = read_table(spark, data_dir, "documents")
+    return _checksum_first(packing_manifest(docs, tokenizer, end_id=END_OF_DOCUMENT))
 
 
 def training_triplets(embeddings: DataFrame) -> DataFrame:

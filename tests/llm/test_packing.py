@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tendermart.llm import queries
-from tendermart.llm.packing import Layout, pack_documents, sequences
+from tendermart.llm.packing import Layout, pack_documents, packing_manifest, sequences
 from tendermart.llm.token_ids import TextEncoder
 from tests.llm.samples import prose, table, tokenizer_file, tuples
 
@@ -127,6 +127,20 @@ def test_repeated_rows_are_all_packed_and_spread_over_pools(spark):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 2 * SMALL.pool_size
 
 
+def test_the_manifest_has_the_checksums_of_whole_and_of_cut_pieces(spark):
+    rng = random.Random(6)
+    texts = [None, "", prose(rng, 3_000), *(prose(rng, rng.randint(5, 60)) for _ in range(200))]
+    options = dict(tokenizer_file=tokenizer_file(WORDS), end_id=2, layout=SMALL)
+    docs = table(spark, [*enumerate(texts), (3, texts[3])])
+    pieces = packing_manifest(docs, **options).collect()
+    expected = [np.array([*ids, 2], "<u4") for ids in ids_of(texts)]
+    assert any(piece.start % 256 for piece in pieces)
+    assert sum(piece.length for piece in pieces) == sum(map(len, [*expected, expected[3]]))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(expected[piece.doc_id][piece.start :][: piece.length])
+    assert packing_manifest(table(spark, []), **options).isEmpty()
+
+
 def test_tiers_must_ascend():
     with pytest.raises(ValueError):
         Layout(tiers=(64, 16))
