@@ -1,14 +1,17 @@
 """Finding passages of benchmark items in training documents, and cutting them out.
 
 The items' words make up a suffix automaton, through which every document is streamed where it lies.
-A benchmark too large for one automaton is hashed into shards, and the documents are read once for
-each. Only the findings are shuffled.
+A benchmark too large for one automaton is hashed into shards. Executors build their automata side
+by side and store them as rows of a table. One pass over the documents takes a bounded number of
+these along. Only the findings are shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import fields
 from fractions import Fraction
 from functools import partial
 
@@ -19,19 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.llm.suffix_automaton import NO_WINDOW, SuffixAutomaton, Windows
-from tendermart.llm.tasks import Columns, field, id_and_text, map_text_chunks
+from tendermart.llm.tasks import Columns, arrow_schema, field, id_and_text, map_text_chunks
 from tendermart.llm.words import SPACE, alphabet, bounds_of, split_words
 from tendermart.operators.joins import lookup, union_all
 from tendermart.sources.scratch import Scratch
 
 # An automaton takes about ten times the bytes of its items, and sixty times while it is built.
 SHARD_BYTES = 4 << 20
+SHARDS_PER_PASS = 4
 
 _WINDOWS_PER_PART = 1_024
 _LETTERS_AND_DIGITS = alphabet("".join(c for c in map(chr, range(128)) if not c.isalnum()))
 _EDGES = "array<struct<word: long, byte: long>>"
 _FINDING = f"n_words long, longest_match int, starts {_EDGES}, ends {_EDGES}"
 _LISTS = ("starts", "ends", "item_ids")
+_SHARD = """shard long, vocabulary array<binary>, moves array<long>, targets array<int>,
+    links array<int>, longest array<int>, keys array<long>, bounds array<long>, owners array<int>,
+    inherited array<int>"""
 
 
 def _parts(
@@ -50,6 +57,25 @@ def _parts(
         yield {"id": chunk["id"].take(np.array(items, int)), "window": windows, "text": parts}
 
 
+def _shard_row(parts: pa.Table, schema: pa.Schema) -> pa.Table:
+    """The automaton of one shard's parts, its windows and the parts' ids, as a row of arrays."""
+    words = split_words(parts["text"].combine_chunks())
+    automaton = SuffixAutomaton.of(words)
+    marks = Windows.of(automaton, words, parts["window"].to_numpy())
+    arrays = vars(automaton) | vars(marks) | {"item_ids": parts["id"].combine_chunks()}
+    lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()}
+    return pa.table({"shard": parts["shard"][:1], **lists}).cast(schema)
+
+
+def _restored(row: pa.Table) -> tuple[SuffixAutomaton, Windows]:
+    def array(name: str) -> pa.Array | np.ndarray:
+        values = row[name][0].values
+        return values if name == "vocabulary" else values.to_numpy()
+
+    kinds = (SuffixAutomaton, Windows)
+    return tuple(kind(*(array(part.name) for part in fields(kind))) for kind in kinds)
+
+
 def _edges(text: pa.Scalar, last_words: np.ndarray, sizes: np.ndarray) -> tuple[list, list]:
     """Where the runs of words start and end that some windows cover, as word and byte offsets."""
     data = np.frombuffer(text.as_buffer().to_pybytes().translate(_LETTERS_AND_DIGITS), np.uint8)
@@ -63,22 +89,28 @@ def _edges(text: pa.Scalar, last_words: np.ndarray, sizes: np.ndarray) -> tuple[
     return list(zip(starts, in_bytes[starts, 0])), list(zip(ends, in_bytes[ends - 1, 1]))
 
 
-def _findings(chunks: Iterator[pa.RecordBatch], shard: Broadcast) -> Iterator[Columns]:
-    automaton, marks, item_ids = shard.value
-    automaton, marks = SuffixAutomaton(**automaton), Windows(**marks)
+def _findings(chunks: Iterator[pa.RecordBatch], shards: Broadcast) -> Iterator[Columns]:
+    """One row per document, with what all of the given shards find in it."""
+    item_ids = shards.value["item_ids"].combine_chunks()
+    automata = [_restored(shards.value[n : n + 1]) for n in range(len(item_ids))]
     for chunk in chunks:
         words = split_words(chunk["text"], _LETTERS_AND_DIGITS)
-        states, lengths = automaton.match(words)
-        windows, longest = marks.ending(states, lengths), np.zeros(len(chunk), lengths.dtype)
-        np.maximum.at(longest, words.owners(), lengths)
+        longest, hits = np.zeros(len(chunk), np.int32), defaultdict(list)
+        for (automaton, marks), first_item in zip(automata, item_ids.offsets.to_pylist()):
+            states, lengths = automaton.match(words)
+            np.maximum.at(longest, words.owners(), lengths)
+            windows = marks.ending(states, lengths)
+            for doc in np.flatnonzero(words.sums(windows != NO_WINDOW)):
+                own = windows[words.bounds[doc] : words.bounds[doc + 1]]
+                last_words = np.flatnonzero(own != NO_WINDOW)
+                own = own[last_words]
+                hits[doc].append((last_words, marks.sizes(own), first_item + marks.texts_of(own)))
         starts, ends = [[]] * len(chunk), [[]] * len(chunk)
         items = [np.zeros(0, int)] * len(chunk)
-        for doc in np.flatnonzero(words.sums(windows != NO_WINDOW)):
-            own = windows[words.bounds[doc] : words.bounds[doc + 1]]
-            hits = np.flatnonzero(own != NO_WINDOW)
-            starts[doc], ends[doc] = _edges(chunk["text"][doc], hits, marks.sizes(own[hits]))
-            items[doc] = marks.texts_of(own[hits])
-        listed = item_ids.take(np.concatenate([np.zeros(0, int), *items]))
+        for doc, by_shard in hits.items():
+            last_words, sizes, items[doc] = map(np.concatenate, zip(*by_shard))
+            starts[doc], ends[doc] = _edges(chunk["text"][doc], last_words, sizes)
+        listed = item_ids.values.take(np.concatenate([np.zeros(0, int), *items]))
         yield {
             "doc": chunk["doc"],
             "n_words": words.counts,
@@ -141,8 +173,11 @@ class BenchmarkIndex:
 
     Items without words match nothing, and one without id is found but not listed. Repeated rows
     count once, items with the same text are all listed, and other columns are ignored. An empty
-    benchmark leaves every document clean. One machine gets about ``shard_bytes`` of items at a
-    time; that changes no result.
+    benchmark leaves every document clean.
+
+    The automata are built once, each by one task from about ``shard_bytes`` of items. A pass over
+    the documents broadcasts ``shards_per_pass`` of them, so more memory buys fewer passes. Neither
+    number changes any result.
     """
 
     def __init__(
@@ -152,39 +187,46 @@ class BenchmarkIndex:
         min_words: int = 10,
         min_coverage: float = 1.0,
         shard_bytes: int = SHARD_BYTES,
+        shards_per_pass: int = SHARDS_PER_PASS,
         id_column: str = "item_id",
         text_column: str = "text",
     ) -> None:
         if min_words < 1 or not 0 < min_coverage <= 1:
             raise ValueError("min_words must be at least 1, and min_coverage above 0 and up to 1")
+        if min(shard_bytes, shards_per_pass) < 1:
+            raise ValueError("shard_bytes and shards_per_pass must be at least 1")
         items = id_and_text(items, id_column, text_column)
         cut = partial(_parts, min_words=min_words, min_coverage=Fraction(str(min_coverage)))
         parts = map_text_chunks(items, cut, f"{field(items, 'id')}, window long, text binary")
-        self._scratch = Scratch(items.sparkSession)
-        self._parts = self._scratch.stage(parts.distinct())
-        (size,) = self._parts.selectExpr("zeroifnull(sum(length(text) + 1))").first()
-        self._shards = size // shard_bytes + 1
-
-    def _arrays(self, shard: int) -> tuple[dict, dict, pa.Array]:
-        """A shard as plain arrays, which executors can unpickle without this package."""
-        parts = self._parts.where(f"pmod(xxhash64(id, text), {self._shards}) = {shard}").toArrow()
-        words = split_words(parts["text"].combine_chunks())
-        automaton = SuffixAutomaton.of(words)
-        marks = Windows.of(automaton, words, parts["window"].to_numpy())
-        return vars(automaton), vars(marks), parts["id"].combine_chunks()
+        building, self._scratch = Scratch(items.sparkSession), Scratch(items.sparkSession)
+        parts = building.stage(parts.distinct())
+        (size,) = parts.selectExpr("zeroifnull(sum(length(text) + 1))").first()
+        shards = size // shard_bytes + 1
+        self._item_ids = f"item_ids array<{items.schema['id'].dataType.simpleString()}>"
+        schema = f"{_SHARD}, {self._item_ids}"
+        row_schema = arrow_schema(schema)
+        self._shards = self._scratch.stage(
+            parts.withColumn("shard", F.expr(f"pmod(xxhash64(id, text), {shards})"))
+            .repartition(shards, "shard")
+            .groupBy("shard")
+            .applyInArrow(lambda own: _shard_row(own, row_schema), schema)
+        )
+        building.discard()
+        self._passes = [
+            F.col("shard").between(first, first + shards_per_pass - 1)
+            for first in range(0, shards, shards_per_pass)
+        ]
 
     def _scanned(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         texts = id_and_text(docs, id_column, text_column)
         texts = texts.select(_identity(texts.id, texts.text), "text")
-        item_ids = f"item_ids array<{self._parts.schema['id'].dataType.simpleString()}>"
-        schema = f"{field(texts, 'doc')}, {_FINDING}, {item_ids}"
-        passes = []
-        for number in range(self._shards):
-            shard = docs.sparkSession.sparkContext.broadcast(self._arrays(number))
-            found = map_text_chunks(texts, partial(_findings, shard=shard), schema)
-            passes.append(self._scratch.stage(found))
-            shard.destroy()
-        return _united(union_all(passes))
+        schema, findings = f"{field(texts, 'doc')}, {_FINDING}, {self._item_ids}", []
+        for in_pass in self._passes:
+            shards = docs.sparkSession.sparkContext.broadcast(self._shards.where(in_pass).toArrow())
+            found = map_text_chunks(texts, partial(_findings, shards=shards), schema)
+            findings.append(self._scratch.stage(found))
+            shards.destroy()
+        return _united(union_all(findings))
 
     def find(
         self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"

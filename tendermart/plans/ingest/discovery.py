@@ -43,13 +43,14 @@ def field_counts(deal_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
     The counts of different pages add up. Within a page each record sets a bit of its own, so a
     copy of the page adds nothing.
     """
-    deals = _deal_elements(deal_pages).selectExpr(
-        "*", "'deals' AS feed", "try_cast(total AS bigint) AS announced_total"
-    )
+    deals = _deal_elements(deal_pages).withColumn("feed", F.lit("deals"))
     listing = listing_feed.parse_pages(spread(listing_pages, "page_id")).selectExpr(
         "*", "'listing' AS feed", "posexplode_outer(elements) AS (index, element)"
     )
-    record_and_fields = "array_prepend(coalesce(map_entries(fields), array()), NULL)"
+    # The total is the value of the record's own row. As a column beside the exploded fields, the
+    # generated code would work it out again for each of them.
+    record = "struct(string(NULL) AS key, total AS value)"
+    record_and_fields = f"array_prepend(map_entries(fields), {record})"
 
     def records_where(condition: str) -> str:
         return f"bigint(bit_count(bit_or(IF({condition}, shiftleft(1L, index % 64), 0L))))"
@@ -57,13 +58,12 @@ def field_counts(deal_pages: DataFrame, listing_pages: DataFrame) -> DataFrame:
     return _added_up(
         union_all([deals, listing])
         .withColumn("fields", F.try_variant_get("element", "$", "map<string, string>"))
-        .withColumn("is_record", F.isnotnull("fields"))
-        .selectExpr("*", f"inline_outer({record_and_fields}) AS (field_name, value)")
+        .selectExpr("*", f"inline({record_and_fields}) AS (field_name, value)")
         .groupBy("feed", "page_id", F.expr("index div 64"), "field_name")
         .agg(
-            F.expr(f"{records_where('is_record')} AS present"),
+            F.expr(f"{records_where('true')} AS present"),
             F.expr(f"{records_where('value IS NOT NULL')} AS non_null"),
-            F.expr("max(announced_total) AS announced_total"),
+            F.expr("max(try_cast(nvl2(field_name, NULL, value) AS bigint)) AS announced_total"),
         )
     )
 
