@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tendermart.operators.joins import narrowed_to
 from tendermart.operators.upsert import first_wins, last_wins, upsert
 from tendermart.plans.ingest.companies import merge_winners
+from tendermart.plans.ingest.high_water import stored_before_load
 from tendermart.plans.ingest.ledger import log_loaded, unloaded
 from tendermart.plans.ingest.run_log import Counting, log_completed, one_load
 from tendermart.sources.deal_feed import IS_KEPT, loadable_entries
@@ -155,7 +156,7 @@ def stage_deal_pages(warehouse: Warehouse, pages: DataFrame) -> tuple[DataFrame,
     """
     entries = warehouse.stage(loadable_entries(pages, warehouse.keywords, warehouse.regions))
     merge_winners(warehouse, entries)
-    stored = warehouse.read_keys("tender_results", entries.where(IS_KEPT))
+    stored = stored_before_load(warehouse, entries.where(IS_KEPT))
     outranked = "last_position <= stored.last_position"
     takes_effect = f"({outranked}) IS NOT TRUE OR first_position < stored.first_position"
     return entries, warehouse.stage(deal_changes(entries, stored).where(takes_effect))

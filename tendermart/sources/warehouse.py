@@ -156,16 +156,17 @@ class Warehouse:
                 self._scans[name] = self.read_input(name, optional=optional)
         return self._scans[name]
 
-    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
-        """At least a table's rows with these keys.
+    def read_keys(self, name: str, keys: DataFrame, *, since: int = 0) -> DataFrame:
+        """At least a table's rows with these keys, as far as they are newer than version ``since``.
 
         Other buckets are not even listed. If the table is sorted by id, distant ids are skipped.
         """
         if not self.has_written(name):
             return self.read(name)
         table, buckets = TABLES[name], _bucket_count(self._datasets.folders(name))
-        by_bucket = _folder_columns(replace(table, split_by=None), buckets)
-        return self._datasets.read(name, _holding(keys, by_bucket)).where(_near(table, keys))
+        in_bucket = _holding(keys, _folder_columns(replace(table, split_by=None), buckets))
+        rows = self._datasets.read(name, lambda part: written_in(part) > since and in_bucket(part))
+        return rows.where(_near(table, keys))
 
     def read_since(self, name: str, version: int) -> DataFrame:
         """At least a written table's rows that were added or changed after that version."""
