@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Spark's parser stops after the first value and ignores what follows. A payload is therefore
 # parsed as the first element of an array, and is whole only if this marker comes second.
 _END = "end of payload"
+_AROUND_ELEMENTS = "[] \t\r\n"
+_BETWEEN_OBJECTS = r"\}\s*+,\s*+\{"
 
 
 def parse_payload(text: Column | str) -> Column:
@@ -59,6 +61,31 @@ def is_object(value: Column | str) -> Column:
     return F.isnotnull(F.try_variant_get(value, "$", "struct<any_field: string>"))
 
 
+def with_element_texts(pages: DataFrame) -> DataFrame:
+    """Add ``texts``: the JSON of each of the ``elements`` that were parsed from a ``payload``.
+
+    An array of n objects has n - 1 places where one closes and the next opens. If no other place in
+    its text looks like that, cutting there gives each record as it was sent, without a second
+    parse. Only an array with other elements, or with such a place inside a record, is read again.
+    """
+    objects = F.concat(F.lit("},"), F.btrim("payload", F.lit(_AROUND_ELEMENTS)), F.lit(",{"))
+    count = F.array_size("elements")
+    cuts_cleanly = (F.array_size("_pieces") == count + 2) & F.forall("elements", is_object)
+    cut = F.transform(
+        F.slice("_pieces", 2, count), lambda fields: F.concat(F.lit("{"), fields, F.lit("}"))
+    )
+    read_again = F.zip_with(
+        F.from_json("payload", "array<string>"),
+        "elements",
+        lambda copy, value: exact_json(copy, value, F.lit(True)),
+    )
+    return (
+        pages.withColumn("_pieces", F.split(objects, _BETWEEN_OBJECTS))
+        .withColumn("texts", F.when(cuts_cleanly, cut).when(count > 0, read_again))
+        .drop("_pieces")
+    )
+
+
 def as_text(value: Column | str) -> Column:
     """A variant's text; null for JSON null. ``5.0`` keeps the point that a cast would drop."""
     text = F.try_variant_get(value, "$", "string")

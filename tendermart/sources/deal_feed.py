@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tendermart.functions.dates import iso_day
 from tendermart.functions.payloads import (
     as_text,
-    exact_json,
-    has_long_number,
     is_object,
     is_valid_json,
     part,
     with_document,
+    with_element_texts,
 )
 from tendermart.functions.text import first_contained, searchable, strip
 from tendermart.operators.sizes import spread
@@ -68,11 +67,10 @@ def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
     in the same pass. ``keep_raw`` adds ``raw_text``: the record's JSON, or a bad page's payload.
     """
     parsed = parse_pages(spread(pages, "page_id"))
-    texts = "from_json(payload, 'array<string>')" if keep_raw else "CAST(array() AS array<string>)"
-    elements = parsed.withColumn("long_numbers", has_long_number("payload")).selectExpr(
+    texts = "texts" if keep_raw else "CAST(array() AS array<string>)"
+    elements = (with_element_texts(parsed) if keep_raw else parsed).selectExpr(
         *PAGE_COLUMNS,
         "bad_page",
-        "long_numbers",
         "IF(bad_page, payload, NULL) AS bad_payload",
         "elements AS element",
         f"{texts} AS text",
@@ -90,9 +88,6 @@ def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
         "stir_text": strip(as_text("sent.provider_inn")),
         "bidders_text": as_text("sent.participants_count"),
         "deal_date": iso_day("sent.deal_date"),
-        "record_text": exact_json(
-            F.col("entry.text"), F.col("entry.element"), F.col("long_numbers")
-        ),
     })
     typed = sent.selectExpr(
         *PAGE_COLUMNS,
@@ -110,7 +105,7 @@ def deal_entries(pages: DataFrame, *, keep_raw: bool = False) -> DataFrame:
         "deal_date",
         "coalesce(sent.category_name, '') AS deal_description",
         "try_cast(coalesce(bidders_text, '0') AS int) AS participants_count",
-        *(["coalesce(record_text, bad_payload) AS raw_text"] if keep_raw else []),
+        *(["coalesce(entry.text, bad_payload) AS raw_text"] if keep_raw else []),
     )
     return typed.withColumn("problem", F.expr(_PROBLEM)).drop("id_text")
 
