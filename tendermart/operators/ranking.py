@@ -27,7 +27,7 @@ def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return numbered(rows.orderBy(*order).limit(limit), order)
 
 
-def top_per_group(rows: DataFrame, group: str, order: Order, limit: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str | list[str], order: Order, limit: int) -> DataFrame:
     """The first rows of each group with their ``place``.
 
     Spark turns this shape into a group limit before the shuffle, so even a group with most of
