@@ -3,7 +3,7 @@
 The items' words make up a suffix automaton, through which every document is streamed where it lies.
 A benchmark too large for one automaton is hashed into shards. Executors build their automata side
 by side and store them as rows of a table. One pass over the documents takes a bounded number of
-these along. Only the findings are shuffled.
+these along. A report shuffles only the findings, and removal shuffles nothing.
 """
 
 from __future__ import annotations
@@ -22,10 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermart.llm.suffix_automaton import NO_WINDOW, SuffixAutomaton, Windows
-from tendermart.llm.tasks import Columns, arrow_schema, field, id_and_text, map_text_chunks
+from tendermart.llm.tasks import (
+    Columns,
+    arrow_schema,
+    field,
+    id_and_text,
+    map_text_chunks,
+    text_function,
+)
 from tendermart.llm.words import SPACE, alphabet, bounds_of, split_words
-from tendermart.operators.joins import lookup, union_all
-from tendermart.sources.scratch import Scratch
+from tendermart.operators.joins import union_all
+from tendermart.sources.scratch import Iterations, Scratch
 
 # An automaton takes about ten times the bytes of its items, and sixty times while it is built.
 SHARD_BYTES = 4 << 20
@@ -35,7 +42,8 @@ _WINDOWS_PER_PART = 1_024
 _LETTERS_AND_DIGITS = alphabet("".join(c for c in map(chr, range(128)) if not c.isalnum()))
 _EDGES = "array<struct<word: long, byte: long>>"
 _FINDING = f"n_words long, longest_match int, starts {_EDGES}, ends {_EDGES}"
-_LISTS = ("starts", "ends", "item_ids")
+_SIDES = ("starts", "ends")
+_LISTS = (*_SIDES, "item_ids")
 _SHARD = """shard long, vocabulary array<binary>, moves array<long>, targets array<int>,
     links array<int>, longest array<int>, keys array<long>, bounds array<long>, owners array<int>,
     inherited array<int>"""
@@ -89,44 +97,65 @@ def _edges(text: pa.Scalar, last_words: np.ndarray, sizes: np.ndarray) -> tuple[
     return list(zip(starts, in_bytes[starts, 0])), list(zip(ends, in_bytes[ends - 1, 1]))
 
 
+def _search(texts: pa.Array, shards: pa.Table) -> Columns:
+    """One row per text, with what all of the given shards find in it."""
+    item_ids = shards["item_ids"].combine_chunks()
+    words = split_words(texts, _LETTERS_AND_DIGITS)
+    longest, hits = np.zeros(len(texts), np.int32), defaultdict(list)
+    for shard in range(len(shards)):
+        automaton, marks = _restored(shards[shard : shard + 1])
+        first_item = item_ids.offsets[shard].as_py()
+        states, lengths = automaton.match(words)
+        np.maximum.at(longest, words.owners(), lengths)
+        windows = marks.ending(states, lengths)
+        for doc in np.flatnonzero(words.sums(windows != NO_WINDOW)):
+            own = windows[words.bounds[doc] : words.bounds[doc + 1]]
+            last_words = np.flatnonzero(own != NO_WINDOW)
+            own = own[last_words]
+            hits[doc].append((last_words, marks.sizes(own), first_item + marks.texts_of(own)))
+    starts, ends = [[]] * len(texts), [[]] * len(texts)
+    items = [np.zeros(0, int)] * len(texts)
+    for doc, by_shard in hits.items():
+        last_words, sizes, items[doc] = map(np.concatenate, zip(*by_shard))
+        starts[doc], ends[doc] = _edges(texts[doc], last_words, sizes)
+    listed = item_ids.values.take(np.concatenate([np.zeros(0, int), *items]))
+    return {
+        "n_words": words.counts,
+        "longest_match": longest,
+        "starts": starts,
+        "ends": ends,
+        "item_ids": pa.ListArray.from_arrays(bounds_of(list(map(len, items))), listed),
+    }
+
+
 def _findings(chunks: Iterator[pa.RecordBatch], shards: Broadcast) -> Iterator[Columns]:
-    """One row per document, with what all of the given shards find in it."""
-    item_ids = shards.value["item_ids"].combine_chunks()
-    automata = [_restored(shards.value[n : n + 1]) for n in range(len(item_ids))]
     for chunk in chunks:
-        words = split_words(chunk["text"], _LETTERS_AND_DIGITS)
-        longest, hits = np.zeros(len(chunk), np.int32), defaultdict(list)
-        for (automaton, marks), first_item in zip(automata, item_ids.offsets.to_pylist()):
-            states, lengths = automaton.match(words)
-            np.maximum.at(longest, words.owners(), lengths)
-            windows = marks.ending(states, lengths)
-            for doc in np.flatnonzero(words.sums(windows != NO_WINDOW)):
-                own = windows[words.bounds[doc] : words.bounds[doc + 1]]
-                last_words = np.flatnonzero(own != NO_WINDOW)
-                own = own[last_words]
-                hits[doc].append((last_words, marks.sizes(own), first_item + marks.texts_of(own)))
-        starts, ends = [[]] * len(chunk), [[]] * len(chunk)
-        items = [np.zeros(0, int)] * len(chunk)
-        for doc, by_shard in hits.items():
-            last_words, sizes, items[doc] = map(np.concatenate, zip(*by_shard))
-            starts[doc], ends[doc] = _edges(chunk["text"][doc], last_words, sizes)
-        listed = item_ids.values.take(np.concatenate([np.zeros(0, int), *items]))
-        yield {
-            "doc": chunk["doc"],
-            "n_words": words.counts,
-            "longest_match": longest,
-            "starts": starts,
-            "ends": ends,
-            "item_ids": pa.ListArray.from_arrays(bounds_of(list(map(len, items))), listed),
-        }
+        yield {"doc": chunk["doc"], **_search(chunk["text"], shards.value)}
 
 
-def _united(findings: DataFrame) -> DataFrame:
-    """One row per document, in which the spans of all shards are merged where they touch."""
+def _finding(text: Column, shards: Broadcast) -> Column:
+    """What the shards find in a text, as a column that stays beside its row."""
+    schema = arrow_schema(_FINDING)
+
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.RecordBatch.from_pydict(_search(texts, shards.value), schema).to_struct_array()
+
+    return text_function(search, _FINDING)(text)
+
+
+def _with_spans(found: DataFrame) -> DataFrame:
+    """Add ``spans`` and ``n_hit`` from sorted starts and ends, merging the runs that touch."""
     starts = "filter(starts, (start, i) -> i = 0 OR start.word > get(ends, i - 1).word)"
     ends = "filter(ends, (stop, i) -> coalesce(get(starts, i + 1).word > stop.word, true))"
     span = """struct(start.word AS first_word, stop.word - start.word AS words,
         start.byte AS first_byte, stop.byte - start.byte AS bytes)"""
+    spans = F.expr(f"zip_with({starts}, {ends}, (start, stop) -> {span})")
+    n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.words)")
+    return found.withColumn("spans", spans).withColumn("n_hit", n_hit)
+
+
+def _united(findings: DataFrame) -> DataFrame:
+    """One row per document, with the findings of all passes."""
     return (
         findings.groupBy("doc", "n_words")
         .agg(
@@ -134,15 +163,9 @@ def _united(findings: DataFrame) -> DataFrame:
             F.collect_set(F.struct(*_LISTS)).alias("found"),
         )
         .withColumns({name: F.sort_array(F.flatten(f"found.{name}")) for name in _LISTS})
-        .withColumn("spans", F.expr(f"zip_with({starts}, {ends}, (start, stop) -> {span})"))
-        .selectExpr(
-            "doc",
-            "n_words",
-            "aggregate(spans, 0L, (total, span) -> total + span.words) AS n_hit",
-            "longest_match",
-            "array_compact(array_distinct(item_ids)) AS item_ids",
-            "spans",
-        )
+        .transform(_with_spans)
+        .withColumn("item_ids", F.array_compact(F.array_distinct("item_ids")))
+        .select("doc", "n_words", "n_hit", "longest_match", "item_ids", "spans")
     )
 
 
@@ -217,16 +240,24 @@ class BenchmarkIndex:
             for first in range(0, shards, shards_per_pass)
         ]
 
-    def _scanned(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-        texts = id_and_text(docs, id_column, text_column)
-        texts = texts.select(_identity(texts.id, texts.text), "text")
-        schema, findings = f"{field(texts, 'doc')}, {_FINDING}, {self._item_ids}", []
+    def _shards_by_pass(self) -> Iterator[Broadcast]:
+        """The automata of each pass. They are freed when the next ones are asked for."""
+        context = self._shards.sparkSession.sparkContext
         for in_pass in self._passes:
-            shards = docs.sparkSession.sparkContext.broadcast(self._shards.where(in_pass).toArrow())
-            found = map_text_chunks(texts, partial(_findings, shards=shards), schema)
-            findings.append(self._scratch.stage(found))
+            shards = context.broadcast(self._shards.where(in_pass).toArrow())
+            yield shards
             shards.destroy()
-        return _united(union_all(findings))
+
+    def _marked(self, rows: DataFrame, text: Column) -> DataFrame:
+        """A written copy of the rows, with the ``n_words``, ``spans`` and ``n_hit`` of a text."""
+        copies = Iterations()
+        rows = rows.withColumns(dict.fromkeys(_SIDES, F.array().cast(_EDGES)))
+        edges = {side: F.sort_array(F.concat(side, f"found.{side}")) for side in _SIDES}
+        for shards in self._shards_by_pass():
+            searched = rows.withColumn("found", _finding(text, shards))
+            searched = searched.withColumns({"n_words": F.col("found.n_words"), **edges})
+            rows = copies.stage(_with_spans(searched).drop("found"))
+        return rows
 
     def find(
         self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
@@ -242,7 +273,14 @@ class BenchmarkIndex:
         is reported once, different texts with the same or a null id each on their own. Other
         columns are ignored; no documents give no rows.
         """
-        found = self._scanned(docs, id_column, text_column)
+        texts = id_and_text(docs, id_column, text_column)
+        texts = texts.select(_identity(texts.id, texts.text), "text")
+        schema = f"{field(texts, 'doc')}, {_FINDING}, {self._item_ids}"
+        findings = [
+            self._scratch.stage(map_text_chunks(texts, partial(_findings, shards=shards), schema))
+            for shards in self._shards_by_pass()
+        ]
+        found = _united(union_all(findings))
         return found.select(F.col("doc.id").alias(id_column), *found.columns[1:])
 
     def remove(
@@ -251,7 +289,6 @@ class BenchmarkIndex:
         *,
         max_share: float = 0.5,
         max_depth: int = 4,
-        id_column: str = "doc_id",
         text_column: str = "text",
     ) -> DataFrame:
         """The documents with their leaks cut out. No document that is returned has a leak.
@@ -262,26 +299,20 @@ class BenchmarkIndex:
         still leaks after it was cut ``max_depth`` times; with 0, every leaking one goes.
 
         All else stays byte for byte: clean, null and empty texts, the other columns, and repeated
-        rows.
+        rows. Each row carries its own findings, so however many leak, no text is joined or shuffled
+        and no id is needed. The result is read from a copy of the documents in the shared folder.
         """
         if max_depth < 0 or not 0 <= max_share <= 1:
             raise ValueError("max_depth must be at least 0, and max_share from 0 to 1")
         row = F.col("row")
-        identity = _identity(row[id_column], row[text_column])
         cut_row = row.withField(f"`{text_column}`", _without(row[text_column], F.col("spans")))
-        share = F.expr("(n_cut + n_hit) / (n_cut + n_words)")
+        share = F.expr("try_divide(n_cut + n_hit, n_cut + n_words)")
         unchecked, clean = docs.select(F.struct("*").alias("row"), F.expr("0L AS n_cut")), []
-        for depth in range(max_depth + 1):
-            if depth:
-                unchecked = self._scratch.stage(unchecked)
-            found = self._scanned(unchecked.select("row.*"), id_column, text_column)
-            leaks = self._scratch.stage(found.where("n_hit > 0").drop("longest_match", "item_ids"))
-            if leaks.isEmpty():
-                clean.append(unchecked)
+        for _ in range(max_depth + 1):
+            marked = self._marked(unchecked, row[text_column])
+            clean.append(marked.where("n_hit = 0"))
+            worth_cutting = marked.where("n_hit > 0").where(share <= max_share)
+            if worth_cutting.isEmpty():
                 break
-            marked = lookup(unchecked.select("*", identity), leaks, "doc", spread_by="row")
-            clean.append(marked.where("spans IS NULL"))
-            unchecked = marked.where(share <= max_share).select(
-                cut_row.alias("row"), F.expr("n_cut + n_hit AS n_cut")
-            )
+            unchecked = worth_cutting.select(cut_row.alias("row"), F.expr("n_cut + n_hit AS n_cut"))
         return union_all(rows.select("row.*") for rows in clean)
