@@ -4,6 +4,9 @@ Each anchor first finds its positives among the rows of its own label; each posi
 of scores. Anchors that lie close together are then gathered in blocks, and every block is joined
 into a spanning tree. A tree meets the corpus block by block, and an anchor scores only those
 candidates whose bounds, inherited from its parent, overlap one of its windows. The result is exact.
+
+Rows with the same vector and label tie for every anchor, so only their first few ids can be chosen.
+The rest of such a group is left out before anything is scored.
 """
 
 from __future__ import annotations
@@ -159,12 +162,15 @@ def mine_hard_negatives(
     def prepared(rows: DataFrame) -> DataFrame:
         condition = f"label IS NOT NULL AND {IS_FINITE}"
         vector, label = rows[vector_column], rows[label_column]
-        return scratch.stage(usable_vectors(rows, id_column, vector, condition, label=label))
+        return usable_vectors(rows, id_column, vector, condition, label=label)
 
     def best(found: DataFrame, count: int) -> DataFrame:
         return top_per_group(found, "owner", [F.desc("score"), "id"], count)
 
-    anchors, corpus = prepared(anchors), prepared(corpus)
+    # One of the copies may be the anchor itself, which is no positive.
+    eligible = max(positives + 1, negatives)
+    first_copies = top_per_group(prepared(corpus), ["vector", "label"], ["id"], eligible)
+    anchors, corpus = scratch.stage(prepared(anchors)), scratch.stage(first_copies.drop("place"))
     miner = _Miner(WholeScorer.between(anchors, corpus, scale), positives, negatives)
     anchors, corpus = anchors.drop("norm"), corpus.drop("norm")
     scored = f"{field(corpus, 'id')}, score long"
