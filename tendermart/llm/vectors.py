@@ -21,19 +21,23 @@ IS_FINITE = "forall(vector, x -> abs(x) < double('inf'))"
 _SCORES_AT_ONCE = 1 << 20
 
 
+def is_finite(vector: Column | str) -> Column:
+    """True if all components are finite; not true if the vector or one of them is null."""
+    return F.forall(vector, lambda x: F.abs(x) < float("inf"))
+
+
 def quantised(vector: Column | str, scale: float) -> Column:
-    """Each component x as the long floor(scale * x); null if it is null or not finite.
+    """Each component x as the long floor(scale * x); null if any of them is null or not finite.
 
-    One that is too large for a long is an error.
+    In any other vector, a component that is too large for a long is an error.
     """
 
     def whole(x: Column) -> Column:
         scaled = x.cast("double") * scale
         refusal = F.raise_error(F.lit("a component does not fit a long; use a smaller scale"))
-        fitting = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-        return fitting.when(F.abs(x) < float("inf"), refusal)
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(refusal)
 
-    return F.transform(vector, whole)
+    return F.when(is_finite(vector), F.transform(vector, whole))
 
 
 def usable_vectors(

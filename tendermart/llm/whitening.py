@@ -6,16 +6,17 @@ depends on the width alone, reaches one machine, where its eigenvectors are refi
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermart.llm.eigen_refinement import refined_eigenpairs
-from tendermart.llm.vectors import IS_FINITE, as_matrix
+from tendermart.llm.vectors import IS_FINITE, as_matrix, is_finite
 from tendermart.sources.scratch import Scratch
 
 MAX_WIDTH = 4_096
@@ -31,6 +32,23 @@ def _matrices(vectors: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield as_matrix(vectors[first : first + step], width, np.float64)
 
 
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _mapped(
+    vector: Column | str, origin: np.ndarray, weights: np.ndarray, shift: np.ndarray | float = 0.0
+) -> Column:
+    """``(vector - origin) @ weights + shift``; null unless the vector is finite."""
+
+    def project(vectors: pa.Array) -> pa.Array:
+        parts = _matrices(vectors, len(origin))
+        return _as_lists(np.vstack([(part - origin) @ weights + shift for part in parts]))
+
+    within = F.coalesce(F.slice(vector, 1, len(origin)), F.array())
+    return F.when(is_finite(vector), F.arrow_udf(project, "array<double>")(within))
+
+
 @dataclass(frozen=True)
 class Moments:
     """The number of some vectors, their ``sums`` (exact for integers) and their covariance."""
@@ -107,15 +125,43 @@ class Whitening:
         They are null if the vector is null or holds a null or non-finite entry. A shorter vector is
         continued with zeros, and components beyond the fitted width have no weight.
         """
-        mean, weights = self.fitted.mean, self.axes / np.sqrt(self.variances)
+        return _mapped(vector, self.fitted.mean, self.axes / np.sqrt(self.variances))
+
+    def restored(self, coordinates: Column | str) -> Column:
+        """The vector that has these whitened coordinates, and the mean's along all other axes.
 
-        def project(vectors: pa.Array) -> pa.Array:
-            rows = np.vstack([(part - mean) @ weights for part in _matrices(vectors, len(mean))])
-            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+        Null, non-finite, short and long input is treated as in ``whitened``.
+        """
+        weights = (self.axes * np.sqrt(self.variances)).T
+        return _mapped(coordinates, np.zeros(len(weights)), weights, self.fitted.mean)
 
-        finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-        within = F.coalesce(F.slice(vector, 1, len(mean)), F.array())
-        return F.when(finite, F.arrow_udf(project, "array<double>")(within))
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into a new folder, as a Parquet table with a row for each of its vectors.
+
+        Queries must be whitened by the very axes of their corpus. A second fit would not do: where
+        variances are nearly equal, a few more rows turn the axes.
+        """
+        # As text, whole sums keep all their digits.
+        figures = json.dumps([self.fitted.count, self.fitted.sums, self.identity_error])
+        vectors = np.vstack([self.axes.T, self.fitted.covariance])
+        rows = pa.table({
+            "place": np.arange(len(vectors)),
+            "variance": pa.array([*self.variances, *[None] * len(self.axes)], pa.float64()),
+            "vector": _as_lists(vectors),
+        })
+        head = pa.table({"place": [-1], "figures": [figures]})
+        stored = pa.concat_tables([head, rows], promote_options="default")
+        spark.createDataFrame(stored).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The model that ``save`` wrote, bit for bit."""
+        stored = spark.read.parquet(path).toArrow().sort_by("place")
+        count, sums, identity_error = json.loads(stored["figures"][0].as_py())
+        variances = stored["variance"].drop_null().to_numpy()
+        vectors = as_matrix(stored["vector"][1:], len(sums), np.float64)
+        axes, covariance = np.split(vectors, [len(variances)])
+        return cls(Moments(count, sums, covariance), variances, axes.T, identity_error)
 
 
 def fit_whitening(

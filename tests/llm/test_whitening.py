@@ -13,11 +13,13 @@ from tendermart.llm.eigen_refinement import (
     refined_eigenpairs,
     single_precision_axes,
 )
-from tendermart.llm.whitening import fit_whitening
+from tendermart.llm.whitening import Moments, Whitening, fit_whitening
 from tests.llm.samples import table
 
 SCHEMA = "vec_id long, embedding array<double>"
-UNUSABLE = [(-1, None), (-2, [1.0, None]), (-3, [math.nan] * 9), (-4, [-math.inf])]
+UNUSABLE = [
+    (-1, None), (-2, [1.0, None]), (-3, [math.nan] * 9), (-4, [-math.inf]), (-5, [1e30, math.nan])
+]
 
 SPECTRA = {
     "apart": np.arange(40.0, 0, -1),
@@ -104,6 +106,30 @@ def test_short_vectors_ties_and_axes_without_variance(spark):
         fit_whitening(rows, max_width=2)
 
 
+def test_a_saved_model_whitens_and_restores_later_vectors(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    in_a_plane = 5 + rng.normal(size=(60, 2)) @ rng.normal(size=(2, 4))
+    fitted = fit_whitening(table(spark, list(enumerate(in_a_plane[:50].tolist())), SCHEMA))
+    fitted.save(spark, str(tmp_path / "model"))
+    model = Whitening.load(spark, str(tmp_path / "model"))
+    assert model.axes.shape == (4, 2) and (model.axes == fitted.axes).all()
+    assert (model.explained == fitted.explained).all() and model.fitted.sums == fitted.fitted.sums
+
+    later = table(spark, [*enumerate(in_a_plane[50:].tolist()), *UNUSABLE], SCHEMA)
+    back = dict(later.select("vec_id", model.restored(model.whitened("embedding"))).collect())
+    assert np.abs([back[n] for n in range(10)] - in_a_plane[50:]).max() < 1e-12
+    assert all(back[id_] is None for id_, _ in UNUSABLE)
+
+
+@pytest.mark.parametrize("sums", [[], [2**62 + 1, -3]])
+def test_a_model_without_axes_is_saved_with_its_exact_sums(spark, tmp_path, sums):
+    width = len(sums)
+    flat = Whitening(Moments(1, sums, np.zeros((width, width))), np.zeros(0), np.zeros((width, 0)))
+    flat.save(spark, str(tmp_path / "model"))
+    model = Whitening.load(spark, str(tmp_path / "model"))
+    assert (model.fitted.sums, model.axes.shape) == (sums, (width, 0))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [0.5, 1.0]), (2, [0.5, 1.0]), *UNUSABLE]])
 def test_without_variance_there_are_no_components(spark, tmp_path, rows):
     table(spark, rows, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
