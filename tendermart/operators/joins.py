@@ -7,14 +7,23 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tendermart.operators.sizes import fits_broadcast, shuffle_partitions, tasks_for
+from tendermart.operators.sizes import (
+    broadcast_threshold,
+    fits_broadcast,
+    shuffle_partitions,
+    tasks_for,
+)
 
 MAX_SALTS = 1_024
 
 _LINK_BYTES_PER_TASK = 256 * 1024
+# A Bloom filter has up to this many words of 64 bits; a key sets this many bits in one of them.
+_FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 3
 
 
 class _Salting:
@@ -125,6 +134,33 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def _filter_bits(keys: StructType) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a row's key belongs to, and its bits there."""
+    typed = ", ".join(f"CAST({key.name} AS {key.dataType.simpleString()})" for key in keys)
+    hashed = f"xxhash64({typed})"
+    places = (f"int(shiftright({hashed}, {58 - 6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    return F.expr(f"pmod({hashed}, {_FILTER_WORDS})"), F.expr(bits)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part a large table, without shuffling it, into at least the rows with a key and the others.
+
+    Keys that are too many to broadcast go as a Bloom filter of bounded size. The more they are, the
+    more other rows it lets into the first part. That part is the whole table if the table is small
+    or broadcasts are switched off.
+    """
+    if fits_broadcast(rows) or broadcast_threshold(rows) < 0:
+        return rows, rows.where("false")
+    sent, matches = keys, keys.columns
+    if not fits_broadcast(keys):
+        word, bits = _filter_bits(rows.select(keys.columns).union(keys).schema)
+        sent = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        matches = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    sent = F.broadcast(sent)
+    return rows.join(sent, matches, "left_semi"), rows.join(sent, matches, "left_anti")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -38,10 +38,14 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.coalesce(tasks) if tasks < shuffle_partitions(rows) else rows
 
 
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The session's limit in bytes; negative if broadcasts are switched off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_threshold(rows)
 
 
 def spreads_itself(rows: DataFrame) -> bool:

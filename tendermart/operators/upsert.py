@@ -65,15 +65,17 @@ def upsert(
     assignments: Mapping[str, str],
     *,
     insert: bool = True,
+    narrowed: bool = False,
 ) -> DataFrame:
     """The stored table after the changes, of which there is at most one per key.
 
     Columns without an assignment keep their stored value, or are null in an inserted row.
     Without ``insert``, changes for unknown keys are passed over. Where the table is large and the
     changed keys pass the broadcast size check, the untouched rows bypass the join's shuffle.
+    ``narrowed`` says that the caller has set those rows aside already.
     """
     how, keys = "full" if insert else "left", changes.select(key)
-    if fits_broadcast(stored) or not fits_broadcast(keys):
+    if narrowed or fits_broadcast(stored) or not fits_broadcast(keys):
         return _paired(stored, changes, key, assignments, how)
     touched = stored.join(F.broadcast(keys), key, "left_semi")
     untouched = stored.join(F.broadcast(keys), key, "left_anti")

@@ -18,8 +18,13 @@ from tendermart.plans.enrich.regions import (
     is_renamed,
     standard_region,
 )
-from tendermart.plans.enrich.stats import note_stats_stored, with_stats_and_regions
+from tendermart.plans.enrich.stats import (
+    has_current_stats,
+    note_stats_stored,
+    with_stats_and_regions,
+)
 from tendermart.scope import Lookback
+from tendermart.session import small_scans
 from tendermart.sources.warehouse import Warehouse
 
 _SEEN_IN_BOTH_FEEDS = "total_wins > 0 AND rating_fetched_at IS NOT NULL AND source != 'both'"
@@ -91,28 +96,36 @@ def change_counts(enriched: DataFrame, region_coverage: DataFrame) -> DataFrame:
 
 
 def enrich(
-    warehouse: Warehouse, lookback: Lookback, filling_load: Callable[[], DataFrame] | None = None
+    warehouse: Warehouse,
+    lookback: Lookback,
+    filling_load: Callable[[], DataFrame] | None = None,
+    *,
+    only_if_stale: bool = False,
 ) -> None:
     """Write the filled deals and the enriched companies, and beside them four tables that report
     on the run: enrichment_changes, region_coverage, type_distribution and service_firm_winners.
 
     A ``filling_load`` is run first. It fills the regions of the deals that it writes, and returns
-    all deals as they were before that, so that the reports count its work too.
+    all deals as they were before that, so that the reports count its work too. With
+    ``only_if_stale``, nothing follows it if the stored statistics are still current.
     """
     version = warehouse.version
     _forget_other_spellings(warehouse)
     before = filling_load() if filling_load else warehouse.deals
-    if filling_load and warehouse.is_all_written_after("tender_results", version):
-        warehouse.note(_FILLED_WITH, _spellings_digest(warehouse))
-    else:
-        store_filled_deals(warehouse)
-    warehouse.report("region_coverage", coverage(before, warehouse.deals, warehouse.regions))
-    enriched = warehouse.stage(enriched_companies(warehouse, warehouse.deals, lookback))
-    warehouse.replace("companies", enriched)
-    note_stats_stored(warehouse, lookback)
-    warehouse.report("service_firm_winners", service_firm_winners(enriched))
-    warehouse.report("type_distribution", type_distribution(enriched))
-    warehouse.report(
-        "enrichment_changes", change_counts(enriched, warehouse.read("region_coverage"))
-    )
-    warehouse.commit()
+    if only_if_stale and has_current_stats(warehouse, lookback):
+        return
+    with small_scans(warehouse.spark):
+        if filling_load and warehouse.is_all_written_after("tender_results", version):
+            warehouse.note(_FILLED_WITH, _spellings_digest(warehouse))
+        else:
+            store_filled_deals(warehouse)
+        warehouse.report("region_coverage", coverage(before, warehouse.deals, warehouse.regions))
+        enriched = warehouse.stage(enriched_companies(warehouse, warehouse.deals, lookback))
+        warehouse.replace("companies", enriched)
+        note_stats_stored(warehouse, lookback)
+        warehouse.report("service_firm_winners", service_firm_winners(enriched))
+        warehouse.report("type_distribution", type_distribution(enriched))
+        warehouse.report(
+            "enrichment_changes", change_counts(enriched, warehouse.read("region_coverage"))
+        )
+        warehouse.commit()

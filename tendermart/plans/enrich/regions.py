@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tendermart.functions.measures import rounded
 from tendermart.functions.text import first_contained, mapped, searchable
 from tendermart.operators.joins import lookup, lookup_where, union_all
 from tendermart.sources.settings import Regions
+from tendermart.sources.warehouse import Finish, Warehouse
 
 
 def standard_region(regions: Regions, column: Column | str = "region") -> Column:
@@ -68,6 +71,12 @@ def fill_regions(deals: DataFrame, companies: DataFrame, regions: Regions) -> Da
     )
 
 
+def filling(warehouse: Warehouse) -> Finish:
+    """``fill_regions`` as the last step of a merge, from the companies as they are now."""
+    fill = partial(fill_regions, companies=warehouse.companies, regions=warehouse.regions)
+    return Finish(fill, F.isnull("region") | F.isnull("filled_by") | is_renamed(warehouse.regions))
+
+
 def deals_to_fill(
     deals: DataFrame, companies: DataFrame, regions: Regions, *, new_spellings: bool
 ) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.plans.enrich.regions import fill_regions
+from tendermart.plans.enrich.regions import filling
 from tendermart.plans.ingest import deals, sheets
 from tendermart.plans.ingest.ledger import unloaded
 from tendermart.plans.ingest.listing import merge_listing_pages
@@ -92,8 +91,7 @@ def load_sources(
         if LISTING_RUN in feeds:
             merge_listing_pages(warehouse, feeds[LISTING_RUN])
         if DEAL_RUN in feeds and fill:
-            finish = partial(fill_regions, companies=warehouse.companies, regions=warehouse.regions)
-            deals.merge_deals(warehouse, changes, finish)
+            deals.merge_deals(warehouse, changes, filling(warehouse))
         # Either of the other feeds may have brought the company that a sheet was waiting for.
         if feeds and responses is not None:
             if selection.queue_length is not None:

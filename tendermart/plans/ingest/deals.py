@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermart.operators.joins import narrowed_to
+from tendermart.operators.joins import narrowed_to, split_by_keys, union_all
 from tendermart.operators.upsert import first_wins, last_wins, upsert
+from tendermart.plans.enrich.regions import filling
 from tendermart.plans.ingest.companies import merge_winners
 from tendermart.plans.ingest.high_water import stored_before_load
 from tendermart.plans.ingest.ledger import log_loaded, unloaded
 from tendermart.plans.ingest.run_log import Counting, log_completed, one_load
 from tendermart.sources.deal_feed import IS_KEPT, loadable_entries
 from tendermart.sources.responses import DEAL_RUN, page_counts
-from tendermart.sources.warehouse import Warehouse
+from tendermart.sources.warehouse import Finish, Warehouse
 
 DEAL_KEY = ["deal_id"]
 # What a later record of a deal corrects. The winner's tax number is not among them.
@@ -125,27 +124,32 @@ def quarantine(warehouse: Warehouse, entries: DataFrame) -> None:
     warehouse.append("deal_quarantine", rejected.distinct().join(set_aside, key, "left_anti"))
 
 
-def merged_deals(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored deals after their ``deal_changes``."""
+def _with_changes(touched: DataFrame, changes: DataFrame) -> DataFrame:
+    """Only corrections are joined to the stored deals; new deals have no partner to wait for."""
     assignments = {
         **last_wins("last_position", *CORRECTABLE, "filled_by", "raw_record"),
         **first_wins("first_position", "provider_stir", "scraped_at"),
     }
-    return upsert(stored, changes, DEAL_KEY, assignments)
+    return union_all(
+        upsert(stored, changes.where(kind), DEAL_KEY, assignments, narrowed=True)
+        for kind, stored in {"NOT is_new": touched, "is_new": touched.where("false")}.items()
+    )
 
 
-def merge_deals(
-    warehouse: Warehouse,
-    changes: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda deals: deals,
-) -> None:
+def merged_deals(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored deals after their ``deal_changes``."""
+    touched, others = split_by_keys(stored, changes.where("NOT is_new").select(DEAL_KEY))
+    return union_all([_with_changes(touched, changes), others])
+
+
+def merge_deals(warehouse: Warehouse, changes: DataFrame, finish: Finish | None = None) -> None:
     """Append the new deals and rewrite the parts that hold corrected ones, through ``finish``.
 
     A corrected deal that moves to another month is appended there like a new one.
     """
     places = changes.selectExpr("deal_id", "IF(is_new, deal_date, stored.deal_date) AS deal_date")
     warehouse.merge(
-        "tender_results", places, DEAL_KEY, lambda stored: finish(merged_deals(stored, changes))
+        "tender_results", places, DEAL_KEY, lambda stored: _with_changes(stored, changes), finish
     )
 
 
@@ -175,15 +179,24 @@ def account_for(
 
 
 def load_deal_pages(
-    warehouse: Warehouse, pages: DataFrame, counting: Counting = Counting.AFTER_EARLIER_LOADS
-) -> None:
+    warehouse: Warehouse,
+    pages: DataFrame,
+    counting: Counting = Counting.AFTER_EARLIER_LOADS,
+    *,
+    fill: bool = False,
+) -> DataFrame | None:
     """Load those of the pages that aren't stored yet, in one commit.
 
     So no deal ever points to a missing company, and no progress is saved for a page that isn't
-    stored.
+    stored. With ``fill``, the deals get their regions on the way to disk, and all deals are
+    returned as they were before that.
     """
+    unfilled = warehouse.deals if fill else None
     with one_load(warehouse, {DEAL_RUN: unloaded(warehouse, pages, DEAL_RUN)}) as feeds:
         if feeds:
             entries, changes = stage_deal_pages(warehouse, feeds[DEAL_RUN])
-            merge_deals(warehouse, changes)
+            if fill:
+                unfilled = merged_deals(unfilled, changes)
+            merge_deals(warehouse, changes, filling(warehouse) if fill else None)
             account_for(warehouse, entries, changes, counting)
+    return unfilled

@@ -6,6 +6,7 @@ Folders that the caller doesn't name are made under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,5 +81,5 @@ def serve_enriched_reports(
     """
     warehouse = Warehouse.for_job(spark, data_dir, warehouse_dir)
     before = serving.serve(warehouse, "before", lookback)
-    load_deal_pages(warehouse, warehouse.read("deal_pages"))
-    return before.unionByName(serving.serve(warehouse, "after", lookback))
+    load = partial(load_deal_pages, warehouse, warehouse.read("deal_pages"), fill=True)
+    return before.unionByName(serving.serve(warehouse, "after", lookback, load))

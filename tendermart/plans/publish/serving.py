@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tendermart.operators.joins import union_all
 from tendermart.plans.enrich.job import enrich
-from tendermart.plans.enrich.stats import has_current_stats
 from tendermart.plans.reports import queries as reports
 from tendermart.scope import Lookback
 from tendermart.sources.warehouse import Warehouse
@@ -21,13 +22,18 @@ _SERVED = {
 _FIGURES = ("company_type", "region", "total_wins", "total_contract_value", "avg_discount_pct")
 
 
-def serve(warehouse: Warehouse, stage: str, lookback: Lookback) -> DataFrame:
+def serve(
+    warehouse: Warehouse,
+    stage: str,
+    lookback: Lookback,
+    filling_load: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
     """Store each report as table ``<stage>_<report>``, and return their companies in one list.
 
     The warehouse is enriched first, unless its statistics are of these deals and this lookback.
+    A ``filling_load`` precedes that, as in ``enrich``.
     """
-    if not has_current_stats(warehouse, lookback):
-        enrich(warehouse, lookback)
+    enrich(warehouse, lookback, filling_load, only_if_stale=True)
     for report in _SERVED:
         rows = report(warehouse.spark, warehouse.folder, lookback=lookback)
         warehouse.report(f"{stage}_{report.__name__}", rows)

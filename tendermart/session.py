@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SMALL_SCAN_BYTES = 16 * 1024 * 1024
 
 
 def build_session(
@@ -44,3 +45,8 @@ def setting_default(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         spark.conf.unset(key)
+
+
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a task so little of tightly packed files that it can sort their rows in memory."""
+    return setting_default(spark, "spark.sql.files.maxPartitionBytes", str(SMALL_SCAN_BYTES))

@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from tendermart.functions.dates import month_label
 from tendermart.functions.measures import discount_pct
 from tendermart.operators.id_ranges import IdRanges
+from tendermart.operators.joins import split_by_keys, union_all
 from tendermart.operators.sizes import input_bytes
 from tendermart.sources.datasets import Datasets, no_rows, written_in
 from tendermart.sources.files import Folder
@@ -37,6 +39,9 @@ BUCKET_BYTES = 256 * 1024 * 1024
 _BUCKET = "bucket_of_"
 # A table that is split by month gets buckets as if it spanned this many.
 _USUAL_MONTHS = 48
+# Parts may have this many files each, and one more for so many bytes, before they are gathered.
+_FILES_PER_PART = 8
+_BYTES_PER_FILE = 1024 * 1024
 _RAW_JSON_COLUMNS = ("raw_record", "raw_text", "categories_json", "indicators_json")
 _PARQUET_OPTIONS = {
     # As quick as the default codec on these tables, at half the size.
@@ -47,6 +52,13 @@ _PARQUET_OPTIONS = {
 }
 
 
+class Finish(NamedTuple):
+    """A last step for all rows that a merge writes. It alters only those for which it is due."""
+
+    apply: Change
+    is_due: Column
+
+
 def _folder_columns(table: Table, buckets: int) -> dict[str, Column]:
     """What a table's folders are split by: its date's month, its key's bucket, or both."""
     columns = {}
@@ -82,6 +94,16 @@ def _near(table: Table, keys: DataFrame) -> Column:
     return IdRanges.around(keys.select(table.sorted_by)).hold(table.sorted_by)
 
 
+def _is_scattered(rows: DataFrame, parts: int) -> bool:
+    return len(rows.inputFiles()) > _FILES_PER_PART * parts + input_bytes(rows) // _BYTES_PER_FILE
+
+
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    if "discount_pct" in table.columns:
+        rows = rows.withColumn("discount_pct", discount_pct())
+    return rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
+
+
 class Warehouse:
     """One job's view of the tables: what was committed when it began, and its own writes."""
 
@@ -220,25 +242,38 @@ class Warehouse:
             changed = change(self._datasets.read(name, affected))
             self._write(name, changed, buckets, replaces=set(filter(affected, folders)))
 
-    def merge(self, name: str, changes: DataFrame, key: list[str], change: Change) -> None:
+    def merge(
+        self,
+        name: str,
+        changes: DataFrame,
+        key: list[str],
+        change: Change,
+        finish: Finish | None = None,
+    ) -> None:
         """Start rewriting only the parts of a table that hold a changed key; new rows are appended.
 
         ``changes`` has the ``key`` and, as for ``update``, the columns that the table is split by,
-        with their stored values where there are any. ``change`` gets the rows of those parts, and
-        returns what is to take their place together with the new rows.
+        with their stored values where there are any. ``change`` gets at least the stored rows with
+        those keys, and returns what is to take their place together with the new rows. The other
+        rows of a large table's parts are copied without a shuffle, until small files pile up.
         """
         table, folders = TABLES[name], self._datasets.folders(name)
-        buckets = _bucket_count(folders)
+        buckets, keys = _bucket_count(folders), changes.select(key)
+        finish = finish or Finish(lambda rows: rows, F.lit(False))
         if not folders or self._has_outgrown(name, buckets):
-            self.replace(name, change(self.read(name)))
+            touched, others = split_by_keys(self.read(name), keys)
+            self.replace(name, finish.apply(union_all([change(touched), others])))
         elif not changes.isEmpty():
             nearby = list(filter(_holding(changes, _folder_columns(table, buckets)), folders))
-            keys, near = changes.select(key), _near(table, changes)
+            near = _near(table, changes)
             parts = self._crowding(name) | self._datasets.folders_with(
                 name, nearby, lambda rows: rows.where(near).join(keys, key, "left_semi")
             )
-            changed = change(self._datasets.read(name, lambda part: part in parts))
-            self._write(name, changed, buckets, replaces=parts)
+            stored = self._datasets.read(name, lambda part: part in parts)
+            touched, others = split_by_keys(stored, keys)
+            moves = finish.is_due.eqNullSafe(True) | F.lit(_is_scattered(stored, len(parts)))
+            changed = finish.apply(union_all([change(touched), others.where(moves)]))
+            self._write(name, changed, buckets, replaces=parts, in_place=others.where(~moves))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Start writing further rows of an unsplit table.
@@ -305,16 +340,21 @@ class Warehouse:
         return size // (BUCKET_BYTES * (_USUAL_MONTHS if table.split_by else 1)) + 1
 
     def _write(
-        self, name: str, rows: DataFrame, buckets: int, replaces: Collection[str] | None
+        self,
+        name: str,
+        rows: DataFrame,
+        buckets: int,
+        replaces: Collection[str] | None,
+        in_place: DataFrame | None = None,
     ) -> None:
+        """``in_place`` are further rows that are read from files of their own month and bucket."""
         table = TABLES[name]
-        if "discount_pct" in table.columns:
-            rows = rows.withColumn("discount_pct", discount_pct())
-        rows = rows.selectExpr(*[f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()])
-        columns = _folder_columns(table, buckets)
+        rows, columns = _as_stored(table, rows), _folder_columns(table, buckets)
         if columns:
             # Rebalancing gathers a small partition in one file and spreads a large one over many.
             rows = rows.withColumns(columns).hint("rebalance", *columns)
+        if in_place is not None:
+            rows = rows.union(_as_stored(table, in_place).withColumns(columns))
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*columns, table.sorted_by)
         self._datasets.write(name, rows, list(columns), replaces)
