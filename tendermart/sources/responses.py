@@ -61,9 +61,13 @@ def page_counts(entries: DataFrame, *page_columns: str, **conditions: str) -> Da
     return entries.groupBy("page_id", "run_id", "fetched_at", *page_columns).agg(*counts)
 
 
-def write_response_lines(responses: DataFrame, folder: str) -> None:
-    """Save the rows of a landed table into a new folder, as one JSON object per line."""
-    responses.write.options(**_MICROSECONDS).json(folder)
+def write_response_lines(responses: DataFrame, folder: str, *, per_file: int | None = None) -> None:
+    """Save the rows of a landed table into a new folder, as one JSON object per line.
+
+    With ``per_file``, a task starts a new file after so many responses; none is shuffled for that.
+    """
+    limit = {"maxRecordsPerFile": per_file} if per_file else {}
+    responses.write.options(**_MICROSECONDS, **limit).json(folder)
 
 
 def read_saved_responses(spark: SparkSession, folder: str, feed: str) -> DataFrame:
