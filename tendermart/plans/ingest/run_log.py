@@ -14,6 +14,7 @@ from tendermart.functions.dates import month_label, utc_day
 from tendermart.operators.joins import lookup, union_all
 from tendermart.operators.upsert import on_insert, upsert
 from tendermart.plans.ingest.ledger import has_loaded, unloaded
+from tendermart.session import small_scans
 from tendermart.sources.datasets import ConcurrentCommitError
 from tendermart.sources.responses import DEAL_RUN
 from tendermart.sources.warehouse import Warehouse
@@ -96,8 +97,9 @@ def one_load(warehouse: Warehouse, due: Mapping[str, DataFrame]) -> Iterator[dic
         yield feeds
         return
     try:
-        yield feeds
-        warehouse.commit()
+        with small_scans(warehouse.spark):
+            yield feeds
+            warehouse.commit()
     except ConcurrentCommitError:
         raise
     except Exception as error:

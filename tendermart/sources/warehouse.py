@@ -23,6 +23,7 @@ from tendermart.functions.measures import discount_pct
 from tendermart.operators.id_ranges import IdRanges
 from tendermart.operators.joins import split_by_keys, union_all
 from tendermart.operators.sizes import input_bytes
+from tendermart.session import SMALL_SCAN_BYTES
 from tendermart.sources.datasets import Datasets, no_rows, written_in
 from tendermart.sources.files import Folder
 from tendermart.sources.schemas import TABLES, Table
@@ -47,6 +48,8 @@ _PARQUET_OPTIONS = {
     # As quick as the default codec on these tables, at half the size.
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    # No scan can give a task less than a row group.
+    "parquet.block.size": str(SMALL_SCAN_BYTES),
     # Raw JSON never repeats, so trying a dictionary on it only costs time.
     **{f"parquet.enable.dictionary#{column}": "false" for column in _RAW_JSON_COLUMNS},
 }
