@@ -99,7 +99,7 @@ def merge_snapshots(warehouse: Warehouse, sheets: DataFrame) -> None:
         "rating_snapshots",
         changes,
         SNAPSHOT_KEY,
-        lambda stored: upsert(stored, changes, SNAPSHOT_KEY, assignments),
+        lambda stored: upsert(stored, changes, SNAPSHOT_KEY, assignments, narrowed=True),
     )
 
 
@@ -161,7 +161,7 @@ def merge_ratings(warehouse: Warehouse, changes: DataFrame) -> None:
         "company_ratings",
         keyed,
         RATING_KEY,
-        lambda stored: upsert(stored, keyed, RATING_KEY, assignments),
+        lambda stored: upsert(stored, keyed, RATING_KEY, assignments, narrowed=True),
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections import deque
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,8 +43,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 class Scratch:
     """A new folder for staged rows, removed on ``discard`` or when the application ends."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(
+        self, spark: SparkSession, parquet_options: Mapping[str, str] | None = None
+    ) -> None:
         self._spark = spark
+        self._parquet_options = {**_QUICK_PARQUET, **(parquet_options or {})}
         self._folder = Folder(spark, new_folder(spark, "scratch"))
         self._folder.file_system.mkdirs(self._folder.hadoop_path())
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path())
@@ -54,7 +58,7 @@ class Scratch:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, once, and return them as a scan."""
         path = self.new_path()
-        rows.write.options(**_QUICK_PARQUET).parquet(path)
+        rows.write.options(**self._parquet_options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:

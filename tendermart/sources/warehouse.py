@@ -306,7 +306,7 @@ class Warehouse:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several of this job's steps need once."""
-        self._scratch = self._scratch or Scratch(self.spark)
+        self._scratch = self._scratch or Scratch(self.spark, _PARQUET_OPTIONS)
         return self._scratch.stage(rows)
 
     def discard_staged(self) -> None:
